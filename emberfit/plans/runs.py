@@ -26,7 +26,9 @@ def _log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def training_log(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the steps of line runs as a text ``log``, by run, worker and time, and return the messages."""
-    steps = _trace(spark, data_dir).where("global_step > 0").dropna(subset=["weight", "bias", "loss"])
+    steps = _trace(spark, data_dir).where(
+        "global_step > 0 AND weight IS NOT NULL AND bias IS NOT NULL AND loss IS NOT NULL"
+    )
     records = steps.dropDuplicates(history.RECORD_KEY)
     stamp, message = utc_stamp("ts"), text_logs.task_message()
     text_logs.write_log(

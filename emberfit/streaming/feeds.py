@@ -17,6 +17,8 @@ from emberfit.sources.text_logs import step_message, write_log
 from emberfit.streaming.runner import LiveTable, Pace, each_row_once, read_stream, run_stream
 from emberfit.workspace import cached, concurrently, fresh_folder
 
+RUN_MODEL_SCHEMA = "run_id bigint, global_step bigint, weight double, bias double"
+
 _BATCH = ["run_id", "batch_no"]
 _RESULTS = ["loss", "weight", "bias"]
 _STEP_FIELDS = ", ".join(f"{name} double" for name in (*MOMENTS, *_RESULTS))
@@ -103,9 +105,7 @@ def fit_linear_stream(
     steps = LiveTable(
         spark, f"{output_dir}/steps", f"run_id bigint, global_step bigint, batch_no bigint, {_STEP_FIELDS}", step_key
     )
-    models = LiveTable(
-        spark, f"{output_dir}/models", "run_id bigint, global_step bigint, weight double, bias double", ["run_id"]
-    )
+    models = LiveTable(spark, f"{output_dir}/models", RUN_MODEL_SCHEMA, ["run_id"])
     log = Saves(spark, f"{output_dir}/log", "load")
     log_line = F.concat(F.expr("concat('run: ', run_id, ', ')"), step_message())
 
