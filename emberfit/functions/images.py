@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from emberfit.functions.numeric import ColumnOrName, as_column
+from emberfit.functions.numeric import ColumnOrName, array_literal, as_column
 
 IMAGE_SIDE = 28
 IMAGE_SIZE = IMAGE_SIDE * IMAGE_SIDE
@@ -30,4 +30,5 @@ def readable_pixels(pixels: ColumnOrName) -> Column:
 
 def image_features(pixels: ColumnOrName) -> Column:
     """The pixels as floats in [0, 1]; null for an unreadable image."""
-    return F.transform(readable_pixels(pixels), lambda pixel: (pixel / FULL_INK).cast("float"))
+    shades = array_literal([pixel / FULL_INK for pixel in range(FULL_INK + 1)], "float")
+    return F.transform(readable_pixels(pixels), lambda pixel: shades[pixel])

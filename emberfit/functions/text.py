@@ -1,11 +1,9 @@
 """Numbers and times as the training logs show them, whatever the locale or session time zone."""
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from emberfit.functions.numeric import ColumnOrName, as_column, quotient
+from emberfit.functions.numeric import ColumnOrName, quotient
 
 _WEEKDAYS = "Mon|Tue|Wed|Thu|Fri|Sat|Sun"
 _MONTHS = "Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec"
@@ -15,38 +13,36 @@ _SECONDS_PER_DAY = 86_400
 STAMP_PATTERN = f"(?:{_WEEKDAYS}), [0-9]{{2}} (?:{_MONTHS}) [0-9]{{4}} [0-2][0-9]:[0-5][0-9]:[0-5][0-9]"
 
 
-def _all_digits(whole: Column) -> Column:
-    """The exact digits of a whole number from 10 up to the largest float.
+def _all_digits(whole: str) -> str:
+    """SQL for the exact digits of a whole number from 10 up to the largest float.
 
     Casting would round to 17 digits, and the largest floats have 39, one more than a decimal holds. So
     the number is cut into three binary parts, and its tens and its last digit are added up separately.
     """
-    tens, units = F.lit(0), F.lit(0)
-    for place in (2**88, 2**44, 1):
-        part = F.floor(whole / float(place) % float(2**44))
-        tens += part * F.expr(f"{place // 10}BD")
-        units += part * (place % 10)
-    return F.concat((tens + quotient(units, 10)).cast("string"), (units % 10).cast("string"))
+    parts = {place: f"floor({whole} / {place}D % {2**44}D)" for place in (2**88, 2**44, 1)}
+    tens = " + ".join(f"{part} * {place // 10}BD" for place, part in parts.items())
+    units = " + ".join(f"{part} * {place % 10}" for place, part in parts.items())
+    return f"concat({tens} + ({units}) div 10, ({units}) % 10)"
 
 
-def six_decimals(value: ColumnOrName) -> Column:
+def six_decimals(column: str) -> Column:
     """A 32-bit float as C's ``%f`` prints it: exact, rounded half to even, with the sign of zero kept.
 
     ``format_string`` rounds half up from an already rounded value, so it can differ in the last digit.
     """
-    value = as_column(value).cast("float").cast("double")
-    size = F.abs(value)
+    value = f"double(float({column}))"
+    size = f"abs({value})"
     # 24 bits of a float times 14 bits of 10^6 fit a double, so this product is exact.
-    millionths = F.rint(size * 1e6).cast("bigint")
-    decimals = F.lpad((millionths % 1_000_000).cast("string"), 6, "0")
-    digits = (
-        F.when(size < 1e12, F.concat(quotient(millionths, 1_000_000).cast("string"), F.lit("."), decimals))
-        .when(size < math.inf, F.concat(_all_digits(size), F.lit(".000000")))
-        .when(F.isnan(size), "nan")
-        .when(size == math.inf, "inf")
+    millionths = f"bigint(rint({size} * 1e6))"
+    return F.expr(
+        f"""concat(
+            if({value} < 0 OR ({value} = 0 AND string({value}) = '-0.0'), '-', ''),
+            CASE WHEN {size} < 1e12
+                     THEN concat({millionths} div 1000000, '.', lpad({millionths} % 1000000, 6, '0'))
+                 WHEN {size} < double('inf') THEN concat({_all_digits(size)}, '.000000')
+                 WHEN {size} = double('inf') THEN 'inf'
+                 WHEN isnan({size}) THEN 'nan' END)"""
     )
-    negative = (value < 0) | ((value == 0) & value.cast("string").startswith("-"))
-    return F.concat(F.when(negative, "-").otherwise(""), digits)
 
 
 def utc_date(timestamp: ColumnOrName) -> Column:

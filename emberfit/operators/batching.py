@@ -8,13 +8,7 @@ from pyspark.sql import functions as F
 from emberfit.functions.draws import random_bits
 from emberfit.functions.numeric import array_literal, quotient
 from emberfit.functions.vectors import is_class
-from emberfit.operators.ordering import (
-    SPAN,
-    with_hash_spans,
-    with_position,
-    with_range_spans,
-    with_value_spans,
-)
+from emberfit.operators.ordering import SPAN, distinct_in_spans, number_rows, with_hash_spans, with_position
 from emberfit.operators.validation import is_usable
 from emberfit.settings import VALIDATION_ONE_IN, require_positive
 from emberfit.sources.tables import empty_table
@@ -22,9 +16,7 @@ from emberfit.sources.tables import empty_table
 
 def number_examples(examples: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The distinct usable examples, with ``position`` (from 0, by ``row_id``) and ``size`` of their group."""
-    spanned = with_value_spans(examples.select("row_id", *by, "x", "y"), "row_id")
-    # Distinct over all columns, so that counting and numbering read one and the same shuffle.
-    usable = spanned.where(is_usable()).distinct()
+    usable = distinct_in_spans(examples.select("row_id", *by, "x", "y"), "row_id").where(is_usable())
     return with_position(usable, by, ["row_id"], size="size").drop(SPAN)
 
 
@@ -81,38 +73,35 @@ def epoch_batches(
     )
 
 
-def holdout_positions(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """For distinct rows: the ``order`` columns, ``split`` and the ``position`` within the split.
+class Holdout:
+    """The split of distinct rows into 'validation', their first twelfth by ``order``, and 'train'.
 
-    The first twelfth, rounded down, is 'validation' and the rest is 'train'.
+    Only the keys are ranked. Wide rows are then split where they lie, without a join or a shuffle.
     """
-    numbered = with_position(with_range_spans(rows.select(*order), order), [], order, size="size")
-    held_out = f"size div {VALIDATION_ONE_IN}"
-    return numbered.selectExpr(
-        *order,
-        f"if(position < {held_out}, 'validation', 'train') AS split",
-        f"position - if(position < {held_out}, 0, {held_out}) AS position",
-    )
-
 
-def split_column(positions: DataFrame, order: Sequence[str]) -> Column:
-    """The split of ``holdout_positions`` as a comparison with the first training row's key.
-
-    Wide rows can be split with it where they lie, without a join or a shuffle.
-    """
-    first_train = positions.where("split = 'train' AND position = 0").select(*order).collect()
-    if not first_train:
-        return F.lit("train")
-    boundary = [
-        F.lit(value).cast(positions.schema[column].dataType).alias(column)
-        for column, value in zip(order, first_train[0])
-    ]
-    return F.when(F.struct(*order) < F.struct(*boundary), "validation").otherwise("train")
-
-
-def holdout_split(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Add ``split`` to distinct rows: 'validation' for the first twelfth by ``order``, else 'train'."""
-    return rows.withColumn("split", split_column(holdout_positions(rows, order), order))
+    def __init__(self, rows: DataFrame, order: Sequence[str]):
+        self._order = order
+        self._numbered, n_rows = number_rows(rows.select(*order), order)
+        self.n_validation = n_rows // VALIDATION_ONE_IN
+        self.n_train = n_rows - self.n_validation
+
+    def positions(self) -> DataFrame:
+        """The keys with their ``split`` and their ``position`` within it."""
+        held_out = f"position < {self.n_validation}"
+        return self._numbered.selectExpr(
+            *self._order,
+            f"if({held_out}, 'validation', 'train') AS split",
+            f"position - if({held_out}, 0, {self.n_validation}) AS position",
+        )
+
+    def split(self) -> Column:
+        """A row's split, as a comparison of its key with that of the first training row."""
+        if not self.n_validation:
+            return F.lit("train")
+        keys = self._numbered.where(f"position = {self.n_validation}").select(*self._order)
+        (first_train,) = keys.collect()
+        boundary = [F.lit(first_train[key.name]).cast(key.dataType).alias(key.name) for key in keys.schema]
+        return F.when(F.struct(*self._order) < F.struct(*boundary), "validation").otherwise("train")
 
 
 def stratified_sample(rows: DataFrame, key: str, one_in: int, seed: int) -> DataFrame:

@@ -1,6 +1,7 @@
 """How the network trainers spread examples over workers and add up what the workers send back."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -8,39 +9,51 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emberfit.functions.draws import random_bits
-from emberfit.functions.numeric import quotient
 from emberfit.settings import require_positive
 from emberfit.sources.tables import stage_table
 
 # The most vectors that one task, or the application itself, adds up.
 SUM_FAN_IN = 32
 
+# About 200 MB of packed images.
+CACHED_ROWS_PER_WORKER = 250_000
+
+
+@dataclass(frozen=True)
+class TrainingSet:
+    """Examples with ``features`` and a ``label``, the columns that identify one, and their number."""
+
+    rows: DataFrame
+    key: Sequence[str]
+    size: int
+
 
 class Deal:
-    """Examples ``example_id, features, label``, dealt at random into ``lots`` and within each to ``workers``.
+    """A training set dealt at random into ``lots``, and within each lot to ``workers``.
 
     A lot is what the workers take on in one Spark job, and a worker's part of it is its *hand*. Dealing goes
-    by a hash of the id, so hands are even whatever the data, and the same after a lost executor.
+    by a hash of the key, so hands are even whatever the data, and the same after a lost executor.
 
-    ``lots_held`` consecutive lots are cached at a time. If there are more, all are first written to the
-    shared folder, so that a job reads its own lots only and not the whole table again.
+    Consecutive lots form a *shelf*, of which one at a time is cached. If there is more than one, all are
+    first written to the shared folder, so that a shelf is read without scanning the whole table again.
     """
 
-    def __init__(self, examples: DataFrame, workers: int, lots: int, seed: int, lots_held: int = 1):
+    def __init__(self, train: TrainingSet, workers: int, lots: int, seed: int):
         require_positive(workers=workers, lots=lots)
-        self.spark, self.workers, self.lots = examples.sparkSession, workers, lots
-        self._lots_held = min(lots_held, lots)
-        self._held: dict[int, DataFrame] = {}
-        draw = F.col("draw")
-        dealt = examples.select(random_bits(seed, "example_id").alias("draw"), "features", "label").withColumns(
-            {
-                "worker": F.pmod(draw, F.lit(workers)).cast("int"),
-                "lot": F.pmod(F.shiftright(draw, 32), F.lit(lots)).cast("int"),
-            }
+        self.spark, self.workers, self.lots = train.rows.sparkSession, workers, lots
+        self._shelf_lots = max(1, min(lots, CACHED_ROWS_PER_WORKER * workers * lots // max(train.size, 1)))
+        self._cached: dict[int, DataFrame] = {}
+        lot = f"pmod(shiftright(draw, 32), {lots})"
+        drawn = train.rows.select(random_bits(seed, *train.key).alias("draw"), "features", "label")
+        self._dealt = drawn.selectExpr(
+            "*",
+            f"int(pmod(draw, {workers})) AS worker",
+            # Spark compiles a filter anew for every number in it, but only once for all strings.
+            f"string({lot}) AS lot",
+            f"{lot} div {self._shelf_lots} AS shelf",
         )
-        self._dealt = dealt.withColumn("shelf", quotient("lot", self._lots_held))
-        if lots > self._lots_held:
-            self._dealt = stage_table(self._dealt.repartitionById(workers, "worker"), partition_by=["shelf"])
+        if lots > self._shelf_lots:
+            self._dealt = stage_table(self._dealt.repartition("shelf", "worker"), partition_by=["shelf"])
 
     def __enter__(self) -> "Deal":
         return self
@@ -55,16 +68,16 @@ class Deal:
     def lot(self, number: int) -> DataFrame:
         """``worker, features, label`` of a lot, one partition per worker. Lots repeat after the last."""
         lot = number % self.lots
-        shelf = lot // self._lots_held
-        if shelf not in self._held:
+        shelf = lot // self._shelf_lots
+        if shelf not in self._cached:
             self._release()
             hands = self._dealt.where(f"shelf = {shelf}").repartitionById(self.workers, "worker")
-            self._held[shelf] = hands.sortWithinPartitions("lot", "draw").drop("draw", "shelf").persist()
-        return self._held[shelf].where(f"lot = {lot}") if self._lots_held > 1 else self._held[shelf]
+            self._cached[shelf] = hands.sortWithinPartitions("lot", "draw").drop("draw", "shelf").persist()
+        return self._cached[shelf].where(f"lot = '{lot}'") if self._shelf_lots > 1 else self._cached[shelf]
 
     def _release(self) -> None:
-        while self._held:
-            self._held.popitem()[1].unpersist()
+        while self._cached:
+            self._cached.popitem()[1].unpersist()
 
 
 def vector_column(vector: np.ndarray) -> pa.Array:

@@ -10,7 +10,7 @@ from emberfit.functions.images import readable_pixels
 from emberfit.functions.numeric import ColumnOrName
 from emberfit.functions.vectors import CLASSES, label_loss, likeliest_class
 from emberfit.network import Network
-from emberfit.operators.batching import holdout_split
+from emberfit.operators.batching import Holdout
 from emberfit.operators.scoring import class_probabilities
 from emberfit.operators.validation import is_labelled_image
 from emberfit.sources.models import load_snapshot, snapshot_steps
@@ -99,10 +99,10 @@ def validation_curve(images: DataFrame, params: DataFrame) -> DataFrame:
             for each, column in zip(networks, probs)
         ]
         scored = images.where(is_labelled_image()).withColumns(probs)
-        per_image = scored.select("image_id", F.array(*outcomes).alias("outcomes")).dropDuplicates(["image_id"])
+        slim = scored.select("image_id", F.array(*outcomes).alias("outcomes"))
+        per_image = materialize(slim.dropDuplicates(["image_id"]))
         return (
-            holdout_split(materialize(per_image), ["image_id"])
-            .select("split", F.inline("outcomes"))
+            per_image.select(Holdout(per_image, ["image_id"]).split().alias("split"), F.inline("outcomes"))
             .groupBy("step", "split")
             .agg(
                 F.count("*").alias("n_images"),

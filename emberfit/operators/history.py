@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 from emberfit.functions.numeric import is_finite, seconds_between
 from emberfit.operators.joins import join_lookup
 from emberfit.operators.ordering import (
+    distinct_in_spans,
     exact_median,
     with_moving_mean,
     with_position,
     with_previous,
     with_running_total,
-    with_value_spans,
 )
 from emberfit.operators.summaries import keep_highest, tail_quantiles
 from emberfit.settings import CLASSIFIER_STEPS, LINE_STEPS, ONLINE_STEPS, require_positive
@@ -30,7 +30,7 @@ SUMMARY_EVERY = 100
 
 
 def _spanned_records(trace: DataFrame, *values: str) -> DataFrame:
-    return with_value_spans(trace.select(*RECORD_KEY, *values), "ts").distinct()
+    return distinct_in_spans(trace.select(*RECORD_KEY, *values), "ts", _RUN)
 
 
 def number_steps(trace: DataFrame) -> DataFrame:
@@ -150,7 +150,7 @@ def step_time_quantiles(runs: DataFrame, trace: DataFrame) -> DataFrame:
 def steps_to_converge(trace: DataFrame, width: int = 20, factor: float = 10.0) -> DataFrame:
     """When each run's loss, averaged over ``width`` records, first fell to 1/``factor`` of its first loss."""
     require_positive(width=width, factor=factor)
-    records = _spanned_records(trace.where(is_finite("loss")), "global_step", "loss")
+    records = _spanned_records(trace, "global_step", "loss").where(is_finite("loss"))
     numbered = with_position(records, _RUN, _RUN_ORDER, firsts=["loss"])
     smoothed = with_moving_mean(numbered, _RUN, "loss", width, "smoothed")
     first_loss = F.col("first_loss").cast("double")

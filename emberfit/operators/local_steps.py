@@ -8,24 +8,25 @@ workers and never a larger task.
 
 import time
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from emberfit.network import MAX_PARAMETERS, Network, adam_update, feature_matrix, loss_and_gradient
-from emberfit.operators.dealing import Deal, sum_vectors, vector_column
+from emberfit.network import MAX_PARAMETERS, Layout, Network, adam_update, feature_matrix, loss_and_gradient
+from emberfit.operators.dealing import Deal, TrainingSet, sum_vectors, vector_column
 from emberfit.operators.shards import consecutive_groups
 from emberfit.settings import BATCH_SIZE, WORKERS, require_positive
-from emberfit.workspace import broadcast, cached
+from emberfit.workspace import broadcast, materialize
 
 TRACE_SCHEMA = (
-    "model int, global_step bigint, worker int, local_step bigint, staleness bigint, ts timestamp, loss double"
+    "model int, global_step bigint, worker int, local_step bigint, staleness bigint, "
+    "ts timestamp, loss double"
 )
+_RESULT_SCHEMA = "worker int, vector binary, records array<array<struct<ended_us: bigint, loss: double>>>"
 
 # With this many examples per worker, a random deal leaves none of them empty-handed.
 FEWEST_ROWS_PER_HAND = 50
@@ -43,13 +44,15 @@ class Crew:
 
     In ``mode`` 'average' the shared network moves by the mean of the workers' changes. In 'stale' the
     changes land on it one after another, each scaled down by the number that came before it (Zhang et
-    al., 2016), as when asynchronous workers push to a parameter server.
+    al., 2016), as when asynchronous workers push to a parameter server. With ``whole_epoch``, workers go
+    past a step limit that is too low to use every example.
     """
 
     workers: int = WORKERS
     batch_size: int = BATCH_SIZE
     steps_per_turn: int = 250
     mode: str = "average"
+    whole_epoch: bool = True
     seed: int = 0
 
     def __post_init__(self):
@@ -57,10 +60,10 @@ class Crew:
         if self.mode not in ("average", "stale"):
             raise ValueError(f"mode must be 'average' or 'stale', got {self.mode!r}")
 
-    def deal(self, examples: DataFrame, n_examples: int) -> Deal:
+    def deal(self, train: TrainingSet) -> Deal:
         """Deal the examples so that a hand lasts about one turn."""
-        lots = -(-n_examples // (self.workers * self.steps_per_turn * self.batch_size))
-        return Deal(examples, self.workers, max(lots, 1), self.seed)
+        lots = -(-train.size // (self.workers * self.steps_per_turn * self.batch_size))
+        return Deal(train, self.workers, max(lots, 1), self.seed)
 
     def pull(self, worker: int) -> float:
         """How much a worker's change to the values counts, where 1 is its share in a plain mean."""
@@ -72,133 +75,133 @@ class Crew:
 
 @dataclass(frozen=True)
 class Turn:
-    """The shared networks after a turn, and its ``trace``, which can be read until the next turn starts."""
+    """The shared networks after a turn, and its ``trace`` with a row per network and step."""
 
     networks: list[Network]
     trace: DataFrame
 
 
-def crew_size(spark: SparkSession, n_examples: int, steps: int, fewest_steps: int) -> int:
+def crew_size(train: TrainingSet, steps: int, fewest_steps: int) -> int:
     """As many workers as the cluster has cores, if each then gets enough examples and ``fewest_steps`` steps.
 
     Averaged copies advance about as far as one of them does, so cutting a short run finely stunts it.
     """
-    cores = spark.sparkContext.defaultParallelism
-    return max(1, min(cores, steps // fewest_steps, n_examples // FEWEST_ROWS_PER_HAND))
+    cores = train.rows.sparkSession.sparkContext.defaultParallelism
+    return max(1, min(cores, steps // fewest_steps, train.size // FEWEST_ROWS_PER_HAND))
+
+
+def _make_steps(
+    layout: Layout, state: np.ndarray, rate: float, hand: pa.Table, batches: Sequence[np.ndarray], done: int
+) -> list[dict]:
+    """Within a task: make an Adam step on ``state`` for each batch of a hand, and return their records."""
+    x = feature_matrix(hand["features"].combine_chunks(), layout.inputs, state.dtype)
+    labels, records = hand["label"].to_numpy(), []
+    for t, rows in enumerate(batches, start=done + 1):
+        loss, gradient = loss_and_gradient(layout, state[0], x[rows], labels[rows])
+        adam_update(state, gradient, rate, t)
+        records.append({"ended_us": time.time_ns() // 1000, "loss": loss})
+    return records
 
 
-@contextmanager
 def _take_turn(
-    networks: Sequence[Network], rates: Sequence[float], lot: DataFrame, crew: Crew, pick_batches: _BatchPicker
-) -> Iterator[tuple[list[Network], DataFrame]]:
-    """Run one turn. Gives the new networks and ``worker, model, ends, losses`` with an entry per step."""
+    networks: Sequence[Network], rates: Sequence[float], lot: DataFrame, crew: Crew, pick: _BatchPicker
+) -> tuple[list[Network], DataFrame]:
+    """Run one turn, in floats. Returns the new networks and each worker's ``records`` by network and step."""
     layouts, step = [network.layout for network in networks], networks[0].step
     *borders, n_parameters = np.cumsum([layout.size for layout in layouts])
     if n_parameters > MAX_PARAMETERS:
-        raise ValueError(f"the networks have {n_parameters} parameters together; the limit is {MAX_PARAMETERS}")
-    start = np.hstack([network.state for network in networks], dtype=np.float32)
+        raise ValueError(f"the networks have {n_parameters} parameters in all; the limit is {MAX_PARAMETERS}")
+
+    def work(arriving: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Send back a ``vector``: the change to the state times the steps made, and then that number."""
+        for key, pieces in consecutive_groups(arriving, ["worker"]):
+            worker, hand = key["worker"][0].as_py(), pa.Table.from_batches(pieces)
+            batches, own = pick(worker, len(hand)), shared.value.copy()
+            if not len(batches):
+                continue
+            records = [
+                _make_steps(layout, state, rate, hand, batches, done=step // crew.workers)
+                for layout, state, rate in zip(layouts, np.hsplit(own, borders), rates)
+            ]
+            change = (own - shared.value) * len(batches)
+            change[0] *= crew.pull(worker)
+            vector = vector_column(np.append(change, np.float32(len(batches))))
+            yield key.append_column("vector", vector).append_column("records", pa.array([records]))
 
-    def train_hand(worker: int, hand: pa.Table) -> tuple[np.ndarray, list[dict]]:
-        x = feature_matrix(hand["features"].combine_chunks(), layouts[0].inputs, np.float32)
-        labels = hand["label"].to_numpy()
-        batches = pick_batches(worker, len(hand))
-        states, histories = shared.value.copy(), []
-        for layout, rate, state in zip(layouts, rates, np.hsplit(states, borders)):
-            history = {"ends": [], "losses": []}
-            for t, rows in enumerate(batches, start=step // crew.workers + 1):
-                loss, gradient = loss_and_gradient(layout, state[0], x[rows], labels[rows])
-                adam_update(state, gradient, rate, t)
-                history["ends"].append(time.time_ns() // 1000)
-                history["losses"].append(loss)
-            histories.append(history)
-        change = (states - shared.value) * len(batches)
-        change[0] *= crew.pull(worker)
-        return np.append(change, np.float32(len(batches))), histories
-
-    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for worker, hand in consecutive_groups(batches, ["worker"]):
-            vector, histories = train_hand(worker["worker"][0].as_py(), pa.Table.from_batches(hand))
-            if vector[-1]:
-                yield worker.append_column("vector", vector_column(vector)).append_column(
-                    "histories", pa.array([histories])
-                )
-
-    schema = "worker int, vector binary, histories array<struct<ends: array<bigint>, losses: array<double>>>"
-    with broadcast(lot.sparkSession, start) as shared, cached(lot.mapInArrow(work, schema)) as results:
-        total = sum_vectors(results.drop("histories"), crew.workers, np.zeros(start.size + 1, np.float32))
-        steps_made = round(total[-1])
-        states = start + total[:-1].reshape(start.shape) / max(steps_made, 1)
-        # Rounding must not leave a second moment below zero.
-        np.maximum(states[2], 0, out=states[2])
-        trained = [
-            Network(layout, state, step + steps_made)
-            for layout, state in zip(layouts, np.hsplit(states, borders))
-        ]
-        histories = results.select("worker", F.posexplode("histories").alias("model", "history"))
-        yield trained, histories.select("worker", "model", "history.*")
+    start = np.hstack([network.state for network in networks], dtype=np.float32)
+    with broadcast(lot.sparkSession, start) as shared:
+        results = materialize(lot.mapInArrow(work, _RESULT_SCHEMA))
+    total = sum_vectors(results.drop("records"), crew.workers, np.zeros(start.size + 1, np.float32))
+    steps_made = round(total[-1])
+    states = start + total[:-1].reshape(start.shape) / max(steps_made, 1)
+    # Rounding must not leave a second moment below zero.
+    np.maximum(states[2], 0, out=states[2])
+    trained = [Network(*each, step + steps_made) for each in zip(layouts, np.hsplit(states, borders))]
+    return trained, results.select("worker", "records")
 
 
 def _turn_batches(crew: Crew, turn: int, stretch: int, steps: range, worker: int, n_rows: int) -> np.ndarray:
-    """Run through a hand again and again, reshuffled each time; keep the batches due at ``steps``."""
+    """Run through a hand again and again, reshuffled each time; keep the batches that ``steps`` call for."""
     random = np.random.default_rng([crew.seed % 2**64, turn, worker])
     needed = stretch * crew.batch_size
     passes = [random.permutation(n_rows) for _ in range(-(-needed // n_rows))]
+    batches = np.concatenate(passes)[:needed].reshape(stretch, crew.batch_size)
     due_at = (turn * stretch + np.arange(stretch)) * crew.workers + worker
-    return np.concatenate(passes)[:needed].reshape(stretch, -1)[(due_at >= steps.start) & (due_at < steps.stop)]
-
-
-def _trace(histories: DataFrame, workers: int, first_step: int) -> DataFrame:
-    rank = f"pmod(worker - {first_step}, {workers}) + bigint(pos) * {workers}"
-    return histories.select("model", "worker", F.posexplode(F.arrays_zip("ends", "losses"))).selectExpr(
-        "model",
-        f"{first_step} + {rank} + 1 AS global_step",
-        "worker",
-        f"({first_step} + {rank}) div {workers} + 1 AS local_step",
-        f"{rank} - pos AS staleness",
-        "timestamp_micros(col.ends) AS ts",
-        "col.losses AS loss",
+    return batches[(due_at >= steps.start) & (due_at < steps.stop)]
+
+
+def _trace(results: DataFrame, workers: int, steps_before: int) -> DataFrame:
+    """Number the records of a turn. Workers take the global steps in rotation."""
+    rank = f"pmod(worker - {steps_before}, {workers}) + bigint(pos) * {workers}"
+    return (
+        results.hint("rebalance")
+        .selectExpr("worker", "posexplode(records) AS (model, steps)")
+        .selectExpr("model", "worker", "posexplode(steps)")
+        .selectExpr(
+            "model",
+            f"{steps_before} + {rank} + 1 AS global_step",
+            "worker",
+            f"({steps_before} + {rank}) div {workers} + 1 AS local_step",
+            f"{rank} - pos AS staleness",
+            "timestamp_micros(col.ended_us) AS ts",
+            "col.loss",
+        )
     )
 
 
 def train_in_turns(
-    networks: Sequence[Network],
-    rates: Sequence[float],
-    examples: DataFrame,
-    n_examples: int,
-    crew: Crew,
-    last_step: int,
+    networks: Sequence[Network], rates: Sequence[float], train: TrainingSet, crew: Crew, last_step: int
 ) -> Iterator[Turn]:
     """Train networks side by side, each at its rate, and yield them after every turn.
 
-    Training goes on to the absolute ``last_step``, counted over all workers, or further if it takes that to
-    use every example. What a worker trains on follows from the step alone, so going on from the networks of
-    any turn gives the same result as never stopping. In the trace, ``staleness`` is the number of earlier
-    steps by others that the worker's copy did not know of.
+    ``last_step`` is absolute and counts the steps of all workers. What a worker trains on follows from the
+    step alone, so going on from the networks of any turn gives the same result as never stopping. In the
+    trace, ``staleness`` is the number of earlier steps by others that the worker's copy did not know of.
     """
-    if not n_examples:
+    if not train.size:
         return
-    with crew.deal(examples, n_examples) as deal:
+    with crew.deal(train) as deal:
         hand_steps = -(-deal.largest_hand() // crew.batch_size)
         stretch = hand_steps if deal.lots > 1 else max(hand_steps, crew.steps_per_turn)
-        last_step = max(last_step, deal.lots * crew.workers * hand_steps)
+        if crew.whole_epoch:
+            last_step = max(last_step, deal.lots * crew.workers * hand_steps)
         while networks[0].step < last_step:
             turn = networks[0].step // (stretch * crew.workers)
             steps = range(networks[0].step, min(last_step, (turn + 1) * stretch * crew.workers))
-            pick_batches = partial(_turn_batches, crew, turn, stretch, steps)
-            with _take_turn(networks, rates, deal.lot(turn), crew, pick_batches) as (networks, histories):
-                if networks[0].step != steps.stop:
-                    raise ValueError(f"{n_examples} examples are too few for {crew.workers} workers")
-                yield Turn(networks, _trace(histories, crew.workers, steps.start))
+            pick = partial(_turn_batches, crew, turn, stretch, steps)
+            networks, results = _take_turn(networks, rates, deal.lot(turn), crew, pick)
+            if networks[0].step != steps.stop:
+                raise ValueError(f"{train.size} examples are too few for {crew.workers} workers")
+            yield Turn(networks, _trace(results, crew.workers, steps.start))
 
 
-def learn_once(network: Network, rate: float, examples: DataFrame, n_examples: int, crew: Crew) -> Network:
+def learn_once(network: Network, rate: float, train: TrainingSet, crew: Crew) -> Network:
     """Train on every example exactly once. A hand's last batch may be short."""
 
     def each_row_once(worker: int, n_rows: int) -> list[np.ndarray]:
         return np.split(np.arange(n_rows), range(crew.batch_size, n_rows, crew.batch_size))
 
-    with crew.deal(examples, n_examples) as deal:
+    with crew.deal(train) as deal:
         for lot in range(deal.lots):
-            with _take_turn([network], [rate], deal.lot(lot), crew, each_row_once) as (trained, _):
-                network = trained[0]
+            (network,), _ = _take_turn([network], [rate], deal.lot(lot), crew, each_row_once)
     return network

@@ -14,7 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import BinaryType, IntegerType, StructType
 
 from emberfit.network import Layout, Network, adam_update
-from emberfit.operators.dealing import SUM_FAN_IN, Deal, collect_vectors, sum_vectors, vector_column
+from emberfit.operators.dealing import (
+    SUM_FAN_IN,
+    Deal,
+    TrainingSet,
+    collect_vectors,
+    sum_vectors,
+    vector_column,
+)
 from emberfit.operators.scoring import total_loss_and_gradient
 from emberfit.operators.shards import consecutive_groups
 from emberfit.settings import WORKERS, require_positive
@@ -24,7 +31,6 @@ from emberfit.workspace import broadcast
 # A task is worth starting for the first number of examples, and should not hold more than the second.
 _FEWEST_ROWS_PER_TASK = 2_000
 _MOST_ROWS_PER_TASK = 250_000
-_CACHED_ROWS_PER_WORKER = 50_000
 
 _GRADIENT_SCHEMA = StructType().add("worker", IntegerType()).add("vector", BinaryType())
 _LOSS_SCHEMA = "global_step bigint, n_rows bigint, loss double"
@@ -36,16 +42,15 @@ def lockstep_workers(spark: SparkSession, rows_per_step: int) -> int:
     return max(WORKERS, busy, rows_per_step // _MOST_ROWS_PER_TASK)
 
 
-def deal_full_batch(examples: DataFrame, n_examples: int) -> Deal:
+def deal_full_batch(train: TrainingSet) -> Deal:
     """A deal in which every step sees all the examples."""
-    return Deal(examples, lockstep_workers(examples.sparkSession, n_examples), lots=1, seed=0)
+    return Deal(train, lockstep_workers(train.rows.sparkSession, train.size), lots=1, seed=0)
 
 
-def deal_batches(examples: DataFrame, n_examples: int, workers: int, batch_size: int, seed: int) -> Deal:
+def deal_batches(train: TrainingSet, workers: int, batch_size: int, seed: int) -> Deal:
     """A deal with one lot per step, in which a worker's batch has ``batch_size`` examples on average."""
     require_positive(workers=workers, batch_size=batch_size)
-    lots = max(1, -(-n_examples // (workers * batch_size)))
-    return Deal(examples, workers, lots, seed, lots_held=max(1, _CACHED_ROWS_PER_WORKER // batch_size))
+    return Deal(train, workers, max(1, -(-train.size // (workers * batch_size))), seed)
 
 
 def _worker_gradients(lot: DataFrame, layout: Layout, values: Broadcast) -> DataFrame:

@@ -4,10 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emberfit.operators.joins import join_lookup
-from emberfit.operators.ordering import with_range_spans, with_running_total
+from emberfit.operators.ordering import number_rows
 from emberfit.settings import BATCH_SIZE, CLASSIFIER_RATE, CLASSIFIER_STEPS, HIDDEN_UNITS
 from emberfit.sources.text_logs import elapsed_seconds, validation_result
-from emberfit.workspace import materialize
 
 
 def _last_reports(lines: DataFrame, report: Column) -> DataFrame:
@@ -32,11 +31,9 @@ def rank_classifier_runs(lines: DataFrame, runs: DataFrame) -> DataFrame:
         "run_id", _setting("hidden_units", HIDDEN_UNITS), _setting("learning_rate", CLASSIFIER_RATE)
     )
     reports = _last_reports(lines, validation_result("line"))
-    results = materialize(
-        reports.withColumnsRenamed({"lowest": "best", "highest": "worst"}).join(settings, "run_id")
-    )
-    ties = with_range_spans(results.groupBy("worst").count(), ["worst"])
-    places = with_running_total(ties, [], ["worst"], "count", "ahead").selectExpr("worst", "ahead + 1 AS place")
+    known = reports.withColumnsRenamed({"lowest": "best", "highest": "worst"}).join(settings, "run_id")
+    results, _ = number_rows(known, ["worst", "run_id"])
+    places = results.groupBy("worst").agg(F.expr("min(position) + 1 AS place"))
     return join_lookup(results, places, ["worst"]).select(
         "run_id", "n_workers", "best", "worst", "place", "hidden_units", "learning_rate"
     )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from emberfit.functions import affine
 from emberfit.functions.numeric import is_finite
 from emberfit.operators.joins import join_lookup
-from emberfit.operators.ordering import with_position, with_range_spans
+from emberfit.operators.ordering import number_rows
 from emberfit.operators.recurrence import with_start_points
 from emberfit.operators.validation import OK
 from emberfit.settings import ADAM_BETA1, ADAM_BETA2, ADAM_EPSILON
@@ -79,25 +79,22 @@ def replay_gradients(params: DataFrame, pushes: DataFrame, step: int, rate: floa
     recurrence that does not involve the values, so a parallel scan finds them at every update, even for a
     parameter that is in every push. The changes to a value then just add up.
     """
-    distinct_pushes = with_range_spans(pushes.select(*_PUSH).distinct(), _PUSH)
-    n_pushes = distinct_pushes.count()
-    numbered = with_position(distinct_pushes, [], _PUSH, "push_no").select(*_PUSH, "push_no")
-
+    numbered, n_pushes = number_rows(pushes.select(*_PUSH).distinct(), _PUSH)
     start = _in_doubles(params)
     finite = pushes.where(is_finite("grad")).dropDuplicates(["push_id", *ADDRESS])
     # With unknown parameters gone, a push has at most one row per parameter, so no push is a hot key.
     known = join_lookup(finite, start.drop("value"), ADDRESS).join(numbered, _PUSH)
     chain = [*ADDRESS, "m", "v"]
-    moves = known.select(*chain, "push_no", _moment_move("grad").alias("move"))
+    moves = known.select(*chain, "position", _moment_move("grad").alias("move"))
 
-    walked = with_start_points(moves, chain, "push_no", n_pushes, affine.point(F.col("m"), F.col("v")))
+    walked = with_start_points(moves, chain, "position", n_pushes, affine.point(F.col("m"), F.col("v")))
     end = affine.moved("start", "move")
-    change = _adam_change(end["p"], end["q"], rate, F.col("push_no") + (step + 1))
+    change = _adam_change(end["p"], end["q"], rate, F.col("position") + (step + 1))
     replayed = walked.groupBy(*ADDRESS).agg(
         F.count("*").alias("n_updates"),
         F.sum(change).alias("change"),
-        F.max_by(end["p"], "push_no").alias("last_m"),
-        F.max_by(end["q"], "push_no").alias("last_v"),
+        F.max_by(end["p"], "position").alias("last_m"),
+        F.max_by(end["q"], "position").alias("last_v"),
     )
     updated = start.join(replayed, ADDRESS, "left").selectExpr(
         *ADDRESS,

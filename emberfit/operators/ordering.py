@@ -1,63 +1,78 @@
 """Positions, running totals and previous rows within groups of any size.
 
 A window over a whole group sorts it in one task, and one data set or run can hold a third of a table.
-So rows first get a ``span``: a number that rises with their order and cuts them into stretches of similar
-size. Windows only ever cover one span of one group. What a span needs to know about the earlier ones is
-aggregated per span and reaches it as one extra *carry* row at the head of its window.
+So rows first get a ``span``: a number that rises with their order and cuts each group into stretches of
+bounded size. Windows only ever cover one span of one group. What a span needs to know about the earlier
+ones is aggregated per span and reaches it as one extra *carry* row at the head of its window.
 
-Results never depend on where the spans are cut. Null is a group key like any other.
+Rows are shuffled once, by span. Carry rows travel to them, so any number of these operators can follow
+each other without moving the rows again. Results never depend on where the spans are cut, and null is a
+group key like any other.
 """
 
 from collections.abc import Callable, Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from emberfit.functions.numeric import ColumnOrName, array_literal, as_column, quotient
+from emberfit.functions.numeric import array_literal, quotient
 from emberfit.workspace import materialize, shuffle_width
 
 SPAN = "span"
 
-# With at most 2^16 spans, that is also the most rows that a window over a group's spans can hold.
+# A group has at most 2^16 spans, which bounds the sample taken and any window over a group's spans.
 _MAX_SPAN_BITS = 16
-_SPANS_PER_PARTITION = 4
+_SPANS_PER_PARTITION = 16
+_SAMPLES_PER_SPAN = 32
 _MOVING_BLOCK_ROWS = 4096
 
+# The bits of ``monotonically_increasing_id`` that count rows within a partition.
+_ROW_ID_BITS = 33
+
 
 def _span_bits(spark: SparkSession) -> int:
     return min((_SPANS_PER_PARTITION * shuffle_width(spark) - 1).bit_length(), _MAX_SPAN_BITS)
 
 
-def with_value_spans(rows: DataFrame, column: str) -> DataFrame:
-    """Add spans cut at the quantiles of a number or timestamp, at the cost of one scan of that column.
+def _by_span(rows: DataFrame) -> DataFrame:
+    return rows.repartition(shuffle_width(rows.sparkSession), SPAN)
 
-    Equal values share a span, so the column should be close to unique within a group. Copies of whole
-    rows do no harm as long as they are removed before the rows are numbered.
-    """
-    bits = _span_bits(rows.sparkSession)
-    spans = 1 << bits
-    value = F.col(column).cast("double")
-    shares = [edge / spans for edge in range(1, spans)]
-    quantiles = rows.select(value.alias("value")).approxQuantile("value", shares, 0.25 / spans)
-    edges = array_literal(quantiles, "double")
 
-    def bisect(span: Column, stride: Column) -> Column:
-        further = span + stride
-        return F.when(value > F.try_element_at(edges, further), further).otherwise(span)
+def _quantile_edges(rows: DataFrame, column: str, spans: int) -> list[float]:
+    """Fewer than ``spans`` ascending values that cut a column into about equal parts, from a sample."""
+    share = min(1.0, spans * _SAMPLES_PER_SPAN / max(rows.count(), 1))
+    sample = np.sort(rows.selectExpr(f"double({column})").sample(share, seed=0).toArrow().column(0))
+    stride = len(sample) // spans + 1
+    return sample[stride::stride].tolist()
 
-    strides = array_literal([1 << bit for bit in reversed(range(bits))], "int")
-    return rows.withColumn(SPAN, F.aggregate(strides, F.lit(0), bisect))
 
+def distinct_in_spans(rows: DataFrame, column: str, keys: Sequence[str] = ()) -> DataFrame:
+    """The distinct rows, with spans cut at the quantiles of a number or timestamp that is never null.
 
-def with_hash_spans(rows: DataFrame, column: str) -> DataFrame:
-    """Add spans for ordering by a 64-bit hash. Its leading bits are even already, so this is free."""
-    return rows.withColumn(SPAN, F.shiftright(column, 64 - _span_bits(rows.sparkSession)))
+    The spans suit any grouping that includes ``keys``. Within such a group the column should be close to
+    unique, as equal values share a span. A value that fills whole spans is taken for a flood of copies,
+    and its rows are folded before the shuffle.
+    """
+    edges = _quantile_edges(rows, column, 1 << _span_bits(rows.sparkSession))
+    if floods := {edge for edge, following in zip(edges, edges[1:]) if edge == following}:
+        flooded = F.col(column).cast("double").isin(floods)
+        rows = rows.where(~flooded).union(rows.where(flooded).distinct())
+
+    # A binary search over the edges, unrolled so that it runs as generated code.
+    searched = rows.withColumns({"_edges": array_literal(edges, "double"), SPAN: F.lit(0)})
+    for bit in reversed(range(len(edges).bit_length())):
+        beyond = f"double({column}) > get(_edges, {SPAN} + {(1 << bit) - 1})"
+        searched = searched.withColumn(SPAN, F.expr(f"{SPAN} + if({beyond}, {1 << bit}, 0)"))
+    if keys:
+        # Low bits that differ by group keep groups apart, should all of them be busy at the same value.
+        searched = searched.withColumn(SPAN, F.expr(f"shiftleft(bigint({SPAN}), 32) + hash({', '.join(keys)})"))
+    return _by_span(searched.drop("_edges")).distinct()
 
 
-def with_range_spans(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Add spans for an order over any columns, at the cost of a shuffle and a checkpoint."""
-    ranges = rows.repartitionByRange(min(shuffle_width(rows.sparkSession), 1 << _MAX_SPAN_BITS), *order)
-    return materialize(ranges.withColumn(SPAN, F.spark_partition_id()))
+def with_hash_spans(rows: DataFrame, column: str) -> DataFrame:
+    """Add spans for ordering distinct rows by a 64-bit hash. Its leading bits are even already."""
+    return rows.withColumn(SPAN, F.shiftright(column, 64 - _span_bits(rows.sparkSession)))
 
 
 def _spans_of_group(keys: Sequence[str]) -> WindowSpec:
@@ -74,9 +89,9 @@ def _with_carry(
 ) -> DataFrame:
     """Add window columns within each span of each group, with the carry row standing before the others."""
     together = rows.withColumn("_is_carry", F.lit(False)).unionByName(
-        carry.withColumn("_is_carry", F.lit(True)), allowMissingColumns=True
+        _by_span(carry).withColumn("_is_carry", F.lit(True)), allowMissingColumns=True
     )
-    window = Window.partitionBy(*keys, SPAN).orderBy(F.desc("_is_carry"), *order)
+    window = Window.partitionBy(SPAN, *keys).orderBy(F.desc("_is_carry"), *order)
     return together.withColumns(columns(window)).where("NOT _is_carry").drop("_is_carry")
 
 
@@ -84,34 +99,34 @@ def with_running_total(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
-    amount: ColumnOrName,
+    amount: str,
     name: str,
     total: str | None = None,
     firsts: Sequence[str] = (),
 ) -> DataFrame:
-    """Add ``name``: the sum of the whole-number ``amount`` over the earlier rows of the group.
+    """Add ``name``: the sum of ``amount``, a whole-number expression, over the group's earlier rows.
 
     ``rows`` must have spans. Two facts about the whole group come along for free if asked for: its sum, as
     column ``total``, and its first row's value of each column in ``firsts``, as ``first_<column>``.
     """
-    rows = rows.withColumn("_amount", as_column(amount).cast("bigint"))
+    rows = rows.withColumn("_amount", F.expr(f"bigint({amount})"))
     spans = _spans_of_group(keys)
     whole_group = spans.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     facts = {f"first_{column}": F.first(column).over(whole_group) for column in firsts}
     if total:
         facts[total] = F.sum("_amount").over(whole_group)
 
-    def up_to_here(window: WindowSpec) -> WindowSpec:
+    def so_far(window: WindowSpec) -> WindowSpec:
         return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
     def amount_before(window: WindowSpec) -> Column:
-        return F.sum("_amount").over(up_to_here(window)) - F.col("_amount")
+        return F.sum("_amount").over(so_far(window)) - F.col("_amount")
 
     def columns(window: WindowSpec) -> dict[str, Column]:
-        return {name: amount_before(window)} | {fact: F.first(fact).over(up_to_here(window)) for fact in facts}
+        return {name: amount_before(window)} | {fact: F.first(fact).over(so_far(window)) for fact in facts}
 
     span_firsts = [F.min_by(column, F.struct(*order)).alias(column) for column in firsts]
-    per_span = rows.groupBy(*keys, SPAN).agg(F.sum("_amount").alias("_amount"), *span_firsts)
+    per_span = rows.groupBy(SPAN, *keys).agg(F.sum("_amount").alias("_amount"), *span_firsts)
     carry = per_span.withColumns({"_amount": amount_before(spans)} | facts)
     return _with_carry(rows, carry, keys, order, columns).drop("_amount")
 
@@ -125,7 +140,7 @@ def with_position(
     firsts: Sequence[str] = (),
 ) -> DataFrame:
     """Number the rows of each group from 0 and, if ``size`` names a column, add the group's row count."""
-    return with_running_total(rows, keys, order, F.lit(1), name, size, firsts)
+    return with_running_total(rows, keys, order, "1", name, size, firsts)
 
 
 def with_previous(
@@ -134,10 +149,10 @@ def with_previous(
     """Add ``previous_<column>`` from the row before in the group; null for the first. Needs spans."""
     remembered = F.struct(*dict.fromkeys([*order, *columns]))
     carry = (
-        rows.groupBy(*keys, SPAN)
+        rows.groupBy(SPAN, *keys)
         .agg(F.max(remembered).alias("last"))
         .withColumn("last", F.lag("last").over(_spans_of_group(keys)))
-        .select(*keys, SPAN, "last.*")
+        .select(SPAN, *keys, "last.*")
     )
 
     def lagged(window: WindowSpec) -> dict[str, Column]:
@@ -147,7 +162,7 @@ def with_previous(
 
 
 def with_moving_mean(rows: DataFrame, keys: Sequence[str], column: str, width: int, name: str) -> DataFrame:
-    """Add the mean of ``column`` over the last ``width`` rows by ``position``; null until there are as many.
+    """Add the mean of ``column`` over the last ``width`` rows by ``position``; null before there are as many.
 
     Groups are cut into blocks, and the rows at the end of a block are lent to the next one.
     """
@@ -170,6 +185,22 @@ def exact_median(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame
     Spark's own ``median`` gathers a group's values in one task; this ranks them across the cluster.
     """
     counts = materialize(rows.groupBy(*keys, column).agg(F.count("*").alias("copies")))
-    ranked = with_running_total(with_value_spans(counts, column), keys, [column], "copies", "below", "n_rows")
+    spanned = distinct_in_spans(counts, column, keys)
+    ranked = with_running_total(spanned, keys, [column], "copies", "below", "n_rows")
     middle = ranked.where("below <= n_rows div 2 AND below + copies > (n_rows - 1) div 2")
     return middle.groupBy(*keys, "n_rows").agg(F.avg(column).alias("median"))
+
+
+def number_rows(rows: DataFrame, order: Sequence[str]) -> tuple[DataFrame, int]:
+    """Number a whole table from 0, as ``position``, by unique keys of any type. Also returns its row count.
+
+    The table is sorted into a checkpoint, so this suits narrow tables whose numbers are used repeatedly.
+    """
+    width = min(shuffle_width(rows.sparkSession), 1 << _MAX_SPAN_BITS)
+    in_order = rows.repartitionByRange(width, *order).sortWithinPartitions(*order)
+    stored = materialize(in_order.withColumn("position", F.monotonically_increasing_id()))
+    partition = F.expr(f"int(shiftright(position, {_ROW_ID_BITS}))")
+    counts = dict(stored.groupBy(partition).count().collect())
+    *offsets, n_rows = np.cumsum([0, *(counts.get(number, 0) for number in range(width))]).tolist()
+    position = array_literal(offsets, "bigint")[partition] + F.col("position") % (1 << _ROW_ID_BITS)
+    return stored.withColumn("position", position), n_rows

@@ -3,6 +3,7 @@
 import itertools
 import logging
 import time
+from contextlib import closing
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +13,8 @@ from emberfit.functions.images import is_readable
 from emberfit.functions.vectors import is_class
 from emberfit.network import Layout, Network
 from emberfit.operators import lockstep
-from emberfit.operators.batching import holdout_positions, holdout_split, split_column
+from emberfit.operators.batching import Holdout
+from emberfit.operators.dealing import TrainingSet
 from emberfit.operators.evaluation import score_examples, with_outcome
 from emberfit.operators.generation import random_network
 from emberfit.operators.local_steps import FEWEST_ROWS_PER_HAND, TRACE_SCHEMA, Crew, crew_size, train_in_turns
@@ -40,18 +42,30 @@ def _stage_examples(images: DataFrame) -> DataFrame:
     return stage_table(packed.distinct())
 
 
-def _training_rows(examples: DataFrame, *key: str) -> DataFrame:
-    return examples.where("split = 'train'").withColumn("example_id", F.struct(*key))
+def _split(examples: DataFrame, *key: str) -> tuple[DataFrame, TrainingSet]:
+    """The examples with their ``split``, which is 'unlabelled' without a class, and those to train on."""
+    holdout = Holdout(examples.where(is_class("label")), key)
+    examples = examples.withColumn("split", F.when(is_class("label"), holdout.split()).otherwise("unlabelled"))
+    return examples, TrainingSet(examples.where("split = 'train'"), key, holdout.n_train)
+
+
+def _all_labelled(spark: SparkSession, data_dir: str) -> TrainingSet:
+    examples = _stage_examples(read_table(spark, data_dir, "digit_images").where(is_labelled_image()))
+    return TrainingSet(examples, ["image_id"], examples.count())
 
 
 def _train_with_checkpoints(
-    checkpoints: Saves, layout: Layout, examples: DataFrame, n_examples: int, crew: Crew, rate: float, last_step: int
+    checkpoints: Saves, layout: Layout, train: TrainingSet, crew: Crew, rate: float, last_step: int
 ) -> Network:
-    """Go on from the latest checkpoint, or start afresh, and save the network and its steps after each turn."""
-    network = restore_network(checkpoints, layout) or random_network(checkpoints.spark, layout, crew.seed)
-    for turn in train_in_turns([network], [rate], examples, n_examples, crew, last_step):
-        (network,) = turn.networks
-        save_network(checkpoints, network, trace=turn.trace)
+    """Go on from the latest checkpoint, or start afresh. Each turn is saved while the next one trains."""
+    spark = checkpoints.spark
+    network = restore_network(checkpoints, layout) or random_network(spark, layout, crew.seed)
+    with closing(train_in_turns([network], [rate], train, crew, last_step)) as turns:
+        turn = next(turns, None)
+        while turn:
+            (network,) = turn.networks
+            save = partial(save_network, checkpoints, network, trace=turn.trace)
+            turn, _ = concurrently(spark, partial(next, turns, None), save)
     return network
 
 
@@ -89,15 +103,14 @@ def fit_mlp(
     ``workers`` defaults to the cluster's cores; name it to get the same model on any cluster.
     """
     output_dir = output_dir or fresh_folder(spark, "fit_mlp")
-    images = holdout_split(_decoded_once(spark, data_dir, f"{output_dir}/input"), ["stem", "record"])
-    train = _training_rows(images, "stem", "record")
-    n_train = train.count()
-    steps = max(last_step, n_train // batch_size)
-    crew = Crew(workers or crew_size(spark, n_train, steps, _FEWEST_STEPS_PER_WORKER), batch_size, seed=seed)
+    images, train = _split(_decoded_once(spark, data_dir, f"{output_dir}/input"), "stem", "record")
+    steps = max(last_step, train.size // batch_size)
+    workers = workers or crew_size(train, steps, _FEWEST_STEPS_PER_WORKER)
+    crew, layout = Crew(workers, batch_size, seed=seed), Layout(hidden=hidden_units)
 
     checkpoints = Saves(spark, f"{output_dir}/checkpoints")
     began = time.monotonic()
-    network = _train_with_checkpoints(checkpoints, Layout(hidden=hidden_units), train, n_train, crew, rate, last_step)
+    network = _train_with_checkpoints(checkpoints, layout, train, crew, rate, last_step)
     elapsed = time.monotonic() - began
 
     scored = score_examples(images.where("split = 'validation'"), network)
@@ -131,13 +144,11 @@ def mlp_step_trace(
     ``steps_per_turn`` of its steps. The shared parameters are then saved in ``checkpoints``, and that step
     shows their Euclidean length as ``snapshot_norm``.
     """
-    labelled = read_table(spark, data_dir, "digit_images").where(is_labelled_image())
-    examples = _stage_examples(labelled).withColumnRenamed("image_id", "example_id")
-    n_examples = examples.count()
-    workers = min(workers, max(1, n_examples // FEWEST_ROWS_PER_HAND))
-    crew = Crew(workers, BATCH_SIZE, steps_per_turn, "stale", seed)
+    train = _all_labelled(spark, data_dir)
+    workers = min(workers, max(1, train.size // FEWEST_ROWS_PER_HAND))
+    crew = Crew(workers, BATCH_SIZE, steps_per_turn, mode="stale", whole_epoch=False, seed=seed)
     checkpoints = Saves(spark, f"{output_dir or fresh_folder(spark, 'mlp_step_trace')}/checkpoints")
-    _train_with_checkpoints(checkpoints, Layout(), examples, n_examples, crew, rate, last_step)
+    _train_with_checkpoints(checkpoints, Layout(), train, crew, rate, last_step)
 
     snapshots = (
         checkpoints.read("params", "step bigint, value float")
@@ -163,16 +174,13 @@ def fit_mlp_sync(
     (parameters, optimizer state and each step's loss) and ``predictions``.
     """
     output_dir = output_dir or fresh_folder(spark, "fit_mlp_sync")
-    images = _stage_examples(read_table(spark, data_dir, "digit_images").where(is_readable("pixels")))
-    split = split_column(holdout_positions(images.where(is_class("label")), ["image_id"]), ["image_id"])
-    images = images.withColumn("split", F.when(is_class("label"), split).otherwise("unlabelled"))
-    train = _training_rows(images, "image_id")
-    n_train = train.count()
-
-    workers = workers or lockstep.lockstep_workers(spark, n_train // last_step)
-    batch_size = max(BATCH_SIZE, -(-n_train // (last_step * workers)))
+    readable = read_table(spark, data_dir, "digit_images").where(is_readable("pixels"))
+    images, train = _split(_stage_examples(readable), "image_id")
+
+    workers = workers or lockstep.lockstep_workers(spark, train.size // last_step)
+    batch_size = max(BATCH_SIZE, -(-train.size // (last_step * workers)))
     network = random_network(spark, Layout(hidden=hidden_units), seed)
-    with lockstep.deal_batches(train, n_train, workers, batch_size, seed) as deal:
+    with lockstep.deal_batches(train, workers, batch_size, seed) as deal:
         network, losses = lockstep.train_in_lockstep(network, deal, rate, last_step, per_rows=batch_size)
     save_network(Saves(spark, f"{output_dir}/checkpoints"), network, losses=losses)
     predictions = score_examples(images, network).select("image_id", "split", "probs", "predicted")
@@ -197,11 +205,10 @@ def fit_mlp_vectors(
     judged = read_table(spark, data_dir, "embeddings").withColumn("verdict", vector_verdict("embedding", width))
     write_table(judged.where(F.col("verdict") != OK), f"{output_dir}/quarantine")
     fit = judged.where(F.col("verdict") == OK).withColumnRenamed("embedding", "features")
-    vectors = holdout_split(fit, ["vec_id"])
-    train = _training_rows(vectors, "vec_id")
+    vectors, train = _split(fit, "vec_id")
 
     network = random_network(spark, Layout(width, hidden_units), seed)
-    with lockstep.deal_full_batch(train, train.count()) as deal:
+    with lockstep.deal_full_batch(train) as deal:
         network, losses = lockstep.train_in_lockstep(network, deal, rate, last_step)
     save_network(Saves(spark, f"{output_dir}/checkpoints"), network, losses=losses)
     return score_examples(vectors, network).select("vec_id", "split", "label", "probs", "loss")
@@ -222,16 +229,14 @@ def mlp_settings_sweep(
     """
     output_dir = output_dir or fresh_folder(spark, "mlp_settings_sweep")
     labelled = read_table(spark, data_dir, "digit_images").where(is_labelled_image())
-    images = holdout_split(_stage_examples(labelled), ["image_id"])
-    train = _training_rows(images, "image_id")
-    n_train = train.count()
+    images, train = _split(_stage_examples(labelled), "image_id")
 
     settings = list(itertools.product(hidden_units, rates))
     untrained = {hidden: random_network(spark, Layout(hidden=hidden), seed) for hidden in hidden_units}
     networks = [untrained[hidden] for hidden, _ in settings]
-    workers = crew_size(spark, n_train, max(last_step, n_train // BATCH_SIZE), _FEWEST_STEPS_PER_WORKER)
+    workers = crew_size(train, max(last_step, train.size // BATCH_SIZE), _FEWEST_STEPS_PER_WORKER)
     crew = Crew(workers, steps_per_turn=_FEWEST_STEPS_PER_WORKER // 2, seed=seed)
-    for turn in train_in_turns(networks, [rate for _, rate in settings], train, n_train, crew, last_step):
+    for turn in train_in_turns(networks, [rate for _, rate in settings], train, crew, last_step):
         networks = turn.networks
 
     each_setting = [
@@ -244,7 +249,7 @@ def mlp_settings_sweep(
     ]
     scored = images.where("split = 'validation'").select("image_id", "label", F.inline(F.array(*each_setting)))
     predictions = write_table(with_outcome(scored), f"{output_dir}/predictions")
-    return _keep_best(predictions, dict(zip(settings, networks)), n_train, f"{output_dir}/best")
+    return _keep_best(predictions, dict(zip(settings, networks)), train.size, f"{output_dir}/best")
 
 
 def _keep_best(
@@ -282,9 +287,7 @@ def resume_mlp_training(
     """
     folder = f"{output_dir or fresh_folder(spark, 'resume_mlp_training')}/checkpoints"
     stored = load_snapshot(read_table(spark, data_dir, "classifier_params"))
-    labelled = read_table(spark, data_dir, "digit_images").where(is_labelled_image())
-    examples = _stage_examples(labelled).withColumnRenamed("image_id", "example_id")
-    with lockstep.deal_full_batch(examples, examples.count()) as deal:
+    with lockstep.deal_full_batch(_all_labelled(spark, data_dir)) as deal:
         for steps in itertools.accumulate(legs):
             checkpoints = Saves(spark, folder)
             network = restore_network(checkpoints, stored.layout) or stored

@@ -54,13 +54,13 @@ def holdout_split(spark: SparkSession, data_dir: str, output_dir: str | None = N
     """Hold out the first twelfth of the labelled images, storing both sets as ``images/split=NAME``."""
     labelled = read_table(spark, data_dir, "digit_images").where(is_labelled_image())
     images = labelled.select("image_id", "pixels", "label").dropDuplicates(["image_id"])
-    positions = batching.holdout_positions(images, ["image_id"])
+    holdout = batching.Holdout(images, ["image_id"])
     write_table(
-        images.withColumn("split", batching.split_column(positions, ["image_id"])),
+        images.withColumn("split", holdout.split()),
         f"{output_dir or fresh_folder(spark, 'holdout_split')}/images",
         partition_by=["split"],
     )
-    return positions
+    return holdout.positions()
 
 
 def epoch_batches(

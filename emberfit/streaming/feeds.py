@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from emberfit.functions.lines import MOMENTS, Line, moments, moments_of_two_parts, on_line
 from emberfit.functions.numeric import is_finite
 from emberfit.operators.line_training import descend
-from emberfit.operators.ordering import SPAN, with_position
+from emberfit.operators.ordering import number_rows
 from emberfit.operators.summaries import keep_highest
 from emberfit.operators.validation import is_usable
 from emberfit.settings import BATCH_SIZE, FEED_LINE, LINE_RATE, ONLINE_STEPS, START_LINE
@@ -22,7 +22,6 @@ RUN_MODEL_SCHEMA = "run_id bigint, global_step bigint, weight double, bias doubl
 _BATCH = ["run_id", "batch_no"]
 _RESULTS = ["loss", "weight", "bias"]
 _STEP_FIELDS = ", ".join(f"{name} double" for name in (*MOMENTS, *_RESULTS))
-_MINUTES_PER_SPAN = 1440
 
 
 def complete_batches(feed: DataFrame, values: list[str], pace: Pace, batch_size: int = BATCH_SIZE) -> DataFrame:
@@ -136,12 +135,8 @@ def revise_minutes(steps: DataFrame, arrived: DataFrame, rate: float, start: Lin
     before = steps.where(F.col("minute") < first).orderBy(F.desc("minute")).first()
     steps_before, line = (before.global_step, (before.weight, before.bias)) if before else (0, start)
     parts = steps.where(F.col("minute") >= first).select(*arrived.columns).union(arrived)
-    length = parts.agg(F.max("minute")).first()[0] - first + 1
-
-    minutes = parts.groupBy("minute").agg(*moments_of_two_parts()).selectExpr(
-        "*", f"minute - {first} AS offset", f"minute div {_MINUTES_PER_SPAN} AS {SPAN}"
-    )
-    trained = descend(with_position(minutes, [], ["minute"]), [], "offset", length, rate, line)
+    minutes, n_minutes = number_rows(parts.groupBy("minute").agg(*moments_of_two_parts()), ["minute"])
+    trained = descend(minutes, [], "position", n_minutes, rate, line)
     return trained.withColumn("global_step", F.col("position") + (steps_before + 1)).select(*steps.columns)
 
 

@@ -15,14 +15,16 @@ from emberfit.operators.summaries import keep_highest
 from emberfit.sources import files
 from emberfit.sources.saves import KeyedTable
 from emberfit.sources.tables import SCHEMAS, table_path
-from emberfit.workspace import cached
+from emberfit.workspace import materialize
 
-# State lives on disk rather than on the heap, and a micro-batch uploads only what it changed.
+# State lives on disk rather than on the heap, a micro-batch uploads only what it changed, and a write does
+# not read first just to keep a row count. A session's own values for these settings take precedence.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 # By default Spark skips a file that is a week older than the newest one it has seen.
@@ -101,16 +103,15 @@ def run_stream(stream: DataFrame, store: Callable[[DataFrame, int], None], folde
     what it writes under that number. Offsets and state are kept in ``folder/state``.
     """
 
-    def store_cached(rows: DataFrame, number: int) -> None:
-        # Spark commits a micro-batch's state as its rows are computed, even if there is nothing to store.
-        with cached(rows, eagerly=True):
-            store(rows, number)
+    def store_settled(rows: DataFrame, number: int) -> None:
+        # Computing a micro-batch also updates the state, which must happen once whatever ``store`` reads.
+        store(materialize(rows), number)
 
     writer = (
         stream.writeStream.outputMode("update")
         .option("checkpointLocation", f"{folder}/state")
         .trigger(**{"processingTime": pace.interval} if pace.interval else {"availableNow": True})
-        .foreachBatch(store_cached)
+        .foreachBatch(store_settled)
     )
     with _default_settings(stream.sparkSession, _STATE_SETTINGS):
         query = writer.start()

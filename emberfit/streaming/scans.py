@@ -11,6 +11,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from emberfit.functions.text import utc_date
 from emberfit.functions.vectors import is_class
 from emberfit.network import Layout
+from emberfit.operators.dealing import TrainingSet
 from emberfit.operators.evaluation import classify, score_examples
 from emberfit.operators.generation import random_network
 from emberfit.operators.local_steps import Crew, crew_size, learn_once
@@ -172,9 +173,9 @@ def stream_score_digits(
     return daily.read()
 
 
-def _online_crew(spark: SparkSession, n_examples: int, seed: int) -> Crew:
-    batch_size = min(BATCH_SIZE, max(_SMALLEST_ONLINE_BATCH, n_examples // _FEWEST_ONLINE_STEPS))
-    return Crew(crew_size(spark, n_examples, n_examples // batch_size, _FEWEST_ONLINE_STEPS), batch_size, seed=seed)
+def _online_crew(train: TrainingSet, seed: int) -> Crew:
+    batch_size = min(BATCH_SIZE, max(_SMALLEST_ONLINE_BATCH, train.size // _FEWEST_ONLINE_STEPS))
+    return Crew(crew_size(train, train.size // batch_size, _FEWEST_ONLINE_STEPS), batch_size, seed=seed)
 
 
 def fit_mlp_stream(
@@ -201,10 +202,10 @@ def fit_mlp_stream(
         nonlocal network, n_trained
         if number in checkpoints:
             return
-        examples = images.where(~held_out).withColumnRenamed("image_id", "example_id")
-        if n_examples := examples.count():
-            network = learn_once(network, rate, examples, n_examples, _online_crew(spark, n_examples, seed))
-            n_trained += n_examples
+        examples = images.where(~held_out)
+        train = TrainingSet(examples, ["image_id"], examples.count())
+        network = learn_once(network, rate, train, _online_crew(train, seed))
+        n_trained += train.size
         checkpoints.commit(
             number,
             params=network_table(spark, network),

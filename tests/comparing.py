@@ -1,7 +1,9 @@
 """Comparing Spark's results with DuckDB's or with rows that a test worked out itself."""
 
+import io
 import math
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 from datetime import datetime
 from pathlib import Path
 
@@ -75,6 +77,12 @@ def assert_quantiles_close(actual: DataFrame, sorted_values: dict[tuple, list[fl
             assert values[low - 1] - 1e-9 <= found <= values[high - 1] + 1e-9
 
 
+def physical_plan(result: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
 def text_lines(folder: str | Path) -> list[str]:
     """The lines of all text files below a folder, in the order of their paths."""
     return [line for part in sorted(Path(folder).rglob("part-*.txt")) for line in part.read_text().splitlines()]

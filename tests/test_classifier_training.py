@@ -1,6 +1,7 @@
 """The network trainers: exact where the steps are fixed, and by held-out accuracy where draws decide."""
 
 import shutil
+from dataclasses import replace
 from pathlib import Path
 
 import numpy as np
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from emberfit.network import Layout, Network, adam_update, loss_and_gradient
 from emberfit.operators import dealing
-from emberfit.operators.dealing import Deal
+from emberfit.operators.dealing import Deal, TrainingSet
 from emberfit.operators.local_steps import Crew, learn_once, train_in_turns
 from emberfit.operators.lockstep import train_in_lockstep
 from emberfit.plans import classifier_training
@@ -24,10 +25,11 @@ N_MARKED = 240
 
 
 @pytest.fixture(scope="module")
-def marked_examples(spark):
+def marked_examples(spark) -> TrainingSet:
     """Every example has an input of its own, so the weights show which examples were trained on."""
     rows = [(n, features.tolist(), n % 3) for n, features in enumerate(np.eye(N_MARKED))]
-    return spark.createDataFrame(rows, "example_id bigint, features array<float>, label int").cache()
+    table = spark.createDataFrame(rows, "id bigint, features array<float>, label int")
+    return TrainingSet(table.cache(), ["id"], N_MARKED)
 
 
 @pytest.fixture
@@ -53,8 +55,9 @@ def accuracy(rows: list[tuple[int, list[float]]]) -> float:
 
 
 @pytest.mark.parametrize("mode", ["sync", "stale"])
-def test_lockstep_equals_a_loop_over_the_same_batches(marked_examples, small_network, mode):
-    with Deal(marked_examples, workers=2, lots=3, seed=4, lots_held=2) as deal:
+def test_lockstep_equals_a_loop_over_the_same_batches(marked_examples, small_network, mode, monkeypatch):
+    monkeypatch.setattr(dealing, "CACHED_ROWS_PER_WORKER", 80)
+    with Deal(marked_examples, workers=2, lots=3, seed=4) as deal:
         lots = [rows_of(deal.lot(lot).select("worker", "features", "label")) for lot in range(3)]
         trained, losses = train_in_lockstep(small_network, deal, 0.01, 7, mode)
     assert sum(map(len, lots)) == N_MARKED
@@ -81,7 +84,7 @@ def test_gradients_of_many_workers_add_up_through_a_tree(marked_examples, small_
 def test_turns_use_every_example_even_past_the_limit(marked_examples, small_network):
     crew = Crew(workers=3, batch_size=5, steps_per_turn=6)
     steps = []
-    for turn in train_in_turns([small_network], [0.001], marked_examples, N_MARKED, crew, last_step=10):
+    for turn in train_in_turns([small_network], [0.001], marked_examples, crew, last_step=10):
         steps += rows_of(turn.trace.select("global_step", "worker", "local_step"))
     assert inputs_seen(turn.networks[0]) == N_MARKED
     assert sorted(steps) == [(n + 1, n % 3, n // 3 + 1) for n in range(turn.networks[0].step)]
@@ -90,10 +93,11 @@ def test_turns_use_every_example_even_past_the_limit(marked_examples, small_netw
 def test_turns_do_not_depend_on_partitioning_or_on_other_networks(marked_examples, small_network):
     def trained(examples, rates: list[float]) -> Network:
         crew = Crew(workers=2, batch_size=40, steps_per_turn=5, seed=3)
-        *_, last = train_in_turns([small_network] * len(rates), rates, examples, N_MARKED, crew, last_step=15)
+        *_, last = train_in_turns([small_network] * len(rates), rates, examples, crew, last_step=15)
         return last.networks[-1]
 
-    alone, beside = trained(marked_examples, [0.01]), trained(marked_examples.repartition(5), [0.5, 0.01])
+    rearranged = replace(marked_examples, rows=marked_examples.rows.repartition(5))
+    alone, beside = trained(marked_examples, [0.01]), trained(rearranged, [0.5, 0.01])
     assert alone.step == 15
     np.testing.assert_allclose(alone.state, beside.state, atol=1e-7)
 
@@ -101,7 +105,7 @@ def test_turns_do_not_depend_on_partitioning_or_on_other_networks(marked_example
 @pytest.mark.parametrize("mode, pulls", [("average", (1, 1)), ("stale", (2, 1))])
 def test_learning_once_combines_the_workers_own_runs(marked_examples, small_network, mode, pulls):
     crew = Crew(workers=2, batch_size=50, mode=mode)
-    with crew.deal(marked_examples, N_MARKED) as deal:
+    with crew.deal(marked_examples) as deal:
         lot = rows_of(deal.lot(0).select("worker", "features", "label"))
     change, n_steps = 0, 0
     for worker, pull in enumerate(pulls):
@@ -111,7 +115,7 @@ def test_learning_once_combines_the_workers_own_runs(marked_examples, small_netw
         change += (state - small_network.state) * t * [[pull], [1], [1]]
         n_steps += t
 
-    trained = learn_once(small_network, 0.01, marked_examples, N_MARKED, crew)
+    trained = learn_once(small_network, 0.01, marked_examples, crew)
     assert trained.step == n_steps
     np.testing.assert_allclose(trained.state, small_network.state + change / n_steps, atol=1e-4)
 

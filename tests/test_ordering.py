@@ -1,5 +1,7 @@
 """The skew-proof building blocks give what a plain window, join or loop gives, and really spread a hot key."""
 
+import re
+
 import numpy as np
 import pytest
 from pyspark.sql import Window
@@ -8,14 +10,15 @@ from pyspark.sql import functions as F
 from emberfit.functions import affine
 from emberfit.operators import ordering, recurrence
 from emberfit.operators.joins import join_lookup
-from tests.comparing import assert_same_rows, rows_of
+from emberfit.workspace import materialize
+from tests.comparing import assert_same_rows, physical_plan, rows_of
 
 N_ROWS = 12_000
 
 SPAN_CUTTERS = {
-    "by value": lambda rows: ordering.with_value_spans(rows, "time"),
+    "by value": lambda rows: ordering.distinct_in_spans(rows.union(rows), "time"),
+    "by value and key": lambda rows: ordering.distinct_in_spans(rows, "time", ["key"]),
     "by hash": lambda rows: ordering.with_hash_spans(rows, "time"),
-    "by range": lambda rows: ordering.with_range_spans(rows, ["time"]),
 }
 
 
@@ -43,7 +46,29 @@ def largest_partition(rows) -> int:
 
 
 def test_spans_are_even(spanned):
-    assert spanned.groupBy(ordering.SPAN).count().agg(F.max("count")).first()[0] < N_ROWS / 5
+    assert spanned.groupBy(ordering.SPAN).count().agg(F.max("count")).first()[0] < N_ROWS / 50
+
+
+def test_chained_operators_shuffle_the_rows_only_once(skewed, session_settings):
+    session_settings({"spark.sql.adaptive.enabled": "false"})
+    numbered = ordering.with_position(ordering.distinct_in_spans(skewed, "time"), ["key"], ["time"])
+    lagged = ordering.with_previous(numbered, ["key"], ["time"], ["position"])
+    shuffles = re.findall(r"\d\) Exchange\nInput \[\d+\]: (.*)", physical_plan(lagged))
+    assert len([columns for columns in shuffles if ", amount#" in columns]) == 1
+
+
+def test_a_flood_of_copies_is_folded_before_the_shuffle(spark, skewed):
+    flood = spark.range(N_ROWS // 2).selectExpr("id * 0 AS key", "id * 0 AS time", "id * 0 AS amount")
+    spanned = ordering.distinct_in_spans(materialize(skewed.union(flood)), "time")
+    assert "Union" in physical_plan(spanned)
+    assert "Union" not in physical_plan(ordering.distinct_in_spans(skewed, "time"))
+    assert spanned.count() == N_ROWS + 1
+
+
+def test_numbering_a_whole_table(skewed):
+    numbered, n_rows = ordering.number_rows(skewed.selectExpr("string(amount) AS text", "time"), ["text", "time"])
+    in_order = sorted(rows_of(numbered))
+    assert [row[-1] for row in in_order] == list(range(N_ROWS)) and n_rows == N_ROWS
 
 
 def test_running_total(skewed, spanned):
