@@ -69,6 +69,10 @@ class Network:
     def values(self) -> np.ndarray:
         return self.state[0]
 
+    def in_floats(self) -> "Network":
+        """The same network in single precision, which trains about twice as fast."""
+        return Network(self.layout, self.state.astype(np.float32), self.step)
+
 
 def feature_matrix(features: pa.Array, width: int, dtype: np.dtype) -> np.ndarray:
     """One row per non-null example. Pixels, as bytes or whole numbers, are scaled to [0, 1]; floats stay."""

@@ -5,13 +5,16 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberfit.functions.draws import random_bits
+from emberfit.functions.draws import uniform
 from emberfit.functions.numeric import array_literal, quotient
 from emberfit.functions.vectors import is_class
-from emberfit.operators.ordering import SPAN, distinct_in_spans, number_rows, with_hash_spans, with_position
+from emberfit.operators.ordering import SPAN, distinct_in_spans, number_rows, with_draw_spans, with_position
 from emberfit.operators.validation import is_usable
 from emberfit.settings import VALIDATION_ONE_IN, require_positive
 from emberfit.sources.tables import empty_table
+from emberfit.workspace import materialize
+
+_SAMPLE_MARGIN = 2
 
 
 def number_examples(examples: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -64,7 +67,7 @@ def epoch_batches(
     """
     require_positive(epochs=epochs, batch_size=batch_size, workers=workers)
     repeated = rows.withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(epochs - 1))))
-    drawn = with_hash_spans(repeated.withColumn("draw", random_bits(seed, "epoch", key)), "draw")
+    drawn = with_draw_spans(repeated.withColumn("draw", uniform(seed, "epoch", key)))
     return (
         with_position(drawn, ["epoch"], ["draw", key], size="size")
         .withColumn("batch_id", F.expr(f"(epoch * size + position) div {batch_size}"))
@@ -107,19 +110,25 @@ class Holdout:
 def stratified_sample(rows: DataFrame, key: str, one_in: int, seed: int) -> DataFrame:
     """Draw exactly ceil(n / one_in) of the n distinct keys of each class, all equally likely.
 
-    ``factor`` is how many rows of its ``label`` a drawn row stands for. Only keys are ranked; the rows
-    themselves are then picked by comparing their draw with their class's last one that got in.
+    ``factor`` is how many rows of its ``label`` a drawn row stands for. The keys with the lowest random draws
+    get in. One scan keeps all keys, but the other columns only for twice the share that is wanted; the rows
+    are scanned again only if that turns out too few, as it can for a small class.
     """
     require_positive(one_in=one_in)
-    drawn = rows.where(is_class("label")).withColumn("draw", random_bits(seed, key))
-    keys = with_hash_spans(drawn.select("label", "draw", key).distinct(), "draw")
-    last_in = (
-        with_position(keys, ["label"], ["draw", key], size="size")
-        .where(f"position = (size - 1) div {one_in}")
-        .selectExpr("label", f"struct(draw, {key}) AS last_in", "size / (position + 1) AS factor")
+    likely = _SAMPLE_MARGIN / one_in
+    drawn = rows.where(is_class("label")).withColumn("draw", uniform(seed, key))
+    others = {name: F.expr(f"if(draw < {likely}D, {name}, NULL)") for name in set(rows.columns) - {key, "label"}}
+    kept = materialize(drawn.withColumns(others).dropDuplicates([key]))
+
+    ranked = with_position(with_draw_spans(kept.select("label", "draw", key)), ["label"], ["draw", key], size="size")
+    last_in = materialize(
+        ranked.where(f"position = (size - 1) div {one_in}").selectExpr(
+            "label", f"struct(draw, {key}) AS last_in", "size / (position + 1) AS factor"
+        )
     )
+    candidates = kept if last_in.where(F.col("last_in.draw") >= likely).isEmpty() else drawn
     # One row per class, so the size is fixed.
-    picked = drawn.join(F.broadcast(last_in), "label").where(f"struct(draw, {key}) <= last_in")
+    picked = candidates.join(F.broadcast(last_in), "label").where(f"struct(draw, {key}) <= last_in")
     return picked.select(*rows.columns, "factor").dropDuplicates([key])
 
 

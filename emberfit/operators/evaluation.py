@@ -13,7 +13,7 @@ from emberfit.network import Network
 from emberfit.operators.batching import Holdout
 from emberfit.operators.scoring import class_probabilities
 from emberfit.operators.validation import is_labelled_image
-from emberfit.sources.models import load_snapshot, snapshot_steps
+from emberfit.sources.models import Snapshots
 from emberfit.workspace import concurrently, materialize
 
 # Bounds what one pass over the images broadcasts, however many snapshots there are.
@@ -72,19 +72,16 @@ def worst_mistakes(scores: DataFrame, per_label: int) -> DataFrame:
     return ranked.where(F.col("place") <= per_label).select("label", "place", "image_id", "predicted", "loss")
 
 
-def over_snapshots(params: DataFrame, report: Callable[[list[Network]], DataFrame]) -> DataFrame:
-    """Run a report on all snapshots of a parameter table, several at a time, and join up the results."""
-    steps = snapshot_steps(params)
-    if not steps:
-        raise ValueError("the parameter table is empty")
+def over_snapshots(snapshots: Snapshots, report: Callable[[list[Network]], DataFrame]) -> DataFrame:
+    """Run a report on all snapshots, several at a time, and put the results together."""
     parts = []
-    for first in range(0, len(steps), SNAPSHOTS_PER_PASS):
-        loads = [partial(load_snapshot, params, step) for step in steps[first : first + SNAPSHOTS_PER_PASS]]
-        parts.append(report(concurrently(params.sparkSession, *loads)))
+    for first in range(0, len(snapshots.steps), SNAPSHOTS_PER_PASS):
+        loads = [partial(snapshots.network, step) for step in snapshots.steps[first : first + SNAPSHOTS_PER_PASS]]
+        parts.append(report(concurrently(snapshots.params.sparkSession, *loads)))
     return reduce(DataFrame.union, parts)
 
 
-def validation_curve(images: DataFrame, params: DataFrame) -> DataFrame:
+def validation_curve(images: DataFrame, snapshots: Snapshots) -> DataFrame:
     """Score every snapshot on both splits: ``step, split, n_images, loss, n_correct, is_best``."""
     spark = images.sparkSession
 
@@ -112,4 +109,4 @@ def validation_curve(images: DataFrame, params: DataFrame) -> DataFrame:
         )
 
     place = F.row_number().over(Window.partitionBy("split").orderBy("loss", "step"))
-    return over_snapshots(params, by_split).withColumn("is_best", place == 1)
+    return over_snapshots(snapshots, by_split).withColumn("is_best", place == 1)

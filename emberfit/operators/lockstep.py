@@ -59,7 +59,8 @@ def _worker_gradients(lot: DataFrame, layout: Layout, values: Broadcast) -> Data
     def take_gradient(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for worker, hand in consecutive_groups(batches, ["worker"]):
             n_rows, loss, gradient = total_loss_and_gradient(layout, values.value, hand)
-            yield worker.append_column("vector", vector_column(np.append(gradient, [loss, n_rows])))
+            vector = np.concatenate([gradient, [loss, n_rows]], dtype=gradient.dtype)
+            yield worker.append_column("vector", vector_column(vector))
 
     return lot.mapInArrow(take_gradient, _GRADIENT_SCHEMA)
 
@@ -67,7 +68,7 @@ def _worker_gradients(lot: DataFrame, layout: Layout, values: Broadcast) -> Data
 def train_in_lockstep(
     network: Network, deal: Deal, rate: float, last_step: int, mode: str = "sync", per_rows: int | None = None
 ) -> tuple[Network, DataFrame]:
-    """Train by Adam, in doubles, up to the absolute ``last_step``. Returns the network and each step's loss.
+    """Train by Adam, in the network's precision, up to the absolute ``last_step``. Also returns each step's loss.
 
     In ``mode`` 'sync' the workers' gradients make one step together. In 'stale' each makes a step of its
     own, in worker order, as with a few asynchronous workers. A step's gradient is that of its summed
@@ -78,9 +79,9 @@ def train_in_lockstep(
     if mode == "stale" and deal.workers > SUM_FAN_IN:
         raise ValueError(f"mode 'stale' takes at most {SUM_FAN_IN} workers, got {deal.workers}")
     spark, layout = deal.spark, network.layout
-    state, step, losses = network.state.astype(np.float64), network.step, []
+    state, step, losses = network.state.copy(), network.step, []
     steps_per_lot = deal.workers if mode == "stale" else 1
-    nothing = np.zeros(layout.size + 2)
+    nothing = np.zeros(layout.size + 2, state.dtype)
 
     while step < last_step:
         with broadcast(spark, state[0]) as values:

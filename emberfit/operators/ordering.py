@@ -10,10 +10,11 @@ each other without moving the rows again. Results never depend on where the span
 group key like any other.
 """
 
+import itertools
 from collections.abc import Callable, Sequence
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from emberfit.functions.numeric import array_literal, quotient
@@ -25,23 +26,20 @@ SPAN = "span"
 _MAX_SPAN_BITS = 16
 _SPANS_PER_PARTITION = 16
 _SAMPLES_PER_SPAN = 32
+_ROWS_PER_PARTITION = 4_000_000
 _MOVING_BLOCK_ROWS = 4096
 
 # The bits of ``monotonically_increasing_id`` that count rows within a partition.
 _ROW_ID_BITS = 33
 
 
-def _span_bits(spark: SparkSession) -> int:
-    return min((_SPANS_PER_PARTITION * shuffle_width(spark) - 1).bit_length(), _MAX_SPAN_BITS)
+def _span_bits(partitions: int) -> int:
+    return min((_SPANS_PER_PARTITION * partitions - 1).bit_length(), _MAX_SPAN_BITS)
 
 
-def _by_span(rows: DataFrame) -> DataFrame:
-    return rows.repartition(shuffle_width(rows.sparkSession), SPAN)
-
-
-def _quantile_edges(rows: DataFrame, column: str, spans: int) -> list[float]:
+def _quantile_edges(rows: DataFrame, n_rows: int, column: str, spans: int) -> list[float]:
     """Fewer than ``spans`` ascending values that cut a column into about equal parts, from a sample."""
-    share = min(1.0, spans * _SAMPLES_PER_SPAN / max(rows.count(), 1))
+    share = min(1.0, spans * _SAMPLES_PER_SPAN / max(n_rows, 1))
     sample = np.sort(rows.selectExpr(f"double({column})").sample(share, seed=0).toArrow().column(0))
     stride = len(sample) // spans + 1
     return sample[stride::stride].tolist()
@@ -54,8 +52,10 @@ def distinct_in_spans(rows: DataFrame, column: str, keys: Sequence[str] = ()) ->
     unique, as equal values share a span. A value that fills whole spans is taken for a flood of copies,
     and its rows are folded before the shuffle.
     """
-    edges = _quantile_edges(rows, column, 1 << _span_bits(rows.sparkSession))
-    if floods := {edge for edge, following in zip(edges, edges[1:]) if edge == following}:
+    n_rows = rows.count()
+    partitions = min(max(shuffle_width(rows.sparkSession), n_rows // _ROWS_PER_PARTITION), 1 << _MAX_SPAN_BITS)
+    edges = _quantile_edges(rows, n_rows, column, 1 << _span_bits(partitions))
+    if floods := {edge for edge, following in itertools.pairwise(edges) if edge == following}:
         flooded = F.col(column).cast("double").isin(floods)
         rows = rows.where(~flooded).union(rows.where(flooded).distinct())
 
@@ -67,12 +67,13 @@ def distinct_in_spans(rows: DataFrame, column: str, keys: Sequence[str] = ()) ->
     if keys:
         # Low bits that differ by group keep groups apart, should all of them be busy at the same value.
         searched = searched.withColumn(SPAN, F.expr(f"shiftleft(bigint({SPAN}), 32) + hash({', '.join(keys)})"))
-    return _by_span(searched.drop("_edges")).distinct()
+    spanned = searched.drop("_edges").withMetadata(SPAN, {"partitions": partitions})
+    return spanned.repartition(partitions, SPAN).distinct()
 
 
-def with_hash_spans(rows: DataFrame, column: str) -> DataFrame:
-    """Add spans for ordering distinct rows by a 64-bit hash. Its leading bits are even already."""
-    return rows.withColumn(SPAN, F.shiftright(column, 64 - _span_bits(rows.sparkSession)))
+def with_draw_spans(rows: DataFrame) -> DataFrame:
+    """Add spans for ordering distinct rows by ``draw``, which is uniform on [0, 1) and so needs no sample."""
+    return rows.withColumn(SPAN, F.expr(f"int(draw * {1 << _span_bits(shuffle_width(rows.sparkSession))})"))
 
 
 def _spans_of_group(keys: Sequence[str]) -> WindowSpec:
@@ -88,8 +89,11 @@ def _with_carry(
     columns: Callable[[WindowSpec], dict[str, Column]],
 ) -> DataFrame:
     """Add window columns within each span of each group, with the carry row standing before the others."""
+    if partitions := rows.schema[SPAN].metadata.get("partitions"):
+        # A union of equally partitioned tables keeps that partitioning, so the window needs no shuffle.
+        carry = carry.repartition(partitions, SPAN)
     together = rows.withColumn("_is_carry", F.lit(False)).unionByName(
-        _by_span(carry).withColumn("_is_carry", F.lit(True)), allowMissingColumns=True
+        carry.withColumn("_is_carry", F.lit(True)), allowMissingColumns=True
     )
     window = Window.partitionBy(SPAN, *keys).orderBy(F.desc("_is_carry"), *order)
     return together.withColumns(columns(window)).where("NOT _is_carry").drop("_is_carry")
@@ -196,11 +200,11 @@ def number_rows(rows: DataFrame, order: Sequence[str]) -> tuple[DataFrame, int]:
 
     The table is sorted into a checkpoint, so this suits narrow tables whose numbers are used repeatedly.
     """
-    width = min(shuffle_width(rows.sparkSession), 1 << _MAX_SPAN_BITS)
-    in_order = rows.repartitionByRange(width, *order).sortWithinPartitions(*order)
+    in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     stored = materialize(in_order.withColumn("position", F.monotonically_increasing_id()))
     partition = F.expr(f"int(shiftright(position, {_ROW_ID_BITS}))")
     counts = dict(stored.groupBy(partition).count().collect())
-    *offsets, n_rows = np.cumsum([0, *(counts.get(number, 0) for number in range(width))]).tolist()
+    sizes = [counts.get(number, 0) for number in range(max(counts, default=0) + 1)]
+    *offsets, n_rows = itertools.accumulate(sizes, initial=0)
     position = array_literal(offsets, "bigint")[partition] + F.col("position") % (1 << _ROW_ID_BITS)
     return stored.withColumn("position", position), n_rows

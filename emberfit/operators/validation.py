@@ -30,6 +30,12 @@ def example_verdict() -> Column:
     return F.when(missing, "missing").when(is_usable(), OK).otherwise("not_finite")
 
 
+def unusable_examples(examples: DataFrame) -> DataFrame:
+    """Each regression example that is not usable, once, with its ``verdict``."""
+    unusable = examples.where(~is_usable().eqNullSafe(True)).dropDuplicates(["row_id"])
+    return unusable.withColumn("verdict", example_verdict())
+
+
 def _label_verdict() -> Column:
     return F.when(F.col("label").isNull(), "unlabelled").when(is_class("label"), OK).otherwise("bad_label")
 
@@ -65,11 +71,9 @@ def count_copies(rows: DataFrame, key: str) -> DataFrame:
     return rows.groupBy(key).agg(*values, F.count("*").alias("n_copies"))
 
 
-def split_by_verdict(rows: DataFrame, key: str, verdict: Column) -> tuple[DataFrame, DataFrame]:
-    """The distinct rows that are 'ok' and those that are not, both with ``verdict`` and ``n_copies``."""
-    judged = rows.withColumn("verdict", verdict)
-    passed = F.col("verdict") == OK
-    return count_copies(judged.where(passed), key), count_copies(judged.where(~passed), key)
+def clean_or_quarantine() -> Column:
+    """The table that a row belongs in, given its ``verdict``."""
+    return F.when(F.col("verdict") == OK, "clean").otherwise("quarantine")
 
 
 def is_valid_checkpoint() -> Column:

@@ -1,4 +1,7 @@
-"""Using and judging the stored classifier. Unless a job says otherwise, that is its latest snapshot."""
+"""Using and judging a stored classifier; unless a job says otherwise, its latest snapshot.
+
+The classifier is the table ``classifier_params``, or with ``model_dir`` the checkpoint folder of a training job.
+"""
 
 from functools import partial
 
@@ -11,7 +14,7 @@ from emberfit.network import Network
 from emberfit.operators import evaluation, scoring
 from emberfit.operators.batching import stratified_sample
 from emberfit.operators.validation import is_labelled_image
-from emberfit.sources.models import load_snapshot
+from emberfit.sources.models import read_snapshots
 from emberfit.sources.tables import read_table, write_table
 from emberfit.workspace import fresh_folder
 
@@ -20,25 +23,21 @@ def _images(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "digit_images")
 
 
-def _params(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "classifier_params")
-
-
-def _classifier(spark: SparkSession, data_dir: str) -> Network:
-    return load_snapshot(_params(spark, data_dir))
+def _classifier(spark: SparkSession, data_dir: str, model_dir: str | None) -> Network:
+    return read_snapshots(spark, data_dir, model_dir).network()
 
 
-def _scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    return evaluation.labelled_scores(_images(spark, data_dir), _classifier(spark, data_dir))
+def _scores(spark: SparkSession, data_dir: str, model_dir: str | None) -> DataFrame:
+    return evaluation.labelled_scores(_images(spark, data_dir), _classifier(spark, data_dir, model_dir))
 
 
 def _distinct_examples(images: DataFrame) -> DataFrame:
     return images.dropDuplicates(["image_id"]).withColumnRenamed("pixels", "features")
 
 
-def dense_layer(spark: SparkSession, data_dir: str) -> DataFrame:
+def dense_layer(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Project every scan through the first layer, giving compact features ``z``; null if it is unreadable."""
-    z = scoring.hidden_inputs(spark, _classifier(spark, data_dir), readable_pixels("pixels"))
+    z = scoring.hidden_inputs(spark, _classifier(spark, data_dir, model_dir), readable_pixels("pixels"))
     return _images(spark, data_dir).dropDuplicates(["image_id"]).select("image_id", z.alias("z"))
 
 
@@ -54,54 +53,59 @@ def softmax(spark: SparkSession, data_dir: str) -> DataFrame:
     return embeddings.select("vec_id", vectors.softmax("embedding").alias("probs"))
 
 
-def mlp_predict(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def mlp_predict(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
+) -> DataFrame:
     """Classify every scan, labelled or not, and store the ``predictions``; null for an unreadable one."""
-    classified = evaluation.classify(_images(spark, data_dir), _classifier(spark, data_dir))
+    classified = evaluation.classify(_images(spark, data_dir), _classifier(spark, data_dir, model_dir))
     predictions = classified.select("image_id", "probs", "predicted").dropDuplicates(["image_id"])
     return write_table(predictions, f"{output_dir or fresh_folder(spark, 'mlp_predict')}/predictions")
 
 
-def clipped_log_loss(spark: SparkSession, data_dir: str) -> DataFrame:
+def clipped_log_loss(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Give each labelled image its loss, and tell whether its label's probability had to be clipped."""
     clipped = F.get("probs", F.col("label")) < vectors.PROBABILITY_FLOOR
-    return _scores(spark, data_dir).select("image_id", "label", "loss", clipped.alias("clipped"))
+    return _scores(spark, data_dir, model_dir).select("image_id", "label", "loss", clipped.alias("clipped"))
 
 
-def cross_entropy(spark: SparkSession, data_dir: str) -> DataFrame:
+def cross_entropy(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Sum the loss per writer, to see whose handwriting the classifier fails on."""
-    return evaluation.cross_entropy(_scores(spark, data_dir), ["writer_id"])
+    return evaluation.cross_entropy(_scores(spark, data_dir, model_dir), ["writer_id"])
 
 
-def sampled_cross_entropy(spark: SparkSession, data_dir: str, one_in: int = 10, seed: int = 0) -> DataFrame:
+def sampled_cross_entropy(
+    spark: SparkSession, data_dir: str, one_in: int = 10, seed: int = 0, model_dir: str | None = None
+) -> DataFrame:
     """Score a random share of each class. The sum of ``factor * loss`` estimates the loss of all images."""
     labelled = _images(spark, data_dir).where(is_labelled_image()).select("image_id", "label", "pixels")
-    probs = scoring.class_probabilities(spark, _classifier(spark, data_dir), "pixels")
+    probs = scoring.class_probabilities(spark, _classifier(spark, data_dir, model_dir), "pixels")
     drawn = stratified_sample(labelled, "image_id", one_in, seed).withColumn("probs", probs)
     return drawn.select("image_id", "label", vectors.label_loss("probs", "label").alias("loss"), "factor")
 
 
-def mlp_gradient(spark: SparkSession, data_dir: str) -> DataFrame:
+def mlp_gradient(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Compute the gradient of the summed loss of all labelled images, for every parameter."""
     examples = _distinct_examples(_images(spark, data_dir).where(is_labelled_image()))
-    return scoring.summed_gradient(examples, _classifier(spark, data_dir))
+    return scoring.summed_gradient(examples, _classifier(spark, data_dir, model_dir))
 
 
-def digit_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
+def digit_confusion(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Count which digits the classifier takes for which."""
-    return evaluation.confusion(_scores(spark, data_dir))
+    return evaluation.confusion(_scores(spark, data_dir, model_dir))
 
 
-def hardest_images(spark: SparkSession, data_dir: str, per_label: int = 10) -> DataFrame:
+def hardest_images(spark: SparkSession, data_dir: str, per_label: int = 10, model_dir: str | None = None) -> DataFrame:
     """List the worst misclassified images of each class."""
-    return evaluation.worst_mistakes(_scores(spark, data_dir), per_label)
+    return evaluation.worst_mistakes(_scores(spark, data_dir, model_dir), per_label)
 
 
-def validation_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+def validation_curve(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Score every snapshot on the training and the validation set, to pick the one to keep."""
-    return evaluation.validation_curve(_images(spark, data_dir), _params(spark, data_dir))
+    return evaluation.validation_curve(_images(spark, data_dir), read_snapshots(spark, data_dir, model_dir))
 
 
-def hidden_unit_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+def hidden_unit_activity(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Find the dead and the busy hidden units of every snapshot, over all readable scans."""
     examples = _distinct_examples(_images(spark, data_dir).where(is_readable("pixels")))
-    return evaluation.over_snapshots(_params(spark, data_dir), partial(scoring.unit_activity, examples))
+    snapshots = read_snapshots(spark, data_dir, model_dir)
+    return evaluation.over_snapshots(snapshots, partial(scoring.unit_activity, examples))

@@ -22,7 +22,7 @@ from emberfit.operators.scoring import class_probabilities, packed_pixels
 from emberfit.operators.validation import OK, is_labelled_image, vector_verdict
 from emberfit.settings import BATCH_SIZE, CLASSIFIER_RATE, CLASSIFIER_STEPS, HIDDEN_UNITS, WORKERS
 from emberfit.sources import idx
-from emberfit.sources.models import load_snapshot, restore_network, save_network
+from emberfit.sources.models import read_snapshots, restore_network, save_network
 from emberfit.sources.saves import Saves
 from emberfit.sources.tables import literal_table, read_table, stage_table, write_table
 from emberfit.sources.text_logs import classifier_line, write_log
@@ -166,22 +166,25 @@ def fit_mlp_sync(
     last_step: int = LOCKSTEP_STEPS,
     rate: float = CLASSIFIER_RATE,
     workers: int | None = None,
+    mode: str = "sync",
     seed: int = 0,
 ) -> DataFrame:
     """Train the classifier synchronously, then classify every readable scan, unlabelled ones included.
 
     Batches grow with the table, so that ``last_step`` steps always cover it. Stores ``checkpoints``
-    (parameters, optimizer state and each step's loss) and ``predictions``.
+    (parameters, optimizer state and each step's loss) and ``predictions``. For comparison with asynchronous
+    training, ``mode`` 'stale' lets every worker's gradient make a step of its own.
     """
     output_dir = output_dir or fresh_folder(spark, "fit_mlp_sync")
     readable = read_table(spark, data_dir, "digit_images").where(is_readable("pixels"))
     images, train = _split(_stage_examples(readable), "image_id")
 
     workers = workers or lockstep.lockstep_workers(spark, train.size // last_step)
-    batch_size = max(BATCH_SIZE, -(-train.size // (last_step * workers)))
-    network = random_network(spark, Layout(hidden=hidden_units), seed)
+    lots = last_step if mode == "sync" else max(1, last_step // workers)
+    batch_size = max(BATCH_SIZE, -(-train.size // (lots * workers)))
+    network = random_network(spark, Layout(hidden=hidden_units), seed).in_floats()
     with lockstep.deal_batches(train, workers, batch_size, seed) as deal:
-        network, losses = lockstep.train_in_lockstep(network, deal, rate, last_step, per_rows=batch_size)
+        network, losses = lockstep.train_in_lockstep(network, deal, rate, last_step, mode, per_rows=batch_size)
     save_network(Saves(spark, f"{output_dir}/checkpoints"), network, losses=losses)
     predictions = score_examples(images, network).select("image_id", "split", "probs", "predicted")
     return write_table(predictions, f"{output_dir}/predictions")
@@ -286,7 +289,7 @@ def resume_mlp_training(
     gradient is scaled to that of one batch, which is what the stored Adam moments expect.
     """
     folder = f"{output_dir or fresh_folder(spark, 'resume_mlp_training')}/checkpoints"
-    stored = load_snapshot(read_table(spark, data_dir, "classifier_params"))
+    stored = read_snapshots(spark, data_dir).network()
     with lockstep.deal_full_batch(_all_labelled(spark, data_dir)) as deal:
         for steps in itertools.accumulate(legs):
             checkpoints = Saves(spark, folder)

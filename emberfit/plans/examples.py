@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from emberfit.operators import batching, generation
 from emberfit.operators.line_training import Batches, train_private_lines
-from emberfit.operators.validation import example_verdict, split_by_verdict
+from emberfit.operators.validation import clean_or_quarantine, count_copies, example_verdict
 from emberfit.settings import BATCH_SIZE, LINE_RATE, LINE_STEPS, TABLE_LINE, WORKERS
-from emberfit.sources.tables import read_checked_table, read_table, write_table, write_tables
+from emberfit.sources.tables import read_checked_table, read_table, write_routed, write_table
 from emberfit.workspace import fresh_folder
 
 SHARDS = 7
@@ -18,16 +18,15 @@ def _numbered(spark: SparkSession, data_dir: str, *by: str) -> DataFrame:
 
 
 def validate_examples(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Sort raw examples into the tables ``clean`` and ``quarantine``, and count them by data set and verdict."""
-    examples = read_checked_table(spark, data_dir, "xy_examples")
-    passed, failed = split_by_verdict(examples, "row_id", example_verdict())
-    clean, quarantine = write_tables(
-        output_dir or fresh_folder(spark, "validate_examples"), clean=passed, quarantine=failed
-    )
-    return (
-        clean.union(quarantine)
-        .groupBy("dataset_id", "verdict")
-        .agg(F.count("*").alias("n_rows"), F.sum(F.col("n_copies") - 1).alias("n_repeats"))
+    """Sort raw examples into a clean table and a quarantine, and count them by data set and verdict.
+
+    The two are stored as ``examples/table=clean`` and ``examples/table=quarantine``.
+    """
+    distinct = count_copies(read_checked_table(spark, data_dir, "xy_examples"), "row_id")
+    folder = f"{output_dir or fresh_folder(spark, 'validate_examples')}/examples"
+    stored = write_routed(distinct.withColumn("verdict", example_verdict()), folder, clean_or_quarantine())
+    return stored.groupBy("dataset_id", "verdict").agg(
+        F.count("*").alias("n_rows"), F.sum(F.col("n_copies") - 1).alias("n_repeats")
     )
 
 

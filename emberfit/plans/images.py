@@ -5,10 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from emberfit.functions import images as image_columns
 from emberfit.functions import vectors
 from emberfit.operators import batching
-from emberfit.operators.validation import image_verdict, is_labelled_image, split_by_verdict
+from emberfit.operators.validation import clean_or_quarantine, count_copies, image_verdict, is_labelled_image
 from emberfit.settings import BATCH_SIZE, WORKERS
 from emberfit.sources import idx
-from emberfit.sources.tables import read_checked_table, read_table, write_table, write_tables
+from emberfit.sources.tables import read_checked_table, read_table, write_routed, write_table, write_tables
 from emberfit.workspace import cached, fresh_folder
 
 
@@ -29,13 +29,14 @@ def idx_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_images(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Sort scans into the tables ``clean`` and ``quarantine``, and give each one's verdict and copies."""
-    images = read_checked_table(spark, data_dir, "digit_images")
-    passed, failed = split_by_verdict(images, "image_id", image_verdict())
-    clean, quarantine = write_tables(
-        output_dir or fresh_folder(spark, "validate_images"), clean=passed, quarantine=failed
-    )
-    return clean.union(quarantine).select("image_id", "verdict", "n_copies")
+    """Sort scans into a clean table and a quarantine, and give each one's verdict and number of copies.
+
+    The two are stored as ``images/table=clean`` and ``images/table=quarantine``.
+    """
+    distinct = count_copies(read_checked_table(spark, data_dir, "digit_images"), "image_id")
+    folder = f"{output_dir or fresh_folder(spark, 'validate_images')}/images"
+    stored = write_routed(distinct.withColumn("verdict", image_verdict()), folder, clean_or_quarantine())
+    return stored.select("image_id", "verdict", "n_copies")
 
 
 def image_features(spark: SparkSession, data_dir: str) -> DataFrame:

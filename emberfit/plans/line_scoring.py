@@ -1,5 +1,7 @@
 """Using and judging lines: predictions, losses, gradients and the saved models of earlier runs."""
 
+import itertools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -68,14 +70,16 @@ def merge_checkpoints(
 ) -> DataFrame:
     """Upsert checkpoints into the stored table ``models`` of each run's furthest valid line, and return it.
 
-    The checkpoints go in as ``loads`` separate upserts. Run the job again with the same ``output_dir`` as
-    more arrive: neither repeats nor late, older checkpoints can displace a newer one.
+    The checkpoints go in as ``loads`` upserts, one period of time after another. Run the job again with the
+    same ``output_dir`` as more arrive: neither repeats nor late, older checkpoints can displace a newer one.
     """
     require_positive(loads=loads)
     folder = f"{output_dir or fresh_folder(spark, 'merge_checkpoints')}/models"
     models = KeyedTable(spark, folder, line_models.MODEL_SCHEMA, line_models.furthest_models)
     checkpoints = read_table(spark, data_dir, "linear_checkpoints")
-    load_of_row = F.pmod(F.hash("checkpoint_id"), F.lit(loads))
-    for load in range(loads):
-        models.upsert(line_models.current_models(checkpoints.where(load_of_row == load)))
+    second = F.unix_seconds("saved_at")
+    first, last = checkpoints.agg(F.zeroifnull(F.min(second)), F.zeroifnull(F.max(second))).first()
+    borders = [first + (last + 1 - first) * load // loads for load in range(loads + 1)]
+    for start, end in itertools.pairwise(borders):
+        models.upsert(line_models.current_models(checkpoints.where((second >= start) & (second < end))))
     return models.read()

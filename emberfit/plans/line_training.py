@@ -12,7 +12,7 @@ from emberfit.operators.generation import affine_label, random_line, uniform_fea
 from emberfit.operators.history import cost_points
 from emberfit.operators.line_models import finish_stopped_runs
 from emberfit.operators.line_training import Batches
-from emberfit.operators.validation import example_verdict, split_by_verdict, usable_examples
+from emberfit.operators.validation import unusable_examples, usable_examples
 from emberfit.settings import (
     BATCH_SIZE,
     LINE_RATE,
@@ -65,11 +65,10 @@ def fit_linear(
     """
     output_dir = output_dir or fresh_folder(spark, "fit_linear")
     examples = read_checked_table(spark, data_dir, "xy_examples")
-    _, unusable = split_by_verdict(examples, "row_id", example_verdict())
     batches, _ = concurrently(
         spark,
         lambda: Batches.of(number_examples(examples), workers, batch_size),
-        partial(write_table, unusable, f"{output_dir}/quarantine"),
+        partial(write_table, unusable_examples(examples), f"{output_dir}/quarantine"),
     )
     last_step = max(last_step, batches.steps_per_pass)
     trace = write_table(line_training.train_stale(batches, rate, last_step), f"{output_dir}/trace")
@@ -167,27 +166,27 @@ def linear_settings_sweep(
     return line_training.sweep_settings(numbered, rates, batch_sizes, last_step)
 
 
-def _attempt_leg(batches: Batches, folder: str, rate: float, legs: int) -> bool:
+def _attempt_leg(batches: Batches, folder: str, rate: float, last_step: int, legs: int) -> bool:
     """Train the next leg, knowing nothing but the checkpoint folder. False if the run was complete already."""
-    spark, last_step = batches.rows.sparkSession, batches.steps_per_pass
+    spark = batches.rows.sparkSession
     checkpoints = Saves(spark, folder)
     if checkpoints.latest is None:
-        step, line, attempt = 0, START_LINE, 1
-        until = last_step // legs
-    elif checkpoints.latest >= last_step:
-        return False
+        saved = literal_table(spark, [(0, *START_LINE, 0)], _ATTEMPT_SCHEMA)
+    elif checkpoints.latest < last_step:
+        saved = checkpoints.read("line", _ATTEMPT_SCHEMA, [checkpoints.latest])
     else:
-        saved = checkpoints.read("line", _ATTEMPT_SCHEMA, [checkpoints.latest]).first()
-        step, line, attempt = saved.step, (saved.weight, saved.bias), saved.attempt + 1
-        until = max(step + 1, last_step * min(attempt, legs) // legs)
-
-    steps = materialize(line_training.train_stale(batches, rate, until, line, from_step=step))
-    reached = _line_at(steps, until) if until else literal_table(spark, [(0, *line, attempt)], _ATTEMPT_SCHEMA)
-    checkpoints.commit(
-        until,
-        line=reached.withColumn("attempt", F.lit(attempt)),
-        history=steps.withColumn("attempt", F.lit(attempt)),
-    )
+        return False
+    step, *line, earlier_attempts = saved.first()
+
+    # Legs end between turns, where no worker holds a gradient that is yet to be applied.
+    turn_steps = max(len(batches.counts), 1)
+    stops = [last_step * leg // legs // turn_steps * turn_steps for leg in range(1, legs)]
+    until = min((stop for stop in stops if stop >= step and stop not in checkpoints), default=last_step)
+
+    steps = materialize(line_training.train_stale(batches, rate, until, tuple(line), from_step=step))
+    attempt = F.lit(earlier_attempts + 1)
+    reached = _line_at(steps, until) if until > step else saved
+    checkpoints.commit(until, line=reached.withColumn("attempt", attempt), history=steps.withColumn("attempt", attempt))
     return True
 
 
@@ -195,20 +194,25 @@ def resume_training(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
+    workers: int = 1,
     rate: float = LINE_RATE,
     batch_size: int = BATCH_SIZE,
+    last_step: int | None = None,
     legs: int = 2,
 ) -> DataFrame:
-    """Make one pass over the examples in ``legs`` separate attempts, and return the stored history.
+    """Train the shared line in ``legs`` separate attempts, and return the stored history.
 
-    Each attempt restores the latest complete checkpoint, or initialises if there is none, and saves its
-    line and its steps together. So the job can be killed at any time and started again with the same
-    ``output_dir``: no step is lost or doubled, and the numbers are those of an uninterrupted run.
+    ``last_step`` is absolute and defaults to one pass over the examples. Each attempt restores the latest
+    complete checkpoint, or initialises if there is none, and saves its line and its steps together. So the
+    job can be killed at any time and started again with the same ``output_dir``: no step is lost or doubled,
+    and the numbers are those of an uninterrupted run.
     """
     require_positive(legs=legs)
     folder = f"{output_dir or fresh_folder(spark, 'resume_training')}/checkpoints"
-    batches = Batches.of(number_examples(read_table(spark, data_dir, "xy_examples")), 1, batch_size)
-    while _attempt_leg(batches, folder, rate, legs):
+    batches = Batches.of(number_examples(read_table(spark, data_dir, "xy_examples")), workers, batch_size)
+    if last_step is None or not batches.counts:
+        last_step = batches.steps_per_pass
+    while _attempt_leg(batches, folder, rate, last_step, legs):
         pass
     return Saves(spark, folder).read("history", _HISTORY_SCHEMA)
 

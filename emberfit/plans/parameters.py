@@ -10,16 +10,15 @@ from emberfit.operators import optimizer
 from emberfit.operators.generation import initial_classifier, initial_lines
 from emberfit.operators.validation import OK
 from emberfit.settings import CLASSIFIER_RATE, LINE_RATE
-from emberfit.sources.models import ADDRESS, STATE, latest_step, snapshot_steps
+from emberfit.sources.models import ADDRESS, STATE, read_snapshots
 from emberfit.sources.saves import Saves
 from emberfit.sources.tables import read_table
 from emberfit.workspace import concurrently, fresh_folder, materialize
 
 
 def _latest_params(spark: SparkSession, data_dir: str) -> tuple[int, DataFrame]:
-    params = read_table(spark, data_dir, "classifier_params")
-    step = latest_step(params)
-    return step, params.where(F.col("step") == step)
+    snapshots = read_snapshots(spark, data_dir)
+    return snapshots.steps[-1], snapshots.entries(snapshots.steps[-1])
 
 
 def _checkpointed(params: DataFrame, folder: str, step: int) -> DataFrame:
@@ -37,10 +36,9 @@ def init_params(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
 def save_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep every classifier snapshot in the folder ``checkpoints``, and restore the latest complete one."""
     folder = f"{output_dir or fresh_folder(spark, 'save_model')}/checkpoints"
-    params = read_table(spark, data_dir, "classifier_params").select(*ADDRESS, "step", *STATE)
-    checkpoints = Saves(spark, folder)
-    for step in snapshot_steps(params):
-        checkpoints.commit(step, params=params.where(F.col("step") == step))
+    snapshots, checkpoints = read_snapshots(spark, data_dir), Saves(spark, folder)
+    for step in snapshots.steps:
+        checkpoints.commit(step, params=snapshots.entries(step).select(*ADDRESS, "step", *STATE))
     return Saves(spark, folder).read_latest("params")
 
 

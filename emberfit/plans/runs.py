@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from emberfit.functions.text import utc_stamp
 from emberfit.operators import history, log_reports
 from emberfit.sources import text_logs
-from emberfit.sources.tables import read_table, write_table, write_tables
-from emberfit.workspace import cached, fresh_folder
+from emberfit.sources.tables import read_table, write_routed, write_table
+from emberfit.workspace import fresh_folder
 
 _LINE_KEY = ["run_id", "worker", "line_no"]
 
@@ -41,17 +41,17 @@ def training_log(spark: SparkSession, data_dir: str, output_dir: str | None = No
 
 
 def parse_training_logs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Turn text logs back into the typed table ``steps``. All other lines are kept in ``unmatched``."""
-    parsed = text_logs.parse_steps(_log_lines(spark, data_dir))
-    # Parsing comes first, so that only the text of unmatched lines is shuffled.
-    slim = parsed.withColumn("line", F.expr("if(kind IS NULL, line, NULL)")).dropDuplicates(_LINE_KEY)
-    with cached(slim, eagerly=True) as lines:
-        steps, _ = write_tables(
-            output_dir or fresh_folder(spark, "parse_training_logs"),
-            steps=lines.where("kind IS NOT NULL").drop("line"),
-            unmatched=lines.where("kind IS NULL").select(*_LINE_KEY, "line"),
-        )
-    return steps
+    """Turn text logs back into typed steps, stored as ``lines/table=steps``.
+
+    All other lines are kept as they are in ``lines/table=unmatched``.
+    """
+    parsed = text_logs.parse_steps(_log_lines(spark, data_dir).dropDuplicates(_LINE_KEY))
+    stored = write_routed(
+        parsed.withColumn("line", F.expr("if(kind IS NULL, line, NULL)")),
+        f"{output_dir or fresh_folder(spark, 'parse_training_logs')}/lines",
+        F.expr("if(kind IS NULL, 'unmatched', 'steps')"),
+    )
+    return stored.where(F.col("table") == "steps").drop("line", "table")
 
 
 def number_steps(spark: SparkSession, data_dir: str) -> DataFrame:

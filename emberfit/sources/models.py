@@ -1,5 +1,8 @@
 """Networks as parameter tables ``name, i, j, step, value, m, v``, and as checkpoints."""
 
+from dataclasses import dataclass
+from functools import cached_property
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -8,6 +11,7 @@ from pyspark.sql import functions as F
 
 from emberfit.network import Layout, Network
 from emberfit.sources.saves import Content, Saves
+from emberfit.sources.tables import read_table
 
 ADDRESS = ["name", "i", "j"]
 STATE = ["value", "m", "v"]
@@ -61,23 +65,39 @@ def collect_network(entries: DataFrame, layout: Layout, step: int, whole: bool =
     return Network(layout, state, step)
 
 
-def snapshot_steps(params: DataFrame) -> list[int]:
-    """The steps of which a parameter table holds snapshots, ascending."""
-    return sorted(step for (step,) in params.select("step").distinct().collect())
+@dataclass(frozen=True)
+class Snapshots:
+    """A parameter table that holds one network at one or more steps."""
+
+    params: DataFrame
+    layout: Layout = Layout()
+
+    @cached_property
+    def steps(self) -> list[int]:
+        """The steps, ascending. A table without any is an error."""
+        steps = sorted(self.params.agg(F.collect_set("step")).first()[0])
+        if not steps:
+            raise ValueError("the parameter table is empty")
+        return steps
 
+    def entries(self, step: int) -> DataFrame:
+        """The rows of one step."""
+        return self.params.where(F.col("step") == step)
 
-def latest_step(params: DataFrame) -> int:
-    """The highest step in a parameter table."""
-    step = params.agg(F.max("step")).first()[0]
-    if step is None:
-        raise ValueError("the parameter table is empty")
-    return step
+    def network(self, step: int | None = None) -> Network:
+        """The network at one step, by default the highest."""
+        step = self.steps[-1] if step is None else step
+        return collect_network(self.entries(step), self.layout, step)
 
 
-def load_snapshot(params: DataFrame, step: int | None = None, layout: Layout = Layout()) -> Network:
-    """The network at one step of a parameter table, by default the highest."""
-    step = latest_step(params) if step is None else step
-    return collect_network(params.where(F.col("step") == step), layout, step)
+def read_snapshots(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> Snapshots:
+    """The data folder's ``classifier_params``, or else what a trainer saved in the checkpoint folder ``model_dir``."""
+    if model_dir is None:
+        return Snapshots(read_table(spark, data_dir, "classifier_params"))
+    checkpoints = Saves(spark, model_dir)
+    latest = checkpoints.read_latest("params")
+    inputs, hidden = latest.where("name = 'hid_w'").selectExpr("max(i) + 1", "max(j) + 1").first()
+    return Snapshots(checkpoints.read("params", latest.schema), Layout(inputs, hidden))
 
 
 def save_network(checkpoints: Saves, network: Network, **beside: Content) -> None:
@@ -90,4 +110,4 @@ def restore_network(checkpoints: Saves, layout: Layout) -> Network | None:
     if checkpoints.latest is None:
         return None
     params = checkpoints.read_latest("params")
-    return collect_network(params, layout, latest_step(params), whole=True)
+    return collect_network(params, layout, params.first()["step"], whole=True)

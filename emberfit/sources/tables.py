@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -86,6 +86,11 @@ def write_tables(folder: str, **tables: DataFrame) -> list[DataFrame]:
     )
 
 
+def write_routed(rows: DataFrame, folder: str, table: Column) -> DataFrame:
+    """In a single pass, write each row to the table ``folder/table=NAME`` that ``table`` names for it."""
+    return write_table(rows.withColumn("table", table), folder, partition_by=["table"])
+
+
 def stage_table(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Cut lineage with a table in the shared folder. Unlike a checkpoint, it can be read in part."""
     return write_table(rows, fresh_folder(rows.sparkSession, "staged"), partition_by)

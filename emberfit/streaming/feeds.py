@@ -5,8 +5,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from emberfit.functions.draws import uniform_float
 from emberfit.functions.lines import MOMENTS, Line, moments, moments_of_two_parts, on_line
 from emberfit.functions.numeric import is_finite
+from emberfit.operators.generation import affine_label
 from emberfit.operators.line_training import descend
 from emberfit.operators.ordering import number_rows
 from emberfit.operators.summaries import keep_highest
@@ -24,6 +26,19 @@ _RESULTS = ["loss", "weight", "bias"]
 _STEP_FIELDS = ", ".join(f"{name} double" for name in (*MOMENTS, *_RESULTS))
 
 
+def random_feed(spark: SparkSession, batches_per_trigger: int, line: Line = FEED_LINE, seed: int = 0) -> DataFrame:
+    """An endless feed for run 0: fresh batches of uniform features, labelled with a known line."""
+    counter = spark.readStream.load(format="rate-micro-batch", rowsPerBatch=batches_per_trigger * BATCH_SIZE)
+    features = counter.withColumn("x", uniform_float(seed, "value")).selectExpr(
+        "0L AS run_id",
+        f"value div {BATCH_SIZE} AS batch_no",
+        f"int(value % {BATCH_SIZE}) AS slot",
+        "x",
+        "timestamp AS drawn_at",
+    )
+    return affine_label(features, line)
+
+
 def complete_batches(feed: DataFrame, values: list[str], pace: Pace, batch_size: int = BATCH_SIZE) -> DataFrame:
     """Emit each batch once, when its last slot arrives: ``run_id, batch_no`` and ``slots`` in slot order.
 
@@ -86,20 +101,9 @@ def revise_runs(steps: DataFrame, arrived: DataFrame, rate: float, last_step: in
     return descend(chosen, ["run_id"], "global_step", last_step + 1, rate).where("is_new").drop("is_new")
 
 
-def fit_linear_stream(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    rate: float = LINE_RATE,
-    last_step: int = ONLINE_STEPS,
-    pace: Pace = Pace(),
-) -> DataFrame:
-    """Let every run learn its own line from its complete batches, in their order, up to a step limit.
-
-    Keeps ``steps``, each run's current line in ``models``, and a text ``log`` with a line for every step
-    made. A step that a late batch changes is logged again.
-    """
-    output_dir = output_dir or fresh_folder(spark, "fit_linear_stream")
+def train_runs_online(feed: DataFrame, output_dir: str, rate: float, last_step: int, pace: Pace) -> DataFrame:
+    """``fit_linear_stream`` on any stream of ``run_id, batch_no, slot, x, y, drawn_at``."""
+    spark = feed.sparkSession
     step_key = ["run_id", "global_step"]
     steps = LiveTable(
         spark, f"{output_dir}/steps", f"run_id bigint, global_step bigint, batch_no bigint, {_STEP_FIELDS}", step_key
@@ -122,11 +126,27 @@ def fit_linear_stream(
             # Last, since a repeated micro-batch works everything out again from the steps before it.
             steps.upsert(revised, number)
 
-    feed = read_stream(spark, data_dir, "feed_examples", pace).where(is_usable())
-    run_stream(complete_batches(feed, ["x", "y"], pace), learn, output_dir, pace)
+    run_stream(complete_batches(feed.where(is_usable()), ["x", "y"], pace), learn, output_dir, pace)
     return steps.read().select(*step_key, "batch_no", *_RESULTS)
 
 
+def fit_linear_stream(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    rate: float = LINE_RATE,
+    last_step: int = ONLINE_STEPS,
+    pace: Pace = Pace(),
+) -> DataFrame:
+    """Let every run learn its own line from its complete batches, in their order, up to a step limit.
+
+    Keeps ``steps``, each run's current line in ``models``, and a text ``log`` with a line for every step
+    made. A step that a late batch changes is logged again.
+    """
+    feed = read_stream(spark, data_dir, "feed_examples", pace)
+    return train_runs_online(feed, output_dir or fresh_folder(spark, "fit_linear_stream"), rate, last_step, pace)
+
+
 def revise_minutes(steps: DataFrame, arrived: DataFrame, rate: float, start: Line = START_LINE) -> DataFrame | None:
     """The steps, one per ``minute``, from the earliest one that the ``arrived`` moments touch; None if none."""
     first = arrived.agg(F.min("minute")).first()[0]

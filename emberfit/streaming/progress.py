@@ -35,11 +35,12 @@ def run_progress(records: DataFrame) -> DataFrame:
 def loss_windows(records: DataFrame, length: str, slide: str) -> DataFrame:
     """Per run and sliding window of distinct records: their number and the mean of their finite losses."""
     finite = is_finite("loss")
-    return records.groupBy("run_id", F.window("ts", length, slide)["start"].alias("window_start")).agg(
+    windows = records.groupBy("run_id", F.window("ts", length, slide)).agg(
         F.count("*").alias("n_records"),
         F.count_if(~finite).alias("n_not_finite"),
         F.avg(F.when(finite, F.col("loss"))).alias("mean_loss"),
     )
+    return windows.selectExpr("run_id", "window.start AS window_start", "n_records", "n_not_finite", "mean_loss")
 
 
 def _records(spark: SparkSession, data_dir: str, pace: Pace) -> DataFrame:

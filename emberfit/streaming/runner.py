@@ -15,7 +15,7 @@ from emberfit.operators.summaries import keep_highest
 from emberfit.sources import files
 from emberfit.sources.saves import KeyedTable
 from emberfit.sources.tables import SCHEMAS, table_path
-from emberfit.workspace import materialize
+from emberfit.workspace import materialize, shuffle_width
 
 # State lives on disk rather than on the heap, a micro-batch uploads only what it changed, and a write does
 # not read first just to keep a row count. A session's own values for these settings take precedence.
@@ -100,7 +100,8 @@ def run_stream(stream: DataFrame, store: Callable[[DataFrame, int], None], folde
     """Hand the new or changed rows of every micro-batch, and its number, to ``store``.
 
     After a failure Spark repeats the last micro-batch under the same number, so ``store`` should commit
-    what it writes under that number. Offsets and state are kept in ``folder/state``.
+    what it writes under that number. Offsets and state are kept in ``folder/state``; the state keeps the
+    number of shuffle partitions that the stream was first started with.
     """
 
     def store_settled(rows: DataFrame, number: int) -> None:
@@ -113,7 +114,8 @@ def run_stream(stream: DataFrame, store: Callable[[DataFrame, int], None], folde
         .trigger(**{"processingTime": pace.interval} if pace.interval else {"availableNow": True})
         .foreachBatch(store_settled)
     )
-    with _default_settings(stream.sparkSession, _STATE_SETTINGS):
+    spark = stream.sparkSession
+    with _default_settings(spark, _STATE_SETTINGS | {"spark.sql.shuffle.partitions": str(shuffle_width(spark))}):
         query = writer.start()
     try:
         query.awaitTermination()

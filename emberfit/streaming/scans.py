@@ -19,9 +19,9 @@ from emberfit.operators.scoring import packed_pixels
 from emberfit.operators.validation import image_verdict, is_labelled_image
 from emberfit.settings import BATCH_SIZE, CLASSIFIER_RATE
 from emberfit.sources import idx
-from emberfit.sources.models import load_snapshot, network_table, restore_network
+from emberfit.sources.models import network_table, read_snapshots, restore_network
 from emberfit.sources.saves import KeyedTable, Saves
-from emberfit.sources.tables import literal_table, read_table
+from emberfit.sources.tables import literal_table
 from emberfit.streaming.runner import Pace, each_row_once, read_stream, run_stream
 from emberfit.workspace import concurrently, fresh_folder
 
@@ -147,7 +147,7 @@ def daily_tallies(predictions: DataFrame) -> DataFrame:
 
 
 def stream_score_digits(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Classify scans as they arrive with the stored classifier, and keep the ``daily`` tallies.
 
@@ -167,7 +167,7 @@ def stream_score_digits(
         )
 
     images = read_stream(spark, data_dir, "digit_images", pace)
-    classified = classify(images, load_snapshot(read_table(spark, data_dir, "classifier_params")))
+    classified = classify(images, read_snapshots(spark, data_dir, model_dir).network())
     slim = classified.withColumn("pixels", F.expr("if(probs IS NULL, pixels, NULL)"))
     run_stream(each_row_once(slim, ["image_id"], "scanned_at", pace), record, output_dir, pace)
     return daily.read()

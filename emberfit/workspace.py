@@ -71,6 +71,6 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
 
 
 def shuffle_width(spark: SparkSession) -> int:
-    """How many partitions the session cuts a shuffle into before small ones are merged."""
+    """Partitions for a shuffle that Spark must not merge: as the session is set, or else one per core."""
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions", None) or spark.sparkContext.defaultParallelism)

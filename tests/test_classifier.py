@@ -70,11 +70,11 @@ def test_gradients_by_group_are_those_of_each_group_alone(tiny_network, tiny_exa
 def test_gradient_matches_finite_differences():
     random, layout = np.random.default_rng(0), Layout(5, 4, 3)
     values, x, labels = random.normal(size=layout.size), random.normal(size=(9, 5)), random.integers(0, 3, 9)
-    slopes = [
-        (loss_and_gradient(layout, values + nudge, x, labels)[0] - loss_and_gradient(layout, values - nudge, x, labels)[0])
-        / 2e-6
-        for nudge in np.eye(layout.size) * 1e-6
-    ]
+
+    def loss(nudge: np.ndarray) -> float:
+        return loss_and_gradient(layout, values + nudge, x, labels)[0]
+
+    slopes = [(loss(nudge) - loss(-nudge)) / 2e-6 for nudge in np.eye(layout.size) * 1e-6]
     assert loss_and_gradient(layout, values, x, labels)[1] == pytest.approx(slopes, abs=1e-6)
 
 
@@ -91,8 +91,8 @@ def test_first_adam_step_in_tasks_and_on_tables(spark):
     adam_update(state, np.array(gradients), 0.01, 1)
     assert state[0] == pytest.approx(expected, abs=1e-9)
 
-    params = spark.createDataFrame([("w", 0, j, 1.0, 0.0, 0.0) for j in range(3)], ["name", "i", "j", "value", "m", "v"])
     grads = spark.createDataFrame([("w", 0, j, grad) for j, grad in enumerate(gradients)], ["name", "i", "j", "grad"])
+    params = grads.selectExpr("name", "i", "j", "1 AS value", "0 AS m", "0 AS v")
     updated = optimizer.apply_gradients(params, grads, "adam", 0.01, 1)
     assert_same_rows(updated, [("w", 0, j, *state[:, j]) for j in range(3)], tolerance=1e-15)
     with pytest.raises(ValueError, match="optimizer"):

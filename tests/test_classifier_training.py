@@ -13,7 +13,7 @@ from emberfit.operators import dealing
 from emberfit.operators.dealing import Deal, TrainingSet
 from emberfit.operators.local_steps import Crew, learn_once, train_in_turns
 from emberfit.operators.lockstep import train_in_lockstep
-from emberfit.plans import classifier_training
+from emberfit.plans import classifier_scoring, classifier_training
 from emberfit.sources.models import ShapeMismatch, restore_network
 from emberfit.sources.saves import Saves
 from emberfit.sources.text_logs import parse_steps
@@ -102,6 +102,16 @@ def test_turns_do_not_depend_on_partitioning_or_on_other_networks(marked_example
     np.testing.assert_allclose(alone.state, beside.state, atol=1e-7)
 
 
+def test_losing_the_cached_hands_between_turns_changes_nothing(spark, marked_examples, small_network):
+    def turns():
+        return train_in_turns([small_network], [0.01], marked_examples, Crew(2, 40, 5), last_step=30)
+
+    *_, undisturbed = turns()
+    for disturbed in turns():
+        spark.catalog.clearCache()
+    np.testing.assert_array_equal(disturbed.networks[0].state, undisturbed.networks[0].state)
+
+
 @pytest.mark.parametrize("mode, pulls", [("average", (1, 1)), ("stale", (2, 1))])
 def test_learning_once_combines_the_workers_own_runs(marked_examples, small_network, mode, pulls):
     crew = Crew(workers=2, batch_size=50, mode=mode)
@@ -194,7 +204,9 @@ def test_sweep_keeps_the_setting_with_the_lowest_validation_loss(spark, sample_d
     best = min(report, key=lambda row: row.loss)
     saved = Saves(spark, f"{output_dir}/best")
     assert [row for row in report if row.is_best] == [best] == saved.read_latest("settings").collect()
-    assert restore_network(saved, Layout(hidden=best.hidden_units)).step == 500
+
+    curve = classifier_scoring.validation_curve(spark, sample_dir, model_dir=f"{output_dir}/best")
+    assert_same_rows(curve.where("split = 'validation'").select("step", "loss"), [(500, best.loss)])
 
 
 def resumed_parameters(data_dir: str) -> list[tuple]:

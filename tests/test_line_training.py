@@ -185,6 +185,13 @@ def test_training_in_legs_with_a_single_batch(spark, tmp_path):
     assert_same_rows(line_training.resume_training(spark, data_dir), resumed_history(data_dir))
 
 
+def test_several_workers_train_in_legs_and_go_on_when_the_limit_is_raised(spark, awkward_dir, output_dir):
+    line_training.resume_training(spark, awkward_dir, output_dir, workers=3, last_step=39)
+    history = line_training.resume_training(spark, awkward_dir, output_dir, workers=3, last_step=100, legs=1)
+    steps = stale_steps(shard_batches(awkward_dir, 3), 100)
+    assert_same_rows(history, [(step, 1 + (step > 18) + (step > 39), *numbers) for step, _, *numbers in steps])
+
+
 def test_training_in_legs_ignores_a_half_written_checkpoint(spark, awkward_dir, output_dir):
     expected = resumed_history(awkward_dir)
     with crash_before_commit(f"step={len(expected)}/"), pytest.raises(Crash):

@@ -37,7 +37,7 @@ def test_written_log_is_in_order_and_parses_back(spark, awkward_dir, output_dir)
 def test_unmatched_lines_are_kept_as_they_are(spark, awkward_dir, output_dir):
     runs.parse_training_logs(spark, awkward_dir, output_dir)
     assert_matches_sql(
-        spark.read.parquet(f"{output_dir}/unmatched"),
+        spark.read.parquet(f"{output_dir}/lines/table=unmatched").select("run_id", "worker", "line_no", "line"),
         awkward_dir,
         f"SELECT DISTINCT * FROM log_lines ANTI JOIN ({runs_sql.PARSED_STEPS}) USING (run_id, worker, line_no)",
     )

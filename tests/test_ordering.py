@@ -18,7 +18,7 @@ N_ROWS = 12_000
 SPAN_CUTTERS = {
     "by value": lambda rows: ordering.distinct_in_spans(rows.union(rows), "time"),
     "by value and key": lambda rows: ordering.distinct_in_spans(rows, "time", ["key"]),
-    "by hash": lambda rows: ordering.with_hash_spans(rows, "time"),
+    "by draw": lambda rows: ordering.with_draw_spans(rows.selectExpr("*", "time / 2e19 + 0.5 AS draw")).drop("draw"),
 }
 
 
@@ -128,7 +128,7 @@ def test_scan_over_several_levels_equals_a_loop(spark, monkeypatch):
         ends.append((key, *point))
 
     entries = ["pp", "pq", "p0", "qp", "qq", "q0"]
-    steps = spark.createDataFrame(rows, ["key", "index", *entries]).select("key", "index", F.struct(*entries).alias("move"))
+    steps = spark.createDataFrame(rows, ["key", "index", *entries]).withColumn("move", F.struct(*entries))
     origin = affine.point(F.zeroifnull("key"), 1.0)
     walked = recurrence.with_start_points(steps, ["key"], "index", 600, origin)
     assert_same_rows(walked.select("key", "index", "start.*"), starts)

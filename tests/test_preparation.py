@@ -29,7 +29,8 @@ def assert_uncorrelated(first, second) -> None:
 def test_clean_examples_and_quarantine_hold_each_row_once(spark, awkward_dir, output_dir):
     examples.validate_examples(spark, awkward_dir, output_dir)
     clean, quarantine = (
-        spark.read.parquet(f"{output_dir}/{name}").drop("verdict", "n_copies") for name in ("clean", "quarantine")
+        spark.read.parquet(f"{output_dir}/examples/table={name}").drop("verdict", "n_copies")
+        for name in ("clean", "quarantine")
     )
     assert_matches_sql(clean, awkward_dir, f"WITH {examples_sql.USABLE} SELECT * FROM usable")
     assert_matches_sql(clean.union(quarantine), awkward_dir, "SELECT DISTINCT * FROM xy_examples")
@@ -43,7 +44,7 @@ def test_examples_with_missing_or_mistyped_columns_are_refused(spark, tmp_path):
 
 def test_clean_images_keep_their_pixels(spark, awkward_dir, output_dir):
     images.validate_images(spark, awkward_dir, output_dir)
-    clean = spark.read.parquet(f"{output_dir}/clean").drop("verdict", "n_copies")
+    clean = spark.read.parquet(f"{output_dir}/images/table=clean").drop("verdict", "n_copies")
     assert_matches_sql(clean, awkward_dir, f"WITH {images_sql.SCANS} SELECT * EXCLUDE readable FROM labelled")
 
 
@@ -92,8 +93,8 @@ def test_uniform_features(spark, sample_dir):
 
 def test_start_values(spark, sample_dir):
     n_runs = read_table(spark, sample_dir, "train_runs").count()
-    drawn = parameters.init_params(spark, sample_dir).toArrow().to_pandas()
-    tensors = {name: rows.pivot(index="i", columns="j", values="value").to_numpy() for name, rows in drawn.groupby("name")}
+    drawn = parameters.init_params(spark, sample_dir).toArrow().to_pandas().groupby("name")
+    tensors = {name: rows.pivot(index="i", columns="j", values="value").to_numpy() for name, rows in drawn}
     assert {name: each.shape for name, each in tensors.items()} == by_hand.SHAPES | {"w": (n_runs, 1), "b": (n_runs, 1)}
     assert not any(tensors[name].any() for name in ("hid_b", "sm_b", "b"))
     assert_uniform((tensors["w"].ravel() + 1) / 2)

@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from emberfit.operators.generation import affine_label, uniform_features
 from emberfit.sources.saves import Saves
 from emberfit.streaming import feeds, progress, results_sql, scans
 from emberfit.streaming.runner import LiveTable, Pace
@@ -94,6 +95,14 @@ def test_every_run_learns_its_own_line(spark, follow, output_dir):
     assert len({line.split(", weight")[0] for line in text_lines(f"{output_dir}/log")}) == len(expected)
 
 
+def test_a_random_feed_trains_like_the_same_draws_in_a_table(spark, output_dir):
+    points = np.array(sorted(rows_of(affine_label(uniform_features(spark, 700, seed=0), (0.1, 0.3)))))[:, 1:]
+    for _ in range(2):
+        result = feeds.train_runs_online(feeds.random_feed(spark, 4), output_dir, 0.1, 7, Pace())
+    steps = by_hand.descend(by_hand.batches_of(points))
+    assert_same_rows(result, [(0, place + 1, place, *step) for place, step in enumerate(steps)])
+
+
 def minute_steps(data_dir: str) -> list[tuple]:
     minutes = sql_rows(
         data_dir,
