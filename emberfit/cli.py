@@ -1,6 +1,6 @@
 """The command line: ``python -m emberfit JOB DATA_DIR [--setting VALUE ...]``.
 
-Every job is a subcommand, and every keyword argument of the job is a flag.
+Every job is a subcommand, and its optional arguments are flags, except keyword-only ones that take code.
 """
 
 import argparse
@@ -58,7 +58,7 @@ def _add_flags(parser: argparse.ArgumentParser, function: Callable) -> None:
     for name, setting in inspect.signature(function).parameters.items():
         if setting.annotation is Pace:
             _add_flags(parser, Pace)
-        elif setting.default is not setting.empty:
+        elif setting.default is not setting.empty and setting.kind is not setting.KEYWORD_ONLY:
             parser.add_argument(
                 f"--{name.replace('_', '-')}",
                 type=next(iter(typing.get_args(setting.annotation)), setting.annotation),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from emberfit.functions.draws import truncated_normal, uniform, uniform_float
 from emberfit.functions.lines import Line, on_line
 from emberfit.network import Layout, Network
-from emberfit.sources.models import collect_network, parameter_address
+from emberfit.sources.models import assemble_network, parameter_address
 
 
 def uniform_features(spark: SparkSession, n_rows: int, seed: int) -> DataFrame:
@@ -36,7 +36,7 @@ def initial_classifier(spark: SparkSession, layout: Layout, seed: int) -> DataFr
 def random_network(spark: SparkSession, layout: Layout, seed: int) -> Network:
     """An untrained network with the values of ``initial_classifier``."""
     entries = initial_classifier(spark, layout, seed).selectExpr("*", "0D AS m", "0D AS v")
-    return collect_network(entries, layout, step=0)
+    return assemble_network(entries.toArrow(), layout, step=0)
 
 
 def initial_lines(spark: SparkSession, n_lines: int, seed: int) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from emberfit.functions.lines import Line, moments, mse, on_line
 from emberfit.functions.numeric import is_finite
 from emberfit.operators.joins import join_lookup
-from emberfit.operators.line_training import continue_full_batch
+from emberfit.operators.many_lines import continue_full_batch
 from emberfit.operators.summaries import keep_highest, tail_quantiles
 from emberfit.operators.validation import is_valid_checkpoint, usable_examples
 from emberfit.settings import LINE_RATE, LINE_STEPS

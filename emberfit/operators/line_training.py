@@ -1,38 +1,22 @@
-"""Mini-batch gradient descent for lines, with every step exact and none of them a Spark job.
+"""Mini-batch gradient descent for a line, with every step exact and none of them a Spark job.
 
 One aggregation reduces each batch to its moments. A step is then an affine map, and the parallel scan of
-``operators.recurrence`` gives the parameters at every step, for one model or millions at once.
+``operators.recurrence`` gives the parameters at every step, however long the run.
 """
 
-import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from emberfit.functions import affine
-from emberfit.functions.lines import (
-    MOMENTS,
-    Line,
-    descent_move,
-    gradient,
-    moments,
-    moments_of_equal_parts,
-    mse,
-)
-from emberfit.operators.batching import full_batches, sequential_batches, shard_rows, step_schedule
-from emberfit.operators.recurrence import total_move, with_start_points
-from emberfit.operators.shards import map_shards_in_blocks
-from emberfit.settings import DIVERGED_BEYOND, START_LINE, VALIDATION_ONE_IN, require_positive
-from emberfit.sources.tables import literal_table
+from emberfit.functions.lines import Line, descent_move, gradient, moments, moments_of_equal_parts, mse
+from emberfit.operators.batching import full_batches, shard_rows, step_schedule
+from emberfit.operators.recurrence import with_start_points
+from emberfit.settings import START_LINE, require_positive
 from emberfit.workspace import materialize
 
-_BATCHES_PER_BLOCK = 256
-
 
 @dataclass(frozen=True)
 class Batches:
@@ -45,9 +29,7 @@ class Batches:
     def of(cls, numbered: DataFrame, workers: int, batch_size: int) -> "Batches":
         """Shard numbered examples and reduce their full batches, in one pass over the examples."""
         batched = full_batches(shard_rows(numbered, workers), batch_size)
-        rows = materialize(
-            batched.groupBy("shard", "batch_id").agg(F.min("row_id").alias("first_id"), *moments())
-        )
+        rows = materialize(batched.groupBy("shard", "batch_id").agg(F.min("row_id").alias("first_id"), *moments()))
         return cls(rows, dict(rows.groupBy("shard").count().collect()))
 
     @property
@@ -66,11 +48,6 @@ class Batches:
         return schedule.join(self.rows, ["shard", "batch_id"])
 
 
-def within_bounds(weight: str = "weight", bias: str = "bias") -> Column:
-    """False if a parameter is NaN or so large that training counts as diverged."""
-    return (F.abs(weight) <= DIVERGED_BEYOND) & (F.abs(bias) <= DIVERGED_BEYOND)
-
-
 def _with_step_results(steps: DataFrame) -> DataFrame:
     """Turn ``start`` and ``move`` into the ``loss`` before a step and the ``weight`` and ``bias`` after it."""
     end = affine.moved("start", "move")
@@ -101,22 +78,15 @@ def train_stale(
     workers = max(len(batches.counts), 1)
     first_turn = from_step // workers
     steps = batches.scheduled(last_step, from_step).withColumn("turn", F.col("turn") - first_turn)
-    turns = (
-        steps.groupBy("turn")
-        .agg(
-            F.collect_list(F.struct("global_step", "shard", *MOMENTS)).alias("batches"),
-            (F.count("*") * rate).alias("turn_rate"),
-            *moments_of_equal_parts(),
-        )
-        .select("turn", "batches", descent_move("turn_rate").alias("move"))
-    )
-    length = -(-last_step // workers) - first_turn
-    started = with_start_points(turns, [], "turn", length, affine.point(*start))
+    # Gradients taken at one point add up, so a turn moves the line like one step on all its batches.
+    turns = steps.groupBy("turn").agg((F.count("*") * rate).alias("turn_rate"), *moments_of_equal_parts())
+    moves = turns.select("turn", descent_move("turn_rate").alias("move"))
+    starts = with_start_points(moves, [], "turn", -(-last_step // workers) - first_turn, affine.point(*start))
 
     weight, bias = F.col("start.p"), F.col("start.q")
     by_weight, by_bias = gradient(weight, bias)
     so_far = Window.partitionBy("turn").orderBy("global_step")
-    return started.select("turn", "start", F.inline("batches")).select(
+    return steps.join(starts, "turn").select(
         "global_step",
         F.col("shard").alias("worker"),
         mse(weight, bias).alias("loss"),
@@ -144,163 +114,3 @@ def train_full_batch(examples: DataFrame, rate: float, last_step: int, start: Li
         .withColumn("start", affine.moved("origin", "earlier"))
     )
     return _with_step_results(steps).select("global_step", "loss", "weight", "bias")
-
-
-def continue_full_batch(lines: DataFrame, rate: str, steps: str) -> DataFrame:
-    """Advance each row's ``weight`` and ``bias`` by full-batch steps on its moments.
-
-    ``rate`` and ``steps`` name columns. Both parameters become null where the line ends diverged.
-    """
-    ended = (
-        lines.withColumns({"start": affine.point(F.col("weight"), F.col("bias")), "move": descent_move(rate)})
-        .withColumn("move", affine.repeated("move", steps))
-        .withColumn("line", affine.moved("start", "move"))
-        .withColumn("line", F.when(within_bounds("line.p", "line.q"), F.col("line")))
-    )
-    return ended.withColumns({"weight": F.col("line.p"), "bias": F.col("line.q")}).select(*lines.columns)
-
-
-def train_per_group(
-    numbered: DataFrame, key: str, rate: float, batch_size: int, last_step: int, start: Line = START_LINE
-) -> DataFrame:
-    """Train a line per ``key``, cycling through its batches for ``last_step`` steps or one pass if longer.
-
-    Gives ``key, n_rows, n_batches, weight, bias`` and the ``mse`` on all the group's rows; the last three
-    are null without a full batch. A whole cycle is composed once and then raised to a power.
-    """
-    batches = materialize(
-        sequential_batches(numbered, batch_size)
-        .groupBy(key, F.expr(f"size div {batch_size} AS n_batches"), "batch_id")
-        .agg(*moments())
-    )
-    longest = batches.agg(F.max("n_batches")).first()[0] or 0
-    steps = f"greatest({last_step}, n_batches)"
-
-    # The head is the part of the cycle that the last, unfinished pass gets through.
-    moves = batches.where("batch_id < n_batches").withColumns(
-        {"in_head": F.expr(f"batch_id < {steps} % n_batches"), "move": descent_move(rate)}
-    )
-    lines = (
-        total_move(moves, [key, "n_batches", "in_head"], "batch_id", longest)
-        .groupBy(key, "n_batches")
-        .agg(
-            F.expr(f"coalesce(first(move) FILTER (WHERE in_head), {affine.IDENTITY}) AS head"),
-            F.expr("first(move) FILTER (WHERE NOT in_head) AS tail"),
-        )
-        .withColumn("cycle", affine.composed("array(head, tail)"))
-        .withColumn("cycles", affine.repeated("cycle", f"{steps} div n_batches"))
-        .withColumns({"start": affine.point(*start), "move": affine.composed("array(cycles, head)")})
-        .select(F.col(key).alias("trained"), affine.moved("start", "move").alias("line"))
-    )
-
-    full_and_short = batches.groupBy(key, "n_batches", F.expr("batch_id < n_batches AS is_full")).agg(
-        *moments_of_equal_parts()
-    )
-    squared_error = F.col("n_rows") * mse(F.col("line.p"), F.col("line.q"))
-    return (
-        full_and_short.join(lines, F.col(key).eqNullSafe(F.col("trained")), "left")
-        .groupBy(key)
-        .agg(
-            F.sum("n_rows").alias("n_rows"),
-            F.first("n_batches").alias("n_batches"),
-            F.first("line.p").alias("weight"),
-            F.first("line.q").alias("bias"),
-            (F.sum(squared_error) / F.sum("n_rows")).alias("mse"),
-        )
-    )
-
-
-def sweep_settings(
-    numbered: DataFrame, rates: Sequence[float], batch_sizes: Sequence[int], last_step: int
-) -> DataFrame:
-    """Train a line for every rate and batch size, holding out the first twelfth of the examples.
-
-    Gives ``learning_rate, batch_size, diverged, weight, bias, validation_mse``; the last three are null if
-    the setting diverged at any step or has no batch. The examples are reduced once, to parts from which
-    batches of every size can be pooled.
-    """
-    require_positive(batch_size=min(batch_sizes))
-    spark = numbered.sparkSession
-    part_rows = math.gcd(*batch_sizes)
-    rank = f"position - size div {VALIDATION_ONE_IN}"
-    part = F.expr(f"if({rank} < 0, NULL, ({rank}) div {part_rows}) AS part")
-    parts = materialize(numbered.groupBy(part).agg(*moments()))
-    n_train, validation = parts.selectExpr(
-        "zeroifnull(sum(n_rows) FILTER (WHERE part IS NOT NULL))",
-        f"first(struct({', '.join(MOMENTS)})) FILTER (WHERE part IS NULL)",
-    ).first()
-
-    def steps_of(batch_size: int) -> DataFrame:
-        n_batches = n_train // batch_size
-        batches = parts.groupBy(F.expr(f"part div {batch_size // part_rows} AS batch_id"))
-        schedule = step_schedule(spark, {0: n_batches} if n_batches else {}, max(last_step, n_batches))
-        return schedule.join(batches.agg(*moments_of_equal_parts()), "batch_id").select(
-            F.lit(batch_size).alias("batch_size"), "turn", *MOMENTS
-        )
-
-    setting = ["learning_rate", "batch_size"]
-    steps = reduce(DataFrame.union, map(steps_of, set(batch_sizes))).withColumn(
-        "learning_rate", F.explode(F.lit(sorted(set(map(float, rates)))))
-    )
-    length = max(last_step, n_train // min(batch_sizes))
-    outcomes = (
-        descend(steps, setting, "turn", length, "learning_rate")
-        .groupBy(*setting)
-        .agg(
-            F.bool_and(within_bounds()).alias("stable"),
-            F.max_by("weight", "turn").alias("weight"),
-            F.max_by("bias", "turn").alias("bias"),
-        )
-    )
-
-    grid = [(float(rate), batch_size) for rate in rates for batch_size in batch_sizes]
-    held_out = {name: F.lit(validation and validation[name]).cast("double") for name in MOMENTS}
-    weight, bias = (F.when(F.col("stable"), F.col(name)) for name in ("weight", "bias"))
-    return (
-        literal_table(spark, grid, "learning_rate double, batch_size int")
-        .join(outcomes, setting, "left")
-        .withColumns(held_out)
-        .select(
-            *setting,
-            F.expr("stable <=> false AS diverged"),
-            weight.alias("weight"),
-            bias.alias("bias"),
-            mse(weight, bias).alias("validation_mse"),
-        )
-    )
-
-
-def train_private_lines(sharded: DataFrame, rate: float, batch_size: int, start: Line = START_LINE) -> DataFrame:
-    """Let every shard train a line of its own in one pass: ``shard, n_rows, steps, weight, bias, status``.
-
-    This trainer is plain NumPy on top of ``map_shards_in_blocks``, and a model for callers' own routines.
-    """
-
-    def train_block(shard: int, batches: Iterator[pa.RecordBatch]) -> dict:
-        block = pa.Table.from_batches(batches)
-        examples = np.column_stack([block["x"], np.ones(len(block)), np.negative(block["y"])])
-        steps = len(block) // batch_size
-        # The errors are examples @ (weight, bias, 1), so a step is a matrix acting on that vector.
-        move = np.eye(3)
-        for batch in examples[: steps * batch_size].reshape(steps, batch_size, 3):
-            move[:2] -= rate * 2 / batch_size * (batch[:, :2].T @ batch) @ move
-        return {"n_rows": len(block), "steps": steps, "move": move.ravel()}
-
-    def chain_blocks(shard: int, batches: Iterator[pa.RecordBatch]) -> dict:
-        line, n_rows, steps = np.array([*start, 1.0]), 0, 0
-        for batch in batches:
-            for block in batch.to_pylist():
-                line = np.reshape(block["move"], (3, 3)) @ line
-                n_rows += block["n_rows"]
-                steps += block["steps"]
-        status = "trained" if steps else "too_small"
-        return {"n_rows": n_rows, "steps": steps, "weight": line[0], "bias": line[1], "status": status}
-
-    return map_shards_in_blocks(
-        sharded.select("shard", "position", "x", "y"),
-        _BATCHES_PER_BLOCK * batch_size,
-        train_block,
-        "n_rows bigint, steps bigint, move array<double>",
-        chain_blocks,
-        "n_rows bigint, steps bigint, weight double, bias double, status string",
-    )

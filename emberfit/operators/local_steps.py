@@ -14,7 +14,6 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from emberfit.network import MAX_PARAMETERS, Layout, Network, adam_update, feature_matrix, loss_and_gradient
 from emberfit.operators.dealing import Deal, TrainingSet, sum_vectors, vector_column
@@ -28,6 +27,8 @@ TRACE_SCHEMA = (
 )
 _RESULT_SCHEMA = "worker int, vector binary, records array<array<struct<ended_us: bigint, loss: double>>>"
 
+STEPS_PER_TURN = 250
+
 # With this many examples per worker, a random deal leaves none of them empty-handed.
 FEWEST_ROWS_PER_HAND = 50
 
@@ -50,7 +51,7 @@ class Crew:
 
     workers: int = WORKERS
     batch_size: int = BATCH_SIZE
-    steps_per_turn: int = 250
+    steps_per_turn: int = STEPS_PER_TURN
     mode: str = "average"
     whole_epoch: bool = True
     seed: int = 0
@@ -84,7 +85,8 @@ class Turn:
 def crew_size(train: TrainingSet, steps: int, fewest_steps: int) -> int:
     """As many workers as the cluster has cores, if each then gets enough examples and ``fewest_steps`` steps.
 
-    Averaged copies advance about as far as one of them does, so cutting a short run finely stunts it.
+    Averaged copies advance about as far as one of them does, and take several turns to agree, so cutting a
+    short run finely stunts it.
     """
     cores = train.rows.sparkSession.sparkContext.defaultParallelism
     return max(1, min(cores, steps // fewest_steps, train.size // FEWEST_ROWS_PER_HAND))

@@ -14,14 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import BinaryType, IntegerType, StructType
 
 from emberfit.network import Layout, Network, adam_update
-from emberfit.operators.dealing import (
-    SUM_FAN_IN,
-    Deal,
-    TrainingSet,
-    collect_vectors,
-    sum_vectors,
-    vector_column,
-)
+from emberfit.operators.dealing import SUM_FAN_IN, Deal, TrainingSet, collect_vectors, sum_vectors, vector_column
 from emberfit.operators.scoring import total_loss_and_gradient
 from emberfit.operators.shards import consecutive_groups
 from emberfit.settings import WORKERS, require_positive
@@ -65,6 +58,17 @@ def _worker_gradients(lot: DataFrame, layout: Layout, values: Broadcast) -> Data
     return lot.mapInArrow(take_gradient, _GRADIENT_SCHEMA)
 
 
+def _take_gradients(deal: Deal, layout: Layout, values: np.ndarray, step: int, mode: str) -> list[np.ndarray]:
+    """Run one Spark job, and return a vector for each of the steps after ``step`` that it provides for."""
+    nothing = np.zeros(layout.size + 2, values.dtype)
+    with broadcast(deal.spark, values) as shared:
+        if mode == "sync":
+            return [sum_vectors(_worker_gradients(deal.lot(step), layout, shared), deal.workers, nothing)]
+        lot, next_worker = divmod(step, deal.workers)
+        vectors = collect_vectors(_worker_gradients(deal.lot(lot), layout, shared), values.dtype)
+        return [vectors.get(worker, nothing) for worker in range(next_worker, deal.workers)]
+
+
 def train_in_lockstep(
     network: Network, deal: Deal, rate: float, last_step: int, mode: str = "sync", per_rows: int | None = None
 ) -> tuple[Network, DataFrame]:
@@ -78,21 +82,11 @@ def train_in_lockstep(
         raise ValueError(f"mode must be 'sync' or 'stale', got {mode!r}")
     if mode == "stale" and deal.workers > SUM_FAN_IN:
         raise ValueError(f"mode 'stale' takes at most {SUM_FAN_IN} workers, got {deal.workers}")
-    spark, layout = deal.spark, network.layout
-    state, step, losses = network.state.copy(), network.step, []
-    steps_per_lot = deal.workers if mode == "stale" else 1
-    nothing = np.zeros(layout.size + 2, state.dtype)
-
+    layout, state, step, losses = network.layout, network.state.copy(), network.step, []
     while step < last_step:
-        with broadcast(spark, state[0]) as values:
-            parts = _worker_gradients(deal.lot(step // steps_per_lot), layout, values)
-            if mode == "stale":
-                vectors = collect_vectors(parts, nothing.dtype)
-            else:
-                vectors = {0: sum_vectors(parts, deal.workers, nothing)}
-        for seat in range(step % steps_per_lot, steps_per_lot)[: last_step - step]:
-            gradient, (loss, n_rows) = np.split(vectors.get(seat, nothing), [layout.size])
+        for vector in _take_gradients(deal, layout, state[0], step, mode)[: last_step - step]:
+            gradient, (loss, n_rows) = np.split(vector, [layout.size])
             step += 1
             adam_update(state, gradient * (per_rows / n_rows if per_rows and n_rows else 1), rate, step)
             losses.append((step, int(n_rows), float(loss)))
-    return Network(layout, state, step), literal_table(spark, losses, _LOSS_SCHEMA)
+    return Network(layout, state, step), literal_table(deal.spark, losses, _LOSS_SCHEMA)

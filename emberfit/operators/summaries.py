@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Quantiles are within one part in this many of the true rank.
-_QUANTILE_ACCURACY = 2000
+_QUANTILE_ACCURACY = 1000
 
 
 def keep_highest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

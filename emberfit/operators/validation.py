@@ -36,7 +36,8 @@ def unusable_examples(examples: DataFrame) -> DataFrame:
     return unusable.withColumn("verdict", example_verdict())
 
 
-def _label_verdict() -> Column:
+def label_verdict() -> Column:
+    """'unlabelled', 'bad_label' or 'ok' for a ``label``."""
     return F.when(F.col("label").isNull(), "unlabelled").when(is_class("label"), OK).otherwise("bad_label")
 
 
@@ -51,7 +52,7 @@ def image_verdict() -> Column:
         F.when(F.col("pixels").isNull(), "no_pixels")
         .when(F.size("pixels") != IMAGE_SIZE, "wrong_length")
         .when(~pixels_in_range("pixels"), "bad_pixel")
-        .otherwise(_label_verdict())
+        .otherwise(label_verdict())
     )
 
 
@@ -61,7 +62,7 @@ def vector_verdict(vector: str, width: int) -> Column:
         F.when(F.col(vector).isNull(), "no_vector")
         .when(F.size(vector) != width, "wrong_width")
         .when(~all_finite(vector), "bad_element")
-        .otherwise(_label_verdict())
+        .otherwise(label_verdict())
     )
 
 

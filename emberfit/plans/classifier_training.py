@@ -17,14 +17,21 @@ from emberfit.operators.batching import Holdout
 from emberfit.operators.dealing import TrainingSet
 from emberfit.operators.evaluation import score_examples, with_outcome
 from emberfit.operators.generation import random_network
-from emberfit.operators.local_steps import FEWEST_ROWS_PER_HAND, TRACE_SCHEMA, Crew, crew_size, train_in_turns
+from emberfit.operators.local_steps import (
+    FEWEST_ROWS_PER_HAND,
+    STEPS_PER_TURN,
+    TRACE_SCHEMA,
+    Crew,
+    crew_size,
+    train_in_turns,
+)
 from emberfit.operators.scoring import class_probabilities, packed_pixels
-from emberfit.operators.validation import OK, is_labelled_image, vector_verdict
+from emberfit.operators.validation import OK, clean_or_quarantine, is_labelled_image, label_verdict, vector_verdict
 from emberfit.settings import BATCH_SIZE, CLASSIFIER_RATE, CLASSIFIER_STEPS, HIDDEN_UNITS, WORKERS
 from emberfit.sources import idx
 from emberfit.sources.models import read_snapshots, restore_network, save_network
 from emberfit.sources.saves import Saves
-from emberfit.sources.tables import literal_table, read_table, stage_table, write_table
+from emberfit.sources.tables import literal_table, read_table, stage_table, write_routed, write_table
 from emberfit.sources.text_logs import classifier_line, write_log
 from emberfit.workspace import cached, concurrently, fresh_folder, materialize
 
@@ -32,8 +39,9 @@ _log = logging.getLogger(__name__)
 
 LOCKSTEP_STEPS = 200
 
-# A copy of the network needs about this many steps to get anywhere, even at a low rate.
-_FEWEST_STEPS_PER_WORKER = 250
+# Unless the caller names them, there are no more workers than leave a run this many turns.
+_FEWEST_TURNS = 5
+_SWEEP_STEPS_PER_TURN = 50
 
 
 def _stage_examples(images: DataFrame) -> DataFrame:
@@ -75,13 +83,14 @@ def _decoded_once(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
     if decoded.latest is None:
         with cached(idx.file_blocks(idx.read_idx_files(spark, data_dir)), eagerly=True) as blocks:
             records = idx.decode_records(idx.pair_blocks(blocks), packed=True)
+            judged = records.withColumnRenamed("pixels", "features").withColumn("verdict", label_verdict())
             decoded.commit(
                 0,
-                images=records.where(is_class("label")).withColumnRenamed("pixels", "features"),
-                rejected_records=records.where(~is_class("label")).withColumn("verdict", F.lit("bad_label")),
+                records=lambda path: write_routed(judged, path, clean_or_quarantine()),
                 rejected_files=idx.rejected_files(blocks),
             )
-    return decoded.read("images", "stem string, record int, label int, features binary")
+    stored = decoded.read("records", "stem string, record int, label int, features binary, table string")
+    return stored.where(F.col("table") == "clean").drop("table")
 
 
 def fit_mlp(
@@ -105,7 +114,7 @@ def fit_mlp(
     output_dir = output_dir or fresh_folder(spark, "fit_mlp")
     images, train = _split(_decoded_once(spark, data_dir, f"{output_dir}/input"), "stem", "record")
     steps = max(last_step, train.size // batch_size)
-    workers = workers or crew_size(train, steps, _FEWEST_STEPS_PER_WORKER)
+    workers = workers or crew_size(train, steps, _FEWEST_TURNS * STEPS_PER_TURN)
     crew, layout = Crew(workers, batch_size, seed=seed), Layout(hidden=hidden_units)
 
     checkpoints = Saves(spark, f"{output_dir}/checkpoints")
@@ -237,8 +246,8 @@ def mlp_settings_sweep(
     settings = list(itertools.product(hidden_units, rates))
     untrained = {hidden: random_network(spark, Layout(hidden=hidden), seed) for hidden in hidden_units}
     networks = [untrained[hidden] for hidden, _ in settings]
-    workers = crew_size(train, max(last_step, train.size // BATCH_SIZE), _FEWEST_STEPS_PER_WORKER)
-    crew = Crew(workers, steps_per_turn=_FEWEST_STEPS_PER_WORKER // 2, seed=seed)
+    workers = crew_size(train, max(last_step, train.size // BATCH_SIZE), _FEWEST_TURNS * _SWEEP_STEPS_PER_TURN)
+    crew = Crew(workers, steps_per_turn=_SWEEP_STEPS_PER_TURN, seed=seed)
     for turn in train_in_turns(networks, [rate for _, rate in settings], train, crew, last_step):
         networks = turn.networks
 

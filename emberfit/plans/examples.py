@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberfit.operators import batching, generation
-from emberfit.operators.line_training import Batches, train_private_lines
+from emberfit.operators import batching, generation, shards
+from emberfit.operators.line_training import Batches
+from emberfit.operators.many_lines import train_private_lines
 from emberfit.operators.validation import clean_or_quarantine, count_copies, example_verdict
 from emberfit.settings import BATCH_SIZE, LINE_RATE, LINE_STEPS, TABLE_LINE, WORKERS
 from emberfit.sources.tables import read_checked_table, read_table, write_routed, write_table
@@ -92,9 +93,16 @@ def map_shards(
     workers: int = SHARDS,
     rate: float = LINE_RATE,
     batch_size: int = BATCH_SIZE,
+    *,
+    routine: shards.Routine | None = None,
+    schema: str = "status string",
 ) -> DataFrame:
-    """Run a NumPy trainer on every shard and report, per shard, the private line that it found.
+    """Run a trainer on every shard and return one status row per shard.
 
-    For a routine of your own, call ``operators.shards`` the way ``train_private_lines`` does.
+    The caller's ``routine`` gets a shard's number and its rows in id order, and returns a row of ``schema``;
+    an error in it is raised to the caller. Without a routine, each shard trains a private line.
     """
-    return train_private_lines(batching.shard_rows(_numbered(spark, data_dir), workers), rate, batch_size)
+    sharded = batching.shard_rows(_numbered(spark, data_dir), workers)
+    if routine:
+        return shards.map_shards(sharded, routine, schema)
+    return train_private_lines(sharded, rate, batch_size)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberfit.functions.text import utc_stamp
-from emberfit.operators import line_training
+from emberfit.operators import line_training, many_lines
 from emberfit.operators.batching import number_examples, shard_rows
 from emberfit.operators.generation import affine_label, random_line, uniform_features
 from emberfit.operators.history import cost_points
@@ -150,7 +150,7 @@ def fit_linear_per_dataset(
 ) -> DataFrame:
     """Train a separate line for every data set, however uneven their sizes, and store the ``models``."""
     numbered = number_examples(read_table(spark, data_dir, "xy_examples"), ["dataset_id"])
-    models = line_training.train_per_group(numbered, "dataset_id", rate, batch_size, last_step)
+    models = many_lines.train_per_group(numbered, "dataset_id", rate, batch_size, last_step)
     return write_table(models, f"{output_dir or fresh_folder(spark, 'fit_linear_per_dataset')}/models")
 
 
@@ -163,7 +163,7 @@ def linear_settings_sweep(
 ) -> DataFrame:
     """Compare learning rates and batch sizes on held-out examples, and show which settings diverge."""
     numbered = number_examples(read_table(spark, data_dir, "xy_examples"))
-    return line_training.sweep_settings(numbered, rates, batch_sizes, last_step)
+    return many_lines.sweep_settings(numbered, rates, batch_sizes, last_step)
 
 
 def _attempt_leg(batches: Batches, folder: str, rate: float, last_step: int, legs: int) -> bool:

@@ -43,14 +43,16 @@ def network_table(spark: SparkSession, network: Network) -> DataFrame:
     )
 
 
-def collect_network(entries: DataFrame, layout: Layout, step: int, whole: bool = False) -> Network:
-    """The network, in doubles, that one step's entries describe. Absent ones are 0, unless ``whole`` is set.
-
-    At most one entry more than the layout has is fetched, which is enough to tell that a table is too large.
-    """
+def _collect_network(entries: DataFrame, layout: Layout, step: int, whole: bool = False) -> Network:
+    # One entry more than the layout has is enough to tell that a table is too large.
     table = entries.select(*ADDRESS, *STATE).coalesce(1).limit(layout.size + 1).toArrow()
     if len(table) > layout.size or (whole and len(table) < layout.size):
         raise ShapeMismatch(f"step {step} does not hold the {layout.size} parameters of {layout}")
+    return assemble_network(table, layout, step)
+
+
+def assemble_network(table: pa.Table, layout: Layout, step: int) -> Network:
+    """The network, in doubles, that one step's entries describe. Absent entries are 0."""
     i, j = table["i"].to_numpy(), table["j"].to_numpy()
     places = np.full(len(table), -1)
     for tensor in layout.tensors:
@@ -87,7 +89,7 @@ class Snapshots:
     def network(self, step: int | None = None) -> Network:
         """The network at one step, by default the highest."""
         step = self.steps[-1] if step is None else step
-        return collect_network(self.entries(step), self.layout, step)
+        return _collect_network(self.entries(step), self.layout, step)
 
 
 def read_snapshots(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> Snapshots:
@@ -110,4 +112,4 @@ def restore_network(checkpoints: Saves, layout: Layout) -> Network | None:
     if checkpoints.latest is None:
         return None
     params = checkpoints.read_latest("params")
-    return collect_network(params, layout, params.first()["step"], whole=True)
+    return _collect_network(params, layout, params.first()["step"], whole=True)

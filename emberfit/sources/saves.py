@@ -22,7 +22,7 @@ _MARKER = "_SUCCESS"
 COMPACT_EVERY = 16
 
 # A DataFrame to store as Parquet, or a function that writes to the path it is given.
-Content = DataFrame | Callable[[str], None]
+Content = DataFrame | Callable[[str], object]
 
 
 class Saves:

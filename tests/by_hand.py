@@ -50,6 +50,22 @@ def descend(batches, rate: float = 0.1, line=START) -> list[tuple[float, float,
     return steps
 
 
+def cycle_side_by_side(batch_lists: list[list[np.ndarray]], rates: list[float], n_steps: int) -> np.ndarray:
+    """Several lines at once, each cycling through its own batches: their (weight, bias) by line and step."""
+    counts = np.array([len(batches) for batches in batch_lists])
+    all_x, all_y = np.moveaxis(np.concatenate(batch_lists), -1, 0).copy()
+    weight, bias = (np.full((len(counts), 1), value) for value in START)
+    pull, lines = 2 * np.reshape(rates, (-1, 1)) / all_x.shape[1], []
+    with np.errstate(all="ignore"):
+        for due in counts.cumsum() - counts + np.arange(n_steps)[:, None] % counts:
+            x = all_x[due]
+            error = weight * x + bias - all_y[due]
+            weight = weight - pull * (error * x).sum(axis=1, keepdims=True)
+            bias = bias - pull * error.sum(axis=1, keepdims=True)
+            lines.append((weight, bias))
+    return np.array(lines)[..., 0].transpose(2, 0, 1)
+
+
 def stored_network(data_dir: str) -> tuple[int, dict[str, np.ndarray]]:
     """The latest step and, by tensor, its values, m and v stacked along the first axis."""
     rows = sql_rows(data_dir, "SELECT * FROM classifier_params QUALIFY step = max(step) OVER ()")

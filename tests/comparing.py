@@ -33,12 +33,14 @@ def sql_rows(data_dir: str, statement: str) -> list[tuple]:
 
 
 def _close(actual, expected, tolerance: float) -> bool:
+    if actual == expected:
+        return True
     if isinstance(actual, list | tuple) and expected is not None:
         return len(actual) == len(expected) and all(_close(*pair, tolerance) for pair in zip(actual, expected))
     if isinstance(actual, float) and expected is not None:
         both_nan = math.isnan(actual) and math.isnan(expected)
         return both_nan or math.isclose(actual, expected, rel_tol=tolerance, abs_tol=tolerance)
-    return actual == expected
+    return False
 
 
 def _sort_key(row: tuple) -> list[str]:

@@ -15,7 +15,9 @@ def spark():
         .config("spark.driver.memory", "4g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        # The tests run many tiny queries, whose time goes into building and compiling them.
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.codegen.cache.maxEntries", "4000")
         # Neither a zone with daylight saving nor the borders of Arrow batches may change a result.
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.sql.execution.arrow.maxRecordsPerBatch", "97")

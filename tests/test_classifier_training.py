@@ -143,8 +143,8 @@ def test_classifier_from_files_learns_and_survives_a_crash(spark, sample_dir, tm
     assert (report.step, report.validation_loss) == (10_000, pytest.approx(sum(row[4] for row in result)))
     log = spark.createDataFrame(enumerate(text_lines(results.path(10_000, "log")), 1), "n bigint, line string")
     assert parse_steps(log).where("kind = 'classifier' AND global_step = n").count() == 10_000
-    rejected = Saves(spark, f"{straight}/input", "load").read_latest("rejected_records")
-    assert rejected.count() == len(records) - len(labelled)
+    decoded = Saves(spark, f"{straight}/input", "load").read_latest("records")
+    assert decoded.where("table = 'quarantine' AND verdict = 'bad_label'").count() == len(records) - len(labelled)
 
     with crash_before_commit("checkpoints/step=6000/"), pytest.raises(Crash):
         classifier_training.fit_mlp(spark, sample_dir, crashed, workers=8)

@@ -1,6 +1,5 @@
 """The line trainers give the same numbers as descent made one step at a time on the rows themselves."""
 
-import itertools
 from pathlib import Path
 
 import numpy as np
@@ -34,10 +33,6 @@ def stale_steps(shards: dict[int, list[np.ndarray]], last_step: int) -> list[tup
     return steps
 
 
-def cycled(batches: list[np.ndarray], last_step: int):
-    return itertools.islice(itertools.cycle(batches), max(last_step, len(batches)))
-
-
 def line_folder(tmp_path, n_rows: int) -> str:
     rows = [(n * 3, 1, n % 17 / 17, n % 5 / 5) for n in range(n_rows)]
     return made_up.write_folder(tmp_path / "data", xy_examples=rows)
@@ -113,14 +108,17 @@ def test_full_batch_training(spark, data_dir):
 
 
 def lines_per_dataset(data_dir: str, batch_size: int, last_step: int) -> list[tuple]:
-    expected = []
-    for (dataset,) in sql_rows(data_dir, "SELECT DISTINCT dataset_id FROM xy_examples"):
-        points = by_hand.usable_points(data_dir, "dataset_id IS NULL" if dataset is None else f"dataset_id = {dataset}")
-        if batches := by_hand.batches_of(points, batch_size):
-            _, *line = by_hand.descend(cycled(batches, last_step))[-1]
-            expected.append((dataset, len(points), len(batches), *line, by_hand.line_loss(line, points)[0]))
-        elif len(points):
-            expected.append((dataset, len(points), 0, None, None, None))
+    sets = {
+        dataset: by_hand.usable_points(data_dir, "dataset_id IS NULL" if dataset is None else f"dataset_id = {dataset}")
+        for (dataset,) in sql_rows(data_dir, "SELECT DISTINCT dataset_id FROM xy_examples")
+    }
+    expected = [(key, len(points), 0, None, None, None) for key, points in sets.items() if 0 < len(points) < batch_size]
+    batches = {key: by_hand.batches_of(points, batch_size) for key, points in sets.items() if len(points) >= batch_size}
+    if batches:
+        paths = by_hand.cycle_side_by_side(list(batches.values()), [0.1], max(last_step, *map(len, batches.values())))
+        for (key, own), path in zip(batches.items(), paths):
+            line = path[max(last_step, len(own)) - 1].tolist()
+            expected.append((key, len(sets[key]), len(own), *line, by_hand.line_loss(line, sets[key])[0]))
     return expected
 
 
@@ -136,14 +134,17 @@ def test_one_line_per_dataset_with_more_batches_than_steps(spark, awkward_dir):
 def swept_settings(data_dir: str) -> list[tuple]:
     points = by_hand.usable_points(data_dir)
     validation, train = np.split(points, [len(points) // 12])
-    expected = []
-    for rate, size in itertools.product((0.01, 0.1, 0.5, 1.5), (50, 100, 1000)):
-        lines = np.array(by_hand.descend(cycled(by_hand.batches_of(train, size), 30_000), rate)).reshape(-1, 3)[:, 1:]
-        diverged = bool((np.abs(lines) > 1e12).any())
-        if diverged or not len(lines):
-            expected.append((rate, size, diverged, None, None, None))
-        else:
-            expected.append((rate, size, False, *lines[-1].tolist(), by_hand.line_loss(lines[-1], validation)[0]))
+    rates, expected = [0.01, 0.1, 0.5, 1.5], []
+    for size in (50, 100, 1000):
+        if len(train) < size:
+            expected += [(rate, size, False, None, None, None) for rate in rates]
+            continue
+        paths = by_hand.cycle_side_by_side([by_hand.batches_of(train, size)] * len(rates), rates, 30_000)
+        for rate, path in zip(rates, paths):
+            if (np.abs(path) > 1e12).any():
+                expected.append((rate, size, True, None, None, None))
+            else:
+                expected.append((rate, size, False, *path[-1].tolist(), by_hand.line_loss(path[-1], validation)[0]))
     return expected
 
 

@@ -145,9 +145,9 @@ def test_a_routine_need_not_read_its_rows(sharded):
     assert_same_rows(statuses, [(shard, "skipped") for shard in range(20)])
 
 
-def test_a_routines_error_reaches_the_caller(sharded):
+def test_a_routines_error_reaches_the_caller(spark, awkward_dir):
     def fail(shard, batches):
         raise ArithmeticError("made-up failure")
 
     with pytest.raises(PythonException, match="ArithmeticError: made-up failure"):
-        map_shards(sharded, fail, "status string").collect()
+        examples.map_shards(spark, awkward_dir, routine=fail).collect()
