@@ -24,7 +24,7 @@ from emberfit.plans import (
 )
 from emberfit.sources.tables import write_table
 from emberfit.streaming import feeds, progress, scans
-from emberfit.streaming.runner import Pace
+from emberfit.streaming.runner import StreamOptions
 
 _JOB_MODULES = (
     examples,
@@ -56,8 +56,8 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
 
 def _add_flags(parser: argparse.ArgumentParser, function: Callable) -> None:
     for name, setting in inspect.signature(function).parameters.items():
-        if setting.annotation is Pace:
-            _add_flags(parser, Pace)
+        if setting.annotation is StreamOptions:
+            _add_flags(parser, StreamOptions)
         elif setting.default is not setting.empty and setting.kind is not setting.KEYWORD_ONLY:
             parser.add_argument(
                 f"--{name.replace('_', '-')}",
@@ -85,8 +85,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job. A failure ends the process with its traceback and a non-zero status."""
     settings = vars(_parser().parse_args(arguments))
     job, result_path = settings.pop("job"), settings.pop("result")
-    if "pace" in inspect.signature(job).parameters:
-        settings["pace"] = Pace(**{field.name: settings.pop(field.name) for field in dataclasses.fields(Pace)})
+    if "options" in inspect.signature(job).parameters:
+        options = {field.name: settings.pop(field.name) for field in dataclasses.fields(StreamOptions)}
+        settings["options"] = StreamOptions(**options)
 
     logging.basicConfig(format="%(message)s")
     logging.getLogger("emberfit").setLevel(logging.INFO)

@@ -23,12 +23,16 @@ def number_examples(examples: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return with_position(usable, by, ["row_id"], size="size").drop(SPAN)
 
 
-def shard_rows(numbered: DataFrame, workers: int) -> DataFrame:
-    """Add ``shard``: contiguous, near-equal parts. ``position`` and ``size`` then refer to the shard."""
-    require_positive(workers=workers)
+def shard_rows(numbered: DataFrame, workers: int | str) -> DataFrame:
+    """Add ``shard``: contiguous, near-equal parts. ``position`` and ``size`` then refer to the shard.
+
+    ``workers`` is the number of parts, or the name of a column that holds it.
+    """
+    if isinstance(workers, int):
+        require_positive(workers=workers)
 
     def first_position(shard: str) -> str:
-        return f"(({shard}) * size + {workers - 1}) div {workers}"
+        return f"(({shard}) * size + {workers} - 1) div {workers}"
 
     return numbered.withColumn("shard", F.expr(f"int(position * {workers} div size)")).withColumns(
         {

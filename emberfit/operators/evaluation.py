@@ -108,5 +108,6 @@ def validation_curve(images: DataFrame, snapshots: Snapshots) -> DataFrame:
             )
         )
 
-    place = F.row_number().over(Window.partitionBy("split").orderBy("loss", "step"))
+    # Equal snapshots must tie, in whichever order their losses happened to be added up.
+    place = F.row_number().over(Window.partitionBy("split").orderBy(F.expr("round(loss / n_images, 12)"), "step"))
     return over_snapshots(snapshots, by_split).withColumn("is_best", place == 1)

@@ -40,7 +40,7 @@ _BatchPicker = Callable[[int, int], Sequence[np.ndarray]]
 
 
 @dataclass(frozen=True)
-class Crew:
+class TurnSettings:
     """How workers share the training.
 
     In ``mode`` 'average' the shared network moves by the mean of the workers' changes. In 'stale' the
@@ -82,7 +82,7 @@ class Turn:
     trace: DataFrame
 
 
-def crew_size(train: TrainingSet, steps: int, fewest_steps: int) -> int:
+def default_workers(train: TrainingSet, steps: int, fewest_steps: int) -> int:
     """As many workers as the cluster has cores, if each then gets enough examples and ``fewest_steps`` steps.
 
     Averaged copies advance about as far as one of them does, and take several turns to agree, so cutting a
@@ -106,7 +106,7 @@ def _make_steps(
 
 
 def _take_turn(
-    networks: Sequence[Network], rates: Sequence[float], lot: DataFrame, crew: Crew, pick: _BatchPicker
+    networks: Sequence[Network], rates: Sequence[float], lot: DataFrame, settings: TurnSettings, pick: _BatchPicker
 ) -> tuple[list[Network], DataFrame]:
     """Run one turn, in floats. Returns the new networks and each worker's ``records`` by network and step."""
     layouts, step = [network.layout for network in networks], networks[0].step
@@ -122,18 +122,18 @@ def _take_turn(
             if not len(batches):
                 continue
             records = [
-                _make_steps(layout, state, rate, hand, batches, done=step // crew.workers)
+                _make_steps(layout, state, rate, hand, batches, done=step // settings.workers)
                 for layout, state, rate in zip(layouts, np.hsplit(own, borders), rates)
             ]
             change = (own - shared.value) * len(batches)
-            change[0] *= crew.pull(worker)
+            change[0] *= settings.pull(worker)
             vector = vector_column(np.append(change, np.float32(len(batches))))
             yield key.append_column("vector", vector).append_column("records", pa.array([records]))
 
     start = np.hstack([network.state for network in networks], dtype=np.float32)
     with broadcast(lot.sparkSession, start) as shared:
         results = materialize(lot.mapInArrow(work, _RESULT_SCHEMA))
-    total = sum_vectors(results.drop("records"), crew.workers, np.zeros(start.size + 1, np.float32))
+    total = sum_vectors(results.drop("records"), settings.workers, np.zeros(start.size + 1, np.float32))
     steps_made = round(total[-1])
     states = start + total[:-1].reshape(start.shape) / max(steps_made, 1)
     # Rounding must not leave a second moment below zero.
@@ -142,13 +142,15 @@ def _take_turn(
     return trained, results.select("worker", "records")
 
 
-def _turn_batches(crew: Crew, turn: int, stretch: int, steps: range, worker: int, n_rows: int) -> np.ndarray:
+def _turn_batches(
+    settings: TurnSettings, turn: int, stretch: int, steps: range, worker: int, n_rows: int
+) -> np.ndarray:
     """Run through a hand again and again, reshuffled each time; keep the batches that ``steps`` call for."""
-    random = np.random.default_rng([crew.seed % 2**64, turn, worker])
-    needed = stretch * crew.batch_size
+    random = np.random.default_rng([settings.seed % 2**64, turn, worker])
+    needed = stretch * settings.batch_size
     passes = [random.permutation(n_rows) for _ in range(-(-needed // n_rows))]
-    batches = np.concatenate(passes)[:needed].reshape(stretch, crew.batch_size)
-    due_at = (turn * stretch + np.arange(stretch)) * crew.workers + worker
+    batches = np.concatenate(passes)[:needed].reshape(stretch, settings.batch_size)
+    due_at = (turn * stretch + np.arange(stretch)) * settings.workers + worker
     return batches[(due_at >= steps.start) & (due_at < steps.stop)]
 
 
@@ -172,7 +174,7 @@ def _trace(results: DataFrame, workers: int, steps_before: int) -> DataFrame:
 
 
 def train_in_turns(
-    networks: Sequence[Network], rates: Sequence[float], train: TrainingSet, crew: Crew, last_step: int
+    networks: Sequence[Network], rates: Sequence[float], train: TrainingSet, settings: TurnSettings, last_step: int
 ) -> Iterator[Turn]:
     """Train networks side by side, each at its rate, and yield them after every turn.
 
@@ -182,28 +184,28 @@ def train_in_turns(
     """
     if not train.size:
         return
-    with crew.deal(train) as deal:
-        hand_steps = -(-deal.largest_hand() // crew.batch_size)
-        stretch = hand_steps if deal.lots > 1 else max(hand_steps, crew.steps_per_turn)
-        if crew.whole_epoch:
-            last_step = max(last_step, deal.lots * crew.workers * hand_steps)
+    with settings.deal(train) as deal:
+        hand_steps = -(-deal.largest_hand() // settings.batch_size)
+        stretch = hand_steps if deal.lots > 1 else max(hand_steps, settings.steps_per_turn)
+        if settings.whole_epoch:
+            last_step = max(last_step, deal.lots * settings.workers * hand_steps)
         while networks[0].step < last_step:
-            turn = networks[0].step // (stretch * crew.workers)
-            steps = range(networks[0].step, min(last_step, (turn + 1) * stretch * crew.workers))
-            pick = partial(_turn_batches, crew, turn, stretch, steps)
-            networks, results = _take_turn(networks, rates, deal.lot(turn), crew, pick)
+            turn = networks[0].step // (stretch * settings.workers)
+            steps = range(networks[0].step, min(last_step, (turn + 1) * stretch * settings.workers))
+            pick = partial(_turn_batches, settings, turn, stretch, steps)
+            networks, results = _take_turn(networks, rates, deal.lot(turn), settings, pick)
             if networks[0].step != steps.stop:
-                raise ValueError(f"{train.size} examples are too few for {crew.workers} workers")
-            yield Turn(networks, _trace(results, crew.workers, steps.start))
+                raise ValueError(f"{train.size} examples are too few for {settings.workers} workers")
+            yield Turn(networks, _trace(results, settings.workers, steps.start))
 
 
-def learn_once(network: Network, rate: float, train: TrainingSet, crew: Crew) -> Network:
+def learn_once(network: Network, rate: float, train: TrainingSet, settings: TurnSettings) -> Network:
     """Train on every example exactly once. A hand's last batch may be short."""
 
     def each_row_once(worker: int, n_rows: int) -> list[np.ndarray]:
-        return np.split(np.arange(n_rows), range(crew.batch_size, n_rows, crew.batch_size))
+        return np.split(np.arange(n_rows), range(settings.batch_size, n_rows, settings.batch_size))
 
-    with crew.deal(train) as deal:
+    with settings.deal(train) as deal:
         for lot in range(deal.lots):
-            (network,), _ = _take_turn([network], [rate], deal.lot(lot), crew, each_row_once)
+            (network,), _ = _take_turn([network], [rate], deal.lot(lot), settings, each_row_once)
     return network

@@ -1,4 +1,4 @@
-"""Training many independent lines in one job: one per run, data set, setting or shard."""
+"""Training many independent lines in one job: one per run, data set, setting, cluster size or shard."""
 
 import itertools
 import math
@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from emberfit.functions import affine
 from emberfit.functions.lines import MOMENTS, Line, descent_move, moments, moments_of_equal_parts, mse
-from emberfit.operators.batching import sequential_batches, step_schedule
-from emberfit.operators.line_training import descend
+from emberfit.operators.batching import full_batches, sequential_batches, shard_rows, step_schedule
+from emberfit.operators.line_training import Batches, descend
 from emberfit.operators.recurrence import total_move
 from emberfit.operators.shards import map_shards_in_blocks
 from emberfit.settings import DIVERGED_BEYOND, START_LINE, VALIDATION_ONE_IN, require_positive
@@ -43,12 +43,12 @@ def continue_full_batch(lines: DataFrame, rate: str, steps: str) -> DataFrame:
     return ended.withColumns({"weight": F.col("line.p"), "bias": F.col("line.q")}).select(*lines.columns)
 
 
-def _cycled_lines(full_batches: DataFrame, key: str, rate: float, last_step: int, start: Line) -> DataFrame:
+def _cycled_lines(batches: DataFrame, key: str, rate: float, last_step: int, start: Line) -> DataFrame:
     """Each group's ``line`` after cycling through its batches. A cycle is composed once and raised to a power."""
-    longest = full_batches.agg(F.max("n_batches")).first()[0] or 0
+    longest = batches.agg(F.max("n_batches")).first()[0] or 0
     steps = f"greatest({last_step}, n_batches)"
     # The head is the part of the cycle that the last, unfinished pass gets through.
-    moves = full_batches.withColumns({"in_head": F.expr(f"batch_id < {steps} % n_batches"), "move": descent_move(rate)})
+    moves = batches.withColumns({"in_head": F.expr(f"batch_id < {steps} % n_batches"), "move": descent_move(rate)})
     return (
         total_move(moves, [key, "n_batches", "in_head"], "batch_id", longest)
         .groupBy(key, "n_batches")
@@ -93,6 +93,16 @@ def train_per_group(
     )
 
 
+def _outcomes(trained: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per line: whether it ever ``diverged``, and if not, its ``weight`` and ``bias`` after the last turn."""
+    stable = F.bool_and(_within_bounds())
+    return trained.groupBy(*keys).agg(
+        (~stable).alias("diverged"),
+        F.when(stable, F.max_by("weight", "turn")).alias("weight"),
+        F.when(stable, F.max_by("bias", "turn")).alias("bias"),
+    )
+
+
 def _cycled_steps(parts: DataFrame, part_rows: int, n_train: int, batch_size: int, last_step: int) -> DataFrame:
     """The moments that each ``turn`` trains on, for batches of one size pooled from consecutive parts."""
     n_batches = n_train // batch_size
@@ -124,17 +134,11 @@ def sweep_settings(
     by_size = [_cycled_steps(parts, part_rows, n_train, batch_size, last_step) for batch_size in batch_sizes]
     steps = reduce(DataFrame.union, by_size).withColumn("learning_rate", F.explode(F.lit(rates)))
     trained = descend(steps, _SETTING, "turn", max(last_step, n_train // batch_sizes[0]), "learning_rate")
-    stable = F.bool_and(_within_bounds())
-    outcomes = trained.groupBy(*_SETTING).agg(
-        (~stable).alias("diverged"),
-        F.when(stable, F.max_by("weight", "turn")).alias("weight"),
-        F.when(stable, F.max_by("bias", "turn")).alias("bias"),
-    )
 
     grid = list(itertools.product(rates, batch_sizes))
     return (
         literal_table(numbered.sparkSession, grid, "learning_rate double, batch_size int")
-        .join(outcomes, _SETTING, "left")
+        .join(_outcomes(trained, _SETTING), _SETTING, "left")
         .fillna({"diverged": False})
         .withColumns({moment: F.lit(value).cast("double") for moment, value in zip(MOMENTS, validation)})
         .withColumn("validation_mse", mse(F.col("weight"), F.col("bias")))
@@ -142,6 +146,38 @@ def sweep_settings(
     )
 
 
+def sweep_workers(
+    numbered: DataFrame, worker_counts: Sequence[int], rate: float, batch_size: int, n_turns: int
+) -> DataFrame:
+    """Train the shared line with every number of workers, in ``mode`` 'stale' and 'sync'.
+
+    Each makes ``n_turns`` turns, or one pass if that is longer. Gives ``workers, mode, diverged, weight, bias`` and
+    the ``mse`` on all the batches; the last three are null if the line had diverged after any turn. A number
+    of workers that leaves no shard a full batch gives no rows.
+    """
+    worker_counts = sorted(set(worker_counts))
+    require_positive(workers=worker_counts[0])
+    sharded = shard_rows(numbered.withColumn("workers", F.explode(F.lit(worker_counts))), "workers")
+    reduced = materialize(full_batches(sharded, batch_size).groupBy("workers", "shard", "batch_id").agg(*moments()))
+    counts = reduced.groupBy("workers", "shard").count().collect()
+
+    def turns_of(workers: int) -> DataFrame:
+        batches = Batches(reduced.where(f"workers = {workers}"), {shard: n for of, shard, n in counts if of == workers})
+        steps = batches.scheduled(max(n_turns, batches.turns_per_pass) * len(batches.counts))
+        return steps.groupBy("workers", "turn").agg(F.count("*").alias("n_gradients"), *moments_of_equal_parts())
+
+    # A turn's stale gradients add up where synchronous ones are averaged, which is the same as a higher rate.
+    turns = reduce(DataFrame.union, map(turns_of, worker_counts)).selectExpr(
+        "*", f"stack(2, 'stale', n_gradients * {rate}D, 'sync', {rate}D) AS (mode, turn_rate)"
+    )
+    trained = descend(turns, ["workers", "mode"], "turn", max([n_turns, *(n for *_, n in counts)]), "turn_rate")
+    return (
+        _outcomes(trained, ["workers", "mode"])
+        .join(reduced.groupBy("workers").agg(*moments_of_equal_parts()), "workers")
+        .select("workers", "mode", "diverged", "weight", "bias", mse(F.col("weight"), F.col("bias")).alias("mse"))
+    )
+
+
 def train_private_lines(sharded: DataFrame, rate: float, batch_size: int, start: Line = START_LINE) -> DataFrame:
     """Let every shard train a line of its own in one pass: ``shard, n_rows, steps, weight, bias, status``.
 

@@ -37,7 +37,7 @@ def map_shards_in_blocks(
     """
     require_positive(block_rows=block_rows)
     blocks = sharded.withColumn("block", quotient("position", block_rows))
-    results = _map_groups(blocks, ["shard", "block"], "position", routine, block_schema)
+    results = _map_groups(blocks, ["block", "shard"], "position", routine, block_schema)
     return map_shards(results, combine, schema, order="block")
 
 

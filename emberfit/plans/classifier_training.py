@@ -21,8 +21,8 @@ from emberfit.operators.local_steps import (
     FEWEST_ROWS_PER_HAND,
     STEPS_PER_TURN,
     TRACE_SCHEMA,
-    Crew,
-    crew_size,
+    TurnSettings,
+    default_workers,
     train_in_turns,
 )
 from emberfit.operators.scoring import class_probabilities, packed_pixels
@@ -63,12 +63,12 @@ def _all_labelled(spark: SparkSession, data_dir: str) -> TrainingSet:
 
 
 def _train_with_checkpoints(
-    checkpoints: Saves, layout: Layout, train: TrainingSet, crew: Crew, rate: float, last_step: int
+    checkpoints: Saves, layout: Layout, train: TrainingSet, settings: TurnSettings, rate: float, last_step: int
 ) -> Network:
     """Go on from the latest checkpoint, or start afresh. Each turn is saved while the next one trains."""
     spark = checkpoints.spark
-    network = restore_network(checkpoints, layout) or random_network(spark, layout, crew.seed)
-    with closing(train_in_turns([network], [rate], train, crew, last_step)) as turns:
+    network = restore_network(checkpoints, layout) or random_network(spark, layout, settings.seed)
+    with closing(train_in_turns([network], [rate], train, settings, last_step)) as turns:
         turn = next(turns, None)
         while turn:
             (network,) = turn.networks
@@ -77,6 +77,13 @@ def _train_with_checkpoints(
     return network
 
 
+def _workers_so_far(checkpoints: Saves) -> int | None:
+    """How many workers a run began with. Going on with as many keeps its examples dealt the same way."""
+    if checkpoints.latest is None:
+        return None
+    return checkpoints.read("trace", TRACE_SCHEMA, checkpoints.numbers[:1]).agg(F.max("worker")).first()[0] + 1
+
+
 def _decoded_once(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
     """The labelled images of the raw files. They are kept, so that a resumed run sees the very same ones."""
     decoded = Saves(spark, folder, "load")
@@ -109,17 +116,17 @@ def fit_mlp(
     Stores ``input`` (decoded images, and rejected files and records with their reason), ``checkpoints``
     (parameters, optimizer state and every step's record) and ``results`` (validation scores, a report and
     the text log). Started again with the same ``output_dir``, it goes on from the latest checkpoint.
-    ``workers`` defaults to the cluster's cores; name it to get the same model on any cluster.
+    ``workers`` defaults to what the cluster and the run's length allow; name it to get the same model anywhere.
     """
     output_dir = output_dir or fresh_folder(spark, "fit_mlp")
     images, train = _split(_decoded_once(spark, data_dir, f"{output_dir}/input"), "stem", "record")
+    checkpoints = Saves(spark, f"{output_dir}/checkpoints")
     steps = max(last_step, train.size // batch_size)
-    workers = workers or crew_size(train, steps, _FEWEST_TURNS * STEPS_PER_TURN)
-    crew, layout = Crew(workers, batch_size, seed=seed), Layout(hidden=hidden_units)
+    workers = workers or _workers_so_far(checkpoints) or default_workers(train, steps, _FEWEST_TURNS * STEPS_PER_TURN)
+    settings, layout = TurnSettings(workers, batch_size, seed=seed), Layout(hidden=hidden_units)
 
-    checkpoints = Saves(spark, f"{output_dir}/checkpoints")
     began = time.monotonic()
-    network = _train_with_checkpoints(checkpoints, layout, train, crew, rate, last_step)
+    network = _train_with_checkpoints(checkpoints, layout, train, settings, rate, last_step)
     elapsed = time.monotonic() - began
 
     scored = score_examples(images.where("split = 'validation'"), network)
@@ -155,9 +162,9 @@ def mlp_step_trace(
     """
     train = _all_labelled(spark, data_dir)
     workers = min(workers, max(1, train.size // FEWEST_ROWS_PER_HAND))
-    crew = Crew(workers, BATCH_SIZE, steps_per_turn, mode="stale", whole_epoch=False, seed=seed)
+    settings = TurnSettings(workers, BATCH_SIZE, steps_per_turn, mode="stale", whole_epoch=False, seed=seed)
     checkpoints = Saves(spark, f"{output_dir or fresh_folder(spark, 'mlp_step_trace')}/checkpoints")
-    _train_with_checkpoints(checkpoints, Layout(), train, crew, rate, last_step)
+    _train_with_checkpoints(checkpoints, Layout(), train, settings, rate, last_step)
 
     snapshots = (
         checkpoints.read("params", "step bigint, value float")
@@ -243,25 +250,30 @@ def mlp_settings_sweep(
     labelled = read_table(spark, data_dir, "digit_images").where(is_labelled_image())
     images, train = _split(_stage_examples(labelled), "image_id")
 
-    settings = list(itertools.product(hidden_units, rates))
+    grid = list(itertools.product(hidden_units, map(float, rates)))
     untrained = {hidden: random_network(spark, Layout(hidden=hidden), seed) for hidden in hidden_units}
-    networks = [untrained[hidden] for hidden, _ in settings]
-    workers = crew_size(train, max(last_step, train.size // BATCH_SIZE), _FEWEST_TURNS * _SWEEP_STEPS_PER_TURN)
-    crew = Crew(workers, steps_per_turn=_SWEEP_STEPS_PER_TURN, seed=seed)
-    for turn in train_in_turns(networks, [rate for _, rate in settings], train, crew, last_step):
+    networks = [untrained[hidden] for hidden, _ in grid]
+    workers = default_workers(train, max(last_step, train.size // BATCH_SIZE), _FEWEST_TURNS * _SWEEP_STEPS_PER_TURN)
+    settings = TurnSettings(workers, steps_per_turn=_SWEEP_STEPS_PER_TURN, seed=seed)
+    for turn in train_in_turns(networks, [rate for _, rate in grid], train, settings, last_step):
         networks = turn.networks
 
+    trained = dict(zip(grid, networks))
+    scored = _score_with_each(images.where("split = 'validation'"), trained)
+    return _keep_best(write_table(scored, f"{output_dir}/predictions"), trained, train.size, f"{output_dir}/best")
+
+
+def _score_with_each(images: DataFrame, networks: dict[tuple[int, float], Network]) -> DataFrame:
+    """One row per image and setting, in a single pass over the images."""
     each_setting = [
         F.struct(
             F.lit(hidden).alias("hidden_units"),
-            F.lit(float(rate)).alias("learning_rate"),
-            class_probabilities(spark, network, "features").alias("probs"),
+            F.lit(rate).alias("learning_rate"),
+            class_probabilities(images.sparkSession, network, "features").alias("probs"),
         )
-        for (hidden, rate), network in zip(settings, networks)
+        for (hidden, rate), network in networks.items()
     ]
-    scored = images.where("split = 'validation'").select("image_id", "label", F.inline(F.array(*each_setting)))
-    predictions = write_table(with_outcome(scored), f"{output_dir}/predictions")
-    return _keep_best(predictions, dict(zip(settings, networks)), train.size, f"{output_dir}/best")
+    return with_outcome(images.select("image_id", "label", F.inline(F.array(*each_setting))))
 
 
 def _keep_best(

@@ -88,6 +88,8 @@ def fit_generated_line(
     n_rows: int | None = None,
     workers: int = WORKERS,
     seed: int = 0,
+    weight: float = TABLE_LINE[0],
+    bias: float = TABLE_LINE[1],
 ) -> DataFrame:
     """Draw examples on a known line and recover it from a random start: an end-to-end test of a cluster.
 
@@ -98,7 +100,7 @@ def fit_generated_line(
     if n_rows is None:
         n_rows = read_table(spark, data_dir, "xy_examples").count()
     n_rows = max(n_rows, workers * BATCH_SIZE)
-    examples = affine_label(uniform_features(spark, n_rows, seed), TABLE_LINE)
+    examples = affine_label(uniform_features(spark, n_rows, seed), (weight, bias))
     numbered = examples.selectExpr("*", "row_id AS position", f"{n_rows}L AS size")
 
     batches = Batches.of(numbered, workers, BATCH_SIZE)
@@ -166,6 +168,19 @@ def linear_settings_sweep(
     return many_lines.sweep_settings(numbered, rates, batch_sizes, last_step)
 
 
+def linear_worker_sweep(
+    spark: SparkSession,
+    data_dir: str,
+    worker_counts: tuple[int, ...] = (2, 4, 8, 16),
+    rate: float = LINE_RATE,
+    batch_size: int = BATCH_SIZE,
+    turns: int = LARGE_STEPS,
+) -> DataFrame:
+    """Find how many asynchronous workers the shared line can bear before it has to be trained synchronously."""
+    numbered = number_examples(read_table(spark, data_dir, "xy_examples"))
+    return many_lines.sweep_workers(numbered, worker_counts, rate, batch_size, turns)
+
+
 def _attempt_leg(batches: Batches, folder: str, rate: float, last_step: int, legs: int) -> bool:
     """Train the next leg, knowing nothing but the checkpoint folder. False if the run was complete already."""
     spark = batches.rows.sparkSession

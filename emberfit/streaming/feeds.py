@@ -16,7 +16,7 @@ from emberfit.operators.validation import is_usable
 from emberfit.settings import BATCH_SIZE, FEED_LINE, LINE_RATE, ONLINE_STEPS, START_LINE
 from emberfit.sources.saves import Saves
 from emberfit.sources.text_logs import step_message, write_log
-from emberfit.streaming.runner import LiveTable, Pace, each_row_once, read_stream, run_stream
+from emberfit.streaming.runner import LiveTable, StreamOptions, each_row_once, read_stream, run_stream
 from emberfit.workspace import cached, concurrently, fresh_folder
 
 RUN_MODEL_SCHEMA = "run_id bigint, global_step bigint, weight double, bias double"
@@ -39,20 +39,20 @@ def random_feed(spark: SparkSession, batches_per_trigger: int, line: Line = FEED
     return affine_label(features, line)
 
 
-def complete_batches(feed: DataFrame, values: list[str], pace: Pace, batch_size: int = BATCH_SIZE) -> DataFrame:
+def complete_batches(feed: DataFrame, values: list[str], options: StreamOptions) -> DataFrame:
     """Emit each batch once, when its last slot arrives: ``run_id, batch_no`` and ``slots`` in slot order.
 
     Slots are gathered in a set, which absorbs repeats before the shuffle and cannot outgrow a batch. With
-    a ``lateness`` in the pace, the slots of a batch must share their ``drawn_at``.
+    a ``lateness`` in the options, the slots of a batch must share their ``drawn_at``.
     """
     keys = _BATCH
-    if pace.lateness:
-        feed, keys = feed.withWatermark("drawn_at", pace.lateness), [*_BATCH, "drawn_at"]
+    if options.lateness:
+        feed, keys = feed.withWatermark("drawn_at", options.lateness), [*_BATCH, "drawn_at"]
     return (
-        feed.where(F.col("slot").between(0, batch_size - 1))
+        feed.where(F.col("slot").between(0, BATCH_SIZE - 1))
         .groupBy(*keys)
         .agg(F.collect_set(F.struct("slot", *values)).alias("slots"))
-        .where(F.size("slots") == batch_size)
+        .where(F.size("slots") == BATCH_SIZE)
         # A late repeat emits its batch again. The struct key gives the removal of those a stage of its
         # own, as Spark cannot open a second state store in the task of an aggregation.
         .select(F.struct(*_BATCH).alias("batch"), F.sort_array("slots").alias("slots"))
@@ -67,19 +67,19 @@ def stream_examples(
     output_dir: str | None = None,
     weight: float = FEED_LINE[0],
     bias: float = FEED_LINE[1],
-    pace: Pace = Pace(),
+    options: StreamOptions = StreamOptions(),
 ) -> DataFrame:
     """Gather single features into batches, label them with a line and append each to ``batches`` once."""
     output_dir = output_dir or fresh_folder(spark, "stream_examples")
-    feed = read_stream(spark, data_dir, "feed_examples", pace).where(is_finite("x"))
-    labelled = complete_batches(feed, ["x", "arrived_at"], pace).select(
+    feed = read_stream(spark, data_dir, "feed_examples", options).where(is_finite("x"))
+    labelled = complete_batches(feed, ["x", "arrived_at"], options).select(
         *_BATCH,
         F.col("slots.x").alias("xs"),
         F.transform("slots.x", lambda x: on_line(x, weight, bias)).alias("ys"),
         F.array_max("slots.arrived_at").alias("completed_at"),
     )
     stored = Saves(spark, f"{output_dir}/batches", "load")
-    run_stream(labelled, lambda batches, number: stored.commit(number, rows=batches), output_dir, pace)
+    run_stream(labelled, lambda batches, number: stored.commit(number, rows=batches), output_dir, options)
     return stored.read("rows", labelled.schema)
 
 
@@ -101,7 +101,9 @@ def revise_runs(steps: DataFrame, arrived: DataFrame, rate: float, last_step: in
     return descend(chosen, ["run_id"], "global_step", last_step + 1, rate).where("is_new").drop("is_new")
 
 
-def train_runs_online(feed: DataFrame, output_dir: str, rate: float, last_step: int, pace: Pace) -> DataFrame:
+def train_runs_online(
+    feed: DataFrame, output_dir: str, rate: float, last_step: int, options: StreamOptions
+) -> DataFrame:
     """``fit_linear_stream`` on any stream of ``run_id, batch_no, slot, x, y, drawn_at``."""
     spark = feed.sparkSession
     step_key = ["run_id", "global_step"]
@@ -126,7 +128,7 @@ def train_runs_online(feed: DataFrame, output_dir: str, rate: float, last_step:
             # Last, since a repeated micro-batch works everything out again from the steps before it.
             steps.upsert(revised, number)
 
-    run_stream(complete_batches(feed.where(is_usable()), ["x", "y"], pace), learn, output_dir, pace)
+    run_stream(complete_batches(feed.where(is_usable()), ["x", "y"], options), learn, output_dir, options)
     return steps.read().select(*step_key, "batch_no", *_RESULTS)
 
 
@@ -136,15 +138,15 @@ def fit_linear_stream(
     output_dir: str | None = None,
     rate: float = LINE_RATE,
     last_step: int = ONLINE_STEPS,
-    pace: Pace = Pace(),
+    options: StreamOptions = StreamOptions(),
 ) -> DataFrame:
     """Let every run learn its own line from its complete batches, in their order, up to a step limit.
 
     Keeps ``steps``, each run's current line in ``models``, and a text ``log`` with a line for every step
     made. A step that a late batch changes is logged again.
     """
-    feed = read_stream(spark, data_dir, "feed_examples", pace)
-    return train_runs_online(feed, output_dir or fresh_folder(spark, "fit_linear_stream"), rate, last_step, pace)
+    feed = read_stream(spark, data_dir, "feed_examples", options)
+    return train_runs_online(feed, output_dir or fresh_folder(spark, "fit_linear_stream"), rate, last_step, options)
 
 
 def revise_minutes(steps: DataFrame, arrived: DataFrame, rate: float, start: Line = START_LINE) -> DataFrame | None:
@@ -165,7 +167,7 @@ def stream_shared_line(
     data_dir: str,
     output_dir: str | None = None,
     rate: float = LINE_RATE,
-    pace: Pace = Pace(),
+    options: StreamOptions = StreamOptions(),
 ) -> DataFrame:
     """Learn one line from all feeds, with a step for every minute that has examples and no step limit.
 
@@ -189,8 +191,8 @@ def stream_shared_line(
                 model.commit(number, line=line)
                 steps.upsert(revised, number)
 
-    feed = read_stream(spark, data_dir, "feed_examples", pace).where(is_usable()).drop("worker", "arrived_at")
-    run_stream(each_row_once(feed, [*_BATCH, "slot"], "drawn_at", pace), learn, output_dir, pace)
+    feed = read_stream(spark, data_dir, "feed_examples", options).where(is_usable()).drop("worker", "arrived_at")
+    run_stream(each_row_once(feed, [*_BATCH, "slot"], "drawn_at", options), learn, output_dir, options)
     return steps.read().selectExpr(
         "timestamp_seconds(minute * 60) AS minute_start", "global_step", "n_rows", *_RESULTS
     )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from emberfit.functions.numeric import is_finite
 from emberfit.operators.history import RECORD_KEY
-from emberfit.streaming.runner import LiveTable, Pace, each_row_once, read_stream, run_stream
+from emberfit.streaming.runner import LiveTable, StreamOptions, each_row_once, read_stream, run_stream
 from emberfit.workspace import fresh_folder
 
 
@@ -43,22 +43,22 @@ def loss_windows(records: DataFrame, length: str, slide: str) -> DataFrame:
     return windows.selectExpr("run_id", "window.start AS window_start", "n_records", "n_not_finite", "mean_loss")
 
 
-def _records(spark: SparkSession, data_dir: str, pace: Pace) -> DataFrame:
-    return each_row_once(read_stream(spark, data_dir, "step_trace", pace), RECORD_KEY, "ts", pace)
+def _records(spark: SparkSession, data_dir: str, options: StreamOptions) -> DataFrame:
+    return each_row_once(read_stream(spark, data_dir, "step_trace", options), RECORD_KEY, "ts", options)
 
 
-def _keep_live(summary: DataFrame, keys: list[str], output_dir: str, name: str, pace: Pace) -> DataFrame:
+def _keep_live(summary: DataFrame, keys: list[str], output_dir: str, name: str, options: StreamOptions) -> DataFrame:
     table = LiveTable(summary.sparkSession, f"{output_dir}/{name}", summary.schema.toDDL(), keys)
-    run_stream(summary, table.upsert, output_dir, pace)
+    run_stream(summary, table.upsert, output_dir, options)
     return table.read()
 
 
 def stream_run_progress(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, options: StreamOptions = StreamOptions()
 ) -> DataFrame:
     """Keep the table ``runs`` with every run's newest step, loss and line, upserting the runs that change."""
     output_dir = output_dir or fresh_folder(spark, "stream_run_progress")
-    return _keep_live(run_progress(_records(spark, data_dir, pace)), ["run_id"], output_dir, "runs", pace)
+    return _keep_live(run_progress(_records(spark, data_dir, options)), ["run_id"], output_dir, "runs", options)
 
 
 def stream_loss_windows(
@@ -67,9 +67,9 @@ def stream_loss_windows(
     output_dir: str | None = None,
     length: str = "5 minutes",
     slide: str = "1 minute",
-    pace: Pace = Pace(),
+    options: StreamOptions = StreamOptions(),
 ) -> DataFrame:
     """Keep the table ``windows`` with each run's throughput and mean loss, open windows included."""
     output_dir = output_dir or fresh_folder(spark, "stream_loss_windows")
-    windows = loss_windows(_records(spark, data_dir, pace), length, slide)
-    return _keep_live(windows, ["run_id", "window_start"], output_dir, "windows", pace)
+    windows = loss_windows(_records(spark, data_dir, options), length, slide)
+    return _keep_live(windows, ["run_id", "window_start"], output_dir, "windows", options)

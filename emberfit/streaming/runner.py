@@ -32,7 +32,7 @@ _MAX_FILE_AGE = "36500d"
 
 
 @dataclass(frozen=True)
-class Pace:
+class StreamOptions:
     """How a stream takes its input.
 
     Without an ``interval``, such as '1 minute', a job works through what has arrived and returns; with one
@@ -48,23 +48,23 @@ class Pace:
     lateness: str | None = None
 
     def reader(self, spark: SparkSession) -> DataStreamReader:
-        """A file stream reader that keeps to this pace."""
+        """A file stream reader that follows these settings."""
         reader = spark.readStream.option("maxFileAge", _MAX_FILE_AGE)
         if self.files_per_batch:
             return reader.option("maxFilesPerTrigger", self.files_per_batch)
         return reader.option("maxBytesPerTrigger", self.bytes_per_batch)
 
 
-def read_stream(spark: SparkSession, data_dir: str, name: str, pace: Pace) -> DataFrame:
+def read_stream(spark: SparkSession, data_dir: str, name: str, options: StreamOptions) -> DataFrame:
     """Follow a table, with its declared schema."""
     path = table_path(data_dir, name)
     if files.is_file(spark, path):
         # A stream's source must be a folder or a pattern, so a single file is named by a pattern.
         path = table_path(data_dir, f"{{{name}}}")
-    return pace.reader(spark).schema(SCHEMAS[name]).parquet(path)
+    return options.reader(spark).schema(SCHEMAS[name]).parquet(path)
 
 
-def each_row_once(stream: DataFrame, keys: Sequence[str], event_time: str, pace: Pace) -> DataFrame:
+def each_row_once(stream: DataFrame, keys: Sequence[str], event_time: str, options: StreamOptions) -> DataFrame:
     """Let only the first row with each key through.
 
     Unlike its batch form, a stream's ``dropDuplicates`` shuffles every copy. Thinning each Arrow batch
@@ -79,8 +79,8 @@ def each_row_once(stream: DataFrame, keys: Sequence[str], event_time: str, pace:
             yield batch.take(firsts["row_min"].to_numpy())
 
     thinned = stream.mapInArrow(thin, stream.schema)
-    if pace.lateness:
-        return thinned.withWatermark(event_time, pace.lateness).dropDuplicatesWithinWatermark(keys)
+    if options.lateness:
+        return thinned.withWatermark(event_time, options.lateness).dropDuplicatesWithinWatermark(keys)
     return thinned.dropDuplicates(keys)
 
 
@@ -96,7 +96,7 @@ def _default_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator
             spark.conf.unset(key)
 
 
-def run_stream(stream: DataFrame, store: Callable[[DataFrame, int], None], folder: str, pace: Pace) -> None:
+def run_stream(stream: DataFrame, store: Callable[[DataFrame, int], None], folder: str, options: StreamOptions) -> None:
     """Hand the new or changed rows of every micro-batch, and its number, to ``store``.
 
     After a failure Spark repeats the last micro-batch under the same number, so ``store`` should commit
@@ -111,7 +111,7 @@ def run_stream(stream: DataFrame, store: Callable[[DataFrame, int], None], folde
     writer = (
         stream.writeStream.outputMode("update")
         .option("checkpointLocation", f"{folder}/state")
-        .trigger(**{"processingTime": pace.interval} if pace.interval else {"availableNow": True})
+        .trigger(**{"processingTime": options.interval} if options.interval else {"availableNow": True})
         .foreachBatch(store_settled)
     )
     spark = stream.sparkSession

@@ -14,7 +14,7 @@ from emberfit.network import Layout
 from emberfit.operators.dealing import TrainingSet
 from emberfit.operators.evaluation import classify, score_examples
 from emberfit.operators.generation import random_network
-from emberfit.operators.local_steps import Crew, crew_size, learn_once
+from emberfit.operators.local_steps import TurnSettings, default_workers, learn_once
 from emberfit.operators.scoring import packed_pixels
 from emberfit.operators.validation import image_verdict, is_labelled_image
 from emberfit.settings import BATCH_SIZE, CLASSIFIER_RATE
@@ -22,7 +22,7 @@ from emberfit.sources import idx
 from emberfit.sources.models import network_table, read_snapshots, restore_network
 from emberfit.sources.saves import KeyedTable, Saves
 from emberfit.sources.tables import literal_table
-from emberfit.streaming.runner import Pace, each_row_once, read_stream, run_stream
+from emberfit.streaming.runner import StreamOptions, each_row_once, read_stream, run_stream
 from emberfit.workspace import concurrently, fresh_folder
 
 _HALF_SCHEMA = "file_path string, role string, n_records bigint, modified_us bigint, data binary"
@@ -45,24 +45,22 @@ _SMALLEST_ONLINE_BATCH = 32
 
 def _meet_partner(key: tuple, arrivals: Iterator[pd.DataFrame], waiting: GroupState) -> Iterator[pd.DataFrame]:
     """Pair one block of one stem, keeping the half that came first until the other one lands."""
-    results = []
-    halves = [dict(zip(_HALF_FIELDS, waiting.get))] if waiting.exists else []
-    for frame in arrivals:
-        for half in frame.to_dict("records"):
-            if half["problem"]:
-                results.append({"file_path": half["file_path"], "status": half["problem"]})
-            else:
-                halves.append(half)
+    arrived = [row for frame in arrivals for row in frame.to_dict("records")]
+    results = [{"file_path": row["file_path"], "status": row["problem"]} for row in arrived if row["problem"]]
+    earlier = [dict(zip(_HALF_FIELDS, waiting.get))] if waiting.exists else []
+    halves = {half["role"]: half for half in earlier + arrived if not half.get("problem")}
 
     if len(halves) == 1:
-        waiting.update(tuple(halves[0][field] for field in _HALF_FIELDS))
+        (half,) = halves.values()
+        waiting.update(tuple(half[field] for field in _HALF_FIELDS))
     elif halves:
         waiting.remove()
-        if halves[0]["n_records"] == halves[1]["n_records"]:
-            pair = {"stem": key[0], "block": key[1], "ready_us": max(half["modified_us"] for half in halves)}
-            results.append(pair | {half["role"]: half["data"] for half in halves})
-        elif key[1] == 0:
-            results += [{"file_path": half["file_path"], "status": "count_mismatch"} for half in halves]
+        (stem, block), images, labels = key, halves["images"], halves["labels"]
+        if images["n_records"] == labels["n_records"]:
+            pair = {"stem": stem, "block": block, "images": images["data"], "labels": labels["data"]}
+            results.append(pair | {"ready_us": max(images["modified_us"], labels["modified_us"])})
+        elif block == 0:
+            results += [{"file_path": half["file_path"], "status": "count_mismatch"} for half in (images, labels)]
     rows = [[result.get(field) for field in _PAIRING_FIELDS] for result in results]
     yield pd.DataFrame(rows, columns=_PAIRING_FIELDS, dtype=object)
 
@@ -87,15 +85,15 @@ def pair_as_they_land(idx_files: DataFrame) -> DataFrame:
     )
 
 
-def _follow_idx_files(spark: SparkSession, data_dir: str, pace: Pace) -> DataFrame:
+def _follow_idx_files(spark: SparkSession, data_dir: str, options: StreamOptions) -> DataFrame:
     if idx.has_file_table(spark, data_dir):
-        return read_stream(spark, data_dir, "idx_files", pace)
-    raw = pace.reader(spark).load(data_dir, "binaryFile", idx.BINARY_FILE_SCHEMA, recursiveFileLookup=True)
+        return read_stream(spark, data_dir, "idx_files", options)
+    raw = options.reader(spark).load(data_dir, "binaryFile", idx.BINARY_FILE_SCHEMA, recursiveFileLookup=True)
     return idx.as_idx_files(raw, data_dir)
 
 
 def stream_idx_ingest(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, options: StreamOptions = StreamOptions()
 ) -> DataFrame:
     """Append the labelled images of each file pair to ``ingested`` once both files have landed.
 
@@ -115,7 +113,7 @@ def stream_idx_ingest(
             quarantine=outcomes.where("status IS NOT NULL").select("file_path", "status"),
         )
 
-    run_stream(pair_as_they_land(_follow_idx_files(spark, data_dir, pace)), ingest, output_dir, pace)
+    run_stream(pair_as_they_land(_follow_idx_files(spark, data_dir, options)), ingest, output_dir, options)
     return (
         ingested.read("images", _INGESTED_SCHEMA)
         .groupBy("stem", "label")
@@ -147,7 +145,11 @@ def daily_tallies(predictions: DataFrame) -> DataFrame:
 
 
 def stream_score_digits(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None, pace: Pace = Pace()
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model_dir: str | None = None,
+    options: StreamOptions = StreamOptions(),
 ) -> DataFrame:
     """Classify scans as they arrive with the stored classifier, and keep the ``daily`` tallies.
 
@@ -166,16 +168,16 @@ def stream_score_digits(
             partial(daily.upsert, daily_tallies(predictions), number),
         )
 
-    images = read_stream(spark, data_dir, "digit_images", pace)
+    images = read_stream(spark, data_dir, "digit_images", options)
     classified = classify(images, read_snapshots(spark, data_dir, model_dir).network())
     slim = classified.withColumn("pixels", F.expr("if(probs IS NULL, pixels, NULL)"))
-    run_stream(each_row_once(slim, ["image_id"], "scanned_at", pace), record, output_dir, pace)
+    run_stream(each_row_once(slim, ["image_id"], "scanned_at", options), record, output_dir, options)
     return daily.read()
 
 
-def _online_crew(train: TrainingSet, seed: int) -> Crew:
+def _online_settings(train: TrainingSet, seed: int) -> TurnSettings:
     batch_size = min(BATCH_SIZE, max(_SMALLEST_ONLINE_BATCH, train.size // _FEWEST_ONLINE_STEPS))
-    return Crew(crew_size(train, train.size // batch_size, _FEWEST_ONLINE_STEPS), batch_size, seed=seed)
+    return TurnSettings(default_workers(train, train.size // batch_size, _FEWEST_ONLINE_STEPS), batch_size, seed=seed)
 
 
 def fit_mlp_stream(
@@ -185,7 +187,7 @@ def fit_mlp_stream(
     hold_out_every: int = 13,
     rate: float = CLASSIFIER_RATE,
     seed: int = 0,
-    pace: Pace = Pace(),
+    options: StreamOptions = StreamOptions(),
 ) -> DataFrame:
     """Train the classifier on each labelled scan once, as it arrives, and score the held-out scans with it.
 
@@ -204,7 +206,7 @@ def fit_mlp_stream(
             return
         examples = images.where(~held_out)
         train = TrainingSet(examples, ["image_id"], examples.count())
-        network = learn_once(network, rate, train, _online_crew(train, seed))
+        network = learn_once(network, rate, train, _online_settings(train, seed))
         n_trained += train.size
         checkpoints.commit(
             number,
@@ -213,8 +215,8 @@ def fit_mlp_stream(
             held_out=images.where(held_out),
         )
 
-    labelled = read_stream(spark, data_dir, "digit_images", pace).where(is_labelled_image())
+    labelled = read_stream(spark, data_dir, "digit_images", options).where(is_labelled_image())
     packed = labelled.select("image_id", "label", "scanned_at", packed_pixels("pixels").alias("features"))
-    run_stream(each_row_once(packed, ["image_id"], "scanned_at", pace), learn, output_dir, pace)
+    run_stream(each_row_once(packed, ["image_id"], "scanned_at", options), learn, output_dir, options)
     scored = score_examples(checkpoints.read("held_out", packed.schema), network)
     return scored.select("image_id", "label", "probs", F.lit(n_trained).cast("bigint").alias("n_trained"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from emberfit.network import Layout, Network, adam_update, loss_and_gradient
 from emberfit.operators import dealing
 from emberfit.operators.dealing import Deal, TrainingSet
-from emberfit.operators.local_steps import Crew, learn_once, train_in_turns
+from emberfit.operators.local_steps import TurnSettings, learn_once, train_in_turns
 from emberfit.operators.lockstep import train_in_lockstep
 from emberfit.plans import classifier_scoring, classifier_training
 from emberfit.sources.models import ShapeMismatch, restore_network
@@ -82,9 +82,9 @@ def test_gradients_of_many_workers_add_up_through_a_tree(marked_examples, small_
 
 
 def test_turns_use_every_example_even_past_the_limit(marked_examples, small_network):
-    crew = Crew(workers=3, batch_size=5, steps_per_turn=6)
+    settings = TurnSettings(workers=3, batch_size=5, steps_per_turn=6)
     steps = []
-    for turn in train_in_turns([small_network], [0.001], marked_examples, crew, last_step=10):
+    for turn in train_in_turns([small_network], [0.001], marked_examples, settings, last_step=10):
         steps += rows_of(turn.trace.select("global_step", "worker", "local_step"))
     assert inputs_seen(turn.networks[0]) == N_MARKED
     assert sorted(steps) == [(n + 1, n % 3, n // 3 + 1) for n in range(turn.networks[0].step)]
@@ -92,8 +92,8 @@ def test_turns_use_every_example_even_past_the_limit(marked_examples, small_netw
 
 def test_turns_do_not_depend_on_partitioning_or_on_other_networks(marked_examples, small_network):
     def trained(examples, rates: list[float]) -> Network:
-        crew = Crew(workers=2, batch_size=40, steps_per_turn=5, seed=3)
-        *_, last = train_in_turns([small_network] * len(rates), rates, examples, crew, last_step=15)
+        settings = TurnSettings(workers=2, batch_size=40, steps_per_turn=5, seed=3)
+        *_, last = train_in_turns([small_network] * len(rates), rates, examples, settings, last_step=15)
         return last.networks[-1]
 
     rearranged = replace(marked_examples, rows=marked_examples.rows.repartition(5))
@@ -104,7 +104,7 @@ def test_turns_do_not_depend_on_partitioning_or_on_other_networks(marked_example
 
 def test_losing_the_cached_hands_between_turns_changes_nothing(spark, marked_examples, small_network):
     def turns():
-        return train_in_turns([small_network], [0.01], marked_examples, Crew(2, 40, 5), last_step=30)
+        return train_in_turns([small_network], [0.01], marked_examples, TurnSettings(2, 40, 5), last_step=30)
 
     *_, undisturbed = turns()
     for disturbed in turns():
@@ -114,8 +114,8 @@ def test_losing_the_cached_hands_between_turns_changes_nothing(spark, marked_exa
 
 @pytest.mark.parametrize("mode, pulls", [("average", (1, 1)), ("stale", (2, 1))])
 def test_learning_once_combines_the_workers_own_runs(marked_examples, small_network, mode, pulls):
-    crew = Crew(workers=2, batch_size=50, mode=mode)
-    with crew.deal(marked_examples) as deal:
+    settings = TurnSettings(workers=2, batch_size=50, mode=mode)
+    with settings.deal(marked_examples) as deal:
         lot = rows_of(deal.lot(0).select("worker", "features", "label"))
     change, n_steps = 0, 0
     for worker, pull in enumerate(pulls):
@@ -125,12 +125,12 @@ def test_learning_once_combines_the_workers_own_runs(marked_examples, small_netw
         change += (state - small_network.state) * t * [[pull], [1], [1]]
         n_steps += t
 
-    trained = learn_once(small_network, 0.01, marked_examples, crew)
+    trained = learn_once(small_network, 0.01, marked_examples, settings)
     assert trained.step == n_steps
     np.testing.assert_allclose(trained.state, small_network.state + change / n_steps, atol=1e-4)
 
 
-def test_classifier_from_files_learns_and_survives_a_crash(spark, sample_dir, tmp_path):
+def test_classifier_from_files_learns_and_survives_a_crash(spark, sample_dir, tmp_path, monkeypatch):
     _, records = by_hand.read_idx_files(sample_dir)
     labelled = sorted((stem, record, label) for stem, record, label, _ in records if label < 10)
     straight, crashed = str(tmp_path / "straight"), str(tmp_path / "crashed")
@@ -149,7 +149,8 @@ def test_classifier_from_files_learns_and_survives_a_crash(spark, sample_dir, tm
     with crash_before_commit("checkpoints/step=6000/"), pytest.raises(Crash):
         classifier_training.fit_mlp(spark, sample_dir, crashed, workers=8)
     assert Saves(spark, f"{crashed}/checkpoints").latest == 4000
-    assert_same_rows(classifier_training.fit_mlp(spark, sample_dir, crashed, workers=8), result)
+    monkeypatch.setattr(classifier_training, "default_workers", lambda *sizes: 3)
+    assert_same_rows(classifier_training.fit_mlp(spark, sample_dir, crashed), result)
     with pytest.raises(ShapeMismatch):
         classifier_training.fit_mlp(spark, sample_dir, crashed, hidden_units=50)
 

@@ -33,6 +33,12 @@ def stale_steps(shards: dict[int, list[np.ndarray]], last_step: int) -> list[tup
     return steps
 
 
+def synchronous_steps(shards: dict[int, list[np.ndarray]], last_step: int) -> list[tuple]:
+    turns = range(last_step if shards else 0)
+    together = (np.vstack([batches[turn % len(batches)] for batches in shards.values()]) for turn in turns)
+    return [(step, *numbers) for step, numbers in enumerate(by_hand.descend(together), 1)]
+
+
 def line_folder(tmp_path, n_rows: int) -> str:
     rows = [(n * 3, 1, n % 17 / 17, n % 5 / 5) for n in range(n_rows)]
     return made_up.write_folder(tmp_path / "data", xy_examples=rows)
@@ -93,10 +99,8 @@ def test_generated_line_is_recovered(spark, empty_dir, output_dir, n_rows, held)
 
 
 def test_synchronous_training(spark, data_dir, output_dir):
-    shards = shard_batches(data_dir, 16).values()
-    together = (np.vstack([batches[k % len(batches)] for batches in shards]) for k in range(2000 if shards else 0))
-    expected = [(step, *numbers) for step, numbers in enumerate(by_hand.descend(together), 1)]
-    assert_same_rows(line_training.fit_linear_sync(spark, data_dir, output_dir), expected)
+    shards = shard_batches(data_dir, 16)
+    assert_same_rows(line_training.fit_linear_sync(spark, data_dir, output_dir), synchronous_steps(shards, 2000))
     assert Saves(spark, f"{output_dir}/model").latest == (2000 if shards else None)
 
 
@@ -152,6 +156,23 @@ def test_settings_sweep(spark, data_dir):
     assert_same_rows(line_training.linear_settings_sweep(spark, data_dir), swept_settings(data_dir))
 
 
+@pytest.mark.filterwarnings("ignore::RuntimeWarning")
+def test_worker_sweep(spark, data_dir):
+    expected = []
+    for workers in (2, 4, 8, 16):
+        if not (shards := shard_batches(data_dir, workers)):
+            continue
+        points = np.vstack([batch for batches in shards.values() for batch in batches])
+        runs = {"stale": stale_steps(shards, 2000 * len(shards)), "sync": synchronous_steps(shards, 2000)}
+        for mode, steps in runs.items():
+            line = steps[-1][-2:]
+            if np.abs([step[-2:] for step in steps]).max() <= 1e12:
+                expected.append((workers, mode, False, *line, by_hand.line_loss(line, points)[0]))
+            else:
+                expected.append((workers, mode, True, None, None, None))
+    assert_same_rows(line_training.linear_worker_sweep(spark, data_dir), expected)
+
+
 def test_private_line_per_shard(spark, data_dir):
     expected = []
     for shard, points in by_hand.shards_of(by_hand.usable_points(data_dir), 7).items():

@@ -12,7 +12,7 @@ from pyspark.errors import StreamingQueryException
 from emberfit.operators.generation import affine_label, uniform_features
 from emberfit.sources.saves import Saves
 from emberfit.streaming import feeds, progress, results_sql, scans
-from emberfit.streaming.runner import LiveTable, Pace
+from emberfit.streaming.runner import LiveTable, StreamOptions
 from tests import by_hand, made_up
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of, sql_rows, text_lines
 from tests.crashes import crash_before_commit
@@ -42,7 +42,7 @@ def follow(request, spark, tmp_path, output_dir):
         land(pieces[1], folder, "second")
         land(pq.read_table(Path(whole_dir, "classifier_params.parquet")), folder.parent, "classifier_params")
         with crash_before_commit(f"{crash_at}/load=1/"), pytest.raises(StreamingQueryException, match="made-up"):
-            job(spark, str(folder.parent), output_dir, pace=Pace(files_per_batch=1))
+            job(spark, str(folder.parent), output_dir, options=StreamOptions(files_per_batch=1))
         land(pieces[2], folder, "third")
         land(pieces[0] if table != "idx_files" else rows.slice(0, 0), folder, "delivered again")
         return job(spark, str(folder.parent), output_dir), whole_dir
@@ -98,7 +98,7 @@ def test_every_run_learns_its_own_line(spark, follow, output_dir):
 def test_a_random_feed_trains_like_the_same_draws_in_a_table(spark, output_dir):
     points = np.array(sorted(rows_of(affine_label(uniform_features(spark, 700, seed=0), (0.1, 0.3)))))[:, 1:]
     for _ in range(2):
-        result = feeds.train_runs_online(feeds.random_feed(spark, 4), output_dir, 0.1, 7, Pace())
+        result = feeds.train_runs_online(feeds.random_feed(spark, 4), output_dir, 0.1, 7, StreamOptions())
     steps = by_hand.descend(by_hand.batches_of(points))
     assert_same_rows(result, [(0, place + 1, place, *step) for place, step in enumerate(steps)])
 
@@ -155,7 +155,7 @@ def test_a_late_minute_pushes_into_the_shared_line(spark, tmp_path):
 
 @pytest.mark.parametrize("job", [feeds.stream_examples, feeds.stream_shared_line], ids=lambda job: job.__name__)
 def test_a_lateness_drops_only_what_is_later_than_that(spark, tmp_path, job):
-    result = run_on_arrivals(spark, job, tmp_path, [[0, 9], [0, 1, 8, 9]], pace=Pace(lateness="3 hours"))
+    result = run_on_arrivals(spark, job, tmp_path, [[0, 9], [0, 1, 8, 9]], options=StreamOptions(lateness="3 hours"))
     assert result.count() == len([0, 8, 9])
 
 
