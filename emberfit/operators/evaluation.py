@@ -74,6 +74,8 @@ def worst_mistakes(scores: DataFrame, per_label: int) -> DataFrame:
 
 def over_snapshots(snapshots: Snapshots, report: Callable[[list[Network]], DataFrame]) -> DataFrame:
     """Run a report on all snapshots, several at a time, and put the results together."""
+    if not snapshots.steps:
+        return report([snapshots.network()]).limit(0)
     parts = []
     for first in range(0, len(snapshots.steps), SNAPSHOTS_PER_PASS):
         loads = [partial(snapshots.network, step) for step in snapshots.steps[first : first + SNAPSHOTS_PER_PASS]]

@@ -158,7 +158,8 @@ def mlp_step_trace(
 
     Returns every step's worker, ``staleness`` and batch ``loss``. A worker pushes and fetches after
     ``steps_per_turn`` of its steps. The shared parameters are then saved in ``checkpoints``, and that step
-    shows their Euclidean length as ``snapshot_norm``.
+    shows their Euclidean length as ``snapshot_norm``. Batches are drawn from all labelled images, and the
+    curve has exactly ``last_step`` steps even if that is less than one epoch.
     """
     train = _all_labelled(spark, data_dir)
     workers = min(workers, max(1, train.size // FEWEST_ROWS_PER_HAND))

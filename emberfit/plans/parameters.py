@@ -18,7 +18,7 @@ from emberfit.workspace import concurrently, fresh_folder, materialize
 
 def _latest_params(spark: SparkSession, data_dir: str) -> tuple[int, DataFrame]:
     snapshots = read_snapshots(spark, data_dir)
-    return snapshots.steps[-1], snapshots.entries(snapshots.steps[-1])
+    return snapshots.latest, snapshots.entries(snapshots.latest)
 
 
 def _checkpointed(params: DataFrame, folder: str, step: int) -> DataFrame:
@@ -37,7 +37,7 @@ def save_model(spark: SparkSession, data_dir: str, output_dir: str | None = None
     """Keep every classifier snapshot in the folder ``checkpoints``, and restore the latest complete one."""
     folder = f"{output_dir or fresh_folder(spark, 'save_model')}/checkpoints"
     snapshots, checkpoints = read_snapshots(spark, data_dir), Saves(spark, folder)
-    for step in snapshots.steps:
+    for step in snapshots.steps or [0]:
         checkpoints.commit(step, params=snapshots.entries(step).select(*ADDRESS, "step", *STATE))
     return Saves(spark, folder).read_latest("params")
 

@@ -1,5 +1,6 @@
 """Networks as parameter tables ``name, i, j, step, value, m, v``, and as checkpoints."""
 
+import warnings
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -76,19 +77,24 @@ class Snapshots:
 
     @cached_property
     def steps(self) -> list[int]:
-        """The steps, ascending. A table without any is an error."""
+        """The steps, ascending."""
         steps = sorted(self.params.agg(F.collect_set("step")).first()[0])
         if not steps:
-            raise ValueError("the parameter table is empty")
+            warnings.warn("the parameter table is empty, so every parameter counts as 0", stacklevel=2)
         return steps
 
+    @property
+    def latest(self) -> int:
+        """The highest step, or 0 for an empty table."""
+        return max(self.steps, default=0)
+
     def entries(self, step: int) -> DataFrame:
         """The rows of one step."""
         return self.params.where(F.col("step") == step)
 
     def network(self, step: int | None = None) -> Network:
         """The network at one step, by default the highest."""
-        step = self.steps[-1] if step is None else step
+        step = self.latest if step is None else step
         return _collect_network(self.entries(step), self.layout, step)
 
 

@@ -11,7 +11,7 @@ from emberfit.network import Layout, Network, adam_update, loss_and_gradient
 from emberfit.operators import evaluation, optimizer, scoring
 from emberfit.plans import classifier_scoring, classifier_scoring_sql, parameters
 from emberfit.sources.saves import Saves
-from tests import by_hand
+from tests import by_hand, made_up
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of, sql_rows
 
 HID_W, HID_B, SM_W, SM_B = [[1, -1], [0.5, 2]], [0, 0.5], [[1, -1], [0, 1]], [0, 0]
@@ -151,6 +151,15 @@ def test_sample_takes_a_tenth_of_each_class_and_estimates_the_loss(spark, data_d
     assert abs(estimate - sum(loss for *_, loss in everything.values())) <= 6 * variance**0.5
 
 
+def test_an_empty_parameter_table_is_a_network_of_zeros_without_snapshots(spark, tmp_path):
+    data_dir = made_up.write_folder(tmp_path, **made_up.awkward_tables() | {"classifier_params": []})
+    with pytest.warns(UserWarning, match="parameter table is empty"):
+        predictions = classifier_scoring.mlp_predict(spark, data_dir).where("probs IS NOT NULL")
+        assert_same_rows(predictions.drop("image_id").distinct(), [([0.1] * 10, 0)])
+        for job in (classifier_scoring.validation_curve, parameters.save_model, parameters.replay_gradients):
+            assert job(spark, data_dir).isEmpty()
+
+
 def test_a_network_too_large_to_broadcast_is_refused():
     with pytest.raises(ValueError, match="too many to broadcast"):
         Layout(hidden=20_000)
