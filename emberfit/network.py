@@ -69,9 +69,9 @@ class Network:
     def values(self) -> np.ndarray:
         return self.state[0]
 
-    def in_floats(self) -> "Network":
-        """The same network in single precision, which trains about twice as fast."""
-        return Network(self.layout, self.state.astype(np.float32), self.step)
+    def cast(self, dtype: np.dtype) -> "Network":
+        """The same network in another precision. Floats train about twice as fast as doubles."""
+        return Network(self.layout, self.state.astype(dtype), self.step)
 
 
 def feature_matrix(features: pa.Array, width: int, dtype: np.dtype) -> np.ndarray:

@@ -22,12 +22,13 @@ from emberfit.settings import BATCH_SIZE, WORKERS, require_positive
 from emberfit.workspace import broadcast, materialize
 
 TRACE_SCHEMA = (
-    "model int, global_step bigint, worker int, local_step bigint, staleness bigint, "
-    "ts timestamp, loss double"
+    "model int, global_step bigint, worker int, local_step bigint, staleness bigint, ts timestamp, loss double"
 )
 _RESULT_SCHEMA = "worker int, vector binary, records array<array<struct<ended_us: bigint, loss: double>>>"
 
-STEPS_PER_TURN = 250
+# Copies take several turns to agree. Beyond that, long turns save exchanges, up to hands of about 50,000 images.
+FEWEST_TURNS = 5
+LONGEST_TURN = 500
 
 # With this many examples per worker, a random deal leaves none of them empty-handed.
 FEWEST_ROWS_PER_HAND = 50
@@ -51,7 +52,7 @@ class TurnSettings:
 
     workers: int = WORKERS
     batch_size: int = BATCH_SIZE
-    steps_per_turn: int = STEPS_PER_TURN
+    steps_per_turn: int = LONGEST_TURN
     mode: str = "average"
     whole_epoch: bool = True
     seed: int = 0
@@ -85,13 +86,17 @@ class Turn:
 def default_workers(train: TrainingSet, steps: int, fewest_steps: int) -> int:
     """As many workers as the cluster has cores, if each then gets enough examples and ``fewest_steps`` steps.
 
-    Averaged copies advance about as far as one of them does, and take several turns to agree, so cutting a
-    short run finely stunts it.
+    Averaged copies advance about as far as one of them does, so cutting a short run finely stunts it.
     """
     cores = train.rows.sparkSession.sparkContext.defaultParallelism
     return max(1, min(cores, steps // fewest_steps, train.size // FEWEST_ROWS_PER_HAND))
 
 
+def turn_length(steps: int, workers: int) -> int:
+    """How many steps a worker should make per turn, in a run of ``steps`` over all workers."""
+    return min(LONGEST_TURN, max(1, -(-steps // (workers * FEWEST_TURNS))))
+
+
 def _make_steps(
     layout: Layout, state: np.ndarray, rate: float, hand: pa.Table, batches: Sequence[np.ndarray], done: int
 ) -> list[dict]:

@@ -3,9 +3,11 @@
 import itertools
 import logging
 import time
+from collections.abc import Iterable
 from contextlib import closing
 from functools import partial
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,16 +16,17 @@ from emberfit.functions.vectors import is_class
 from emberfit.network import Layout, Network
 from emberfit.operators import lockstep
 from emberfit.operators.batching import Holdout
-from emberfit.operators.dealing import TrainingSet
+from emberfit.operators.dealing import Deal, TrainingSet
 from emberfit.operators.evaluation import score_examples, with_outcome
 from emberfit.operators.generation import random_network
 from emberfit.operators.local_steps import (
     FEWEST_ROWS_PER_HAND,
-    STEPS_PER_TURN,
+    LONGEST_TURN,
     TRACE_SCHEMA,
     TurnSettings,
     default_workers,
     train_in_turns,
+    turn_length,
 )
 from emberfit.operators.scoring import class_probabilities, packed_pixels
 from emberfit.operators.validation import OK, clean_or_quarantine, is_labelled_image, label_verdict, vector_verdict
@@ -38,10 +41,11 @@ from emberfit.workspace import cached, concurrently, fresh_folder, materialize
 _log = logging.getLogger(__name__)
 
 LOCKSTEP_STEPS = 200
+LOCKSTEP_SAVE_EVERY = 100
 
-# Unless the caller names them, there are no more workers than leave a run this many turns.
-_FEWEST_TURNS = 5
-_SWEEP_STEPS_PER_TURN = 50
+# Unless the caller names them, there are no more workers than get this many steps each.
+_FEWEST_STEPS_PER_WORKER = 1250
+_FEWEST_SWEEP_STEPS_PER_WORKER = 250
 
 
 def _stage_examples(images: DataFrame) -> DataFrame:
@@ -77,6 +81,26 @@ def _train_with_checkpoints(
     return network
 
 
+def _train_in_legs(
+    folder: str, start: Network, deal: Deal, rate: float, stops: Iterable[int], **stepping: str | int
+) -> Network:
+    """Train in lockstep and save at each absolute step in ``stops``, along with the losses since the last one.
+
+    Every leg begins from the latest complete checkpoint in ``folder`` alone, or from ``start`` if there is none.
+    """
+    network = start
+    for stop in stops:
+        checkpoints = Saves(deal.spark, folder)
+        restored = restore_network(checkpoints, start.layout) or start
+        network, losses = lockstep.train_in_lockstep(restored.cast(start.state.dtype), deal, rate, stop, **stepping)
+        save_network(checkpoints, network, losses=losses)
+    return network
+
+
+def _regular_stops(last_step: int) -> list[int]:
+    return [*range(LOCKSTEP_SAVE_EVERY, last_step, LOCKSTEP_SAVE_EVERY), last_step]
+
+
 def _workers_so_far(checkpoints: Saves) -> int | None:
     """How many workers a run began with. Going on with as many keeps its examples dealt the same way."""
     if checkpoints.latest is None:
@@ -122,11 +146,11 @@ def fit_mlp(
     images, train = _split(_decoded_once(spark, data_dir, f"{output_dir}/input"), "stem", "record")
     checkpoints = Saves(spark, f"{output_dir}/checkpoints")
     steps = max(last_step, train.size // batch_size)
-    workers = workers or _workers_so_far(checkpoints) or default_workers(train, steps, _FEWEST_TURNS * STEPS_PER_TURN)
-    settings, layout = TurnSettings(workers, batch_size, seed=seed), Layout(hidden=hidden_units)
+    workers = workers or _workers_so_far(checkpoints) or default_workers(train, steps, _FEWEST_STEPS_PER_WORKER)
+    settings = TurnSettings(workers, batch_size, turn_length(steps, workers), seed=seed)
 
     began = time.monotonic()
-    network = _train_with_checkpoints(checkpoints, layout, train, settings, rate, last_step)
+    network = _train_with_checkpoints(checkpoints, Layout(hidden=hidden_units), train, settings, rate, last_step)
     elapsed = time.monotonic() - began
 
     scored = score_examples(images.where("split = 'validation'"), network)
@@ -150,7 +174,7 @@ def mlp_step_trace(
     output_dir: str | None = None,
     workers: int = WORKERS,
     last_step: int = CLASSIFIER_STEPS,
-    steps_per_turn: int = 500,
+    steps_per_turn: int = LONGEST_TURN,
     rate: float = CLASSIFIER_RATE,
     seed: int = 0,
 ) -> DataFrame:
@@ -188,9 +212,9 @@ def fit_mlp_sync(
 ) -> DataFrame:
     """Train the classifier synchronously, then classify every readable scan, unlabelled ones included.
 
-    Batches grow with the table, so that ``last_step`` steps always cover it. Stores ``checkpoints``
-    (parameters, optimizer state and each step's loss) and ``predictions``. For comparison with asynchronous
-    training, ``mode`` 'stale' lets every worker's gradient make a step of its own.
+    Batches grow with the table, so that ``last_step`` steps always cover it. Stores ``predictions``, and
+    ``checkpoints`` (parameters, optimizer state and each step's loss) from which a stopped run goes on. For
+    comparison with asynchronous training, ``mode`` 'stale' lets every worker's gradient make a step of its own.
     """
     output_dir = output_dir or fresh_folder(spark, "fit_mlp_sync")
     readable = read_table(spark, data_dir, "digit_images").where(is_readable("pixels"))
@@ -199,10 +223,9 @@ def fit_mlp_sync(
     workers = workers or lockstep.lockstep_workers(spark, train.size // last_step)
     lots = last_step if mode == "sync" else max(1, last_step // workers)
     batch_size = max(BATCH_SIZE, -(-train.size // (lots * workers)))
-    network = random_network(spark, Layout(hidden=hidden_units), seed).in_floats()
+    start, stops = random_network(spark, Layout(hidden=hidden_units), seed).cast(np.float32), _regular_stops(last_step)
     with lockstep.deal_batches(train, workers, batch_size, seed) as deal:
-        network, losses = lockstep.train_in_lockstep(network, deal, rate, last_step, mode, per_rows=batch_size)
-    save_network(Saves(spark, f"{output_dir}/checkpoints"), network, losses=losses)
+        network = _train_in_legs(f"{output_dir}/checkpoints", start, deal, rate, stops, mode=mode, per_rows=batch_size)
     predictions = score_examples(images, network).select("image_id", "split", "probs", "predicted")
     return write_table(predictions, f"{output_dir}/predictions")
 
@@ -219,18 +242,17 @@ def fit_mlp_vectors(
 ) -> DataFrame:
     """Train the classifier on the embedding table, with all training rows in every step, and score both splits.
 
-    Stores the ``quarantine`` of unfit rows and the model in ``checkpoints``.
+    Stores a quarantine of unfit rows in ``input``, and ``checkpoints`` from which a stopped run goes on.
     """
     output_dir = output_dir or fresh_folder(spark, "fit_mlp_vectors")
     judged = read_table(spark, data_dir, "embeddings").withColumn("verdict", vector_verdict("embedding", width))
-    write_table(judged.where(F.col("verdict") != OK), f"{output_dir}/quarantine")
+    Saves(spark, f"{output_dir}/input", "load").commit(0, quarantine=judged.where(F.col("verdict") != OK))
     fit = judged.where(F.col("verdict") == OK).withColumnRenamed("embedding", "features")
     vectors, train = _split(fit, "vec_id")
 
-    network = random_network(spark, Layout(width, hidden_units), seed)
+    start = random_network(spark, Layout(width, hidden_units), seed)
     with lockstep.deal_full_batch(train) as deal:
-        network, losses = lockstep.train_in_lockstep(network, deal, rate, last_step)
-    save_network(Saves(spark, f"{output_dir}/checkpoints"), network, losses=losses)
+        network = _train_in_legs(f"{output_dir}/checkpoints", start, deal, rate, _regular_stops(last_step))
     return score_examples(vectors, network).select("vec_id", "split", "label", "probs", "loss")
 
 
@@ -254,8 +276,9 @@ def mlp_settings_sweep(
     grid = list(itertools.product(hidden_units, map(float, rates)))
     untrained = {hidden: random_network(spark, Layout(hidden=hidden), seed) for hidden in hidden_units}
     networks = [untrained[hidden] for hidden, _ in grid]
-    workers = default_workers(train, max(last_step, train.size // BATCH_SIZE), _FEWEST_TURNS * _SWEEP_STEPS_PER_TURN)
-    settings = TurnSettings(workers, steps_per_turn=_SWEEP_STEPS_PER_TURN, seed=seed)
+    steps = max(last_step, train.size // BATCH_SIZE)
+    workers = default_workers(train, steps, _FEWEST_SWEEP_STEPS_PER_WORKER)
+    settings = TurnSettings(workers, BATCH_SIZE, turn_length(steps, workers), seed=seed)
     for turn in train_in_turns(networks, [rate for _, rate in grid], train, settings, last_step):
         networks = turn.networks
 
@@ -313,11 +336,6 @@ def resume_mlp_training(
     folder = f"{output_dir or fresh_folder(spark, 'resume_mlp_training')}/checkpoints"
     stored = read_snapshots(spark, data_dir).network()
     with lockstep.deal_full_batch(_all_labelled(spark, data_dir)) as deal:
-        for steps in itertools.accumulate(legs):
-            checkpoints = Saves(spark, folder)
-            network = restore_network(checkpoints, stored.layout) or stored
-            network, losses = lockstep.train_in_lockstep(
-                network, deal, rate, stored.step + steps, per_rows=BATCH_SIZE
-            )
-            save_network(checkpoints, network, losses=losses)
+        stops = [stored.step + steps for steps in itertools.accumulate(legs)]
+        _train_in_legs(folder, stored, deal, rate, stops, per_rows=BATCH_SIZE)
     return Saves(spark, folder).read_latest("params")

@@ -184,12 +184,22 @@ def test_synchronous_training_labels_all_readable_scans(spark, sample_dir, outpu
     assert len(labels) - len(held_out) in np.cumsum([n_rows for _, n_rows, _ in losses])
 
 
+@pytest.mark.parametrize("job", [classifier_training.fit_mlp_sync, classifier_training.fit_mlp_vectors])
+def test_lockstep_jobs_go_on_after_a_crash(spark, awkward_dir, output_dir, monkeypatch, job):
+    uninterrupted = rows_of(job(spark, awkward_dir, hidden_units=5, last_step=5))
+    monkeypatch.setattr(classifier_training, "LOCKSTEP_SAVE_EVERY", 3)
+    with crash_before_commit("step=5/"), pytest.raises(Crash):
+        job(spark, awkward_dir, output_dir, hidden_units=5, last_step=5)
+    assert Saves(spark, f"{output_dir}/checkpoints").numbers == [3]
+    assert_same_rows(job(spark, awkward_dir, output_dir, hidden_units=5, last_step=5), uninterrupted)
+
+
 def test_vectors_are_checked_and_then_overfitted(spark, awkward_dir, output_dir):
     result = classifier_training.fit_mlp_vectors(spark, awkward_dir, output_dir, last_step=20)
     by_split = {row[0]: row[1:] for row in rows_of(result.groupBy("split").agg(F.count("*"), F.avg("loss")))}
     assert (by_split["train"][0], by_split["validation"][0]) == (56, 5)
     assert by_split["train"][1] < 0.2 < 1 < by_split["validation"][1]
-    verdicts = spark.read.parquet(f"{output_dir}/quarantine").groupBy("verdict").count()
+    verdicts = Saves(spark, f"{output_dir}/input", "load").read_latest("quarantine").groupBy("verdict").count()
     expected = {"unlabelled": 1, "bad_label": 2, "no_vector": 1, "wrong_width": 5, "bad_element": 4}
     assert_same_rows(verdicts, expected.items())
     assert restore_network(Saves(spark, f"{output_dir}/checkpoints"), Layout(64)).step == 20
