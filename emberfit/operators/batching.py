@@ -19,7 +19,7 @@ _SAMPLE_MARGIN = 2
 
 def number_examples(examples: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The distinct usable examples, with ``position`` (from 0, by ``row_id``) and ``size`` of their group."""
-    usable = distinct_in_spans(examples.select("row_id", *by, "x", "y"), "row_id").where(is_usable())
+    usable = distinct_in_spans(examples.select("row_id", *by, "x", "y"), "row_id", by).where(is_usable())
     return with_position(usable, by, ["row_id"], size="size").drop(SPAN)
 
 

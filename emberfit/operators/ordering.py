@@ -37,37 +37,43 @@ def _span_bits(partitions: int) -> int:
     return min((_SPANS_PER_PARTITION * partitions - 1).bit_length(), _MAX_SPAN_BITS)
 
 
-def _quantile_edges(rows: DataFrame, n_rows: int, column: str, spans: int) -> list[float]:
-    """Fewer than ``spans`` ascending values that cut a column into about equal parts, from a sample."""
+def _profile(rows: DataFrame, n_rows: int, value: str, group: str, spans: int) -> tuple[list[float], list[int]]:
+    """From a bounded sample: edges that cut ``value`` into up to ``spans`` even parts, and the groups that need it."""
     share = min(1.0, spans * _SAMPLES_PER_SPAN / max(n_rows, 1))
-    sample = np.sort(rows.selectExpr(f"double({column})").sample(share, seed=0).toArrow().column(0))
-    stride = len(sample) // spans + 1
-    return sample[stride::stride].tolist()
+    values, groups = rows.selectExpr(value, group).sample(share, seed=0).toArrow().columns
+    stride = len(values) // spans + 1
+    groups, sizes = np.unique(groups, return_counts=True)
+    return np.sort(values)[stride::stride].tolist(), groups[sizes > stride / 2].tolist()
+
+
+def _with_edge_count(rows: DataFrame, value: str, edges: list[float]) -> DataFrame:
+    """Add, as the span, the number of edges below a value: a binary search, unrolled to run as generated code."""
+    searched = rows.withColumns({"_edges": array_literal(edges, "double"), SPAN: F.lit(0)})
+    for bit in reversed(range(len(edges).bit_length())):
+        beyond = f"{value} > get(_edges, {SPAN} + {(1 << bit) - 1})"
+        searched = searched.withColumn(SPAN, F.expr(f"{SPAN} + if({beyond}, {1 << bit}, 0)"))
+    return searched.drop("_edges")
 
 
 def distinct_in_spans(rows: DataFrame, column: str, keys: Sequence[str] = ()) -> DataFrame:
     """The distinct rows, with spans cut at the quantiles of a number or timestamp that is never null.
 
-    The spans suit any grouping that includes ``keys``. Within such a group the column should be close to
-    unique, as equal values share a span. A value that fills whole spans is taken for a flood of copies,
-    and its rows are folded before the shuffle.
+    The spans suit any grouping that includes ``keys``; a group that is small stays in one piece. Within a
+    group the column should be close to unique, as equal values share a span. A value that fills whole spans
+    is taken for a flood of copies, and its rows are folded before the shuffle.
     """
     n_rows = rows.count()
     partitions = min(max(shuffle_width(rows.sparkSession), n_rows // _ROWS_PER_PARTITION), 1 << _MAX_SPAN_BITS)
-    edges = _quantile_edges(rows, n_rows, column, 1 << _span_bits(partitions))
+    value, group = f"double({column})", f"hash({', '.join(keys)})" if keys else "0"
+    edges, large_groups = _profile(rows, n_rows, value, group, 1 << _span_bits(partitions))
     if floods := {edge for edge, following in itertools.pairwise(edges) if edge == following}:
-        flooded = F.col(column).cast("double").isin(floods)
+        flooded = F.expr(value).isin(floods)
         rows = rows.where(~flooded).union(rows.where(flooded).distinct())
 
-    # A binary search over the edges, unrolled so that it runs as generated code.
-    searched = rows.withColumns({"_edges": array_literal(edges, "double"), SPAN: F.lit(0)})
-    for bit in reversed(range(len(edges).bit_length())):
-        beyond = f"double({column}) > get(_edges, {SPAN} + {(1 << bit) - 1})"
-        searched = searched.withColumn(SPAN, F.expr(f"{SPAN} + if({beyond}, {1 << bit}, 0)"))
-    if keys:
-        # Low bits that differ by group keep groups apart, should all of them be busy at the same value.
-        searched = searched.withColumn(SPAN, F.expr(f"shiftleft(bigint({SPAN}), 32) + hash({', '.join(keys)})"))
-    spanned = searched.drop("_edges").withMetadata(SPAN, {"partitions": partitions})
+    # The group goes into the low bits, which keeps groups apart even if all are busy at the same value.
+    is_large = f"{group} IN ({', '.join(map(str, large_groups))})" if large_groups else "false"
+    span = F.expr(f"shiftleft(bigint(if({is_large}, {SPAN}, 0)), 32) + {group}")
+    spanned = _with_edge_count(rows, value, edges).withColumn(SPAN, span).withMetadata(SPAN, {"partitions": partitions})
     return spanned.repartition(partitions, SPAN).distinct()
 
 
@@ -78,7 +84,7 @@ def with_draw_spans(rows: DataFrame) -> DataFrame:
 
 def _spans_of_group(keys: Sequence[str]) -> WindowSpec:
     # Without keys all spans form one group, which is small. Saying so keeps Spark from warning about it.
-    return Window.partitionBy(*keys or [F.col(SPAN) < 1 << _MAX_SPAN_BITS]).orderBy(SPAN)
+    return Window.partitionBy(*keys or [F.col(SPAN) >= 0]).orderBy(SPAN)
 
 
 def _with_carry(

@@ -49,6 +49,11 @@ def test_spans_are_even(spanned):
     assert spanned.groupBy(ordering.SPAN).count().agg(F.max("count")).first()[0] < N_ROWS / 50
 
 
+def test_only_large_groups_are_cut(skewed):
+    spans = ordering.distinct_in_spans(skewed, "time", ["key"]).select("key", ordering.SPAN).distinct()
+    assert_same_rows(spans.groupBy("key").count().where("count > 1").select("key"), [(None,), (1,)])
+
+
 def test_chained_operators_shuffle_the_rows_only_once(skewed, session_settings):
     session_settings({"spark.sql.adaptive.enabled": "false"})
     numbered = ordering.with_position(ordering.distinct_in_spans(skewed, "time"), ["key"], ["time"])
