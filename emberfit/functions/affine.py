@@ -67,8 +67,7 @@ def repeated(move: str, times: str) -> Column:
 
 def path(start: str, moves: str) -> Column:
     """The point from which each of an array of maps sets out, when the first sets out from ``start``."""
-    advance = f"transform(slice(points, -1, 1), here -> {_moved('here', 'next')})"
     return F.expr(
         f"""aggregate(slice({moves}, 1, size({moves}) - 1), array({start}),
-            (points, next) -> concat(points, {advance}))"""
+            (points, next) -> concat(points, array({_moved("element_at(points, -1)", "next")})))"""
     )

@@ -81,6 +81,13 @@ def gradient(weight: Parameter, bias: Parameter) -> tuple[Column, Column]:
     return 2 * (F.col("var_x") * weight - F.col("cov_xy") + F.col("mean_x") * offset), 2 * offset
 
 
+def stable_rate_limit() -> Column:
+    """The rate from which descent on a row of moments no longer converges: 2 over the loss's steepest curvature."""
+    mean_x = F.col("mean_x")
+    mean_square = F.col("var_x") + mean_x * mean_x
+    return 2 / (mean_square + 1 + F.hypot(mean_square - 1, 2 * mean_x))
+
+
 def descent_move(rate: float | str) -> Column:
     """One gradient step on a row of moments, as an affine map of the point (weight, bias).
 

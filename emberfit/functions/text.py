@@ -13,16 +13,17 @@ _SECONDS_PER_DAY = 86_400
 STAMP_PATTERN = f"(?:{_WEEKDAYS}), [0-9]{{2}} (?:{_MONTHS}) [0-9]{{4}} [0-2][0-9]:[0-5][0-9]:[0-5][0-9]"
 
 
-def _all_digits(whole: str) -> str:
+def _all_digits(number: str) -> str:
     """SQL for the exact digits of a whole number from 10 up to the largest float.
 
     Casting would round to 17 digits, and the largest floats have 39, one more than a decimal holds. So
     the number is cut into three binary parts, and its tens and its last digit are added up separately.
     """
-    parts = {place: f"floor({whole} / {place}D % {2**44}D)" for place in (2**88, 2**44, 1)}
+    parts = {place: f"floor(whole / {place}D % {2**44}D)" for place in (2**88, 2**44, 1)}
     tens = " + ".join(f"{part} * {place // 10}BD" for place, part in parts.items())
     units = " + ".join(f"{part} * {place % 10}" for place, part in parts.items())
-    return f"concat({tens} + ({units}) div 10, ({units}) % 10)"
+    # The lambda keeps this rare case out of the generated code, which would grow too long for the JVM to compile.
+    return f"transform(array({number}), whole -> concat({tens} + ({units}) div 10, ({units}) % 10))[0]"
 
 
 def six_decimals(column: str) -> Column:

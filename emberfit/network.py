@@ -9,11 +9,15 @@ import pyarrow as pa
 
 from emberfit.functions.images import FULL_INK, IMAGE_SIZE
 from emberfit.functions.vectors import CLASSES, PROBABILITY_FLOOR
+from emberfit.packing import joined_bytes
 from emberfit.settings import ADAM_BETA1, ADAM_BETA2, ADAM_EPSILON, HIDDEN_UNITS, require_positive
 
 # Networks are broadcast to the executors. With its two Adam moments, one of this size takes 240 MB.
 MAX_PARAMETERS = 10_000_000
 
+# The first moment of a unit that no longer fires shrinks for ever, so it is tidied after this many updates.
+_FLUSH_EVERY = 100
+
 
 class Tensor(NamedTuple):
     """A matrix of parameters and where it lies, row by row, in a network's flat vector."""
@@ -75,12 +79,14 @@ class Network:
 
 
 def feature_matrix(features: pa.Array, width: int, dtype: np.dtype) -> np.ndarray:
-    """One row per non-null example. Pixels, as bytes or whole numbers, are scaled to [0, 1]; floats stay."""
+    """One row per non-null example, packed or not. Pixels are scaled to [0, 1]; floats stay as they are."""
+    n_rows = len(features) - features.null_count
     if pa.types.is_list(features.type) or pa.types.is_large_list(features.type):
         flat = features.flatten().to_numpy()
     else:
-        flat = np.frombuffer(b"".join(features.drop_null().to_pylist()), np.uint8)
-    matrix = flat.astype(dtype).reshape(len(features) - features.null_count, width)
+        packed = joined_bytes(features)
+        flat = packed if len(packed) == n_rows * width else packed.view(np.float32)
+    matrix = flat.astype(dtype).reshape(n_rows, width)
     if flat.dtype.kind != "f":
         matrix /= FULL_INK
     return matrix
@@ -105,24 +111,47 @@ def probabilities(layout: Layout, values: np.ndarray, x: np.ndarray) -> np.ndarr
     return _forward(layout, values, x)[1]
 
 
+def _flush_to_zero(numbers: np.ndarray) -> None:
+    """Zero what is too small to matter and would lead to subnormal numbers, on which processors are very slow."""
+    numbers[np.abs(numbers) < np.sqrt(np.finfo(numbers.dtype).tiny)] = 0
+
+
+class Backward(NamedTuple):
+    """A batch's summed ``loss`` and, for both ``layers``, each example's inputs and its loss's slopes by output."""
+
+    loss: float
+    layers: list[tuple[np.ndarray, np.ndarray]]
+
+    def gradient(self) -> np.ndarray:
+        """The gradient of the summed loss, as a flat vector."""
+        tensors = [tensor for inputs, slopes in self.layers for tensor in (inputs.T @ slopes, slopes.sum(axis=0))]
+        return np.concatenate(tensors, axis=None)
+
+    def squared_lengths(self) -> np.ndarray:
+        """The squared length of each example's own gradient, without forming those (Goodfellow, 2015)."""
+        return sum(((inputs**2).sum(axis=1) + 1) * (slopes**2).sum(axis=1) for inputs, slopes in self.layers)
+
+
+def backward(layout: Layout, values: np.ndarray, x: np.ndarray, labels: np.ndarray) -> Backward:
+    """Run a batch through the network, and its clipped cross-entropy back."""
+    hidden, slopes = _forward(layout, values, x)
+    at_label = np.arange(len(labels)), labels
+    hit = slopes[at_label]
+    slopes[at_label] -= 1
+    # Below the floor the loss is flat, so such an example passes nothing back.
+    slopes[hit < PROBABILITY_FLOOR] = 0
+    _flush_to_zero(slopes)
+    hidden_slopes = slopes @ layout.matrices(values)[2].T * (hidden > 0)
+    loss = -np.log(np.maximum(hit, PROBABILITY_FLOOR)).sum()
+    return Backward(float(loss), [(x, hidden_slopes), (hidden, slopes)])
+
+
 def loss_and_gradient(
     layout: Layout, values: np.ndarray, x: np.ndarray, labels: np.ndarray
 ) -> tuple[float, np.ndarray]:
     """The summed, clipped cross-entropy of a batch and its gradient as a flat vector."""
-    hidden, error = _forward(layout, values, x)
-    at_label = np.arange(len(labels)), labels
-    hit = error[at_label]
-    error[at_label] -= 1
-    # Below the floor the loss is flat, so such an example passes nothing back.
-    error[hit < PROBABILITY_FLOOR] = 0
-    hidden_error = error @ layout.matrices(values)[2].T * (hidden > 0)
-
-    gradient = np.empty_like(values)
-    hid_w, hid_b, sm_w, sm_b = layout.matrices(gradient)
-    np.matmul(x.T, hidden_error, out=hid_w)
-    np.matmul(hidden.T, error, out=sm_w)
-    hid_b[0], sm_b[0] = hidden_error.sum(axis=0), error.sum(axis=0)
-    return float(-np.log(np.maximum(hit, PROBABILITY_FLOOR)).sum()), gradient
+    result = backward(layout, values, x, labels)
+    return result.loss, result.gradient()
 
 
 def adam_update(state: np.ndarray, gradient: np.ndarray, rate: float, t: int) -> None:
@@ -133,3 +162,5 @@ def adam_update(state: np.ndarray, gradient: np.ndarray, rate: float, t: int) ->
     v *= ADAM_BETA2
     v += (1 - ADAM_BETA2) * gradient * gradient
     values -= rate * math.sqrt(1 - ADAM_BETA2**t) / (1 - ADAM_BETA1**t) * m / (np.sqrt(v) + ADAM_EPSILON)
+    if t % _FLUSH_EVERY == 0:
+        _flush_to_zero(m)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from emberfit.functions.draws import random_bits
 from emberfit.settings import require_positive
 from emberfit.sources.tables import stage_table
+from emberfit.workspace import materialize
 
 # The most vectors that one task, or the application itself, adds up.
 SUM_FAN_IN = 32
@@ -72,7 +73,9 @@ class Deal:
         if shelf not in self._cached:
             self._release()
             hands = self._dealt.where(f"shelf = {shelf}").repartitionById(self.workers, "worker")
-            self._cached[shelf] = hands.sortWithinPartitions("lot", "draw").drop("draw", "shelf").persist()
+            hands = hands.sortWithinPartitions("lot", "draw").drop("draw", "shelf")
+            # An only shelf serves every job of the run. Cutting its lineage leaves each of them less to plan.
+            self._cached[shelf] = (materialize(hands) if self.lots == self._shelf_lots else hands).persist()
         return self._cached[shelf].where(f"lot = '{lot}'") if self._shelf_lots > 1 else self._cached[shelf]
 
     def _release(self) -> None:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from emberfit.functions.lines import Line, moments, mse, on_line
+from emberfit.functions.lines import Line, moments, mse, on_line, stable_rate_limit
 from emberfit.functions.numeric import is_finite
 from emberfit.operators.joins import join_lookup
 from emberfit.operators.many_lines import continue_full_batch
@@ -111,20 +111,40 @@ def least_squares_gap(checkpoints: DataFrame, runs: DataFrame, examples: DataFra
     )
 
 
+def _line_settings(runs: DataFrame) -> DataFrame:
+    """The runs that name a data set, with defaults for the settings that they leave out."""
+    return runs.where("dataset_id IS NOT NULL").select(
+        "run_id",
+        "dataset_id",
+        "workers",
+        F.coalesce("learning_rate", F.lit(LINE_RATE)).alias("learning_rate"),
+        F.coalesce("last_step", F.lit(LINE_STEPS)).alias("last_step"),
+    )
+
+
 def finish_stopped_runs(checkpoints: DataFrame, runs: DataFrame, examples: DataFrame) -> DataFrame:
     """Take every run whose current model is short of its step limit to that limit, by full-batch steps.
 
     Gives ``run_id, from_step, steps_added, weight, bias``; the last two are null for a run that diverges.
     """
-    settings = runs.where("dataset_id IS NOT NULL").select(
-        "run_id",
-        "dataset_id",
-        F.coalesce("learning_rate", F.lit(LINE_RATE)).alias("rate"),
-        F.coalesce("last_step", F.lit(LINE_STEPS)).alias("last_step"),
-    )
-    stopped = current_models(checkpoints).join(settings, "run_id").where("step < last_step")
+    stopped = current_models(checkpoints).join(_line_settings(runs), "run_id").where("step < last_step")
     ready = join_lookup(stopped, dataset_moments(examples), ["dataset_id"]).selectExpr(
         "*", "step AS from_step", "last_step - step AS steps_added"
     )
-    finished = continue_full_batch(ready, "rate", "steps_added")
+    finished = continue_full_batch(ready, "learning_rate", "steps_added")
     return finished.select("run_id", "from_step", "steps_added", "weight", "bias")
+
+
+def rate_headroom(runs: DataFrame, examples: DataFrame) -> DataFrame:
+    """Each run's rate beside the limits that its data set allows, with a ``verdict``.
+
+    The stale gradients of a turn add up instead of being averaged, so they divide the limit by the workers.
+    """
+    rate = F.col("learning_rate")
+    verdict = F.when(rate < F.col("stale_limit"), "stable").when(rate < F.col("sync_limit"), "sync_only")
+    return (
+        join_lookup(_line_settings(runs), dataset_moments(examples), ["dataset_id"])
+        .select("run_id", "workers", rate, stable_rate_limit().alias("sync_limit"))
+        .withColumn("stale_limit", F.try_divide("sync_limit", "workers"))
+        .withColumn("verdict", verdict.otherwise("unstable"))
+    )

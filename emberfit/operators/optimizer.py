@@ -47,6 +47,19 @@ def judge_pushes(pushes: DataFrame, params: DataFrame) -> DataFrame:
     return matched.select(*pushes.columns, verdict.alias("verdict"))
 
 
+def worker_health(judged: DataFrame) -> DataFrame:
+    """Per worker of ``judge_pushes``: how many gradients it sent, how many were no use, and how large the rest are."""
+    size = f"if(verdict = '{OK}', abs(double(grad)), NULL)"
+    return judged.groupBy("worker").agg(
+        F.expr("count(*) AS n_gradients"),
+        F.expr("count_if(verdict IN ('missing', 'not_finite')) AS n_broken"),
+        F.expr("count_if(verdict = 'unknown_parameter') AS n_unknown"),
+        F.expr(f"sqrt(avg({size} * {size})) AS rms_gradient"),
+        F.expr(f"max({size}) AS largest_gradient"),
+        F.expr("max(pushed_at) AS last_pushed_at"),
+    )
+
+
 def mean_gradients(gradients: DataFrame) -> DataFrame:
     """Per parameter, the mean ``grad`` and ``n_grads``, the number that went into it."""
     return gradients.groupBy(*ADDRESS).agg(F.count("*").alias("n_grads"), F.avg("grad").alias("grad"))

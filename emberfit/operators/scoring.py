@@ -1,6 +1,6 @@
 """Running a network over a table. The model is broadcast, and each Arrow batch is one matrix product.
 
-A ``features`` column holds pixels (whole numbers or packed bytes) or floats, as many as the network has
+A ``features`` column holds pixels or floats, as an array or packed, and as many as the network has
 inputs. Unfit vectors must be made null beforehand, as ``functions.images.readable_pixels`` does.
 """
 
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
 from emberfit.functions.numeric import ColumnOrName
-from emberfit.network import Layout, Network, feature_matrix, first_layer, loss_and_gradient, probabilities
+from emberfit.network import Layout, Network, backward, feature_matrix, first_layer, loss_and_gradient, probabilities
 from emberfit.operators.shards import consecutive_groups
 from emberfit.sources.models import parameter_address
 
@@ -47,19 +47,6 @@ def class_probabilities(spark: SparkSession, network: Network, features: ColumnO
     return _layer_column(spark, network, features, probabilities)
 
 
-def packed_pixels(pixels: ColumnOrName) -> Column:
-    """Readable pixels as one byte each, the form in which they are cheapest to shuffle, cache and pass on."""
-
-    @F.arrow_udf("binary")
-    def pack(lists: pa.Array) -> pa.Array:
-        offsets = lists.offsets.to_numpy()
-        data = lists.flatten().to_numpy().astype(np.uint8)
-        buffers = [None, pa.py_buffer(offsets - offsets[0]), pa.py_buffer(data)]
-        return pa.Array.from_buffers(pa.binary(), len(lists), buffers)
-
-    return pack(pixels)
-
-
 def summed_gradient(examples: DataFrame, network: Network, by: Sequence[str] = ()) -> DataFrame:
     """The gradient of the summed cross-entropy of ``features, label``: ``*by, name, i, j, grad``.
 
@@ -132,3 +119,40 @@ def unit_activity(examples: DataFrame, networks: Sequence[Network]) -> DataFrame
         (F.sum("total") / F.sum("n_rows")).alias("mean_activation"),
         F.max("highest").alias("max_activation"),
     )
+
+
+def gradient_noise(examples: DataFrame, networks: Sequence[Network]) -> DataFrame:
+    """How much single examples' gradients scatter around their mean, in one pass for all the networks.
+
+    Gives ``step, n_images``, the length ``gradient_norm`` of the mean gradient, ``gradient_variance`` summed over
+    the parameters, and ``noise_scale``: the batch size at which noise and signal are equal (McCandlish et al., 2018).
+    """
+    steps, layouts = [each.step for each in networks], [each.layout for each in networks]
+    shared = examples.sparkSession.sparkContext.broadcast([each.values.astype(np.float64) for each in networks])
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        n_rows, squares, gradients = 0, np.zeros(len(steps)), [np.zeros(layout.size) for layout in layouts]
+        for batch in batches:
+            n_rows += len(batch)
+            for place, (layout, values) in enumerate(zip(layouts, shared.value)):
+                x = feature_matrix(batch["features"], layout.inputs, np.float64)
+                result = backward(layout, values, x, batch["label"].to_numpy())
+                squares[place] += result.squared_lengths().sum()
+                gradients[place] += result.gradient()
+        if n_rows:
+            yield pa.record_batch({"step": steps, "n": [n_rows] * len(steps), "squares": squares, "sums": gradients})
+
+    return (
+        examples.select("features", "label")
+        .mapInArrow(add_up, "step bigint, n bigint, squares double, sums array<double>")
+        .select("step", "n", "squares", F.posexplode("sums"))
+        .groupBy("step", "pos")
+        .agg(F.expr("sum(n) AS n"), F.expr("sum(squares) / sum(n) AS square"), F.expr("sum(col) / sum(n) AS mean"))
+        .groupBy("step")
+        .agg(
+            F.expr("max(n) AS n_images"),
+            F.expr("sqrt(sum(mean * mean)) AS gradient_norm"),
+            F.expr("greatest(max(square) - sum(mean * mean), 0D) AS gradient_variance"),
+        )
+        .withColumn("noise_scale", F.expr("try_divide(gradient_variance, gradient_norm * gradient_norm)"))
+    )

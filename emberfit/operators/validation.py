@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from emberfit.functions.images import IMAGE_SIZE, is_readable, pixels_in_range
 from emberfit.functions.numeric import is_finite
 from emberfit.functions.vectors import all_finite, is_class
+from emberfit.packing import packed_pixels
 
 OK = "ok"
 
@@ -46,6 +47,11 @@ def is_labelled_image() -> Column:
     return is_class("label") & is_readable("pixels")
 
 
+def packed_examples(images: DataFrame) -> DataFrame:
+    """Each scan once, as ``image_id, label, features``. Its pixels, readable or null, are packed for the shuffle."""
+    return images.select("image_id", "label", packed_pixels("pixels").alias("features")).distinct()
+
+
 def image_verdict() -> Column:
     """The first that applies of 'no_pixels', 'wrong_length', 'bad_pixel', 'unlabelled', 'bad_label', 'ok'."""
     return (

@@ -13,7 +13,7 @@ from emberfit.functions.images import is_readable, readable_pixels
 from emberfit.network import Network
 from emberfit.operators import evaluation, scoring
 from emberfit.operators.batching import stratified_sample
-from emberfit.operators.validation import is_labelled_image
+from emberfit.operators.validation import is_labelled_image, packed_examples
 from emberfit.sources.models import read_snapshots
 from emberfit.sources.tables import read_table, write_table
 from emberfit.workspace import fresh_folder
@@ -31,14 +31,11 @@ def _scores(spark: SparkSession, data_dir: str, model_dir: str | None) -> DataFr
     return evaluation.labelled_scores(_images(spark, data_dir), _classifier(spark, data_dir, model_dir))
 
 
-def _distinct_examples(images: DataFrame) -> DataFrame:
-    return images.dropDuplicates(["image_id"]).withColumnRenamed("pixels", "features")
-
-
 def dense_layer(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Project every scan through the first layer, giving compact features ``z``; null if it is unreadable."""
-    z = scoring.hidden_inputs(spark, _classifier(spark, data_dir, model_dir), readable_pixels("pixels"))
-    return _images(spark, data_dir).dropDuplicates(["image_id"]).select("image_id", z.alias("z"))
+    examples = packed_examples(_images(spark, data_dir).withColumn("pixels", readable_pixels("pixels")))
+    z = scoring.hidden_inputs(spark, _classifier(spark, data_dir, model_dir), "features")
+    return examples.select("image_id", z.alias("z"))
 
 
 def relu(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,7 +82,7 @@ def sampled_cross_entropy(
 
 def mlp_gradient(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Compute the gradient of the summed loss of all labelled images, for every parameter."""
-    examples = _distinct_examples(_images(spark, data_dir).where(is_labelled_image()))
+    examples = packed_examples(_images(spark, data_dir).where(is_labelled_image()))
     return scoring.summed_gradient(examples, _classifier(spark, data_dir, model_dir))
 
 
@@ -106,6 +103,18 @@ def validation_curve(spark: SparkSession, data_dir: str, model_dir: str | None =
 
 def hidden_unit_activity(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Find the dead and the busy hidden units of every snapshot, over all readable scans."""
-    examples = _distinct_examples(_images(spark, data_dir).where(is_readable("pixels")))
+    examples = packed_examples(_images(spark, data_dir).where(is_readable("pixels")))
     snapshots = read_snapshots(spark, data_dir, model_dir)
     return evaluation.over_snapshots(snapshots, partial(scoring.unit_activity, examples))
+
+
+def gradient_noise_scale(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Measure how noisy every snapshot's gradients are, to decide how many workers should share a step.
+
+    One row per snapshot ``step``, over all labelled images: the ``gradient_norm`` of their mean gradient, the
+    ``gradient_variance`` around it, and ``noise_scale``, the variance over the squared norm. Up to that many
+    images per step, more workers mean fewer steps; beyond it they mostly repeat each other.
+    """
+    examples = packed_examples(_images(spark, data_dir).where(is_labelled_image()))
+    snapshots = read_snapshots(spark, data_dir, model_dir)
+    return evaluation.over_snapshots(snapshots, partial(scoring.gradient_noise, examples))

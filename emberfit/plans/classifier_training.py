@@ -8,7 +8,7 @@ from contextlib import closing
 from functools import partial
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberfit.functions.images import is_readable
@@ -28,14 +28,22 @@ from emberfit.operators.local_steps import (
     train_in_turns,
     turn_length,
 )
-from emberfit.operators.scoring import class_probabilities, packed_pixels
-from emberfit.operators.validation import OK, clean_or_quarantine, is_labelled_image, label_verdict, vector_verdict
+from emberfit.operators.scoring import class_probabilities
+from emberfit.operators.validation import (
+    OK,
+    clean_or_quarantine,
+    is_labelled_image,
+    label_verdict,
+    packed_examples,
+    vector_verdict,
+)
+from emberfit.packing import packed_floats
 from emberfit.settings import BATCH_SIZE, CLASSIFIER_RATE, CLASSIFIER_STEPS, HIDDEN_UNITS, WORKERS
 from emberfit.sources import idx
 from emberfit.sources.models import read_snapshots, restore_network, save_network
 from emberfit.sources.saves import Saves
 from emberfit.sources.tables import literal_table, read_table, stage_table, write_routed, write_table
-from emberfit.sources.text_logs import classifier_line, write_log
+from emberfit.sources.text_logs import write_classifier_log
 from emberfit.workspace import cached, concurrently, fresh_folder, materialize
 
 _log = logging.getLogger(__name__)
@@ -48,10 +56,9 @@ _FEWEST_STEPS_PER_WORKER = 1250
 _FEWEST_SWEEP_STEPS_PER_WORKER = 250
 
 
-def _stage_examples(images: DataFrame) -> DataFrame:
-    """Readable scans, each once, as a stored table ``image_id, label, features``."""
-    packed = images.select("image_id", "label", packed_pixels("pixels").alias("features"))
-    return stage_table(packed.distinct())
+def _staged_scans(spark: SparkSession, data_dir: str, wanted: Column) -> DataFrame:
+    """The ``wanted`` scans, each once, as a stored table ``image_id, label, features``."""
+    return stage_table(packed_examples(read_table(spark, data_dir, "digit_images").where(wanted)))
 
 
 def _split(examples: DataFrame, *key: str) -> tuple[DataFrame, TrainingSet]:
@@ -62,7 +69,7 @@ def _split(examples: DataFrame, *key: str) -> tuple[DataFrame, TrainingSet]:
 
 
 def _all_labelled(spark: SparkSession, data_dir: str) -> TrainingSet:
-    examples = _stage_examples(read_table(spark, data_dir, "digit_images").where(is_labelled_image()))
+    examples = _staged_scans(spark, data_dir, is_labelled_image())
     return TrainingSet(examples, ["image_id"], examples.count())
 
 
@@ -113,7 +120,7 @@ def _decoded_once(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
     decoded = Saves(spark, folder, "load")
     if decoded.latest is None:
         with cached(idx.file_blocks(idx.read_idx_files(spark, data_dir)), eagerly=True) as blocks:
-            records = idx.decode_records(idx.pair_blocks(blocks), packed=True)
+            records = idx.decode_records(idx.pair_blocks(blocks))
             judged = records.withColumnRenamed("pixels", "features").withColumn("verdict", label_verdict())
             decoded.commit(
                 0,
@@ -163,7 +170,7 @@ def fit_mlp(
         report=literal_table(
             spark, [(network.step, elapsed, loss)], "step bigint, elapsed_s double, validation_loss double"
         ),
-        log=partial(write_log, checkpoints.read("trace", TRACE_SCHEMA), classifier_line(), ["global_step"]),
+        log=partial(write_classifier_log, checkpoints.read("trace", TRACE_SCHEMA), network.step, elapsed, loss),
     )
     return validation
 
@@ -217,8 +224,7 @@ def fit_mlp_sync(
     comparison with asynchronous training, ``mode`` 'stale' lets every worker's gradient make a step of its own.
     """
     output_dir = output_dir or fresh_folder(spark, "fit_mlp_sync")
-    readable = read_table(spark, data_dir, "digit_images").where(is_readable("pixels"))
-    images, train = _split(_stage_examples(readable), "image_id")
+    images, train = _split(_staged_scans(spark, data_dir, is_readable("pixels")), "image_id")
 
     workers = workers or lockstep.lockstep_workers(spark, train.size // last_step)
     lots = last_step if mode == "sync" else max(1, last_step // workers)
@@ -247,10 +253,10 @@ def fit_mlp_vectors(
     output_dir = output_dir or fresh_folder(spark, "fit_mlp_vectors")
     judged = read_table(spark, data_dir, "embeddings").withColumn("verdict", vector_verdict("embedding", width))
     Saves(spark, f"{output_dir}/input", "load").commit(0, quarantine=judged.where(F.col("verdict") != OK))
-    fit = judged.where(F.col("verdict") == OK).withColumnRenamed("embedding", "features")
+    fit = judged.where(F.col("verdict") == OK).select("vec_id", "label", packed_floats("embedding").alias("features"))
     vectors, train = _split(fit, "vec_id")
 
-    start = random_network(spark, Layout(width, hidden_units), seed)
+    start = random_network(spark, Layout(width, hidden_units), seed).cast(np.float32)
     with lockstep.deal_full_batch(train) as deal:
         network = _train_in_legs(f"{output_dir}/checkpoints", start, deal, rate, _regular_stops(last_step))
     return score_examples(vectors, network).select("vec_id", "split", "label", "probs", "loss")
@@ -270,8 +276,7 @@ def mlp_settings_sweep(
     Stores each setting's validation ``predictions``, and the model with the lowest loss as ``best``.
     """
     output_dir = output_dir or fresh_folder(spark, "mlp_settings_sweep")
-    labelled = read_table(spark, data_dir, "digit_images").where(is_labelled_image())
-    images, train = _split(_stage_examples(labelled), "image_id")
+    images, train = _split(_staged_scans(spark, data_dir, is_labelled_image()), "image_id")
 
     grid = list(itertools.product(hidden_units, map(float, rates)))
     untrained = {hidden: random_network(spark, Layout(hidden=hidden), seed) for hidden in hidden_units}

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberfit.operators import batching, generation, shards
+from emberfit.operators import batching, feed_reports, generation, shards
 from emberfit.operators.line_training import Batches
 from emberfit.operators.many_lines import train_private_lines
 from emberfit.operators.validation import clean_or_quarantine, count_copies, example_verdict
@@ -31,6 +31,16 @@ def validate_examples(spark: SparkSession, data_dir: str, output_dir: str | None
     )
 
 
+def feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show why online runs made fewer steps than they drew batches, and how late their examples came.
+
+    One row per run: the batches of which anything arrived and the complete ones among them, the slots that were
+    lost or hold no finite example, the repeated deliveries, and ``worst_delay_s`` from draw to arrival, which
+    is the least ``lateness`` that a stream over this feed should be given.
+    """
+    return feed_reports.feed_health(read_table(spark, data_dir, "feed_examples"))
+
+
 def uniform_features(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """Draw as many uniform features as the example table has rows."""
     return generation.uniform_features(spark, read_table(spark, data_dir, "xy_examples").count(), seed)

@@ -6,6 +6,7 @@ from emberfit.functions import images as image_columns
 from emberfit.functions import vectors
 from emberfit.operators import batching
 from emberfit.operators.validation import clean_or_quarantine, count_copies, image_verdict, is_labelled_image
+from emberfit.packing import unpacked_pixels
 from emberfit.settings import BATCH_SIZE, WORKERS
 from emberfit.sources import idx
 from emberfit.sources.tables import read_checked_table, read_table, write_routed, write_table, write_tables
@@ -20,7 +21,7 @@ def read_idx_dataset(spark: SparkSession, data_dir: str, output_dir: str | None
             images=idx.decode_records(idx.pair_blocks(blocks)),
             rejected_files=idx.rejected_files(blocks),
         )
-    return images
+    return images.withColumn("pixels", unpacked_pixels("pixels"))
 
 
 def idx_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -65,6 +65,17 @@ def least_squares_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     return line_models.least_squares_gap(*_checkpoints_runs_examples(spark, data_dir))
 
 
+def rate_headroom(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell from its data alone whether a run's learning rate can converge, before a cluster is spent on it.
+
+    One row per run whose data set has usable examples. Descent on the whole data set converges below
+    ``sync_limit`` if the workers average their gradients, and below ``stale_limit`` if each applies its own.
+    The ``verdict`` is 'stable', 'sync_only' or 'unstable'. Small batches with outliers can diverge earlier.
+    """
+    _, runs, examples = _checkpoints_runs_examples(spark, data_dir)
+    return line_models.rate_headroom(runs, examples)
+
+
 def merge_checkpoints(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, loads: int = 2
 ) -> DataFrame:

@@ -59,3 +59,18 @@ GROUP BY run_id, best_weight, best_bias
 CURRENT_MODELS = f"""
 WITH {_CHECKPOINTS} SELECT run_id, checkpoint_id, step, weight, bias, saved_at FROM furthest
 """
+
+RATE_LIMITS = f"""
+WITH {USABLE},
+curvature AS (
+    SELECT dataset_id, 2 * avg(x::DOUBLE * x) + 2 AS trace, 4 * var_pop(x::DOUBLE) AS determinant,
+           (trace + sqrt(greatest(trace ** 2 - 4 * determinant, 0))) / 2 AS steepest
+    FROM usable
+    GROUP BY dataset_id
+),
+runs AS (SELECT run_id, dataset_id, workers, coalesce(learning_rate, 0.1) AS learning_rate FROM train_runs)
+SELECT run_id, workers, learning_rate, 2 / steepest AS sync_limit, sync_limit / nullif(workers, 0) AS stale_limit,
+       CASE WHEN learning_rate < stale_limit THEN 'stable' WHEN learning_rate < sync_limit THEN 'sync_only'
+            ELSE 'unstable' END AS verdict
+FROM runs JOIN curvature USING (dataset_id)
+"""

@@ -56,6 +56,7 @@ def fit_linear(
     rate: float = LINE_RATE,
     batch_size: int = BATCH_SIZE,
     last_step: int = LINE_STEPS,
+    seed: int | None = None,
 ) -> DataFrame:
     """Train one line that workers share, each on its own shard, and return every step.
 
@@ -71,7 +72,8 @@ def fit_linear(
         partial(write_table, unusable_examples(examples), f"{output_dir}/quarantine"),
     )
     last_step = max(last_step, batches.steps_per_pass)
-    trace = write_table(line_training.train_stale(batches, rate, last_step), f"{output_dir}/trace")
+    start = START_LINE if seed is None else random_line(spark, seed)
+    trace = write_table(line_training.train_stale(batches, rate, last_step, start), f"{output_dir}/trace")
     concurrently(
         spark,
         partial(_write_step_log, trace, output_dir),

@@ -42,6 +42,17 @@ def save_model(spark: SparkSession, data_dir: str, output_dir: str | None = None
     return Saves(spark, folder).read_latest("params")
 
 
+def push_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find workers whose pending gradients are broken, outsized or overdue, before those are applied.
+
+    One row per worker: its distinct gradients, those that are null or not finite (``n_broken``), those meant for
+    a parameter that the latest snapshot lacks (``n_unknown``), the root mean square and the largest size of the
+    others, and when it last pushed.
+    """
+    _, params = _latest_params(spark, data_dir)
+    return optimizer.worker_health(optimizer.judge_pushes(read_table(spark, data_dir, "gradient_pushes"), params))
+
+
 def apply_gradients(
     spark: SparkSession,
     data_dir: str,

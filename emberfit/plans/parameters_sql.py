@@ -27,3 +27,15 @@ SELECT 'adam', name, i, j, n_grads,
        old_value - coalesce(adam_step, 0), coalesce(new_m, old_m), coalesce(new_v, old_v)
 FROM joined
 """
+
+WORKER_GRADIENTS = f"""
+WITH pushed AS (
+    SELECT *, if(isfinite(grad) AND step IS NOT NULL, abs(grad::DOUBLE), NULL) AS size
+    FROM (SELECT DISTINCT * FROM gradient_pushes) LEFT JOIN ({LATEST_SNAPSHOT}) USING (name, i, j)
+)
+SELECT worker, count(*) AS n_gradients, count(*) FILTER (isfinite(grad) IS NOT TRUE) AS n_broken,
+       count(*) FILTER (isfinite(grad) AND step IS NULL) AS n_unknown,
+       sqrt(avg(size ** 2)) AS rms_gradient, max(size) AS largest_gradient, max(pushed_at) AS last_pushed_at
+FROM pushed
+GROUP BY worker
+"""

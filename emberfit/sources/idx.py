@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from emberfit.functions.images import IMAGE_SIDE, IMAGE_SIZE
+from emberfit.packing import cut_bytes, joined_bytes
 from emberfit.sources import files
 from emberfit.sources.tables import read_table, table_path
 from emberfit.workspace import shuffle_width
@@ -195,10 +196,10 @@ def pair_blocks(blocks: DataFrame) -> DataFrame:
     )
 
 
-def decode_records(pairs: DataFrame, packed: bool = False) -> DataFrame:
+def decode_records(pairs: DataFrame) -> DataFrame:
     """One row per image of paired blocks: their other columns, then ``record, label, pixels``.
 
-    ``pixels`` is an array of numbers, or with ``packed`` the 784 bytes as they lie in the file.
+    ``pixels`` stays packed: the 784 bytes as they lie in the file.
     """
     block_columns = ["block", "images", "labels"]
 
@@ -209,22 +210,13 @@ def decode_records(pairs: DataFrame, packed: bool = False) -> DataFrame:
                 counts = pc.binary_length(some["labels"]).to_numpy()
                 owner = np.repeat(np.arange(len(counts)), counts)
                 first_record = some["block"].to_numpy() * BLOCK_RECORDS - (counts.cumsum() - counts)
-                labels = np.frombuffer(b"".join(some["labels"].to_pylist()), np.uint8)
                 yield (
                     some.drop_columns(block_columns)
                     .take(owner)
                     .append_column("record", pa.array(first_record[owner] + np.arange(len(owner)), pa.int32()))
-                    .append_column("label", pa.array(labels, pa.int32()))
-                    .append_column("pixels", _split_images(b"".join(some["images"].to_pylist()), packed))
+                    .append_column("label", pa.array(joined_bytes(some["labels"]), pa.int32()))
+                    .append_column("pixels", cut_bytes(joined_bytes(some["images"]), np.full(len(owner), IMAGE_SIZE)))
                 )
 
-    decoded = f"record int, label int, pixels {'binary' if packed else 'array<int>'}"
-    return pairs.mapInArrow(decode, f"{pairs.drop(*block_columns).schema.toDDL()}, {decoded}")
-
-
-def _split_images(data: bytes, packed: bool) -> pa.Array:
-    offsets = np.arange(0, len(data) + 1, IMAGE_SIZE, dtype=np.int32)
-    if packed:
-        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data)]
-        return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
-    return pa.ListArray.from_arrays(offsets, np.frombuffer(data, np.uint8).astype(np.int32))
+    kept = pairs.drop(*block_columns).schema.toDDL()
+    return pairs.mapInArrow(decode, f"{kept}, record int, label int, pixels binary")

@@ -114,9 +114,14 @@ class KeyedTable:
             changes = self._merge(self._live_rows().unionByName(changes))
         self._loads.commit(load, rows=changes)
 
-    def read(self) -> DataFrame:
-        """The table after all complete loads."""
+    def read(self, pick_keys: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        """The table after all complete loads.
+
+        ``pick_keys`` narrows rows down to some keys. It runs before the merge, so that only those are shuffled.
+        """
         rows = self._live_rows()
+        if pick_keys and self._live_loads():
+            rows = pick_keys(rows)
         return self._merge(rows) if len(self._live_loads()) > 1 else rows
 
     def _live_loads(self) -> list[int]:

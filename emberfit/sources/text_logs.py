@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from emberfit.functions.numeric import ColumnOrName, as_column
 from emberfit.functions.text import STAMP_PATTERN, parse_utc_stamp, six_decimals
+from emberfit.sources.tables import literal_table
 
 # The forms of line that the trainers write. 'biase' is how the logs spell it.
 _COUNT = "[0-9]{1,18}"
@@ -59,6 +60,17 @@ def write_log(steps: DataFrame, line: Column, order: Sequence[str], path: str) -
     steps.orderBy(*order).select(line).write.text(path)
 
 
+def write_classifier_log(trace: DataFrame, last_step: int, elapsed_s: float, loss: float, path: str) -> None:
+    """Write a classifier's steps, and then the two closing lines by which runs are timed and ranked."""
+    closing = [
+        (last_step + 1, f"Training elapsed time:{elapsed_s:f} s"),
+        (last_step + 2, f"After {last_step} training step(s), validation cross entropy = {loss:g}"),
+    ]
+    steps = trace.select(F.col("global_step").alias("line_no"), classifier_line().alias("line"))
+    lines = steps.union(literal_table(trace.sparkSession, closing, "line_no bigint, line string"))
+    write_log(lines, F.col("line"), ["line_no"], path)
+
+
 def _whole_line(form: str) -> str:
     return rf"\A[ \t\r\n]*+(?:{form})[ \t\r\n]*+\z"
 

@@ -84,12 +84,12 @@ def stream_examples(
 
 
 def revise_runs(steps: DataFrame, arrived: DataFrame, rate: float, last_step: int) -> DataFrame:
-    """The steps that are new or different once the ``arrived`` batches join those behind the known ``steps``.
+    """The steps that are new or different once the ``arrived`` batches join their runs' known ``steps``.
 
     A run trains on its first ``last_step`` complete batches by number, so a late batch pushes in and moves
     all later ones back. Steps keep their batch's moments, so redoing them needs no examples.
     """
-    known = steps.join(arrived, "run_id", "left_semi").select(*_BATCH, *MOMENTS, F.lit(False).alias("is_new"))
+    known = steps.select(*_BATCH, *MOMENTS, F.lit(False).alias("is_new"))
     in_order = Window.partitionBy("run_id").orderBy("batch_no")
     chosen = (
         arrived.select(*_BATCH, *MOMENTS, F.lit(True).alias("is_new"))
@@ -118,7 +118,8 @@ def train_runs_online(
         if number in steps:
             return
         arrived = batches.select(*_BATCH, F.inline("slots")).groupBy(*_BATCH).agg(*moments())
-        with cached(revise_runs(steps.read(), arrived, rate, last_step), eagerly=True) as revised:
+        known = steps.read_matching(batches.select("run_id"))
+        with cached(revise_runs(known, arrived, rate, last_step), eagerly=True) as revised:
             lines = keep_highest(revised.select(*step_key, "weight", "bias"), ["run_id"], ["global_step"])
             concurrently(
                 spark,

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from emberfit.operators.joins import join_lookup
 from emberfit.operators.summaries import keep_highest
 from emberfit.sources import files
 from emberfit.sources.saves import KeyedTable
@@ -140,3 +141,7 @@ class LiveTable:
     def read(self) -> DataFrame:
         """The latest row for each key."""
         return self._table.read().drop("load")
+
+    def read_matching(self, wanted: DataFrame) -> DataFrame:
+        """``read`` for the keys that agree with some row of ``wanted``, whose columns are all key columns."""
+        return self._table.read(partial(join_lookup, lookup=wanted.distinct(), keys=wanted.columns)).drop("load")

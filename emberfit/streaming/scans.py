@@ -15,8 +15,8 @@ from emberfit.operators.dealing import TrainingSet
 from emberfit.operators.evaluation import classify, score_examples
 from emberfit.operators.generation import random_network
 from emberfit.operators.local_steps import TurnSettings, default_workers, learn_once
-from emberfit.operators.scoring import packed_pixels
 from emberfit.operators.validation import image_verdict, is_labelled_image
+from emberfit.packing import packed_pixels, total_ink
 from emberfit.settings import BATCH_SIZE, CLASSIFIER_RATE
 from emberfit.sources import idx
 from emberfit.sources.models import network_table, read_snapshots, restore_network
@@ -31,7 +31,7 @@ _PAIRING_SCHEMA = (
     "stem string, block int, ready_us bigint, images binary, labels binary, file_path string, status string"
 )
 _PAIRING_FIELDS = ["stem", "block", "ready_us", "images", "labels", "file_path", "status"]
-_INGESTED_SCHEMA = "stem string, ready_at timestamp, record int, label int, pixels array<int>"
+_INGESTED_SCHEMA = "stem string, ready_at timestamp, record int, label int, pixels binary, ink int"
 
 _DAILY_KEY = ["scan_date", "predicted"]
 _DAILY_SCHEMA = (
@@ -109,7 +109,7 @@ def stream_idx_ingest(
         )
         ingested.commit(
             number,
-            images=idx.decode_records(pairs).where(is_class("label")),
+            images=idx.decode_records(pairs).where(is_class("label")).withColumn("ink", total_ink("pixels")),
             quarantine=outcomes.where("status IS NOT NULL").select("file_path", "status"),
         )
 
@@ -119,7 +119,7 @@ def stream_idx_ingest(
         .groupBy("stem", "label")
         .agg(
             F.count("*").alias("n_images"),
-            F.sum(F.aggregate("pixels", F.lit(0), lambda total, pixel: total + pixel)).alias("pixel_sum"),
+            F.sum("ink").alias("pixel_sum"),
             F.max("ready_at").alias("ready_at"),
         )
     )

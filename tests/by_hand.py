@@ -66,9 +66,9 @@ def cycle_side_by_side(batch_lists: list[list[np.ndarray]], rates: list[float],
     return np.array(lines)[..., 0].transpose(2, 0, 1)
 
 
-def stored_network(data_dir: str) -> tuple[int, dict[str, np.ndarray]]:
+def stored_network(data_dir: str, condition: str = "true") -> tuple[int, dict[str, np.ndarray]]:
     """The latest step and, by tensor, its values, m and v stacked along the first axis."""
-    rows = sql_rows(data_dir, "SELECT * FROM classifier_params QUALIFY step = max(step) OVER ()")
+    rows = sql_rows(data_dir, f"SELECT * FROM classifier_params WHERE {condition} QUALIFY step = max(step) OVER ()")
     tensors = {name: np.zeros((3, *shape)) for name, shape in SHAPES.items()}
     for _, name, i, j, *numbers in rows:
         tensors[name][:, i, j] = numbers

@@ -85,6 +85,28 @@ def test_gradient_over_all_images(spark, data_dir):
     assert_same_rows(classifier_scoring.mlp_gradient(spark, data_dir), expected)
 
 
+def test_gradient_noise_equals_that_of_gradients_taken_one_by_one(spark, data_dir):
+    images, expected = by_hand.labelled_images(data_dir).values(), []
+    for (step,) in sql_rows(data_dir, "SELECT DISTINCT step FROM classifier_params") if images else []:
+        _, tensors = by_hand.stored_network(data_dir, f"step = {step}")
+        mean = mean_square = 0
+        for image in images:
+            own = np.concatenate(list(by_hand.network_gradient(tensors, [image]).values()), axis=None)
+            mean += own / len(images)
+            mean_square += own @ own / len(images)
+        signal = mean @ mean
+        expected.append((step, len(images), signal**0.5, mean_square - signal, mean_square / signal - 1))
+    assert_same_rows(classifier_scoring.gradient_noise_scale(spark, data_dir), expected)
+
+
+def test_the_moment_of_an_idle_parameter_reaches_zero_without_turning_subnormal():
+    state = np.float32([[1], [1], [1]])
+    for t in range(1, 1000):
+        adam_update(state, np.float32([0]), 0.01, t)
+        assert state[1] == 0 or state[1] >= np.finfo(np.float32).tiny
+    assert state[1] == 0
+
+
 def test_first_adam_step_in_tasks_and_on_tables(spark):
     gradients, expected = [0.5, 1e-8, 0.0], [0.990000006, 0.999693466, 1.0]
     state = np.array([[1.0] * 3, [0.0] * 3, [0.0] * 3])

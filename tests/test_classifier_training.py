@@ -16,7 +16,7 @@ from emberfit.operators.lockstep import train_in_lockstep
 from emberfit.plans import classifier_scoring, classifier_training
 from emberfit.sources.models import ShapeMismatch, restore_network
 from emberfit.sources.saves import Saves
-from emberfit.sources.text_logs import parse_steps
+from emberfit.sources.text_logs import elapsed_seconds, parse_steps, validation_result
 from tests import by_hand, made_up
 from tests.comparing import assert_same_rows, rows_of, sql_rows, text_lines
 from tests.crashes import Crash, crash_before_commit
@@ -143,6 +143,8 @@ def test_classifier_from_files_learns_and_survives_a_crash(spark, sample_dir, tm
     assert (report.step, report.validation_loss) == (10_000, pytest.approx(sum(row[4] for row in result)))
     log = spark.createDataFrame(enumerate(text_lines(results.path(10_000, "log")), 1), "n bigint, line string")
     assert parse_steps(log).where("kind = 'classifier' AND global_step = n").count() == 10_000
+    closing = log.agg(F.max(elapsed_seconds("line")), F.max(validation_result("line")))
+    assert_same_rows(closing, [(report.elapsed_s, report.validation_loss)], tolerance=1e-5)
     decoded = Saves(spark, f"{straight}/input", "load").read_latest("records")
     assert decoded.where("table = 'quarantine' AND verdict = 'bad_label'").count() == len(records) - len(labelled)
 

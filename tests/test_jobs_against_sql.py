@@ -24,8 +24,10 @@ STATEMENTS = {
     line_scoring.linear_gradient: line_scoring_sql.DATASET_GRADIENTS,
     line_scoring.checkpoint_loss_curve: line_scoring_sql.CHECKPOINT_LOSSES,
     line_scoring.least_squares_gap: line_scoring_sql.LEAST_SQUARES_GAPS,
+    line_scoring.rate_headroom: line_scoring_sql.RATE_LIMITS,
     line_scoring.merge_checkpoints: line_scoring_sql.CURRENT_MODELS,
     examples.validate_examples: examples_sql.VERDICT_COUNTS,
+    examples.feed_health: examples_sql.FEED_TALLIES,
     examples.affine_label: examples_sql.AFFINE_TARGETS,
     examples.shard_rows: examples_sql.SHARD_RANGES,
     examples.sequential_batches: examples_sql.BATCH_SLOTS,
@@ -47,6 +49,7 @@ STATEMENTS = {
     classifier_scoring.validation_curve: classifier_scoring_sql.SNAPSHOT_SCORES,
     classifier_scoring.hidden_unit_activity: classifier_scoring_sql.UNIT_ACTIVITY,
     parameters.save_model: parameters_sql.LATEST_SNAPSHOT,
+    parameters.push_health: parameters_sql.WORKER_GRADIENTS,
     parameters.apply_gradients: parameters_sql.UPDATED_PARAMETERS,
     runs.training_log: runs_sql.LOG_MESSAGES,
     runs.parse_training_logs: runs_sql.PARSED_STEPS,

@@ -6,8 +6,9 @@ import numpy as np
 import pytest
 
 from emberfit.operators.batching import number_examples
+from emberfit.operators.generation import random_line
 from emberfit.operators.line_training import Batches, train_full_batch, train_stale
-from emberfit.plans import examples, line_training
+from emberfit.plans import examples, line_scoring, line_training
 from emberfit.sources.saves import Saves
 from emberfit.sources.text_logs import parse_steps
 from tests import by_hand, made_up
@@ -81,6 +82,21 @@ def test_short_batches_and_shards_are_left_out_and_the_limit_is_exact(spark, tmp
     assert_same_rows(train_stale(batches, 0.1, last_step), stale_steps(shard_batches(data_dir, workers), last_step))
 
 
+def test_a_seed_draws_the_start_of_the_shared_line(spark, tmp_path):
+    data_dir, start = line_folder(tmp_path, 300), random_line(spark, 3)
+    assert -1 <= start[0] < 1 and start != by_hand.START
+    steps = by_hand.descend(by_hand.batches_of(by_hand.usable_points(data_dir)), line=start)
+    trace = line_training.fit_linear(spark, data_dir, workers=1, last_step=3, seed=3)
+    assert_same_rows(trace, [(step, 0, *numbers) for step, numbers in enumerate(steps, 1)])
+
+
+def test_descent_converges_just_below_the_rate_limit_and_not_above_it(spark, awkward_dir):
+    limit = line_scoring.rate_headroom(spark, awkward_dir).where("run_id = 1").first().sync_limit
+    points = by_hand.usable_points(awkward_dir, "dataset_id = 7")
+    below, above = (by_hand.descend([points] * 1000, limit * factor) for factor in (0.99, 1.01))
+    assert below[-1][0] < below[0][0] < above[-1][0] / 1e6
+
+
 def test_a_failing_task_is_reported_to_the_caller(spark, tmp_path):
     table = Path(line_folder(tmp_path, 5000), "xy_examples.parquet")
     content = table.read_bytes()
