@@ -77,6 +77,7 @@ def _parser() -> argparse.ArgumentParser:
         command.set_defaults(job=job)
         command.add_argument("data_dir", help="the folder that holds the input tables")
         command.add_argument("--result", help="write the result to this new Parquet table instead of showing it")
+        command.add_argument("--spark-ui", action="store_true", help="serve Spark's web page while the job runs")
         _add_flags(command, job)
     return parser
 
@@ -84,14 +85,14 @@ def _parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job. A failure ends the process with its traceback and a non-zero status."""
     settings = vars(_parser().parse_args(arguments))
-    job, result_path = settings.pop("job"), settings.pop("result")
+    job, result_path, spark_ui = (settings.pop(name) for name in ("job", "result", "spark_ui"))
     if "options" in inspect.signature(job).parameters:
         options = {field.name: settings.pop(field.name) for field in dataclasses.fields(StreamOptions)}
         settings["options"] = StreamOptions(**options)
 
     logging.basicConfig(format="%(message)s")
     logging.getLogger("emberfit").setLevel(logging.INFO)
-    spark = SparkSession.builder.appName(f"emberfit {job.__name__}").getOrCreate()
+    spark = SparkSession.builder.appName(f"emberfit {job.__name__}").config("spark.ui.enabled", spark_ui).getOrCreate()
     result = job(spark, **settings)
     if result_path:
         write_table(result, result_path)

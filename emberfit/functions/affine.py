@@ -11,7 +11,7 @@ Maps compose associatively, which is what lets Spark work on a long chain of ste
 The algebra is kept as SQL text: every argument is a SQL expression, usually just a column name.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 _FIELDS = ("pp", "pq", "p0", "qp", "qq", "q0")
@@ -56,6 +56,13 @@ def composed(moves: str) -> Column:
     return F.expr(f"aggregate({moves}, {IDENTITY}, (so_far, next) -> {_then('so_far', 'next')})")
 
 
+def added_up(move: str, window: WindowSpec) -> Column:
+    """The single map that shifts a point by the sum of what each map in a window would shift it by."""
+    unmoved = {name: int(name in ("pp", "qq")) for name in _FIELDS}
+    entries = [(F.expr(f"sum({move}.{name} - {own})").over(window) + own).alias(name) for name, own in unmoved.items()]
+    return F.struct(*entries)
+
+
 def repeated(move: str, times: str) -> Column:
     """A map applied ``times`` times, by squaring: the cost grows with the digits of ``times`` only."""
     squared = f"array({_then('so_far', 'so_far')})"

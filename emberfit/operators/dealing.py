@@ -36,13 +36,15 @@ class Deal:
     by a hash of the key, so hands are even whatever the data, and the same after a lost executor.
 
     Consecutive lots form a *shelf*, of which one at a time is cached. If there is more than one, all are
-    first written to the shared folder, so that a shelf is read without scanning the whole table again.
+    first written to the shared folder, so that a shelf is read without scanning the whole table again. A
+    ``lasting`` deal is one for hundreds of jobs: the lineage of an only shelf is cut, so each has less to plan.
     """
 
-    def __init__(self, train: TrainingSet, workers: int, lots: int, seed: int):
+    def __init__(self, train: TrainingSet, workers: int, lots: int, seed: int, lasting: bool = False):
         require_positive(workers=workers, lots=lots)
         self.spark, self.workers, self.lots = train.rows.sparkSession, workers, lots
         self._shelf_lots = max(1, min(lots, CACHED_ROWS_PER_WORKER * workers * lots // max(train.size, 1)))
+        self._cut_lineage = lasting and lots == self._shelf_lots
         self._cached: dict[int, DataFrame] = {}
         lot = f"pmod(shiftright(draw, 32), {lots})"
         drawn = train.rows.select(random_bits(seed, *train.key).alias("draw"), "features", "label")
@@ -74,8 +76,7 @@ class Deal:
             self._release()
             hands = self._dealt.where(f"shelf = {shelf}").repartitionById(self.workers, "worker")
             hands = hands.sortWithinPartitions("lot", "draw").drop("draw", "shelf")
-            # An only shelf serves every job of the run. Cutting its lineage leaves each of them less to plan.
-            self._cached[shelf] = (materialize(hands) if self.lots == self._shelf_lots else hands).persist()
+            self._cached[shelf] = (materialize(hands) if self._cut_lineage else hands).persist()
         return self._cached[shelf].where(f"lot = '{lot}'") if self._shelf_lots > 1 else self._cached[shelf]
 
     def _release(self) -> None:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from emberfit.functions import affine
-from emberfit.functions.lines import Line, descent_move, gradient, moments, moments_of_equal_parts, mse
+from emberfit.functions.lines import MOMENTS, Line, descent_move, moments, moments_of_equal_parts, mse
 from emberfit.operators.batching import full_batches, shard_rows, step_schedule
 from emberfit.operators.recurrence import with_start_points
 from emberfit.settings import START_LINE, require_positive
@@ -75,24 +75,17 @@ def train_stale(
     one by one, so all but the first are stale. Many workers act like a high rate; see ``train_sync``.
     ``start`` is the line after ``from_step`` steps, which all workers read when they begin.
     """
-    workers = max(len(batches.counts), 1)
-    first_turn = from_step // workers
-    steps = batches.scheduled(last_step, from_step).withColumn("turn", F.col("turn") - first_turn)
-    # Gradients taken at one point add up, so a turn moves the line like one step on all its batches.
-    turns = steps.groupBy("turn").agg((F.count("*") * rate).alias("turn_rate"), *moments_of_equal_parts())
-    moves = turns.select("turn", descent_move("turn_rate").alias("move"))
-    starts = with_start_points(moves, [], "turn", -(-last_step // workers) - first_turn, affine.point(*start))
-
-    weight, bias = F.col("start.p"), F.col("start.q")
-    by_weight, by_bias = gradient(weight, bias)
-    so_far = Window.partitionBy("turn").orderBy("global_step")
-    return steps.join(starts, "turn").select(
-        "global_step",
-        F.col("shard").alias("worker"),
-        mse(weight, bias).alias("loss"),
-        (weight - rate * F.sum(by_weight).over(so_far)).alias("weight"),
-        (bias - rate * F.sum(by_bias).over(so_far)).alias("bias"),
+    ends_turn = f"global_step % {max(len(batches.counts), 1)} = 0"
+    turn_so_far = affine.added_up("move", Window.partitionBy("turn").orderBy("global_step"))
+    steps = (
+        batches.scheduled(last_step, from_step)
+        .withColumn("move", descent_move(rate))
+        .select("global_step", F.col("shard").alias("worker"), *MOMENTS, turn_so_far.alias("turn_so_far"))
+        # The line that the workers read stands still during a turn, and moves by all its steps at the last one.
+        .withColumn("move", F.expr(f"if({ends_turn}, turn_so_far, {affine.IDENTITY})"))
     )
+    read = with_start_points(steps, [], "global_step", last_step + 1, affine.point(*start))
+    return _with_step_results(read.withColumn("move", F.col("turn_so_far"))).drop(*MOMENTS, "turn_so_far")
 
 
 def train_sync(batches: Batches, rate: float, last_step: int, start: Line = START_LINE) -> DataFrame:

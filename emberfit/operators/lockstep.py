@@ -37,13 +37,13 @@ def lockstep_workers(spark: SparkSession, rows_per_step: int) -> int:
 
 def deal_full_batch(train: TrainingSet) -> Deal:
     """A deal in which every step sees all the examples."""
-    return Deal(train, lockstep_workers(train.rows.sparkSession, train.size), lots=1, seed=0)
+    return Deal(train, lockstep_workers(train.rows.sparkSession, train.size), lots=1, seed=0, lasting=True)
 
 
 def deal_batches(train: TrainingSet, workers: int, batch_size: int, seed: int) -> Deal:
     """A deal with one lot per step, in which a worker's batch has ``batch_size`` examples on average."""
     require_positive(workers=workers, batch_size=batch_size)
-    return Deal(train, workers, max(1, -(-train.size // (workers * batch_size))), seed)
+    return Deal(train, workers, max(1, -(-train.size // (workers * batch_size))), seed, lasting=True)
 
 
 def _worker_gradients(lot: DataFrame, layout: Layout, values: Broadcast) -> DataFrame:

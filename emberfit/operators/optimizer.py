@@ -43,8 +43,9 @@ def judge_pushes(pushes: DataFrame, params: DataFrame) -> DataFrame:
         .when(F.col("is_known"), OK)
         .otherwise("unknown_parameter")
     )
-    matched = join_lookup(pushes.dropDuplicates(["push_id", *ADDRESS]), known, ADDRESS, "left")
-    return matched.select(*pushes.columns, verdict.alias("verdict"))
+    judged = join_lookup(pushes, known, ADDRESS, "left").select(*pushes.columns, verdict.alias("verdict"))
+    # With the verdict among the keys, a filter on it is applied before the shuffle.
+    return judged.dropDuplicates(["push_id", *ADDRESS, "verdict"])
 
 
 def worker_health(judged: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from emberfit.functions.numeric import array_literal, quotient
+from emberfit.sources.tables import literal_table
 from emberfit.workspace import materialize, shuffle_width
 
 SPAN = "span"
@@ -29,6 +30,9 @@ _SAMPLES_PER_SPAN = 32
 _ROWS_PER_PARTITION = 4_000_000
 _MOVING_BLOCK_ROWS = 4096
 
+# Spark prints a constant wherever it describes the plan, so more edges than this come from a one-row table.
+_MOST_INLINED_EDGES = 1024
+
 # The bits of ``monotonically_increasing_id`` that count rows within a partition.
 _ROW_ID_BITS = 33
 
@@ -40,7 +44,7 @@ def _span_bits(partitions: int) -> int:
 def _profile(rows: DataFrame, n_rows: int, value: str, group: str, spans: int) -> tuple[list[float], list[int]]:
     """From a bounded sample: edges that cut ``value`` into up to ``spans`` even parts, and the groups that need it."""
     share = min(1.0, spans * _SAMPLES_PER_SPAN / max(n_rows, 1))
-    values, groups = rows.selectExpr(value, group).sample(share, seed=0).toArrow().columns
+    values, groups = rows.selectExpr(value, group).sample(fraction=share, seed=0).toArrow().columns
     stride = len(values) // spans + 1
     groups, sizes = np.unique(groups, return_counts=True)
     return np.sort(values)[stride::stride].tolist(), groups[sizes > stride / 2].tolist()
@@ -48,11 +52,16 @@ def _profile(rows: DataFrame, n_rows: int, value: str, group: str, spans: int) -
 
 def _with_edge_count(rows: DataFrame, value: str, edges: list[float]) -> DataFrame:
     """Add, as the span, the number of edges below a value: a binary search, unrolled to run as generated code."""
-    searched = rows.withColumns({"_edges": array_literal(edges, "double"), SPAN: F.lit(0)})
+    if len(edges) <= _MOST_INLINED_EDGES:
+        ascending = array_literal(edges, "double")
+    else:
+        ascending = literal_table(rows.sparkSession, [(edges,)], "edges array<double>").scalar()
+    below = F.col(SPAN)
+    searched = rows.withColumn(SPAN, F.lit(0))
     for bit in reversed(range(len(edges).bit_length())):
-        beyond = f"{value} > get(_edges, {SPAN} + {(1 << bit) - 1})"
-        searched = searched.withColumn(SPAN, F.expr(f"{SPAN} + if({beyond}, {1 << bit}, 0)"))
-    return searched.drop("_edges")
+        beyond = F.expr(value) > F.get(ascending, below + ((1 << bit) - 1))
+        searched = searched.withColumn(SPAN, below + F.when(beyond, 1 << bit).otherwise(0))
+    return searched
 
 
 def distinct_in_spans(rows: DataFrame, column: str, keys: Sequence[str] = ()) -> DataFrame:

@@ -1,6 +1,8 @@
 """Using and judging a stored classifier; unless a job says otherwise, its latest snapshot.
 
-The classifier is the table ``classifier_params``, or with ``model_dir`` the checkpoint folder of a training job.
+The classifier is the table ``classifier_params``, or with ``model_dir`` the checkpoint folder of a training job. A
+scan is *readable* with exactly 784 pixels from 0 to 255, and *labelled* if it also has a label from 0 to 9; repeats
+count once. Its *loss* is minus the logarithm of its label's probability, taken as at least 1e-10.
 """
 
 from functools import partial
@@ -32,20 +34,29 @@ def _scores(spark: SparkSession, data_dir: str, model_dir: str | None) -> DataFr
 
 
 def dense_layer(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
-    """Project every scan through the first layer, giving compact features ``z``; null if it is unreadable."""
+    """Project every scan through the first layer, giving compact features for other models.
+
+    One row per scan. ``z`` has a value per hidden unit, before the rectifier, and is null if it is unreadable.
+    """
     examples = packed_examples(_images(spark, data_dir).withColumn("pixels", readable_pixels("pixels")))
     z = scoring.hidden_inputs(spark, _classifier(spark, data_dir, model_dir), "features")
     return examples.select("image_id", z.alias("z"))
 
 
 def relu(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply the rectifier to every vector of the embedding table."""
+    """Apply the rectifier to every vector of the embedding table.
+
+    In ``activations`` negative elements have become 0. Null and NaN elements stay, so bad input remains visible.
+    """
     embeddings = read_table(spark, data_dir, "embeddings")
     return embeddings.select("vec_id", vectors.relu("embedding").alias("activations"))
 
 
 def softmax(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn every vector of the embedding table, taken as scores, into probabilities."""
+    """Turn every vector of the embedding table, taken as scores, into probabilities.
+
+    Scores of any size are safe. ``probs`` is null for a vector that is empty or not finite throughout.
+    """
     embeddings = read_table(spark, data_dir, "embeddings")
     return embeddings.select("vec_id", vectors.softmax("embedding").alias("probs"))
 
@@ -53,27 +64,40 @@ def softmax(spark: SparkSession, data_dir: str) -> DataFrame:
 def mlp_predict(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
 ) -> DataFrame:
-    """Classify every scan, labelled or not, and store the ``predictions``; null for an unreadable one."""
+    """Classify every scan, labelled or not, and store the ``predictions``.
+
+    One row per scan: the ten ``probs`` and the ``predicted`` class, the lowest on ties; null if it is unreadable.
+    """
     classified = evaluation.classify(_images(spark, data_dir), _classifier(spark, data_dir, model_dir))
     predictions = classified.select("image_id", "probs", "predicted").dropDuplicates(["image_id"])
     return write_table(predictions, f"{output_dir or fresh_folder(spark, 'mlp_predict')}/predictions")
 
 
 def clipped_log_loss(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
-    """Give each labelled image its loss, and tell whether its label's probability had to be clipped."""
+    """Give each labelled image its loss, to find the ones that the classifier or their label gets wrong.
+
+    ``clipped`` marks images whose label's probability is below the floor. Training learns nothing from those.
+    """
     clipped = F.get("probs", F.col("label")) < vectors.PROBABILITY_FLOOR
     return _scores(spark, data_dir, model_dir).select("image_id", "label", "loss", clipped.alias("clipped"))
 
 
 def cross_entropy(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
-    """Sum the loss per writer, to see whose handwriting the classifier fails on."""
+    """Sum the loss per writer, to see whose handwriting the classifier fails on.
+
+    One row per writer, unknown ones together, with the labelled ``n_images``. The rows add up to the table's loss.
+    """
     return evaluation.cross_entropy(_scores(spark, data_dir, model_dir), ["writer_id"])
 
 
 def sampled_cross_entropy(
     spark: SparkSession, data_dir: str, one_in: int = 10, seed: int = 0, model_dir: str | None = None
 ) -> DataFrame:
-    """Score a random share of each class. The sum of ``factor * loss`` estimates the loss of all images."""
+    """Estimate the loss of all labelled images cheaply, by scoring a random share of each class.
+
+    One in ``one_in`` images of a class is drawn, rounded up. One row per drawn image, with its ``loss`` and the
+    ``factor`` of images that it stands for; the sum of ``factor * loss`` is the estimate.
+    """
     labelled = _images(spark, data_dir).where(is_labelled_image()).select("image_id", "label", "pixels")
     probs = scoring.class_probabilities(spark, _classifier(spark, data_dir, model_dir), "pixels")
     drawn = stratified_sample(labelled, "image_id", one_in, seed).withColumn("probs", probs)
@@ -81,28 +105,45 @@ def sampled_cross_entropy(
 
 
 def mlp_gradient(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
-    """Compute the gradient of the summed loss of all labelled images, for every parameter."""
+    """Compute the gradient of the summed loss of all labelled images: the direction that training would take.
+
+    One row per parameter ``name, i, j``, zeros included. Gradients of separate tables of images add up.
+    """
     examples = packed_examples(_images(spark, data_dir).where(is_labelled_image()))
     return scoring.summed_gradient(examples, _classifier(spark, data_dir, model_dir))
 
 
 def digit_confusion(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
-    """Count which digits the classifier takes for which."""
+    """Count which digits the classifier takes for which.
+
+    One row for each of the 100 pairs of ``label`` and ``predicted`` class: ``n_images``, and their ``share`` of the
+    label's images.
+    """
     return evaluation.confusion(_scores(spark, data_dir, model_dir))
 
 
 def hardest_images(spark: SparkSession, data_dir: str, per_label: int = 10, model_dir: str | None = None) -> DataFrame:
-    """List the worst misclassified images of each class."""
+    """List the worst misclassified images of each class: they make most of the loss, and often have wrong labels.
+
+    Up to ``per_label`` rows per label, with their ``place`` from 1 by falling loss and then by id.
+    """
     return evaluation.worst_mistakes(_scores(spark, data_dir, model_dir), per_label)
 
 
 def validation_curve(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
-    """Score every snapshot on the training and the validation set, to pick the one to keep."""
+    """Score every snapshot on the training and the validation set, to pick the one to keep.
+
+    The first twelfth of the labelled images is for validation. One row per ``step`` and ``split``: ``n_images``,
+    their summed ``loss``, ``n_correct``, and ``is_best`` for the split's earliest step with the lowest loss.
+    """
     return evaluation.validation_curve(_images(spark, data_dir), read_snapshots(spark, data_dir, model_dir))
 
 
 def hidden_unit_activity(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
-    """Find the dead and the busy hidden units of every snapshot, over all readable scans."""
+    """Find the dead and the busy hidden units of every snapshot, to choose the layer's size and the rate.
+
+    One row per ``step`` and ``unit``: on how many readable scans it fires, and its mean and highest activation.
+    """
     examples = packed_examples(_images(spark, data_dir).where(is_readable("pixels")))
     snapshots = read_snapshots(spark, data_dir, model_dir)
     return evaluation.over_snapshots(snapshots, partial(scoring.unit_activity, examples))

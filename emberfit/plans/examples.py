@@ -1,4 +1,8 @@
-"""Preparing regression examples: checking, generating, sharding and batching."""
+"""Preparing regression examples: checking, generating, sharding and batching.
+
+An example is *usable* if its ``x`` and ``y`` are finite. Examples are in the order of ``row_id``, repeats count
+once, and those without a ``dataset_id`` form a data set of their own.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +25,9 @@ def _numbered(spark: SparkSession, data_dir: str, *by: str) -> DataFrame:
 def validate_examples(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Sort raw examples into a clean table and a quarantine, and count them by data set and verdict.
 
-    The two are stored as ``examples/table=clean`` and ``examples/table=quarantine``.
+    A single NaN would spoil a whole run, so this comes before training. The ``verdict`` is 'missing', 'not_finite'
+    or 'ok'; ``n_rows`` counts distinct rows and ``n_repeats`` their further copies. The rows are stored as
+    ``examples/table=clean`` and ``examples/table=quarantine``. A table of another schema is refused.
     """
     distinct = count_copies(read_checked_table(spark, data_dir, "xy_examples"), "row_id")
     folder = f"{output_dir or fresh_folder(spark, 'validate_examples')}/examples"
@@ -42,14 +48,20 @@ def feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def uniform_features(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
-    """Draw as many uniform features as the example table has rows."""
+    """Draw as many uniform features as the example table has rows, as input for trial runs of that size.
+
+    One row per ``row_id`` from 0, with ``x`` in [0, 1). A row's ``x`` follows from the seed and its id alone.
+    """
     return generation.uniform_features(spark, read_table(spark, data_dir, "xy_examples").count(), seed)
 
 
 def affine_label(
     spark: SparkSession, data_dir: str, weight: float = TABLE_LINE[0], bias: float = TABLE_LINE[1]
 ) -> DataFrame:
-    """Give every example's feature a ``target`` on a known line, so that training has a known answer."""
+    """Give every example's feature a ``target`` on a known line, so that training has a known answer.
+
+    One row per ``row_id``. The table's own label is ignored, and a null or non-finite ``x`` carries through.
+    """
     features = read_table(spark, data_dir, "xy_examples").select("row_id", "x").dropDuplicates(["row_id"])
     return generation.affine_label(features, (weight, bias), "target")
 
@@ -57,7 +69,11 @@ def affine_label(
 def shard_rows(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, workers: int = SHARDS
 ) -> DataFrame:
-    """Store the usable examples as ``shards/shard=N``, one per worker, and describe what was stored."""
+    """Store the usable examples as ``shards/shard=N``, so that each worker can read its own part alone.
+
+    Shards are consecutive stretches whose sizes differ by one at most. One row per shard that has examples, with
+    its ``n_rows``, ``first_id`` and ``last_id`` as read back from the stored files.
+    """
     sharded = batching.shard_rows(_numbered(spark, data_dir), workers).drop("size")
     stored = write_table(sharded, f"{output_dir or fresh_folder(spark, 'shard_rows')}/shards", ["shard"])
     return stored.groupBy("shard").agg(
@@ -68,19 +84,29 @@ def shard_rows(
 def sequential_batches(
     spark: SparkSession, data_dir: str, workers: int = WORKERS, batch_size: int = BATCH_SIZE
 ) -> DataFrame:
-    """Give every usable example its shard, its batch in the shard and its slot in the batch."""
+    """Give every usable example its shard, its batch in the shard and its slot in the batch.
+
+    This is the order in which the line trainers meet the examples. All three count from 0, and a shard's short last
+    batch is kept.
+    """
     sharded = batching.shard_rows(_numbered(spark, data_dir), workers)
     return batching.sequential_batches(sharded, batch_size).select("row_id", "shard", "batch_id", "slot")
 
 
 def full_batches(spark: SparkSession, data_dir: str, batch_size: int = BATCH_SIZE) -> DataFrame:
-    """Keep the examples of each data set that fill whole batches."""
+    """Keep the examples of each data set that fill whole batches, since trainers never take a short one.
+
+    One row per example kept, with its ``batch_id`` within the data set.
+    """
     batched = batching.full_batches(_numbered(spark, data_dir, "dataset_id"), batch_size)
     return batched.select("row_id", "dataset_id", "batch_id")
 
 
 def pack_columns(spark: SparkSession, data_dir: str, batch_size: int = BATCH_SIZE) -> DataFrame:
-    """Pack each data set's batches, short ones included, into aligned arrays of features and labels."""
+    """Pack each data set's batches into aligned arrays of features and labels, as a trainer takes them.
+
+    One row per data set and ``batch_id``, short last batches included, with ``xs`` and ``ys`` in example order.
+    """
     batched = batching.sequential_batches(_numbered(spark, data_dir, "dataset_id"), batch_size)
     return batching.pack_columns(batched, ["dataset_id"])
 
@@ -92,7 +118,11 @@ def stop_at_step(
     batch_size: int = BATCH_SIZE,
     last_step: int = LINE_STEPS,
 ) -> DataFrame:
-    """List the shard and batch of every step up to a limit that all workers share."""
+    """List the shard and batch of every step up to a limit that all workers share.
+
+    It shows which examples stand behind a step of a trace. The shards that have a full batch take turns, each
+    starting over after its last batch. One row per ``global_step``; ``first_id`` is the batch's lowest id.
+    """
     batches = Batches.of(_numbered(spark, data_dir), workers, batch_size)
     return batches.scheduled(last_step).select("global_step", "shard", "batch_id", "first_id")
 
@@ -109,8 +139,9 @@ def map_shards(
 ) -> DataFrame:
     """Run a trainer on every shard and return one status row per shard.
 
-    The caller's ``routine`` gets a shard's number and its rows in id order, and returns a row of ``schema``;
-    an error in it is raised to the caller. Without a routine, each shard trains a private line.
+    The caller's ``routine`` gets a shard's number and its rows in id order, and returns a row of ``schema``; an
+    error in it is raised to the caller. Without a routine, each shard trains a private line in one pass and reports
+    ``n_rows, steps, weight, bias`` and the ``status`` 'trained' or 'too_small'.
     """
     sharded = batching.shard_rows(_numbered(spark, data_dir), workers)
     if routine:

@@ -1,4 +1,8 @@
-"""Preparing digit images: decoding files, checking scans, features, targets, splits and epochs."""
+"""Preparing digit images: decoding files, checking scans, features, targets, splits and epochs.
+
+A scan is *readable* if it has exactly 784 pixels from 0 to 255, and *labelled* if it also has a label from 0 to 9.
+Repeated scans count once.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,7 +18,12 @@ from emberfit.workspace import cached, fresh_folder
 
 
 def read_idx_dataset(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Decode paired image and label files into the table ``images``; list the others in ``rejected_files``."""
+    """Decode paired image and label files into the table ``images``; list the others in ``rejected_files``.
+
+    One row per ``stem`` and ``record`` of each well-formed pair with equal counts, with its ``label``, even if that
+    is no digit, and its ``pixels``. The stored table keeps the pixels as 784 bytes, a form that trainers take and
+    that is far cheaper to write. ``data_dir`` holds the ``idx_files`` table or else the raw files.
+    """
     with cached(idx.file_blocks(idx.read_idx_files(spark, data_dir)), eagerly=True) as blocks:
         images, _ = write_tables(
             output_dir or fresh_folder(spark, "read_idx_dataset"),
@@ -25,14 +34,19 @@ def read_idx_dataset(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def idx_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell for every image or label file whether training can load it, and if not, why."""
+    """Tell for every image or label file whether training can load it, and if not, why.
+
+    The ``status`` is the first that applies of 'other_name', 'unreadable', 'bad_header', 'bad_length',
+    'no_partner', 'count_mismatch' and 'ok'. A well-formed file also shows its ``n_records``.
+    """
     return idx.audit(idx.file_blocks(idx.read_idx_files(spark, data_dir), with_data=False))
 
 
 def validate_images(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Sort scans into a clean table and a quarantine, and give each one's verdict and number of copies.
 
-    The two are stored as ``images/table=clean`` and ``images/table=quarantine``.
+    The ``verdict`` is the first that applies of 'no_pixels', 'wrong_length', 'bad_pixel', 'unlabelled', 'bad_label'
+    and 'ok'. The scans are stored as ``images/table=clean`` and ``images/table=quarantine``.
     """
     distinct = count_copies(read_checked_table(spark, data_dir, "digit_images"), "image_id")
     folder = f"{output_dir or fresh_folder(spark, 'validate_images')}/images"
@@ -41,19 +55,29 @@ def validate_images(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def image_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scale every scan to the feature vector that the classifier takes; null if it is unreadable."""
+    """Scale every scan to the feature vector that the classifier takes.
+
+    One row per scan. ``features`` holds its pixels divided by 255, and is null if it is unreadable.
+    """
     images = read_table(spark, data_dir, "digit_images").dropDuplicates(["image_id"])
     return images.select("image_id", image_columns.image_features("pixels").alias("features"))
 
 
 def one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn every scan's label into a target vector; null if the label is no class."""
+    """Turn every scan's label into the target vector that a loss over class probabilities takes.
+
+    One row per scan. ``target`` has ten places, with 1 at the label's, and is null if the label is no class.
+    """
     labels = read_table(spark, data_dir, "digit_images").select("image_id", "label").distinct()
     return labels.select("image_id", vectors.one_hot("label").alias("target"))
 
 
 def holdout_split(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Hold out the first twelfth of the labelled images, storing both sets as ``images/split=NAME``."""
+    """Hold out the first twelfth of the labelled images, so that models are judged on images they never saw.
+
+    One row per image: its ``split``, 'validation' or 'train', and its ``position`` there in id order. Both sets are
+    stored with their pixels and labels as ``images/split=NAME``.
+    """
     labelled = read_table(spark, data_dir, "digit_images").where(is_labelled_image())
     images = labelled.select("image_id", "pixels", "label").dropDuplicates(["image_id"])
     holdout = batching.Holdout(images, ["image_id"])
@@ -73,6 +97,10 @@ def epoch_batches(
     workers: int = WORKERS,
     seed: int = 0,
 ) -> DataFrame:
-    """Deal the labelled images to workers in batches, in a new random order for every epoch."""
+    """Deal the labelled images to workers in batches, in a new random order for every epoch.
+
+    One row per ``epoch`` and image, with its ``position``, ``batch_id`` and ``worker``. A batch may reach into the
+    next epoch, so only the very last one can be short.
+    """
     ids = read_table(spark, data_dir, "digit_images").where(is_labelled_image()).select("image_id").distinct()
     return batching.epoch_batches(ids, "image_id", epochs, batch_size, workers, seed)

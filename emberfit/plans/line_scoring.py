@@ -1,4 +1,8 @@
-"""Using and judging lines: predictions, losses, gradients and the saved models of earlier runs."""
+"""Using and judging lines: predictions, losses, gradients and the saved models of earlier runs.
+
+An example is *usable* if its ``x`` and ``y`` are finite, and repeats count once. A checkpoint is *valid* if its
+save was committed and its line is finite. A run's *current* line is its valid checkpoint of the highest step.
+"""
 
 import itertools
 
@@ -24,7 +28,11 @@ def _checkpoints_runs_examples(spark: SparkSession, data_dir: str) -> list[DataF
 
 
 def linear_predict(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Score every example with the newest saved line of its data set, and store the ``predictions``."""
+    """Score every example with the newest saved line of its data set, and store the ``predictions``.
+
+    The line is the valid checkpoint that any run on that data set saved last. One row per example, with that
+    ``checkpoint_id``; the ``prediction`` is null if there is no line or ``x`` is not finite.
+    """
     checkpoints, runs, examples = _checkpoints_runs_examples(spark, data_dir)
     models = line_models.newest_dataset_models(checkpoints, runs)
     scored = line_models.linear_predict(examples.drop("y").dropDuplicates(["row_id"]), models)
@@ -37,31 +45,47 @@ def linear_predict(spark: SparkSession, data_dir: str, output_dir: str | None =
 def mse_loss(
     spark: SparkSession, data_dir: str, weight: float = TABLE_LINE[0], bias: float = TABLE_LINE[1]
 ) -> DataFrame:
-    """Measure the mean squared error of one line on each data set."""
+    """Measure how well one shared line fits each data set.
+
+    One row per data set: its usable ``n_rows`` and their mean squared error ``mse``, outliers included.
+    """
     return line_models.mse_loss(_usable(spark, data_dir), (weight, bias), _BY_DATASET)
 
 
 def linear_gradient(
     spark: SparkSession, data_dir: str, weight: float = START_LINE[0], bias: float = START_LINE[1]
 ) -> DataFrame:
-    """Compute each data set's gradient of the mean squared error at one line."""
+    """Compute each data set's gradient of the mean squared error at one line: where it would pull that line.
+
+    One row per data set. Weighted by ``n_rows``, the ``grad_weight`` and ``grad_bias`` average to the table's.
+    """
     return line_models.linear_gradient(_usable(spark, data_dir), (weight, bias), _BY_DATASET)
 
 
 def residual_quantiles(
     spark: SparkSession, data_dir: str, weight: float = TABLE_LINE[0], bias: float = TABLE_LINE[1]
 ) -> DataFrame:
-    """Approximate the typical and the tail errors of one line in each data set."""
+    """Approximate the typical and the tail errors of one line in each data set, which a mean would blur.
+
+    One row per data set: its exact ``n_rows`` and ``p50, p90, p99`` of the absolute error.
+    """
     return line_models.residual_quantiles(_usable(spark, data_dir), (weight, bias), _BY_DATASET)
 
 
 def checkpoint_loss_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Evaluate every saved line on its run's whole data set: a loss curve without the noise of batches."""
+    """Evaluate every saved line on its run's whole data set: a loss curve without the noise of batches.
+
+    One row per valid checkpoint whose data set has usable examples, with their ``n_rows`` and ``mse``.
+    """
     return line_models.checkpoint_losses(*_checkpoints_runs_examples(spark, data_dir))
 
 
 def least_squares_gap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how far each run's current line is from the least-squares line of its data set."""
+    """Show how far each run's current line is from the best possible one, and so what more training could gain.
+
+    One row per run with a line and data: the least-squares line of its data set, that line's ``best_mse``, the
+    run's ``model_mse`` and the difference ``excess_mse``. Where ``x`` never varies, the best line is flat.
+    """
     return line_models.least_squares_gap(*_checkpoints_runs_examples(spark, data_dir))
 
 

@@ -1,4 +1,9 @@
-"""Training lines on the example table: shared, synchronous, per data set, swept and resumed."""
+"""Training lines on the example table: shared, synchronous, per data set, swept and resumed.
+
+Trainers take each example with a finite ``x`` and ``y`` once, cut them into batches in the order of ``row_id`` and
+leave out short batches. They start from ``settings.START_LINE``. In a trace, ``loss`` is the batch's mean squared
+error before the step, and ``weight`` and ``bias`` are the line after it.
+"""
 
 from functools import partial
 
@@ -60,9 +65,10 @@ def fit_linear(
 ) -> DataFrame:
     """Train one line that workers share, each on its own shard, and return every step.
 
-    The run goes past ``last_step`` if it takes that to use every batch. It stores ``quarantine`` (unusable
-    rows with their reason), ``trace``, the text ``log``, the loss ``summary`` and the final ``model``. If a
-    task fails for good, the error is raised here.
+    Workers read the line together and then apply their gradients one by one, as asynchronous workers do. The run
+    goes past ``last_step`` if it takes that to use every batch, and with a ``seed`` it starts from a random weight.
+    It stores ``quarantine`` (unusable rows with their reason), ``trace``, the text ``log``, the loss ``summary``
+    and the final ``model``. If a task fails for good, the error is raised here.
     """
     output_dir = output_dir or fresh_folder(spark, "fit_linear")
     examples = read_checked_table(spark, data_dir, "xy_examples")
@@ -128,7 +134,11 @@ def fit_linear_sync(
     batch_size: int = BATCH_SIZE,
     last_step: int = LARGE_STEPS,
 ) -> DataFrame:
-    """Train the shared line with all workers' gradients averaged into each step, and store the ``model``."""
+    """Train the shared line with all workers' gradients averaged into each step, and store the ``model``.
+
+    Unlike ``fit_linear``, this stays stable however many workers there are. One row per step, for ``last_step``
+    steps or as many as it takes to use every batch.
+    """
     batches = Batches.of(number_examples(read_table(spark, data_dir, "xy_examples")), workers, batch_size)
     last_step = max(last_step, batches.turns_per_pass)
     trace = materialize(line_training.train_sync(batches, rate, last_step))
@@ -139,7 +149,10 @@ def fit_linear_sync(
 def fit_linear_full_batch(
     spark: SparkSession, data_dir: str, rate: float = LINE_RATE, last_step: int = LARGE_STEPS
 ) -> DataFrame:
-    """Train a line with the whole table in every step. The table is read only once."""
+    """Train a line with the whole table in every step, which gives a loss curve free of batch noise.
+
+    One row per step. The table is read only once, however many steps there are.
+    """
     examples = usable_examples(read_table(spark, data_dir, "xy_examples"))
     return line_training.train_full_batch(examples, rate, last_step)
 
@@ -152,7 +165,11 @@ def fit_linear_per_dataset(
     batch_size: int = BATCH_SIZE,
     last_step: int = LINE_STEPS,
 ) -> DataFrame:
-    """Train a separate line for every data set, however uneven their sizes, and store the ``models``."""
+    """Train a separate line for every data set, however uneven their sizes, and store the ``models``.
+
+    A data set cycles through its batches for ``last_step`` steps, or one pass if that is longer. One row per data
+    set: ``n_rows``, ``n_batches``, the final line and its ``mse`` on all the rows; no line without a full batch.
+    """
     numbered = number_examples(read_table(spark, data_dir, "xy_examples"), ["dataset_id"])
     models = many_lines.train_per_group(numbered, "dataset_id", rate, batch_size, last_step)
     return write_table(models, f"{output_dir or fresh_folder(spark, 'fit_linear_per_dataset')}/models")
@@ -165,7 +182,11 @@ def linear_settings_sweep(
     batch_sizes: tuple[int, ...] = (50, 100, 1000),
     last_step: int = LINE_STEPS,
 ) -> DataFrame:
-    """Compare learning rates and batch sizes on held-out examples, and show which settings diverge."""
+    """Compare learning rates and batch sizes on held-out examples, and show which settings diverge.
+
+    The first twelfth of the examples is held out. One row per setting, with the final line and its
+    ``validation_mse``. Those are null if there is no batch, or if a parameter ever passed 1e12 (``diverged``).
+    """
     numbered = number_examples(read_table(spark, data_dir, "xy_examples"))
     return many_lines.sweep_settings(numbered, rates, batch_sizes, last_step)
 
@@ -178,7 +199,11 @@ def linear_worker_sweep(
     batch_size: int = BATCH_SIZE,
     turns: int = LARGE_STEPS,
 ) -> DataFrame:
-    """Find how many asynchronous workers the shared line can bear before it has to be trained synchronously."""
+    """Find how many asynchronous workers the shared line can bear before it has to be trained synchronously.
+
+    One row per number of ``workers`` and ``mode``, 'stale' or 'sync': whether the line ``diverged``, and if not,
+    where it ended and its ``mse`` on all the batches.
+    """
     numbered = number_examples(read_table(spark, data_dir, "xy_examples"))
     return many_lines.sweep_workers(numbered, worker_counts, rate, batch_size, turns)
 
@@ -235,7 +260,11 @@ def resume_training(
 
 
 def resume_stopped_runs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Finish all runs that stopped short of their limit, storing new ``checkpoints`` for the stable ones."""
+    """Finish all runs that stopped short of their limit, storing new ``checkpoints`` for the stable ones.
+
+    Each run goes on from its furthest valid checkpoint at its own rate, with its whole data set in every step. One
+    row per such run: ``from_step``, ``steps_added`` and the final line, which is null if it diverged.
+    """
     tables = (read_table(spark, data_dir, name) for name in ("linear_checkpoints", "train_runs", "xy_examples"))
     finished = materialize(finish_stopped_runs(*tables))
     checkpoints = finished.where("weight IS NOT NULL").selectExpr(

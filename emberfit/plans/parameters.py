@@ -12,8 +12,8 @@ from emberfit.operators.validation import OK
 from emberfit.settings import CLASSIFIER_RATE, LINE_RATE
 from emberfit.sources.models import ADDRESS, STATE, read_snapshots
 from emberfit.sources.saves import Saves
-from emberfit.sources.tables import read_table
-from emberfit.workspace import concurrently, fresh_folder, materialize
+from emberfit.sources.tables import read_table, stage_table
+from emberfit.workspace import concurrently, fresh_folder
 
 
 def _latest_params(spark: SparkSession, data_dir: str) -> tuple[int, DataFrame]:
@@ -28,13 +28,21 @@ def _checkpointed(params: DataFrame, folder: str, step: int) -> DataFrame:
 
 
 def init_params(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
-    """Draw start values for the classifier and for one line per submitted run."""
+    """Draw repeatable start values for the classifier and for one line per submitted run.
+
+    One row per parameter ``name, i, j``. Layer weights are normal with deviation 1/sqrt(inputs), cut off at two
+    deviations; a line's weight 'w' is uniform on [-1, 1); all biases are 0.
+    """
     n_runs = read_table(spark, data_dir, "train_runs").count()
     return initial_classifier(spark, Layout(), seed).union(initial_lines(spark, n_runs, seed))
 
 
 def save_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Keep every classifier snapshot in the folder ``checkpoints``, and restore the latest complete one."""
+    """Keep every classifier snapshot in the folder ``checkpoints``, and restore the latest complete one.
+
+    Returns its parameters and Adam moments as read from the folder, unchanged. A save that was interrupted is never
+    restored, and saving a step again changes nothing.
+    """
     folder = f"{output_dir or fresh_folder(spark, 'save_model')}/checkpoints"
     snapshots, checkpoints = read_snapshots(spark, data_dir), Saves(spark, folder)
     for step in snapshots.steps or [0]:
@@ -62,33 +70,37 @@ def apply_gradients(
 ) -> DataFrame:
     """Average the pending gradients and make one update from them, once by SGD and once by Adam.
 
-    Each result is saved as the next step in the checkpoint folder ``sgd`` or ``adam``, beside any earlier
-    steps. Gradients that cannot be used go to ``quarantine``.
+    One row per ``optimizer`` and parameter of the latest snapshot; with ``n_grads`` 0 it stays as it was. Each
+    result is saved as the next step in the checkpoint folder ``sgd`` or ``adam``, beside any earlier steps.
+    Gradients that are not finite or are for unknown parameters go to ``quarantine``.
     """
     output_dir = output_dir or fresh_folder(spark, "apply_gradients")
     step, params = _latest_params(spark, data_dir)
-    judged = materialize(optimizer.judge_pushes(read_table(spark, data_dir, "gradient_pushes"), params))
+    judged = optimizer.judge_pushes(read_table(spark, data_dir, "gradient_pushes"), params)
     usable = F.col("verdict") == OK
-    gradients = optimizer.mean_gradients(judged.where(usable))
+    gradients, _ = concurrently(
+        spark,
+        partial(stage_table, optimizer.mean_gradients(judged.where(usable))),
+        partial(Saves(spark, f"{output_dir}/quarantine").commit, step + 1, gradients=judged.where(~usable)),
+    )
 
     def update(name: str, rate: float) -> DataFrame:
         updated = optimizer.apply_gradients(params, gradients, name, rate, step + 1)
         saved = _checkpointed(updated, f"{output_dir}/{name}", step + 1)
         return saved.selectExpr(f"'{name}' AS optimizer", *ADDRESS, "zeroifnull(n_grads) AS n_grads", *STATE)
 
-    by_sgd, by_adam, _ = concurrently(
-        spark,
-        partial(update, "sgd", sgd_rate),
-        partial(update, "adam", adam_rate),
-        partial(Saves(spark, f"{output_dir}/quarantine").commit, step + 1, gradients=judged.where(~usable)),
-    )
+    by_sgd, by_adam = concurrently(spark, partial(update, "sgd", sgd_rate), partial(update, "adam", adam_rate))
     return by_sgd.union(by_adam)
 
 
 def replay_gradients(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, rate: float = CLASSIFIER_RATE
 ) -> DataFrame:
-    """Bring the classifier up to date by applying every recorded push in turn, and save a new checkpoint."""
+    """Bring the classifier up to date by applying every recorded push in turn, and save a new checkpoint.
+
+    Each push, in order of time, is one Adam step for the parameters that it has a finite gradient for. One row per
+    parameter of the latest snapshot, with its ``n_updates`` and its final value and moments.
+    """
     step, params = _latest_params(spark, data_dir)
     pushes = read_table(spark, data_dir, "gradient_pushes")
     replayed, new_step = optimizer.replay_gradients(params, pushes, step, rate)

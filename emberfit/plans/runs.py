@@ -1,4 +1,7 @@
-"""Looking back at earlier training runs, through their step traces and their text logs."""
+"""Looking back at earlier training runs, through their step traces and their text logs.
+
+Repeated records and lines count once. A run's records are in order of time and then of worker.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +28,11 @@ def _log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def training_log(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write the steps of line runs as a text ``log``, by run, worker and time, and return the messages."""
+    """Write the steps of line runs as a text ``log`` for people to read, in order of run, worker and time.
+
+    One row per record beyond step 0 that has a line and a loss: its UTC ``stamp``, and its ``message`` with the
+    numbers rounded exactly to six decimals.
+    """
     steps = _trace(spark, data_dir).where(
         "global_step > 0 AND weight IS NOT NULL AND bias IS NOT NULL AND loss IS NOT NULL"
     )
@@ -41,9 +48,10 @@ def training_log(spark: SparkSession, data_dir: str, output_dir: str | None = No
 
 
 def parse_training_logs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Turn text logs back into typed steps, stored as ``lines/table=steps``.
+    """Turn text logs back into typed steps, so that runs which left nothing else can be studied too.
 
-    All other lines are kept as they are in ``lines/table=unmatched``.
+    One row per step line, with its ``kind``: 'linear', 'online' or 'classifier'. Whatever a kind of line does not
+    show is null. The steps are stored as ``lines/table=steps``, and all other lines as ``lines/table=unmatched``.
     """
     parsed = text_logs.parse_steps(_log_lines(spark, data_dir).dropDuplicates(_LINE_KEY))
     stored = write_routed(
@@ -55,58 +63,99 @@ def parse_training_logs(spark: SparkSession, data_dir: str, output_dir: str | No
 
 
 def number_steps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Number the recorded steps per worker and per run, without trusting the counter that workers report."""
+    """Number the recorded steps per worker and per run, without trusting the counter that workers report.
+
+    One row per record. ``local_step`` and ``run_step`` count from 1, without gaps or ties and across restarts.
+    """
     return history.number_steps(_trace(spark, data_dir))
 
 
 def loss_summary(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, every: int = history.SUMMARY_EVERY
 ) -> DataFrame:
-    """Thin each run's loss to a series tagged 'cost', and store it as ``summary``."""
+    """Thin each run's loss to a series tagged 'cost' that is small enough to plot, and store it as ``summary``.
+
+    One row per run and step 1, 1 + ``every`` and so on. Where a step was reported twice, the later loss counts.
+    """
     summary = history.loss_summary(_trace(spark, data_dir), every)
     return write_table(summary, f"{output_dir or fresh_folder(spark, 'loss_summary')}/summary")
 
 
 def run_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report each worker's start, end, elapsed time and speed in every run."""
+    """Report each worker's start, end, elapsed time and speed in every run.
+
+    One row per run and worker. Pauses count as elapsed time, and a single record gives no ``steps_per_s``.
+    """
     return history.run_stats(_trace(spark, data_dir))
 
 
 def run_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell which submitted runs finished, stopped early or diverged, and by how much they overshot."""
+    """Tell which submitted runs finished, stopped early or diverged, and by how much they overshot.
+
+    One row per run: its ``step_limit`` (its kind's default if it gave none), the step it ``reached``, the
+    ``overshoot`` and its ``last_loss``. The ``outcome`` is the first that applies of 'untraced', 'diverged' (that
+    loss is not finite), 'finished' and 'stopped'.
+    """
     return history.run_outcomes(_runs(spark, data_dir), _trace(spark, data_dir))
 
 
 def run_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cut each run's history at its restarts, and show what each restart cost."""
+    """Cut each run's history at its restarts, where the step counter falls, and show what each restart cost.
+
+    One row per run and ``attempt`` from 1. From the second on, it has the ``redone_steps`` and the ``downtime_s``
+    since the attempt before.
+    """
     return history.run_attempts(_trace(spark, data_dir))
 
 
 def update_staleness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how many steps other workers made while a worker computed its own."""
+    """Show how many steps other workers made while a worker computed its own, which is what unsettles a run.
+
+    One row per run and ``staleness``, with its ``n_updates`` and their ``share`` of the run's. A worker's first
+    record is left out.
+    """
     return history.update_staleness(_trace(spark, data_dir))
 
 
 def slow_workers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the workers that hold their runs back."""
+    """Find the workers that hold their runs back.
+
+    One row per run and worker with two records or more: the exact ``median_gap_s`` between its records, and its
+    ``slowdown``, that median over the smallest one in the run.
+    """
     return history.slow_workers(_trace(spark, data_dir))
 
 
 def step_time_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate step times by kind of model and number of workers, for sizing clusters."""
+    """Approximate step times by kind of model and number of workers, for sizing clusters.
+
+    A step time is the gap between two records of a worker. Gives the exact ``n_gaps``, and ``p50, p90, p99`` in
+    seconds.
+    """
     return history.step_time_quantiles(_runs(spark, data_dir), _trace(spark, data_dir))
 
 
 def steps_to_converge(spark: SparkSession, data_dir: str, width: int = 20, factor: float = 10.0) -> DataFrame:
-    """Find how soon each run's smoothed loss fell by ``factor``, for choosing step limits."""
+    """Find how soon each run's smoothed loss fell by ``factor``, for choosing step limits.
+
+    Finite losses are averaged over ``width`` records. One row per run: its ``first_loss``, the ``best_smoothed``
+    one, and the step and time at which it first was low enough, if it ever was.
+    """
     return history.steps_to_converge(_trace(spark, data_dir), width, factor)
 
 
 def classifier_run_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank classifier runs by the validation cross-entropy in their logs, beside their settings."""
+    """Rank classifier runs by the validation cross-entropy in their logs, to see which settings did best.
+
+    Each worker's last finite result counts. One row per known run: the ``best`` and ``worst`` of its workers, its
+    settings, and its ``place`` by the worst. Ties share a place.
+    """
     return log_reports.rank_classifier_runs(_log_lines(spark, data_dir), _runs(spark, data_dir))
 
 
 def classifier_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn the training times in classifier logs into steps and images per second."""
+    """Turn the training times in classifier logs into steps and images per second, to compare runs' speed.
+
+    One row per known run that reported a time. Its slowest worker's time counts.
+    """
     return log_reports.classifier_throughput(_log_lines(spark, data_dir), _runs(spark, data_dir))

@@ -69,7 +69,11 @@ def stream_examples(
     bias: float = FEED_LINE[1],
     options: StreamOptions = StreamOptions(),
 ) -> DataFrame:
-    """Gather single features into batches, label them with a line and append each to ``batches`` once."""
+    """Gather single features into batches, label them with a line and append each to ``batches`` once.
+
+    A batch is complete when all its 100 slots have a finite ``x``; the others wait, also across restarts. One row
+    per complete batch: ``xs`` in slot order, their labels ``ys``, and when its last slot arrived.
+    """
     output_dir = output_dir or fresh_folder(spark, "stream_examples")
     feed = read_stream(spark, data_dir, "feed_examples", options).where(is_finite("x"))
     labelled = complete_batches(feed, ["x", "arrived_at"], options).select(
@@ -143,7 +147,8 @@ def fit_linear_stream(
 ) -> DataFrame:
     """Let every run learn its own line from its complete batches, in their order, up to a step limit.
 
-    Keeps ``steps``, each run's current line in ``models``, and a text ``log`` with a line for every step
+    A batch is complete when all its 100 slots have a finite example. Keeps and returns ``steps``, with a row per
+    run and step. Also keeps each run's current line in ``models``, and a text ``log`` with a line for every step
     made. A step that a late batch changes is logged again.
     """
     feed = read_stream(spark, data_dir, "feed_examples", options)

@@ -56,7 +56,11 @@ def _keep_live(summary: DataFrame, keys: list[str], output_dir: str, name: str,
 def stream_run_progress(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, options: StreamOptions = StreamOptions()
 ) -> DataFrame:
-    """Keep the table ``runs`` with every run's newest step, loss and line, upserting the runs that change."""
+    """Keep the table ``runs`` with every run's newest step, loss and line, upserting the runs that change.
+
+    One row per run. It also counts records and workers, and ``diverged_at`` tells when the loss first was not
+    finite, so that such a run can be stopped.
+    """
     output_dir = output_dir or fresh_folder(spark, "stream_run_progress")
     return _keep_live(run_progress(_records(spark, data_dir, options)), ["run_id"], output_dir, "runs", options)
 
@@ -69,7 +73,11 @@ def stream_loss_windows(
     slide: str = "1 minute",
     options: StreamOptions = StreamOptions(),
 ) -> DataFrame:
-    """Keep the table ``windows`` with each run's throughput and mean loss, open windows included."""
+    """Keep the table ``windows`` with each run's throughput and mean loss, to notice stalls and blow-ups early.
+
+    One row per run and sliding window, open ones included: ``n_records``, how many of their losses are not finite,
+    and the ``mean_loss`` of the finite ones.
+    """
     output_dir = output_dir or fresh_folder(spark, "stream_loss_windows")
     windows = loss_windows(_records(spark, data_dir, options), length, slide)
     return _keep_live(windows, ["run_id", "window_start"], output_dir, "windows", options)

@@ -62,6 +62,23 @@ def test_chained_operators_shuffle_the_rows_only_once(skewed, session_settings):
     assert len([columns for columns in shuffles if ", amount#" in columns]) == 1
 
 
+def test_the_plan_stays_small_on_a_large_cluster(skewed, session_settings):
+    session_settings({"spark.sql.shuffle.partitions": "20000"})
+    numbered = ordering.with_position(ordering.distinct_in_spans(skewed, "time"), ["key"], ["time"])
+    assert len(physical_plan(numbered)) < 100_000
+
+
+def test_edges_from_a_table_give_the_same_spans_and_share_their_shuffle(skewed, monkeypatch):
+    def numbered():
+        return ordering.with_position(ordering.distinct_in_spans(skewed, "time"), ["key"], ["time"])
+
+    inlined = rows_of(numbered())
+    monkeypatch.setattr(ordering, "_MOST_INLINED_EDGES", 0)
+    from_table = numbered()
+    assert_same_rows(from_table, inlined)
+    assert "ReusedExchange" in physical_plan(from_table)
+
+
 def test_a_flood_of_copies_is_folded_before_the_shuffle(spark, skewed):
     flood = spark.range(N_ROWS // 2).selectExpr("id * 0 AS key", "id * 0 AS time", "id * 0 AS amount")
     spanned = ordering.distinct_in_spans(materialize(skewed.union(flood)), "time")
