@@ -115,11 +115,11 @@ def _workers_so_far(checkpoints: Saves) -> int | None:
     return checkpoints.read("trace", TRACE_SCHEMA, checkpoints.numbers[:1]).agg(F.max("worker")).first()[0] + 1
 
 
-def _decoded_once(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
+def _decoded_once(spark: SparkSession, data_dir: str, file_names: str, folder: str) -> DataFrame:
     """The labelled images of the raw files. They are kept, so that a resumed run sees the very same ones."""
     decoded = Saves(spark, folder, "load")
     if decoded.latest is None:
-        with cached(idx.file_blocks(idx.read_idx_files(spark, data_dir)), eagerly=True) as blocks:
+        with cached(idx.file_blocks(idx.read_idx_files(spark, data_dir), file_names), eagerly=True) as blocks:
             records = idx.decode_records(idx.pair_blocks(blocks))
             judged = records.withColumnRenamed("pixels", "features").withColumn("verdict", label_verdict())
             decoded.commit(
@@ -141,16 +141,18 @@ def fit_mlp(
     rate: float = CLASSIFIER_RATE,
     workers: int | None = None,
     seed: int = 0,
+    file_names: str = idx.FILE_NAMES,
 ) -> DataFrame:
     """Train the classifier on raw image and label files, and score the twelfth of them that is held out.
 
+    One row per held-out image, those first by stem and record: its ``label``, the ten ``probs`` and its ``loss``.
     Stores ``input`` (decoded images, and rejected files and records with their reason), ``checkpoints``
     (parameters, optimizer state and every step's record) and ``results`` (validation scores, a report and
     the text log). Started again with the same ``output_dir``, it goes on from the latest checkpoint.
     ``workers`` defaults to what the cluster and the run's length allow; name it to get the same model anywhere.
     """
     output_dir = output_dir or fresh_folder(spark, "fit_mlp")
-    images, train = _split(_decoded_once(spark, data_dir, f"{output_dir}/input"), "stem", "record")
+    images, train = _split(_decoded_once(spark, data_dir, file_names, f"{output_dir}/input"), "stem", "record")
     checkpoints = Saves(spark, f"{output_dir}/checkpoints")
     steps = max(last_step, train.size // batch_size)
     workers = workers or _workers_so_far(checkpoints) or default_workers(train, steps, _FEWEST_STEPS_PER_WORKER)
@@ -219,6 +221,7 @@ def fit_mlp_sync(
 ) -> DataFrame:
     """Train the classifier synchronously, then classify every readable scan, unlabelled ones included.
 
+    One row per scan: its ``split`` ('train', 'validation' or 'unlabelled'), ``probs`` and ``predicted`` class.
     Batches grow with the table, so that ``last_step`` steps always cover it. Stores ``predictions``, and
     ``checkpoints`` (parameters, optimizer state and each step's loss) from which a stopped run goes on. For
     comparison with asynchronous training, ``mode`` 'stale' lets every worker's gradient make a step of its own.
@@ -248,6 +251,7 @@ def fit_mlp_vectors(
 ) -> DataFrame:
     """Train the classifier on the embedding table, with all training rows in every step, and score both splits.
 
+    One row per vector, with its ``split``, ``probs`` and ``loss``; a gap between the splits shows overfitting.
     Stores a quarantine of unfit rows in ``input``, and ``checkpoints`` from which a stopped run goes on.
     """
     output_dir = output_dir or fresh_folder(spark, "fit_mlp_vectors")
@@ -273,6 +277,7 @@ def mlp_settings_sweep(
 ) -> DataFrame:
     """Train a classifier for every hidden size and rate, in the same passes over the images, and compare them.
 
+    One row per setting: the summed ``loss`` and the ``accuracy`` on the held-out twelfth, and whether it ``is_best``.
     Stores each setting's validation ``predictions``, and the model with the lowest loss as ``best``.
     """
     output_dir = output_dir or fresh_folder(spark, "mlp_settings_sweep")

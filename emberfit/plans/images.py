@@ -17,14 +17,16 @@ from emberfit.sources.tables import read_checked_table, read_table, write_routed
 from emberfit.workspace import cached, fresh_folder
 
 
-def read_idx_dataset(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def read_idx_dataset(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, file_names: str = idx.FILE_NAMES
+) -> DataFrame:
     """Decode paired image and label files into the table ``images``; list the others in ``rejected_files``.
 
     One row per ``stem`` and ``record`` of each well-formed pair with equal counts, with its ``label``, even if that
     is no digit, and its ``pixels``. The stored table keeps the pixels as 784 bytes, a form that trainers take and
     that is far cheaper to write. ``data_dir`` holds the ``idx_files`` table or else the raw files.
     """
-    with cached(idx.file_blocks(idx.read_idx_files(spark, data_dir)), eagerly=True) as blocks:
+    with cached(idx.file_blocks(idx.read_idx_files(spark, data_dir), file_names), eagerly=True) as blocks:
         images, _ = write_tables(
             output_dir or fresh_folder(spark, "read_idx_dataset"),
             images=idx.decode_records(idx.pair_blocks(blocks)),
@@ -33,13 +35,13 @@ def read_idx_dataset(spark: SparkSession, data_dir: str, output_dir: str | None
     return images.withColumn("pixels", unpacked_pixels("pixels"))
 
 
-def idx_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def idx_file_audit(spark: SparkSession, data_dir: str, file_names: str = idx.FILE_NAMES) -> DataFrame:
     """Tell for every image or label file whether training can load it, and if not, why.
 
     The ``status`` is the first that applies of 'other_name', 'unreadable', 'bad_header', 'bad_length',
     'no_partner', 'count_mismatch' and 'ok'. A well-formed file also shows its ``n_records``.
     """
-    return idx.audit(idx.file_blocks(idx.read_idx_files(spark, data_dir), with_data=False))
+    return idx.audit(idx.file_blocks(idx.read_idx_files(spark, data_dir), file_names, with_data=False))
 
 
 def validate_images(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

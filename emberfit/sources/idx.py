@@ -1,5 +1,7 @@
 """Labelled images in paired IDX files, ``STEM-images.idx`` and ``STEM-labels.idx``, plain or gzipped.
 
+Files that are named otherwise are read by giving a job another pattern as its ``file_names``.
+
 Gzip cannot be split, so one task unpacks a file. It does so as a stream and cuts the records into blocks
 of bounded size at once; pairing and decoding then work on blocks and spread over the cluster, however
 large a single file is.
@@ -38,7 +40,10 @@ _FORMATS = {
     "labels": _Format(2049, (), 1),
 }
 _GZIP_MAGIC = b"\x1f\x8b"
-_FILE_NAME = r"(?s)\A(.*)-(images|labels)\.idx\z"
+
+# Patterns for a file's whole path, whose groups are its stem and its role. No two files may agree in both.
+FILE_NAMES = r"(.*)-(images|labels)\.idx"
+UBYTE_FILE_NAMES = r"(.*)-(images|labels)-idx[13]-ubyte(?:\.gz)?"
 
 BLOCK_RECORDS = 1024
 _READ_BYTES = 1 << 20
@@ -122,7 +127,7 @@ def _cut(role: str | None, content: bytes | None, with_data: bool) -> Iterator[t
         yield None, count, block, stream.read(BLOCK_RECORDS * _FORMATS[role].record_bytes)
 
 
-def file_blocks(idx_files: DataFrame, with_data: bool = True) -> DataFrame:
+def file_blocks(idx_files: DataFrame, file_names: str = FILE_NAMES, with_data: bool = True) -> DataFrame:
     """Check every file and cut its records into blocks. Works on tables and streams.
 
     Gives ``file_path, modified_at, stem, role, problem, n_records, block, data``. Every file has a block 0,
@@ -145,8 +150,8 @@ def file_blocks(idx_files: DataFrame, with_data: bool = True) -> DataFrame:
                 yield result
 
     def name_part(group: int) -> Column:
-        path = F.col("file_path")
-        return F.when(path.rlike(_FILE_NAME), F.regexp_extract(path, _FILE_NAME, group))
+        path, pattern = F.col("file_path"), rf"(?s)\A(?:{file_names})\z"
+        return F.when(path.rlike(pattern), F.regexp_extract(path, pattern, group))
 
     named = idx_files.select(
         "file_path", "modified_at", name_part(1).alias("stem"), name_part(2).alias("role"), "content"

@@ -65,12 +65,12 @@ def _meet_partner(key: tuple, arrivals: Iterator[pd.DataFrame], waiting: GroupSt
     yield pd.DataFrame(rows, columns=_PAIRING_FIELDS, dtype=object)
 
 
-def pair_as_they_land(idx_files: DataFrame) -> DataFrame:
+def pair_as_they_land(idx_files: DataFrame, file_names: str = idx.FILE_NAMES) -> DataFrame:
     """A stream of paired blocks and, in rows with a ``status``, of rejected files.
 
     The state holds only blocks that are still waiting, however long; a stream join would keep all for ever.
     """
-    blocks = idx.file_blocks(idx_files).selectExpr(
+    blocks = idx.file_blocks(idx_files, file_names).selectExpr(
         "coalesce(stem, file_path) AS stem",
         "block",
         "file_path",
@@ -93,7 +93,11 @@ def _follow_idx_files(spark: SparkSession, data_dir: str, options: StreamOptions
 
 
 def stream_idx_ingest(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, options: StreamOptions = StreamOptions()
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    file_names: str = idx.FILE_NAMES,
+    options: StreamOptions = StreamOptions(),
 ) -> DataFrame:
     """Append the labelled images of each file pair to ``ingested`` once both files have landed.
 
@@ -113,7 +117,7 @@ def stream_idx_ingest(
             quarantine=outcomes.where("status IS NOT NULL").select("file_path", "status"),
         )
 
-    run_stream(pair_as_they_land(_follow_idx_files(spark, data_dir, options)), ingest, output_dir, options)
+    run_stream(pair_as_they_land(_follow_idx_files(spark, data_dir, options), file_names), ingest, output_dir, options)
     return (
         ingested.read("images", _INGESTED_SCHEMA)
         .groupBy("stem", "label")
@@ -153,6 +157,7 @@ def stream_score_digits(
 ) -> DataFrame:
     """Classify scans as they arrive with the stored classifier, and keep the ``daily`` tallies.
 
+    One row per UTC date and predicted class: its scans, the labelled and the correct ones, and their summed loss.
     Each scan is appended to ``scans`` once: to its ``predictions``, or to its ``quarantine`` if unreadable.
     """
     output_dir = output_dir or fresh_folder(spark, "stream_score_digits")
@@ -191,6 +196,7 @@ def fit_mlp_stream(
 ) -> DataFrame:
     """Train the classifier on each labelled scan once, as it arrives, and score the held-out scans with it.
 
+    One row per held-out scan, with the last model's ``probs`` and ``n_trained``, the images that it learned from.
     A stream has no first twelfth, so the scans held out are those whose id is a multiple of
     ``hold_out_every``. Each micro-batch saves parameters, optimizer state and step in ``checkpoints``.
     """

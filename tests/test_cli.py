@@ -1,5 +1,7 @@
 """The command line reaches every job with its settings."""
 
+from pathlib import Path
+
 import pytest
 
 from emberfit import cli
@@ -14,6 +16,11 @@ def test_every_job_explains_itself(capsys):
         assert "data_dir" in capsys.readouterr().out
 
 
+def test_every_job_is_in_the_guide():
+    guide = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text()
+    assert [name for name in cli.jobs() if f"| `{name}` |" not in guide] == []
+
+
 def test_lists_of_settings_and_a_stored_result(spark, awkward_dir, output_dir):
     settings = ["--rates", "0.1", "2", "--batch-sizes", "30", "--last-step", "200"]
     cli.main(["linear_settings_sweep", awkward_dir, *settings, "--result", output_dir])

@@ -1,5 +1,6 @@
 """Preparing data: what gets stored, the files that get decoded, the random draws and callers' own routines."""
 
+import gzip
 import math
 from pathlib import Path
 
@@ -12,8 +13,9 @@ from pyspark.errors import PythonException
 from emberfit.operators import batching, generation
 from emberfit.operators.shards import map_shards
 from emberfit.plans import examples, examples_sql, images, images_sql, parameters
+from emberfit.sources import idx
 from emberfit.sources.tables import SchemaMismatch, read_table
-from tests import by_hand
+from tests import by_hand, made_up
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of, sql_rows
 
 
@@ -82,6 +84,14 @@ def test_raw_files_in_a_folder_decode_like_the_table(spark, sample_dir, tmp_path
     assert_same_rows(images.read_idx_dataset(spark, str(folder)), by_hand.read_idx_files(sample_dir)[1])
 
 
+def test_files_with_other_names_are_read_only_if_asked_for(spark, tmp_path):
+    (tmp_path / "train-images-idx3-ubyte.gz").write_bytes(gzip.compress(made_up.image_file(np.full((2, 784), 200))))
+    (tmp_path / "train-labels-idx1-ubyte").write_bytes(made_up.label_file([7, 1]))
+    assert images.read_idx_dataset(spark, str(tmp_path)).isEmpty()
+    decoded = images.read_idx_dataset(spark, str(tmp_path), file_names=idx.UBYTE_FILE_NAMES)
+    assert_same_rows(decoded, [("train", 0, 7, [200] * 784), ("train", 1, 1, [200] * 784)])
+
+
 def test_uniform_features(spark, sample_dir):
     row_ids, x = np.array(sorted(rows_of(examples.uniform_features(spark, sample_dir)))).T
     np.testing.assert_array_equal(row_ids, np.arange(read_table(spark, sample_dir, "xy_examples").count()))
