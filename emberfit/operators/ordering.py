@@ -14,7 +14,7 @@ import itertools
 from collections.abc import Callable, Sequence
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from emberfit.functions.numeric import array_literal, quotient
@@ -25,9 +25,11 @@ SPAN = "span"
 
 # A group has at most 2^16 spans, which bounds the sample taken and any window over a group's spans.
 _MAX_SPAN_BITS = 16
+_MIN_SPAN_BITS = 7
 _SPANS_PER_PARTITION = 16
 _SAMPLES_PER_SPAN = 32
-_ROWS_PER_PARTITION = 4_000_000
+_FEWEST_ROWS_PER_PARTITION = 100_000
+_MOST_ROWS_PER_PARTITION = 4_000_000
 _MOVING_BLOCK_ROWS = 4096
 
 # Spark prints a constant wherever it describes the plan, so more edges than this come from a one-row table.
@@ -37,8 +39,15 @@ _MOST_INLINED_EDGES = 1024
 _ROW_ID_BITS = 33
 
 
+def _partitions_for(spark: SparkSession, n_rows: int) -> int:
+    """The session's shuffle width, narrowed for a table that is too small for it and widened for one too large."""
+    worthwhile = max(spark.sparkContext.defaultParallelism, n_rows // _FEWEST_ROWS_PER_PARTITION)
+    needed = n_rows // _MOST_ROWS_PER_PARTITION
+    return min(max(min(shuffle_width(spark), worthwhile), needed), 1 << _MAX_SPAN_BITS)
+
+
 def _span_bits(partitions: int) -> int:
-    return min((_SPANS_PER_PARTITION * partitions - 1).bit_length(), _MAX_SPAN_BITS)
+    return min(max((_SPANS_PER_PARTITION * partitions - 1).bit_length(), _MIN_SPAN_BITS), _MAX_SPAN_BITS)
 
 
 def _profile(rows: DataFrame, n_rows: int, value: str, group: str, spans: int) -> tuple[list[float], list[int]]:
@@ -72,7 +81,7 @@ def distinct_in_spans(rows: DataFrame, column: str, keys: Sequence[str] = ()) ->
     is taken for a flood of copies, and its rows are folded before the shuffle.
     """
     n_rows = rows.count()
-    partitions = min(max(shuffle_width(rows.sparkSession), n_rows // _ROWS_PER_PARTITION), 1 << _MAX_SPAN_BITS)
+    partitions = _partitions_for(rows.sparkSession, n_rows)
     value, group = f"double({column})", f"hash({', '.join(keys)})" if keys else "0"
     edges, large_groups = _profile(rows, n_rows, value, group, 1 << _span_bits(partitions))
     if floods := {edge for edge, following in itertools.pairwise(edges) if edge == following}:

@@ -17,7 +17,7 @@ from emberfit.settings import BATCH_SIZE, FEED_LINE, LINE_RATE, ONLINE_STEPS, ST
 from emberfit.sources.saves import Saves
 from emberfit.sources.text_logs import step_message, write_log
 from emberfit.streaming.runner import LiveTable, StreamOptions, each_row_once, read_stream, run_stream
-from emberfit.workspace import cached, concurrently, fresh_folder
+from emberfit.workspace import cached, concurrently, fresh_folder, materialize
 
 RUN_MODEL_SCHEMA = "run_id bigint, global_step bigint, weight double, bias double"
 
@@ -83,7 +83,7 @@ def stream_examples(
         F.array_max("slots.arrived_at").alias("completed_at"),
     )
     stored = Saves(spark, f"{output_dir}/batches", "load")
-    run_stream(labelled, lambda batches, number: stored.commit(number, rows=batches), output_dir, options)
+    run_stream(labelled, lambda batches, number: stored.commit(number, rows=batches), stored, output_dir, options)
     return stored.read("rows", labelled.schema)
 
 
@@ -119,10 +119,8 @@ def train_runs_online(
     log_line = F.concat(F.expr("concat('run: ', run_id, ', ')"), step_message())
 
     def learn(batches: DataFrame, number: int) -> None:
-        if number in steps:
-            return
-        arrived = batches.select(*_BATCH, F.inline("slots")).groupBy(*_BATCH).agg(*moments())
-        known = steps.read_matching(batches.select("run_id"))
+        arrived = materialize(batches.select(*_BATCH, F.inline("slots")).groupBy(*_BATCH).agg(*moments()))
+        known = steps.read_matching(arrived.select("run_id"))
         with cached(revise_runs(known, arrived, rate, last_step), eagerly=True) as revised:
             lines = keep_highest(revised.select(*step_key, "weight", "bias"), ["run_id"], ["global_step"])
             concurrently(
@@ -133,7 +131,7 @@ def train_runs_online(
             # Last, since a repeated micro-batch works everything out again from the steps before it.
             steps.upsert(revised, number)
 
-    run_stream(complete_batches(feed.where(is_usable()), ["x", "y"], options), learn, output_dir, options)
+    run_stream(complete_batches(feed.where(is_usable()), ["x", "y"], options), learn, steps, output_dir, options)
     return steps.read().select(*step_key, "batch_no", *_RESULTS)
 
 
@@ -187,10 +185,8 @@ def stream_shared_line(
     model = Saves(spark, f"{output_dir}/model", "load")
 
     def learn(examples: DataFrame, number: int) -> None:
-        if number in steps:
-            return
         arrived = examples.groupBy(F.expr("floor(unix_seconds(drawn_at) / 60) AS minute")).agg(*moments())
-        revised = revise_minutes(steps.read(), arrived, rate)
+        revised = revise_minutes(steps.read(), materialize(arrived), rate)
         if revised is not None:
             with cached(revised):
                 line = keep_highest(revised.select("global_step", "weight", "bias"), [], ["global_step"])
@@ -198,7 +194,7 @@ def stream_shared_line(
                 steps.upsert(revised, number)
 
     feed = read_stream(spark, data_dir, "feed_examples", options).where(is_usable()).drop("worker", "arrived_at")
-    run_stream(each_row_once(feed, [*_BATCH, "slot"], "drawn_at", options), learn, output_dir, options)
+    run_stream(each_row_once(feed, [*_BATCH, "slot"], "drawn_at", options), learn, steps, output_dir, options)
     return steps.read().selectExpr(
         "timestamp_seconds(minute * 60) AS minute_start", "global_step", "n_rows", *_RESULTS
     )

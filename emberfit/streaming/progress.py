@@ -49,7 +49,7 @@ def _records(spark: SparkSession, data_dir: str, options: StreamOptions) -> Data
 
 def _keep_live(summary: DataFrame, keys: list[str], output_dir: str, name: str, options: StreamOptions) -> DataFrame:
     table = LiveTable(summary.sparkSession, f"{output_dir}/{name}", summary.schema.toDDL(), keys)
-    run_stream(summary, table.upsert, output_dir, options)
+    run_stream(summary, table.upsert, table, output_dir, options)
     return table.read()
 
 

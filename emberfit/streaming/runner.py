@@ -1,6 +1,6 @@
 """What all streaming jobs share: the source, the removal of repeats, and running into a replay-safe sink."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Container, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
@@ -16,7 +16,7 @@ from emberfit.operators.summaries import keep_highest
 from emberfit.sources import files
 from emberfit.sources.saves import KeyedTable
 from emberfit.sources.tables import SCHEMAS, table_path
-from emberfit.workspace import materialize, shuffle_width
+from emberfit.workspace import compute, shuffle_width
 
 # State lives on disk rather than on the heap, a micro-batch uploads only what it changed, and a write does
 # not read first just to keep a row count. A session's own values for these settings take precedence.
@@ -97,23 +97,34 @@ def _default_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator
             spark.conf.unset(key)
 
 
-def run_stream(stream: DataFrame, store: Callable[[DataFrame, int], None], folder: str, options: StreamOptions) -> None:
+def run_stream(
+    stream: DataFrame,
+    store: Callable[[DataFrame, int], None],
+    stored: Container[int],
+    folder: str,
+    options: StreamOptions,
+) -> None:
     """Hand the new or changed rows of every micro-batch, and its number, to ``store``.
 
-    After a failure Spark repeats the last micro-batch under the same number, so ``store`` should commit
-    what it writes under that number. Offsets and state are kept in ``folder/state``; the state keeps the
-    number of shuffle partitions that the stream was first started with.
+    Computing the rows also updates the stream's state, so ``store`` must do so exactly once: it writes them
+    straight away, or materializes what it needs of them. After a failure Spark repeats the last micro-batch
+    under the same number, so ``store`` commits under that number, and last of all to ``stored``.
+
+    Offsets and state are kept in ``folder/state``; the state keeps the number of shuffle partitions that the
+    stream was first started with.
     """
 
-    def store_settled(rows: DataFrame, number: int) -> None:
-        # Computing a micro-batch also updates the state, which must happen once whatever ``store`` reads.
-        store(materialize(rows), number)
+    def store_once(rows: DataFrame, number: int) -> None:
+        if number in stored:
+            compute(rows)
+        else:
+            store(rows, number)
 
     writer = (
         stream.writeStream.outputMode("update")
         .option("checkpointLocation", f"{folder}/state")
         .trigger(**{"processingTime": options.interval} if options.interval else {"availableNow": True})
-        .foreachBatch(store_settled)
+        .foreachBatch(store_once)
     )
     spark = stream.sparkSession
     with _default_settings(spark, _STATE_SETTINGS | {"spark.sql.shuffle.partitions": str(shuffle_width(spark))}):

@@ -1,7 +1,6 @@
 """Images as they land: ingesting file pairs, classifying scans, and training the classifier online."""
 
 from collections.abc import Iterator
-from functools import partial
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +22,7 @@ from emberfit.sources.models import network_table, read_snapshots, restore_netwo
 from emberfit.sources.saves import KeyedTable, Saves
 from emberfit.sources.tables import literal_table
 from emberfit.streaming.runner import StreamOptions, each_row_once, read_stream, run_stream
-from emberfit.workspace import concurrently, fresh_folder
+from emberfit.workspace import fresh_folder, materialize
 
 _HALF_SCHEMA = "file_path string, role string, n_records bigint, modified_us bigint, data binary"
 _HALF_FIELDS = ["file_path", "role", "n_records", "modified_us", "data"]
@@ -107,7 +106,8 @@ def stream_idx_ingest(
     output_dir = output_dir or fresh_folder(spark, "stream_idx_ingest")
     ingested = Saves(spark, f"{output_dir}/ingested", "load")
 
-    def ingest(outcomes: DataFrame, number: int) -> None:
+    def ingest(arriving: DataFrame, number: int) -> None:
+        outcomes = materialize(arriving)
         pairs = outcomes.where("status IS NULL").selectExpr(
             "stem", "timestamp_micros(ready_us) AS ready_at", "block", "images", "labels"
         )
@@ -117,7 +117,8 @@ def stream_idx_ingest(
             quarantine=outcomes.where("status IS NOT NULL").select("file_path", "status"),
         )
 
-    run_stream(pair_as_they_land(_follow_idx_files(spark, data_dir, options), file_names), ingest, output_dir, options)
+    paired = pair_as_they_land(_follow_idx_files(spark, data_dir, options), file_names)
+    run_stream(paired, ingest, ingested, output_dir, options)
     return (
         ingested.read("images", _INGESTED_SCHEMA)
         .groupBy("stem", "label")
@@ -164,19 +165,17 @@ def stream_score_digits(
     scans = Saves(spark, f"{output_dir}/scans", "load")
     daily = KeyedTable(spark, f"{output_dir}/daily", _DAILY_SCHEMA, _add_up_days)
 
-    def record(scored: DataFrame, number: int) -> None:
+    def record(arriving: DataFrame, number: int) -> None:
+        scored = materialize(arriving)
         predictions = scored.where("probs IS NOT NULL").drop("pixels")
         unreadable = scored.where("probs IS NULL").select(*images.columns, image_verdict().alias("verdict"))
-        concurrently(
-            spark,
-            partial(scans.commit, number, predictions=predictions, quarantine=unreadable),
-            partial(daily.upsert, daily_tallies(predictions), number),
-        )
+        daily.upsert(daily_tallies(predictions), number)
+        scans.commit(number, predictions=predictions, quarantine=unreadable)
 
     images = read_stream(spark, data_dir, "digit_images", options)
     classified = classify(images, read_snapshots(spark, data_dir, model_dir).network())
     slim = classified.withColumn("pixels", F.expr("if(probs IS NULL, pixels, NULL)"))
-    run_stream(each_row_once(slim, ["image_id"], "scanned_at", options), record, output_dir, options)
+    run_stream(each_row_once(slim, ["image_id"], "scanned_at", options), record, scans, output_dir, options)
     return daily.read()
 
 
@@ -206,10 +205,9 @@ def fit_mlp_stream(
     n_trained = 0 if checkpoints.latest is None else checkpoints.read_latest("progress").first().n_trained
     held_out = F.col("image_id") % hold_out_every == 0
 
-    def learn(images: DataFrame, number: int) -> None:
+    def learn(arriving: DataFrame, number: int) -> None:
         nonlocal network, n_trained
-        if number in checkpoints:
-            return
+        images = materialize(arriving)
         examples = images.where(~held_out)
         train = TrainingSet(examples, ["image_id"], examples.count())
         network = learn_once(network, rate, train, _online_settings(train, seed))
@@ -223,6 +221,6 @@ def fit_mlp_stream(
 
     labelled = read_stream(spark, data_dir, "digit_images", options).where(is_labelled_image())
     packed = labelled.select("image_id", "label", "scanned_at", packed_pixels("pixels").alias("features"))
-    run_stream(each_row_once(packed, ["image_id"], "scanned_at", options), learn, output_dir, options)
+    run_stream(each_row_once(packed, ["image_id"], "scanned_at", options), learn, checkpoints, output_dir, options)
     scored = score_examples(checkpoints.read("held_out", packed.schema), network)
     return scored.select("image_id", "label", "probs", F.lit(n_trained).cast("bigint").alias("n_trained"))

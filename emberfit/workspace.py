@@ -38,6 +38,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def compute(rows: DataFrame) -> None:
+    """Compute ``rows`` for the side effects alone."""
+    rows.write.format("noop").mode("append").save()
+
+
 @contextmanager
 def cached(rows: DataFrame, eagerly: bool = False) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for the length of a ``with`` block. Lost parts are recomputed.
@@ -47,7 +52,7 @@ def cached(rows: DataFrame, eagerly: bool = False) -> Iterator[DataFrame]:
     rows.persist()
     try:
         if eagerly:
-            rows.write.format("noop").mode("append").save()
+            compute(rows)
         yield rows
     finally:
         rows.unpersist()

@@ -1,4 +1,4 @@
-"""Stopping a job at the worst moment: after a save's files are written and before it is marked complete."""
+"""Stopping a job at the worst moments: just before a save is marked complete, and just after."""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -23,3 +23,17 @@ def crash_before_commit(path_part: str) -> Iterator[None]:
 
     with mock.patch.object(files, "create_marker", create_or_crash):
         yield
+
+
+@contextmanager
+def crash_after_commit(path_part: str) -> Iterator[None]:
+    """Fail as soon as a save whose path contains ``path_part`` is complete."""
+    create_marker = files.create_marker
+
+    def create_and_crash(spark, path: str) -> None:
+        create_marker(spark, path)
+        if path_part in path:
+            raise Crash(f"made-up crash after {path}")
+
+    with mock.patch.object(files, "create_marker", create_and_crash):
+        yield

@@ -62,7 +62,14 @@ def test_chained_operators_shuffle_the_rows_only_once(skewed, session_settings):
     assert len([columns for columns in shuffles if ", amount#" in columns]) == 1
 
 
-def test_the_plan_stays_small_on_a_large_cluster(skewed, session_settings):
+def test_a_small_table_is_not_spread_as_wide_as_the_session_allows(spark, skewed, session_settings):
+    session_settings({"spark.sql.shuffle.partitions": "20000"})
+    partitions = ordering.distinct_in_spans(skewed, "time").select(F.spark_partition_id()).distinct()
+    assert partitions.count() <= spark.sparkContext.defaultParallelism
+
+
+def test_the_plan_stays_small_on_a_large_cluster(skewed, session_settings, monkeypatch):
+    monkeypatch.setattr(ordering, "_FEWEST_ROWS_PER_PARTITION", 1)
     session_settings({"spark.sql.shuffle.partitions": "20000"})
     numbered = ordering.with_position(ordering.distinct_in_spans(skewed, "time"), ["key"], ["time"])
     assert len(physical_plan(numbered)) < 100_000

@@ -15,7 +15,7 @@ from emberfit.streaming import feeds, progress, results_sql, scans
 from emberfit.streaming.runner import LiveTable, StreamOptions
 from tests import by_hand, made_up
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of, sql_rows, text_lines
-from tests.crashes import crash_before_commit
+from tests.crashes import crash_after_commit, crash_before_commit
 
 
 def land(rows, folder: Path, name: str) -> None:
@@ -153,6 +153,18 @@ def test_a_late_minute_pushes_into_the_shared_line(spark, tmp_path):
     assert_same_rows(result, minute_steps(whole_dir))
 
 
+@pytest.mark.parametrize(
+    "job, output",
+    [(feeds.stream_examples, "batches"), (feeds.fit_linear_stream, "steps"), (feeds.stream_shared_line, "steps")],
+)
+def test_a_repeated_micro_batch_that_was_stored_already_still_reaches_the_state(spark, tmp_path, job, output):
+    with crash_after_commit(f"{output}/load=0/"), pytest.raises(StreamingQueryException, match="made-up"):
+        run_on_arrivals(spark, job, tmp_path, [[0, 1]])
+    whole_dir = made_up.write_folder(tmp_path / "whole", feed_examples=feed_rows(0, 1, 2))
+    land(pq.read_table(f"{whole_dir}/feed_examples.parquet"), tmp_path / "feed_examples.parquet", "delivered again")
+    assert_same_rows(job(spark, str(tmp_path), str(tmp_path / "output")), rows_of(job(spark, whole_dir)))
+
+
 @pytest.mark.parametrize("job", [feeds.stream_examples, feeds.stream_shared_line], ids=lambda job: job.__name__)
 def test_a_lateness_drops_only_what_is_later_than_that(spark, tmp_path, job):
     result = run_on_arrivals(spark, job, tmp_path, [[0, 9], [0, 1, 8, 9]], options=StreamOptions(lateness="3 hours"))
