@@ -260,7 +260,8 @@ def fit_mlp_vectors(
     fit = judged.where(F.col("verdict") == OK).select("vec_id", "label", packed_floats("embedding").alias("features"))
     vectors, train = _split(fit, "vec_id")
 
-    start = random_network(spark, Layout(width, hidden_units), seed).cast(np.float32)
+    # Unlike pixels, these features can be of any size, so the network stays in doubles.
+    start = random_network(spark, Layout(width, hidden_units), seed)
     with lockstep.deal_full_batch(train) as deal:
         network = _train_in_legs(f"{output_dir}/checkpoints", start, deal, rate, _regular_stops(last_step))
     return score_examples(vectors, network).select("vec_id", "split", "label", "probs", "loss")

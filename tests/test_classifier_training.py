@@ -207,6 +207,12 @@ def test_vectors_are_checked_and_then_overfitted(spark, awkward_dir, output_dir)
     assert restore_network(Saves(spark, f"{output_dir}/checkpoints"), Layout(64)).step == 20
 
 
+def test_huge_vectors_do_not_spoil_the_network(spark, tmp_path):
+    rows = [(n, [size] * 64, n % 10) for n, size in enumerate([3e38] * 10 + [-3e38, 0.5, 0.0])]
+    result = classifier_training.fit_mlp_vectors(spark, made_up.write_folder(tmp_path, embeddings=rows), last_step=3)
+    assert [sum(probs) for (probs,) in rows_of(result.select("probs"))] == pytest.approx([1] * len(rows))
+
+
 def test_sweep_keeps_the_setting_with_the_lowest_validation_loss(spark, sample_dir, output_dir):
     n_images = len(by_hand.labelled_images(sample_dir))
     report = classifier_training.mlp_settings_sweep(spark, sample_dir, output_dir).collect()
