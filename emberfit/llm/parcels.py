@@ -1,0 +1,85 @@
+"""Shuffling very many tiny records as compressed parcels, because a Spark row for each would dwarf them."""
+
+import itertools
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from emberfit.llm.arrays import gathered, run_heads
+
+PARCELS = "address bigint, records binary"
+
+_PACKED_AT_ONCE_BYTES = 12 << 20
+_MOST_PARTITIONS = 1 << 17
+
+
+def _wrap(records: pa.Table) -> bytes:
+    sink = pa.BufferOutputStream()
+    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    with pa.ipc.new_stream(sink, records.schema, options=options) as writer:
+        writer.write_table(records)
+    return sink.getvalue().to_pybytes()
+
+
+def _unwrap(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, pa.Table]]:
+    options = pa.ipc.IpcReadOptions(use_threads=False)
+    for batch in batches:
+        for address, parcel in zip(batch["address"].to_pylist(), batch["records"]):
+            yield address, pa.ipc.open_stream(parcel.as_buffer(), options=options).read_all()
+
+
+def open_buckets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """In a task over delivered parcels: the records of one bucket after another."""
+    for _, parcels in itertools.groupby(_unwrap(batches), key=lambda parcel: parcel[0]):
+        yield pa.concat_tables([records for _, records in parcels]).combine_chunks()
+
+
+@dataclass(frozen=True)
+class Route:
+    """Brings records with the same ``key``, an evenly spread unsigned column, into the same bucket.
+
+    ``combine`` pre-aggregates records before each shuffle. A task addresses at most ``fan_out`` parcels at
+    a time, so that they stay large; more buckets than that are reached by way of groups of buckets.
+    """
+
+    buckets: int
+    combine: Callable[[pa.Table], pa.Table]
+    fan_out: int = 1024
+
+    @property
+    def _group_sizes(self) -> list[int]:
+        sizes = [1]
+        while sizes[0] * self.fan_out < self.buckets:
+            sizes.insert(0, sizes[0] * self.fan_out)
+        return sizes
+
+    def pack(self, tables: Iterable[pa.Table], hop: int = 0) -> Iterator[pa.RecordBatch]:
+        """In a task: turn tables of records into rows of ``PARCELS``."""
+        for records in map(self.combine, gathered(tables, _PACKED_AT_ONCE_BYTES)):
+            address = (records["key"].to_numpy() % np.uint64(self.buckets)).astype(np.int64) // self._group_sizes[hop]
+            # Keeping the order within a parcel keeps the runs that it is compressed by.
+            placed = np.sort(address << 32 | np.arange(len(address)))
+            records, address = records.take(placed & 0xFFFFFFFF), placed >> 32
+            firsts = np.flatnonzero(run_heads(address))
+            parcels = [_wrap(records[first:end]) for first, end in itertools.pairwise([*firsts, len(address)])]
+            yield pa.record_batch({"address": address[firsts], "records": pa.array(parcels, pa.binary())})
+
+    def _forward(self, hop: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return self.pack((records for _, records in _unwrap(batches)), hop)
+
+    def deliver(self, parcels: DataFrame) -> DataFrame:
+        """Shuffle packed parcels until each bucket's lie together, ready for ``open_buckets``."""
+        partitions = min(self.buckets, _MOST_PARTITIONS)
+        for hop, size in enumerate(self._group_sizes):
+            if hop:
+                parcels = parcels.mapInArrow(partial(self._forward, hop), PARCELS)
+            # A group of buckets is shared by as many tasks as it has buckets.
+            place = F.col("address") * size + (F.pmod(F.hash("records"), F.lit(size)) if size > 1 else 0)
+            parcels = parcels.repartitionById(partitions, (place % partitions).cast("int"))
+            parcels = parcels.sortWithinPartitions("address")
+        return parcels
