@@ -189,6 +189,19 @@ def with_previous(
     return _with_carry(rows, carry, keys, order, lagged)
 
 
+def with_earlier_maximum(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], column: str, name: str
+) -> DataFrame:
+    """Add ``name``: the greatest value of a column in the group's earlier rows, skipping nulls. Needs spans."""
+
+    def earlier_maximum(window: WindowSpec) -> Column:
+        return F.max(column).over(window.rowsBetween(Window.unboundedPreceding, -1))
+
+    per_span = rows.groupBy(SPAN, *keys).agg(F.max(column).alias(column))
+    carry = per_span.withColumn(column, earlier_maximum(_spans_of_group(keys)))
+    return _with_carry(rows, carry, keys, order, lambda window: {name: earlier_maximum(window)})
+
+
 def with_moving_mean(rows: DataFrame, keys: Sequence[str], column: str, width: int, name: str) -> DataFrame:
     """Add the mean of ``column`` over the last ``width`` rows by ``position``; null before there are as many.
 
