@@ -4,14 +4,16 @@ Values of uneven length are held as one flat array plus *offsets*: value ``k`` l
 ``offsets[k + 1]``.
 """
 
+import array
 import itertools
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 SLICE_BYTES = 4 << 20
+_REMEMBERED_BYTES = 5 << 20
 
 # Odd 64-bit multipliers: the golden ratio and the two of the SplitMix64 finaliser.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -114,3 +116,26 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     words = pieces.flatten().cast(pa.binary())
     filled = pc.binary_length(words).to_numpy() > 0
     return words.filter(filled), offsets_of(filled)[pieces.offsets.to_numpy()]
+
+
+class RunEncoder:
+    """Encodes texts that were cut into runs of bytes, calling ``encode_run`` only for runs it has not lately seen."""
+
+    def __init__(self, encode_run: Callable[[bytes], Iterable[int]]):
+        self._encode_run = encode_run
+        self._known: dict[bytes, bytes] = {}
+        self._known_bytes = 0
+
+    def _remember(self, run: bytes) -> bytes:
+        self._known_bytes += len(run)
+        if self._known_bytes > _REMEMBERED_BYTES:
+            self._known, self._known_bytes = {}, len(run)
+        packed = self._known[run] = array.array("I", self._encode_run(run)).tobytes()
+        return packed
+
+    def encode(self, runs: pa.Array, first_runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """From the runs of some texts and each text's offsets in them: all ids, and each text's offsets in those."""
+        coded = runs.dictionary_encode()
+        distinct = [self._known.get(run) or self._remember(run) for run in coded.dictionary.to_numpy(False)]
+        data, offsets = flat_bytes(pa.array(distinct, pa.large_binary()).take(coded.indices))
+        return data.view(np.uint32), offsets[first_runs] // 4

@@ -1,6 +1,6 @@
 """The tables of a corpus, and the DataFrame steps that most text operators share."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -97,14 +97,14 @@ def select_rows(docs: DataFrame, keys: DataFrame, keep: bool) -> DataFrame:
     return attach(docs, keys, unused_name(docs, "key"), "left_semi" if keep else "left_anti")
 
 
-def settle(rows: DataFrame) -> DataFrame:
+def settle(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Cut lineage with a compressed table in the shared folder, and free the shuffle files that led to it."""
     spark = rows.sparkSession
     path = fresh_folder(spark, "settled")
     before = spark.conf.get(_SHUFFLE_CLEANUP)
     spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
-        rows.write.parquet(path, compression="zstd")
+        rows.write.parquet(path, partitionBy=list(partition_by), compression="zstd")
     finally:
         spark.conf.set(_SHUFFLE_CLEANUP, before)
     return spark.read.schema(rows.schema).parquet(path)

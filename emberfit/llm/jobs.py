@@ -3,10 +3,31 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberfit.llm import corpus, decontamination, quality, sentence_pieces, simhash, suffix_dedup
+from emberfit.llm import (
+    corpus,
+    decontamination,
+    language_model,
+    quality,
+    sentence_pieces,
+    simhash,
+    suffix_dedup,
+    token_counts,
+    token_files,
+    toxicity,
+)
 from emberfit.llm.vocabularies import tokenizer_path
+from emberfit.workspace import fresh_folder
 
 PIECE_MODEL = "piece_bpe_32k.model"
+BYTE_BPE = "byte_bpe_50k.json"
+
+END_ID = 0
+CONTEXT_TOKENS = 1024
+TOXIC_FROM = 0.3
+
+# One document in so many is held out, to judge each model by.
+LANGUAGE_MODEL_FOLDS = 7
+TOXICITY_FOLDS = 4
 
 
 def encode_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
@@ -44,3 +65,35 @@ def measure_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("spans").cast("bigint").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def export_token_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Write all documents as token files, and list from those each document's place, length and checksum."""
+    folder = output_dir or fresh_folder(spark, "tokens")
+    tokens = token_files.tokenize(corpus.read_spread(spark, data_dir), tokenizer_path(BYTE_BPE, tokenizer_dir), END_ID)
+    token_files.write_token_files(tokens, folder)
+    stored = token_files.read_token_files(spark, folder)
+    return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def count_document_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Count every document's bytes and tokens, and tell whether it is too long for a model's context."""
+    counts = token_counts.count_tokens(corpus.read_spread(spark, data_dir), tokenizer_path(BYTE_BPE, tokenizer_dir))
+    return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
+
+
+def score_fluency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train a language model on the documents that are not held out, and give all of them their probability."""
+    docs, held_out = corpus.read_spread(spark, data_dir), corpus.held_out(LANGUAGE_MODEL_FOLDS)
+    scores = language_model.score_documents(docs, language_model.fit_language_model(docs.where(~held_out)))
+    return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
+
+
+def flag_toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn toxicity from the labels that are not held out, and score and flag all documents."""
+    docs, held_out = corpus.read_spread(spark, data_dir), corpus.held_out(TOXICITY_FOLDS)
+    model = toxicity.fit_toxicity(docs, corpus.read(spark, data_dir, "labels").where(~held_out))
+    predicted = (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
+    return toxicity.score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted)

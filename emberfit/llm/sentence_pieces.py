@@ -29,30 +29,33 @@ class PieceCodec:
     def __init__(self, serialized: bytes):
         self._rules = sentencepiece.SentencePieceProcessor(model_proto=serialized)
         self._model = PieceModel(serialized)
-        self._segmenter = Segmenter(self._model)
+        segmenter = Segmenter(self._model)
+        self._encoder = arrays.RunEncoder(lambda run: segmenter.segment(run.decode()))
         self._pieces_span_words = any(_SPACE in piece.lstrip(_SPACE) for piece in self._model.ids)
+        # By two bytes, the first one lowest: whether a character begins at the second and no piece has both.
+        self._never_joined = np.arange(1 << 16) >> 14 != 0b10
+        spelling = np.frombuffer(b"\xff".join(piece.encode() for piece in self._model.ids), np.uint8)
+        self._never_joined[arrays.overlapping(spelling, "<u2")] = False
 
     def _runs(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-        """Normalised texts, cut before the spaces that no piece reaches across, where all paths must converge."""
+        """Normalised texts, cut at places that no piece reaches across, where all paths must converge."""
         normalised = pa.array([self._rules.normalize(text) for text in texts.to_pylist()], pa.large_string())
         data, offsets = arrays.flat_bytes(normalised)
         mark = _SPACE.encode()
         cuts = np.zeros(len(data) + 1, bool)
-        if not self._pieces_span_words and len(data) >= len(mark):
-            cuts[: -len(mark)] = (data[:-2] == mark[0]) & (data[1:-1] == mark[1]) & (data[2:] == mark[2])
-            cuts[len(mark) :] &= ~cuts[: -len(mark)]
+        if len(data) >= len(mark):
+            if not self._pieces_span_words:
+                cuts[: -len(mark)] = (data[:-2] == mark[0]) & (data[1:-1] == mark[1]) & (data[2:] == mark[2])
+                cuts[len(mark) :] &= ~cuts[: -len(mark)]
+            cuts[1:-1] |= self._never_joined[arrays.overlapping(data, "<u2")]
         cuts[offsets] = True
         borders = np.flatnonzero(cuts)
         return arrays.binary_column(data, borders), np.searchsorted(borders, offsets)
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        """The ids of each text. A run of characters that occurs again is searched once."""
-        runs, first_runs = self._runs(texts)
-        runs = runs.dictionary_encode()
-        distinct = [list(self._segmenter.segment(run)) for run in runs.dictionary.cast(pa.string()).to_numpy(False)]
-        per_run = pa.array(distinct, pa.list_(pa.int32())).take(runs.indices)
-        ids, offsets = per_run.flatten().to_numpy(), per_run.offsets.to_numpy()[first_runs]
-
+        """The ids of each text."""
+        ids, offsets = self._encoder.encode(*self._runs(texts))
+        ids = ids.view(np.int32)
         # Unknown characters in a row share one id.
         unknown = np.flatnonzero(ids == self._model.unknown_id)
         surplus = np.setdiff1d(unknown[1:][np.diff(unknown) == 1], offsets)
