@@ -6,7 +6,7 @@ behind is never in the way, and nothing is ever deleted, renamed or overwritten.
 """
 
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -54,7 +54,10 @@ class Saves:
         return f"{self._prefix}{number}/{self._attempts[number]}/{table}"
 
     def commit(self, number: int, **tables: Content) -> None:
-        """Store the tables as one save. If that number is complete already, nothing happens."""
+        """Store the tables as one save. If that number is complete already, nothing happens.
+
+        That is right only for a repeat of the same work, which ``run_folders.open_run`` makes sure of.
+        """
         if number in self:
             return
         attempt = uuid.uuid4().hex
@@ -67,6 +70,11 @@ class Saves:
         files.create_marker(self.spark, f"{folder}/{_MARKER}")
         self._attempts[number] = attempt
 
+    def keep(self, number: int, table: str, rows: DataFrame) -> DataFrame:
+        """``commit`` a single table, and return it as read back."""
+        self.commit(number, **{table: rows})
+        return self.read(table, rows.schema, [number])
+
     def read(self, table: str, schema: str | StructType, numbers: Iterable[int] | None = None) -> DataFrame:
         """The rows of one table in the given saves, by default in all of them."""
         paths = [self.path(number, table) for number in (self.numbers if numbers is None else numbers)]
@@ -85,15 +93,21 @@ class KeyedTable:
     ``merge`` folds rows with the table's schema into one per key; it must not matter to it how the rows
     were divided into loads. An upsert stores the changed keys only, and every ``COMPACT_EVERY`` loads the
     whole table, so a reader never merges more than that many rows per key. An interrupted upsert leaves
-    the table as it was.
+    the table as it was. Files are sorted by ``sort_by``, so that a reader of some keys can skip most pages.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, schema: str, merge: Callable[[DataFrame], DataFrame]
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: str,
+        merge: Callable[[DataFrame], DataFrame],
+        sort_by: Sequence[str] = (),
     ):
         self._loads = Saves(spark, folder, "load")
         self._schema = schema
         self._merge = merge
+        self._sort_by = sort_by
 
     def __contains__(self, load: int) -> bool:
         return load in self._loads
@@ -112,7 +126,7 @@ class KeyedTable:
             raise ValueError(f"load {load} comes after load {latest}; load numbers must rise")
         if len(self._live_loads()) == COMPACT_EVERY:
             changes = self._merge(self._live_rows().unionByName(changes))
-        self._loads.commit(load, rows=changes)
+        self._loads.commit(load, rows=changes.sortWithinPartitions(*self._sort_by) if self._sort_by else changes)
 
     def read(self, pick_keys: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
         """The table after all complete loads.

@@ -72,9 +72,9 @@ def require_columns(rows: DataFrame, schema: str) -> None:
         raise SchemaMismatch("; ".join(problems))
 
 
-def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = (), **options: int) -> DataFrame:
     """Write a new Parquet table and return it as read back. An existing path is an error, never replaced."""
-    rows.write.parquet(path, mode="errorifexists", partitionBy=list(partition_by))
+    rows.write.options(**options).parquet(path, mode="errorifexists", partitionBy=list(partition_by))
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
@@ -91,9 +91,9 @@ def write_routed(rows: DataFrame, folder: str, table: Column) -> DataFrame:
     return write_table(rows.withColumn("table", table), folder, partition_by=["table"])
 
 
-def stage_table(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+def stage_table(rows: DataFrame, partition_by: Sequence[str] = (), **options: int) -> DataFrame:
     """Cut lineage with a table in the shared folder. Unlike a checkpoint, it can be read in part."""
-    return write_table(rows, fresh_folder(rows.sparkSession, "staged"), partition_by)
+    return write_table(rows, fresh_folder(rows.sparkSession, "staged"), partition_by, **options)
 
 
 def literal_table(spark: SparkSession, rows: Sequence[tuple], schema: str | StructType) -> DataFrame:
