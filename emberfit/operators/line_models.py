@@ -77,8 +77,27 @@ def dataset_moments(examples: DataFrame) -> DataFrame:
     return usable.groupBy("dataset_id").agg(*moments(), F.expr("min(x) < max(x) AS x_varies"))
 
 
+def _best_line() -> tuple[Column, Column]:
+    weight = F.expr("if(x_varies, cov_xy / var_x, 0D)")
+    return weight, F.col("mean_y") - weight * F.col("mean_x")
+
+
+def _residual_moments(examples: DataFrame) -> DataFrame:
+    """Each data set's ``best_weight`` and ``best_bias``, and its moments with that line taken off every ``y``.
+
+    A small loss worked out from the moments of ``y`` itself would be the difference of large numbers if the line
+    is steep or an ``x`` is far out. After this second pass it is a sum of small ones.
+    """
+    weight, bias = _best_line()
+    lines = dataset_moments(examples).select("dataset_id", weight.alias("best_weight"), bias.alias("best_bias"))
+    beside = join_lookup(usable_examples(examples), lines, ["dataset_id"])
+    residuals = beside.withColumn("y", F.col("y") - on_line("x", F.col("best_weight"), F.col("best_bias")))
+    return residuals.groupBy(*lines.columns).agg(*moments())
+
+
 def _saved_line_mse() -> Column:
-    return mse(F.col("weight").cast("double"), F.col("bias").cast("double"))
+    """The loss of ``weight`` and ``bias`` beside a row of residual moments."""
+    return mse(F.expr("double(weight) - best_weight"), F.expr("double(bias) - best_bias"))
 
 
 def checkpoint_losses(checkpoints: DataFrame, runs: DataFrame, examples: DataFrame) -> DataFrame:
@@ -88,7 +107,7 @@ def checkpoint_losses(checkpoints: DataFrame, runs: DataFrame, examples: DataFra
     """
     valid = checkpoints.where(is_valid_checkpoint()).dropDuplicates(["checkpoint_id"])
     with_dataset = join_lookup(valid, _datasets_of(runs), ["run_id"])
-    return join_lookup(with_dataset, dataset_moments(examples), ["dataset_id"]).select(
+    return join_lookup(with_dataset, _residual_moments(examples), ["dataset_id"]).select(
         "checkpoint_id", "run_id", "step", "n_rows", _saved_line_mse().alias("mse")
     )
 
@@ -96,17 +115,10 @@ def checkpoint_losses(checkpoints: DataFrame, runs: DataFrame, examples: DataFra
 def least_squares_gap(checkpoints: DataFrame, runs: DataFrame, examples: DataFrame) -> DataFrame:
     """Per run, the best possible line for its data set, and how much worse its current model is."""
     models = current_models(checkpoints).join(_datasets_of(runs), "run_id")
+    losses = mse(0.0, 0.0).alias("best_mse"), _saved_line_mse().alias("model_mse")
     return (
-        join_lookup(models, dataset_moments(examples), ["dataset_id"])
-        .withColumn("best_weight", F.expr("if(x_varies, cov_xy / var_x, 0D)"))
-        .withColumn("best_bias", F.expr("mean_y - best_weight * mean_x"))
-        .select(
-            "run_id",
-            "best_weight",
-            "best_bias",
-            mse(F.col("best_weight"), F.col("best_bias")).alias("best_mse"),
-            _saved_line_mse().alias("model_mse"),
-        )
+        join_lookup(models, _residual_moments(examples), ["dataset_id"])
+        .select("run_id", "best_weight", "best_bias", *losses)
         .withColumn("excess_mse", F.expr("greatest(model_mse - best_mse, 0D)"))
     )
 
