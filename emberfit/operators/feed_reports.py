@@ -21,16 +21,14 @@ def _count_slots(wanted: Column) -> Column:
 
 
 def feed_health(feed: DataFrame) -> DataFrame:
-    """Per run: ``n_batches, n_complete, lost_slots, bad_slots, n_repeats`` and ``worst_delay_s``."""
-    batches = (
-        feed.where(F.col("slot").between(0, BATCH_SIZE - 1))
-        .groupBy("run_id", "batch_no")
-        .agg(
-            F.count("*").alias("delivered"),
-            _count_slots(F.lit(True)).alias("arrived"),
-            _count_slots(is_usable()).alias("usable"),
-            F.max(seconds_between("drawn_at", "arrived_at")).alias("delay_s"),
-        )
+    """Per run: ``n_batches, n_complete, lost_slots, bad_slots, n_repeats, stray_rows`` and ``worst_delay_s``."""
+    in_batch = F.col("slot").between(0, BATCH_SIZE - 1)
+    batches = feed.groupBy("run_id", "batch_no").agg(
+        F.count_if(in_batch).alias("delivered"),
+        F.count_if(~in_batch).alias("strays"),
+        _count_slots(in_batch).alias("arrived"),
+        _count_slots(in_batch & is_usable()).alias("usable"),
+        F.max(seconds_between("drawn_at", "arrived_at")).alias("delay_s"),
     )
     return batches.groupBy("run_id").agg(
         F.expr("count(*) AS n_batches"),
@@ -38,5 +36,6 @@ def feed_health(feed: DataFrame) -> DataFrame:
         F.expr(f"sum({BATCH_SIZE} - arrived) AS lost_slots"),
         F.expr("sum(arrived - usable) AS bad_slots"),
         F.expr("sum(delivered - arrived) AS n_repeats"),
+        F.expr("sum(strays) AS stray_rows"),
         F.expr("max(delay_s) AS worst_delay_s"),
     )

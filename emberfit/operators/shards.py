@@ -12,19 +12,25 @@ from pyspark.sql.types import StructType
 
 from emberfit.functions.numeric import quotient
 from emberfit.settings import require_positive
+from emberfit.workspace import shuffle_width
 
 # Takes a shard's number and its rows in order, a batch at a time. Returns one row, by column name.
 Routine = Callable[[int, Iterator[pa.RecordBatch]], Mapping[str, Any]]
 
 
-def map_shards(sharded: DataFrame, routine: Routine, schema: str, order: str = "position") -> DataFrame:
+def map_shards(
+    sharded: DataFrame, routine: Routine, schema: str, order: str = "position", tasks: int | None = None
+) -> DataFrame:
     """Call ``routine`` once per non-empty shard and return ``shard`` plus the columns of ``schema``.
 
     Rows are streamed, so a shard need not fit in memory, but one task reads all of it: for shards too long
     for that, see ``map_shards_in_blocks``. An error in the routine fails the job with its traceback. A
     task may be retried, so the routine must be safe to run twice.
+
+    Shards go to the ``tasks`` in turn. There are as many of those as shuffle partitions unless it is said.
     """
-    return _map_groups(sharded, ["shard"], order, routine, schema)
+    placed = sharded.repartitionById(tasks or shuffle_width(sharded.sparkSession), "shard")
+    return _map_groups(placed, ["shard"], order, routine, schema)
 
 
 def map_shards_in_blocks(
@@ -36,7 +42,7 @@ def map_shards_in_blocks(
     ``block_schema``. ``combine`` then gets those rows of a shard in order and returns one of ``schema``.
     """
     require_positive(block_rows=block_rows)
-    blocks = sharded.withColumn("block", quotient("position", block_rows))
+    blocks = sharded.withColumn("block", quotient("position", block_rows)).repartition("block", "shard")
     results = _map_groups(blocks, ["block", "shard"], "position", routine, block_schema)
     return map_shards(results, combine, schema, order="block")
 
@@ -50,7 +56,7 @@ def _map_groups(rows: DataFrame, keys: Sequence[str], order: str, routine: Routi
             key = group.to_pylist()[0]
             yield pa.RecordBatch.from_pylist([{**routine(key["shard"], pieces), **key}], arrow_schema)
 
-    return rows.repartition(*keys).sortWithinPartitions(*keys, order).mapInArrow(run, result_schema)
+    return rows.sortWithinPartitions(*keys, order).mapInArrow(run, result_schema)
 
 
 def consecutive_groups(

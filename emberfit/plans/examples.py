@@ -41,8 +41,8 @@ def feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show why online runs made fewer steps than they drew batches, and how late their examples came.
 
     One row per run: the batches of which anything arrived and the complete ones among them, the slots that were
-    lost or hold no finite example, the repeated deliveries, and ``worst_delay_s`` from draw to arrival, which
-    is the least ``lateness`` that a stream over this feed should be given.
+    lost or hold no finite example, the repeated deliveries, the ``stray_rows`` delivered for slots that no batch has,
+    and ``worst_delay_s`` from draw to arrival, the least ``lateness`` that a stream over this feed should be given.
     """
     return feed_reports.feed_health(read_table(spark, data_dir, "feed_examples"))
 
@@ -136,14 +136,22 @@ def map_shards(
     *,
     routine: shards.Routine | None = None,
     schema: str = "status string",
+    combine: shards.Routine | None = None,
+    block_schema: str | None = None,
+    block_rows: int = 100_000,
 ) -> DataFrame:
     """Run a trainer on every shard and return one status row per shard.
 
     The caller's ``routine`` gets a shard's number and its rows in id order, and returns a row of ``schema``; an
     error in it is raised to the caller. Without a routine, each shard trains a private line in one pass and reports
     ``n_rows, steps, weight, bias`` and the ``status`` 'trained' or 'too_small'.
+
+    Each shard gets a task of its own. For work that can be split, also give ``combine``: the routine then runs on
+    every ``block_rows`` rows and returns a row of ``block_schema``, and ``combine`` gets a shard's such rows in order.
     """
     sharded = batching.shard_rows(_numbered(spark, data_dir), workers)
+    if routine and combine:
+        return shards.map_shards_in_blocks(sharded, block_rows, routine, block_schema or schema, combine, schema)
     if routine:
-        return shards.map_shards(sharded, routine, schema)
+        return shards.map_shards(sharded, routine, schema, tasks=workers)
     return train_private_lines(sharded, rate, batch_size)

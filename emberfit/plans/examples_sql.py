@@ -71,16 +71,16 @@ WHERE global_step <= 30000
 
 FEED_TALLIES = """
 WITH batches AS (
-    SELECT run_id, count(*) AS delivered, count(DISTINCT slot) AS arrived,
-           count(DISTINCT slot) FILTER (isfinite(x) AND isfinite(y)) AS usable,
+    SELECT run_id, count(*) FILTER (inside) AS delivered, count(*) FILTER (NOT inside) AS strays,
+           count(DISTINCT slot) FILTER (inside) AS arrived,
+           count(DISTINCT slot) FILTER (inside AND isfinite(x) AND isfinite(y)) AS usable,
            max(epoch_us(arrived_at) - epoch_us(drawn_at)) / 1e6 AS delay_s
-    FROM feed_examples
-    WHERE slot BETWEEN 0 AND 99
+    FROM (SELECT *, slot BETWEEN 0 AND 99 AS inside FROM feed_examples)
     GROUP BY run_id, batch_no
 )
 SELECT run_id, count(*) AS n_batches, count(*) FILTER (usable = 100) AS n_complete,
        sum(100 - arrived)::BIGINT AS lost_slots, sum(arrived - usable)::BIGINT AS bad_slots,
-       sum(delivered - arrived)::BIGINT AS n_repeats, max(delay_s) AS worst_delay_s
+       sum(delivered - arrived)::BIGINT AS n_repeats, sum(strays)::BIGINT AS stray_rows, max(delay_s) AS worst_delay_s
 FROM batches
 GROUP BY run_id
 """
