@@ -4,13 +4,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emberfit.functions import affine
-from emberfit.functions.numeric import is_finite
+from emberfit.functions.numeric import is_finite, seconds_between
 from emberfit.operators.joins import join_lookup
-from emberfit.operators.ordering import number_rows
+from emberfit.operators.ordering import distinct_in_spans, number_rows, with_position
 from emberfit.operators.recurrence import with_start_points
 from emberfit.operators.validation import OK
 from emberfit.settings import ADAM_BETA1, ADAM_BETA2, ADAM_EPSILON
 from emberfit.sources.models import ADDRESS, STATE
+from emberfit.workspace import materialize
 
 _PUSH = ["pushed_at", "push_id"]
 
@@ -48,17 +49,31 @@ def judge_pushes(pushes: DataFrame, params: DataFrame) -> DataFrame:
     return judged.dropDuplicates(["push_id", *ADDRESS, "verdict"])
 
 
-def worker_health(judged: DataFrame) -> DataFrame:
-    """Per worker of ``judge_pushes``: how many gradients it sent, how many were no use, and how large the rest are."""
+def worker_health(judged: DataFrame, outsized_factor: float, overdue_s: float) -> DataFrame:
+    """Per worker of ``judge_pushes``: how many gradients it sent, how large and how old they are, and a verdict."""
     size = f"if(verdict = '{OK}', abs(double(grad)), NULL)"
-    return judged.groupBy("worker").agg(
-        F.expr("count(*) AS n_gradients"),
-        F.expr("count_if(verdict IN ('missing', 'not_finite')) AS n_broken"),
-        F.expr("count_if(verdict = 'unknown_parameter') AS n_unknown"),
-        F.expr(f"sqrt(avg({size} * {size})) AS rms_gradient"),
-        F.expr(f"max({size}) AS largest_gradient"),
-        F.expr("max(pushed_at) AS last_pushed_at"),
+    workers = materialize(
+        judged.groupBy("worker").agg(
+            F.expr("count(*) AS n_gradients"),
+            F.expr("count_if(verdict IN ('missing', 'not_finite')) AS n_broken"),
+            F.expr("count_if(verdict = 'unknown_parameter') AS n_unknown"),
+            F.expr(f"sqrt(avg({size} * {size})) AS rms_gradient"),
+            F.expr(f"max({size}) AS largest_gradient"),
+            F.expr("min(pushed_at) AS first_pushed_at"),
+            F.expr("max(pushed_at) AS last_pushed_at"),
+        )
     )
+    usual_size = workers.agg(F.exp(F.avg(F.ln("rms_gradient")))).scalar()
+    age = seconds_between("first_pushed_at", workers.agg(F.max("last_pushed_at")).scalar())
+    outsized = (F.col("rms_gradient") > outsized_factor * usual_size).eqNullSafe(True)
+    verdict = (
+        F.when(F.col("is_outsized"), "outsized")
+        .when(F.col("is_overdue"), "overdue")
+        .when(F.expr("n_broken + n_unknown > 0"), "broken")
+        .otherwise(OK)
+    )
+    marked = workers.withColumns({"oldest_age_s": age, "is_outsized": outsized, "is_overdue": age > overdue_s})
+    return marked.withColumn("verdict", verdict)
 
 
 def mean_gradients(gradients: DataFrame) -> DataFrame:
@@ -99,11 +114,15 @@ def replay_gradients(params: DataFrame, pushes: DataFrame, step: int, rate: floa
     # With unknown parameters gone, a push has at most one row per parameter, so no push is a hot key.
     known = join_lookup(finite, start.drop("value"), ADDRESS).join(numbered, _PUSH)
     chain = [*ADDRESS, "m", "v"]
-    moves = known.select(*chain, "position", _moment_move("grad").alias("move"))
+    updates = materialize(known.select(*chain, "grad", (F.col("position") + (step + 1)).alias("t")))
+    # Counting within each parameter fills the scan's blocks, however few of the pushes that parameter is in.
+    placed = with_position(distinct_in_spans(updates, "t", ADDRESS), ADDRESS, ["t"])
+    longest = updates.groupBy(*ADDRESS).count().agg(F.max("count")).first()[0] or 0
+    moves = placed.select(*chain, "position", "t", _moment_move("grad").alias("move"))
 
-    walked = with_start_points(moves, chain, "position", n_pushes, affine.point(F.col("m"), F.col("v")))
+    walked = with_start_points(moves, chain, "position", longest, affine.point(F.col("m"), F.col("v")))
     end = affine.moved("start", "move")
-    change = _adam_change(end["p"], end["q"], rate, F.col("position") + (step + 1))
+    change = _adam_change(end["p"], end["q"], rate, F.col("t"))
     replayed = walked.groupBy(*ADDRESS).agg(
         F.count("*").alias("n_updates"),
         F.sum(change).alias("change"),

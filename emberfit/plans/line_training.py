@@ -27,6 +27,7 @@ from emberfit.settings import (
     WORKERS,
     require_positive,
 )
+from emberfit.sources.run_folders import RunFolder, open_run
 from emberfit.sources.saves import Saves
 from emberfit.sources.tables import literal_table, read_checked_table, read_table, write_table
 from emberfit.sources.text_logs import info_line, task_message, write_log
@@ -43,14 +44,14 @@ def _line_at(trace: DataFrame, step: int) -> DataFrame:
     return trace.where(f"global_step = {step}").selectExpr("global_step AS step", "weight", "bias")
 
 
-def _save_final_line(trace: DataFrame, batches: Batches, last_step: int, output_dir: str) -> None:
+def _save_final_line(trace: DataFrame, batches: Batches, last_step: int, run: RunFolder) -> None:
     if batches.counts:
-        Saves(trace.sparkSession, f"{output_dir}/model").commit(last_step, line=_line_at(trace, last_step))
+        run.saves("model").commit(last_step, line=_line_at(trace, last_step))
 
 
-def _write_step_log(trace: DataFrame, output_dir: str) -> None:
+def _write_step_log(trace: DataFrame, last_step: int, run: RunFolder) -> None:
     line = info_line(utc_stamp(F.current_timestamp()), F.lit("emberfit"), task_message())
-    write_log(trace, line, ["global_step"], f"{output_dir}/log")
+    run.saves("log").commit(last_step, text=partial(write_log, trace, line, ["global_step"]))
 
 
 def fit_linear(
@@ -69,22 +70,26 @@ def fit_linear(
     goes past ``last_step`` if it takes that to use every batch, and with a ``seed`` it starts from a random weight.
     It stores ``quarantine`` (unusable rows with their reason), ``trace``, the text ``log``, the loss ``summary``
     and the final ``model``. If a task fails for good, the error is raised here.
+
+    Started again with the same ``output_dir``, it writes what is still missing, or goes on to a higher limit. It
+    refuses the folder if the examples or other settings have changed.
     """
-    output_dir = output_dir or fresh_folder(spark, "fit_linear")
     examples = read_checked_table(spark, data_dir, "xy_examples")
+    settings = {"workers": workers, "rate": rate, "batch_size": batch_size, "seed": seed}
+    run = open_run(spark, output_dir, "fit_linear", [examples], settings)
     batches, _ = concurrently(
         spark,
         lambda: Batches.of(number_examples(examples), workers, batch_size),
-        partial(write_table, unusable_examples(examples), f"{output_dir}/quarantine"),
+        partial(run.saves("quarantine").commit, 0, rows=unusable_examples(examples)),
     )
     last_step = max(last_step, batches.steps_per_pass)
     start = START_LINE if seed is None else random_line(spark, seed)
-    trace = write_table(line_training.train_stale(batches, rate, last_step, start), f"{output_dir}/trace")
+    trace = run.saves("trace").keep(last_step, "rows", line_training.train_stale(batches, rate, last_step, start))
     concurrently(
         spark,
-        partial(_write_step_log, trace, output_dir),
-        partial(write_table, cost_points(trace).select("tag", "global_step", "value"), f"{output_dir}/summary"),
-        partial(_save_final_line, trace, batches, last_step, output_dir),
+        partial(_write_step_log, trace, last_step, run),
+        partial(run.saves("summary").commit, last_step, rows=cost_points(trace).select("tag", "global_step", "value")),
+        partial(_save_final_line, trace, batches, last_step, run),
     )
     return trace
 
@@ -104,10 +109,11 @@ def fit_generated_line(
     ``n_rows`` defaults to the size of the example table, and is at least one batch per worker. Returns each
     worker's rows and steps with the shared line, and stores the text ``log`` and the ``model``.
     """
-    output_dir = output_dir or fresh_folder(spark, "fit_generated_line")
     if n_rows is None:
         n_rows = read_table(spark, data_dir, "xy_examples").count()
     n_rows = max(n_rows, workers * BATCH_SIZE)
+    settings = {"n_rows": n_rows, "workers": workers, "seed": seed, "weight": weight, "bias": bias}
+    run = open_run(spark, output_dir, "fit_generated_line", [], settings)
     examples = affine_label(uniform_features(spark, n_rows, seed), (weight, bias))
     numbered = examples.selectExpr("*", "row_id AS position", f"{n_rows}L AS size")
 
@@ -117,8 +123,8 @@ def fit_generated_line(
     final, *_ = concurrently(
         spark,
         _line_at(trace, last_step).first,
-        partial(_write_step_log, trace, output_dir),
-        partial(_save_final_line, trace, batches, last_step, output_dir),
+        partial(_write_step_log, trace, last_step, run),
+        partial(_save_final_line, trace, batches, last_step, run),
     )
     held = shard_rows(numbered, workers).where("position = 0").selectExpr("shard AS worker", "size AS n_rows")
     made = trace.groupBy("worker").agg(F.count("*").alias("steps"))
@@ -137,12 +143,15 @@ def fit_linear_sync(
     """Train the shared line with all workers' gradients averaged into each step, and store the ``model``.
 
     Unlike ``fit_linear``, this stays stable however many workers there are. One row per step, for ``last_step``
-    steps or as many as it takes to use every batch.
+    steps or as many as it takes to use every batch. A used ``output_dir`` is treated as by ``fit_linear``.
     """
-    batches = Batches.of(number_examples(read_table(spark, data_dir, "xy_examples")), workers, batch_size)
+    examples = read_table(spark, data_dir, "xy_examples")
+    settings = {"workers": workers, "rate": rate, "batch_size": batch_size}
+    run = open_run(spark, output_dir, "fit_linear_sync", [examples], settings)
+    batches = Batches.of(number_examples(examples), workers, batch_size)
     last_step = max(last_step, batches.turns_per_pass)
     trace = materialize(line_training.train_sync(batches, rate, last_step))
-    _save_final_line(trace, batches, last_step, output_dir or fresh_folder(spark, "fit_linear_sync"))
+    _save_final_line(trace, batches, last_step, run)
     return trace
 
 
@@ -250,8 +259,10 @@ def resume_training(
     and the numbers are those of an uninterrupted run.
     """
     require_positive(legs=legs)
-    folder = f"{output_dir or fresh_folder(spark, 'resume_training')}/checkpoints"
-    batches = Batches.of(number_examples(read_table(spark, data_dir, "xy_examples")), workers, batch_size)
+    examples = read_table(spark, data_dir, "xy_examples")
+    settings = {"workers": workers, "rate": rate, "batch_size": batch_size}
+    folder = f"{open_run(spark, output_dir, 'resume_training', [examples], settings).path}/checkpoints"
+    batches = Batches.of(number_examples(examples), workers, batch_size)
     if last_step is None or not batches.counts:
         last_step = batches.steps_per_pass
     while _attempt_leg(batches, folder, rate, last_step, legs):

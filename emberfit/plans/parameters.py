@@ -11,6 +11,7 @@ from emberfit.operators.generation import initial_classifier, initial_lines
 from emberfit.operators.validation import OK
 from emberfit.settings import CLASSIFIER_RATE, LINE_RATE
 from emberfit.sources.models import ADDRESS, STATE, read_snapshots
+from emberfit.sources.run_folders import open_run
 from emberfit.sources.saves import Saves
 from emberfit.sources.tables import read_table, stage_table
 from emberfit.workspace import concurrently, fresh_folder
@@ -21,10 +22,8 @@ def _latest_params(spark: SparkSession, data_dir: str) -> tuple[int, DataFrame]:
     return snapshots.latest, snapshots.entries(snapshots.latest)
 
 
-def _checkpointed(params: DataFrame, folder: str, step: int) -> DataFrame:
-    checkpoints = Saves(params.sparkSession, folder)
-    checkpoints.commit(step, params=params.withColumn("step", F.lit(step).cast("bigint")))
-    return checkpoints.read("params", params.schema, [step])
+def _checkpointed(params: DataFrame, checkpoints: Saves, step: int) -> DataFrame:
+    return checkpoints.keep(step, "params", params.withColumn("step", F.lit(step).cast("bigint"))).drop("step")
 
 
 def init_params(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
@@ -50,15 +49,20 @@ def save_model(spark: SparkSession, data_dir: str, output_dir: str | None = None
     return Saves(spark, folder).read_latest("params")
 
 
-def push_health(spark: SparkSession, data_dir: str) -> DataFrame:
+def push_health(
+    spark: SparkSession, data_dir: str, outsized_factor: float = 3.0, overdue_s: float = 3600.0
+) -> DataFrame:
     """Find workers whose pending gradients are broken, outsized or overdue, before those are applied.
 
     One row per worker: its distinct gradients, those that are null or not finite (``n_broken``), those meant for
     a parameter that the latest snapshot lacks (``n_unknown``), the root mean square and the largest size of the
-    others, and when it last pushed.
+    others, and when it first and last pushed. It ``is_outsized`` if that root mean square is over ``outsized_factor``
+    times the geometric mean of all workers'. It ``is_overdue`` if its oldest push is over ``overdue_s`` older than
+    the newest of any worker. The ``verdict`` is the first that applies of 'outsized', 'overdue', 'broken' and 'ok'.
     """
     _, params = _latest_params(spark, data_dir)
-    return optimizer.worker_health(optimizer.judge_pushes(read_table(spark, data_dir, "gradient_pushes"), params))
+    judged = optimizer.judge_pushes(read_table(spark, data_dir, "gradient_pushes"), params)
+    return optimizer.worker_health(judged, outsized_factor, overdue_s)
 
 
 def apply_gradients(
@@ -72,21 +76,24 @@ def apply_gradients(
 
     One row per ``optimizer`` and parameter of the latest snapshot; with ``n_grads`` 0 it stays as it was. Each
     result is saved as the next step in the checkpoint folder ``sgd`` or ``adam``, beside any earlier steps.
-    Gradients that are not finite or are for unknown parameters go to ``quarantine``.
+    Gradients that are not finite or are for unknown parameters go to ``quarantine``. A step that ``output_dir`` has
+    from other parameters, pushes or rates is refused.
     """
-    output_dir = output_dir or fresh_folder(spark, "apply_gradients")
     step, params = _latest_params(spark, data_dir)
-    judged = optimizer.judge_pushes(read_table(spark, data_dir, "gradient_pushes"), params)
+    pushes = read_table(spark, data_dir, "gradient_pushes")
+    rates = {"sgd_rate": sgd_rate, "adam_rate": adam_rate}
+    run = open_run(spark, output_dir, "apply_gradients", [params, pushes], rates, step + 1)
+    judged = optimizer.judge_pushes(pushes, params)
     usable = F.col("verdict") == OK
     gradients, _ = concurrently(
         spark,
         partial(stage_table, optimizer.mean_gradients(judged.where(usable))),
-        partial(Saves(spark, f"{output_dir}/quarantine").commit, step + 1, gradients=judged.where(~usable)),
+        partial(run.saves("quarantine").commit, step + 1, gradients=judged.where(~usable)),
     )
 
     def update(name: str, rate: float) -> DataFrame:
         updated = optimizer.apply_gradients(params, gradients, name, rate, step + 1)
-        saved = _checkpointed(updated, f"{output_dir}/{name}", step + 1)
+        saved = _checkpointed(updated, run.saves(name), step + 1)
         return saved.selectExpr(f"'{name}' AS optimizer", *ADDRESS, "zeroifnull(n_grads) AS n_grads", *STATE)
 
     by_sgd, by_adam = concurrently(spark, partial(update, "sgd", sgd_rate), partial(update, "adam", adam_rate))
@@ -99,10 +106,11 @@ def replay_gradients(
     """Bring the classifier up to date by applying every recorded push in turn, and save a new checkpoint.
 
     Each push, in order of time, is one Adam step for the parameters that it has a finite gradient for. One row per
-    parameter of the latest snapshot, with its ``n_updates`` and its final value and moments.
+    parameter of the latest snapshot, with its ``n_updates`` and its final value and moments. A step that
+    ``output_dir`` has from other parameters, pushes or another rate is refused.
     """
     step, params = _latest_params(spark, data_dir)
     pushes = read_table(spark, data_dir, "gradient_pushes")
     replayed, new_step = optimizer.replay_gradients(params, pushes, step, rate)
-    folder = f"{output_dir or fresh_folder(spark, 'replay_gradients')}/checkpoints"
-    return _checkpointed(replayed, folder, new_step)
+    run = open_run(spark, output_dir, "replay_gradients", [params, pushes], {"rate": rate}, new_step)
+    return _checkpointed(replayed, run.saves("checkpoints"), new_step)

@@ -32,10 +32,21 @@ WORKER_GRADIENTS = f"""
 WITH pushed AS (
     SELECT *, if(isfinite(grad) AND step IS NOT NULL, abs(grad::DOUBLE), NULL) AS size
     FROM (SELECT DISTINCT * FROM gradient_pushes) LEFT JOIN ({LATEST_SNAPSHOT}) USING (name, i, j)
+),
+workers AS (
+    SELECT worker, count(*) AS n_gradients, count(*) FILTER (isfinite(grad) IS NOT TRUE) AS n_broken,
+           count(*) FILTER (isfinite(grad) AND step IS NULL) AS n_unknown, sqrt(avg(size ** 2)) AS rms_gradient,
+           max(size) AS largest_gradient, min(pushed_at) AS first_pushed_at, max(pushed_at) AS last_pushed_at
+    FROM pushed
+    GROUP BY worker
+),
+marked AS (
+    SELECT *, (max(epoch_us(last_pushed_at)) OVER () - epoch_us(first_pushed_at)) / 1e6 AS oldest_age_s,
+           coalesce(rms_gradient > 3 * exp(avg(ln(nullif(rms_gradient, 0))) OVER ()), false) AS is_outsized
+    FROM workers
 )
-SELECT worker, count(*) AS n_gradients, count(*) FILTER (isfinite(grad) IS NOT TRUE) AS n_broken,
-       count(*) FILTER (isfinite(grad) AND step IS NULL) AS n_unknown,
-       sqrt(avg(size ** 2)) AS rms_gradient, max(size) AS largest_gradient, max(pushed_at) AS last_pushed_at
-FROM pushed
-GROUP BY worker
+SELECT *, oldest_age_s > 3600 AS is_overdue,
+       CASE WHEN is_outsized THEN 'outsized' WHEN is_overdue THEN 'overdue'
+            WHEN n_broken + n_unknown > 0 THEN 'broken' ELSE 'ok' END AS verdict
+FROM marked
 """

@@ -66,8 +66,8 @@ def test_shared_line_stores_its_records_and_outlasts_a_limit_that_is_too_low(spa
 
     step, _, _, weight, bias = expected[-1]
     assert_same_rows(Saves(spark, f"{output_dir}/model").read_latest("line"), [(step, weight, bias)])
-    assert_same_rows(spark.read.parquet(f"{output_dir}/summary"), [("cost", 1, expected[0][2])])
-    verdicts = spark.read.parquet(f"{output_dir}/quarantine").groupBy("verdict").count()
+    assert_same_rows(Saves(spark, f"{output_dir}/summary").read_latest("rows"), [("cost", 1, expected[0][2])])
+    verdicts = Saves(spark, f"{output_dir}/quarantine").read_latest("rows").groupBy("verdict").count()
     assert_same_rows(verdicts, [("missing", 5), ("not_finite", 12)])
 
     log = spark.createDataFrame(enumerate(text_lines(f"{output_dir}/log"), 1), "line_no bigint, line string")
