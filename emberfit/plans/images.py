@@ -1,19 +1,22 @@
 """Preparing digit images: decoding files, checking scans, features, targets, splits and epochs.
 
 A scan is *readable* if it has exactly 784 pixels from 0 to 255, and *labelled* if it also has a label from 0 to 9.
-Repeated scans count once.
+Repeated scans count once. They are folded with the pixels among the grouping keys, which Spark does by hashing;
+picking one array per id would make it sort them all.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from emberfit.functions import images as image_columns
 from emberfit.functions import vectors
 from emberfit.operators import batching
-from emberfit.operators.validation import clean_or_quarantine, count_copies, image_verdict, is_labelled_image
-from emberfit.packing import unpacked_pixels
+from emberfit.operators.ordering import distinct_in_spans, with_position
+from emberfit.operators.validation import clean_or_quarantine, image_verdict, is_labelled_image
+from emberfit.packing import packed_pixels, unpacked_pixels
 from emberfit.settings import BATCH_SIZE, WORKERS
-from emberfit.sources import idx
-from emberfit.sources.tables import read_checked_table, read_table, write_routed, write_table, write_tables
+from emberfit.sources import digit_folders, idx
+from emberfit.sources.tables import empty_table, read_checked_table, read_table, write_routed, write_table, write_tables
 from emberfit.workspace import cached, fresh_folder
 
 
@@ -26,7 +29,8 @@ def read_idx_dataset(
     is no digit, and its ``pixels``. The stored table keeps the pixels as 784 bytes, a form that trainers take and
     that is far cheaper to write. ``data_dir`` holds the ``idx_files`` table or else the raw files.
     """
-    with cached(idx.file_blocks(idx.read_idx_files(spark, data_dir), file_names), eagerly=True) as blocks:
+    idx_files = idx.read_idx_files(spark, data_dir, file_names)
+    with cached(idx.file_blocks(idx_files, file_names), eagerly=True) as blocks:
         images, _ = write_tables(
             output_dir or fresh_folder(spark, "read_idx_dataset"),
             images=idx.decode_records(idx.pair_blocks(blocks)),
@@ -41,7 +45,7 @@ def idx_file_audit(spark: SparkSession, data_dir: str, file_names: str = idx.FIL
     The ``status`` is the first that applies of 'other_name', 'unreadable', 'bad_header', 'bad_length',
     'no_partner', 'count_mismatch' and 'ok'. A well-formed file also shows its ``n_records``.
     """
-    return idx.audit(idx.file_blocks(idx.read_idx_files(spark, data_dir), file_names, with_data=False))
+    return idx.audit(idx.file_blocks(idx.read_idx_files(spark, data_dir, file_names), file_names, with_data=False))
 
 
 def validate_images(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -50,7 +54,8 @@ def validate_images(spark: SparkSession, data_dir: str, output_dir: str | None =
     The ``verdict`` is the first that applies of 'no_pixels', 'wrong_length', 'bad_pixel', 'unlabelled', 'bad_label'
     and 'ok'. The scans are stored as ``images/table=clean`` and ``images/table=quarantine``.
     """
-    distinct = count_copies(read_checked_table(spark, data_dir, "digit_images"), "image_id")
+    scans = read_checked_table(spark, data_dir, "digit_images")
+    distinct = scans.groupBy(*scans.columns).agg(F.count("*").alias("n_copies"))
     folder = f"{output_dir or fresh_folder(spark, 'validate_images')}/images"
     stored = write_routed(distinct.withColumn("verdict", image_verdict()), folder, clean_or_quarantine())
     return stored.select("image_id", "verdict", "n_copies")
@@ -61,7 +66,7 @@ def image_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per scan. ``features`` holds its pixels divided by 255, and is null if it is unreadable.
     """
-    images = read_table(spark, data_dir, "digit_images").dropDuplicates(["image_id"])
+    images = read_table(spark, data_dir, "digit_images").select("image_id", "pixels").distinct()
     return images.select("image_id", image_columns.image_features("pixels").alias("features"))
 
 
@@ -81,16 +86,35 @@ def holdout_split(spark: SparkSession, data_dir: str, output_dir: str | None = N
     stored with their pixels and labels as ``images/split=NAME``.
     """
     labelled = read_table(spark, data_dir, "digit_images").where(is_labelled_image())
-    images = labelled.select("image_id", "pixels", "label").dropDuplicates(["image_id"])
-    holdout = batching.Holdout(images, ["image_id"])
-    write_table(
-        images.withColumn("split", holdout.split()),
-        f"{output_dir or fresh_folder(spark, 'holdout_split')}/images",
-        partition_by=["split"],
-    )
+    with cached(labelled.select("image_id", "pixels", "label").distinct()) as images:
+        holdout = batching.Holdout(images, ["image_id"])
+        write_table(
+            images.withColumn("split", holdout.split()),
+            f"{output_dir or fresh_folder(spark, 'holdout_split')}/images",
+            partition_by=["split"],
+        )
     return holdout.positions()
 
 
+def export_digit_folders(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, folder_images: int = digit_folders.FOLDER_IMAGES
+) -> DataFrame:
+    """Publish the labelled scans as the usual four-file digit folders, for any tool that expects those.
+
+    In id order the scans fill ``folders/0``, ``folders/1`` and so on. The result is loaded back from the files: one
+    row per image, with its ``folder``, its ``split`` ('validation', 'train' or 'test') and its ``position`` there.
+    """
+    root = f"{output_dir or fresh_folder(spark, 'export_digit_folders')}/folders"
+    labelled = read_table(spark, data_dir, "digit_images").where(is_labelled_image())
+    with cached(labelled.select("image_id", "label", packed_pixels("pixels").alias("pixels"))) as packed:
+        if packed.isEmpty():
+            return empty_table(spark, "folder int, split string, position int, label int, pixels array<int>")
+        numbered = with_position(distinct_in_spans(packed, "image_id"), [], ["image_id"])
+        digit_folders.write_digit_folders(numbered, root, folder_images)
+    loaded = digit_folders.load_digit_folders(spark, root)
+    return loaded.withColumns({"folder": F.col("folder").cast("int"), "pixels": unpacked_pixels("pixels")})
+
+
 def epoch_batches(
     spark: SparkSession,
     data_dir: str,

@@ -11,6 +11,7 @@ import gzip
 import io
 import itertools
 import struct
+import warnings
 import zlib
 from collections.abc import Iterator
 from typing import BinaryIO, NamedTuple
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 
 from emberfit.functions.images import IMAGE_SIDE, IMAGE_SIZE
 from emberfit.packing import cut_bytes, joined_bytes
-from emberfit.sources import files
+from emberfit.sources import files, raw_files
 from emberfit.sources.tables import read_table, table_path
 from emberfit.workspace import shuffle_width
 
@@ -50,7 +51,6 @@ _READ_BYTES = 1 << 20
 _BLOCKS_PER_BATCH = 64
 _BLOCKS_PER_DECODE = 16
 
-BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _BLOCK_FIELDS = [
     pa.field("problem", pa.string()),
     pa.field("n_records", pa.int64()),
@@ -59,29 +59,40 @@ _BLOCK_FIELDS = [
 ]
 
 
-def as_idx_files(binary_files: DataFrame, folder: str) -> DataFrame:
-    """Rows of Spark's ``binaryFile`` source as ``file_path`` (within ``folder``), ``modified_at, content``."""
-    root = files.qualified(binary_files.sparkSession, folder).rstrip("/") + "/"
-    return binary_files.select(
-        F.substr("path", F.lit(len(root) + 1)).alias("file_path"),
-        F.col("modificationTime").alias("modified_at"),
-        "content",
-    )
-
-
 def has_file_table(spark: SparkSession, data_dir: str) -> bool:
     """Whether a data folder holds its image files as the table ``idx_files`` rather than as raw files."""
     return files.exists(spark, table_path(data_dir, "idx_files"))
 
 
-def read_idx_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per file: the folder's ``idx_files`` table if it has one, else the raw files below it.
+def _whole_path(file_names: str) -> str:
+    return rf"(?s)\A(?:{file_names})\z"
 
-    Spark does not list raw files that are empty or whose name starts with a dot or an underscore.
-    """
+
+def list_raw_files(spark: SparkSession, data_dir: str, file_names: str) -> DataFrame:
+    """Every file below a folder, with a warning if there are some but none is named as expected."""
+    listed = raw_files.list_files(spark, data_dir)
+    is_expected = F.col("file_path").rlike(_whole_path(file_names))
+    matched, example = listed.agg(F.bool_or(is_expected), F.min("file_path")).first()
+    if example is not None and not matched:
+        warnings.warn(
+            f"no file in {data_dir} matches {file_names}; for names like {example} give another pattern as "
+            f"file_names, such as {UBYTE_FILE_NAMES}",
+            stacklevel=2,
+        )
+    return listed
+
+
+def read_idx_files(spark: SparkSession, data_dir: str, file_names: str = FILE_NAMES) -> DataFrame:
+    """``file_path, modified_at, content``: the folder's ``idx_files`` table if it has one, else all files below it."""
     if has_file_table(spark, data_dir):
         return read_table(spark, data_dir, "idx_files")
-    return as_idx_files(spark.read.load(data_dir, format="binaryFile", recursiveFileLookup=True), data_dir)
+    return raw_files.with_content(list_raw_files(spark, data_dir, file_names), data_dir)
+
+
+def header(role: str, n_records: int) -> bytes:
+    """How a file of 'images' or 'labels' begins."""
+    layout = _FORMATS[role]
+    return struct.pack(f">{2 + len(layout.dimensions)}I", layout.magic, n_records, *layout.dimensions)
 
 
 def _open(content: bytes) -> BinaryIO:
@@ -91,11 +102,11 @@ def _open(content: bytes) -> BinaryIO:
 
 def _read_count(stream: BinaryIO, layout: _Format) -> int | None:
     """Consume the header and return its record count, or None if it is not the expected header."""
-    header = struct.Struct(f">{2 + len(layout.dimensions)}I")
-    raw = stream.read(header.size)
-    if len(raw) < header.size:
+    numbers = struct.Struct(f">{2 + len(layout.dimensions)}I")
+    raw = stream.read(numbers.size)
+    if len(raw) < numbers.size:
         return None
-    magic, count, *dimensions = header.unpack(raw)
+    magic, count, *dimensions = numbers.unpack(raw)
     return count if (magic, tuple(dimensions)) == (layout.magic, layout.dimensions) else None
 
 
@@ -150,7 +161,7 @@ def file_blocks(idx_files: DataFrame, file_names: str = FILE_NAMES, with_data: b
                 yield result
 
     def name_part(group: int) -> Column:
-        path, pattern = F.col("file_path"), rf"(?s)\A(?:{file_names})\z"
+        path, pattern = F.col("file_path"), _whole_path(file_names)
         return F.when(path.rlike(pattern), F.regexp_extract(path, pattern, group))
 
     named = idx_files.select(
@@ -185,8 +196,11 @@ def rejected_files(blocks: DataFrame) -> DataFrame:
     return audit(blocks).where("status != 'ok'")
 
 
-def pair_blocks(blocks: DataFrame) -> DataFrame:
-    """Bring the blocks of well-formed pairs with equal counts together: ``stem, block, images, labels``."""
+def pair_blocks(blocks: DataFrame, *facts: Column) -> DataFrame:
+    """Bring the blocks of well-formed pairs with equal counts together: ``stem, block, images, labels``.
+
+    ``facts`` are further aggregates over the two blocks.
+    """
     return (
         blocks.where("problem IS NULL")
         # Blocks swell when decoded, so the partitions are not left to be merged by their packed size.
@@ -195,6 +209,7 @@ def pair_blocks(blocks: DataFrame) -> DataFrame:
         .agg(
             F.expr("first(data) FILTER (WHERE role = 'images') AS images"),
             F.expr("first(data) FILTER (WHERE role = 'labels') AS labels"),
+            *facts,
         )
         .where("images IS NOT NULL AND labels IS NOT NULL")
         .drop("n_records")

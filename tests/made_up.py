@@ -59,6 +59,15 @@ def label_file(labels, magic: int = 2049) -> bytes:
     return struct.pack(">2I", magic, len(labels)) + bytes(list(labels))
 
 
+def write_hidden_files(folder: Path) -> str:
+    """Raw files that Spark's own listing passes over: a good pair, an empty image file and a stray one."""
+    contents = {"_b-images.idx": image_file(np.ones((1, 784))), "_b-labels.idx": label_file([4])}
+    for path, content in (contents | {".c/d-images.idx": b"", ".e": b"stray"}).items():
+        (folder / path).parent.mkdir(parents=True, exist_ok=True)
+        (folder / path).write_bytes(content)
+    return str(folder)
+
+
 def _delivered(random, rows: list[tuple]) -> list[tuple]:
     """The rows out of order, some of them twice, and one so often that it is a third of the table."""
     rows = rows + rows[::7]

@@ -8,15 +8,18 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PythonException
+from pyspark.sql import DataFrameWriter
 
 from emberfit.operators import batching, generation
 from emberfit.operators.shards import map_shards
 from emberfit.plans import examples, examples_sql, images, images_sql, parameters
 from emberfit.sources import idx
+from emberfit.sources.digit_folders import load_digit_folders
 from emberfit.sources.tables import SchemaMismatch, read_table
 from tests import by_hand, made_up
-from tests.comparing import assert_matches_sql, assert_same_rows, rows_of, sql_rows
+from tests.comparing import assert_matches_sql, assert_same_rows, physical_plan, rows_of, sql_rows
 
 
 def assert_uniform(draws: np.ndarray) -> None:
@@ -87,11 +90,63 @@ def test_raw_files_in_a_folder_decode_like_the_table(spark, sample_dir, tmp_path
 def test_files_with_other_names_are_read_only_if_asked_for(spark, tmp_path):
     (tmp_path / "train-images-idx3-ubyte.gz").write_bytes(gzip.compress(made_up.image_file(np.full((2, 784), 200))))
     (tmp_path / "train-labels-idx1-ubyte").write_bytes(made_up.label_file([7, 1]))
-    assert images.read_idx_dataset(spark, str(tmp_path)).isEmpty()
+    with pytest.warns(UserWarning, match="names like train-images-idx3-ubyte.gz"):
+        assert images.read_idx_dataset(spark, str(tmp_path)).isEmpty()
     decoded = images.read_idx_dataset(spark, str(tmp_path), file_names=idx.UBYTE_FILE_NAMES)
     assert_same_rows(decoded, [("train", 0, 7, [200] * 784), ("train", 1, 1, [200] * 784)])
 
 
+def test_hidden_and_empty_raw_files_are_read_or_rejected(spark, tmp_path):
+    folder = made_up.write_hidden_files(tmp_path / "raw")
+    statuses = {"_b-images.idx": "ok", "_b-labels.idx": "ok", ".c/d-images.idx": "bad_header", ".e": "other_name"}
+    assert_same_rows(images.idx_file_audit(spark, folder).drop("n_records"), statuses.items())
+    assert_same_rows(images.read_idx_dataset(spark, folder), [("_b", 0, 4, [1] * 784)])
+
+
+def test_digit_folders_hold_every_labelled_scan_once(spark, data_dir, output_dir):
+    labelled = by_hand.labelled_images(data_dir).values()
+    scans = [(label, (pixels * 255).round().astype(int).tolist()) for pixels, label in labelled]
+    expected = []
+    for folder, first in enumerate(range(0, len(scans), 150)):
+        own = scans[first : first + 150]
+        n_train = len(own) - len(own) // 7
+        splits = {"validation": own[: n_train // 12], "train": own[n_train // 12 : n_train], "test": own[n_train:]}
+        expected += [(folder, split, place, *scan) for split, part in splits.items() for place, scan in enumerate(part)]
+    assert_same_rows(images.export_digit_folders(spark, data_dir, output_dir, folder_images=150), expected)
+
+    for folder in Path(output_dir).glob("folders/*"):
+        contents = {file.name: gzip.decompress(file.read_bytes()) for file in folder.iterdir()}
+        for stem, wanted in (("train", ("validation", "train")), ("t10k", ("test",))):
+            rows = [row for row in expected if str(row[0]) == folder.name and row[1] in wanted]
+            assert contents.pop(f"{stem}-labels-idx1-ubyte.gz") == made_up.label_file([row[3] for row in rows])
+            pixels = np.array([row[4] for row in rows])
+            assert contents.pop(f"{stem}-images-idx3-ubyte.gz") == made_up.image_file(pixels)
+        assert not contents
+
+
+def test_digit_folders_with_missing_files_are_reported(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="no file named like"):
+        load_digit_folders(spark, str(tmp_path))
+    (tmp_path / "t10k-images-idx3-ubyte.gz").write_bytes(gzip.compress(made_up.image_file(np.ones((1, 784)))))
+    for stem in ("t10k", "train"):
+        (tmp_path / f"{stem}-labels-idx1-ubyte.gz").write_bytes(gzip.compress(made_up.label_file([3])))
+    with pytest.warns(UserWarning, match="1 as no_partner"):
+        assert_same_rows(load_digit_folders(spark, str(tmp_path)), [("", "test", 0, 3, b"\1" * 784)])
+
+
+@pytest.mark.parametrize("job", [images.image_features, images.validate_images, images.holdout_split])
+def test_copies_of_scans_are_folded_without_sorting_pixels(spark, awkward_dir, monkeypatch, job):
+    plans, write = [], DataFrameWriter.parquet
+
+    def note_plan(writer, *arguments, **options):
+        plans.append(physical_plan(writer._df))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_plan)
+    plans.append(physical_plan(job(spark, awkward_dir)))
+    assert "HashAggregate" in plans[0] and not any("SortAggregate" in plan for plan in plans)
+
+
 def test_uniform_features(spark, sample_dir):
     row_ids, x = np.array(sorted(rows_of(examples.uniform_features(spark, sample_dir)))).T
     np.testing.assert_array_equal(row_ids, np.arange(read_table(spark, sample_dir, "xy_examples").count()))
@@ -155,6 +210,28 @@ def test_a_routine_need_not_read_its_rows(sharded):
     assert_same_rows(statuses, [(shard, "skipped") for shard in range(20)])
 
 
+def test_seven_shards_run_in_seven_tasks(spark, awkward_dir, session_settings):
+    def name_task(shard, batches):
+        return {"task": TaskContext.get().partitionId()}
+
+    session_settings({"spark.sql.shuffle.partitions": "2"})
+    tasks = examples.map_shards(spark, awkward_dir, routine=name_task, schema="task int")
+    assert_same_rows(tasks, [(shard, shard) for shard in range(7)])
+
+
+def test_the_job_takes_a_block_routine_and_a_way_to_combine(spark, awkward_dir):
+    def count(shard, batches):
+        return {"n": sum(map(len, batches))}
+
+    def combine(shard, batches):
+        return {"sizes": [n for batch in batches for n in batch["n"].to_pylist()]}
+
+    blocks = {"routine": count, "block_schema": "n int", "block_rows": 200, "combine": combine}
+    shards = by_hand.shards_of(by_hand.usable_points(awkward_dir), 7)
+    expected = [(shard, [200, 200, len(points) - 400]) for shard, points in shards.items()]
+    assert_same_rows(examples.map_shards(spark, awkward_dir, schema="sizes array<int>", **blocks), expected)
+
+
 def test_a_routines_error_reaches_the_caller(spark, awkward_dir):
     def fail(shard, batches):
         raise ArithmeticError("made-up failure")
