@@ -40,6 +40,13 @@ def number_steps(trace: DataFrame) -> DataFrame:
     return in_worker.selectExpr(*RECORD_KEY, "in_worker + 1 AS local_step", "in_run + 1 AS run_step")
 
 
+def worker_steps(trace: DataFrame, runs: DataFrame) -> DataFrame:
+    """The records of some runs with their ``local_step``, and their worker's ``n_steps`` and ``first_ts``."""
+    records = _spanned_records(join_lookup(trace, runs.select(*_RUN), _RUN), "global_step")
+    numbered = with_position(records, _WORKER, ["ts"], "local_step", size="n_steps", firsts=["ts"])
+    return numbered.withColumn("local_step", F.col("local_step") + 1)
+
+
 def cost_points(steps: DataFrame, every: int = SUMMARY_EVERY) -> DataFrame:
     """The steps 1, 1 + every and so on that have a loss, with the ``tag`` 'cost' and the loss as ``value``."""
     require_positive(every=every)

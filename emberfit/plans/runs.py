@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from emberfit.functions.text import utc_stamp
 from emberfit.operators import history, log_reports
 from emberfit.sources import text_logs
-from emberfit.sources.tables import read_table, write_routed, write_table
+from emberfit.sources.tables import read_table, stage_table, write_routed, write_table
 from emberfit.workspace import fresh_folder
 
 _LINE_KEY = ["run_id", "worker", "line_no"]
@@ -47,6 +47,20 @@ def training_log(spark: SparkSession, data_dir: str, output_dir: str | None = No
     return records.select(*history.RECORD_KEY, stamp.alias("stamp"), message.alias("message"))
 
 
+def classifier_log(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the text ``log`` of every classifier worker, in order of run, worker and line.
+
+    One row per line: when the worker began, each of its steps, when it ended, and the time in between. Restarts
+    begin no new log, so steps are counted on and the elapsed time includes the pauses.
+    """
+    steps = history.worker_steps(_trace(spark, data_dir), _runs(spark, data_dir).where("kind = 'classifier'"))
+    elapsed_us = F.unix_micros("ts") - F.unix_micros("first_ts")
+    lines = text_logs.with_classifier_lines(steps, F.col("local_step"), F.col("n_steps"), elapsed_us)
+    lines = stage_table(lines.select(*_LINE_KEY, "line"))
+    text_logs.write_log(lines, F.col("line"), _LINE_KEY, f"{output_dir or fresh_folder(spark, 'classifier_log')}/log")
+    return lines
+
+
 def parse_training_logs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Turn text logs back into typed steps, so that runs which left nothing else can be studied too.
 

@@ -26,6 +26,23 @@ FROM records
 WHERE global_step > 0 AND weight IS NOT NULL AND bias IS NOT NULL AND loss IS NOT NULL
 """
 
+CLASSIFIER_LOG_LINES = f"""
+WITH {RECORDS},
+steps AS (
+    SELECT run_id, worker, global_step, epoch_us(ts)::DECIMAL(20) * 0.000001 AS seconds,
+           row_number() OVER (PARTITION BY run_id, worker ORDER BY ts) AS place
+    FROM records JOIN train_runs USING (run_id)
+    WHERE kind = 'classifier'
+),
+logs AS (SELECT run_id, worker, count(*) AS n, min(seconds) AS began, max(seconds) AS ended FROM steps GROUP BY ALL)
+SELECT run_id, worker, place + 1 AS line_no,
+       concat(seconds, ': Worker ', worker, ': training step ', place, ' done (global step:', global_step, ')') AS line
+FROM steps
+UNION ALL SELECT run_id, worker, 1, concat('Traing begins @ ', began) FROM logs
+UNION ALL SELECT run_id, worker, n + 2, concat('Training ends @ ', ended) FROM logs
+UNION ALL SELECT run_id, worker, n + 3, concat('Training elapsed time:', ended - began, ' s') FROM logs
+"""
+
 _N = "[0-9]{1,18}"
 _F = r"(nan|inf|-inf|-?[0-9]+\.[0-9]{6})"
 _TIME = "(?:Mon|Tue|Wed|Thu|Fri|Sat|Sun), ([0-9]{2} [A-Z][a-z]{2} [0-9]{4} [0-9]{2}:[0-9]{2}:[0-9]{2})"

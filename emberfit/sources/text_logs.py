@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from emberfit.functions.numeric import ColumnOrName, as_column
+from emberfit.functions.numeric import ColumnOrName, as_column, quotient
 from emberfit.functions.text import STAMP_PATTERN, parse_utc_stamp, six_decimals
 from emberfit.sources.tables import literal_table
 
@@ -47,12 +47,33 @@ def info_line(stamp: ColumnOrName, source: Column, message: ColumnOrName) -> Col
     return F.concat_ws(" ", stamp, source, F.lit("INFO"), message)
 
 
+def _exact_seconds(micros: Column) -> Column:
+    whole, fraction = quotient(F.abs(micros), 1_000_000), F.abs(micros) % 1_000_000
+    return F.format_string("%s%d.%06d", F.when(micros < 0, "-").otherwise(""), whole, fraction)
+
+
 def classifier_line() -> Column:
     """The line for a classifier's step with the columns ``ts, worker, local_step, global_step``."""
-    return F.expr(
-        "format_string('%d.%06d: Worker %d: training step %d done (global step:%d)', "
-        "unix_seconds(ts), unix_micros(ts) % 1000000, worker, local_step, global_step)"
+    time = _exact_seconds(F.unix_micros("ts"))
+    form = "%s: Worker %d: training step %d done (global step:%d)"
+    return F.format_string(form, time, "worker", "local_step", "global_step")
+
+
+def with_classifier_lines(steps: DataFrame, place: Column, n_steps: Column, elapsed_us: Column) -> DataFrame:
+    """Add ``line_no`` and ``line`` to a log's steps, whose ``place`` counts from 1.
+
+    The first step also gives the line that opens the log, and the last one the two that close it.
+    """
+    time, is_last = _exact_seconds(F.unix_micros("ts")), place == n_steps
+    # 'Traing' is how the logs spell it.
+    lines = F.array(
+        F.when(place == 1, F.concat(F.lit("Traing begins @ "), time)),
+        classifier_line(),
+        F.when(is_last, F.concat(F.lit("Training ends @ "), time)),
+        F.when(is_last, F.format_string("Training elapsed time:%s s", _exact_seconds(elapsed_us))),
     )
+    exploded = steps.select("*", F.posexplode(lines).alias("line_no", "line")).where("line IS NOT NULL")
+    return exploded.withColumn("line_no", place + F.col("line_no"))
 
 
 def write_log(steps: DataFrame, line: Column, order: Sequence[str], path: str) -> None:
@@ -61,13 +82,10 @@ def write_log(steps: DataFrame, line: Column, order: Sequence[str], path: str) -
 
 
 def write_classifier_log(trace: DataFrame, last_step: int, elapsed_s: float, loss: float, path: str) -> None:
-    """Write a classifier's steps, and then the two closing lines by which runs are timed and ranked."""
-    closing = [
-        (last_step + 1, f"Training elapsed time:{elapsed_s:f} s"),
-        (last_step + 2, f"After {last_step} training step(s), validation cross entropy = {loss:g}"),
-    ]
-    steps = trace.select(F.col("global_step").alias("line_no"), classifier_line().alias("line"))
-    lines = steps.union(literal_table(trace.sparkSession, closing, "line_no bigint, line string"))
+    """Write a classifier's steps between its begin and end times, and the lines by which runs are timed and ranked."""
+    steps = with_classifier_lines(trace, F.col("global_step"), F.lit(last_step), F.lit(round(elapsed_s * 1e6)))
+    result = (last_step + 4, f"After {last_step} training step(s), validation cross entropy = {loss:g}")
+    lines = steps.select("line_no", "line").union(literal_table(trace.sparkSession, [result], "n bigint, line string"))
     write_log(lines, F.col("line"), ["line_no"], path)
 
 

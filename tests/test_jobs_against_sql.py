@@ -52,6 +52,7 @@ STATEMENTS = {
     parameters.push_health: parameters_sql.WORKER_GRADIENTS,
     parameters.apply_gradients: parameters_sql.UPDATED_PARAMETERS,
     runs.training_log: runs_sql.LOG_MESSAGES,
+    runs.classifier_log: runs_sql.CLASSIFIER_LOG_LINES,
     runs.parse_training_logs: runs_sql.PARSED_STEPS,
     runs.number_steps: runs_sql.STEP_NUMBERS,
     runs.loss_summary: runs_sql.COST_SERIES,

@@ -34,6 +34,11 @@ def test_written_log_is_in_order_and_parses_back(spark, awkward_dir, output_dir)
     assert_same_rows(parsed.select("line_no", "ts", "global_step", "weight", "bias", "loss"), expected, 6e-7)
 
 
+def test_classifier_logs_are_written_in_order(spark, awkward_dir, output_dir):
+    lines = sorted(rows_of(runs.classifier_log(spark, awkward_dir, output_dir)))
+    assert lines and text_lines(f"{output_dir}/log") == [line for *_, line in lines]
+
+
 def test_unmatched_lines_are_kept_as_they_are(spark, awkward_dir, output_dir):
     runs.parse_training_logs(spark, awkward_dir, output_dir)
     assert_matches_sql(
