@@ -111,6 +111,11 @@ def probabilities(layout: Layout, values: np.ndarray, x: np.ndarray) -> np.ndarr
     return _forward(layout, values, x)[1]
 
 
+def example_losses(layout: Layout, values: np.ndarray, x: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """The clipped cross-entropy of every row of ``x``."""
+    return -np.log(np.maximum(probabilities(layout, values, x)[np.arange(len(labels)), labels], PROBABILITY_FLOOR))
+
+
 def _flush_to_zero(numbers: np.ndarray) -> None:
     """Zero what is too small to matter and would lead to subnormal numbers, on which processors are very slow."""
     numbers[np.abs(numbers) < np.sqrt(np.finfo(numbers.dtype).tiny)] = 0

@@ -19,6 +19,9 @@ SUM_FAN_IN = 32
 # About 200 MB of packed images.
 CACHED_ROWS_PER_WORKER = 250_000
 
+# A file with a single row group is read by a single task.
+_UNSPLIT_FILES = {"parquet.block.size": 2**31 - 1, "maxRecordsPerFile": 0}
+
 
 @dataclass(frozen=True)
 class TrainingSet:
@@ -35,28 +38,41 @@ class Deal:
     A lot is what the workers take on in one Spark job, and a worker's part of it is its *hand*. Dealing goes
     by a hash of the key, so hands are even whatever the data, and the same after a lost executor.
 
-    Consecutive lots form a *shelf*, of which one at a time is cached. If there is more than one, all are
-    first written to the shared folder, so that a shelf is read without scanning the whole table again. A
-    ``lasting`` deal is one for hundreds of jobs: the lineage of an only shelf is cut, so each has less to plan.
+    Consecutive lots form a *shelf*, of which one at a time is cached. If there is more than one, each worker's
+    part of each is first written to a file in the shared folder, and later read where it lies. Either way the
+    examples are shuffled once, and only those of the ``used_lots`` if a run ends before the last. A ``lasting``
+    deal is one for hundreds of jobs: the lineage of an only shelf is cut, so each has less to plan.
     """
 
-    def __init__(self, train: TrainingSet, workers: int, lots: int, seed: int, lasting: bool = False):
+    def __init__(
+        self,
+        train: TrainingSet,
+        workers: int,
+        lots: int,
+        seed: int,
+        lasting: bool = False,
+        used_lots: int | None = None,
+    ):
         require_positive(workers=workers, lots=lots)
-        self.spark, self.workers, self.lots = train.rows.sparkSession, workers, lots
-        self._shelf_lots = max(1, min(lots, CACHED_ROWS_PER_WORKER * workers * lots // max(train.size, 1)))
-        self._cut_lineage = lasting and lots == self._shelf_lots
+        self.spark, self.workers, self.lots = train.rows.sparkSession, workers, min(used_lots or lots, lots)
+        self._shelf_lots = max(1, min(self.lots, CACHED_ROWS_PER_WORKER * workers * lots // max(train.size, 1)))
         self._cached: dict[int, DataFrame] = {}
+        shelves = -(-self.lots // self._shelf_lots)
         lot = f"pmod(shiftright(draw, 32), {lots})"
         drawn = train.rows.select(random_bits(seed, *train.key).alias("draw"), "features", "label")
-        self._dealt = drawn.selectExpr(
+        dealt = drawn.where(f"{lot} < {self.lots}").selectExpr(
             "*",
             f"int(pmod(draw, {workers})) AS worker",
             # Spark compiles a filter anew for every number in it, but only once for all strings.
             f"string({lot}) AS lot",
-            f"{lot} div {self._shelf_lots} AS shelf",
+            f"int({lot} div {self._shelf_lots}) AS shelf",
         )
-        if lots > self._shelf_lots:
-            self._dealt = stage_table(self._dealt.repartition("shelf", "worker"), partition_by=["shelf"])
+        placed = dealt.repartitionById(shelves * workers, F.expr(f"shelf * {workers} + worker"))
+        self._hands = placed.sortWithinPartitions("shelf", "lot", "draw").drop("draw")
+        if shelves > 1:
+            self._hands = stage_table(self._hands, partition_by=["shelf"], **_UNSPLIT_FILES)
+        elif lasting:
+            self._hands = materialize(self._hands)
 
     def __enter__(self) -> "Deal":
         return self
@@ -66,18 +82,20 @@ class Deal:
 
     def largest_hand(self) -> int:
         """The most examples that any worker has in any lot."""
-        return self._dealt.groupBy("lot", "worker").count().agg(F.max("count")).first()[0] or 0
+        hands = self._hands if self.lots > self._shelf_lots else self._shelf(0)
+        return hands.groupBy("lot", "worker").count().agg(F.max("count")).first()[0] or 0
 
     def lot(self, number: int) -> DataFrame:
-        """``worker, features, label`` of a lot, one partition per worker. Lots repeat after the last."""
+        """``worker, features, label`` of a lot, each hand in one piece. Lots repeat after the last."""
         lot = number % self.lots
-        shelf = lot // self._shelf_lots
-        if shelf not in self._cached:
+        shelf = self._shelf(lot // self._shelf_lots)
+        return shelf.where(f"lot = '{lot}'") if self._shelf_lots > 1 else shelf
+
+    def _shelf(self, number: int) -> DataFrame:
+        if number not in self._cached:
             self._release()
-            hands = self._dealt.where(f"shelf = {shelf}").repartitionById(self.workers, "worker")
-            hands = hands.sortWithinPartitions("lot", "draw").drop("draw", "shelf")
-            self._cached[shelf] = (materialize(hands) if self._cut_lineage else hands).persist()
-        return self._cached[shelf].where(f"lot = '{lot}'") if self._shelf_lots > 1 else self._cached[shelf]
+            self._cached[number] = self._hands.where(f"shelf = {number}").drop("shelf").persist()
+        return self._cached[number]
 
     def _release(self) -> None:
         while self._cached:
@@ -90,27 +108,35 @@ def vector_column(vector: np.ndarray) -> pa.Array:
 
 
 def _read_vectors(table: pa.Table, dtype: np.dtype) -> Iterator[np.ndarray]:
-    return (np.frombuffer(value.as_buffer(), dtype) for value in table["vector"])
+    return (np.frombuffer(value.as_buffer(), dtype) for value in table["vector"] if value.is_valid)
 
 
 def collect_vectors(parts: DataFrame, dtype: np.dtype) -> dict[int, np.ndarray]:
-    """The ``vector`` of each of a few workers, by ``worker``."""
-    table = parts.toArrow()
-    return dict(zip(table["worker"].to_pylist(), _read_vectors(table, dtype)))
+    """The summed ``vector`` of each of a few workers, by ``worker``."""
+    table, vectors = parts.toArrow(), {}
+    for worker, vector in zip(table["worker"].to_pylist(), _read_vectors(table, dtype)):
+        vectors[worker] = vectors.get(worker, 0) + vector
+    return vectors
 
 
-def sum_vectors(parts: DataFrame, workers: int, zero: np.ndarray) -> np.ndarray:
-    """Add up the ``vector`` of each ``worker`` in a tree, so that thousands never meet in one place."""
+def sum_vectors(parts: DataFrame, workers: int, zero: np.ndarray) -> tuple[np.ndarray, pa.Table]:
+    """Add up the ``vector`` of each ``worker`` in a tree, so that thousands never meet in one place.
+
+    Also returns the workers' other columns, which must be small.
+    """
     dtype = zero.dtype
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Leave the team's total with its first member."""
         if received := list(batches):
-            total = sum(_read_vectors(pa.Table.from_batches(received), dtype))
-            yield pa.record_batch({"worker": received[0]["worker"][:1], "vector": vector_column(total)})
-
-    while workers > SUM_FAN_IN:
-        workers = -(-workers // SUM_FAN_IN)
-        teams = parts.selectExpr(f"int(worker div {SUM_FAN_IN}) AS worker", "worker AS member", "vector")
-        gathered = teams.repartitionById(workers, "worker").sortWithinPartitions("member")
-        parts = gathered.mapInArrow(add_up, "worker int, vector binary")
-    return sum(collect_vectors(parts, dtype).values(), zero)
+            team = pa.Table.from_batches(received)
+            vectors = [vector_column(sum(_read_vectors(team, dtype))), pa.nulls(len(team) - 1, pa.binary())]
+            yield from team.set_column(team.column_names.index("vector"), "vector", vectors).to_batches()
+
+    team_size = 1
+    while workers > team_size * SUM_FAN_IN:
+        team_size *= SUM_FAN_IN
+        teams = parts.repartitionById(-(-workers // team_size), F.expr(f"int(worker div {team_size})"))
+        parts = teams.sortWithinPartitions("worker").mapInArrow(add_up, parts.schema)
+    table = parts.toArrow().sort_by("worker")
+    return sum(_read_vectors(table, dtype), zero), table.drop_columns("vector")

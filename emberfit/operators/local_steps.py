@@ -6,6 +6,7 @@ network, makes a stretch of Adam steps on its own hand of examples and sends bac
 workers and never a larger task.
 """
 
+import math
 import time
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
@@ -13,25 +14,32 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from emberfit.network import MAX_PARAMETERS, Layout, Network, adam_update, feature_matrix, loss_and_gradient
-from emberfit.operators.dealing import Deal, TrainingSet, sum_vectors, vector_column
+from emberfit.network import (
+    MAX_PARAMETERS,
+    Layout,
+    Network,
+    adam_update,
+    example_losses,
+    feature_matrix,
+    loss_and_gradient,
+)
+from emberfit.operators.dealing import CACHED_ROWS_PER_WORKER, Deal, TrainingSet, sum_vectors, vector_column
 from emberfit.operators.shards import consecutive_groups
 from emberfit.settings import BATCH_SIZE, WORKERS, require_positive
-from emberfit.workspace import broadcast, materialize
+from emberfit.workspace import broadcast
 
 TRACE_SCHEMA = (
     "model int, global_step bigint, worker int, local_step bigint, staleness bigint, ts timestamp, loss double"
 )
-_RESULT_SCHEMA = "worker int, vector binary, records array<array<struct<ended_us: bigint, loss: double>>>"
-
-# Copies take several turns to agree. Beyond that, long turns save exchanges, up to hands of about 50,000 images.
-FEWEST_TURNS = 5
-LONGEST_TURN = 500
+_RESULT_SCHEMA = (
+    "worker int, vector binary, records array<struct<model: int, place: bigint, ended_us: bigint, loss: double>>"
+)
+_RECORDS = pa.list_(pa.struct({"model": pa.int32(), "place": pa.int64(), "ended_us": pa.int64(), "loss": pa.float64()}))
 
-# With this many examples per worker, a random deal leaves none of them empty-handed.
-FEWEST_ROWS_PER_HAND = 50
+STEPS_PER_TURN = 250
 
 # Workers' changes all point the same way, so in sum they must stay below twice their mean to converge.
 _MOST_STALE_GAIN = 1.5
@@ -42,7 +50,7 @@ _BatchPicker = Callable[[int, int], Sequence[np.ndarray]]
 
 @dataclass(frozen=True)
 class TurnSettings:
-    """How workers share the training.
+    """How workers share the training. It holds as given, whatever the size of the table or the cluster.
 
     In ``mode`` 'average' the shared network moves by the mean of the workers' changes. In 'stale' the
     changes land on it one after another, each scaled down by the number that came before it (Zhang et
@@ -52,7 +60,7 @@ class TurnSettings:
 
     workers: int = WORKERS
     batch_size: int = BATCH_SIZE
-    steps_per_turn: int = LONGEST_TURN
+    steps_per_turn: int = STEPS_PER_TURN
     mode: str = "average"
     whole_epoch: bool = True
     seed: int = 0
@@ -61,11 +69,15 @@ class TurnSettings:
         require_positive(workers=self.workers, batch_size=self.batch_size, steps_per_turn=self.steps_per_turn)
         if self.mode not in ("average", "stale"):
             raise ValueError(f"mode must be 'average' or 'stale', got {self.mode!r}")
+        if self.steps_per_turn * self.batch_size > CACHED_ROWS_PER_WORKER:
+            raise ValueError(f"a worker's turn may have at most {CACHED_ROWS_PER_WORKER} examples")
 
-    def deal(self, train: TrainingSet) -> Deal:
-        """Deal the examples so that a hand lasts about one turn."""
-        lots = -(-train.size // (self.workers * self.steps_per_turn * self.batch_size))
-        return Deal(train, self.workers, max(lots, 1), self.seed)
+    def deal(self, train: TrainingSet, turns: int | None = None) -> Deal:
+        """Deal the examples so that a hand is all but sure to fit a turn. Only so many ``turns`` may be needed."""
+        capacity = self.steps_per_turn * self.batch_size
+        usual_hand = max(capacity - 6 * math.sqrt(capacity), capacity / 2)
+        lots = max(1, math.ceil(train.size / (self.workers * usual_hand)))
+        return Deal(train, self.workers, lots, self.seed, lasting=turns is not None, used_lots=turns)
 
     def pull(self, worker: int) -> float:
         """How much a worker's change to the values counts, where 1 is its share in a plain mean."""
@@ -77,43 +89,31 @@ class TurnSettings:
 
 @dataclass(frozen=True)
 class Turn:
-    """The shared networks after a turn, and its ``trace`` with a row per network and step."""
+    """The shared networks after a turn, and its ``trace`` in ``TRACE_SCHEMA``, with a row per network and step."""
 
     networks: list[Network]
-    trace: DataFrame
-
-
-def default_workers(train: TrainingSet, steps: int, fewest_steps: int) -> int:
-    """As many workers as the cluster has cores, if each then gets enough examples and ``fewest_steps`` steps.
-
-    Averaged copies advance about as far as one of them does, so cutting a short run finely stunts it.
-    """
-    cores = train.rows.sparkSession.sparkContext.defaultParallelism
-    return max(1, min(cores, steps // fewest_steps, train.size // FEWEST_ROWS_PER_HAND))
-
-
-def turn_length(steps: int, workers: int) -> int:
-    """How many steps a worker should make per turn, in a run of ``steps`` over all workers."""
-    return min(LONGEST_TURN, max(1, -(-steps // (workers * FEWEST_TURNS))))
+    trace: pa.Table
 
 
 def _make_steps(
     layout: Layout, state: np.ndarray, rate: float, hand: pa.Table, batches: Sequence[np.ndarray], done: int
-) -> list[dict]:
-    """Within a task: make an Adam step on ``state`` for each batch of a hand, and return their records."""
-    x = feature_matrix(hand["features"].combine_chunks(), layout.inputs, state.dtype)
-    labels, records = hand["label"].to_numpy(), []
-    for t, rows in enumerate(batches, start=done + 1):
-        loss, gradient = loss_and_gradient(layout, state[0], x[rows], labels[rows])
-        adam_update(state, gradient, rate, t)
-        records.append({"ended_us": time.time_ns() // 1000, "loss": loss})
-    return records
+) -> Iterator[tuple[int, int, float]]:
+    """Within a task: make an Adam step on ``state`` for each batch of a hand.
+
+    Yields each step's place, its time, and its batch's loss at the parameters that the worker fetched.
+    """
+    x, labels = feature_matrix(hand["features"].combine_chunks(), layout.inputs, state.dtype), hand["label"].to_numpy()
+    fetched_losses = example_losses(layout, state[0], x, labels)
+    for place, rows in enumerate(batches):
+        _, gradient = loss_and_gradient(layout, state[0], x[rows], labels[rows])
+        adam_update(state, gradient, rate, done + place + 1)
+        yield place, time.time_ns() // 1000, float(fetched_losses[rows].sum())
 
 
 def _take_turn(
     networks: Sequence[Network], rates: Sequence[float], lot: DataFrame, settings: TurnSettings, pick: _BatchPicker
-) -> tuple[list[Network], DataFrame]:
-    """Run one turn, in floats. Returns the new networks and each worker's ``records`` by network and step."""
+) -> tuple[list[Network], pa.Table]:
+    """Run one turn, in floats. Returns the new networks and each worker's ``records``."""
     layouts, step = [network.layout for network in networks], networks[0].step
     *borders, n_parameters = np.cumsum([layout.size for layout in layouts])
     if n_parameters > MAX_PARAMETERS:
@@ -127,54 +127,53 @@ def _take_turn(
             if not len(batches):
                 continue
             records = [
-                _make_steps(layout, state, rate, hand, batches, done=step // settings.workers)
-                for layout, state, rate in zip(layouts, np.hsplit(own, borders), rates)
+                (model, *record)
+                for model, (layout, state, rate) in enumerate(zip(layouts, np.hsplit(own, borders), rates))
+                for record in _make_steps(layout, state, rate, hand, batches, done=step // settings.workers)
             ]
             change = (own - shared.value) * len(batches)
             change[0] *= settings.pull(worker)
             vector = vector_column(np.append(change, np.float32(len(batches))))
-            yield key.append_column("vector", vector).append_column("records", pa.array([records]))
+            yield key.append_column("vector", vector).append_column("records", pa.array([records], _RECORDS))
 
     start = np.hstack([network.state for network in networks], dtype=np.float32)
     with broadcast(lot.sparkSession, start) as shared:
-        results = materialize(lot.mapInArrow(work, _RESULT_SCHEMA))
-    total = sum_vectors(results.drop("records"), settings.workers, np.zeros(start.size + 1, np.float32))
+        results = lot.mapInArrow(work, _RESULT_SCHEMA)
+        total, records = sum_vectors(results, settings.workers, np.zeros(start.size + 1, np.float32))
     steps_made = round(total[-1])
     states = start + total[:-1].reshape(start.shape) / max(steps_made, 1)
     # Rounding must not leave a second moment below zero.
     np.maximum(states[2], 0, out=states[2])
-    trained = [Network(*each, step + steps_made) for each in zip(layouts, np.hsplit(states, borders))]
-    return trained, results.select("worker", "records")
+    return [Network(*each, step + steps_made) for each in zip(layouts, np.hsplit(states, borders))], records
 
 
-def _turn_batches(
-    settings: TurnSettings, turn: int, stretch: int, steps: range, worker: int, n_rows: int
-) -> np.ndarray:
-    """Run through a hand again and again, reshuffled each time; keep the batches that ``steps`` call for."""
-    random = np.random.default_rng([settings.seed % 2**64, turn, worker])
-    needed = stretch * settings.batch_size
+def _turn_batches(settings: TurnSettings, stay: int, steps: range, worker: int, n_rows: int) -> np.ndarray:
+    """Run through a hand for ``stay`` steps, reshuffled at each pass; keep the batches that ``steps`` call for."""
+    visit = steps.start // (stay * settings.workers)
+    random = np.random.default_rng([settings.seed % 2**64, visit, worker])
+    needed = stay * settings.batch_size
     passes = [random.permutation(n_rows) for _ in range(-(-needed // n_rows))]
-    batches = np.concatenate(passes)[:needed].reshape(stretch, settings.batch_size)
-    due_at = (turn * stretch + np.arange(stretch)) * settings.workers + worker
+    batches = np.concatenate(passes)[:needed].reshape(stay, settings.batch_size)
+    due_at = (visit * stay + np.arange(stay)) * settings.workers + worker
     return batches[(due_at >= steps.start) & (due_at < steps.stop)]
 
 
-def _trace(results: DataFrame, workers: int, steps_before: int) -> DataFrame:
+def _trace(results: pa.Table, workers: int, steps_before: int) -> pa.Table:
     """Number the records of a turn. Workers take the global steps in rotation."""
-    rank = f"pmod(worker - {steps_before}, {workers}) + bigint(pos) * {workers}"
-    return (
-        results.hint("rebalance")
-        .selectExpr("worker", "posexplode(records) AS (model, steps)")
-        .selectExpr("model", "worker", "posexplode(steps)")
-        .selectExpr(
-            "model",
-            f"{steps_before} + {rank} + 1 AS global_step",
-            "worker",
-            f"({steps_before} + {rank}) div {workers} + 1 AS local_step",
-            f"{rank} - pos AS staleness",
-            "timestamp_micros(col.ended_us) AS ts",
-            "col.loss",
-        )
+    lists = results["records"].combine_chunks()
+    records, worker = lists.flatten(), results["worker"].take(pc.list_parent_indices(lists))
+    place = records.field("place").to_numpy()
+    rank = (worker.to_numpy().astype(np.int64) - steps_before) % workers + place * workers
+    return pa.table(
+        {
+            "model": records.field("model"),
+            "global_step": steps_before + rank + 1,
+            "worker": worker,
+            "local_step": (steps_before + rank) // workers + 1,
+            "staleness": rank - place,
+            "ts": records.field("ended_us").cast(pa.timestamp("us", "UTC")),
+            "loss": records.field("loss"),
+        }
     )
 
 
@@ -183,25 +182,26 @@ def train_in_turns(
 ) -> Iterator[Turn]:
     """Train networks side by side, each at its rate, and yield them after every turn.
 
-    ``last_step`` is absolute and counts the steps of all workers. What a worker trains on follows from the
-    step alone, so going on from the networks of any turn gives the same result as never stopping. In the
-    trace, ``staleness`` is the number of earlier steps by others that the worker's copy did not know of.
+    ``last_step`` is absolute and counts the steps of all workers; one that was dealt no example lets its steps
+    pass. What a worker trains on follows from the step alone, so going on from the networks of any turn gives the
+    same result as never stopping. In the trace, ``loss`` is the batch's under the shared network that the worker
+    last fetched, and ``staleness`` is the number of earlier steps by others that its copy did not know of.
     """
     if not train.size:
         return
-    with settings.deal(train) as deal:
-        hand_steps = -(-deal.largest_hand() // settings.batch_size)
-        stretch = hand_steps if deal.lots > 1 else max(hand_steps, settings.steps_per_turn)
+    turn_steps = settings.steps_per_turn * settings.workers
+    with settings.deal(train, None if settings.whole_epoch else -(-last_step // turn_steps)) as deal:
+        hand_steps = max(1, -(-deal.largest_hand() // settings.batch_size))
+        # Workers stay with a lot for as many whole turns as its largest hand can need, which is nearly always one.
+        stay = -(-hand_steps // settings.steps_per_turn) * settings.steps_per_turn
         if settings.whole_epoch:
-            last_step = max(last_step, deal.lots * settings.workers * hand_steps)
-        while networks[0].step < last_step:
-            turn = networks[0].step // (stretch * settings.workers)
-            steps = range(networks[0].step, min(last_step, (turn + 1) * stretch * settings.workers))
-            pick = partial(_turn_batches, settings, turn, stretch, steps)
-            networks, results = _take_turn(networks, rates, deal.lot(turn), settings, pick)
-            if networks[0].step != steps.stop:
-                raise ValueError(f"{train.size} examples are too few for {settings.workers} workers")
-            yield Turn(networks, _trace(results, settings.workers, steps.start))
+            last_step = max(last_step, ((deal.lots - 1) * stay + hand_steps) * settings.workers)
+        while (step := networks[0].step) < last_step:
+            steps = range(step, min(last_step, (step // turn_steps + 1) * turn_steps))
+            lot, pick = deal.lot(step // (stay * settings.workers)), partial(_turn_batches, settings, stay, steps)
+            networks, results = _take_turn(networks, rates, lot, settings, pick)
+            networks = [Network(network.layout, network.state, steps.stop) for network in networks]
+            yield Turn(networks, _trace(results, settings.workers, step))
 
 
 def learn_once(network: Network, rate: float, train: TrainingSet, settings: TurnSettings) -> Network:

@@ -17,7 +17,7 @@ from emberfit.network import Layout, Network, adam_update
 from emberfit.operators.dealing import SUM_FAN_IN, Deal, TrainingSet, collect_vectors, sum_vectors, vector_column
 from emberfit.operators.scoring import total_loss_and_gradient
 from emberfit.operators.shards import consecutive_groups
-from emberfit.settings import WORKERS, require_positive
+from emberfit.settings import WORKERS
 from emberfit.sources.tables import literal_table
 from emberfit.workspace import broadcast
 
@@ -29,21 +29,15 @@ _GRADIENT_SCHEMA = StructType().add("worker", IntegerType()).add("vector", Binar
 _LOSS_SCHEMA = "global_step bigint, n_rows bigint, loss double"
 
 
-def lockstep_workers(spark: SparkSession, rows_per_step: int) -> int:
-    """How many workers should share a step of that many examples on this cluster."""
+def _full_batch_workers(spark: SparkSession, rows_per_step: int) -> int:
+    """How many workers should share a step of that many examples on this cluster. The step stays the same."""
     busy = min(rows_per_step // _FEWEST_ROWS_PER_TASK, spark.sparkContext.defaultParallelism)
     return max(WORKERS, busy, rows_per_step // _MOST_ROWS_PER_TASK)
 
 
 def deal_full_batch(train: TrainingSet) -> Deal:
     """A deal in which every step sees all the examples."""
-    return Deal(train, lockstep_workers(train.rows.sparkSession, train.size), lots=1, seed=0, lasting=True)
-
-
-def deal_batches(train: TrainingSet, workers: int, batch_size: int, seed: int) -> Deal:
-    """A deal with one lot per step, in which a worker's batch has ``batch_size`` examples on average."""
-    require_positive(workers=workers, batch_size=batch_size)
-    return Deal(train, workers, max(1, -(-train.size // (workers * batch_size))), seed, lasting=True)
+    return Deal(train, _full_batch_workers(train.rows.sparkSession, train.size), lots=1, seed=0, lasting=True)
 
 
 def _worker_gradients(lot: DataFrame, layout: Layout, values: Broadcast) -> DataFrame:
@@ -63,7 +57,7 @@ def _take_gradients(deal: Deal, layout: Layout, values: np.ndarray, step: int, m
     nothing = np.zeros(layout.size + 2, values.dtype)
     with broadcast(deal.spark, values) as shared:
         if mode == "sync":
-            return [sum_vectors(_worker_gradients(deal.lot(step), layout, shared), deal.workers, nothing)]
+            return [sum_vectors(_worker_gradients(deal.lot(step), layout, shared), deal.workers, nothing)[0]]
         lot, next_worker = divmod(step, deal.workers)
         vectors = collect_vectors(_worker_gradients(deal.lot(lot), layout, shared), values.dtype)
         return [vectors.get(worker, nothing) for worker in range(next_worker, deal.workers)]

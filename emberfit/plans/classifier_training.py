@@ -5,9 +5,11 @@ import logging
 import time
 from collections.abc import Iterable
 from contextlib import closing
+from dataclasses import asdict
 from functools import partial
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,15 +21,7 @@ from emberfit.operators.batching import Holdout
 from emberfit.operators.dealing import Deal, TrainingSet
 from emberfit.operators.evaluation import score_examples, with_outcome
 from emberfit.operators.generation import random_network
-from emberfit.operators.local_steps import (
-    FEWEST_ROWS_PER_HAND,
-    LONGEST_TURN,
-    TRACE_SCHEMA,
-    TurnSettings,
-    default_workers,
-    train_in_turns,
-    turn_length,
-)
+from emberfit.operators.local_steps import STEPS_PER_TURN, TRACE_SCHEMA, TurnSettings, train_in_turns
 from emberfit.operators.scoring import class_probabilities
 from emberfit.operators.validation import (
     OK,
@@ -38,9 +32,10 @@ from emberfit.operators.validation import (
     vector_verdict,
 )
 from emberfit.packing import packed_floats
-from emberfit.settings import BATCH_SIZE, CLASSIFIER_RATE, CLASSIFIER_STEPS, HIDDEN_UNITS, WORKERS
+from emberfit.settings import BATCH_SIZE, CLASSIFIER_RATE, CLASSIFIER_STEPS, HIDDEN_UNITS, WORKERS, require_positive
 from emberfit.sources import idx
 from emberfit.sources.models import read_snapshots, restore_network, save_network
+from emberfit.sources.run_folders import RunFolder, open_run
 from emberfit.sources.saves import Saves
 from emberfit.sources.tables import literal_table, read_table, stage_table, write_routed, write_table
 from emberfit.sources.text_logs import write_classifier_log
@@ -51,9 +46,10 @@ _log = logging.getLogger(__name__)
 LOCKSTEP_STEPS = 200
 LOCKSTEP_SAVE_EVERY = 100
 
-# Unless the caller names them, there are no more workers than get this many steps each.
-_FEWEST_STEPS_PER_WORKER = 1250
-_FEWEST_SWEEP_STEPS_PER_WORKER = 250
+# A run in turns is saved at the end of the turn that passes each multiple of this many steps, and at its end.
+TURNS_SAVE_EVERY = 1000
+
+_TIMING_SCHEMA = "elapsed_s double"
 
 
 def _staged_scans(spark: SparkSession, data_dir: str, wanted: Column) -> DataFrame:
@@ -74,33 +70,44 @@ def _all_labelled(spark: SparkSession, data_dir: str) -> TrainingSet:
 
 
 def _train_with_checkpoints(
-    checkpoints: Saves, layout: Layout, train: TrainingSet, settings: TurnSettings, rate: float, last_step: int
+    run: RunFolder, layout: Layout, train: TrainingSet, settings: TurnSettings, rate: float, last_step: int
 ) -> Network:
-    """Go on from the latest checkpoint, or start afresh. Each turn is saved while the next one trains."""
-    spark = checkpoints.spark
+    """Go on from the latest checkpoint, or start afresh. Each stretch of turns is saved while the next one trains."""
+    spark, checkpoints = run.spark, run.saves("checkpoints")
     network = restore_network(checkpoints, layout) or random_network(spark, layout, settings.seed)
+
+    def train_stretch(start: Network) -> tuple[Network, list[pa.Table], float]:
+        began, reached, traces = time.monotonic(), start, []
+        for turn in turns:
+            (reached,) = turn.networks
+            traces.append(turn.trace)
+            if reached.step // TURNS_SAVE_EVERY > start.step // TURNS_SAVE_EVERY:
+                break
+        return reached, traces, time.monotonic() - began
+
     with closing(train_in_turns([network], [rate], train, settings, last_step)) as turns:
-        turn = next(turns, None)
-        while turn:
-            (network,) = turn.networks
-            save = partial(save_network, checkpoints, network, trace=turn.trace)
-            turn, _ = concurrently(spark, partial(next, turns, None), save)
+        network, traces, seconds = train_stretch(network)
+        while traces:
+            trace = spark.createDataFrame(pa.concat_tables(traces).combine_chunks()).coalesce(1)
+            timing = literal_table(spark, [(seconds,)], _TIMING_SCHEMA)
+            save = partial(save_network, checkpoints, network, trace=trace, timing=timing, settings=run.write_record)
+            (network, traces, seconds), _ = concurrently(spark, partial(train_stretch, network), save)
     return network
 
 
 def _train_in_legs(
-    folder: str, start: Network, deal: Deal, rate: float, stops: Iterable[int], **stepping: str | int
+    run: RunFolder, start: Network, deal: Deal, rate: float, stops: Iterable[int], **stepping: str | int
 ) -> Network:
     """Train in lockstep and save at each absolute step in ``stops``, along with the losses since the last one.
 
-    Every leg begins from the latest complete checkpoint in ``folder`` alone, or from ``start`` if there is none.
+    Every leg begins from the run's latest complete checkpoint alone, or from ``start`` if there is none.
     """
     network = start
     for stop in stops:
-        checkpoints = Saves(deal.spark, folder)
+        checkpoints = run.saves("checkpoints")
         restored = restore_network(checkpoints, start.layout) or start
         network, losses = lockstep.train_in_lockstep(restored.cast(start.state.dtype), deal, rate, stop, **stepping)
-        save_network(checkpoints, network, losses=losses)
+        save_network(checkpoints, network, losses=losses, settings=run.write_record)
     return network
 
 
@@ -108,18 +115,10 @@ def _regular_stops(last_step: int) -> list[int]:
     return [*range(LOCKSTEP_SAVE_EVERY, last_step, LOCKSTEP_SAVE_EVERY), last_step]
 
 
-def _workers_so_far(checkpoints: Saves) -> int | None:
-    """How many workers a run began with. Going on with as many keeps its examples dealt the same way."""
-    if checkpoints.latest is None:
-        return None
-    return checkpoints.read("trace", TRACE_SCHEMA, checkpoints.numbers[:1]).agg(F.max("worker")).first()[0] + 1
-
-
-def _decoded_once(spark: SparkSession, data_dir: str, file_names: str, folder: str) -> DataFrame:
-    """The labelled images of the raw files. They are kept, so that a resumed run sees the very same ones."""
-    decoded = Saves(spark, folder, "load")
+def _decoded_once(idx_files: DataFrame, file_names: str, decoded: Saves) -> DataFrame:
+    """The labelled images of the raw files. They are kept, so that a resumed run need not decode them again."""
     if decoded.latest is None:
-        with cached(idx.file_blocks(idx.read_idx_files(spark, data_dir), file_names), eagerly=True) as blocks:
+        with cached(idx.file_blocks(idx_files, file_names), eagerly=True) as blocks:
             records = idx.decode_records(idx.pair_blocks(blocks))
             judged = records.withColumnRenamed("pixels", "features").withColumn("verdict", label_verdict())
             decoded.commit(
@@ -139,34 +138,39 @@ def fit_mlp(
     last_step: int = CLASSIFIER_STEPS,
     batch_size: int = BATCH_SIZE,
     rate: float = CLASSIFIER_RATE,
-    workers: int | None = None,
+    workers: int = 8,
+    steps_per_turn: int = STEPS_PER_TURN,
     seed: int = 0,
     file_names: str = idx.FILE_NAMES,
 ) -> DataFrame:
     """Train the classifier on raw image and label files, and score the twelfth of them that is held out.
 
+    Each of the ``workers`` is a task. It makes ``steps_per_turn`` steps of ``batch_size`` images on its own copy,
+    and then the copies are averaged. Give a large table as many workers as the cluster has cores.
+
     One row per held-out image, those first by stem and record: its ``label``, the ten ``probs`` and its ``loss``.
     Stores ``input`` (decoded images, and rejected files and records with their reason), ``checkpoints``
-    (parameters, optimizer state and every step's record) and ``results`` (validation scores, a report and
-    the text log). Started again with the same ``output_dir``, it goes on from the latest checkpoint.
-    ``workers`` defaults to what the cluster and the run's length allow; name it to get the same model anywhere.
+    (parameters, optimizer state, settings and every step's record) and ``results`` (validation scores, a report
+    and the text log). Started again with the same ``output_dir``, it goes on from the latest checkpoint, also to a
+    higher limit, and reports the time of all attempts. Other files or other settings are refused there.
     """
-    output_dir = output_dir or fresh_folder(spark, "fit_mlp")
-    images, train = _split(_decoded_once(spark, data_dir, file_names, f"{output_dir}/input"), "stem", "record")
-    checkpoints = Saves(spark, f"{output_dir}/checkpoints")
-    steps = max(last_step, train.size // batch_size)
-    workers = workers or _workers_so_far(checkpoints) or default_workers(train, steps, _FEWEST_STEPS_PER_WORKER)
-    settings = TurnSettings(workers, batch_size, turn_length(steps, workers), seed=seed)
-
-    began = time.monotonic()
-    network = _train_with_checkpoints(checkpoints, Layout(hidden=hidden_units), train, settings, rate, last_step)
-    elapsed = time.monotonic() - began
-
+    idx_files = idx.read_idx_files(spark, data_dir, file_names)
+    settings = TurnSettings(workers, batch_size, steps_per_turn, seed=seed)
+    fixed = asdict(settings) | {"hidden_units": hidden_units, "rate": rate, "file_names": file_names}
+    run = open_run(spark, output_dir, "fit_mlp", [idx_files.drop("modified_at")], fixed)
+    images, train = _split(_decoded_once(idx_files, file_names, run.saves("input", "load")), "stem", "record")
+    network = _train_with_checkpoints(run, Layout(hidden=hidden_units), train, settings, rate, last_step)
+
+    checkpoints = run.saves("checkpoints")
     scored = score_examples(images.where("split = 'validation'"), network)
-    validation = materialize(scored.select("stem", "record", "label", "probs", "loss"))
+    validation, (elapsed,) = concurrently(
+        spark,
+        partial(materialize, scored.select("stem", "record", "label", "probs", "loss")),
+        checkpoints.read("timing", _TIMING_SCHEMA).agg(F.zeroifnull(F.sum("elapsed_s"))).first,
+    )
     loss = validation.agg(F.sum("loss")).first()[0] or 0.0
     _log.info("step %d reached in %.1f s; validation cross-entropy %g", network.step, elapsed, loss)
-    Saves(spark, f"{output_dir}/results").commit(
+    run.saves("results").commit(
         network.step,
         validation=validation,
         report=literal_table(
@@ -183,23 +187,29 @@ def mlp_step_trace(
     output_dir: str | None = None,
     workers: int = WORKERS,
     last_step: int = CLASSIFIER_STEPS,
-    steps_per_turn: int = LONGEST_TURN,
+    batch_size: int = BATCH_SIZE,
+    steps_per_turn: int = 25,
     rate: float = CLASSIFIER_RATE,
     seed: int = 0,
 ) -> DataFrame:
-    """Record the learning curve of workers that push stale updates to a shared classifier.
+    """Record the learning curve of a shared classifier to which workers push stale updates.
 
-    Returns every step's worker, ``staleness`` and batch ``loss``. A worker pushes and fetches after
-    ``steps_per_turn`` of its steps. The shared parameters are then saved in ``checkpoints``, and that step
-    shows their Euclidean length as ``snapshot_norm``. Batches are drawn from all labelled images, and the
-    curve has exactly ``last_step`` steps even if that is less than one epoch.
+    Each of the ``workers`` fetches the shared parameters, makes ``steps_per_turn`` steps of ``batch_size`` images
+    without seeing the others', and pushes its change. With 1, every update is a single gradient's, at the price of
+    a Spark job per turn.
+
+    Returns every step's worker, ``staleness``, and the ``loss`` of its batch under the shared parameters that the
+    worker fetched. Every 1,000 steps these are saved in ``checkpoints``, and that step shows their Euclidean
+    length as ``snapshot_norm``. Batches are drawn from all labelled images, and the curve ends at ``last_step``
+    even if that is less than one epoch.
     """
-    train = _all_labelled(spark, data_dir)
-    workers = min(workers, max(1, train.size // FEWEST_ROWS_PER_HAND))
-    settings = TurnSettings(workers, BATCH_SIZE, steps_per_turn, mode="stale", whole_epoch=False, seed=seed)
-    checkpoints = Saves(spark, f"{output_dir or fresh_folder(spark, 'mlp_step_trace')}/checkpoints")
-    _train_with_checkpoints(checkpoints, Layout(), train, settings, rate, last_step)
+    labelled = read_table(spark, data_dir, "digit_images").where(is_labelled_image())
+    train = TrainingSet(packed_examples(labelled), ["image_id"], labelled.select("image_id").distinct().count())
+    settings = TurnSettings(workers, batch_size, steps_per_turn, mode="stale", whole_epoch=False, seed=seed)
+    run = open_run(spark, output_dir, "mlp_step_trace", [labelled], asdict(settings) | {"rate": rate})
+    _train_with_checkpoints(run, Layout(), train, settings, rate, last_step)
 
+    checkpoints = run.saves("checkpoints")
     snapshots = (
         checkpoints.read("params", "step bigint, value float")
         .groupBy(F.col("step").alias("global_step"))
@@ -215,28 +225,36 @@ def fit_mlp_sync(
     hidden_units: int = HIDDEN_UNITS,
     last_step: int = LOCKSTEP_STEPS,
     rate: float = CLASSIFIER_RATE,
-    workers: int | None = None,
+    workers: int = 4,
+    batches_per_epoch: int = 20,
+    batch_size: int | None = None,
     mode: str = "sync",
     seed: int = 0,
 ) -> DataFrame:
     """Train the classifier synchronously, then classify every readable scan, unlabelled ones included.
 
+    Each of the ``workers`` is a task, and its images are dealt into ``batches_per_epoch`` batches, so that a run is
+    as many Spark jobs on any table. If a mean ``batch_size`` is given, that sets their number instead. The run goes
+    past ``last_step`` if it takes that to use every batch. For comparison with asynchronous training, ``mode``
+    'stale' lets every worker's gradient make a step of its own.
+
     One row per scan: its ``split`` ('train', 'validation' or 'unlabelled'), ``probs`` and ``predicted`` class.
-    Batches grow with the table, so that ``last_step`` steps always cover it. Stores ``predictions``, and
-    ``checkpoints`` (parameters, optimizer state and each step's loss) from which a stopped run goes on. For
-    comparison with asynchronous training, ``mode`` 'stale' lets every worker's gradient make a step of its own.
+    Stores ``predictions``, and ``checkpoints`` (parameters, optimizer state, settings and each step's loss) from
+    which a stopped run goes on, also to a higher limit. Other scans or other settings are refused there.
     """
-    output_dir = output_dir or fresh_folder(spark, "fit_mlp_sync")
-    images, train = _split(_staged_scans(spark, data_dir, is_readable("pixels")), "image_id")
-
-    workers = workers or lockstep.lockstep_workers(spark, train.size // last_step)
-    lots = last_step if mode == "sync" else max(1, last_step // workers)
-    batch_size = max(BATCH_SIZE, -(-train.size // (lots * workers)))
-    start, stops = random_network(spark, Layout(hidden=hidden_units), seed).cast(np.float32), _regular_stops(last_step)
-    with lockstep.deal_batches(train, workers, batch_size, seed) as deal:
-        network = _train_in_legs(f"{output_dir}/checkpoints", start, deal, rate, stops, mode=mode, per_rows=batch_size)
+    require_positive(workers=workers, batch_size=1 if batch_size is None else batch_size)
+    scans = _staged_scans(spark, data_dir, is_readable("pixels"))
+    images, train = _split(scans, "image_id")
+    lots = max(1, -(-train.size // (workers * batch_size))) if batch_size else batches_per_epoch
+    dealing = {"workers": workers, "batches_per_epoch": lots, "batch_size": batch_size, "mode": mode, "seed": seed}
+    run = open_run(spark, output_dir, "fit_mlp_sync", [scans], dealing | {"hidden_units": hidden_units, "rate": rate})
+
+    stops = _regular_stops(max(last_step, lots if mode == "sync" else lots * workers))
+    start = random_network(spark, Layout(hidden=hidden_units), seed).cast(np.float32)
+    with Deal(train, workers, lots, seed, lasting=True) as deal:
+        network = _train_in_legs(run, start, deal, rate, stops, mode=mode, per_rows=BATCH_SIZE)
     predictions = score_examples(images, network).select("image_id", "split", "probs", "predicted")
-    return write_table(predictions, f"{output_dir}/predictions")
+    return run.saves("predictions").keep(network.step, "rows", predictions)
 
 
 def fit_mlp_vectors(
@@ -254,16 +272,17 @@ def fit_mlp_vectors(
     One row per vector, with its ``split``, ``probs`` and ``loss``; a gap between the splits shows overfitting.
     Stores a quarantine of unfit rows in ``input``, and ``checkpoints`` from which a stopped run goes on.
     """
-    output_dir = output_dir or fresh_folder(spark, "fit_mlp_vectors")
     judged = read_table(spark, data_dir, "embeddings").withColumn("verdict", vector_verdict("embedding", width))
-    Saves(spark, f"{output_dir}/input", "load").commit(0, quarantine=judged.where(F.col("verdict") != OK))
+    settings = {"width": width, "hidden_units": hidden_units, "rate": rate, "seed": seed}
+    run = open_run(spark, output_dir, "fit_mlp_vectors", [judged], settings)
+    run.saves("input", "load").commit(0, quarantine=judged.where(F.col("verdict") != OK))
     fit = judged.where(F.col("verdict") == OK).select("vec_id", "label", packed_floats("embedding").alias("features"))
     vectors, train = _split(fit, "vec_id")
 
     # Unlike pixels, these features can be of any size, so the network stays in doubles.
     start = random_network(spark, Layout(width, hidden_units), seed)
     with lockstep.deal_full_batch(train) as deal:
-        network = _train_in_legs(f"{output_dir}/checkpoints", start, deal, rate, _regular_stops(last_step))
+        network = _train_in_legs(run, start, deal, rate, _regular_stops(last_step))
     return score_examples(vectors, network).select("vec_id", "split", "label", "probs", "loss")
 
 
@@ -274,12 +293,16 @@ def mlp_settings_sweep(
     hidden_units: tuple[int, ...] = (25, 100),
     rates: tuple[float, ...] = (0.001, 0.01),
     last_step: int = 500,
+    workers: int = 4,
+    batch_size: int = BATCH_SIZE,
+    steps_per_turn: int = 50,
     seed: int = 0,
 ) -> DataFrame:
     """Train a classifier for every hidden size and rate, in the same passes over the images, and compare them.
 
     One row per setting: the summed ``loss`` and the ``accuracy`` on the held-out twelfth, and whether it ``is_best``.
     Stores each setting's validation ``predictions``, and the model with the lowest loss as ``best``.
+    ``workers``, ``batch_size`` and ``steps_per_turn`` are as in ``fit_mlp``, and are stored with that model.
     """
     output_dir = output_dir or fresh_folder(spark, "mlp_settings_sweep")
     images, train = _split(_staged_scans(spark, data_dir, is_labelled_image()), "image_id")
@@ -287,15 +310,13 @@ def mlp_settings_sweep(
     grid = list(itertools.product(hidden_units, map(float, rates)))
     untrained = {hidden: random_network(spark, Layout(hidden=hidden), seed) for hidden in hidden_units}
     networks = [untrained[hidden] for hidden, _ in grid]
-    steps = max(last_step, train.size // BATCH_SIZE)
-    workers = default_workers(train, steps, _FEWEST_SWEEP_STEPS_PER_WORKER)
-    settings = TurnSettings(workers, BATCH_SIZE, turn_length(steps, workers), seed=seed)
+    settings = TurnSettings(workers, batch_size, steps_per_turn, seed=seed)
     for turn in train_in_turns(networks, [rate for _, rate in grid], train, settings, last_step):
         networks = turn.networks
 
     trained = dict(zip(grid, networks))
     scored = _score_with_each(images.where("split = 'validation'"), trained)
-    return _keep_best(write_table(scored, f"{output_dir}/predictions"), trained, train.size, f"{output_dir}/best")
+    return _keep_best(write_table(scored, f"{output_dir}/predictions"), trained, settings, train.size, output_dir)
 
 
 def _score_with_each(images: DataFrame, networks: dict[tuple[int, float], Network]) -> DataFrame:
@@ -312,7 +333,7 @@ def _score_with_each(images: DataFrame, networks: dict[tuple[int, float], Networ
 
 
 def _keep_best(
-    predictions: DataFrame, networks: dict[tuple[int, float], Network], n_train: int, folder: str
+    predictions: DataFrame, networks: dict[tuple[int, float], Network], turns: TurnSettings, n_train: int, folder: str
 ) -> DataFrame:
     """Summarize each setting's validation predictions, and save the network with the lowest loss."""
     spark = predictions.sparkSession
@@ -327,7 +348,8 @@ def _keep_best(
         "hidden_units int, learning_rate double, n_train bigint, n_validation bigint, "
         "loss double, accuracy double, is_best boolean",
     )
-    save_network(Saves(spark, folder), networks[best], settings=report.where("is_best"))
+    run = RunFolder(spark, folder, asdict(turns))
+    save_network(run.saves("best"), networks[best], settings=report.where("is_best"), turns=run.write_record)
     return report
 
 
@@ -344,9 +366,10 @@ def resume_mlp_training(
     complete checkpoint alone, so a job that is killed and started again ends with the same numbers. The
     gradient is scaled to that of one batch, which is what the stored Adam moments expect.
     """
-    folder = f"{output_dir or fresh_folder(spark, 'resume_mlp_training')}/checkpoints"
-    stored = read_snapshots(spark, data_dir).network()
-    with lockstep.deal_full_batch(_all_labelled(spark, data_dir)) as deal:
+    snapshots, train = read_snapshots(spark, data_dir), _all_labelled(spark, data_dir)
+    stored = snapshots.network()
+    run = open_run(spark, output_dir, "resume_mlp_training", [snapshots.params, train.rows], {"rate": rate})
+    with lockstep.deal_full_batch(train) as deal:
         stops = [stored.step + steps for steps in itertools.accumulate(legs)]
-        _train_in_legs(folder, stored, deal, rate, stops, per_rows=BATCH_SIZE)
-    return Saves(spark, folder).read_latest("params")
+        _train_in_legs(run, stored, deal, rate, stops, per_rows=BATCH_SIZE)
+    return run.saves("checkpoints").read_latest("params")

@@ -1,11 +1,9 @@
 """Images as they land: ingesting file pairs, classifying scans, and training the classifier online."""
 
-from collections.abc import Iterator
+from dataclasses import asdict
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from emberfit.functions.text import utc_date
 from emberfit.functions.vectors import is_class
@@ -13,23 +11,18 @@ from emberfit.network import Layout
 from emberfit.operators.dealing import TrainingSet
 from emberfit.operators.evaluation import classify, score_examples
 from emberfit.operators.generation import random_network
-from emberfit.operators.local_steps import TurnSettings, default_workers, learn_once
+from emberfit.operators.local_steps import STEPS_PER_TURN, TurnSettings, learn_once
 from emberfit.operators.validation import image_verdict, is_labelled_image
 from emberfit.packing import packed_pixels, total_ink
-from emberfit.settings import BATCH_SIZE, CLASSIFIER_RATE
-from emberfit.sources import idx
+from emberfit.settings import CLASSIFIER_RATE
+from emberfit.sources import idx, raw_files
 from emberfit.sources.models import network_table, read_snapshots, restore_network
+from emberfit.sources.run_folders import open_run
 from emberfit.sources.saves import KeyedTable, Saves
 from emberfit.sources.tables import literal_table
 from emberfit.streaming.runner import StreamOptions, each_row_once, read_stream, run_stream
-from emberfit.workspace import fresh_folder, materialize
+from emberfit.workspace import cached, fresh_folder, materialize
 
-_HALF_SCHEMA = "file_path string, role string, n_records bigint, modified_us bigint, data binary"
-_HALF_FIELDS = ["file_path", "role", "n_records", "modified_us", "data"]
-_PAIRING_SCHEMA = (
-    "stem string, block int, ready_us bigint, images binary, labels binary, file_path string, status string"
-)
-_PAIRING_FIELDS = ["stem", "block", "ready_us", "images", "labels", "file_path", "status"]
 _INGESTED_SCHEMA = "stem string, ready_at timestamp, record int, label int, pixels binary, ink int"
 
 _DAILY_KEY = ["scan_date", "predicted"]
@@ -37,58 +30,32 @@ _DAILY_SCHEMA = (
     "scan_date date, predicted int, n_images bigint, n_labelled bigint, n_correct bigint, loss double"
 )
 
-# Seen only once, a few images teach more as many small steps than as a handful of full batches.
-_FEWEST_ONLINE_STEPS = 50
-_SMALLEST_ONLINE_BATCH = 32
-
-
-def _meet_partner(key: tuple, arrivals: Iterator[pd.DataFrame], waiting: GroupState) -> Iterator[pd.DataFrame]:
-    """Pair one block of one stem, keeping the half that came first until the other one lands."""
-    arrived = [row for frame in arrivals for row in frame.to_dict("records")]
-    results = [{"file_path": row["file_path"], "status": row["problem"]} for row in arrived if row["problem"]]
-    earlier = [dict(zip(_HALF_FIELDS, waiting.get))] if waiting.exists else []
-    halves = {half["role"]: half for half in earlier + arrived if not half.get("problem")}
-
-    if len(halves) == 1:
-        (half,) = halves.values()
-        waiting.update(tuple(half[field] for field in _HALF_FIELDS))
-    elif halves:
-        waiting.remove()
-        (stem, block), images, labels = key, halves["images"], halves["labels"]
-        if images["n_records"] == labels["n_records"]:
-            pair = {"stem": stem, "block": block, "images": images["data"], "labels": labels["data"]}
-            results.append(pair | {"ready_us": max(images["modified_us"], labels["modified_us"])})
-        elif block == 0:
-            results += [{"file_path": half["file_path"], "status": "count_mismatch"} for half in (images, labels)]
-    rows = [[result.get(field) for field in _PAIRING_FIELDS] for result in results]
-    yield pd.DataFrame(rows, columns=_PAIRING_FIELDS, dtype=object)
-
-
-def pair_as_they_land(idx_files: DataFrame, file_names: str = idx.FILE_NAMES) -> DataFrame:
-    """A stream of paired blocks and, in rows with a ``status``, of rejected files.
-
-    The state holds only blocks that are still waiting, however long; a stream join would keep all for ever.
+
+def _ingest(idx_files: DataFrame, file_names: str, ingested: Saves, number: int) -> None:
+    """Pair the files of one load with each other and with those that were waiting, and commit the outcome.
+
+    A file without a partner is stored once, in its load's ``waiting``. Each load lists the files that still wait,
+    and where, in ``pending``, so their blocks are read again only when the partner has come.
     """
-    blocks = idx.file_blocks(idx_files, file_names).selectExpr(
-        "coalesce(stem, file_path) AS stem",
-        "block",
-        "file_path",
-        "role",
-        "problem",
-        "zeroifnull(n_records) AS n_records",
-        "unix_micros(modified_at) AS modified_us",
-        "data",
-    )
-    return blocks.groupBy("stem", "block").applyInPandasWithState(
-        _meet_partner, _PAIRING_SCHEMA, _HALF_SCHEMA, "update", GroupStateTimeout.NoTimeout
-    )
 
+    def stems(blocks: DataFrame) -> DataFrame:
+        return blocks.where("block = 0 AND problem IS NULL").select("stem")
 
-def _follow_idx_files(spark: SparkSession, data_dir: str, options: StreamOptions) -> DataFrame:
-    if idx.has_file_table(spark, data_dir):
-        return read_stream(spark, data_dir, "idx_files", options)
-    raw = options.reader(spark).load(data_dir, "binaryFile", idx.BINARY_FILE_SCHEMA, recursiveFileLookup=True)
-    return idx.as_idx_files(raw, data_dir)
+    with cached(idx.file_blocks(idx_files, file_names), eagerly=True) as arrived:
+        pending = ingested.read("pending", "stem string, load bigint", ingested.numbers[-1:])
+        met = pending.join(stems(arrived), "stem", "left_semi")
+        loads = [row.load for row in met.select("load").distinct().collect()]
+        blocks = arrived.unionByName(ingested.read("waiting", arrived.schema, loads).join(met, "stem", "left_semi"))
+        alone = stems(blocks).groupBy("stem").count().where("count = 1").selectExpr("stem", f"{number}L AS load")
+        records = idx.decode_records(idx.pair_blocks(blocks, F.max("modified_at").alias("ready_at")))
+        ingested.commit(
+            number,
+            images=records.where(is_class("label")).withColumn("ink", total_ink("pixels")),
+            quarantine=idx.rejected_files(blocks).where("status != 'no_partner'").drop("n_records"),
+            waiting=arrived.where("problem IS NULL").join(alone, "stem", "left_semi"),
+            pending=pending.join(stems(arrived), "stem", "left_anti").union(alone),
+            files=arrived.where("block = 0").select("file_path"),
+        )
 
 
 def stream_idx_ingest(
@@ -102,23 +69,25 @@ def stream_idx_ingest(
 
     Malformed files are listed beside them in ``quarantine``. Returns what has been ingested, by stem and
     label. ``data_dir`` holds the ``idx_files`` table or else the raw files.
+    Those must land whole; each micro-batch lists the folder and takes all that are new, hidden and empty ones too.
     """
     output_dir = output_dir or fresh_folder(spark, "stream_idx_ingest")
     ingested = Saves(spark, f"{output_dir}/ingested", "load")
 
     def ingest(arriving: DataFrame, number: int) -> None:
-        outcomes = materialize(arriving)
-        pairs = outcomes.where("status IS NULL").selectExpr(
-            "stem", "timestamp_micros(ready_us) AS ready_at", "block", "images", "labels"
-        )
-        ingested.commit(
-            number,
-            images=idx.decode_records(pairs).where(is_class("label")).withColumn("ink", total_ink("pixels")),
-            quarantine=outcomes.where("status IS NOT NULL").select("file_path", "status"),
-        )
+        _ingest(arriving, file_names, ingested, number)
+
+    def ingest_new_files(_: DataFrame, number: int) -> None:
+        seen = ingested.read("files", "file_path string")
+        new = materialize(idx.list_raw_files(spark, data_dir, file_names).join(seen, "file_path", "left_anti"))
+        if not new.isEmpty():
+            ingest(raw_files.with_content(new, data_dir), number)
 
-    paired = pair_as_they_land(_follow_idx_files(spark, data_dir, options), file_names)
-    run_stream(paired, ingest, ingested, output_dir, options)
+    if idx.has_file_table(spark, data_dir):
+        run_stream(read_stream(spark, data_dir, "idx_files", options), ingest, ingested, output_dir, options)
+    else:
+        ticks = spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
+        run_stream(ticks, ingest_new_files, ingested, output_dir, options)
     return (
         ingested.read("images", _INGESTED_SCHEMA)
         .groupBy("stem", "label")
@@ -179,17 +148,15 @@ def stream_score_digits(
     return daily.read()
 
 
-def _online_settings(train: TrainingSet, seed: int) -> TurnSettings:
-    batch_size = min(BATCH_SIZE, max(_SMALLEST_ONLINE_BATCH, train.size // _FEWEST_ONLINE_STEPS))
-    return TurnSettings(default_workers(train, train.size // batch_size, _FEWEST_ONLINE_STEPS), batch_size, seed=seed)
-
-
 def fit_mlp_stream(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
     hold_out_every: int = 13,
     rate: float = CLASSIFIER_RATE,
+    workers: int = 4,
+    batch_size: int = 16,
+    steps_per_turn: int = STEPS_PER_TURN,
     seed: int = 0,
     options: StreamOptions = StreamOptions(),
 ) -> DataFrame:
@@ -197,10 +164,15 @@ def fit_mlp_stream(
 
     One row per held-out scan, with the last model's ``probs`` and ``n_trained``, the images that it learned from.
     A stream has no first twelfth, so the scans held out are those whose id is a multiple of
-    ``hold_out_every``. Each micro-batch saves parameters, optimizer state and step in ``checkpoints``.
+    ``hold_out_every``. Each micro-batch saves parameters, optimizer state, step and settings in ``checkpoints``.
+
+    Every micro-batch is shared by the ``workers``, whose copies are averaged after about ``steps_per_turn`` steps and
+    at its end. Seen only once, images teach more in small steps, hence the default ``batch_size``.
     """
-    output_dir = output_dir or fresh_folder(spark, "fit_mlp_stream")
-    checkpoints = Saves(spark, f"{output_dir}/checkpoints", "load")
+    settings = TurnSettings(workers, batch_size, steps_per_turn, seed=seed)
+    fixed = asdict(settings) | {"rate": rate, "hold_out_every": hold_out_every}
+    run = open_run(spark, output_dir, "fit_mlp_stream", [], fixed)
+    checkpoints = run.saves("checkpoints", "load")
     network = restore_network(checkpoints, Layout()) or random_network(spark, Layout(), seed)
     n_trained = 0 if checkpoints.latest is None else checkpoints.read_latest("progress").first().n_trained
     held_out = F.col("image_id") % hold_out_every == 0
@@ -210,17 +182,18 @@ def fit_mlp_stream(
         images = materialize(arriving)
         examples = images.where(~held_out)
         train = TrainingSet(examples, ["image_id"], examples.count())
-        network = learn_once(network, rate, train, _online_settings(train, seed))
+        network = learn_once(network, rate, train, settings)
         n_trained += train.size
         checkpoints.commit(
             number,
             params=network_table(spark, network),
             progress=literal_table(spark, [(n_trained,)], "n_trained bigint"),
             held_out=images.where(held_out),
+            settings=run.write_record,
         )
 
     labelled = read_stream(spark, data_dir, "digit_images", options).where(is_labelled_image())
     packed = labelled.select("image_id", "label", "scanned_at", packed_pixels("pixels").alias("features"))
-    run_stream(each_row_once(packed, ["image_id"], "scanned_at", options), learn, checkpoints, output_dir, options)
+    run_stream(each_row_once(packed, ["image_id"], "scanned_at", options), learn, checkpoints, run.path, options)
     scored = score_examples(checkpoints.read("held_out", packed.schema), network)
     return scored.select("image_id", "label", "probs", F.lit(n_trained).cast("bigint").alias("n_trained"))

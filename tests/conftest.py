@@ -29,9 +29,22 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def sample_dir() -> str:
+def tables_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytest.ExitCode.USAGE_ERROR)
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def sample_dir(tables_root) -> str:
     """The sample tables, with enough images for the classifier to learn from."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return str(tables_root / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_sample_dir(tables_root) -> str:
+    """Sample tables with over 10,000 images to train on."""
+    return str(tables_root / "sf0.1")
 
 
 @pytest.fixture(scope="session")

@@ -1,11 +1,14 @@
 """The network trainers: exact where the steps are fixed, and by held-out accuracy where draws decide."""
 
+import json
 import shutil
 from dataclasses import replace
+from functools import partial
 from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 
 from emberfit.network import Layout, Network, adam_update, loss_and_gradient
@@ -15,10 +18,12 @@ from emberfit.operators.local_steps import TurnSettings, learn_once, train_in_tu
 from emberfit.operators.lockstep import train_in_lockstep
 from emberfit.plans import classifier_scoring, classifier_training
 from emberfit.sources.models import ShapeMismatch, restore_network
+from emberfit.sources.run_folders import DifferentRun
 from emberfit.sources.saves import Saves
 from emberfit.sources.text_logs import elapsed_seconds, parse_steps, validation_result
+from emberfit.streaming import scans
 from tests import by_hand, made_up
-from tests.comparing import assert_same_rows, rows_of, sql_rows, text_lines
+from tests.comparing import assert_same_rows, physical_plan, rows_of, sql_rows, text_lines
 from tests.crashes import Crash, crash_before_commit
 
 N_MARKED = 240
@@ -85,7 +90,7 @@ def test_turns_use_every_example_even_past_the_limit(marked_examples, small_netw
     settings = TurnSettings(workers=3, batch_size=5, steps_per_turn=6)
     steps = []
     for turn in train_in_turns([small_network], [0.001], marked_examples, settings, last_step=10):
-        steps += rows_of(turn.trace.select("global_step", "worker", "local_step"))
+        steps += rows_of(turn.trace.select(["global_step", "worker", "local_step"]))
     assert inputs_seen(turn.networks[0]) == N_MARKED
     assert sorted(steps) == [(n + 1, n % 3, n // 3 + 1) for n in range(turn.networks[0].step)]
 
@@ -130,7 +135,7 @@ def test_learning_once_combines_the_workers_own_runs(marked_examples, small_netw
     np.testing.assert_allclose(trained.state, small_network.state + change / n_steps, atol=1e-4)
 
 
-def test_classifier_from_files_learns_and_survives_a_crash(spark, sample_dir, tmp_path, monkeypatch):
+def test_classifier_from_files_learns_and_survives_a_crash(spark, sample_dir, tmp_path):
     _, records = by_hand.read_idx_files(sample_dir)
     labelled = sorted((stem, record, label) for stem, record, label, _ in records if label < 10)
     straight, crashed = str(tmp_path / "straight"), str(tmp_path / "crashed")
@@ -141,7 +146,9 @@ def test_classifier_from_files_learns_and_survives_a_crash(spark, sample_dir, tm
     results = Saves(spark, f"{straight}/results")
     report = results.read_latest("report").first()
     assert (report.step, report.validation_loss) == (10_000, pytest.approx(sum(row[4] for row in result)))
-    log = spark.createDataFrame(enumerate(text_lines(results.path(10_000, "log")), 1), "n bigint, line string")
+    lines = text_lines(results.path(10_000, "log"))
+    assert lines[0] == f"Traing begins @ {lines[1][:17]}" and lines[-3] == f"Training ends @ {lines[-4][:17]}"
+    log = spark.createDataFrame(enumerate(lines), "n bigint, line string")
     assert parse_steps(log).where("kind = 'classifier' AND global_step = n").count() == 10_000
     closing = log.agg(F.max(elapsed_seconds("line")), F.max(validation_result("line")))
     assert_same_rows(closing, [(report.elapsed_s, report.validation_loss)], tolerance=1e-5)
@@ -151,10 +158,18 @@ def test_classifier_from_files_learns_and_survives_a_crash(spark, sample_dir, tm
     with crash_before_commit("checkpoints/step=6000/"), pytest.raises(Crash):
         classifier_training.fit_mlp(spark, sample_dir, crashed, workers=8)
     assert Saves(spark, f"{crashed}/checkpoints").latest == 4000
-    monkeypatch.setattr(classifier_training, "default_workers", lambda *sizes: 3)
     assert_same_rows(classifier_training.fit_mlp(spark, sample_dir, crashed), result)
-    with pytest.raises(ShapeMismatch):
+    checkpoints = Saves(spark, f"{crashed}/checkpoints")
+    both_attempts = [seconds for (seconds,) in rows_of(checkpoints.read("timing", "elapsed_s double"))]
+    assert len(both_attempts) == 5
+    resumed_report = Saves(spark, f"{crashed}/results").read_latest("report").first()
+    assert resumed_report.elapsed_s == pytest.approx(sum(both_attempts))
+    stored = json.loads(Path(checkpoints.path(10_000, "settings")).read_text())
+    assert (stored["workers"], stored["batch_size"], stored["steps_per_turn"]) == (8, 100, 250)
+    with pytest.raises(DifferentRun, match="hidden_units was 100 and is now 50"):
         classifier_training.fit_mlp(spark, sample_dir, crashed, hidden_units=50)
+    with pytest.raises(ShapeMismatch):
+        restore_network(checkpoints, Layout(hidden=50))
 
 
 def test_classifier_from_awkward_files_holds_out_by_stem_bytes(spark, awkward_dir):
@@ -164,29 +179,110 @@ def test_classifier_from_awkward_files_holds_out_by_stem_bytes(spark, awkward_di
     assert_same_rows(result.select("stem", "record", "label"), labelled[: len(labelled) // 12])
 
 
-def test_stale_run_records_every_step_and_its_loss_falls(spark, sample_dir):
-    trace = classifier_training.mlp_step_trace(spark, sample_dir, last_step=601, steps_per_turn=100)
+def test_stale_turns_and_their_losses_equal_a_plain_loop(marked_examples, small_network):
+    settings = TurnSettings(workers=2, batch_size=30, steps_per_turn=3, mode="stale", whole_epoch=False)
+    turns = list(train_in_turns([small_network], [0.05], marked_examples, settings, last_step=12))
+    with settings.deal(marked_examples) as deal:
+        lots = [rows_of(deal.lot(lot).select("worker", "features", "label")) for lot in range(2)]
+
+    shared = small_network.state
+    for number, (turn, lot) in enumerate(zip(turns, lots, strict=True)):
+        fetched, losses = shared, []
+        for worker, weight in enumerate([1, 1 / 2]):
+            hand, own = [row for row in lot if row[0] == worker], fetched.copy()
+            random = np.random.default_rng([0, number, worker])
+            order = np.concatenate([random.permutation(len(hand)) for _ in range(9)])
+            for place in range(3):
+                batch = [hand[row] for row in order[30 * place : 30 * place + 30]]
+                _, x, labels = map(np.array, zip(*batch))
+                loss, _ = loss_and_gradient(small_network.layout, fetched[0], x, labels)
+                losses.append((6 * number + 2 * place + worker + 1, loss))
+                adam_update(own, hand_gradient(small_network, own[0], batch), 0.05, 3 * number + place + 1)
+            shared = shared + (own - fetched) * [[weight], [1 / 2], [1 / 2]]
+        assert_same_rows(turn.trace.select(["global_step", "loss"]), losses, tolerance=1e-4)
+    np.testing.assert_allclose(turns[-1].networks[0].state, shared, atol=1e-3)
+
+
+def test_stale_run_records_every_step_and_its_loss_falls_without_jumps(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr(classifier_training, "TURNS_SAVE_EVERY", 200)
+    trace = classifier_training.mlp_step_trace(spark, sample_dir, last_step=601)
     steps = sorted(rows_of(trace.select("global_step", "worker", "staleness", "loss", "snapshot_norm")))
-    assert [step[:3] for step in steps] == [(n + 1, n % 2, (n % 200 + 1) // 2) for n in range(601)]
+    assert [step[:3] for step in steps] == [(n + 1, n % 2, (n % 50 + 1) // 2) for n in range(601)]
     assert [step[0] for step in steps if step[4]] == [200, 400, 600, 601]
     assert np.mean([step[3] for step in steps[400:420]]) < steps[0][3] / 10
 
+    # Losses of the workers' private copies would sink through every turn and leap up after it.
+    by_turn = np.reshape([step[3] for step in steps[:600]], (-1, 50))
+    assert 0.7 < by_turn[:, :10].mean() / by_turn[:, -10:].mean() < 1.4
+
+
+def test_stale_run_has_two_workers_on_a_tiny_table(spark, tmp_path):
+    tiny = made_up.write_folder(tmp_path, digit_images=[(n, 1, [n] * 784, n % 10, None) for n in range(12)])
+    trace = classifier_training.mlp_step_trace(spark, tiny, last_step=4)
+    assert_same_rows(trace.select("global_step", "worker", "staleness"), [(1, 0, 0), (2, 1, 1), (3, 0, 1), (4, 1, 2)])
+
+
+@pytest.mark.parametrize(
+    "job, settings",
+    [
+        (classifier_training.fit_mlp, {"hidden_units": 5, "last_step": 40}),
+        (classifier_training.fit_mlp_sync, {"hidden_units": 5, "last_step": 2, "batch_size": 20}),
+        (classifier_training.mlp_settings_sweep, {"hidden_units": (5,), "rates": (0.01,), "last_step": 20}),
+        (classifier_training.mlp_step_trace, {"last_step": 60}),
+        (scans.fit_mlp_stream, {}),
+    ],
+    ids=lambda value: getattr(value, "__name__", ""),
+)
+def test_one_core_and_many_train_the_same_model(spark, awkward_dir, session_settings, monkeypatch, job, settings):
+    def trained(cores: int, partitions: int):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        session_settings({"spark.sql.shuffle.partitions": str(partitions)})
+        return job(spark, awkward_dir, **settings).toArrow()
+
+    assert_same_rows(trained(1, 1), rows_of(trained(640, 3)), tolerance=1e-5)
+
+
+def test_stored_shelves_are_read_without_a_shuffle_and_unused_lots_are_not_dealt(marked_examples, monkeypatch):
+    def hands_of(deal: Deal, lot: int) -> list[tuple]:
+        return sorted(rows_of(deal.lot(lot).select("worker", "features")), key=lambda row: row[0])
+
+    with Deal(marked_examples, workers=2, lots=6, seed=4) as deal:
+        expected = [hands_of(deal, lot) for lot in (0, 3)]
+    monkeypatch.setattr(dealing, "CACHED_ROWS_PER_WORKER", 40)
+    with Deal(marked_examples, workers=2, lots=6, seed=4, used_lots=4) as deal:
+        for lot, hands in zip((0, 3), expected):
+            assert "Exchange" not in physical_plan(deal.lot(lot))
+            assert hands_of(deal, lot) == hands
+        assert deal.lots == 4
+
+
+def test_accuracy_with_ten_thousand_images(spark, large_sample_dir):
+    assert accuracy(rows_of(classifier_training.fit_mlp(spark, large_sample_dir).select("label", "probs"))) >= 0.94
+    assert accuracy(rows_of(scans.fit_mlp_stream(spark, large_sample_dir).select("label", "probs"))) >= 0.9
+    assert all(row.accuracy >= 0.9 for row in classifier_training.mlp_settings_sweep(spark, large_sample_dir).collect())
+    labels = spark.read.parquet(f"{large_sample_dir}/digit_images.parquet").select("image_id", "label").distinct()
+    held_out = classifier_training.fit_mlp_sync(spark, large_sample_dir).where("split = 'validation'")
+    assert accuracy(rows_of(held_out.join(labels, "image_id").select("label", "probs"))) >= 0.94
+
 
 def test_synchronous_training_labels_all_readable_scans(spark, sample_dir, output_dir):
     labels = {image_id: label for image_id, (_, label) in by_hand.labelled_images(sample_dir).items()}
     held_out = list(labels)[: len(labels) // 12]
-    result = rows_of(classifier_training.fit_mlp_sync(spark, sample_dir, output_dir, last_step=60))
+    result = rows_of(classifier_training.fit_mlp_sync(spark, sample_dir, output_dir))
     splits = {image_id: split for image_id, split, *_ in result if split != "unlabelled"}
     assert splits == {image_id: "validation" if image_id in held_out else "train" for image_id in labels}
     assert len(result) > len(labels)
     assert accuracy([(labels[image_id], probs) for image_id, _, probs, _ in result if image_id in held_out]) >= 0.88
 
-    losses = rows_of(Saves(spark, f"{output_dir}/checkpoints").read_latest("losses").orderBy("global_step"))
-    assert len(losses) == 60
+    checkpoints = Saves(spark, f"{output_dir}/checkpoints")
+    losses = sorted(rows_of(checkpoints.read("losses", "global_step bigint, n_rows bigint, loss double")))
+    assert len(losses) == 200
     assert len(labels) - len(held_out) in np.cumsum([n_rows for _, n_rows, _ in losses])
 
 
-@pytest.mark.parametrize("job", [classifier_training.fit_mlp_sync, classifier_training.fit_mlp_vectors])
+@pytest.mark.parametrize(
+    "job", [partial(classifier_training.fit_mlp_sync, batches_per_epoch=2), classifier_training.fit_mlp_vectors]
+)
 def test_lockstep_jobs_go_on_after_a_crash(spark, awkward_dir, output_dir, monkeypatch, job):
     uninterrupted = rows_of(job(spark, awkward_dir, hidden_units=5, last_step=5))
     monkeypatch.setattr(classifier_training, "LOCKSTEP_SAVE_EVERY", 3)
@@ -197,14 +293,14 @@ def test_lockstep_jobs_go_on_after_a_crash(spark, awkward_dir, output_dir, monke
 
 
 def test_vectors_are_checked_and_then_overfitted(spark, awkward_dir, output_dir):
-    result = classifier_training.fit_mlp_vectors(spark, awkward_dir, output_dir, last_step=20)
+    result = classifier_training.fit_mlp_vectors(spark, awkward_dir, output_dir)
     by_split = {row[0]: row[1:] for row in rows_of(result.groupBy("split").agg(F.count("*"), F.avg("loss")))}
     assert (by_split["train"][0], by_split["validation"][0]) == (56, 5)
     assert by_split["train"][1] < 0.2 < 1 < by_split["validation"][1]
     verdicts = Saves(spark, f"{output_dir}/input", "load").read_latest("quarantine").groupBy("verdict").count()
     expected = {"unlabelled": 1, "bad_label": 2, "no_vector": 1, "wrong_width": 5, "bad_element": 4}
     assert_same_rows(verdicts, expected.items())
-    assert restore_network(Saves(spark, f"{output_dir}/checkpoints"), Layout(64)).step == 20
+    assert restore_network(Saves(spark, f"{output_dir}/checkpoints"), Layout(64)).step == 200
 
 
 def test_huge_vectors_do_not_spoil_the_network(spark, tmp_path):
