@@ -4,9 +4,10 @@ One aggregation reduces each batch to its moments. A step is then an affine map,
 ``operators.recurrence`` gives the parameters at every step, however long the run.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -66,6 +67,33 @@ def descend(
     return _with_step_results(with_start_points(moves, keys, index, length, affine.point(*start)))
 
 
+def descend_by_worker(steps: DataFrame, key: str, index: str, rate: float, start: Line = START_LINE) -> DataFrame:
+    """Like ``descend``, but each step's ``worker`` sees the line as its own previous step left it, or the start.
+
+    Every worker's view is then part of the state, so steps do not compose as maps of the plane. A task follows
+    each ``key`` through its steps instead, which have a few numbers each and must be limited by the caller.
+    """
+
+    def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current = None
+        for batch in batches:
+            lines = []
+            columns = [batch[key], batch["worker"], *batch["start"].flatten(), *batch["move"].flatten()]
+            for chain, worker, *origin, pp, pq, p0, qp, qq, q0 in zip(*(each.to_numpy().tolist() for each in columns)):
+                if chain != current:
+                    current, (weight, bias), views = chain, origin, {}
+                p, q = views.get(worker, origin)
+                weight, bias = views[worker] = weight + (pp * p + pq * q + p0 - p), bias + (qp * p + qq * q + q0 - q)
+                lines.append([p, q, weight, bias])
+            yield batch.drop_columns(["start", "move"]).append_column("lines", pa.array(lines))
+
+    moves = steps.withColumns({"start": affine.point(*start), "move": descent_move(rate)})
+    in_order = moves.repartition(key).sortWithinPartitions(key, index)
+    followed = in_order.mapInArrow(follow, f"{steps.schema.toDDL()}, lines array<double>")
+    seen_weight, seen_bias, weight, bias = (F.col("lines")[place] for place in range(4))
+    return followed.withColumns({"loss": mse(seen_weight, seen_bias), "weight": weight, "bias": bias}).drop("lines")
+
+
 def train_stale(
     batches: Batches, rate: float, last_step: int, start: Line = START_LINE, from_step: int = 0
 ) -> DataFrame:

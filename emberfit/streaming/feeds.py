@@ -1,27 +1,33 @@
 """Online regression on feeds: single examples that arrive late, twice, out of order or never."""
 
+from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberfit.functions.draws import uniform_float
+from emberfit.functions.draws import uniform, uniform_float
 from emberfit.functions.lines import MOMENTS, Line, moments, moments_of_two_parts, on_line
 from emberfit.functions.numeric import is_finite
 from emberfit.operators.generation import affine_label
-from emberfit.operators.line_training import descend
-from emberfit.operators.ordering import number_rows
+from emberfit.operators.history import cost_points
+from emberfit.operators.line_training import descend, descend_by_worker
+from emberfit.operators.ordering import distinct_in_spans, number_rows, with_position
 from emberfit.operators.summaries import keep_highest
 from emberfit.operators.validation import is_usable
 from emberfit.settings import BATCH_SIZE, FEED_LINE, LINE_RATE, ONLINE_STEPS, START_LINE
+from emberfit.sources.run_folders import open_run
 from emberfit.sources.saves import Saves
 from emberfit.sources.text_logs import step_message, write_log
+from emberfit.streaming.gathering import gather_batches
 from emberfit.streaming.runner import LiveTable, StreamOptions, each_row_once, read_stream, run_stream
 from emberfit.workspace import cached, concurrently, fresh_folder, materialize
 
 RUN_MODEL_SCHEMA = "run_id bigint, global_step bigint, weight double, bias double"
+COST_SCHEMA = "run_id bigint, global_step bigint, tag string, value double"
 
 _BATCH = ["run_id", "batch_no"]
+_LABELLED_SCHEMA = "run_id bigint, batch_no bigint, xs array<float>, ys array<double>, completed_at timestamp"
 _RESULTS = ["loss", "weight", "bias"]
 _STEP_FIELDS = ", ".join(f"{name} double" for name in (*MOMENTS, *_RESULTS))
 
@@ -39,28 +45,6 @@ def random_feed(spark: SparkSession, batches_per_trigger: int, line: Line = FEED
     return affine_label(features, line)
 
 
-def complete_batches(feed: DataFrame, values: list[str], options: StreamOptions) -> DataFrame:
-    """Emit each batch once, when its last slot arrives: ``run_id, batch_no`` and ``slots`` in slot order.
-
-    Slots are gathered in a set, which absorbs repeats before the shuffle and cannot outgrow a batch. With
-    a ``lateness`` in the options, the slots of a batch must share their ``drawn_at``.
-    """
-    keys = _BATCH
-    if options.lateness:
-        feed, keys = feed.withWatermark("drawn_at", options.lateness), [*_BATCH, "drawn_at"]
-    return (
-        feed.where(F.col("slot").between(0, BATCH_SIZE - 1))
-        .groupBy(*keys)
-        .agg(F.collect_set(F.struct("slot", *values)).alias("slots"))
-        .where(F.size("slots") == BATCH_SIZE)
-        # A late repeat emits its batch again. The struct key gives the removal of those a stage of its
-        # own, as Spark cannot open a second state store in the task of an aggregation.
-        .select(F.struct(*_BATCH).alias("batch"), F.sort_array("slots").alias("slots"))
-        .dropDuplicates(["batch"])
-        .select("batch.*", "slots")
-    )
-
-
 def stream_examples(
     spark: SparkSession,
     data_dir: str,
@@ -73,66 +57,88 @@ def stream_examples(
 
     A batch is complete when all its 100 slots have a finite ``x``; the others wait, also across restarts. One row
     per complete batch: ``xs`` in slot order, their labels ``ys``, and when its last slot arrived.
+    Rows that cannot be used go to ``quarantine``.
     """
-    output_dir = output_dir or fresh_folder(spark, "stream_examples")
-    feed = read_stream(spark, data_dir, "feed_examples", options).where(is_finite("x"))
-    labelled = complete_batches(feed, ["x", "arrived_at"], options).select(
-        *_BATCH,
-        F.col("slots.x").alias("xs"),
-        F.transform("slots.x", lambda x: on_line(x, weight, bias)).alias("ys"),
-        F.array_max("slots.arrived_at").alias("completed_at"),
-    )
-    stored = Saves(spark, f"{output_dir}/batches", "load")
-    run_stream(labelled, lambda batches, number: stored.commit(number, rows=batches), stored, output_dir, options)
-    return stored.read("rows", labelled.schema)
+    run = open_run(spark, output_dir, "stream_examples", [], {"weight": weight, "bias": bias})
+    stored = run.saves("batches", "load")
+
+    def label(batches: DataFrame, number: int) -> None:
+        ys = F.transform("slots.x", lambda x: on_line(x, weight, bias))
+        columns = {"xs": F.col("slots.x"), "ys": ys, "completed_at": F.array_max("slots.arrived_at")}
+        stored.commit(number, rows=batches.withColumns(columns).drop("slots"))
+
+    feed = read_stream(spark, data_dir, "feed_examples", options)
+    gather_batches(feed, is_finite("x"), ["x", "arrived_at"], label, run.path, options)
+    return stored.read("rows", _LABELLED_SCHEMA)
 
 
-def revise_runs(steps: DataFrame, arrived: DataFrame, rate: float, last_step: int) -> DataFrame:
+def revise_runs(steps: DataFrame, arrived: DataFrame, last_step: int, train: Callable) -> DataFrame:
     """The steps that are new or different once the ``arrived`` batches join their runs' known ``steps``.
 
     A run trains on its first ``last_step`` complete batches by number, so a late batch pushes in and moves
-    all later ones back. Steps keep their batch's moments, so redoing them needs no examples.
+    all later ones back. Steps keep their batch's moments, so redoing them needs no examples. ``train`` adds the
+    results to batches that have their ``global_step``.
     """
-    known = steps.select(*_BATCH, *MOMENTS, F.lit(False).alias("is_new"))
-    in_order = Window.partitionBy("run_id").orderBy("batch_no")
-    chosen = (
-        arrived.select(*_BATCH, *MOMENTS, F.lit(True).alias("is_new"))
-        .union(known)
-        .withColumn("global_step", F.row_number().over(in_order))
-        .where(F.col("global_step") <= last_step)
-        .withColumns({"global_step": F.col("global_step").cast("bigint"), "is_new": F.max("is_new").over(in_order)})
-    )
-    return descend(chosen, ["run_id"], "global_step", last_step + 1, rate).where("is_new").drop("is_new")
+    batches = distinct_in_spans(materialize(arrived.union(steps.select(*arrived.columns))), "batch_no", ["run_id"])
+    chosen = with_position(batches, ["run_id"], ["batch_no"]).where(F.col("position") < last_step)
+    trained = train(chosen.selectExpr(*arrived.columns, "position + 1 AS global_step"))
+    first_new = arrived.groupBy("run_id").agg(F.min("batch_no").alias("first_new"))
+    return trained.join(first_new, "run_id").where("batch_no >= first_new").drop("first_new")
+
+
+def _start_weight(seed: int | None) -> Column:
+    return F.lit(START_LINE[0]) if seed is None else 2 * uniform(seed, "run_id") - 1
 
 
 def train_runs_online(
-    feed: DataFrame, output_dir: str, rate: float, last_step: int, options: StreamOptions
+    feed: DataFrame,
+    output_dir: str | None,
+    rate: float,
+    last_step: int,
+    options: StreamOptions,
+    seed: int | None = None,
+    stale: bool = False,
 ) -> DataFrame:
-    """``fit_linear_stream`` on any stream of ``run_id, batch_no, slot, x, y, drawn_at``."""
+    """``fit_linear_stream`` on any stream of ``run_id, batch_no, slot, x, y, drawn_at``.
+
+    If ``stale``, it is ``fit_online_workers``, and the stream also needs ``worker``.
+    """
     spark = feed.sparkSession
+    settings = {"rate": rate, "last_step": last_step, "seed": seed, "stale": stale}
+    run = open_run(spark, output_dir, "train_runs_online", [], settings)
     step_key = ["run_id", "global_step"]
-    steps = LiveTable(
-        spark, f"{output_dir}/steps", f"run_id bigint, global_step bigint, batch_no bigint, {_STEP_FIELDS}", step_key
-    )
-    models = LiveTable(spark, f"{output_dir}/models", RUN_MODEL_SCHEMA, ["run_id"])
-    log = Saves(spark, f"{output_dir}/log", "load")
-    log_line = F.concat(F.expr("concat('run: ', run_id, ', ')"), step_message())
+    step_schema = f"run_id bigint, global_step bigint, batch_no bigint, worker int, {_STEP_FIELDS}"
+    steps = LiveTable(spark, f"{run.path}/steps", step_schema, step_key)
+    summary = LiveTable(spark, f"{run.path}/summary", COST_SCHEMA, step_key)
+    models = LiveTable(spark, f"{run.path}/models", RUN_MODEL_SCHEMA, ["run_id"])
+    log, log_line = run.saves("log", "load"), F.concat(F.expr("concat('run: ', run_id, ', ')"), step_message())
+
+    def train(batches: DataFrame) -> DataFrame:
+        start = _start_weight(seed), START_LINE[1]
+        if stale:
+            return descend_by_worker(batches, "run_id", "global_step", rate, start)
+        return descend(batches, ["run_id"], "global_step", last_step + 1, rate, start)
 
     def learn(batches: DataFrame, number: int) -> None:
-        arrived = materialize(batches.select(*_BATCH, F.inline("slots")).groupBy(*_BATCH).agg(*moments()))
-        known = steps.read_matching(arrived.select("run_id"))
-        with cached(revise_runs(known, arrived, rate, last_step), eagerly=True) as revised:
-            lines = keep_highest(revised.select(*step_key, "weight", "bias"), ["run_id"], ["global_step"])
-            concurrently(
-                spark,
-                partial(models.upsert, lines, number),
-                partial(log.commit, number, text=partial(write_log, revised, log_line, step_key)),
-            )
-            # Last, since a repeated micro-batch works everything out again from the steps before it.
-            steps.upsert(revised, number)
-
-    run_stream(complete_batches(feed.where(is_usable()), ["x", "y"], options), learn, steps, output_dir, options)
-    return steps.read().select(*step_key, "batch_no", *_RESULTS)
+        if number in steps:
+            return
+        drawer = F.expr("slots[0].worker" if stale else "0").alias("drawer")
+        reduced = batches.select(*_BATCH, drawer, F.inline("slots")).groupBy(*_BATCH, "drawer").agg(*moments())
+        arrived = materialize(reduced.selectExpr(*_BATCH, "drawer AS worker", *MOMENTS))
+        revised = materialize(revise_runs(steps.read_matching(arrived.select("run_id")), arrived, last_step, train))
+        lines = keep_highest(revised.select(*step_key, "weight", "bias"), ["run_id"], ["global_step"])
+        concurrently(
+            spark,
+            partial(models.upsert, lines, number),
+            partial(summary.upsert, cost_points(revised, every=1).select(*step_key, "tag", "value"), number),
+            partial(log.commit, number, text=partial(write_log, revised, log_line, step_key)),
+        )
+        # Last, since a repeated micro-batch works everything out again from the steps before it.
+        steps.upsert(revised, number)
+
+    gather_batches(feed, is_usable(), ["x", "y", "worker"] if stale else ["x", "y"], learn, run.path, options)
+    of_workers = ["worker", _start_weight(seed).alias("start_weight")] if stale else []
+    return steps.read().select(*step_key, "batch_no", *of_workers, *_RESULTS)
 
 
 def fit_linear_stream(
@@ -141,16 +147,37 @@ def fit_linear_stream(
     output_dir: str | None = None,
     rate: float = LINE_RATE,
     last_step: int = ONLINE_STEPS,
+    seed: int | None = None,
     options: StreamOptions = StreamOptions(),
 ) -> DataFrame:
     """Let every run learn its own line from its complete batches, in their order, up to a step limit.
 
-    A batch is complete when all its 100 slots have a finite example. Keeps and returns ``steps``, with a row per
-    run and step. Also keeps each run's current line in ``models``, and a text ``log`` with a line for every step
-    made. A step that a late batch changes is logged again.
+    A batch is complete when all its 100 slots have a finite example. With a ``seed``, each run starts from a random
+    weight. Keeps and returns ``steps``, with a row per run and step. Also keeps each run's current line in
+    ``models``, its losses tagged 'cost' in ``summary``, unusable rows in ``quarantine``, and a text ``log`` with a
+    line for every step made. A step that a late batch changes is logged again.
+    """
+    feed = read_stream(spark, data_dir, "feed_examples", options)
+    return train_runs_online(feed, output_dir, rate, last_step, options, seed)
+
+
+def fit_online_workers(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    rate: float = LINE_RATE,
+    last_step: int = ONLINE_STEPS,
+    seed: int = 0,
+    options: StreamOptions = StreamOptions(),
+) -> DataFrame:
+    """Let each run's workers train its line asynchronously, from a random ``start_weight`` in [-1, 1).
+
+    A batch belongs to the ``worker`` that drew its first slot. That worker takes the loss and gradient at the line
+    as its own previous step left it, and applies them to the line as it is by now. Batches, steps and what is stored
+    are as in ``fit_linear_stream``.
     """
     feed = read_stream(spark, data_dir, "feed_examples", options)
-    return train_runs_online(feed, output_dir or fresh_folder(spark, "fit_linear_stream"), rate, last_step, options)
+    return train_runs_online(feed, output_dir, rate, last_step, options, seed, stale=True)
 
 
 def revise_minutes(steps: DataFrame, arrived: DataFrame, rate: float, start: Line = START_LINE) -> DataFrame | None:

@@ -9,14 +9,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from emberfit.operators.joins import join_lookup
 from emberfit.operators.summaries import keep_highest
 from emberfit.sources import files
-from emberfit.sources.saves import KeyedTable
-from emberfit.sources.tables import SCHEMAS, table_path
-from emberfit.workspace import compute, shuffle_width
+from emberfit.sources.saves import KeyedTable, Saves
+from emberfit.sources.tables import SCHEMAS, literal_table, table_path
+from emberfit.workspace import compute, materialize, shuffle_width
 
 # State lives on disk rather than on the heap, a micro-batch uploads only what it changed, and a write does
 # not read first just to keep a row count. A session's own values for these settings take precedence.
@@ -31,6 +31,9 @@ _STATE_SETTINGS = {
 # By default Spark skips a file that is a week older than the newest one it has seen.
 _MAX_FILE_AGE = "36500d"
 
+_REPORT_EVERY_S = 5
+_MOST_LISTED_KEYS = 1000
+
 
 @dataclass(frozen=True)
 class StreamOptions:
@@ -40,7 +43,8 @@ class StreamOptions:
     it runs until it is stopped. A micro-batch takes ``files_per_batch`` files or else ``bytes_per_batch``.
 
     Without ``lateness`` a row counts however late it comes, which means remembering the key of every row.
-    With it, say '2 days', older keys are forgotten and rows that are later than that are dropped.
+    With it, say '2 days', older keys are forgotten and rows that are later than that are left out. Jobs that
+    gather batches put those in their ``quarantine``; the others count them per micro-batch in ``late_rows``.
     """
 
     interval: str | None = None
@@ -97,6 +101,12 @@ def _default_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator
             spark.conf.unset(key)
 
 
+def _record_late_rows(query: StreamingQuery, counts: Saves) -> None:
+    for progress in query.recentProgress:
+        if n_rows := sum(operator.numRowsDroppedByWatermark for operator in progress.stateOperators):
+            counts.commit(progress.batchId, count=literal_table(counts.spark, [(n_rows,)], "n_rows bigint"))
+
+
 def run_stream(
     stream: DataFrame,
     store: Callable[[DataFrame, int], None],
@@ -129,10 +139,13 @@ def run_stream(
     spark = stream.sparkSession
     with _default_settings(spark, _STATE_SETTINGS | {"spark.sql.shuffle.partitions": str(shuffle_width(spark))}):
         query = writer.start()
+    late_rows = Saves(spark, f"{folder}/late_rows", "load")
     try:
-        query.awaitTermination()
+        while not query.awaitTermination(_REPORT_EVERY_S):
+            _record_late_rows(query, late_rows)
     finally:
         query.stop()
+        _record_late_rows(query, late_rows)
 
 
 class LiveTable:
@@ -140,7 +153,7 @@ class LiveTable:
 
     def __init__(self, spark: SparkSession, folder: str, schema: str, keys: Sequence[str]):
         latest = partial(keep_highest, keys=keys, order=["load"])
-        self._table = KeyedTable(spark, folder, f"{schema}, load bigint", latest)
+        self._table = KeyedTable(spark, folder, f"{schema}, load bigint", latest, sort_by=keys)
 
     def __contains__(self, number: int) -> bool:
         return number in self._table
@@ -154,5 +167,20 @@ class LiveTable:
         return self._table.read().drop("load")
 
     def read_matching(self, wanted: DataFrame) -> DataFrame:
-        """``read`` for the keys that agree with some row of ``wanted``, whose columns are all key columns."""
-        return self._table.read(partial(join_lookup, lookup=wanted.distinct(), keys=wanted.columns)).drop("load")
+        """``read`` for the keys that agree with some row of ``wanted``, whose columns are the first key columns.
+
+        Their ranges, and the first column's values if they are few, reach the scan, which skips the other pages.
+        """
+
+        def pick_keys(rows: DataFrame) -> DataFrame:
+            keys = materialize(wanted.distinct())
+            bounds = keys.agg(*[F.array(F.min(name), F.max(name)) for name in keys.columns]).first()
+            for name, (low, high) in zip(keys.columns, bounds):
+                rows = rows.where(F.col(name).between(low, high))
+            leading = keys.columns[0]
+            values = [row[0] for row in keys.select(leading).distinct().take(_MOST_LISTED_KEYS + 1)]
+            if len(values) <= _MOST_LISTED_KEYS:
+                rows = rows.where(F.col(leading).isin(values))
+            return join_lookup(rows, keys, keys.columns)
+
+        return self._table.read(pick_keys).drop("load")

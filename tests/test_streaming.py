@@ -1,6 +1,7 @@
 """Each stream ends with the result of the whole table, whether it ran at once or in pieces through a crash."""
 
 import itertools
+import re
 from collections import defaultdict
 from pathlib import Path
 
@@ -10,11 +11,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from emberfit.operators.generation import affine_label, uniform_features
+from emberfit.sources.run_folders import DifferentRun
 from emberfit.sources.saves import Saves
 from emberfit.streaming import feeds, progress, results_sql, scans
 from emberfit.streaming.runner import LiveTable, StreamOptions
 from tests import by_hand, made_up
-from tests.comparing import assert_matches_sql, assert_same_rows, rows_of, sql_rows, text_lines
+from tests.comparing import assert_matches_sql, assert_same_rows, physical_plan, rows_of, sql_rows, text_lines
 from tests.crashes import crash_after_commit, crash_before_commit
 
 
@@ -70,16 +72,19 @@ def test_scans_are_scored_or_quarantined_once(spark, follow, output_dir):
     assert_matches_sql(ids, data_dir, "SELECT DISTINCT image_id FROM digit_images")
 
 
-def online_steps(data_dir: str, last_step: int = 100) -> list[tuple]:
-    batches = sql_rows(
+def complete_batches(data_dir: str) -> list[tuple]:
+    return sql_rows(
         data_dir,
-        """SELECT run_id, batch_no, list([x, y])
+        """SELECT run_id, batch_no, list([x, y]), arg_min(worker, slot)
            FROM (SELECT DISTINCT * FROM feed_examples WHERE slot BETWEEN 0 AND 99 AND isfinite(x) AND isfinite(y))
            GROUP BY ALL HAVING count(*) = 100 ORDER BY ALL""",
     )
+
+
+def online_steps(data_dir: str, last_step: int = 100) -> list[tuple]:
     expected = []
-    for run, own in itertools.groupby(batches, key=lambda batch: batch[0]):
-        _, numbers, points = zip(*list(own)[:last_step])
+    for run, own in itertools.groupby(complete_batches(data_dir), key=lambda batch: batch[0]):
+        _, numbers, points, _ = zip(*list(own)[:last_step])
         steps = by_hand.descend(map(np.array, points))
         expected += [(run, place + 1, numbers[place], *step) for place, step in enumerate(steps)]
     return expected
@@ -95,6 +100,57 @@ def test_every_run_learns_its_own_line(spark, follow, output_dir):
     assert len({line.split(", weight")[0] for line in text_lines(f"{output_dir}/log")}) == len(expected)
 
 
+def test_workers_step_from_the_line_that_they_last_left(spark, follow, output_dir):
+    result, data_dir = follow(feeds.fit_online_workers, "feed_examples", "gathered")
+    starts = dict(rows_of(result.select("run_id", "start_weight")))
+    assert len(set(starts.values())) == len(starts) and all(-1 <= weight < 1 for weight in starts.values())
+    expected = []
+    for run, own in itertools.groupby(complete_batches(data_dir), key=lambda batch: batch[0]):
+        start = line = np.array([starts[run], 0])
+        seen = {}
+        for step, (_, number, points, worker) in enumerate(itertools.islice(own, 100), 1):
+            loss, gradient = by_hand.line_loss(seen.get(worker, start), np.array(points))
+            line = seen[worker] = line - 0.1 * gradient
+            expected.append((run, step, number, worker, starts[run], loss, *line.tolist()))
+    assert_same_rows(result, expected)
+    summary = LiveTable(spark, f"{output_dir}/summary", feeds.COST_SCHEMA, ["run_id", "global_step"])
+    assert_same_rows(summary.read(), [(*row[:2], "cost", row[5]) for row in expected])
+    with pytest.raises(DifferentRun, match="seed"):
+        feeds.fit_online_workers(spark, data_dir, output_dir, seed=1)
+
+
+def test_a_finished_batch_leaves_only_its_key_and_no_row_goes_unrecorded(spark, awkward_dir, output_dir):
+    feeds.stream_examples(spark, awkward_dir, output_dir)
+    state = Saves(spark, f"{output_dir}/gathered", "load").read_latest("rows")
+    waiting = state.where("slots IS NOT NULL").selectExpr("run_id", "batch_no", "size(slots)")
+    assert_same_rows(waiting, [(1, 2, 99), (1, 7, 99), (-9, 3, 99)])
+    verdicts = Saves(spark, f"{output_dir}/quarantine", "load").read_latest("rows").groupBy("verdict").count()
+    assert_same_rows(verdicts, [("no_such_slot", 2 * state.count()), ("not_finite", 1)])
+
+
+def test_a_long_run_is_numbered_in_spans(spark):
+    arrived = spark.range(3000).selectExpr("1L AS run_id", "3 * id AS batch_no")
+    revised = feeds.revise_runs(arrived.limit(0), arrived, 30_000, train=lambda batches: batches)
+    windows = re.findall(r"windowspecdefinition\((.*?)specified", physical_plan(revised))
+    windows = [spec for spec in windows if "batch_no" in spec]
+    assert windows and all(spec.startswith("span") for spec in windows)
+    assert_same_rows(revised, [(1, 3 * n, n + 1) for n in range(3000)])
+
+
+def test_the_wanted_runs_reach_the_scan_of_a_live_table(spark, output_dir):
+    table = LiveTable(spark, output_dir, "run_id bigint, global_step bigint", ["run_id", "global_step"])
+    table.upsert(spark.range(100).selectExpr("id % 10 AS run_id", "id AS global_step"), 0)
+    found = table.read_matching(spark.range(3, 8, 4).toDF("run_id"))
+    assert re.search(r"PushedFilters: .*In\(run_id, \[(3,7|7,3)\]\)", physical_plan(found))
+    assert_same_rows(found, [(n % 10, n) for n in range(100) if n % 10 in (3, 7)])
+
+
+def test_a_seed_draws_each_runs_start(spark, tmp_path):
+    data_dir = made_up.write_folder(tmp_path, feed_examples=feed_rows(0, 1))
+    with_one_worker = feeds.fit_online_workers(spark, data_dir, seed=5).drop("worker", "start_weight")
+    assert_same_rows(feeds.fit_linear_stream(spark, data_dir, seed=5), rows_of(with_one_worker))
+
+
 def test_a_random_feed_trains_like_the_same_draws_in_a_table(spark, output_dir):
     points = np.array(sorted(rows_of(affine_label(uniform_features(spark, 700, seed=0), (0.1, 0.3)))))[:, 1:]
     for _ in range(2):
@@ -169,6 +225,18 @@ def test_a_repeated_micro_batch_that_was_stored_already_still_reaches_the_state(
 def test_a_lateness_drops_only_what_is_later_than_that(spark, tmp_path, job):
     result = run_on_arrivals(spark, job, tmp_path, [[0, 9], [0, 1, 8, 9]], options=StreamOptions(lateness="3 hours"))
     assert result.count() == len([0, 8, 9])
+    if job is feeds.stream_examples:
+        quarantine = Saves(spark, f"{tmp_path}/output/quarantine", "load").read_latest("rows")
+        late = quarantine.where("verdict = 'late'").count()
+    else:
+        late = Saves(spark, f"{tmp_path}/output/late_rows", "load").read_latest("count").first().n_rows
+    assert late == len(feed_rows(0, 1))
+
+
+def test_slots_drawn_at_different_times_complete_their_batch_under_a_lateness(spark, tmp_path):
+    rows = [(1, 0, slot, 0, 0.5, 0.5, made_up.at(slot), made_up.at(slot)) for slot in range(100)]
+    data_dir = made_up.write_folder(tmp_path, feed_examples=rows)
+    assert feeds.stream_examples(spark, data_dir, options=StreamOptions(lateness="1 hour")).count() == 1
 
 
 def ingested_summary(data_dir: str) -> list[tuple]:
@@ -201,6 +269,14 @@ def test_raw_files_are_ingested_from_a_folder(spark, tmp_path, output_dir):
     assert_same_rows(result.drop("ready_at"), [("east wing/a", 4, 2, 2 * 784)])
 
 
+def test_hidden_and_empty_files_are_ingested_or_quarantined_once(spark, tmp_path, output_dir):
+    folder = made_up.write_hidden_files(tmp_path / "raw")
+    for _ in range(2):
+        assert_same_rows(scans.stream_idx_ingest(spark, folder, output_dir).drop("ready_at"), [("_b", 4, 1, 784)])
+    quarantine = Saves(spark, f"{output_dir}/ingested", "load").read("quarantine", "file_path string, status string")
+    assert_same_rows(quarantine, [(".c/d-images.idx", "bad_header"), (".e", "other_name")])
+
+
 def test_online_classifier_learns_from_each_scan_once(follow):
     result, data_dir = follow(scans.fit_mlp_stream, "digit_images", "checkpoints")
     images = by_hand.labelled_images(data_dir)
