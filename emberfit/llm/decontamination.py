@@ -35,7 +35,9 @@ _COUNTABLE_UNITS = """
     milligram gram kilogram ounce pound ton tonne milliliter liter millilitre litre cup pint quart gallon
     second minute hour day week month year cent dollar euro rupee degree
 """.split()
-_OTHER_UNITS = "mm cm m km inch inches foot feet ft mg g kg oz lb lbs ml l sec min h hr mph $ € £ ¥ yen % percent".split()
+_OTHER_UNITS = """
+    mm cm m km inch inches foot feet ft mg g kg oz lb lbs ml l sec min h hr mph $ € £ ¥ yen % percent
+""".split()
 UNITS = [*_COUNTABLE_UNITS, *[f"{unit}s" for unit in _COUNTABLE_UNITS], *_OTHER_UNITS]
 
 # Words that often open an English sentence, and are no names for having a capital there.
@@ -96,7 +98,8 @@ def _windows(texts: DataFrame, matching: Matching) -> DataFrame:
     kept = [column for column in texts.columns if column != "text"]
     templates = texts.select(*kept, F.inline(F.array(template(F.col("text")))))
     place = F.col("place")
-    places = F.when(F.size("shape") >= matching.shortest_item, F.sequence(F.lit(0), F.size("shape") - matching.shortest_item))
+    last = F.size("shape") - matching.shortest_item
+    places = F.when(last >= 0, F.sequence(F.lit(0), last))
     return templates.withColumn("place", F.explode(places)).select(
         *kept,
         "place",
@@ -150,7 +153,8 @@ def _bindings() -> Column:
         def value(side: str) -> Column:
             return F.when(slot["shape"] == UNIT, F.regexp_replace(slot[side], "s$", "")).otherwise(slot[side])
 
-        return F.struct(slot["shape"].alias("kind"), value("item").alias("original"), value("values").alias("replacement"))
+        original, replacement = value("item").alias("original"), value("values").alias("replacement")
+        return F.struct(slot["shape"].alias("kind"), original, replacement)
 
     aligned = F.arrays_zip("shape", F.split("item_values", " ").alias("item"), "values")
     return F.transform(F.filter(aligned, lambda slot: _is_slot(slot["shape"])), binding)

@@ -57,7 +57,8 @@ class GrayIndex:
     def close_pairs(self, max_distance: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """In portions of bounded size: places in ``fingerprints`` of the pairs of one group within the distance."""
         count = len(self.fingerprints)
-        return self._search(len(self._levels) - 1, np.arange(count), self._groups, np.full(count, max_distance, np.int8))
+        allowances = np.full(count, max_distance, np.int8)
+        return self._search(len(self._levels) - 1, np.arange(count), self._groups, allowances)
 
     def _search(self, height: int, queries: np.ndarray, nodes: np.ndarray, allowances: np.ndarray):
         level = self._levels[height]

@@ -72,9 +72,10 @@ class Pass:
         for step, (read, before, update, reset, carried, candidate) in reversed(list(enumerate(self._steps))):
             d_state = d_state + np.stack([d_states[step, :hidden], d_states[~step, hidden:]])
             d_candidate = d_state * update * (1 - candidate**2)
-            d_gates = [d_state * (candidate - before) * update * (1 - update), d_candidate * carried * reset * (1 - reset)]
-            d_from_input = np.concatenate([*d_gates, d_candidate], axis=1)
-            d_from_state = np.concatenate([*d_gates, d_candidate * reset], axis=1)
+            d_update = d_state * (candidate - before) * update * (1 - update)
+            d_reset = d_candidate * carried * reset * (1 - reset)
+            d_from_input = np.concatenate([d_update, d_reset, d_candidate], axis=1)
+            d_from_state = np.concatenate([d_update, d_reset, d_candidate * reset], axis=1)
             found["input"] += d_from_input @ read.mT
             found["state"] += d_from_state @ before.mT
             found["bias"] += d_from_input.sum(axis=2, keepdims=True)

@@ -115,7 +115,8 @@ def _unigram_model(vocabulary: DataFrame, n_texts: int, training: Training) -> M
 
     mass = np.ones(n_symbols)
     mass[END] += n_texts
-    for symbol, total in vocabulary.mapInArrow(weigh, "symbol bigint, mass bigint").groupBy("symbol").sum("mass").collect():
+    weighed = vocabulary.mapInArrow(weigh, "symbol bigint, mass bigint")
+    for symbol, total in weighed.groupBy("symbol").sum("mass").collect():
         mass[symbol] += total
     return MaxEntModel(frequent, mass, np.zeros((2, training.hashed_rows, training.width), np.float32))
 

@@ -74,7 +74,8 @@ class MaxEntModel:
             for back in range(1, reach + 1):
                 history[back] = padded[reach - back :][tokens].astype(np.uint64) * within_text
                 within_text = history[back] != END
-            keys = np.stack([sum((history[back] + 1) << np.uint64(16 * back) for back in feature) for feature in FEATURES])
+            fields = {back: (earlier + 1) << np.uint64(16 * back) for back, earlier in history.items()}
+            keys = np.stack([sum(fields[back] for back in feature) for feature in FEATURES])
 
             classes, places = np.divmod(place_of[symbols[tokens]], self.width)
             for factor, (hashed, targets) in enumerate([(keys, classes), (keys + classes.astype(np.uint64), places)]):

@@ -16,6 +16,8 @@ from emberfit.llm import arrays
 
 _UNSEEN, _LETTER, _NUMBER, _OTHER, _SPACE = range(5)
 
+_STANDARD_CUTTING = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
+
 # The endings that form a pre-token with the apostrophe before them.
 _CONTRACTIONS = (b"s", b"t", b"re", b"ve", b"m", b"ll", b"d")
 
@@ -34,7 +36,7 @@ class ByteLevelBpe:
         cutting, added = settings["pre_tokenizer"] or {}, settings["added_tokens"]
         if (
             settings["normalizer"]
-            or (cutting.get("type"), cutting.get("add_prefix_space"), cutting.get("use_regex")) != ("ByteLevel", False, True)
+            or not _STANDARD_CUTTING.items() <= cutting.items()
             or any(token["single_word"] or token["lstrip"] or token["rstrip"] for token in added)
         ):
             raise ValueError("supported is byte-level BPE with the standard pattern and without normalising")

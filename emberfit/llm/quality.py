@@ -86,7 +86,7 @@ def _features(counts: Column) -> Column:
         "chars_per_word": ("word_chars", "n_words"),
         "words_per_line": ("n_words", "n_lines"),
     }
-    shares = [(counts[part] / F.greatest(counts[whole], F.lit(1))).alias(name) for name, (part, whole) in ratios.items()]
+    shares = [(counts[part] / F.greatest(counts[of], F.lit(1))).alias(name) for name, (part, of) in ratios.items()]
     return F.struct(*shares, counts["n_words"].alias("n_words"))
 
 

@@ -39,7 +39,8 @@ def canonical_url(url: Column) -> Column:
     """
     scheme, host, path, query = (F.regexp_extract(F.trim(url), _URL_PARTS, group) for group in (1, 2, 3, 4))
     origin = F.regexp_replace(F.lower(F.concat(scheme, host)), "^(http://.*):80$|^(https://.*):443$", "$1$2")
-    parameters = F.filter(F.split(_normal_escapes(query), "&"), lambda part: (part != "") & ~part.rlike(_TRACKING_PARAMETER))
+    parameters = F.array_remove(F.split(_normal_escapes(query), "&"), "")
+    parameters = F.filter(parameters, lambda parameter: ~parameter.rlike(_TRACKING_PARAMETER))
     query = F.regexp_replace(F.concat_ws("&", F.sort_array(parameters)), "^(?!$)", "?")
     return F.when(url.rlike(_URL_PARTS), F.concat(origin, F.regexp_replace(_normal_escapes(path), "^$", "/"), query))
 

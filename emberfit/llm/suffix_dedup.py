@@ -95,7 +95,7 @@ def _stretches(batches: Iterable[pa.RecordBatch], length: int, with_bytes: bool)
     """The stretches of pieces of ``text`` that lie at ``start`` in their documents, keyed by anchor."""
     for batch in arrays.slices(batches, limit=_TEXT_SLICE_BYTES):
         data, offsets = arrays.flat_bytes(batch["text"])
-        found = (pa.table(list(bounds), ["first", "size", "anchor"]) for bounds in _stretch_bounds(data, offsets, length))
+        found = (pa.table(list(each), ["first", "size", "anchor"]) for each in _stretch_bounds(data, offsets, length))
         for bounds in arrays.gathered(found, _TEXT_SLICE_BYTES):
             first, size, anchor = (column.to_numpy() for column in bounds.columns)
             row = np.searchsorted(offsets, first, "right") - 1
@@ -251,9 +251,10 @@ def repeated_spans(docs: DataFrame, length: int = 50, layout: Layout = Layout())
     candidates = _marked_spans(whole, cut, _fold_anchors, _shared_stretches, n_bytes * _ANCHOR_GROWTH, layout)
 
     def pieces_of(data: Column) -> Column:
-        return F.transform(
-            "found.spans", lambda s: F.struct(s["start"].alias("start"), _slice(data, s["start"], s["end"]).alias("text"))
-        )
+        def piece(span: Column) -> Column:
+            return F.struct(span["start"].alias("start"), _slice(data, span["start"], span["end"]).alias("text"))
+
+        return F.transform("found.spans", piece)
 
     pieces = corpus.attach(keyed.drop("digest"), candidates, "found", "inner").select(
         "doc_id", "found.digest", F.inline(corpus.let(F.col("text").cast("binary"), pieces_of))
@@ -281,7 +282,10 @@ def _whole_characters(data: Column, spans: Column) -> Column:
 
         return F.coalesce(*[F.when(~continues(place + n * step), place + n * step) for n in range(3)], place + 3 * step)
 
-    return F.transform(spans, lambda s: F.struct(border(s["start"], 1).alias("start"), border(s["end"], -1).alias("end")))
+    def narrowed(span: Column) -> Column:
+        return F.struct(border(span["start"], 1).alias("start"), border(span["end"], -1).alias("end"))
+
+    return F.transform(spans, narrowed)
 
 
 def deduplicate_bytes(docs: DataFrame, length: int = 50, layout: Layout = Layout()) -> DataFrame:

@@ -45,7 +45,8 @@ def count_terms(docs: DataFrame, open_splitter: Callable[[], Splitter]) -> DataF
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         split = open_splitter()
-        tallies = (pa.Table.from_struct_array(split(batch["text"])[0].value_counts()) for batch in arrays.slices(batches))
+        terms = (split(batch["text"])[0] for batch in arrays.slices(batches))
+        tallies = (pa.Table.from_struct_array(some.value_counts()) for some in terms)
         for tally in arrays.gathered(tallies, _COUNTED_AT_ONCE_BYTES):
             summed = tally.group_by("values", use_threads=False).aggregate([("counts", "sum")])
             yield from pa.table({"term": summed["values"], "count": summed["counts_sum"]}).to_batches()
@@ -84,7 +85,8 @@ def sum_over_documents(
         split, frequent = open_splitter(), shared.value
         for batch in arrays.slices(batches):
             part = split_texts(batch["text"], split)
-            pairs, frequency = np.unique(arrays.owners(part.offsets) << 32 | part.terms.indices.to_numpy(), return_counts=True)
+            occurrences = arrays.owners(part.offsets) << 32 | part.terms.indices.to_numpy()
+            pairs, frequency = np.unique(occurrences, return_counts=True)
             row, term = pairs >> 32, pairs & 0xFFFFFFFF
             entry = pc.index_in(part.terms.dictionary, frequent["term"])
             values = [frequent[fact].take(entry).fill_null(0).to_numpy() for fact in facts]

@@ -13,14 +13,10 @@ In DataFrames a document's ``ids`` are one binary value of little-endian unsigne
 """
 
 import itertools
-import re
-import uuid
 from collections.abc import Iterable, Iterator
-from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,7 +24,7 @@ from emberfit.llm import arrays, corpus, stream_vbyte
 from emberfit.llm.pre_tokens import ByteLevelBpe
 from emberfit.llm.vocabularies import share_file
 from emberfit.settings import require_positive
-from emberfit.sources import files
+from emberfit.sources import files, raw_files
 from emberfit.workspace import compute
 
 _MAGIC = b"EMBRTOK1"
@@ -95,7 +91,8 @@ def _ranges_of(batch: pa.RecordBatch, bounds: np.ndarray) -> np.ndarray:
     doc_id, row = batch["doc_id"].fill_null(0).to_numpy(), arrays.mix(batch["row"].to_numpy()).view(np.int64)
     first, last = np.searchsorted(bounds, doc_id), np.searchsorted(bounds, doc_id, "right")
     n_ranges = len(bounds) + 1
-    return np.where(batch["doc_id"].is_valid().to_numpy(False), first + row % (last - first + 1), n_ranges + row % n_ranges)
+    has_id = batch["doc_id"].is_valid().to_numpy(False)
+    return np.where(has_id, first + row % (last - first + 1), n_ranges + row % n_ranges)
 
 
 def _census(staged: DataFrame, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -127,18 +124,8 @@ def _file_parts(rows: pa.Table, start: int, ids_by_rank: np.ndarray) -> list[np.
     doc_id = rows["doc_id"]
     fields = [doc_id.fill_null(0).to_numpy(), doc_id.is_valid().to_numpy(), rows["n_tokens"].to_numpy()]
     entries = np.rec.fromarrays([*fields, np.diff(data_offsets)], _ENTRY)
-    return [np.array([(_MAGIC, start, len(rows), len(ids_by_rank))], _HEADER), entries, ids_by_rank, control, data]
-
-
-def _publish(folder: str, name: str, parts: list[np.ndarray]) -> None:
-    """Write a file under a hidden name and then rename it. A retried task only replaces it by the same bytes."""
-    system, root = fs.FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", folder), safe=":/@"))
-    system.create_dir(root)
-    unfinished = f"{root}/_{uuid.uuid4().hex}"
-    with system.open_output_stream(unfinished) as file:
-        for part in parts:
-            file.write(part.view(np.uint8))
-    system.move(unfinished, f"{root}/{name}")
+    header = np.array([(_MAGIC, start, len(rows), len(ids_by_rank))], _HEADER)
+    return [part.view(np.uint8) for part in (header, entries, ids_by_rank, control, data)]
 
 
 def _by_file(batches: Iterable[pa.RecordBatch], range_starts: np.ndarray, most_tokens: int) -> Iterator[tuple]:
@@ -195,7 +182,7 @@ def write_token_files(tokens: DataFrame, folder: str, file_tokens: int = 1 << 23
         ids_by_rank, range_starts = census.value
         for name, pieces in itertools.groupby(_by_file(batches, range_starts, 2 * file_tokens), lambda piece: piece[0]):
             _, starts, rows = zip(*pieces)
-            _publish(folder, name, _file_parts(pa.Table.from_batches(rows), starts[0], ids_by_rank))
+            raw_files.publish(folder, name, _file_parts(pa.Table.from_batches(rows), starts[0], ids_by_rank))
             yield pa.record_batch({"name": [name]})
 
     schema = "range int, doc_id bigint, row bigint, n_tokens bigint, control binary, data binary"
@@ -217,7 +204,8 @@ def _documents_in(content: np.ndarray) -> Iterator[pa.RecordBatch]:
         raise ValueError("a token file is not as long as its header says")
     doc_id = pa.array(entries["doc_id"].copy(), mask=~entries["has_id"])
     for low, high in arrays.portions(offsets, _IDS_AT_ONCE):
-        found = stream_vbyte.decode(streams[controls[low] : controls[high]], streams[data[low] : data[high]], counts[low:high])
+        control = streams[controls[low] : controls[high]]
+        found = stream_vbyte.decode(control, streams[data[low] : data[high]], counts[low:high])
         ids = _packed(ids_by_rank.take(found), offsets[low : high + 1] - offsets[low])
         columns = [doc_id[low:high], start + offsets[low:high], counts[low:high], ids]
         yield pa.record_batch(columns, ["doc_id", "start", "n_tokens", "ids"])

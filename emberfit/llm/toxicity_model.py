@@ -125,7 +125,9 @@ class ToxicityModel:
         logits, _ = self._worst_windows(words, self._vectors(self._entries(features)))
         return gru.sigmoid(logits.astype(np.float64))
 
-    def _learn_embeddings(self, texts: _Bags, entries: list[_Bags], labels: np.ndarray, shares: np.ndarray) -> gru.Weights:
+    def _learn_embeddings(
+        self, texts: _Bags, entries: list[_Bags], labels: np.ndarray, shares: np.ndarray
+    ) -> gru.Weights:
         """Step the embeddings down the texts' weighted cross-entropy, and return its gradient for the network."""
         distinct, renumbered = np.unique(texts.values, return_inverse=True)
         entries = [bags.take(distinct) for bags in entries]
@@ -174,7 +176,7 @@ def _untrained(design: Design, evidence: list[tuple[np.ndarray, np.ndarray]], la
     """A model that gives every text the base rate. Its embeddings start out as their evidence."""
     random = np.random.default_rng(design.seed)
     embeddings = [
-        np.outer(strength / strength.max(initial=0.25), random.choice([-1, 1], design.embedding_size)).astype(np.float32)
+        np.outer(strength / strength.max(initial=0.25), random.choice([-1, 1], design.embedding_size)).astype("f4")
         for _, strength in evidence
     ]
     weights = gru.initial_weights(len(evidence) * design.embedding_size, design.hidden_size, random)
@@ -201,7 +203,8 @@ def train(texts: pa.Array, labels: np.ndarray, design: Design = Design()) -> Tox
     moments = {name: np.zeros((2, *values.shape), np.float32) for name, values in model.weights.items()}
     for step in range(1, design.steps + 1):
         batch = np.concatenate([random.choice(members, half) for members in by_label])
-        rate = design.rate * min(1, 2 * (1 - (step - 1) / design.steps)) * (1 - ADAM_BETA2**step) ** 0.5 / (1 - ADAM_BETA1**step)
+        decay = min(1, 2 * (1 - (step - 1) / design.steps))
+        rate = design.rate * decay * (1 - ADAM_BETA2**step) ** 0.5 / (1 - ADAM_BETA1**step)
         for name, gradient in model._learn_embeddings(words.take(batch), entries, labels[batch], shares).items():
             mean, square = moments[name]
             mean += (1 - ADAM_BETA1) * (gradient - mean)

@@ -68,7 +68,8 @@ def _record(stream: BinaryIO) -> dict:
     if not (status := _STATUS_LINE.match(block)):
         return record | {"payload": block}
     head, *body = _BLANK_LINE.split(block, 1)
-    return record | {"status": int(status[1]), "headers": _named_fields(head.split(b"\n")[1:]), "payload": b"".join(body)}
+    headers = _named_fields(head.split(b"\n")[1:])
+    return record | {"status": int(status[1]), "headers": headers, "payload": b"".join(body)}
 
 
 def _records(content: bytes) -> Iterator[dict]:

@@ -1,6 +1,7 @@
 """Copies and consistent re-parameterisations of benchmark items are found, and nothing else is."""
 
 import re
+from functools import partial
 
 import pytest
 
@@ -35,7 +36,7 @@ CASES = {
     "list of numbers": (LIST_ITEM, 3, False),
     "other numbers": ("Continue: 2, 2, 4, 6, 10, 16, 26, 42, 68, 110", None, False),
 }
-CASE_ROWS = [(n, f"{made_up.prose(9, n)} {text} {made_up.prose(n % 3, n)}") for n, (text, *_) in enumerate(CASES.values())]
+CASE_ROWS = [(n, f"{made_up.prose(9, n)} {case[0]} {made_up.prose(n % 3, n)}") for n, case in enumerate(CASES.values())]
 
 
 @pytest.fixture
@@ -46,7 +47,7 @@ def benchmark(spark):
 
 @pytest.mark.parametrize("broadcast_bytes", [joins.BROADCAST_BYTES, 0], ids=["broadcast", "shuffled"])
 def test_hand_worked_cases(spark, benchmark, broadcast_bytes, monkeypatch):
-    monkeypatch.setattr(decontamination, "join_lookup", lambda *join: joins.join_lookup(*join, "inner", broadcast_bytes))
+    monkeypatch.setattr(decontamination, "join_lookup", partial(joins.join_lookup, broadcast_bytes=broadcast_bytes))
     report = contamination_report(made_up.documents(spark, CASE_ROWS), benchmark)
     found = rows_of(report.orderBy("doc_id").select("contaminated", "n_items", "item_id", "reparameterised"))
     assert dict(zip(CASES, found)) == {

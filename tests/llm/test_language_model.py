@@ -1,9 +1,9 @@
 """The base score equals a plain count. The model is a distribution, has the right gradient, and learns context."""
 
-import dataclasses
 import math
 import zlib
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -25,9 +25,10 @@ def tokens_of(text: str | None) -> list[bytes | None]:
 def unigram_scores(rows: list[tuple], training: list[tuple]) -> list[tuple]:
     counts = Counter(token for _, text in training for token in tokens_of(text))
     total = counts.total()
+    smoothed = total + len(counts) + 1
     found = [(doc_id, [counts[token] for token in tokens_of(text)]) for doc_id, text in rows]
     return [
-        (doc_id, len(own), sum(map(bool, own)), total, sum(math.log10((n + 1) / (total + len(counts) + 1)) for n in own))
+        (doc_id, len(own), sum(map(bool, own)), total, sum(math.log10((n + 1) / smoothed) for n in own))
         for doc_id, own in found
     ]
 
@@ -35,7 +36,8 @@ def unigram_scores(rows: list[tuple], training: list[tuple]) -> list[tuple]:
 @pytest.fixture
 def random_model() -> MaxEntModel:
     random = np.random.default_rng(0)
-    return MaxEntModel(pa.array([b"a"]), random.integers(1, 30, 16) * 1.0, random.normal(size=(2, 32, 4)).astype(np.float32))
+    weights = random.normal(size=(2, 32, 4)).astype(np.float32)
+    return MaxEntModel(pa.array([b"a"]), random.integers(1, 30, 16) * 1.0, weights)
 
 
 def test_probabilities_after_any_history_add_up_to_one(random_model):
@@ -55,7 +57,7 @@ def test_gradient_matches_finite_differences(random_model):
     gradient, visits = np.zeros_like(random_model.weights), np.zeros((2, 32), np.float32)
     random_model.add_gradient(symbols, gradient, visits)
     direction = np.random.default_rng(1).normal(size=gradient.shape).astype(np.float32)
-    moved = [dataclasses.replace(random_model, weights=random_model.weights + step * direction) for step in (-0.01, 0.01)]
+    moved = [replace(random_model, weights=random_model.weights + step * direction) for step in (-0.01, 0.01)]
     before, after = (-model.log_probabilities(symbols).sum() * math.log(10) for model in moved)
     assert (after - before) / 0.02 == pytest.approx((gradient * direction).sum(), rel=0.01)
     assert visits.sum() == 2 * 4 * len(symbols)
@@ -91,5 +93,6 @@ def test_job_on_the_sample_beats_the_base_on_held_out_texts(spark, sample_dir, s
     expected = unigram_scores(sample_rows, [row for row in sample_rows if not held_out[row[0]]])
     scores = jobs.score_fluency(spark, sample_dir).toArrow()
     assert_same_rows(scores.drop_columns("score"), [(doc_id, held_out[doc_id], *rest) for doc_id, *rest in expected])
-    n_tokens, base, score = np.sum(rows_of(scores.filter(scores["held_out"]).select(["n_tokens", "base_score", "score"])), 0)
+    unseen = scores.filter(scores["held_out"]).select(["n_tokens", "base_score", "score"])
+    n_tokens, base, score = np.sum(rows_of(unseen), axis=0)
     assert (score - base) / n_tokens > 0.1

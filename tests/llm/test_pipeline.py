@@ -51,4 +51,5 @@ def test_odd_rows_pass_through_every_stage(spark, corpus_dir, docs, rows):
         docs = result
     assert docs.where("NOT n_chars <=> length(text)").isEmpty()
     survivors = {-(2**63), 2**63 - 1, 1, 3, 5, None} if rows else set()
-    assert set(rows_of(encode(spark, docs, corpus_dir).select("doc_id", "round_trip"))) == {(n, True) for n in survivors}
+    encoded = encode(spark, docs, corpus_dir).select("doc_id", "round_trip")
+    assert set(rows_of(encoded)) == {(doc_id, True) for doc_id in survivors}

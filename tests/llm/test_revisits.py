@@ -2,6 +2,7 @@
 
 import gzip
 import random
+import re
 from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import functions as F
@@ -47,15 +48,17 @@ def test_plain_and_gzipped_files_are_read_by_their_lengths(spark, tmp_path):
     (tmp_path / "b.warc.gz").write_bytes(b"".join(map(gzip.compress, records)))
     (tmp_path / "notes.txt").write_text("no archive")
     found = read_records(spark, str(tmp_path)).select("offset", "record_id", "date", "status", "headers", "payload")
-    page = (len(records[0]), "page", START + timedelta(seconds=1), 200, [{"name": "x-long", "value": "one two"}], tricky)
+    headers = [{"name": "x-long", "value": "one two"}]
+    page = (len(records[0]), "page", START + timedelta(seconds=1), 200, headers, tricky)
     assert_same_rows(found, [(0, "info", START, None, None, b"software: none"), page] * 2)
 
 
 def test_damage_is_listed_and_reading_goes_on(spark):
     good = response("good", "http://a.example/", 0)
-    damaged = [b"junk\nmore\n" + good, good.replace(b"Length: ", b"Length: -") + good, good[:-9], gzip.compress(good)[:-30]]
+    negative = good.replace(b"Length: ", b"Length: -")
+    damaged = [b"junk\nmore\n" + good, negative + good, good[:-9], gzip.compress(good)[:-30]]
     errors = parsed(spark, None, b"", *damaged).select("path", "error")
-    expected = [(2, "not a record"), (2, None), (3, "no usable length"), (3, None), (4, "cut short"), (5, "broken gzip")]
+    expected = [(2, None), (3, None), *enumerate(["not a record", "no usable length", "cut short", "broken gzip"], 2)]
     assert_same_rows(errors, [(f"{n}.warc", error) for n, error in expected])
 
 
@@ -96,10 +99,12 @@ def test_each_outcome(spark):
         (revisit("undated", a, None), "no_url_or_date", None),
         (revisit("nowhere", "", 30), "no_url_or_date", None),
     ]
-    records = parsed(spark, *stored, *[case[0] for case in cases], b"junk").selectExpr("*", "1 AS number", "1 AS outcome")
+    records = parsed(spark, *stored, *[case[0] for case in cases], b"junk")
+    records = records.selectExpr("*", "1 AS number", "1 AS outcome")
     expected = [
-        (data.split(b"\r\n")[2][16:].decode(), outcome, source, f"body of {source}".encode() if outcome == "resolved" else None)
+        (name, outcome, source, f"body of {source}".encode() if outcome == "resolved" else None)
         for data, outcome, source in cases
+        for name in re.findall("Record-ID: (.*)\r", data.decode())
     ]
     assert_same_rows(resolve_revisits(records).select("record_id", "outcome", "response_id", "payload"), expected)
 
@@ -117,7 +122,8 @@ def test_a_busy_url_resolves_like_a_search_through_all_responses(spark):
     draw = random.Random(0)
     captures = [(f"{n:04}", f"http://{draw.choice('aaabc')}.example/", draw.randrange(900)) for n in range(1500)]
     responses, revisits = captures[:40], captures[40:]
-    records = parsed(spark, b"".join(response(*each) for each in responses), b"".join(revisit(*each) for each in revisits))
+    archives = b"".join(response(*each) for each in responses), b"".join(revisit(*each) for each in revisits)
+    records = parsed(spark, *archives)
     expected = [
         (name, max(((at, n) for n, source, at in responses if source == url and at < second), default=(0, None))[1])
         for name, url, second in revisits

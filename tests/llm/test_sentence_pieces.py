@@ -24,7 +24,8 @@ def unigram_model(kind_of_last: int = 1) -> bytes:
     def message(number: int, content: bytes) -> bytes:
         return bytes([number << 3 | 2, len(content)]) + content
 
-    scores = {"<unk>": 0, "▁": -3, "a": -2.5, "b": -2.25, "aa": -3, "ab": -4, "▁a": -4.5, "bab": -5, "a▁b": -6, "abba": -9}
+    scores = {"<unk>": 0, "▁": -3, "a": -2.5, "b": -2.25}
+    scores |= {"aa": -3, "ab": -4, "▁a": -4.5, "bab": -5, "a▁b": -6, "abba": -9}
     kinds = [2, *[1] * (len(scores) - 2), kind_of_last]
     pieces = [
         message(1, message(1, text.encode()) + b"\x15" + struct.pack("<f", score) + bytes([0x18, kind]))

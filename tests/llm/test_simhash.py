@@ -10,7 +10,6 @@ from emberfit.llm import gray_index, jobs, simhash
 from emberfit.llm.components import component_roots
 from emberfit.sources.tables import literal_table
 from tests.comparing import assert_same_rows, rows_of
-from tests.llm import made_up
 
 
 def plain_fingerprint(text: str | None) -> int:
