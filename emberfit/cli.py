@@ -9,6 +9,7 @@ import inspect
 import logging
 import typing
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -41,11 +42,11 @@ _JOB_MODULES = (
 )
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+def jobs(modules: Sequence[ModuleType] = _JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
     """All public functions of ``(spark, data_dir, ...)`` that the job modules define, by name."""
     return {
         name: function
-        for module in _JOB_MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
@@ -68,10 +69,10 @@ def _add_flags(parser: argparse.ArgumentParser, function: Callable) -> None:
             )
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(modules: Sequence[ModuleType]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="emberfit", description="Train and score models on Spark.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         description = inspect.getdoc(job).replace("``", "'")
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.set_defaults(job=job)
@@ -82,9 +83,9 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one job. A failure ends the process with its traceback and a non-zero status."""
-    settings = vars(_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = _JOB_MODULES) -> None:
+    """Run one of the modules' jobs. A failure ends the process with its traceback and a non-zero status."""
+    settings = vars(_parser(modules).parse_args(arguments))
     job, result_path, spark_ui = (settings.pop(name) for name in ("job", "result", "spark_ui"))
     if "options" in inspect.signature(job).parameters:
         options = {field.name: settings.pop(field.name) for field in dataclasses.fields(StreamOptions)}
