@@ -45,6 +45,9 @@ class Route:
 
     ``combine`` pre-aggregates records before each shuffle. A task addresses at most ``fan_out`` parcels at
     a time, so that they stay large; more buckets than that are reached by way of groups of buckets.
+
+    What ``combine`` makes of a record may depend on its neighbours. A task that is run again must send the same
+    parcels to the same places as the one that was lost, so it has to ``pack`` its records in a fixed order.
     """
 
     buckets: int
@@ -77,9 +80,9 @@ class Route:
         partitions = min(self.buckets, _MOST_PARTITIONS)
         for hop, size in enumerate(self._group_sizes):
             if hop:
-                parcels = parcels.mapInArrow(partial(self._forward, hop), PARCELS)
+                in_order = parcels.sortWithinPartitions("address", "records")
+                parcels = in_order.mapInArrow(partial(self._forward, hop), PARCELS)
             # A group of buckets is shared by as many tasks as it has buckets.
-            place = F.col("address") * size + (F.pmod(F.hash("records"), F.lit(size)) if size > 1 else 0)
-            parcels = parcels.repartitionById(partitions, (place % partitions).cast("int"))
-            parcels = parcels.sortWithinPartitions("address")
-        return parcels
+            place = (F.col("address") * size + F.spark_partition_id() % size) % partitions
+            parcels = parcels.withColumn("place", place.cast("int")).repartitionById(partitions, "place")
+        return parcels.sortWithinPartitions("address")

@@ -213,7 +213,8 @@ def _marked_spans(
     def judge_buckets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return by_document.pack(marks for bucket in open_buckets(batches) for marks in judge(bucket))
 
-    records = pieces.mapInArrow(lambda batches: by_anchor.pack(cut(batches)), PARCELS)
+    in_order = pieces.sortWithinPartitions("digest", "start")
+    records = in_order.mapInArrow(lambda batches: by_anchor.pack(cut(batches)), PARCELS)
     marks = by_anchor.deliver(records).mapInArrow(judge_buckets, PARCELS)
     schema = f"doc_id bigint, digest bigint, spans {_SPAN_LIST}"
     return corpus.settle(by_document.deliver(marks).mapInArrow(_span_lists, schema))

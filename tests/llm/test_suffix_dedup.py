@@ -8,9 +8,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from emberfit.llm import arrays, corpus, jobs, suffix_dedup, suffix_sorting
+from emberfit.llm import arrays, corpus, jobs, parcels, suffix_dedup, suffix_sorting
 from emberfit.llm.suffix_dedup import Layout, deduplicate_bytes, remove_repeats
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, rows_of
 from tests.llm import made_up
 
 
@@ -70,6 +70,20 @@ def test_crowded_anchors_and_several_hops_change_nothing(spark, length):
     assert_same_rows(deduplicate_bytes(docs, length, Layout(crowd=4, fan_out=2)), brute_force(rows, length))
 
 
+def test_a_task_that_gets_its_rows_in_another_order_sends_the_same_parcels(spark, monkeypatch):
+    sent, deliver = [], parcels.Route.deliver
+
+    def note_and_deliver(route, packed):
+        sent.append(rows_of(packed))
+        return deliver(route, packed)
+
+    monkeypatch.setattr(parcels.Route, "deliver", note_and_deliver)
+    rows = [(n, made_up.prose(30, n % 4)) for n in range(12)]
+    for arrival in (rows, rows[::-1]):
+        suffix_dedup.repeated_spans(made_up.documents(spark, arrival).coalesce(1))
+    assert sent[0] == sent[len(sent) // 2]
+
+
 def test_removal_keeps_characters_whole_and_other_columns(spark):
     passage = made_up.prose(30, 1)
     # The characters around the passage differ, but agree in the byte that touches it.
