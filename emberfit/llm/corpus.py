@@ -5,6 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from emberfit.sources import files
 from emberfit.sources.tables import table_path
 from emberfit.workspace import fresh_folder
 
@@ -31,7 +32,7 @@ def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_spread(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     """Like ``read``, but deal a single small file, which one task would get whole, out to all cores."""
     rows = read(spark, data_dir, name)
-    if len(rows.inputFiles()) != 1:
+    if not files.is_file(spark, table_path(data_dir, name)):
         return rows
     file = rows.select("_metadata.file_size").first()
     if file is None or file.file_size > _SMALL_FILE_BYTES:

@@ -8,12 +8,14 @@ from emberfit.llm import (
     decontamination,
     language_model,
     quality,
+    revisits,
     sentence_pieces,
     simhash,
     suffix_dedup,
     token_counts,
     token_files,
     toxicity,
+    warc,
 )
 from emberfit.llm.vocabularies import tokenizer_path
 from emberfit.workspace import fresh_folder
@@ -97,3 +99,8 @@ def flag_toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     model = toxicity.fit_toxicity(docs, corpus.read(spark, data_dir, "labels").where(~held_out))
     predicted = (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
     return toxicity.score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
+def restore_revisits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every not-modified revisit in a folder of web archives the page and headers that it stands for."""
+    return revisits.resolve_revisits(warc.read_records(spark, data_dir))

@@ -7,6 +7,8 @@ from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import functions as F
 
+from emberfit import cli
+from emberfit.llm import jobs
 from emberfit.llm.revisits import canonical_url, resolve_revisits
 from emberfit.llm.warc import parse_records, read_records
 from emberfit.sources.tables import literal_table
@@ -131,5 +133,13 @@ def test_a_busy_url_resolves_like_a_search_through_all_responses(spark):
     assert_same_rows(resolve_revisits(records).select("record_id", "response_id"), expected)
 
 
+def test_a_folder_of_archives_from_the_command_line(spark, tmp_path, output_dir):
+    (tmp_path / "march").mkdir()
+    (tmp_path / "february.warc.gz").write_bytes(gzip.compress(response("page", "http://a.example/", 0)))
+    (tmp_path / "march" / "0.warc").write_bytes(revisit("again", "http://a.example/", 9))
+    cli.main(["restore_revisits", str(tmp_path), "--result", output_dir], modules=[jobs])
+    assert_same_rows(spark.read.parquet(output_dir).select("record_id", "payload"), [("again", b"body of page")])
+
+
 def test_no_records(spark):
     assert resolve_revisits(parsed(spark)).isEmpty()
