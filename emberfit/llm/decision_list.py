@@ -99,7 +99,7 @@ def _grow(rows: DataFrame, names: Sequence[str], max_conditions: int) -> Rule:
 
 
 def _prune(rows: DataFrame, rule: Rule) -> Rule:
-    """The shortest beginning of the rule that does best on the pruning rows; nothing if all do harm."""
+    """The shortest beginning of the rule that does best on the pruning rows; nothing if they confirm none."""
     beginnings = [rule[:length] for length in range(1, len(rule) + 1)]
     benefit = F.when(F.col("positive"), 1).otherwise(-1)
 
@@ -108,7 +108,7 @@ def _prune(rows: DataFrame, rule: Rule) -> Rule:
         return F.array(*[F.sum(F.when(condition, benefit).otherwise(0)) for condition in covered])
 
     on_pruning, overall = rows.agg(benefits(F.col("pruning")), benefits(F.lit(True))).first()
-    useful = [place for place in range(len(rule)) if on_pruning[place] >= 0 and overall[place] > 0]
+    useful = [place for place in range(len(rule)) if on_pruning[place] > 0 and overall[place] > 0]
     return beginnings[max(useful, key=lambda place: on_pruning[place])] if useful else ()
 
 

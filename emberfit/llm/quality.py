@@ -101,11 +101,14 @@ def text_statistics(docs: DataFrame) -> DataFrame:
 
 
 def learn_rules(statistics: DataFrame, labels: DataFrame) -> DecisionList:
-    """Rules that recognise bad documents, from ``text_statistics`` and all labels: ``quality`` 0 is bad, 1 good."""
+    """Rules that recognise bad documents, from ``text_statistics`` and all labels: ``quality`` 0 is bad, 1 good.
+
+    The fixed rules head the list, so the covering starts with the documents that they leave.
+    """
     usable = labels.select(corpus.id_column().alias("doc_id"), "quality").where("quality IN (0, 1)")
     verdicts = usable.groupBy("doc_id").agg((F.min("quality") == 0).alias("positive"))
-    examples = statistics.join(verdicts, "doc_id").select(_features(F.col("counts")).alias("features"), "positive")
-    return learn_decision_list(corpus.settle(examples))
+    labelled = statistics.where(~_base_failed(F.col("counts"))).join(verdicts, "doc_id")
+    return learn_decision_list(corpus.settle(labelled.select(_features(F.col("counts")).alias("features"), "positive")))
 
 
 def judge(statistics: DataFrame, rules: DecisionList) -> DataFrame:
