@@ -1,7 +1,7 @@
 """Turning documents into SentencePiece ids and back, without a shuffle.
 
 Pieces are chosen by the streaming search of ``viterbi``. The sentencepiece library only applies the model's rules
-for normalising text and for spelling decoded pieces.
+for normalising text.
 """
 
 from collections.abc import Iterable, Iterator
@@ -14,15 +14,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emberfit.llm import arrays, corpus
-from emberfit.llm.viterbi import PieceModel, Segmenter
+from emberfit.llm.viterbi import SPACE, PieceModel, Segmenter
 from emberfit.llm.vocabularies import share_file
 
-# How normalised text and pieces write a space.
-_SPACE = "▁"
 _SLICE_BYTES = 2 << 20
 _IDS_DECODED_AT_ONCE = 1 << 17
 
 
+def _without(ids: np.ndarray, offsets: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return np.delete(ids, places), offsets - np.searchsorted(places, offsets)
+
+
 class PieceCodec:
     """Encodes and decodes Arrow columns with one model."""
 
@@ -31,17 +33,21 @@ class PieceCodec:
         self._model = PieceModel(serialized)
         segmenter = Segmenter(self._model)
         self._encoder = arrays.RunEncoder(lambda run: segmenter.segment(run.decode()))
-        self._pieces_span_words = any(_SPACE in piece.lstrip(_SPACE) for piece in self._model.ids)
+        self._pieces_span_words = any(SPACE in piece.lstrip(SPACE) for piece in self._model.ids)
         # By two bytes, the first one lowest: whether a character begins at the second and no piece has both.
         self._never_joined = np.arange(1 << 16) >> 14 != 0b10
         spelling = np.frombuffer(b"\xff".join(piece.encode() for piece in self._model.ids), np.uint8)
         self._never_joined[arrays.overlapping(spelling, "<u2")] = False
+        # The second half spells the pieces where they open a text.
+        inside = self._model.surfaces(opening=False)
+        self._surfaces = pa.array(inside + self._model.surfaces(opening=True), pa.large_binary())
+        self._is_spelled = np.array([bool(surface) for surface in inside])
 
     def _runs(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """Normalised texts, cut at places that no piece reaches across, where all paths must converge."""
         normalised = pa.array([self._rules.normalize(text) for text in texts.to_pylist()], pa.large_string())
         data, offsets = arrays.flat_bytes(normalised)
-        mark = _SPACE.encode()
+        mark = SPACE.encode()
         cuts = np.zeros(len(data) + 1, bool)
         if len(data) >= len(mark):
             if not self._pieces_span_words:
@@ -59,14 +65,18 @@ class PieceCodec:
         # Unknown characters in a row share one id.
         unknown = np.flatnonzero(ids == self._model.unknown_id)
         surplus = np.setdiff1d(unknown[1:][np.diff(unknown) == 1], offsets)
-        return arrays.list_column(np.delete(ids, surplus), offsets - np.searchsorted(surplus, offsets))
+        return arrays.list_column(*_without(ids, offsets, surplus))
 
     def decode(self, id_lists: pa.Array) -> pa.Array:
         """The text of each list. Null ids and those outside the vocabulary read as the unknown piece."""
-        ids = id_lists.flatten().fill_null(self._model.unknown_id).to_numpy()
-        ids = np.where((ids >= 0) & (ids < len(self._rules)), ids, self._model.unknown_id)
+        ids, size = id_lists.flatten().fill_null(self._model.unknown_id).to_numpy(), len(self._is_spelled)
+        ids = np.where((ids >= 0) & (ids < size), ids, self._model.unknown_id)
         offsets = arrays.offsets_of(pc.list_value_length(id_lists).fill_null(0).to_numpy())
-        return pa.array([self._rules.decode(part.tolist()) or "" for part in np.split(ids, offsets[1:-1])], pa.string())
+        ids, offsets = _without(ids, offsets, np.flatnonzero(~self._is_spelled[ids]))
+        ids[offsets[offsets < len(ids)]] += size
+        data, borders = arrays.flat_bytes(self._surfaces.take(ids))
+        texts = arrays.binary_column(data, borders[offsets]).to_pylist()
+        return pa.array([text.decode(errors="replace") for text in texts], pa.string())
 
 
 def encode_pieces(docs: DataFrame, model_path: str, verify: bool = False) -> DataFrame:

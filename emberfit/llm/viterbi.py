@@ -14,12 +14,16 @@ import struct
 from collections.abc import Iterable, Iterator
 
 # Field numbers and enumeration values of the SentencePiece model format.
-_PIECES, _TRAINER = 1, 2
+_PIECES, _TRAINER, _NORMALIZER = 1, 2, 3
 _PIECE_TEXT, _PIECE_SCORE, _PIECE_KIND = 1, 2, 3
-_MODEL_TYPE, _SPACE_AS_SUFFIX = 3, 24
+_MODEL_TYPE, _SPACE_AS_SUFFIX, _UNKNOWN_SURFACE = 3, 24, 44
+_ADD_LEADING_SPACE = 3
 _UNIGRAM, _BPE = 1, 2
 _NORMAL, _UNKNOWN, _CONTROL, _USER_DEFINED, _UNUSED, _BYTE = range(1, 7)
 
+# How normalised text and pieces write a space.
+SPACE = "▁"
+
 _UNKNOWN_PENALTY = 10.0
 _REMEMBERED_STEPS = 200_000
 _LONGEST_PLAIN_PATH = 64
@@ -70,6 +74,16 @@ class PieceModel:
         self.unknown_id = kinds.index(_UNKNOWN)
         self.unknown_score = 0.0 if self._is_bpe else min(self._scores) - _UNKNOWN_PENALTY
         self._junctions: dict[tuple[str, str], bool] = {}
+        self._unknown_surface = trainer.get(_UNKNOWN_SURFACE, " ⁇ ".encode())
+        self._adds_space = dict(_fields(dict(fields).get(_NORMALIZER, b""))).get(_ADD_LEADING_SPACE, True)
+
+    def surfaces(self, opening: bool) -> list[bytes]:
+        """The bytes that each id stands for. Control pieces have none, and an ``opening`` one lacks the added space."""
+        added = SPACE if opening and self._adds_space else ""
+        special = {piece: bytes([byte]) for byte, piece in self._byte_ids.items()}
+        special[self.unknown_id] = self._unknown_surface
+        plain = (text.removeprefix(added).replace(SPACE, " ").encode() for text in self._texts)
+        return [special.get(piece, surface) for piece, surface in enumerate(plain)]
 
     def spell(self, character: str) -> tuple[int, ...]:
         """The ids for a character that is no piece: its bytes if the model has them, else the unknown piece."""
