@@ -11,7 +11,7 @@ from emberfit.network import Layout
 from emberfit.operators.dealing import TrainingSet
 from emberfit.operators.evaluation import classify, score_examples
 from emberfit.operators.generation import random_network
-from emberfit.operators.local_steps import STEPS_PER_TURN, TurnSettings, learn_once
+from emberfit.operators.local_steps import TurnSettings, learn_once
 from emberfit.operators.validation import image_verdict, is_labelled_image
 from emberfit.packing import packed_pixels, total_ink
 from emberfit.settings import CLASSIFIER_RATE
@@ -154,9 +154,9 @@ def fit_mlp_stream(
     output_dir: str | None = None,
     hold_out_every: int = 13,
     rate: float = CLASSIFIER_RATE,
-    workers: int = 4,
-    batch_size: int = 16,
-    steps_per_turn: int = STEPS_PER_TURN,
+    workers: int = 3,
+    batch_size: int = 32,
+    steps_per_turn: int = 100,
     seed: int = 0,
     options: StreamOptions = StreamOptions(),
 ) -> DataFrame:
