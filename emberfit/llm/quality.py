@@ -8,6 +8,8 @@ judged on its own, also a repeated one or one without an id. Null labels are ign
 both ways counts as bad. Without usable labels only the fixed rules apply. An empty table gives no rows.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,14 +34,33 @@ def _n_repeats(values: Column) -> Column:
     return let(values, lambda bound: F.size(bound) - F.size(F.array_distinct(bound)))
 
 
+def _window_hashes(words: Column) -> Column:
+    """A hash of each window, put together from those of ever longer parts."""
+
+    def widened(step: int) -> Callable[[Column], Column]:
+        def pair_up(hashes: Column) -> Column:
+            count = F.size(hashes) - step
+            firsts, seconds = F.slice(hashes, 1, count), F.slice(hashes, 1 + step, count)
+            return F.zip_with(firsts, seconds, lambda first, second: F.xxhash64(first, second))
+
+        return pair_up
+
+    hashes, width = words, 1
+    while step := min(width, REPEAT_WINDOW - width):
+        hashes, width = let(hashes, widened(step)), width + step
+    return hashes
+
+
 def _repeat_words(words: Column) -> Column:
-    """How many words lie in a window that occurs more than once."""
-    starts = F.sequence(F.lit(1), F.size(words) - REPEAT_WINDOW + 1)
-    windows = F.transform(starts, lambda start: F.concat_ws(" ", F.slice(words, start, REPEAT_WINDOW)))
+    """How many words lie in a window that occurs more than once. Hashes bring windows together; words decide."""
 
     def places_of_twins(ordered: Column) -> Column:
+        def is_same(entry: Column, other: Column) -> Column:
+            own, others = (F.slice(words, each["place"] + 1, REPEAT_WINDOW) for each in (entry, other))
+            return (entry["hash"] == other["hash"]) & (own == others)
+
         def has_twin(entry: Column, k: Column) -> Column:
-            return entry["window"].isin(F.get(ordered, k - 1)["window"], F.get(ordered, k + 1)["window"])
+            return is_same(entry, F.get(ordered, k - 1)) | is_same(entry, F.get(ordered, k + 1))
 
         return F.sort_array(F.filter(ordered, has_twin)["place"])
 
@@ -49,29 +70,33 @@ def _repeat_words(words: Column) -> Column:
         return F.aggregate(own, F.lit(0), lambda total, count: total + count)
 
     def count(bound: Column) -> Column:
-        ordered = F.sort_array(F.transform(bound, lambda text, k: F.struct(text.alias("window"), k.alias("place"))))
+        ordered = F.sort_array(F.transform(bound, lambda value, k: F.struct(value.alias("hash"), k.alias("place"))))
         return F.when(_n_repeats(bound) > 0, let(let(ordered, places_of_twins), covered)).otherwise(0)
 
-    return F.when(F.size(words) > REPEAT_WINDOW, let(windows, count)).otherwise(0)
+    return F.when(F.size(words) > REPEAT_WINDOW, let(_window_hashes(words), count)).otherwise(0)
 
 
 def _with_counts(docs: DataFrame, name: str) -> DataFrame:
     """Add a struct of counts. It comes from a generator, so that no later filter has it computed again."""
     text = corpus.text_column()
 
-    def counts(words: Column, lines: Column) -> Column:
+    def counts(parts: Column) -> Column:
+        words, lines, unusual = parts["words"], parts["lines"], parts["unusual"]
         values = {
             "n_words": F.size(words),
             "word_chars": F.length(F.concat_ws("", words)),
             "n_lines": F.size(lines),
             "n_dup_lines": _n_repeats(lines),
             "n_repeat_words": _repeat_words(words),
-        } | {kind: F.regexp_count(text, F.lit(pattern)) for kind, pattern in _CHARACTER_KINDS.items()}
+        } | {kind: F.regexp_count(unusual, F.lit(pattern)) for kind, pattern in _CHARACTER_KINDS.items()}
         return F.struct(*[value.cast("bigint").alias(label) for label, value in values.items()])
 
     words = F.regexp_extract_all(text, F.lit(_WORD), 0)
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(_WORD))
-    return docs.withColumn(name, F.explode(F.zip_with(F.array(words), F.array(lines), counts)))
+    # One pass takes out most of the text, and with it none of the characters that are counted by kind.
+    unusual = F.regexp_replace(text, "[a-z ]+", "")
+    parts = F.struct(words.alias("words"), lines.alias("lines"), unusual.alias("unusual"))
+    return docs.withColumn(name, F.explode(F.transform(F.array(parts), counts)))
 
 
 def _features(counts: Column) -> Column:
