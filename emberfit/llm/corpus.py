@@ -1,6 +1,7 @@
 """The tables of a corpus, and the DataFrame steps that most text operators share."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -98,14 +99,20 @@ def select_rows(docs: DataFrame, keys: DataFrame, keep: bool) -> DataFrame:
     return attach(docs, keys, unused_name(docs, "key"), "left_semi" if keep else "left_anti")
 
 
-def settle(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Cut lineage with a compressed table in the shared folder, and free the shuffle files that led to it."""
-    spark = rows.sparkSession
-    path = fresh_folder(spark, "settled")
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop an action's shuffle files when it ends, not whenever garbage is next collected."""
     before = spark.conf.get(_SHUFFLE_CLEANUP)
     spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
-        rows.write.parquet(path, partitionBy=list(partition_by), compression="zstd")
+        yield
     finally:
         spark.conf.set(_SHUFFLE_CLEANUP, before)
-    return spark.read.schema(rows.schema).parquet(path)
+
+
+def settle(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Cut lineage with a compressed table in the shared folder, and free the shuffle files that led to it."""
+    path = fresh_folder(rows.sparkSession, "settled")
+    with freeing_shuffles(rows.sparkSession):
+        rows.write.parquet(path, partitionBy=list(partition_by), compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

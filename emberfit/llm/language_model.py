@@ -25,8 +25,8 @@ from emberfit.workspace import broadcast
 _MOST_WEIGHTS = 1 << 25
 _LARGEST_WEIGHT = 8.0
 
-# A task sends a gradient as large as the model, so it should have this much to do first.
-_TOKENS_PER_TASK = 3_000_000
+# A task sends a gradient as large as the model, so it gets up to this much to do first.
+_TOKENS_PER_TASK = 1 << 22
 _BLOCK_VALUES = 1 << 17
 _ADDED_AT_ONCE = 64
 _BLOCKS = "source int, block int, values binary"
@@ -66,11 +66,12 @@ def _sum_blocks(blocks: DataFrame, n_sources: int) -> np.ndarray | None:
         total = sum(np.frombuffer(part.as_buffer(), np.float32) for part in parts["values"])
         return parts.select(["source", "block"])[:1].append_column("values", pa.array([total.tobytes()]))
 
-    while n_sources > 1:
-        n_sources = -(-n_sources // _ADDED_AT_ONCE)
-        merged = blocks.withColumn("source", F.col("source") % n_sources)
-        blocks = merged.groupBy("source", "block").applyInArrow(add, _BLOCKS)
-    total = blocks.toArrow().sort_by("block")
+    n_sums = -(-n_sources // _ADDED_AT_ONCE)
+    sums = blocks.withColumn("source", F.col("source") % n_sums).groupBy("source", "block").applyInArrow(add, _BLOCKS)
+    if n_sums > 1:
+        return _sum_blocks(sums, n_sums)
+    with corpus.freeing_shuffles(blocks.sparkSession):
+        total = sums.toArrow().sort_by("block")
     return arrays.flat_bytes(total["values"])[0].view(np.float32) if len(total) else None
 
 
@@ -143,7 +144,7 @@ def fit_language_model(docs: DataFrame, training: Training = Training()) -> Lang
     model = _unigram_model(vocabulary, n_texts, training)
 
     texts = _symbols_by_step(docs, model, training.steps)
-    n_tasks = max(1, round((n_words + n_texts) / training.steps / _TOKENS_PER_TASK))
+    n_tasks = max(1, math.ceil((n_words + n_texts) / training.steps / _TOKENS_PER_TASK))
     # A weight's curvature is about the number of times that its output is expected, or is found if that is more.
     expected_per_visit = np.stack([model.prior.sum(axis=1), model.prior.sum(axis=0)]).astype(np.float32)[:, None]
     curvature = np.full_like(model.weights, training.damping)
