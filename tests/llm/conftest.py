@@ -1,7 +1,11 @@
 import pytest
+from hypothesis import HealthCheck, settings
 
 from tests.llm import made_up
 
+settings.register_profile("repeatable", derandomize=True, deadline=None, suppress_health_check=[HealthCheck.too_slow])
+settings.load_profile("repeatable")
+
 
 @pytest.fixture(autouse=True)
 def few_partitions(session_settings):

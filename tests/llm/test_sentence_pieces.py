@@ -49,20 +49,18 @@ def codec(model_path) -> PieceCodec:
     return PieceCodec(Path(model_path).read_bytes())
 
 
-@settings(deadline=None, max_examples=200)
+@settings(max_examples=200)
 @given(st.lists(st.text() | st.text(" ▁\n.=-*aeht’é日") | st.just(" " * 41), min_size=1, max_size=4))
 def test_bpe_ids_are_the_librarys(codec, library, texts):
     assert codec.encode(pa.array(texts)).to_pylist() == [library.encode(text) for text in texts]
 
 
-@settings(deadline=None)
 @given(st.lists(st.lists(st.integers(0, 130) | st.integers(259, 31_999)), min_size=1, max_size=4))
 def test_any_ids_decode_as_in_the_library(codec, library, id_lists):
     decoded = codec.decode(pa.array(id_lists, pa.list_(pa.int32())))
     assert decoded.to_pylist() == [library.decode(ids) or "" for ids in id_lists]
 
 
-@settings(deadline=None)
 @given(st.lists(st.text("ab ?!"), min_size=1, max_size=4))
 def test_unigram_ids_are_the_librarys(texts):
     library = SentencePieceProcessor(model_proto=unigram_model())

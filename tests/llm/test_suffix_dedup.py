@@ -5,7 +5,7 @@ import random
 
 import numpy as np
 import pytest
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 
 from emberfit.llm import arrays, corpus, jobs, parcels, suffix_dedup, suffix_sorting
@@ -33,7 +33,6 @@ def brute_force(rows: list[tuple], length: int = 50) -> list[tuple]:
     return results
 
 
-@settings(deadline=None)
 @given(st.lists(st.sampled_from([b"\0", b"a", b"ab" * 9, b"\xff" * 20]), min_size=1, max_size=40), st.integers(1, 70))
 def test_suffixes_are_sorted_to_the_depth(parts, depth):
     text = b"".join(parts)
