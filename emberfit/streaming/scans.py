@@ -68,8 +68,8 @@ def stream_idx_ingest(
     """Append the labelled images of each file pair to ``ingested`` once both files have landed.
 
     Malformed files are listed beside them in ``quarantine``. Returns what has been ingested, by stem and
-    label. ``data_dir`` holds the ``idx_files`` table or else the raw files.
-    Those must land whole; each micro-batch lists the folder and takes all that are new, hidden and empty ones too.
+    label. ``data_dir`` holds the ``idx_files`` table or else the raw files. Those must land whole; each
+    micro-batch lists the folder and takes all that are new, hidden and empty ones too.
     """
     output_dir = output_dir or fresh_folder(spark, "stream_idx_ingest")
     ingested = Saves(spark, f"{output_dir}/ingested", "load")
