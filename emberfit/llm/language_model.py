@@ -29,6 +29,7 @@ _LARGEST_WEIGHT = 8.0
 _TOKENS_PER_TASK = 1 << 22
 _BLOCK_VALUES = 1 << 17
 _ADDED_AT_ONCE = 64
+_TASKS_PER_SUM = 8
 _BLOCKS = "source int, block int, values binary"
 
 
@@ -67,10 +68,12 @@ def _sum_blocks(blocks: DataFrame, n_sources: int) -> np.ndarray | None:
         return parts.select(["source", "block"])[:1].append_column("values", pa.array([total.tobytes()]))
 
     n_sums = -(-n_sources // _ADDED_AT_ONCE)
-    sums = blocks.withColumn("source", F.col("source") % n_sums).groupBy("source", "block").applyInArrow(add, _BLOCKS)
-    if n_sums > 1:
-        return _sum_blocks(sums, n_sums)
     with corpus.freeing_shuffles(blocks.sparkSession):
+        merged = blocks.withColumn("source", F.col("source") % n_sums)
+        spread = merged.repartition(n_sums * _TASKS_PER_SUM, "source", "block")
+        sums = spread.groupBy("source", "block").applyInArrow(add, _BLOCKS)
+        if n_sums > 1:
+            return _sum_blocks(sums, n_sums)
         total = sums.toArrow().sort_by("block")
     return arrays.flat_bytes(total["values"])[0].view(np.float32) if len(total) else None
 
