@@ -7,12 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emberfit.llm import arrays, corpus
-from emberfit.llm.toxicity_model import Design, ToxicityModel, train
+from emberfit.llm.toxicity_model import SLICE_BYTES, Design, ToxicityModel, train
 from emberfit.settings import require_positive
 from emberfit.sources.tables import literal_table
 
-_SLICE_BYTES = 2 << 20
-
 
 def _sample(docs: DataFrame, labels: DataFrame, max_texts: int, max_bytes: int) -> pa.Table:
     """``text`` and ``toxic`` of the labelled documents that come first by a hash of their id, within both bounds."""
@@ -51,7 +49,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in arrays.slices(batches, limit=_SLICE_BYTES):
+        for batch in arrays.slices(batches, limit=SLICE_BYTES):
             yield pa.record_batch({"doc_id": batch["doc_id"], "score": model.scores(batch["text"])})
 
     return corpus.texts(docs).mapInArrow(score, "doc_id bigint, score double")

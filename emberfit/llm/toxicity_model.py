@@ -6,6 +6,7 @@ its texts and learns from the worst of each.
 """
 
 import dataclasses
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,6 +18,9 @@ from emberfit.settings import ADAM_BETA1, ADAM_BETA2, ADAM_EPSILON, require_posi
 
 _GRAM_BYTES = (4, 6)
 _SEPARATE_WORDS = bytes(byte if byte >= 0x80 or chr(byte).isalnum() else 0x20 for byte in range(256))
+
+SLICE_BYTES = 2 << 20
+_WORDS_AT_ONCE = 1 << 15
 _WINDOWS_AT_ONCE = 512
 
 # Only words and n-grams found in a few texts get an embedding, and at most so many of each kind.
@@ -55,23 +59,53 @@ class _Bags:
         sizes = self.offsets[items + 1] - self.offsets[items]
         return _Bags(self.values[arrays.ranges(self.offsets[items], sizes)], arrays.offsets_of(sizes))
 
+    def renumbered(self, values: np.ndarray) -> "_Bags":
+        """The same lists with other values, less the negative ones."""
+        return _Bags(values[values >= 0], arrays.offsets_of(values >= 0)[self.offsets])
+
+
+def _rows_of(features: np.ndarray | pa.Array, known: pa.Array) -> np.ndarray:
+    return pc.index_in(pa.array(features), known).fill_null(-1).to_numpy()
 
-def _read(texts: pa.Array) -> tuple[_Bags, list[_Bags]]:
-    """The numbers of each text's words. Then for each distinct word its own hash, and its character n-grams."""
+
+def _words(texts: pa.Array) -> tuple[_Bags, pa.Array]:
+    """The numbers of each text's words, and the distinct words. Words are runs of letters and digits."""
     data, offsets = arrays.flat_bytes(pc.utf8_lower(texts))
     spaced = np.frombuffer(data.tobytes().translate(_SEPARATE_WORDS), np.uint8)
     words, first_words = arrays.split_words(arrays.binary_column(spaced, offsets).view(pa.string()))
     words = words.dictionary_encode()
+    return _Bags(words.indices.to_numpy(), first_words), words.dictionary
+
 
-    data, offsets = arrays.flat_bytes(pc.binary_join_element_wise(b"<", words.dictionary, b">", b""))
+def _features(words: pa.Array) -> list[_Bags]:
+    """For each word its own hash, and its character n-grams."""
+    data, offsets = arrays.flat_bytes(pc.binary_join_element_wise(b"<", words, b">", b""))
     n_starts = np.diff(offsets) - 2
     starts, first_starts = arrays.ranges(offsets[:-1], n_starts), arrays.offsets_of(n_starts)
     following = arrays.overlapping(np.append(data, np.zeros(8, np.uint8)), "<i8")[starts]
     remaining = offsets[1:].repeat(n_starts) - starts
     grams = np.column_stack([following & (1 << 8 * np.minimum(size, remaining)) - 1 for size in _GRAM_BYTES])
     hashes = np.add.reduceat(arrays.mix(grams[:, -1] + (remaining << 48)), first_starts[:-1]).view(np.int64)
-    features = [_Bags(hashes, np.arange(len(hashes) + 1)), _Bags(grams.ravel(), len(_GRAM_BYTES) * first_starts)]
-    return _Bags(words.indices.to_numpy().astype(np.int64), first_words), features
+    return [_Bags(hashes, np.arange(len(hashes) + 1)), _Bags(grams.ravel(), len(_GRAM_BYTES) * first_starts)]
+
+
+def _numbered(parts: Iterable[tuple[_Bags, pa.Array]]) -> tuple[_Bags, pa.Array]:
+    """Join bags of numbers that each refer to their own distinct values. Reading in parts keeps memory low."""
+    chunks, sizes = [], []
+    for bags, distinct in parts:
+        chunks.append(pa.DictionaryArray.from_arrays(bags.values, distinct))
+        sizes.append(np.diff(bags.offsets))
+    joined = pa.chunked_array(chunks).unify_dictionaries().combine_chunks()
+    return _Bags(joined.indices.to_numpy(), arrays.offsets_of(np.concatenate(sizes))), joined.dictionary
+
+
+def _numbered_features(words: pa.Array, kind: int) -> tuple[_Bags, pa.Array]:
+    def of_some(low: int) -> tuple[_Bags, pa.Array]:
+        bags = _features(words[low : low + _WORDS_AT_ONCE])[kind]
+        coded = pa.array(bags.values).dictionary_encode()
+        return _Bags(coded.indices.to_numpy(), bags.offsets), coded.dictionary
+
+    return _numbered(map(of_some, range(0, len(words) + 1, _WORDS_AT_ONCE)))
 
 
 @dataclass
@@ -83,14 +117,6 @@ class ToxicityModel:
     embeddings: list[np.ndarray]
     weights: gru.Weights
 
-    def _entries(self, features: list[_Bags]) -> list[_Bags]:
-        """Replace the words' features by rows of the embeddings, leaving out the unknown ones."""
-        entries = []
-        for bags, known in zip(features, self.known):
-            rows = pc.index_in(pa.array(bags.values), known).fill_null(-1).to_numpy()
-            entries.append(_Bags(rows[rows >= 0], arrays.offsets_of(rows >= 0)[bags.offsets]))
-        return entries
-
     def _vectors(self, entries: list[_Bags]) -> np.ndarray:
         """A column of inputs for each word, and a last one of zeros that pads short texts."""
         rows = []
@@ -121,8 +147,9 @@ class ToxicityModel:
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         """For each of one or more texts, the probability that it is toxic."""
-        words, features = _read(texts)
-        logits, _ = self._worst_windows(words, self._vectors(self._entries(features)))
+        words, distinct = _words(texts)
+        entries = [bags.renumbered(_rows_of(bags.values, own)) for bags, own in zip(_features(distinct), self.known)]
+        logits, _ = self._worst_windows(words, self._vectors(entries))
         return gru.sigmoid(logits.astype(np.float64))
 
     def _learn_embeddings(
@@ -149,7 +176,7 @@ def _originals(texts: _Bags) -> np.ndarray:
     """The texts that share at most one of four MinHashes of word triples with earlier ones."""
     seen, originals = set(), []
     for number, words in enumerate(np.split(texts.values, texts.offsets[1:-1])):
-        triples = arrays.mix(arrays.mix(words[:-2] << 32 | words[1:-1]) + words[2:].astype(np.uint64))
+        triples = arrays.mix(arrays.mix(words[:-2].astype(np.int64) << 32 | words[1:-1]) + words[2:].astype(np.uint64))
         marks = {int(arrays.mix(triples + np.uint64(k)).min()) for k in range(4)} if len(triples) else set()
         if len(marks & seen) < 2:
             originals.append(number)
@@ -157,10 +184,8 @@ def _originals(texts: _Bags) -> np.ndarray:
     return np.array(originals, np.int64)
 
 
-def _evidence(texts: _Bags, features: _Bags, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _evidence(texts: _Bags, labels: np.ndarray, features: _Bags, distinct: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The features worth an embedding, and by how much the share of toxic texts surely rises with each."""
-    distinct, numbers = np.unique(features.values, return_inverse=True)
-    features = _Bags(numbers, features.offsets)
     counts = np.zeros((2, len(distinct)))
     for words, label in zip(np.split(texts.values, texts.offsets[1:-1]), labels):
         counts[label][features.take(words).values] += 1
@@ -169,10 +194,10 @@ def _evidence(texts: _Bags, features: _Bags, labels: np.ndarray) -> tuple[np.nda
     toxic, total = counts[1, chosen], total[chosen]
     # The lower end of Wilson's interval, at three standard deviations.
     at_least = (toxic + 4.5 - 3 * np.sqrt(toxic * (total - toxic) / total + 2.25)) / (total + 9)
-    return distinct[chosen], np.maximum(at_least - labels.mean(), 0)
+    return distinct.take(chosen), np.maximum(at_least - labels.mean(), 0)
 
 
-def _untrained(design: Design, evidence: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray) -> ToxicityModel:
+def _untrained(design: Design, evidence: list[tuple[pa.Array, np.ndarray]], labels: np.ndarray) -> ToxicityModel:
     """A model that gives every text the base rate. Its embeddings start out as their evidence."""
     random = np.random.default_rng(design.seed)
     embeddings = [
@@ -182,20 +207,25 @@ def _untrained(design: Design, evidence: list[tuple[np.ndarray, np.ndarray]], la
     weights = gru.initial_weights(len(evidence) * design.embedding_size, design.hidden_size, random)
     weights["output"] *= 0
     weights["offset"] += np.log((labels.sum() + 0.1) / (len(labels) - labels.sum() + 0.9))
-    return ToxicityModel(design, [pa.array(features, pa.int64()) for features, _ in evidence], embeddings, weights)
+    return ToxicityModel(design, [features for features, _ in evidence], embeddings, weights)
 
 
 def train(texts: pa.Array, labels: np.ndarray, design: Design = Design()) -> ToxicityModel:
     """Fit a model to texts labelled 0 or 1. Unless both labels occur, it gives every text the base rate."""
     by_label = [np.flatnonzero(labels == label) for label in (0, 1)]
     if not all(map(len, by_label)):
-        return _untrained(design, [(np.empty(0, np.int64), np.empty(0))] * 2, labels)
+        return _untrained(design, [(pa.array([], pa.int64()), np.empty(0))] * 2, labels)
 
-    words, features = _read(texts)
+    batches = arrays.slices([pa.record_batch({"text": texts})], limit=SLICE_BYTES)
+    words, distinct = _numbered(_words(batch["text"]) for batch in batches)
+    features = [_numbered_features(distinct, kind) for kind in range(2)]
     # Near copies of one toxic text would make all its rare words look guilty.
     originals = _originals(words)
-    model = _untrained(design, [_evidence(words.take(originals), bags, labels[originals]) for bags in features], labels)
-    entries = model._entries(features)
+    evidence = [_evidence(words.take(originals), labels[originals], *kind) for kind in features]
+    model = _untrained(design, evidence, labels)
+    entries = [
+        bags.renumbered(_rows_of(values, known)[bags.values]) for (bags, values), known in zip(features, model.known)
+    ]
 
     # Both labels fill half of each batch, and are weighted back to their true shares.
     random, half = np.random.default_rng(design.seed), -(-design.batch_texts // 2)
