@@ -2,13 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from emberfit.functions.numeric import array_literal
 from emberfit.workspace import materialize, shuffle_width
 
 BROADCAST_BYTES = 64 << 20
-_MAX_SALTS = 4096
+_PIECES_PER_PARTITION = 4
+_MOST_PIECES = 1 << 14
 
 
 def join_lookup(
@@ -20,22 +22,41 @@ def join_lookup(
 ) -> DataFrame:
     """An inner or left join in which no task gets all the rows of a frequent key.
 
-    ``lookup`` has scalar columns only. It is measured, and broadcast if it is small enough. Otherwise the
-    frequent keys of ``rows`` are spread over many tasks, each with its own copy of their lookup rows.
+    ``lookup`` has scalar columns only. It is measured, and broadcast if it is small enough. Otherwise this is
+    ``join_salted``.
     """
     lookup = materialize(lookup)
     if _size_in_bytes(lookup) <= broadcast_bytes:
         return rows.join(F.broadcast(lookup), list(keys), how)
+    return join_salted(rows, lookup, keys, how)
 
-    salts = min(shuffle_width(rows.sparkSession), _MAX_SALTS)
+
+def join_salted(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """A shuffled inner or left join that cuts each frequent key of ``rows``, null included, into even pieces.
+
+    Every piece gets a copy of its key's lookup rows. A key has pieces in proportion to its rows, so wide lookup
+    rows are copied only where that pays. ``rows`` are computed twice, the first time to count their keys.
+    """
     key_hash = F.xxhash64(*[F.col(key).cast(rows.schema[key].dataType) for key in keys])
-    frequent = rows.select(key_hash.alias("key")).freqItems(["key"], support=1 / salts).first()[0]
-    copies = F.when(key_hash.isin(frequent), salts).otherwise(1)
-    salted_rows = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), copies))
-    salted_lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), copies - 1)))
+    pieces = _pieces_of_key(rows, key_hash)
+    salted_rows = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), pieces))
+    salted_lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
     return salted_rows.join(salted_lookup, [*keys, "_salt"], how).drop("_salt")
 
 
+def _pieces_of_key(rows: DataFrame, key_hash: Column) -> Column:
+    """Into how many pieces a key is cut. At most ``_MOST_PIECES`` counts are collected, after that of all rows."""
+    n_pieces = min(_PIECES_PER_PARTITION * shuffle_width(rows.sparkSession), _MOST_PIECES)
+    counts = rows.select(key_hash.alias("key")).rollup("key").count()
+    largest = dict(counts.orderBy(F.desc("count"), "key").take(n_pieces + 1))
+    piece_rows = largest.pop(None, 0) // n_pieces + 1
+    frequent = {key: -(-count // piece_rows) for key, count in largest.items() if count > piece_rows}
+    if not frequent:
+        return F.lit(1)
+    by_key = F.map_from_arrays(array_literal(list(frequent), "bigint"), array_literal(list(frequent.values()), "int"))
+    return F.when(key_hash.isin(list(frequent)), by_key[key_hash]).otherwise(1)
+
+
 def _size_in_bytes(table: DataFrame) -> int:
     fixed = F.lit(8 * (len(table.columns) + 1))
     texts = [F.zeroifnull(F.octet_length(name)) for name, kind in table.dtypes if kind in ("string", "binary")]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from emberfit.functions import affine
 from emberfit.operators import ordering, recurrence
-from emberfit.operators.joins import join_lookup
+from emberfit.operators.joins import join_lookup, join_salted
 from emberfit.workspace import materialize
 from tests.comparing import assert_same_rows, physical_plan, rows_of
 
@@ -144,6 +144,24 @@ def test_lookup_join_spreads_hot_keys_when_it_cannot_broadcast(spark, skewed, se
     assert largest_partition(join_lookup(skewed, lookup, ["key"], "left", broadcast_bytes=0)) < N_ROWS / 3
 
 
+def test_a_salted_join_cuts_only_frequent_keys_and_by_their_share(spark, skewed, session_settings):
+    session_settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    lookup = spark.range(1000).selectExpr("id AS key", "array(string(id)) AS texts")
+    joined = join_salted(skewed, lookup, ["key"], "left")
+    assert_same_rows(joined, rows_of(skewed.join(lookup, "key", "left")))
+    tasks = joined.select("key", F.spark_partition_id()).distinct().groupBy("key").count()
+    assert_same_rows(tasks.where("count > 1").select("key"), [(None,), (1,)])
+    assert join_salted(skewed.where("false"), lookup, ["key"]).isEmpty()
+
+
+@pytest.mark.parametrize("n_moves", [1, 2, 16, 17, 18, 256])
+def test_a_path_has_the_point_before_each_move(spark, n_moves):
+    rows = spark.range(1).withColumns({"origin": affine.point(0, 1), "move": affine.affine_map(pp="1", qq="0.5")})
+    numbered = F.transform(F.array_repeat("move", n_moves), lambda move, k: move.withField("p0", k.cast("double")))
+    points = rows.withColumn("moves", numbered).select(F.posexplode(affine.path("origin", "moves")))
+    assert_same_rows(points.select("pos", "col.*"), [(k, k * (k - 1) / 2, 0.5**k) for k in range(n_moves)])
+
+
 def test_scan_over_several_levels_equals_a_loop(spark, monkeypatch):
     monkeypatch.setattr(recurrence, "FAN_IN", 5)
     random, rows, starts, ends = np.random.default_rng(2), [], [], []
