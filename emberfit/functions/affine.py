@@ -15,6 +15,7 @@ from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 _FIELDS = ("pp", "pq", "p0", "qp", "qq", "q0")
+_LEG_MOVES = 16
 
 IDENTITY = "named_struct('pp', 1D, 'pq', 0D, 'p0', 0D, 'qp', 0D, 'qq', 1D, 'q0', 0D)"
 
@@ -73,8 +74,12 @@ def repeated(move: str, times: str) -> Column:
 
 
 def path(start: str, moves: str) -> Column:
-    """The point from which each of an array of maps sets out, when the first sets out from ``start``."""
-    return F.expr(
-        f"""aggregate(slice({moves}, 1, size({moves}) - 1), array({start}),
-            (points, next) -> concat(points, array({_moved("element_at(points, -1)", "next")})))"""
-    )
+    """The point from which each of an array of maps sets out, when the first sets out from ``start``.
+
+    Appending copies an array, so points are gathered in short legs, and only whole legs are added to the path.
+    """
+    step = f"(points, next) -> concat(points, array({_moved('element_at(points, -1)', 'next')}))"
+    leg = f"aggregate(slice({moves}, place, {_LEG_MOVES}), slice(so_far, -1, 1), {step})"
+    walked = f"""aggregate(sequence(1, size({moves}), {_LEG_MOVES}), array({start}),
+        (so_far, place) -> concat(so_far, slice({leg}, 2, {_LEG_MOVES})))"""
+    return F.expr(f"slice({walked}, 1, size({moves}))")

@@ -51,5 +51,7 @@ def with_start_points(
         starts = with_start_points(_block_moves(blocks), keys, index, -(-length // FAN_IN), origin)
         address = F.struct(*keys, index).alias("address")
         blocks = blocks.select("*", address).join(starts.select(address, "start"), "address")
-    walked = F.arrays_zip("steps", path("start", "steps.move").alias("start"))
+    # A generator keeps Spark from picking the moves out of the steps again for every leg of the path.
+    blocks = blocks.withColumn("moves", F.explode(F.array("steps.move")))
+    walked = F.arrays_zip("steps", path("start", "moves").alias("start"))
     return blocks.select(*keys, F.inline(walked)).select(*keys, "steps.*", "start")
