@@ -4,6 +4,7 @@ import itertools
 import re
 from collections import defaultdict
 from pathlib import Path
+from unittest import mock
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -11,6 +12,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from emberfit.operators.generation import affine_label, uniform_features
+from emberfit.sources import idx
 from emberfit.sources.run_folders import DifferentRun
 from emberfit.sources.saves import Saves
 from emberfit.streaming import feeds, progress, results_sql, scans
@@ -259,6 +261,15 @@ def test_files_wait_for_their_partners(spark, follow, output_dir):
     assert_same_rows(quarantine, [row[:2] for row in statuses if row[1] not in ("ok", "no_partner")])
 
 
+def test_arriving_files_are_paired_by_an_aggregate_and_not_group_by_group(spark, awkward_dir, output_dir):
+    ingested = Saves(spark, output_dir, "load")
+    with mock.patch.object(ingested, "commit") as commit:
+        scans._ingest(spark.read.parquet(f"{awkward_dir}/idx_files.parquet"), idx.FILE_NAMES, ingested, 0)
+    plan = physical_plan(commit.call_args.kwargs["images"])
+    assert "partial_max(modified_at" in plan
+    assert not re.search("FlatMap(Co)?Groups|WithState|BatchEvalPython", plan)
+
+
 def test_raw_files_are_ingested_from_a_folder(spark, tmp_path, output_dir):
     folder = tmp_path / "raw" / "east wing"
     folder.mkdir(parents=True)
