@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emberfit.llm import corpus
+from emberfit.operators.joins import join_salted
 from emberfit.operators.ordering import distinct_in_spans, with_earlier_maximum
 
 # The fields that a 304 answer carries to refresh a stored response (RFC 9110, section 15.4.5), and its age.
@@ -118,7 +119,8 @@ def resolve_revisits(records: DataFrame, permitted_headers: Sequence[str] = REFR
     - else ``resolved``. Only then it has the response's ``payload``, which may be empty, and its ``headers``, in
       which the revisit's ``permitted_headers`` replace all stored fields of their name.
 
-    Null headers are none. Repeated revisits get a row each. An empty table gives no rows.
+    Null headers are none. Repeated revisits get a row each, and those of one much-revisited response are shared
+    among many tasks. An empty table gives no rows.
     """
     captures = _captures(records)
     revisits = captures.where("NOT is_full").selectExpr(
@@ -127,9 +129,9 @@ def resolve_revisits(records: DataFrame, permitted_headers: Sequence[str] = REFR
     responses = captures.where("is_full").selectExpr(
         "number", "record_id AS response_id", "date AS response_date", "headers AS stored", "payload"
     )
-    # A revisit without a response looks for its own number: that matches nothing, and spreads out as nulls do not.
-    paired = revisits.join(_latest_earlier_responses(captures), ["canonical_url", "date"], "left")
-    paired = paired.withColumn("number", F.coalesce("number", "own_number")).join(responses, "number", "left")
+    # Its own number tells a revisit from its repeats, so that even a flood of those is spread by the salt.
+    dated = join_salted(revisits, _latest_earlier_responses(captures), ["canonical_url", "date"], "left")
+    paired = join_salted(corpus.settle(dated), responses, ["number"], "left")
     outcome = (
         F.when(F.isnull("canonical_url") | F.isnull("date"), "no_url_or_date")
         .when(F.isnull("response_date"), "no_earlier_response")

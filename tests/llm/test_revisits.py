@@ -133,6 +133,16 @@ def test_a_busy_url_resolves_like_a_search_through_all_responses(spark):
     assert_same_rows(resolve_revisits(records).select("record_id", "response_id"), expected)
 
 
+def test_a_flood_of_revisits_to_one_response_is_shared_among_tasks(spark, session_settings):
+    session_settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    session_settings({"spark.sql.shuffle.partitions": "8"})
+    url = "http://a.example/"
+    resolved = resolve_revisits(parsed(spark, response("page", url, 0), revisit("again", url, 1) * 900))
+    tasks = rows_of(resolved.groupBy(F.spark_partition_id(), "payload").count().select("payload", "count"))
+    assert {payload for payload, _ in tasks} == {b"body of page"}
+    assert sum(count for _, count in tasks) == 900 and max(count for _, count in tasks) < 300
+
+
 def test_a_folder_of_archives_from_the_command_line(spark, tmp_path, output_dir):
     (tmp_path / "march").mkdir()
     (tmp_path / "february.warc.gz").write_bytes(gzip.compress(response("page", "http://a.example/", 0)))
