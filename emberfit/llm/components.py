@@ -4,6 +4,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from emberfit.operators.joins import join_salted
 from emberfit.workspace import materialize
 
 
@@ -19,14 +20,14 @@ def unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
 def _large_star(links: DataFrame) -> DataFrame:
     """Move every link's smaller end on to that end's own smallest neighbour."""
     lowest = links.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("lowest"))
-    return links.join(lowest, "root", "left").select("node", F.coalesce("lowest", "root").alias("root"))
+    return join_salted(links, lowest, ["root"], "left").select("node", F.coalesce("lowest", "root").alias("root"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link every node, and its smaller neighbours, to the smallest of them."""
     lowest = links.groupBy("node").agg(F.min("root").alias("lowest"))
     moved = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
-    return links.join(lowest, "node").select(moved.alias("node"), F.col("lowest").alias("root")).distinct()
+    return join_salted(links, lowest, ["node"]).select(moved.alias("node"), F.col("lowest").alias("root")).distinct()
 
 
 def _are_stars(links: DataFrame) -> bool:
@@ -38,9 +39,9 @@ def component_roots(links: DataFrame) -> DataFrame:
     """From links between a ``node`` and a smaller ``root``: each node with the smallest one that it reaches.
 
     Those smallest nodes get no row. Links never grow in number, and neighbours are only ever reduced to their
-    minimum, never gathered, so a hub costs one partial aggregate per task and a join that Spark can split.
+    minimum, never gathered, so a hub costs one partial aggregate per task. Its links are joined in pieces.
     """
     links = materialize(links.distinct())
     while not _are_stars(links):
-        links = materialize(_large_star(_small_star(links)))
+        links = materialize(_large_star(materialize(_small_star(links))))
     return links
