@@ -5,6 +5,9 @@ placeholders. Windows of the templates are joined by hash. The windows that put
 document form an *alignment*, which binds each of the item's values to the document's value in that slot. It counts
 only if the bindings are consistent: a value has one replacement throughout, and different names stay different.
 
+The windows that a document shares with the benchmark are its *quotation*. Each distinct quotation is aligned once,
+so a stock phrase that many documents and many items hold does not pair each of those documents with each item.
+
 Only Spark SQL functions are used, and no text is shuffled while the benchmark's windows are few enough to broadcast.
 
 Null and empty texts match nothing, and long ones are searched whole. Repeated rows of either table count once.
@@ -13,7 +16,7 @@ Null ids are ids like any other. With an empty benchmark every document is clean
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from emberfit.llm import corpus
@@ -161,24 +164,29 @@ def _bindings() -> Column:
 
 
 def _union(arrays: Column) -> Column:
-    """Aggregate: the distinct elements of a group's arrays. Groups here lie within one document and one item."""
+    """Aggregate: the distinct elements of a group's arrays. Groups here lie within one quotation and one item."""
     return F.array_distinct(F.flatten(F.collect_set(arrays)))
 
 
-def benchmark_matches(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
-    """A row for each document (``doc_id``, ``digest``) and ``item_id`` that it holds.
-
-    ``coverage`` is the share of the item's tokens found, and ``reparameterised`` whether any value was replaced.
-    """
-    items = corpus.settle(_item_windows(benchmark, matching))
-    # The leads are distinct, so this first join sifts the windows without multiplying them by the items.
+def _shared_windows(docs: DataFrame, items: DataFrame, matching: Matching) -> DataFrame:
+    """The documents' windows that some item has too. A document's ``quotation`` is a 128-bit hash of all of them."""
+    # Leads and keys are distinct, so these joins sift the windows without multiplying them by the items.
     leads = items.select("lead", "width").distinct()
     promising = join_lookup(_windows(corpus.keyed_texts(docs), matching), leads, ["lead"])
     trimmed = promising.withColumns({name: F.slice(name, 1, F.col("width")) for name in ("shape", "values")})
     keyed = trimmed.select(*corpus.ROW_KEY, "place", "shape", "values", _window_key())
-    joined = join_lookup(keyed, items.drop("lead", "width"), ["key"])
+    shared = join_lookup(keyed, items.select("key").distinct(), ["key"]).distinct()
+
+    document = Window.partitionBy(*corpus.ROW_KEY)
+    from_first = shared.withColumn("place", F.col("place") - F.min("place").over(document))
+    halves = [F.bit_xor(F.xxhash64(F.lit(half), "place", "shape", "values")).over(document) for half in range(2)]
+    return from_first.withColumn("quotation", F.concat_ws("-", *map(F.hex, halves)))
+
 
-    pair = [*corpus.ROW_KEY, "item_id", "item_digest", "item_tokens"]
+def _quoted_items(windows: DataFrame, items: DataFrame, matching: Matching) -> DataFrame:
+    """Align the windows of each ``quotation`` with the items, and keep the items that it holds enough of."""
+    joined = join_lookup(windows, items.drop("lead", "width"), ["key"])
+    pair = ["quotation", "item_id", "item_digest", "item_tokens"]
     tokens = F.sequence("item_place", F.col("item_place") + F.size("shape") - 1)
     alignments = joined.groupBy(*pair, F.col("place") - F.col("item_place")).agg(
         _union(tokens).alias("covered"), _union(_bindings()).alias("bindings")
@@ -191,7 +199,24 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, matching: Matching
         .withColumn("coverage", F.col("n_covered") / F.col("item_tokens"))
     )
     enough = (F.col("n_covered") >= matching.enough_tokens) | (F.col("coverage") >= matching.enough_share)
-    return found.where(enough).select(*corpus.ROW_KEY, "item_id", "coverage", "reparameterised")
+    return found.where(enough).select("quotation", "item_id", "coverage", "reparameterised")
+
+
+def _quotations(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> tuple[DataFrame, DataFrame]:
+    """The ``quotation`` of each document that has one, and the items that each distinct quotation holds."""
+    items = corpus.settle(_item_windows(benchmark, matching))
+    windows = corpus.settle(_shared_windows(docs, items, matching))
+    holders = windows.where("place = 0").select(*corpus.ROW_KEY, "quotation").distinct()
+    return holders, _quoted_items(windows.drop(*corpus.ROW_KEY).distinct(), items, matching)
+
+
+def benchmark_matches(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
+    """A row for each document (``doc_id``, ``digest``) and ``item_id`` that it holds.
+
+    ``coverage`` is the share of the item's tokens found, and ``reparameterised`` whether any value was replaced.
+    """
+    holders, matches = _quotations(docs, benchmark, matching)
+    return join_lookup(holders, matches, ["quotation"]).drop("quotation")
 
 
 def contamination_report(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
@@ -199,22 +224,24 @@ def contamination_report(docs: DataFrame, benchmark: DataFrame, matching: Matchi
 
     That is the ``item_id`` with the most ``coverage`` (the smallest among equals), and if it was ``reparameterised``.
     """
+    holders, matches = _quotations(docs, benchmark, matching)
     ranking = F.struct((-F.col("coverage")).alias("lack"), "item_id", "reparameterised")
-    found = benchmark_matches(docs, benchmark, matching).groupBy(*corpus.ROW_KEY).agg(
-        F.count("*").alias("n_items"), F.min(ranking).alias("best")
-    )
+    best = matches.groupBy("quotation").agg(F.count("*").alias("n_items"), F.min(ranking).alias("best"))
+    found = join_lookup(holders, best.select("quotation", "n_items", "best.*"), ["quotation"])
     found = found.withColumnsRenamed({"doc_id": "found_id", "digest": "found_digest"})
     keys = corpus.keyed_texts(docs).drop("text")
     return keys.join(found, F.expr("doc_id <=> found_id AND digest = found_digest"), "left").selectExpr(
         "doc_id",
         "n_items IS NOT NULL AS contaminated",
         "coalesce(n_items, 0) AS n_items",
-        "best.item_id",
-        "coalesce(-best.lack, 0) AS coverage",
-        "coalesce(best.reparameterised, false) AS reparameterised",
+        "item_id",
+        "coalesce(-lack, 0) AS coverage",
+        "coalesce(reparameterised, false) AS reparameterised",
     )
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """The documents, with all their columns, that hold no benchmark item."""
-    return corpus.select_rows(docs, corpus.settle(benchmark_matches(docs, benchmark, matching)), keep=False)
+    holders, matches = _quotations(docs, benchmark, matching)
+    leaking = join_lookup(holders, matches.select("quotation").distinct(), ["quotation"])
+    return corpus.select_rows(docs, corpus.settle(leaking), keep=False)

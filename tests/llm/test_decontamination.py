@@ -6,7 +6,7 @@ from functools import partial
 import pytest
 
 from emberfit.llm import decontamination, jobs
-from emberfit.llm.decontamination import Matching, contamination_report, drop_contaminated
+from emberfit.llm.decontamination import Matching, benchmark_matches, contamination_report, drop_contaminated
 from emberfit.operators import joins
 from emberfit.sources.tables import literal_table
 from tests.comparing import assert_same_rows, physical_plan, rows_of
@@ -61,6 +61,24 @@ def test_conflicts_can_be_tolerated(spark, benchmark):
     assert_same_rows(report, [(1, True, 1, 1, 1.0, True)])
 
 
+def test_a_phrase_of_many_items_and_documents_is_aligned_once(spark):
+    preamble = made_up.prose(15, 7000)
+    items = [(n, f"{preamble} {made_up.prose(15, 7001 + n)}") for n in range(30)]
+    benchmark = literal_table(spark, items, "item_id bigint, text string")
+    rows = [(n, f"{made_up.prose(n, n)} begin {preamble} end") for n in range(50)] + [(50, items[7][1])]
+    docs = made_up.documents(spark, rows)
+    holders, matches = decontamination._quotations(docs, benchmark, Matching())
+    assert (holders.count(), matches.count()) == (len(rows), 2 * len(items))
+    report = contamination_report(docs, benchmark).select("doc_id", "n_items", "item_id", "coverage")
+    assert_same_rows(report, [(n, 30, 0, 0.5) for n in range(50)] + [(50, 30, 7, 1.0)])
+
+
+def test_every_item_of_a_document_is_listed(spark, benchmark):
+    both = f"{CASES['new values'][0]} {SHORT_ITEM}"
+    matches = benchmark_matches(made_up.documents(spark, [(1, both), (1, both), (2, ITEM)]), benchmark)
+    assert_same_rows(matches.drop("digest"), [(1, 1, 1.0, True), (1, 2, 1.0, False), (2, 1, 1.0, False)])
+
+
 def test_only_the_leaking_rows_are_dropped(spark, benchmark, rows):
     leaks = [(None, ITEM), (5, ITEM), (7, f"{made_up.prose(20_000, 0)} {ITEM}"), (8, ITEM), (8, ITEM)] if rows else []
     docs = made_up.documents(spark, rows + leaks)
