@@ -4,6 +4,7 @@ Both sides become *templates*: lower-cased words without punctuation, in which n
 placeholders. Windows of the templates are joined by hash. The windows that put an item at the same offset in a
 document form an *alignment*, which binds each of the item's values to the document's value in that slot. It counts
 only if the bindings are consistent: a value has one replacement throughout, and different names stay different.
+If they are not, but it repeats a long passage of the item word for word, its literal windows still count.
 
 The windows that a document shares with the benchmark are its *quotation*. Each distinct quotation is aligned once,
 so a stock phrase that many documents and many items hold does not pair each of those documents with each item.
@@ -57,7 +58,8 @@ class Matching:
 
     Windows have ``window`` tokens. A shorter item is one window, and one of under ``shortest_item`` tokens is too
     common a phrase to be looked for. Alignments with at most ``max_conflicts`` inconsistent bindings must cover
-    ``enough_tokens`` of the item's tokens, or ``enough_share`` of them.
+    ``enough_tokens`` of the item's tokens, or ``enough_share`` of them. That many unchanged tokens in a row suffice
+    whatever stands around them.
     """
 
     window: int = 8
@@ -168,6 +170,15 @@ def _union(arrays: Column) -> Column:
     return F.array_distinct(F.flatten(F.collect_set(arrays)))
 
 
+def _has_run(places: Column, length: int) -> Column:
+    """Whether distinct places include ``length`` consecutive ones."""
+
+    def among(ordered: Column) -> Column:
+        return F.size(F.filter(ordered, lambda place, k: F.get(ordered, k + length - 1) == place + length - 1)) > 0
+
+    return corpus.let(F.sort_array(places), among)
+
+
 def _shared_windows(docs: DataFrame, items: DataFrame, matching: Matching) -> DataFrame:
     """The documents' windows that some item has too. A document's ``quotation`` is a 128-bit hash of all of them."""
     # Leads and keys are distinct, so these joins sift the windows without multiplying them by the items.
@@ -188,14 +199,18 @@ def _quoted_items(windows: DataFrame, items: DataFrame, matching: Matching) -> D
     joined = join_lookup(windows, items.drop("lead", "width"), ["key"])
     pair = ["quotation", "item_id", "item_digest", "item_tokens"]
     tokens = F.sequence("item_place", F.col("item_place") + F.size("shape") - 1)
+    literal = F.when(F.concat_ws(" ", "values") == F.col("item_values"), tokens)
     alignments = joined.groupBy(*pair, F.col("place") - F.col("item_place")).agg(
-        _union(tokens).alias("covered"), _union(_bindings()).alias("bindings")
+        _union(tokens).alias("covered"), _union(literal).alias("literal"), _union(_bindings()).alias("bindings")
     )
-    changed = F.exists("bindings", lambda binding: binding["original"] != binding["replacement"])
+    consistent = F.col("consistent")
+    covered = F.when(consistent, F.col("covered")).otherwise(F.col("literal"))
+    changed = consistent & F.exists("bindings", lambda binding: binding["original"] != binding["replacement"])
     found = (
-        alignments.where(_conflicts(F.col("bindings")) <= matching.max_conflicts)
+        alignments.withColumn("consistent", _conflicts(F.col("bindings")) <= matching.max_conflicts)
+        .where(consistent | _has_run(F.col("literal"), matching.enough_tokens))
         .groupBy(*pair)
-        .agg(F.size(_union(F.col("covered"))).alias("n_covered"), F.bool_or(changed).alias("reparameterised"))
+        .agg(F.size(_union(covered)).alias("n_covered"), F.bool_or(changed).alias("reparameterised"))
         .withColumn("coverage", F.col("n_covered") / F.col("item_tokens"))
     )
     enough = (F.col("n_covered") >= matching.enough_tokens) | (F.col("coverage") >= matching.enough_share)

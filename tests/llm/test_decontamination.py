@@ -61,6 +61,12 @@ def test_conflicts_can_be_tolerated(spark, benchmark):
     assert_same_rows(report, [(1, True, 1, 1, 1.0, True)])
 
 
+def test_an_inconsistent_slot_does_not_hide_a_long_literal_quotation(spark, benchmark):
+    misnamed = QUESTION.format("Maria", "Tom", "Ben", 12, 5, "kg")
+    docs = made_up.documents(spark, [(1, misnamed), (2, misnamed.partition("Ben")[0])])
+    assert_same_rows(contamination_report(docs, benchmark), [(n, True, 1, 1, 24 / 30, False) for n in (1, 2)])
+
+
 def test_a_phrase_of_many_items_and_documents_is_aligned_once(spark):
     preamble = made_up.prose(15, 7000)
     items = [(n, f"{preamble} {made_up.prose(15, 7001 + n)}") for n in range(30)]
