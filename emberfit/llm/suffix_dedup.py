@@ -107,11 +107,20 @@ def _stretches(batches: Iterable[pa.RecordBatch], length: int, with_bytes: bool)
             yield _records(batch, row, first - offsets[row] + batch["start"].to_numpy()[row], size, **more)
 
 
+def _numbered(values: pa.ChunkedArray) -> np.ndarray:
+    """Equal numbers, from zero, for equal values."""
+    return values.combine_chunks().dictionary_encode().indices.to_numpy().astype(np.int64)
+
+
+def _document_numbers(records: pa.Table) -> np.ndarray:
+    """Number the records' documents. Among billions of them some digests collide, so the id counts too."""
+    return _numbered(pa.chunked_array([_numbered(records["doc_id"]) << 32 | _numbered(records["digest"])]))
+
+
 def _merge_marks(records: pa.Table) -> pa.Table:
     """The union of the byte ranges as maximal marked ranges, keyed by document."""
-    digests = records["digest"].combine_chunks().dictionary_encode()
-    document = digests.indices.to_numpy().astype(np.int64)
-    row_of = np.empty(len(digests.dictionary), np.int64)
+    document = _document_numbers(records)
+    row_of = np.empty(document.max(initial=0) + 1, np.int64)
     row_of[document] = np.arange(len(document))
 
     starts = document << 32 | records["start"].to_numpy()
@@ -119,9 +128,9 @@ def _merge_marks(records: pa.Table) -> pa.Table:
     opens = np.ones(len(starts), bool)
     opens[1:] = starts[1:] > ends[:-1]
     starts, ends = starts[opens], ends[np.roll(opens, -1)]
-    key = digests.dictionary.to_numpy().view(np.uint64)[starts >> 32]
-    marked = np.ones(len(key), bool)
-    return _records(records, row_of[starts >> 32], starts & 0xFFFFFFFF, ends - starts, key=key, marked=marked)
+    rows = row_of[starts >> 32]
+    key = records["digest"].take(rows).to_numpy().view(np.uint64)
+    return _records(records, rows, starts & 0xFFFFFFFF, ends - starts, key=key, marked=np.ones(len(key), bool))
 
 
 def _fold_anchors(records: pa.Table) -> pa.Table:
@@ -140,7 +149,7 @@ def _fold_copies(records: pa.Table) -> pa.Table:
     """Of stretches with the same bytes, let those of the smallest id stand for all, and mark the others."""
     marked = records["marked"].to_numpy()
     waiting = records.filter(~marked)
-    content = waiting["text"].combine_chunks().dictionary_encode().indices.to_numpy()
+    content = _numbered(waiting["text"])
     doc_id = waiting["doc_id"].to_numpy()
     smallest = np.full(len(content), np.iinfo(np.int64).max)
     np.minimum.at(smallest, content, doc_id)
@@ -198,7 +207,7 @@ def _span_lists(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for marks in map(_merge_marks, open_buckets(batches)):
         start = marks["start"].to_numpy()
         spans = pa.StructArray.from_arrays([start, start + marks["size"].to_numpy()], ["start", "end"])
-        firsts = np.flatnonzero(arrays.run_heads(marks["digest"].to_numpy()))
+        firsts = np.flatnonzero(arrays.run_heads(_document_numbers(marks)))
         lists = arrays.list_column(spans, np.append(firsts, len(marks)))
         yield from marks.select(["doc_id", "digest"]).take(firsts).append_column("spans", lists).to_batches()
 
@@ -213,7 +222,7 @@ def _marked_spans(
     def judge_buckets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return by_document.pack(marks for bucket in open_buckets(batches) for marks in judge(bucket))
 
-    in_order = pieces.sortWithinPartitions("digest", "start")
+    in_order = pieces.sortWithinPartitions("digest", "doc_id", "start")
     records = in_order.mapInArrow(lambda batches: by_anchor.pack(cut(batches)), PARCELS)
     marks = by_anchor.deliver(records).mapInArrow(judge_buckets, PARCELS)
     schema = f"doc_id bigint, digest bigint, spans {_SPAN_LIST}"

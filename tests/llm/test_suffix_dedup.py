@@ -69,6 +69,12 @@ def test_crowded_anchors_and_several_hops_change_nothing(spark, length):
     assert_same_rows(deduplicate_bytes(docs, length, Layout(crowd=4, fan_out=2)), brute_force(rows, length))
 
 
+def test_documents_whose_digests_collide_keep_their_own_spans(spark, monkeypatch):
+    monkeypatch.setattr(corpus, "digest_column", lambda: corpus.id_column() % 2)
+    rows = [(n, f"{made_up.prose(3 * n, n)} {made_up.prose(20, 100 + n % 3)}") for n in range(1, 12)]
+    assert_same_rows(deduplicate_bytes(made_up.documents(spark, rows)), brute_force(rows))
+
+
 def test_a_task_that_gets_its_rows_in_another_order_sends_the_same_parcels(spark, monkeypatch):
     sent, deliver = [], parcels.Route.deliver
 
