@@ -2,9 +2,10 @@
 
 A document's term frequencies meet the vocabulary in two joins. The most frequent terms, as many as fit a fixed
 number of bytes, are broadcast and joined where the text lies. That takes most rows, and every hot key, out of the
-shuffle join that serves all other terms.
+shuffle join that serves all other terms. In both joins a very long term goes by its SHA-256.
 """
 
+import hashlib
 import itertools
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
@@ -12,7 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emberfit.llm import arrays, corpus
@@ -21,9 +22,12 @@ from emberfit.llm import arrays, corpus
 Splitter = Callable[[pa.Array], tuple[pa.Array, np.ndarray]]
 
 FREQUENT_BYTES = 16 << 20
-_LONGEST_FREQUENT_TERM = 1024
 _COUNTED_AT_ONCE_BYTES = 24 << 20
 
+# A longer term is joined by its hash, after a byte that is no UTF-8 and so begins no term.
+_LONGEST_KEY = 256
+_HASH_MARK = b"\xfe"
+
 
 @dataclass(frozen=True)
 class SplitTexts:
@@ -55,14 +59,25 @@ def count_terms(docs: DataFrame, open_splitter: Callable[[], Splitter]) -> DataF
     return partial.groupBy("term").agg(F.sum("count").alias("count"))
 
 
+def _join_key(term: Column) -> Column:
+    hashed = F.concat(F.lit(_HASH_MARK), F.unhex(F.sha2(term, 256)))
+    return F.when(F.length(term) > _LONGEST_KEY, hashed).otherwise(term)
+
+
+def _join_keys(terms: pa.Array) -> pa.Array:
+    """``_join_key`` inside a task."""
+    is_long = pc.greater(pc.binary_length(terms), _LONGEST_KEY)
+    hashed = [_HASH_MARK + hashlib.sha256(term).digest() for term in terms.filter(is_long).to_pylist()]
+    return pc.replace_with_mask(terms, is_long, pa.array(hashed, terms.type)) if hashed else terms
+
+
 def _frequent_terms(vocabulary: DataFrame, most_bytes: int) -> pa.Table:
     """The terms from the lowest count on at which they fit. A histogram of under 300 cells tells that count."""
-    short = vocabulary.where(F.length("term") <= _LONGEST_FREQUENT_TERM)
-    level = F.floor(4 * F.log2("count"))
-    cells = sorted(short.groupBy(level).agg(F.sum(F.length("term") + 8 * len(short.columns))).collect(), reverse=True)
+    level, row_bytes = F.floor(4 * F.log2("count")), F.length("term") + 8 * len(vocabulary.columns)
+    cells = sorted(vocabulary.groupBy(level).agg(F.sum(row_bytes)).collect(), reverse=True)
     totals = itertools.accumulate(size for _, size in cells)
     fitting = [cell[0] for cell, total in zip(cells, totals) if total <= most_bytes]
-    return short.where(level >= fitting[-1] if fitting else F.lit(False)).drop("count").toArrow().combine_chunks()
+    return vocabulary.where(level >= fitting[-1] if fitting else F.lit(False)).drop("count").toArrow().combine_chunks()
 
 
 def sum_over_documents(
@@ -78,6 +93,7 @@ def sum_over_documents(
     ``measures`` are further numbers per text, computed while it is split anyway.
     """
     facts = [column for column in vocabulary.columns if column not in ("term", "count")]
+    vocabulary = vocabulary.withColumn("term", _join_key(F.col("term")))
     shared = docs.sparkSession.sparkContext.broadcast(_frequent_terms(vocabulary, frequent_bytes))
 
     def join_frequent(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -88,13 +104,14 @@ def sum_over_documents(
             occurrences = arrays.owners(part.offsets) << 32 | part.terms.indices.to_numpy()
             pairs, frequency = np.unique(occurrences, return_counts=True)
             row, term = pairs >> 32, pairs & 0xFFFFFFFF
-            entry = pc.index_in(part.terms.dictionary, frequent["term"])
+            distinct = _join_keys(part.terms.dictionary)
+            entry = pc.index_in(distinct, frequent["term"])
             values = [frequent[fact].take(entry).fill_null(0).to_numpy() for fact in facts]
             sums = [np.bincount(row, frequency * value[term], len(batch)) for value in values]
             sums = np.column_stack([*sums, *[measure(part) for measure in measures.values()]]).astype(np.float64)
 
             keys, rare = pa.table(batch.select(corpus.ROW_KEY)), entry.is_null().to_numpy(False)[term]
-            lookups = keys.take(row[rare]).append_column("term", part.terms.dictionary.take(term[rare]))
+            lookups = keys.take(row[rare]).append_column("term", distinct.take(term[rare]))
             so_far = arrays.list_column(sums.ravel(), np.arange(len(batch) + 1) * sums.shape[1])
             rows = [lookups.append_column("frequency", pa.array(frequency[rare])), keys.append_column("sums", so_far)]
             yield from pa.concat_tables(rows, promote_options="default").to_batches()
