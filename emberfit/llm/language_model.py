@@ -2,7 +2,7 @@
 
 Training is one pass in a few synchronous steps. A step's documents are chosen by a hash, tasks sum their gradients,
 the sums are added up in a tree, and the weights move by the gradient over the curvature seen so far. So the model
-does not depend on partitioning, beyond rounding. Word counts stay in a table, however many words there are.
+does not depend on partitioning, beyond rounding. Words and their symbols stay in a table, however many there are.
 """
 
 import dataclasses
@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emberfit.llm import arrays, corpus
-from emberfit.llm.maxent import END, MaxEntModel, symbols_of
-from emberfit.llm.term_sums import FREQUENT_BYTES, SplitTexts, count_terms, split_texts, sum_over_documents
+from emberfit.llm.maxent import END, MaxEntModel, Outputs
+from emberfit.llm.term_sums import FREQUENT_BYTES, count_terms, map_ranked_texts, rank_terms
 from emberfit.settings import require_positive
 from emberfit.workspace import broadcast
 
@@ -31,11 +31,14 @@ _BLOCK_VALUES = 1 << 17
 _ADDED_AT_ONCE = 64
 _TASKS_PER_SUM = 8
 _BLOCKS = "source int, block int, values binary"
+_SCORES = """
+    doc_id bigint, digest bigint, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double
+"""
 
 
 @dataclass(frozen=True)
 class Training:
-    """``width`` classes of as many outputs, ``hashed_rows`` of weights for each softmax, and the steps of the pass."""
+    """``width`` choices in each softmax, ``hashed_rows`` in each of two tables of weights, and the steps of the pass."""
 
     width: int = 32
     hashed_rows: int = 1 << 16
@@ -51,7 +54,7 @@ class Training:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A stored table of each training word (``term``, ``count``), its totals, and the weights for contexts."""
+    """A stored table of each training word (``term``, ``count``, ``rank``), its totals, and the context model."""
 
     vocabulary: DataFrame
     n_texts: int
@@ -60,6 +63,11 @@ class LanguageModel:
     context: MaxEntModel
 
 
+def _unseen(outputs: Outputs) -> int:
+    """The symbol of the words that were not seen in training."""
+    return outputs.n_symbols - 1
+
+
 def _sum_blocks(blocks: DataFrame, n_sources: int) -> np.ndarray | None:
     """Add up the tasks' float vectors, which come in blocks, no more than a few at a time."""
 
@@ -88,13 +96,13 @@ def _gradient(texts: DataFrame, model: MaxEntModel, n_tasks: int) -> tuple[np.nd
     def zeros() -> np.ndarray:
         return np.zeros(size + size // shape[2], np.float32)
 
-    frequent, mass = model.frequent, model.mass
+    outputs, dtype = model.outputs, np.min_scalar_type(_unseen(model.outputs))
     with broadcast(texts.sparkSession, model.weights) as weights:
 
         def accumulate(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            sums, current = zeros(), MaxEntModel(frequent, mass, weights.value)
+            sums, current = zeros(), MaxEntModel(outputs, weights.value)
             for batch in batches:
-                current.add_gradient(arrays.flat_bytes(batch["symbols"])[0].view(np.uint16), *parts_of(sums))
+                current.add_gradient(arrays.flat_bytes(batch["symbols"])[0].view(dtype), *parts_of(sums))
             borders = np.append(np.arange(0, len(sums), _BLOCK_VALUES), len(sums))
             block = np.arange(len(borders) - 1, dtype=np.int32)
             source = np.full_like(block, TaskContext.get().partitionId())
@@ -105,51 +113,44 @@ def _gradient(texts: DataFrame, model: MaxEntModel, n_tasks: int) -> tuple[np.nd
     return parts_of(zeros() if total is None else total)
 
 
-def _unigram_model(vocabulary: DataFrame, n_texts: int, training: Training) -> MaxEntModel:
-    """The model before training. Three quarters of its outputs are single words."""
-    n_symbols = training.width**2
-    ranked = vocabulary.orderBy(F.desc("count"), "term").limit(n_symbols * 3 // 4 - 1)
-    frequent = pa.array([row.term for row in ranked.collect()], pa.binary())
+def _unigram_model(counts: DataFrame, n_texts: int, training: Training) -> MaxEntModel:
+    """The model before training. Its symbols are ``END``, then every word by its rank, then the unseen word."""
+    # A corpus of n words has fewer than sqrt(2 n) distinct counts.
+    words_by_count = sorted(counts.groupBy("count").agg(F.count("*")).collect(), reverse=True)
+    count, sizes = np.array([(n_texts, 1), *words_by_count, (0, 1)], np.int64).T
+    weights = np.zeros((2, training.hashed_rows, training.width), np.float32)
+    return MaxEntModel(Outputs(sizes, count + 1, training.width), weights)
 
-    def weigh(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        mass = np.zeros(n_symbols, np.int64)
-        for batch in batches:
-            np.add.at(mass, symbols_of(batch["term"], frequent, n_symbols), batch["count"].to_numpy() + 1)
-        yield pa.record_batch({"symbol": np.arange(n_symbols), "mass": mass})
 
-    mass = np.ones(n_symbols)
-    mass[END] += n_texts
-    weighed = vocabulary.mapInArrow(weigh, "symbol bigint, mass bigint")
-    for symbol, total in weighed.groupBy("symbol").sum("mass").collect():
-        mass[symbol] += total
-    return MaxEntModel(frequent, mass, np.zeros((2, training.hashed_rows, training.width), np.float32))
+def _closed(ranks: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The symbols of several texts in a row, each closed by ``END``, and each text's offsets in them."""
+    return np.insert(ranks, offsets[1:], END), offsets + np.arange(len(offsets))
 
 
-def _symbols_by_step(docs: DataFrame, model: MaxEntModel, steps: int) -> DataFrame:
+def _symbols_by_step(docs: DataFrame, vocabulary: DataFrame, unseen: int, steps: int) -> DataFrame:
     """Store the texts as symbols, so that a step reads only its own."""
-    alphabet = dataclasses.replace(model, weights=model.weights[:, :0])
 
-    def convert(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in arrays.slices(batches):
-            part = split_texts(batch["text"], arrays.split_words)
-            borders = 2 * (part.offsets + np.arange(len(part.offsets)))
-            symbols = arrays.binary_column(alphabet.symbols(part.terms, part.offsets).view(np.uint8), borders)
-            yield pa.record_batch({"symbols": symbols, "step": batch["digest"].to_numpy() % steps})
+    def convert(keys: pa.RecordBatch, ranks: np.ndarray, offsets: np.ndarray) -> pa.RecordBatch:
+        symbols, offsets = _closed(ranks, offsets)
+        packed = arrays.binary_column(symbols.view(np.uint8), symbols.itemsize * offsets)
+        return pa.record_batch({"symbols": packed, "step": keys["digest"].to_numpy() % steps})
 
-    return corpus.settle(corpus.keyed_texts(docs).mapInArrow(convert, "symbols binary, step bigint"), ["step"])
+    schema = "symbols binary, step bigint"
+    texts = map_ranked_texts(docs, lambda: arrays.split_words, vocabulary, unseen, convert, schema)
+    return corpus.settle(texts, ["step"])
 
 
 def fit_language_model(docs: DataFrame, training: Training = Training()) -> LanguageModel:
     """Learn from every row, a repeated one as often as it occurs. Tokens are as ``score_documents`` says."""
-    vocabulary = corpus.settle(count_terms(docs, lambda: arrays.split_words))
-    n_words, n_distinct_words = vocabulary.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
+    counts = corpus.settle(count_terms(docs, lambda: arrays.split_words))
+    n_words, n_distinct_words = counts.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
     n_texts = docs.count()
-    model = _unigram_model(vocabulary, n_texts, training)
+    vocabulary, model = rank_terms(counts), _unigram_model(counts, n_texts, training)
 
-    texts = _symbols_by_step(docs, model, training.steps)
+    texts = _symbols_by_step(docs, vocabulary, _unseen(model.outputs), training.steps)
     n_tasks = max(1, math.ceil((n_words + n_texts) / training.steps / _TOKENS_PER_TASK))
     # A weight's curvature is about the number of times that its output is expected, or is found if that is more.
-    expected_per_visit = np.stack([model.prior.sum(axis=1), model.prior.sum(axis=0)]).astype(np.float32)[:, None]
+    expected_per_visit = model.outputs.expected_choices()[:, None]
     curvature = np.full_like(model.weights, training.damping)
     for step in range(training.steps):
         gradient, visits = _gradient(texts.where(F.col("step") == step), model, n_tasks)
@@ -167,25 +168,22 @@ def score_documents(docs: DataFrame, model: LanguageModel, frequent_bytes: int =
     unigram model. A null or empty text has only its end token. Rows equal in id and text give one result, and a
     null id is an id like any other. A model learnt from nothing knows no token. An empty table gives no rows.
     """
-    context = model.context
-
-    def in_context(part: SplitTexts) -> np.ndarray:
-        per_token = context.log_probabilities(context.symbols(part.terms, part.offsets))
-        return np.add.reduceat(per_token, part.offsets[:-1] + np.arange(len(part.texts)))
-
-    facts = model.vocabulary.withColumns({"known": F.lit(1), "log_count": F.log10(F.col("count") + 1)})
-    measures = {"n_tokens": lambda part: np.diff(part.offsets) + 1, "in_context": in_context}
-    sums = sum_over_documents(docs, lambda: arrays.split_words, facts, measures, frequent_bytes)
-
-    end_is_known = int(model.n_texts > 0)
-    train_tokens = model.n_words + model.n_texts
-    log_counts = F.col("log_count") + math.log10(model.n_texts + 1)
-    log_total = math.log10(train_tokens + model.n_distinct_words + end_is_known + 1)
-    return sums.select(
-        "doc_id",
-        F.col("n_tokens").cast("bigint"),
-        (F.col("known").cast("bigint") + end_is_known).alias("n_known"),
-        F.lit(train_tokens).cast("bigint").alias("train_tokens"),
-        (log_counts - F.col("n_tokens") * log_total).alias("base_score"),
-        (log_counts + F.col("in_context")).alias("score"),
+    context, train_tokens = model.context, model.n_words + model.n_texts
+    log_total = math.log10(train_tokens + model.n_distinct_words + int(model.n_texts > 0) + 1)
+
+    def score(keys: pa.RecordBatch, ranks: np.ndarray, offsets: np.ndarray) -> pa.RecordBatch:
+        symbols, offsets = _closed(ranks, offsets)
+        mass, firsts, n_tokens = context.outputs.mass(symbols), offsets[:-1], np.diff(offsets)
+        sums = {
+            "n_tokens": n_tokens,
+            "n_known": np.add.reduceat(mass > 1, firsts, dtype=np.int64),
+            "train_tokens": np.full_like(n_tokens, train_tokens),
+            "base_score": np.add.reduceat(np.log10(mass), firsts) - n_tokens * log_total,
+            "score": np.add.reduceat(context.log_probabilities(symbols), firsts),
+        }
+        return pa.record_batch({name: keys[name] for name in corpus.ROW_KEY} | sums)
+
+    scores = map_ranked_texts(
+        docs, lambda: arrays.split_words, model.vocabulary, _unseen(context.outputs), score, _SCORES, frequent_bytes
     )
+    return scores.dropDuplicates(list(corpus.ROW_KEY)).drop("digest")

@@ -1,21 +1,20 @@
 """A hashed maximum-entropy language model with a class-factored softmax: the arithmetic that tasks do on a batch.
 
-There are ``width`` classes of ``width`` *outputs* each, binned by frequency (Goodman, 2001; Mikolov et al., 2011).
-The end of a text and each frequent word is an output. All other words share outputs by their last bytes, and divide
-an output's probability by their counts plus one, which leaves one share for unseen words. So::
+Every training word is a *symbol* of its own, as history and as output; so are the end of a text and the unseen word.
+The symbols are binned by frequency into ``width`` classes (Goodman, 2001; Mikolov et al., 2011). A class of more than
+``width`` symbols is divided into subclasses, and those again (Morin and Bengio, 2005), so that the cost of a token
+grows only with the logarithm of the vocabulary::
 
-    P(word | history) = P(class | history) * P(output | class, history) * (count + 1) / mass of the output
+    P(word | history) = P(class | history) * P(subclass | class, history) * ... * P(word | last subclass, history)
 
-The first two factors are softmaxes over the unigram prior plus one hashed row of weights for each feature of the
-history. With zero weights the model is an add-one unigram model.
+Each factor is a softmax over the unigram prior plus one hashed row of weights for each feature of the history. With
+zero weights the model is an add-one unigram model.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 
 from emberfit.llm import arrays
 
@@ -23,73 +22,138 @@ from emberfit.llm import arrays
 FEATURES = ((1,), (1, 2), (2,), (3,))
 
 END = 0
-_ENDING_BYTES = 3
-_TOKENS_AT_ONCE = 2048
-
-
-def symbols_of(words: pa.Array, frequent: pa.Array, n_symbols: int) -> np.ndarray:
-    """Number the words' outputs: after ``END`` the frequent words in order, then the hashed endings of the rest."""
-    data, offsets = arrays.flat_bytes(words)
-    ending = np.zeros(len(words), np.int64)
-    for back in range(1, _ENDING_BYTES + 1):
-        ending = ending << 8 | data[np.maximum(offsets[1:] - back, offsets[:-1])]
-    shared = (arrays.mix(ending) % np.uint64(n_symbols - 1 - len(frequent))).astype(np.int64) + len(frequent)
-    own = pc.index_in(words, frequent).fill_null(-1).to_numpy()
-    return (1 + np.where(own >= 0, own, shared)).astype(np.uint16)
+_TOKENS_AT_ONCE = 4096
+
+
+class Outputs:
+    """The classes and subclasses of symbols that come in runs: ``sizes[k]`` symbols, each of mass ``masses[k]``.
+
+    Words ranked by count make one run per distinct count. Only the subclasses in which a run or a class ends have an
+    uneven prior, so nothing is held per word.
+    """
+
+    def __init__(self, sizes: np.ndarray, masses: np.ndarray, width: int):
+        self.width, self.n_symbols, self._masses = width, int(sizes.sum()), masses
+        self._runs, self._mass_before = arrays.offsets_of(sizes), arrays.offsets_of(sizes * masses)
+        self._borders, self._spans = self._bin_classes()
+        self._class_prior = self._shares(self._borders)
+        lasts = np.concatenate([self._runs[1:], self._borders[1:]]) - 1
+        self._uneven = [self._priors_of(first, span, end) for _, first, span, end in self._descend(lasts)]
+
+    def mass(self, symbols: np.ndarray) -> np.ndarray:
+        """Each symbol's mass."""
+        return self._masses[np.searchsorted(self._runs, symbols, "right") - 1]
+
+    def _mass_between(self, borders: np.ndarray) -> np.ndarray:
+        return np.diff(np.interp(borders, self._runs, self._mass_before))
+
+    def _shares(self, borders: np.ndarray) -> np.ndarray:
+        mass = self._mass_between(borders)
+        return (mass / mass.sum(axis=-1, keepdims=True)).astype(np.float32)
+
+    def _bin_classes(self) -> tuple[np.ndarray, np.ndarray]:
+        """The borders of the classes, and how many symbols each part of a class spans.
+
+        A class's size is the power of ``width`` that comes closest to an even share of mass. The last takes the rest.
+        """
+        borders, spans = [0], []
+        for classes_left in range(self.width, 0, -1):
+            first, span = borders[-1], 1
+            while first + span * self.width < self.n_symbols:
+                ends = [first + span * self.width, first + span * self.width**2, self.n_symbols]
+                smaller, larger, rest = self._mass_between(np.array([first, *ends])).cumsum()
+                if smaller * larger >= (rest / classes_left) ** 2 and classes_left > 1:
+                    break
+                span *= self.width
+            borders.append(min(first + span * self.width, self.n_symbols))
+            spans.append(span)
+        return np.array(borders), np.array(spans)
+
+    def _classes(self, symbols: np.ndarray) -> np.ndarray:
+        return np.searchsorted(self._borders, symbols, "right") - 1
+
+    def _descend(self, symbols: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """By depth: the tokens that get there, their subclass's first symbol, its parts' span, and the class's end."""
+        tokens, classes = np.arange(len(symbols)), self._classes(symbols)
+        first, span, end = self._borders[classes], self._spans[classes], self._borders[classes + 1]
+        while len(tokens):
+            yield tokens, first, span, end
+            deeper = np.flatnonzero(span > 1)
+            tokens, first, span, end = tokens[deeper], first[deeper], span[deeper], end[deeper]
+            first, span = first + (symbols[tokens] - first) // span * span, span // self.width
+
+    def _parts(self, first: np.ndarray, span: np.ndarray, end: np.ndarray) -> np.ndarray:
+        return np.minimum(first[:, None] + span[:, None] * np.arange(self.width + 1), end[:, None])
+
+    def _priors_of(self, first: np.ndarray, span: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct subclasses in order and their priors, followed by the even prior of all others."""
+        first, once = np.unique(first, return_index=True)
+        priors = self._shares(self._parts(first, span[once], end[once]))
+        return np.append(first, self.n_symbols), np.vstack([priors, np.full(self.width, 1 / self.width, np.float32)])
+
+    def expected_choices(self) -> np.ndarray:
+        """The unigram probability of each class, and of each place within a class."""
+        mass = self._mass_between(self._parts(self._borders[:-1], self._spans, self._borders[1:]))
+        return (np.stack([mass.sum(axis=1), mass.sum(axis=0)]) / mass.sum()).astype(np.float32)
+
+    def choices(self, symbols: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """For each factor: the tokens that have it, the first symbol they choose among, their choice, and its prior."""
+        yield np.arange(len(symbols)), np.zeros_like(symbols), self._classes(symbols), self._class_prior
+        for (tokens, first, span, _), (uneven, priors) in zip(self._descend(symbols), self._uneven):
+            entry = np.searchsorted(uneven, first)
+            prior = priors.take(np.where(uneven[entry] == first, entry, -1), axis=0)
+            yield tokens, first, (symbols[tokens] - first) // span, prior
+
+
+def _feature_keys(history: dict[int, np.ndarray]) -> Iterator[np.ndarray]:
+    """For each feature, a 64-bit hash of the symbols that it looks at."""
+    for key, feature in zip(arrays.mix(np.arange(len(FEATURES)) + 1), FEATURES):
+        for back in feature:
+            key = arrays.mix(key + history[back])
+        yield key
 
 
 @dataclass(frozen=True)
 class MaxEntModel:
-    """``mass`` by symbol, and ``weights`` of shape (2, hashed rows, width) for the class and the output softmax."""
+    """``weights`` has the shape (2, hashed rows, width): for the class softmax, and for those within classes."""
 
-    frequent: pa.Array
-    mass: np.ndarray
+    outputs: Outputs
     weights: np.ndarray
 
     @property
     def width(self) -> int:
-        """The number of classes, and of outputs in each."""
+        """The number of choices in a softmax."""
         return self.weights.shape[2]
 
-    @property
-    def prior(self) -> np.ndarray:
-        """The unigram probabilities, by class and place in the class."""
-        return (-np.sort(-self.mass) / self.mass.sum()).reshape(self.width, self.width)
-
-    def symbols(self, words: pa.DictionaryArray, offsets: np.ndarray) -> np.ndarray:
-        """The symbols of several texts in a row, each closed by ``END``."""
-        distinct = symbols_of(words.dictionary, self.frequent, len(self.mass))
-        return np.insert(distinct[words.indices.to_numpy()], offsets[1:], END)
-
-    def _softmaxes(self, symbols: np.ndarray) -> Iterator[tuple[slice, int, np.ndarray, np.ndarray, np.ndarray]]:
-        """For each batch and factor: the tokens, the factor, their hashed rows, their targets and the probabilities."""
-        place_of = np.argsort(np.argsort(-self.mass, kind="stable"))
-        class_bias, output_bias = np.log(self.prior.sum(axis=1), dtype=np.float32), np.log(self.prior, dtype=np.float32)
+    def _softmaxes(self, symbols: np.ndarray) -> Iterator[tuple[np.ndarray, int, np.ndarray, np.ndarray, np.ndarray]]:
+        """For each batch and factor: the tokens, the table of weights, its rows, the targets and the probabilities."""
         reach = max(map(max, FEATURES))
         padded = np.concatenate([np.full(reach, END, symbols.dtype), symbols])
         ones = np.ones(self.width, np.float32)
         for low in range(0, len(symbols), _TOKENS_AT_ONCE):
-            tokens = slice(low, min(low + _TOKENS_AT_ONCE, len(symbols)))
+            batch = slice(low, min(low + _TOKENS_AT_ONCE, len(symbols)))
             history, within_text = {}, True
             for back in range(1, reach + 1):
-                history[back] = padded[reach - back :][tokens].astype(np.uint64) * within_text
+                history[back] = padded[reach - back :][batch].astype(np.uint64) * within_text
                 within_text = history[back] != END
-            fields = {back: (earlier + 1) << np.uint64(16 * back) for back, earlier in history.items()}
-            keys = np.stack([sum(fields[back] for back in feature) for feature in FEATURES])
-
-            classes, places = np.divmod(place_of[symbols[tokens]], self.width)
-            for factor, (hashed, targets) in enumerate([(keys, classes), (keys + classes.astype(np.uint64), places)]):
-                rows = (arrays.mix(hashed) >> np.uint64(32)).view(np.int64) * self.weights.shape[1] >> 32
-                scores = output_bias.take(classes, axis=0) if factor else np.tile(class_bias, (len(classes), 1))
-                for row in rows:
-                    scores += self.weights[factor].take(row, axis=0)
+            keys = np.stack(list(_feature_keys(history)))
+
+            choices = self.outputs.choices(symbols[batch].astype(np.int64))
+            for depth, (tokens, first, targets, prior) in enumerate(choices):
+                table = min(depth, 1)
+                hashed = (keys.take(tokens, axis=1) ^ arrays.mix(first << 6 | depth)) * arrays.GOLDEN
+                rows = (hashed >> np.uint64(32)).view(np.int64) * self.weights.shape[1] >> 32
+                scores = self.weights[table].take(rows[0], axis=0)
+                for row in rows[1:]:
+                    scores += self.weights[table].take(row, axis=0)
                 np.exp(scores, out=scores)
+                scores *= prior
                 scores /= (scores @ ones)[:, None]
-                yield tokens, factor, rows, targets, scores
+                yield low + tokens, table, rows, targets, scores
 
     def log_probabilities(self, symbols: np.ndarray) -> np.ndarray:
-        """For each token: log10 of its output's probability over that output's mass."""
-        result = -np.log10(self.mass)[symbols]
+        """The log10 probability of each token of several texts in a row, each closed by ``END``."""
+        result = np.zeros(len(symbols))
         for tokens, _, _, targets, probabilities in self._softmaxes(symbols):
             result[tokens] += np.log10(probabilities[np.arange(len(targets)), targets])
         return result
@@ -98,9 +162,9 @@ class MaxEntModel:
         """Add the gradient of the tokens' negative log-likelihood, and how often each hashed row was used."""
         # Seen as complex numbers, two weights are added at a time.
         pairs = self.width // 2
-        for _, factor, rows, targets, errors in self._softmaxes(symbols):
+        for _, table, rows, targets, errors in self._softmaxes(symbols):
             errors[np.arange(len(targets)), targets] -= 1
-            np.add.at(visits[factor], rows.ravel(), np.float32(1))
+            np.add.at(visits[table], rows.ravel(), np.float32(1))
             for row in rows:
                 cells = (row * pairs)[:, None] + np.arange(pairs)
-                np.add.at(gradient[factor].view(np.complex64).ravel(), cells.ravel(), errors.view(np.complex64).ravel())
+                np.add.at(gradient[table].view(np.complex64).ravel(), cells.ravel(), errors.view(np.complex64).ravel())

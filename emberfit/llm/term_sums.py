@@ -2,7 +2,8 @@
 
 A document's term frequencies meet the vocabulary in two joins. The most frequent terms, as many as fit a fixed
 number of bytes, are broadcast and joined where the text lies. That takes most rows, and every hot key, out of the
-shuffle join that serves all other terms. In both joins a very long term goes by its SHA-256.
+shuffle join that serves all other terms. In both joins a very long term goes by its SHA-256. The same two joins
+turn a text into the ranks of its terms.
 """
 
 import hashlib
@@ -17,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emberfit.llm import arrays, corpus
+from emberfit.operators.ordering import number_rows
 
 # Cuts a column of texts into terms, as UTF-8 bytes, and gives each text's offsets in them.
 Splitter = Callable[[pa.Array], tuple[pa.Array, np.ndarray]]
@@ -124,3 +126,62 @@ def sum_over_documents(
     shares |= {fact: F.coalesce(shares[fact], F.col("frequency") * F.col(fact)) for fact in facts}
     totals = [(F.sum(share) / F.count("sums")).alias(name) for name, share in shares.items()]
     return rows.join(vocabulary, "term", "left").groupBy(*corpus.ROW_KEY).agg(*totals).drop("digest")
+
+
+def rank_terms(counts: DataFrame) -> DataFrame:
+    """From a stored table of counts: each ``term`` as it is joined, its ``count``, and its ``rank`` from 1."""
+    keyed = counts.select(_join_key(F.col("term")).alias("term"), (-F.col("count")).alias("rarity"))
+    return number_rows(keyed, ["rarity", "term"])[0].selectExpr("term", "-rarity AS count", "position + 1 AS rank")
+
+
+def map_ranked_texts(
+    docs: DataFrame,
+    open_splitter: Callable[[], Splitter],
+    vocabulary: DataFrame,
+    unknown: int,
+    routine: Callable[[pa.RecordBatch, np.ndarray, np.ndarray], pa.RecordBatch],
+    schema: str,
+    frequent_bytes: int = FREQUENT_BYTES,
+) -> DataFrame:
+    """Call ``routine`` on some rows at a time: their ``ROW_KEY``, their terms' ranks, and each text's offsets in those.
+
+    ``vocabulary`` comes from ``rank_terms``. A term that it lacks gets ``unknown``, which is above all ranks.
+    Ranks have the smallest unsigned type that holds ``unknown``.
+    """
+    dtype = np.min_scalar_type(unknown)
+    shared = docs.sparkSession.sparkContext.broadcast(_frequent_terms(vocabulary, frequent_bytes))
+
+    def join_frequent(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """For each text a row of ranks so far, and a row for each place that is still to be looked up."""
+        split, frequent = open_splitter(), shared.value
+        for batch in arrays.slices(batches):
+            part = split_texts(batch["text"], split)
+            distinct, term = _join_keys(part.terms.dictionary), part.terms.indices.to_numpy()
+            entry = pc.index_in(distinct, frequent["term"])
+            ranks = frequent["rank"].take(entry).fill_null(unknown).to_numpy().astype(dtype)[term]
+
+            keys, rare = pa.table(batch.select(corpus.ROW_KEY)), np.flatnonzero(ranks == unknown)
+            row = np.searchsorted(part.offsets, rare, "right") - 1
+            lookups = keys.take(row).append_column("term", distinct.take(term[rare]))
+            lookups = lookups.append_column("place", pa.array(rare - part.offsets[row]))
+            so_far = arrays.binary_column(ranks.view(np.uint8), dtype.itemsize * part.offsets)
+            rows = [lookups, keys.append_column("ranks", so_far)]
+            yield from pa.concat_tables(rows, promote_options="default").to_batches()
+
+    def complete(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in arrays.slices(batches, "ranks"):
+            data, offsets = arrays.flat_bytes(batch["ranks"])
+            ranks, offsets = data.view(dtype).copy(), offsets // dtype.itemsize
+            place, rank = (field.to_numpy() for field in batch["rare"].flatten().flatten())
+            ranks[np.repeat(offsets[:-1], batch["rare"].value_lengths().fill_null(0).to_numpy()) + place] = rank
+            yield routine(batch.select(corpus.ROW_KEY), ranks, offsets)
+
+    begun = "doc_id bigint, digest bigint, term binary, place bigint, ranks binary"
+    rows = corpus.settle(corpus.keyed_texts(docs).mapInArrow(join_frequent, begun))
+    found = (
+        rows.join(vocabulary, "term")
+        .groupBy(F.col("doc_id").alias("found_id"), F.col("digest").alias("found_digest"))
+        .agg(F.collect_set(F.struct("place", "rank")).alias("rare"))
+    )
+    texts = rows.where("ranks IS NOT NULL").join(found, F.expr("doc_id <=> found_id AND digest = found_digest"), "left")
+    return texts.select(*corpus.ROW_KEY, "ranks", "rare").mapInArrow(complete, schema)

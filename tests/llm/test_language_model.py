@@ -6,12 +6,11 @@ from collections import Counter
 from dataclasses import replace
 
 import numpy as np
-import pyarrow as pa
 import pytest
 
 from emberfit.llm import jobs, language_model
 from emberfit.llm.language_model import Training, fit_language_model, score_documents
-from emberfit.llm.maxent import END, MaxEntModel
+from emberfit.llm.maxent import END, MaxEntModel, Outputs
 from tests.comparing import assert_same_rows, rows_of
 from tests.llm import made_up
 
@@ -37,13 +36,23 @@ def unigram_scores(rows: list[tuple], training: list[tuple]) -> list[tuple]:
 def random_model() -> MaxEntModel:
     random = np.random.default_rng(0)
     weights = random.normal(size=(2, 32, 4)).astype(np.float32)
-    return MaxEntModel(pa.array([b"a"]), random.integers(1, 30, 16) * 1.0, weights)
+    return MaxEntModel(Outputs(np.ones(16, int), np.sort(random.integers(1, 30, 16))[::-1], 4), weights)
 
 
 def test_probabilities_after_any_history_add_up_to_one(random_model):
     for history in ([], [3], [5, 9, 2, 2]):
         last = [random_model.log_probabilities(np.array([*history, symbol], np.uint16))[-1] for symbol in range(16)]
-        assert 10 ** np.array(last) @ random_model.mass == pytest.approx(1, abs=1e-5)
+        assert np.sum(10 ** np.array(last)) == pytest.approx(1, abs=1e-5)
+
+
+@pytest.mark.parametrize("sizes", [[1, 1], [1, 3, 13], [1, 2, 7, 41, 650, 1]])
+def test_any_number_of_symbols_has_a_distribution_that_starts_as_the_unigram(random_model, sizes):
+    masses = np.array([9, 400, 60, 5, 2, 1][: len(sizes)])
+    model, symbols = replace(random_model, outputs=Outputs(np.array(sizes), masses, 4)), np.arange(sum(sizes))
+    last = [model.log_probabilities(np.array([1, 1, symbol]))[-1] for symbol in symbols]
+    assert np.sum(10 ** np.array(last)) == pytest.approx(1, abs=1e-5)
+    untrained = replace(model, weights=np.zeros_like(model.weights)).log_probabilities(symbols)
+    np.testing.assert_allclose(10**untrained, np.repeat(masses, sizes) / (masses @ sizes), rtol=1e-5)
 
 
 def test_history_neither_crosses_texts_nor_stops_at_a_batch(random_model):
@@ -72,7 +81,8 @@ def test_odd_rows(docs, rows):
 def test_a_model_learnt_from_nothing_knows_no_token(spark):
     model = fit_language_model(made_up.documents(spark, []), SMALL)
     scores = score_documents(made_up.documents(spark, [(1, "a b")]), model)
-    assert_same_rows(scores, [(1, 3, 0, 0, 0.0, -3 * math.log10(36))], tolerance=1e-6)
+    # Its only outputs are the end of a text and the unseen word.
+    assert_same_rows(scores, [(1, 3, 0, 0, 0.0, -3 * math.log10(2))], tolerance=1e-6)
 
 
 def test_word_order_is_learnt_the_same_by_one_task_and_by_a_tree_of_them(spark, monkeypatch):
@@ -88,6 +98,23 @@ def test_word_order_is_learnt_the_same_by_one_task_and_by_a_tree_of_them(spark,
     assert reverse.score < usual.base_score < usual.score - 2
 
 
+def test_collocations_of_infrequent_words_with_the_same_ending_are_learnt(spark):
+    texts = [" ".join(f"w{n}" for n in range(1100))] * 40 + ["baking pudding", "sailing mooring"] * 30
+    model = fit_language_model(made_up.documents(spark, list(enumerate(texts))))
+    probes = ["baking pudding", "sailing mooring", "baking mooring", "sailing pudding", "pudding baking"]
+    scores = score_documents(made_up.documents(spark, list(enumerate(probes))), model).orderBy("doc_id").collect()
+    assert [row.base_score for row in scores] == pytest.approx([scores[0].base_score] * len(probes))
+    assert min(row.score for row in scores[:2]) > max(row.score for row in scores[2:]) + 0.5
+
+
+def test_scores_do_not_depend_on_which_words_are_broadcast(spark):
+    rows = [(n, f"{made_up.prose(20, n)} {'x' * 300}{n % 2}") for n in range(20)]
+    model = fit_language_model(made_up.documents(spark, rows[:15]), SMALL)
+    docs = made_up.documents(spark, [*rows, rows[0], (None, rows[1][1]), (2, rows[3][1]), (30, None)])
+    joined = score_documents(docs, model, frequent_bytes=0)
+    assert_same_rows(joined, rows_of(score_documents(docs, model)), tolerance=1e-6)
+
+
 def test_job_on_the_sample_beats_the_base_on_held_out_texts(spark, sample_dir, sample_rows):
     held_out = {doc_id: zlib.crc32(str(doc_id).encode()) % 7 == 2 for doc_id, _ in sample_rows}
     expected = unigram_scores(sample_rows, [row for row in sample_rows if not held_out[row[0]]])
