@@ -4,7 +4,8 @@ Both sides become *templates*: lower-cased words without punctuation, in which n
 placeholders. Windows of the templates are joined by hash. The windows that put an item at the same offset in a
 document form an *alignment*, which binds each of the item's values to the document's value in that slot. It counts
 only if the bindings are consistent: a value has one replacement throughout, and different names stay different.
-If they are not, but it repeats a long passage of the item word for word, its literal windows still count.
+If they are not, but it repeats a long passage of the item word for word, its literal windows still count. An alignment
+with almost no fixed word, such as a plain list of numbers, would fit any table, and counts only where it is literal.
 
 The windows that a document shares with the benchmark are its *quotation*. Each distinct quotation is aligned once,
 so a stock phrase that many documents and many items hold does not pair each of those documents with each item.
@@ -27,6 +28,9 @@ NUMBER, NAME, UNIT = "<number>", "<name>", "<unit>"
 
 _TOKEN = r"\p{L}[\p{L}\p{M}]*+|[0-9]++(?:[.,][0-9]++)*+|[%$€£¥]"
 
+# An alignment needs so many words that are no slots before other values can pass for the item's.
+_TELLING_WORDS = 2
+
 # English number words, which fill the same slots as digits.
 NUMBER_WORDS = """
     zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen seventeen
@@ -115,8 +119,8 @@ def _windows(texts: DataFrame, matching: Matching) -> DataFrame:
 
 
 def _window_key() -> Column:
-    """What two windows must share. One that is half placeholders would fit any table, so it keeps its values."""
-    telling = 2 * F.size(F.filter("shape", _is_slot)) < F.size("shape")
+    """What two windows must share. One that is all placeholders would fit any table, so it keeps its values."""
+    telling = F.exists("shape", lambda token: ~_is_slot(token))
     return F.concat_ws(" ", F.when(telling, F.col("shape")).otherwise(F.col("values"))).alias("key")
 
 
@@ -200,12 +204,17 @@ def _quoted_items(windows: DataFrame, items: DataFrame, matching: Matching) -> D
     pair = ["quotation", "item_id", "item_digest", "item_tokens"]
     tokens = F.sequence("item_place", F.col("item_place") + F.size("shape") - 1)
     literal = F.when(F.concat_ws(" ", "values") == F.col("item_values"), tokens)
+    fixed = F.filter(tokens, lambda _, k: ~_is_slot(F.get("shape", k)))
     alignments = joined.groupBy(*pair, F.col("place") - F.col("item_place")).agg(
-        _union(tokens).alias("covered"), _union(literal).alias("literal"), _union(_bindings()).alias("bindings")
+        _union(tokens).alias("covered"),
+        _union(literal).alias("literal"),
+        _union(_bindings()).alias("bindings"),
+        (F.size(_union(fixed)) >= _TELLING_WORDS).alias("telling"),
     )
     consistent = F.col("consistent")
-    covered = F.when(consistent, F.col("covered")).otherwise(F.col("literal"))
-    changed = consistent & F.exists("bindings", lambda binding: binding["original"] != binding["replacement"])
+    by_template = consistent & F.col("telling")
+    covered = F.when(by_template, F.col("covered")).otherwise(F.col("literal"))
+    changed = by_template & F.exists("bindings", lambda binding: binding["original"] != binding["replacement"])
     found = (
         alignments.withColumn("consistent", _conflicts(F.col("bindings")) <= matching.max_conflicts)
         .where(consistent | _has_run(F.col("literal"), matching.enough_tokens))

@@ -55,6 +55,22 @@ def test_hand_worked_cases(spark, benchmark, broadcast_bytes, monkeypatch):
     }
 
 
+def test_questions_dense_in_quantities_are_found_with_other_values(spark):
+    race = "{} runs {} km in {} minutes and {} runs {} {} in {} minutes. Who is faster?"
+    total = "Add {} hours {} minutes {} seconds to {} hours {} minutes {} seconds and simplify."
+    items = [(1, race.format("Tom", 5, 30, "Anna", 8, "km", 50)), (2, total.format(2, 30, 15, 3, 45, 50))]
+    rows = [
+        (1, race.format("Ben", 6, 40, "Mia", 9, "km", 55)),
+        (2, total.format(4, 10, 25, 7, 35, 20)),
+        (3, race.format("Ben", 6, 40, "Ben", 9, "km", 55)),
+        (4, race.format("Ben", 6, 40, "Mia", 9, "miles", 55)),
+        (5, "From 4 hours 10 minutes 25 seconds to 7 hours 35 minutes 20 seconds."),
+    ]
+    benchmark = literal_table(spark, items, "item_id bigint, text string")
+    expected = [(n, True, 1, n, 1.0, True) for n in (1, 2)] + [(n, False, 0, None, 0.0, False) for n in (3, 4, 5)]
+    assert_same_rows(contamination_report(made_up.documents(spark, rows), benchmark), expected)
+
+
 def test_conflicts_can_be_tolerated(spark, benchmark):
     docs = made_up.documents(spark, [(1, CASES["one name became two"][0])])
     report = contamination_report(docs, benchmark, Matching(max_conflicts=1))
