@@ -26,7 +26,13 @@ from emberfit.operators.joins import join_lookup
 
 NUMBER, NAME, UNIT = "<number>", "<name>", "<unit>"
 
-_TOKEN = r"\p{L}[\p{L}\p{M}]*+|[0-9]++(?:[.,][0-9]++)*+|[%$€£¥]"
+# Scripts that put no spaces between words, with the kana signs of length and voicing. Each letter is a token.
+_UNSPACED_SCRIPTS = "Han Hiragana Katakana Bopomofo Yi Thai Lao Khmer Myanmar New_Tai_Lue Tai_Tham Javanese Balinese"
+_UNSPACED = "".join(rf"\p{{Is{script}}}" for script in _UNSPACED_SCRIPTS.split()) + r"ーｰﾞﾟ"
+
+# Naming a-z first spares most letters the search for their script.
+_WORD = rf"[a-zA-Z[\p{{L}}&&[^{_UNSPACED}]]][a-zA-Z\p{{M}}[\p{{L}}&&[^{_UNSPACED}]]]*+"
+_TOKEN = _WORD + r"|\p{L}\p{M}*+|[0-9]++(?:[.,][0-9]++)*+|[%$€£¥]"
 
 # An alignment needs so many words that are no slots before other values can pass for the item's.
 _TELLING_WORDS = 2

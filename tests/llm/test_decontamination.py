@@ -71,6 +71,16 @@ def test_questions_dense_in_quantities_are_found_with_other_values(spark):
     assert_same_rows(contamination_report(made_up.documents(spark, rows), benchmark), expected)
 
 
+def test_questions_in_unspaced_scripts_are_found_within_running_text(spark):
+    items = ["秘鲁最长的河流是哪一条？", "ペルーで一番長い川は何ですか", "แม่น้ำสายใดยาวที่สุดในเปรู", "用Python求12个数的和"]
+    rows = [(n, f"请回答{item}谢谢") for n, item in enumerate(items)]
+    rows += [(4, items[3].replace("12", "30")), (5, "秘鲁最长的海岸在哪里？")]
+    benchmark = literal_table(spark, list(enumerate(items)), "item_id bigint, text string")
+    expected = [(n, True, 1, n, 1.0, False) for n in range(4)]
+    expected += [(4, True, 1, 3, 1.0, True), (5, False, 0, None, 0.0, False)]
+    assert_same_rows(contamination_report(made_up.documents(spark, rows), benchmark), expected)
+
+
 def test_conflicts_can_be_tolerated(spark, benchmark):
     docs = made_up.documents(spark, [(1, CASES["one name became two"][0])])
     report = contamination_report(docs, benchmark, Matching(max_conflicts=1))
