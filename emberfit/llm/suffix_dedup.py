@@ -25,16 +25,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emberfit.llm import arrays, corpus
-from emberfit.llm.parcels import PARCELS, Route, open_buckets
 from emberfit.llm.suffix_sorting import GRAM_BYTES, later_occurrences
 from emberfit.workspace import shuffle_width
 
 _SPAN_LIST = "array<struct<start: int, end: int>>"
 _PLACE = ["doc_id", "digest", "start", "size"]
+_MARKS = "doc_id bigint, digest bigint, start int, size int"
+_ANCHORS = f"{_MARKS}, key bigint, marked boolean"
+_STRETCHES = f"{_ANCHORS}, text binary"
 
 _WINDOWS_HASHED_AT_ONCE = 1 << 15
 _BYTES_SORTED_AT_ONCE = 1 << 17
 _TEXT_SLICE_BYTES = 1 << 19
+_FOLDED_AT_ONCE_BYTES = 12 << 20
+_MOST_PARTITIONS = 1 << 17
 
 # About how many bytes of records one byte of text gives, without and with the stretches' own bytes.
 _ANCHOR_GROWTH, _STRETCH_GROWTH = 3, 8
@@ -49,12 +53,11 @@ class Layout:
     """How the work is divided. Results do not depend on it.
 
     ``bucket_bytes`` of records are in a task's memory at a time. An anchor with more than about ``crowd``
-    different stretches is split up. ``fan_out`` is that of ``Route``.
+    different stretches is split up.
     """
 
     bucket_bytes: int = 32 << 20
     crowd: int = 4096
-    fan_out: int = 1024
 
 
 def _anchors(data: np.ndarray, length: int) -> np.ndarray:
@@ -101,7 +104,7 @@ def _stretches(batches: Iterable[pa.RecordBatch], length: int, with_bytes: bool)
             row = np.searchsorted(offsets, first, "right") - 1
             inside = first + size <= offsets[row + 1]
             first, size, row = first[inside], size[inside], row[inside]
-            more = {"key": arrays.mix(anchor[inside]), "marked": np.zeros(len(row), bool)}
+            more = {"key": arrays.mix(anchor[inside]).view(np.int64), "marked": np.zeros(len(row), bool)}
             if with_bytes:
                 more["text"] = arrays.binary_column(data[arrays.ranges(first, size)], arrays.offsets_of(size))
             yield _records(batch, row, first - offsets[row] + batch["start"].to_numpy()[row], size, **more)
@@ -129,7 +132,7 @@ def _merge_marks(records: pa.Table) -> pa.Table:
     opens[1:] = starts[1:] > ends[:-1]
     starts, ends = starts[opens], ends[np.roll(opens, -1)]
     rows = row_of[starts >> 32]
-    key = records["digest"].take(rows).to_numpy().view(np.uint64)
+    key = records["digest"].take(rows)
     return _records(records, rows, starts & 0xFFFFFFFF, ends - starts, key=key, marked=np.ones(len(key), bool))
 
 
@@ -173,7 +176,7 @@ def _spread_stretches(batches: Iterable[pa.RecordBatch], length: int, crowded_sl
     is_crowded = np.zeros(_SLOT_MASK + 1, bool)
     is_crowded[crowded_slots.value] = True
     for records in _stretches(batches, length, with_bytes=True):
-        crowded = is_crowded[records["key"].to_numpy() & np.uint64(_SLOT_MASK)]
+        crowded = is_crowded[records["key"].to_numpy() & _SLOT_MASK]
         yield records.filter(~crowded)
         if crowded.any():
             records = records.filter(crowded)
@@ -182,6 +185,7 @@ def _spread_stretches(batches: Iterable[pa.RecordBatch], length: int, crowded_sl
             key = np.zeros(len(firsts), np.uint64)
             for offset in (*range(0, length - GRAM_BYTES, GRAM_BYTES), length - GRAM_BYTES):
                 key = arrays.mix(key + arrays.overlapping(data, "<u8")[firsts + offset])
+            key = key.view(np.int64)
             windows = np.lib.stride_tricks.sliding_window_view(data, length)[firsts]
             text = arrays.binary_column(windows.ravel(), np.arange(len(firsts) + 1) * length)
             yield _windows_at(records, offsets, firsts, length, key=key, marked=np.zeros(len(key), bool), text=text)
@@ -203,8 +207,21 @@ def _repeated_windows(bucket: pa.Table, length: int) -> Iterator[pa.Table]:
         yield _windows_at(part, offsets, later_occurrences(data, offsets, part["doc_id"].to_numpy(), length), length)
 
 
-def _span_lists(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for marks in map(_merge_marks, open_buckets(batches)):
+def _buckets(batches: Iterable[pa.RecordBatch], key: str, limit: int) -> Iterator[pa.Table]:
+    """Read rows that are sorted by ``key`` about ``limit`` bytes at a time, keeping those of one key together."""
+    held = []
+    for rows in arrays.gathered((pa.table(batch) for batch in batches), limit):
+        keys = rows[key].to_numpy()
+        if last_run := int(np.searchsorted(keys, keys[-1])):
+            yield pa.concat_tables([*held, rows[:last_run]]).combine_chunks()
+            held = []
+        held.append(rows[last_run:])
+    if held:
+        yield pa.concat_tables(held).combine_chunks()
+
+
+def _span_lists(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
+    for marks in map(_merge_marks, _buckets(batches, "digest", limit)):
         start = marks["start"].to_numpy()
         spans = pa.StructArray.from_arrays([start, start + marks["size"].to_numpy()], ["start", "end"])
         firsts = np.flatnonzero(arrays.run_heads(_document_numbers(marks)))
@@ -212,21 +229,34 @@ def _span_lists(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from marks.select(["doc_id", "digest"]).take(firsts).append_column("spans", lists).to_batches()
 
 
-def _marked_spans(
-    pieces: DataFrame, cut: Callable, fold: Callable, judge: Callable, record_bytes: int, layout: Layout
-) -> DataFrame:
-    """Cut pieces of text into records, judge these bucket by bucket, and store the marked spans per document."""
-    buckets = max(shuffle_width(pieces.sparkSession), record_bytes // layout.bucket_bytes + 1)
-    by_anchor, by_document = Route(buckets, fold, layout.fan_out), Route(buckets, _merge_marks, layout.fan_out)
+def _folded_records(pieces: DataFrame, cut: Callable, fold: Callable, schema: str) -> DataFrame:
+    """Cut pieces of text into records, a row each, and fold those that lie together.
+
+    What folding makes of a record depends on its neighbours. A task that is run again must send the same rows as the
+    one that was lost, so it takes its pieces in a fixed order.
+    """
+
+    def cut_and_fold(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for records in arrays.gathered(cut(batches), _FOLDED_AT_ONCE_BYTES):
+            yield from fold(records).to_batches()
+
+    return pieces.sortWithinPartitions("digest", "doc_id", "start").mapInArrow(cut_and_fold, schema)
+
+
+def _marked_spans(records: DataFrame, judge: Callable, record_bytes: int, layout: Layout) -> DataFrame:
+    """Bring the records of each key together, judge them bucket by bucket, and store the marked spans per document."""
+    limit = layout.bucket_bytes
+    partitions = max(shuffle_width(records.sparkSession), min(record_bytes // limit + 1, _MOST_PARTITIONS))
 
     def judge_buckets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return by_document.pack(marks for bucket in open_buckets(batches) for marks in judge(bucket))
+        judged = (marks for bucket in _buckets(batches, "key", limit) for marks in judge(bucket))
+        for marks in arrays.gathered(judged, _FOLDED_AT_ONCE_BYTES):
+            yield from _merge_marks(marks).select(_PLACE).to_batches()
 
-    in_order = pieces.sortWithinPartitions("digest", "doc_id", "start")
-    records = in_order.mapInArrow(lambda batches: by_anchor.pack(cut(batches)), PARCELS)
-    marks = by_anchor.deliver(records).mapInArrow(judge_buckets, PARCELS)
+    marks = records.repartition(partitions, "key").sortWithinPartitions("key").mapInArrow(judge_buckets, _MARKS)
+    by_document = marks.repartition(partitions, "digest").sortWithinPartitions("digest")
     schema = f"doc_id bigint, digest bigint, spans {_SPAN_LIST}"
-    return corpus.settle(by_document.deliver(marks).mapInArrow(_span_lists, schema))
+    return corpus.settle(by_document.mapInArrow(partial(_span_lists, limit=limit), schema))
 
 
 def _crowded_slots(whole: DataFrame, length: int, crowd: int) -> np.ndarray:
@@ -234,7 +264,7 @@ def _crowded_slots(whole: DataFrame, length: int, crowd: int) -> np.ndarray:
 
     def sightings(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for records in _stretches(batches, length, with_bytes=True):
-            yield from pa.table({"key": records["key"].to_numpy().view(np.int64), "text": records["text"]}).to_batches()
+            yield from records.select(["key", "text"]).to_batches()
 
     share = min(1.0, _SIGHTINGS_OF_A_CROWD / crowd)
     seen = whole.sample(fraction=share, seed=0).mapInArrow(sightings, "key bigint, text binary")
@@ -258,7 +288,8 @@ def repeated_spans(docs: DataFrame, length: int = 50, layout: Layout = Layout())
     whole = keyed.withColumn("start", F.lit(0))
     n_bytes = keyed.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     cut = partial(_stretches, length=length, with_bytes=False)
-    candidates = _marked_spans(whole, cut, _fold_anchors, _shared_stretches, n_bytes * _ANCHOR_GROWTH, layout)
+    anchors = _folded_records(whole, cut, _fold_anchors, _ANCHORS)
+    candidates = _marked_spans(anchors, _shared_stretches, n_bytes * _ANCHOR_GROWTH, layout)
 
     def pieces_of(data: Column) -> Column:
         def piece(span: Column) -> Column:
@@ -273,7 +304,8 @@ def repeated_spans(docs: DataFrame, length: int = 50, layout: Layout = Layout())
     crowded = docs.sparkSession.sparkContext.broadcast(_crowded_slots(whole, length, layout.crowd))
     cut = partial(_spread_stretches, length=length, crowded_slots=crowded)
     judge = partial(_repeated_windows, length=length)
-    return _marked_spans(pieces, cut, _fold_copies, judge, n_bytes * _STRETCH_GROWTH, layout)
+    stretches = _folded_records(pieces, cut, _fold_copies, _STRETCHES)
+    return _marked_spans(stretches, judge, n_bytes * _STRETCH_GROWTH, layout)
 
 
 def _between_spans(data: Column, spans: Column) -> Column:

@@ -4,13 +4,14 @@ import hashlib
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from emberfit.llm import arrays, corpus, jobs, parcels, suffix_dedup, suffix_sorting
+from emberfit.llm import arrays, corpus, jobs, suffix_dedup, suffix_sorting
 from emberfit.llm.suffix_dedup import Layout, deduplicate_bytes, remove_repeats
-from tests.comparing import assert_same_rows, rows_of
+from tests.comparing import assert_same_rows, physical_plan, rows_of
 from tests.llm import made_up
 
 
@@ -60,13 +61,13 @@ def test_odd_rows(docs, rows):
 
 
 @pytest.mark.parametrize("length", [11, 50])
-def test_crowded_anchors_and_several_hops_change_nothing(spark, length):
+def test_crowded_anchors_and_small_buckets_change_nothing(spark, length):
     line = made_up.prose(20, 0)
     rows = [(n, f"{made_up.prose(6, n % 70)} {line[: 35 + n % 30]} {made_up.prose(6, -n)}") for n in range(1, 150)]
     rows += [(200, "b" * 49), (201, "b" * 49), (202, "c" * 50), (203, "c" * 25), (204, "c" * 25), (205, "c" * 51)]
     docs = made_up.documents(spark, rows)
     assert len(suffix_dedup._crowded_slots(corpus.keyed_texts(docs).selectExpr("*", "0 AS start"), length, crowd=4))
-    assert_same_rows(deduplicate_bytes(docs, length, Layout(crowd=4, fan_out=2)), brute_force(rows, length))
+    assert_same_rows(deduplicate_bytes(docs, length, Layout(crowd=4, bucket_bytes=8192)), brute_force(rows, length))
 
 
 def test_documents_whose_digests_collide_keep_their_own_spans(spark, monkeypatch):
@@ -75,14 +76,32 @@ def test_documents_whose_digests_collide_keep_their_own_spans(spark, monkeypatch
     assert_same_rows(deduplicate_bytes(made_up.documents(spark, rows)), brute_force(rows))
 
 
-def test_a_task_that_gets_its_rows_in_another_order_sends_the_same_parcels(spark, monkeypatch):
-    sent, deliver = [], parcels.Route.deliver
+def test_stretches_and_marks_are_shuffled_as_rows_by_their_own_keys(spark, monkeypatch):
+    plans, settle = [], corpus.settle
 
-    def note_and_deliver(route, packed):
-        sent.append(rows_of(packed))
-        return deliver(route, packed)
+    def note_and_settle(rows):
+        plans.append(physical_plan(rows))
+        return settle(rows)
 
-    monkeypatch.setattr(parcels.Route, "deliver", note_and_deliver)
+    monkeypatch.setattr(corpus, "settle", note_and_settle)
+    suffix_dedup.repeated_spans(made_up.documents(spark, [(n, made_up.prose(30, 0)) for n in range(2)]))
+    assert plans and all("hashpartitioning(key" in plan and "hashpartitioning(digest" in plan for plan in plans)
+
+
+def test_a_partition_is_read_in_buckets_that_part_no_key():
+    keys = [-5, -5, -1, 2, 2, 2, 2, 2, 2, 3, 4, 4, 4]
+    buckets = suffix_dedup._buckets(pa.table({"key": keys}).to_batches(2), "key", limit=1)
+    assert [bucket["key"].to_pylist() for bucket in buckets] == [[-5, -5, -1], [2] * 6, [3, 4, 4, 4]]
+
+
+def test_a_task_that_gets_its_rows_in_another_order_sends_the_same_records(spark, monkeypatch):
+    sent, marked_spans = [], suffix_dedup._marked_spans
+
+    def note_and_mark(records, *others):
+        sent.append(rows_of(records))
+        return marked_spans(records, *others)
+
+    monkeypatch.setattr(suffix_dedup, "_marked_spans", note_and_mark)
     rows = [(n, made_up.prose(30, n % 4)) for n in range(12)]
     for arrival in (rows, rows[::-1]):
         suffix_dedup.repeated_spans(made_up.documents(spark, arrival).coalesce(1))
