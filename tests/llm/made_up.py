@@ -3,6 +3,7 @@
 import random
 from pathlib import Path
 
+import duckdb
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
@@ -65,3 +66,9 @@ def documents(spark: SparkSession, rows: list[tuple]) -> DataFrame:
 def stored_rows(data_dir: str, name: str, *columns: str) -> list[tuple]:
     table = pq.read_table(Path(data_dir, f"{name}.parquet"), columns=list(columns))
     return list(zip(*(column.to_pylist() for column in table.columns)))
+
+
+def sql_rows(data_dir: str, statement: str) -> list[tuple]:
+    with duckdb.connect() as connection:
+        connection.register("documents", pq.read_table(Path(data_dir, "documents.parquet")))
+        return connection.sql(statement).fetchall()
