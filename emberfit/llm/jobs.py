@@ -6,11 +6,14 @@ from pyspark.sql import functions as F
 from emberfit.llm import (
     corpus,
     decontamination,
+    fill_in_middle,
     language_model,
+    manifest,
     quality,
     revisits,
     sentence_pieces,
     simhash,
+    spot_signatures,
     suffix_dedup,
     token_counts,
     token_files,
@@ -104,3 +107,42 @@ def flag_toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def restore_revisits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every not-modified revisit in a folder of web archives the page and headers that it stands for."""
     return revisits.resolve_revisits(warc.read_records(spark, data_dir))
+
+
+def make_infilling_examples(
+    spark: SparkSession, data_dir: str, unit: str = "token", percent: int = 90, spm_percent: int = 20, seed: int = 1
+) -> DataFrame:
+    """Rearrange documents into prefix, suffix and middle, so that a model trained on them can fill in gaps."""
+    infilling = fill_in_middle.Infilling(unit, percent, spm_percent, seed)
+    return fill_in_middle.rearrange(corpus.read_spread(spark, data_dir), infilling)
+
+
+def audit_infilling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List how every document is rearranged for infilling, with checksums of the output and of its restoration."""
+    return fill_in_middle.restore(make_infilling_examples(spark, data_dir)).select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2("text", 256).alias("restored_sha256"),
+    )
+
+
+def group_by_spot_signatures(spark: SparkSession, data_dir: str, threshold: float = 0.8) -> DataFrame:
+    """Give every document the smallest id among those with much the same prose, whatever menus stand around it."""
+    return spot_signatures.similar_groups(corpus.read_spread(spark, data_dir), threshold)
+
+
+def record_manifest(spark: SparkSession, data_dir: str, manifest_dir: str | None = None) -> DataFrame:
+    """Store a Merkle manifest of the documents in a new folder, and give each one its proof of membership."""
+    recorded = manifest.write_manifest(corpus.read(spark, data_dir, "documents"), manifest_dir)
+    root = F.lit(recorded.root).cast("string").alias("root")
+    return manifest.prove(recorded).select("doc_id", "source", "leaf", "subroot", root, "proof")
+
+
+def verify_documents(spark: SparkSession, data_dir: str, manifest_dir: str | None = None) -> DataFrame:
+    """Tell for every document whether it is as a manifest recorded it, by default the data folder's ``manifest``."""
+    recorded = manifest.read_manifest(spark, manifest_dir or f"{data_dir}/manifest")
+    return manifest.verify(recorded, corpus.read(spark, data_dir, "documents")).drop("proof")
