@@ -3,15 +3,18 @@
 A window over a whole group sorts it in one task, and one data set or run can hold a third of a table.
 So rows first get a ``span``: a number that rises with their order and cuts each group into stretches of
 bounded size. Windows only ever cover one span of one group. What a span needs to know about the earlier
-ones is aggregated per span and reaches it as one extra *carry* row at the head of its window.
+ones is aggregated per span and reaches it as one extra *carry* row at the head of its window. If there are
+thousands of spans, these aggregates are cut into spans in their turn, so their number has no limit.
 
-Rows are shuffled once, by span. Carry rows travel to them, so any number of these operators can follow
-each other without moving the rows again. Results never depend on where the spans are cut, and null is a
-group key like any other.
+Rows are shuffled once, into spans of equal size of which every task gets equally many. Carry rows travel to them,
+so any number of these operators can follow each other without moving the rows again. Results never depend on
+where the spans are cut, and null is a group key like any other.
 """
 
 import itertools
+import math
 from collections.abc import Callable, Sequence
+from functools import lru_cache
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
@@ -23,11 +26,12 @@ from emberfit.workspace import materialize, shuffle_width
 
 SPAN = "span"
 
-# A group has at most 2^16 spans, which bounds the sample taken and any window over a group's spans.
-_MAX_SPAN_BITS = 16
-_MIN_SPAN_BITS = 7
-_SPANS_PER_PARTITION = 16
+_FEWEST_SPANS = 128
+_SPANS_PER_WINDOW = 4096
+_DRAW_SPANS_PER_PARTITION = 16
 _SAMPLES_PER_SPAN = 32
+_SAMPLES_PER_PARTITION = 512
+_MOST_COLLECTED_SAMPLES = 1 << 21
 _FEWEST_ROWS_PER_PARTITION = 100_000
 _MOST_ROWS_PER_PARTITION = 4_000_000
 _MOVING_BLOCK_ROWS = 4096
@@ -42,37 +46,59 @@ _ROW_ID_BITS = 33
 def _partitions_for(spark: SparkSession, n_rows: int) -> int:
     """The session's shuffle width, narrowed for a table that is too small for it and widened for one too large."""
     worthwhile = max(spark.sparkContext.defaultParallelism, n_rows // _FEWEST_ROWS_PER_PARTITION)
-    needed = n_rows // _MOST_ROWS_PER_PARTITION
-    return min(max(min(shuffle_width(spark), worthwhile), needed), 1 << _MAX_SPAN_BITS)
+    return max(min(shuffle_width(spark), worthwhile), n_rows // _MOST_ROWS_PER_PARTITION)
 
 
-def _span_bits(partitions: int) -> int:
-    return min(max((_SPANS_PER_PARTITION * partitions - 1).bit_length(), _MIN_SPAN_BITS), _MAX_SPAN_BITS)
+@lru_cache(maxsize=8)
+def _span_numbers(spark: SparkSession, partitions: int) -> list[int]:
+    """Rising numbers for spans, picked so that ``repartition`` sends equally many to each of so many tasks.
 
+    ``repartitionById`` would place them too, but Spark forgets that placing in a union, and would shuffle again.
+    """
+    each = -(-_FEWEST_SPANS // partitions)
+    tried = spark.range(partitions * (2 * each + 32), numPartitions=partitions // 10_000 + 1)
+    by_task = tried.groupBy(F.pmod(F.hash("id"), partitions)).agg(F.sort_array(F.collect_list("id")).alias("ids"))
+    return sorted(by_task.select(F.explode(F.slice("ids", 1, each))).toArrow().column(0).to_pylist())
 
-def _profile(rows: DataFrame, n_rows: int, value: str, group: str, spans: int) -> tuple[list[float], list[int]]:
-    """From a bounded sample: edges that cut ``value`` into up to ``spans`` even parts, and the groups that need it."""
-    share = min(1.0, spans * _SAMPLES_PER_SPAN / max(n_rows, 1))
-    values, groups = rows.selectExpr(value, group).sample(fraction=share, seed=0).toArrow().columns
-    stride = len(values) // spans + 1
-    groups, sizes = np.unique(groups, return_counts=True)
-    return np.sort(values)[stride::stride].tolist(), groups[sizes > stride / 2].tolist()
 
+def _edges(keyed: DataFrame, n_rows: int, n_samples: int, spans: int) -> tuple[list[int], list[float]]:
+    """The ``group`` and ``value`` of edges that cut rows, ordered by both, into up to ``spans`` even parts.
 
-def _with_edge_count(rows: DataFrame, value: str, edges: list[float]) -> DataFrame:
-    """Add, as the span, the number of edges below a value: a binary search, unrolled to run as generated code."""
-    if len(edges) <= _MOST_INLINED_EDGES:
-        ascending = array_literal(edges, "double")
-    else:
-        ascending = literal_table(rows.sparkSession, [(edges,)], "edges array<double>").scalar()
+    An edge that would fall within a small group is moved to the group's end.
+    """
+    sample = keyed.sample(fraction=min(1.0, n_samples / max(n_rows, 1)), seed=0)
+    if n_samples > _MOST_COLLECTED_SAMPLES:
+        ranked, n_sampled = number_rows(sample, keyed.columns)
+        sample = ranked.where(F.expr(f"position * {4 * spans} % {max(n_sampled, 1)} < {4 * spans}")).drop("position")
+    groups, values = (column.to_numpy() for column in sample.toArrow().columns)
+    order = np.lexsort([values, groups])
+    groups, values = groups[order], values[order]
+    cuts = np.unique(np.arange(spans) * len(order) // spans)[1:]
+    group_sizes = np.searchsorted(groups, groups[cuts], "right") - np.searchsorted(groups, groups[cuts])
+    is_large = 2 * group_sizes > len(order) // spans + 1
+    return groups[cuts].tolist(), np.where(is_large, values[cuts], math.inf).tolist()
+
+
+def _constants(spark: SparkSession, values: list, element_type: str) -> Column:
+    if len(values) <= _MOST_INLINED_EDGES:
+        return array_literal(values, element_type)
+    return literal_table(spark, [(values,)], f"constants array<{element_type}>").scalar()
+
+
+def _with_edge_count(rows: DataFrame, is_beyond: Callable[[Column], Column], n_edges: int) -> DataFrame:
+    """Add, as the span, the number of edges below a row: a binary search, unrolled to run as generated code."""
     below = F.col(SPAN)
     searched = rows.withColumn(SPAN, F.lit(0))
-    for bit in reversed(range(len(edges).bit_length())):
-        beyond = F.expr(value) > F.get(ascending, below + ((1 << bit) - 1))
-        searched = searched.withColumn(SPAN, below + F.when(beyond, 1 << bit).otherwise(0))
+    for bit in reversed(range(n_edges.bit_length())):
+        searched = searched.withColumn(SPAN, below + F.when(is_beyond(below + ((1 << bit) - 1)), 1 << bit).otherwise(0))
     return searched
 
 
+def _with_spans(rows: DataFrame, span: Column, count: int, limit: int, **facts: int) -> DataFrame:
+    """Add spans, and note with them that there are ``count`` of them, numbered below ``limit``."""
+    return rows.withColumn(SPAN, span).withMetadata(SPAN, {"count": count, "limit": limit, **facts})
+
+
 def distinct_in_spans(rows: DataFrame, column: str, keys: Sequence[str] = ()) -> DataFrame:
     """The distinct rows, with spans cut at the quantiles of a number or timestamp that is never null.
 
@@ -80,24 +106,31 @@ def distinct_in_spans(rows: DataFrame, column: str, keys: Sequence[str] = ()) ->
     group the column should be close to unique, as equal values share a span. A value that fills whole spans
     is taken for a flood of copies, and its rows are folded before the shuffle.
     """
-    n_rows = rows.count()
-    partitions = _partitions_for(rows.sparkSession, n_rows)
-    value, group = f"double({column})", f"hash({', '.join(keys)})" if keys else "0"
-    edges, large_groups = _profile(rows, n_rows, value, group, 1 << _span_bits(partitions))
-    if floods := {edge for edge, following in itertools.pairwise(edges) if edge == following}:
-        flooded = F.expr(value).isin(floods)
-        rows = rows.where(~flooded).union(rows.where(flooded).distinct())
-
-    # The group goes into the low bits, which keeps groups apart even if all are busy at the same value.
-    is_large = f"{group} IN ({', '.join(map(str, large_groups))})" if large_groups else "false"
-    span = F.expr(f"shiftleft(bigint(if({is_large}, {SPAN}, 0)), 32) + {group}")
-    spanned = _with_edge_count(rows, value, edges).withColumn(SPAN, span).withMetadata(SPAN, {"partitions": partitions})
+    spark, n_rows = rows.sparkSession, rows.count()
+    partitions = _partitions_for(spark, n_rows)
+    numbers = _span_numbers(spark, partitions)
+    group, value = F.hash(*keys) if keys else F.lit(0), F.col(column).cast("double")
+    n_samples = max(_SAMPLES_PER_SPAN * len(numbers), _SAMPLES_PER_PARTITION * partitions)
+    groups, values = _edges(rows.select(group.alias("group"), value.alias("value")), n_rows, n_samples, len(numbers))
+    if floods := {edge[1] for edge, following in itertools.pairwise(zip(groups, values)) if edge == following}:
+        rows = rows.where(~value.isin(floods)).union(rows.where(value.isin(floods)).distinct())
+
+    edge_groups, edge_values = _constants(spark, groups, "int"), _constants(spark, values, "double")
+
+    def is_beyond(edge: Column) -> Column:
+        by_value, edge_group = value > F.get(edge_values, edge), F.get(edge_groups, edge)
+        return F.when(group == edge_group, by_value).otherwise(group > edge_group) if keys else by_value
+
+    number = F.get(_constants(spark, numbers, "bigint"), F.col(SPAN))
+    searched = _with_edge_count(rows, is_beyond, len(values))
+    spanned = _with_spans(searched, number, len(numbers), numbers[-1] + 1, partitions=partitions)
     return spanned.repartition(partitions, SPAN).distinct()
 
 
 def with_draw_spans(rows: DataFrame) -> DataFrame:
     """Add spans for ordering distinct rows by ``draw``, which is uniform on [0, 1) and so needs no sample."""
-    return rows.withColumn(SPAN, F.expr(f"int(draw * {1 << _span_bits(shuffle_width(rows.sparkSession))})"))
+    spans = max(_FEWEST_SPANS, _DRAW_SPANS_PER_PARTITION * shuffle_width(rows.sparkSession))
+    return _with_spans(rows, F.expr(f"bigint(draw * {spans})"), spans, spans)
 
 
 def _spans_of_group(keys: Sequence[str]) -> WindowSpec:
@@ -105,6 +138,18 @@ def _spans_of_group(keys: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*keys or [F.col(SPAN) >= 0]).orderBy(SPAN)
 
 
+def _fit_one_window(per_span: DataFrame) -> bool:
+    return per_span.schema[SPAN].metadata["count"] <= _SPANS_PER_WINDOW
+
+
+def _one_level_up(per_span: DataFrame, operator: Callable[..., DataFrame], keys: Sequence[str], *settings) -> DataFrame:
+    """Apply an operator to rows that each stand for a span, in the order of those spans."""
+    limit = per_span.schema[SPAN].metadata["limit"]
+    lower, count = f"_span_below_{limit}", -(-limit // _SPANS_PER_WINDOW)
+    raised = _with_spans(per_span.withColumnRenamed(SPAN, lower), quotient(lower, _SPANS_PER_WINDOW), count, count)
+    return operator(raised, keys, [lower], *settings).drop(SPAN).withColumnRenamed(lower, SPAN)
+
+
 def _with_carry(
     rows: DataFrame,
     carry: DataFrame,
@@ -155,7 +200,11 @@ def with_running_total(
 
     span_firsts = [F.min_by(column, F.struct(*order)).alias(column) for column in firsts]
     per_span = rows.groupBy(SPAN, *keys).agg(F.sum("_amount").alias("_amount"), *span_firsts)
-    carry = per_span.withColumns({"_amount": amount_before(spans)} | facts)
+    if _fit_one_window(per_span):
+        carry = per_span.withColumns({"_amount": amount_before(spans)} | facts)
+    else:
+        carry = _one_level_up(per_span, with_running_total, keys, "_amount", "_before", total, firsts)
+        carry = carry.withColumnRenamed("_before", "_amount")
     return _with_carry(rows, carry, keys, order, columns).drop("_amount")
 
 
@@ -176,17 +225,16 @@ def with_previous(
 ) -> DataFrame:
     """Add ``previous_<column>`` from the row before in the group; null for the first. Needs spans."""
     remembered = F.struct(*dict.fromkeys([*order, *columns]))
-    carry = (
-        rows.groupBy(SPAN, *keys)
-        .agg(F.max(remembered).alias("last"))
-        .withColumn("last", F.lag("last").over(_spans_of_group(keys)))
-        .select(SPAN, *keys, "last.*")
-    )
+    per_span = rows.groupBy(SPAN, *keys).agg(F.max(remembered).alias("last"))
+    if _fit_one_window(per_span):
+        carry = per_span.withColumn("previous_last", F.lag("last").over(_spans_of_group(keys)))
+    else:
+        carry = _one_level_up(per_span, with_previous, keys, ["last"])
 
     def lagged(window: WindowSpec) -> dict[str, Column]:
         return {f"previous_{column}": F.lag(column).over(window) for column in columns}
 
-    return _with_carry(rows, carry, keys, order, lagged)
+    return _with_carry(rows, carry.select(SPAN, *keys, "previous_last.*"), keys, order, lagged)
 
 
 def with_earlier_maximum(
@@ -198,7 +246,11 @@ def with_earlier_maximum(
         return F.max(column).over(window.rowsBetween(Window.unboundedPreceding, -1))
 
     per_span = rows.groupBy(SPAN, *keys).agg(F.max(column).alias(column))
-    carry = per_span.withColumn(column, earlier_maximum(_spans_of_group(keys)))
+    if _fit_one_window(per_span):
+        carry = per_span.withColumn(column, earlier_maximum(_spans_of_group(keys)))
+    else:
+        carry = _one_level_up(per_span, with_earlier_maximum, keys, column, "_earlier")
+        carry = carry.drop(column).withColumnRenamed("_earlier", column)
     return _with_carry(rows, carry, keys, order, lambda window: {name: earlier_maximum(window)})
 
 

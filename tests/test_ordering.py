@@ -116,6 +116,44 @@ def test_previous_row(skewed, spanned):
     assert_same_rows(result, rows_of(skewed.select("*", F.lag("amount").over(whole_group()))))
 
 
+@pytest.mark.parametrize("spans_per_window", [7, 20, 4096], ids=["three levels", "two levels", "one level"])
+def test_carries_over_any_number_of_levels(skewed, monkeypatch, spans_per_window):
+    monkeypatch.setattr(ordering, "_SPANS_PER_WINDOW", spans_per_window)
+    spanned, by_key = ordering.distinct_in_spans(skewed, "time", ["key"]), (["key"], ["time"])
+    earlier = whole_group().rowsBetween(Window.unboundedPreceding, -1)
+    totals = [F.sum("amount").over(Window.partitionBy("key")), F.first("amount").over(whole_group())]
+    for result, added, expected in [
+        (
+            ordering.with_running_total(spanned, *by_key, "amount", "before", "total", ["amount"]),
+            ["before", "total", "first_amount"],
+            [F.zeroifnull(F.sum("amount").over(earlier)), *totals],
+        ),
+        (ordering.with_previous(spanned, *by_key, ["time"]), ["previous_time"], [F.lag("time").over(whole_group())]),
+        (ordering.with_earlier_maximum(spanned, *by_key, "time", "most"), ["most"], [F.max("time").over(earlier)]),
+    ]:
+        assert ("_span_below" in physical_plan(result)) == (spans_per_window < 128)
+        assert_same_rows(result.select(*skewed.columns, *added), rows_of(skewed.select("*", *expected)))
+
+
+@pytest.mark.parametrize("collected", [0, 1 << 21], ids=["edges picked by Spark", "edges from a collected sample"])
+def test_every_task_gets_the_same_share(spark, monkeypatch, collected):
+    monkeypatch.setattr(ordering, "_MOST_ROWS_PER_PARTITION", 2000)
+    monkeypatch.setattr(ordering, "_MOST_COLLECTED_SAMPLES", collected)
+    rows = spark.range(300_000).selectExpr("if(id % 3 = 0, 0, id % 9973) AS key", "id * id AS time")
+    spanned = ordering.distinct_in_spans(rows, "time", ["key"])
+    sizes = [size for _, size in rows_of(spanned.groupBy(F.spark_partition_id()).count())]
+    assert len(sizes) == 150 and 1600 < min(sizes) <= max(sizes) < 2400
+
+
+def test_the_number_of_spans_grows_with_the_table(spark, monkeypatch):
+    monkeypatch.setattr(ordering, "_MOST_ROWS_PER_PARTITION", 2)
+    # The test looks at the spans only, and spares itself their hundred thousand tasks.
+    monkeypatch.setattr(type(spark.range(0)), "repartition", lambda rows, *_: rows)
+    spanned = ordering.distinct_in_spans(spark.range(200_000), "id")
+    assert spanned.select(F.pmod(F.hash(ordering.SPAN), 100_000)).distinct().count() > 99_990
+    assert ordering.with_position(spanned, [], ["id"]).where("position = id").count() == 200_000
+
+
 def test_moving_mean_across_blocks(skewed):
     numbered = skewed.withColumn("position", F.row_number().over(whole_group()) - 1)
     mean = F.when(F.col("position") >= 19, F.avg("amount").over(whole_group().rowsBetween(-19, 0)))
