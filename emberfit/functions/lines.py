@@ -1,8 +1,9 @@
 """The line ``weight * x + bias`` under mean squared error.
 
-A set of examples matters to that loss only through its five ``MOMENTS``. Spark aggregates them in one
-pass; after that, the loss and gradient at any line cost a few multiplications instead of another scan.
-The moments are central ones, which keeps small losses accurate when the labels are large.
+A set of examples matters to that loss only through its five ``MOMENTS``: the two means, the variance of ``x``, and
+the ``slope`` and mean squared ``residual`` of the set's own best line. After one reduction, the loss and gradient at
+any line cost a few multiplications instead of another scan. In these terms a loss is a sum of three squares, so a
+small one stays accurate however steep the line or large the labels.
 """
 
 from pyspark.sql import Column
@@ -14,7 +15,7 @@ from emberfit.functions.numeric import ColumnOrName, as_column
 Line = tuple[float, float]
 Parameter = Column | float
 
-MOMENTS = ("mean_x", "mean_y", "var_x", "var_y", "cov_xy")
+MOMENTS = ("mean_x", "mean_y", "var_x", "slope", "residual")
 
 
 def on_line(x: ColumnOrName, weight: Parameter, bias: Parameter) -> Column:
@@ -23,44 +24,18 @@ def on_line(x: ColumnOrName, weight: Parameter, bias: Parameter) -> Column:
 
 
 def moments() -> list[Column]:
-    """Aggregates of examples ``x, y``: their count ``n_rows`` and their moments."""
+    """Aggregates of examples ``x, y`` in one pass: their count ``n_rows`` and their moments.
+
+    This ``residual`` is accurate only if the slope explains little of ``y``; ``operators.line_moments`` sees to that.
+    """
+    slope = "zeroifnull(try_divide(covar_pop(x, y), var_pop(x)))"
     return [
         F.expr("count(*) AS n_rows"),
         F.expr("avg(x) AS mean_x"),
         F.expr("avg(y) AS mean_y"),
         F.expr("var_pop(x) AS var_x"),
-        F.expr("var_pop(y) AS var_y"),
-        F.expr("covar_pop(x, y) AS cov_xy"),
-    ]
-
-
-def moments_of_equal_parts() -> list[Column]:
-    """Aggregates that pool the moments of any number of equally large sets."""
-    return [
-        F.expr("sum(n_rows) AS n_rows"),
-        F.expr("avg(mean_x) AS mean_x"),
-        F.expr("avg(mean_y) AS mean_y"),
-        F.expr("avg(var_x) + var_pop(mean_x) AS var_x"),
-        F.expr("avg(var_y) + var_pop(mean_y) AS var_y"),
-        F.expr("avg(cov_xy) + covar_pop(mean_x, mean_y) AS cov_xy"),
-    ]
-
-
-def moments_of_two_parts() -> list[Column]:
-    """Aggregates that pool the moments of one or two sets of any size (Chan, Golub and LeVeque, 1979)."""
-
-    def weighted(moment: str) -> str:
-        return f"sum(n_rows * {moment}) / sum(n_rows)"
-
-    balance = "first(n_rows) / sum(n_rows) * last(n_rows) / sum(n_rows)"
-    shift_x, shift_y = "(last(mean_x) - first(mean_x))", "(last(mean_y) - first(mean_y))"
-    return [
-        F.expr("sum(n_rows) AS n_rows"),
-        F.expr(f"{weighted('mean_x')} AS mean_x"),
-        F.expr(f"{weighted('mean_y')} AS mean_y"),
-        F.expr(f"{weighted('var_x')} + {balance} * {shift_x} * {shift_x} AS var_x"),
-        F.expr(f"{weighted('var_y')} + {balance} * {shift_y} * {shift_y} AS var_y"),
-        F.expr(f"{weighted('cov_xy')} + {balance} * {shift_x} * {shift_y} AS cov_xy"),
+        F.expr(f"{slope} AS slope"),
+        F.expr(f"greatest(var_pop(y) - {slope} * covar_pop(x, y), 0D) AS residual"),
     ]
 
 
@@ -70,15 +45,8 @@ def _mean_error(weight: Parameter, bias: Parameter) -> Column:
 
 def mse(weight: Parameter, bias: Parameter) -> Column:
     """The line's mean squared error on the examples behind a row of moments; never negative."""
-    offset = _mean_error(weight, bias)
-    spread = (F.col("var_x") * weight - 2 * F.col("cov_xy")) * weight + F.col("var_y")
-    return offset * offset + F.greatest(spread, F.lit(0.0))
-
-
-def gradient(weight: Parameter, bias: Parameter) -> tuple[Column, Column]:
-    """The derivatives of ``mse`` by weight and by bias."""
-    offset = _mean_error(weight, bias)
-    return 2 * (F.col("var_x") * weight - F.col("cov_xy") + F.col("mean_x") * offset), 2 * offset
+    offset, tilt = _mean_error(weight, bias), weight - F.col("slope")
+    return offset * offset + F.col("var_x") * tilt * tilt + F.col("residual")
 
 
 def stable_rate_limit() -> Column:
@@ -97,7 +65,7 @@ def descent_move(rate: float | str) -> Column:
     return affine_map(
         pp=f"1 - {pull} * (var_x + mean_x * mean_x)",
         pq=f"-{pull} * mean_x",
-        p0=f"{pull} * (cov_xy + mean_x * mean_y)",
+        p0=f"{pull} * (var_x * slope + mean_x * mean_y)",
         qp=f"-{pull} * mean_x",
         qq=f"1 - {pull}",
         q0=f"{pull} * mean_y",

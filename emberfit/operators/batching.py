@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from emberfit.functions.draws import uniform
 from emberfit.functions.numeric import array_literal, quotient
 from emberfit.functions.vectors import is_class
-from emberfit.operators.ordering import SPAN, distinct_in_spans, number_rows, with_draw_spans, with_position
+from emberfit.operators.ordering import distinct_in_spans, number_rows, with_draw_spans, with_position
 from emberfit.operators.validation import is_usable
 from emberfit.settings import VALIDATION_ONE_IN, require_positive
 from emberfit.sources.tables import empty_table
@@ -18,9 +18,9 @@ _SAMPLE_MARGIN = 2
 
 
 def number_examples(examples: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The distinct usable examples, with ``position`` (from 0, by ``row_id``) and ``size`` of their group."""
+    """The distinct usable examples in spans, with ``position`` (from 0, by ``row_id``) and ``size`` of their group."""
     usable = distinct_in_spans(examples.select("row_id", *by, "x", "y"), "row_id", by).where(is_usable())
-    return with_position(usable, by, ["row_id"], size="size").drop(SPAN)
+    return with_position(usable, by, ["row_id"], size="size")
 
 
 def shard_rows(numbered: DataFrame, workers: int | str) -> DataFrame:

@@ -8,14 +8,25 @@ from pyspark.sql import functions as F
 from emberfit.functions.draws import truncated_normal, uniform, uniform_float
 from emberfit.functions.lines import Line, on_line
 from emberfit.network import Layout, Network
+from emberfit.operators.ordering import SPAN
 from emberfit.sources.models import assemble_network, parameter_address
 
+_SPAN_ROWS = 8192
+
 
 def uniform_features(spark: SparkSession, n_rows: int, seed: int) -> DataFrame:
     """``row_id`` from 0 and ``x`` uniform on [0, 1). A row's ``x`` depends on the seed and its id alone."""
     return spark.range(n_rows).select(F.col("id").alias("row_id"), uniform_float(seed, "id").alias("x"))
 
 
+def numbered_features(spark: SparkSession, n_rows: int, seed: int) -> DataFrame:
+    """``uniform_features`` with ``position`` and ``size``. They are drawn span by span, which spares a shuffle."""
+    spans = spark.range(0, n_rows, _SPAN_ROWS).toDF(SPAN)
+    rows = spans.selectExpr(SPAN, f"explode(sequence({SPAN}, least({SPAN} + {_SPAN_ROWS}, {n_rows}) - 1)) AS row_id")
+    features = rows.withColumn("x", uniform_float(seed, "row_id"))
+    return features.selectExpr("*", "row_id AS position", f"{n_rows}L AS size")
+
+
 def affine_label(features: DataFrame, line: Line, name: str = "y") -> DataFrame:
     """Add the label that ``x`` has on a known line, without noise."""
     return features.withColumn(name, on_line("x", *line))

@@ -78,7 +78,7 @@ def dataset_moments(examples: DataFrame) -> DataFrame:
 
 
 def _best_line() -> tuple[Column, Column]:
-    weight = F.expr("if(x_varies, cov_xy / var_x, 0D)")
+    weight = F.expr("if(x_varies, slope, 0D)")
     return weight, F.col("mean_y") - weight * F.col("mean_x")
 
 

@@ -1,6 +1,6 @@
 """Mini-batch gradient descent for a line, with every step exact and none of them a Spark job.
 
-One aggregation reduces each batch to its moments. A step is then an affine map, and the parallel scan of
+One pass reduces each batch to its moments. A step is then an affine map, and the parallel scan of
 ``operators.recurrence`` gives the parameters at every step, however long the run.
 """
 
@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from emberfit.functions import affine
-from emberfit.functions.lines import MOMENTS, Line, descent_move, moments, moments_of_equal_parts, mse
+from emberfit.functions.lines import MOMENTS, Line, descent_move, mse
 from emberfit.operators.batching import full_batches, shard_rows, step_schedule
+from emberfit.operators.line_moments import group_moments, pool_few
 from emberfit.operators.recurrence import with_start_points
 from emberfit.settings import START_LINE, require_positive
 from emberfit.workspace import materialize
@@ -29,8 +30,8 @@ class Batches:
     @classmethod
     def of(cls, numbered: DataFrame, workers: int, batch_size: int) -> "Batches":
         """Shard numbered examples and reduce their full batches, in one pass over the examples."""
-        batched = full_batches(shard_rows(numbered, workers), batch_size)
-        rows = materialize(batched.groupBy("shard", "batch_id").agg(F.min("row_id").alias("first_id"), *moments()))
+        batched = full_batches(shard_rows(numbered, workers), batch_size).withColumnRenamed("row_id", "first_id")
+        rows = materialize(group_moments(batched, ["shard", "batch_id"], least=["first_id"]))
         return cls(rows, dict(rows.groupBy("shard").count().collect()))
 
     @property
@@ -118,7 +119,7 @@ def train_stale(
 
 def train_sync(batches: Batches, rate: float, last_step: int, start: Line = START_LINE) -> DataFrame:
     """Train one shared line, averaging all workers' gradients: ``global_step, loss, weight, bias``."""
-    turns = batches.scheduled(last_step * len(batches.counts)).groupBy("turn").agg(*moments_of_equal_parts())
+    turns = pool_few(batches.scheduled(last_step * len(batches.counts)), ["turn"])
     steps = descend(turns, [], "turn", last_step, rate, start)
     return steps.selectExpr("turn + 1 AS global_step", "loss", "weight", "bias")
 
@@ -127,7 +128,7 @@ def train_full_batch(examples: DataFrame, rate: float, last_step: int, start: Li
     """Train a line with all the examples in every step: ``global_step, loss, weight, bias``."""
     require_positive(last_step=last_step)
     steps = (
-        examples.agg(*moments())
+        group_moments(examples, [])
         .where("n_rows > 0")
         .withColumns({"origin": affine.point(*start), "move": descent_move(rate)})
         .withColumn("global_step", F.expr(f"explode(sequence(1L, {last_step}))"))

@@ -11,8 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emberfit.functions import affine
-from emberfit.functions.lines import MOMENTS, Line, descent_move, moments, moments_of_equal_parts, mse
+from emberfit.functions.lines import MOMENTS, Line, descent_move, mse
 from emberfit.operators.batching import full_batches, sequential_batches, shard_rows, step_schedule
+from emberfit.operators.line_moments import group_moments, pool, pool_few
 from emberfit.operators.line_training import Batches, descend
 from emberfit.operators.recurrence import total_move
 from emberfit.operators.shards import map_shards_in_blocks
@@ -71,25 +72,14 @@ def train_per_group(
     Gives ``key, n_rows, n_batches, weight, bias`` and the ``mse`` on all the group's rows; the last three
     are null without a full batch.
     """
-    batches = materialize(
-        sequential_batches(numbered, batch_size)
-        .groupBy(key, F.expr(f"size div {batch_size} AS n_batches"), "batch_id")
-        .agg(*moments())
-    )
-    is_full = F.expr("batch_id < n_batches")
-    lines = _cycled_lines(batches.where(is_full), key, rate, last_step, start).withColumnRenamed(key, "trained")
-    full_and_short = batches.groupBy(key, "n_batches", is_full).agg(*moments_of_equal_parts())
-    squared_error = F.col("n_rows") * mse(F.col("line.p"), F.col("line.q"))
+    batched = sequential_batches(numbered, batch_size).withColumn("n_batches", F.expr(f"size div {batch_size}"))
+    batches = materialize(group_moments(batched, [key, "n_batches", "batch_id"]))
+    lines = _cycled_lines(batches.where("batch_id < n_batches"), key, rate, last_step, start)
+    weight, bias = F.col("line.p"), F.col("line.q")
     return (
-        full_and_short.join(lines, F.col(key).eqNullSafe(F.col("trained")), "left")
-        .groupBy(key)
-        .agg(
-            F.sum("n_rows").alias("n_rows"),
-            F.first("n_batches").alias("n_batches"),
-            F.first("line.p").alias("weight"),
-            F.first("line.q").alias("bias"),
-            (F.sum(squared_error) / F.sum("n_rows")).alias("mse"),
-        )
+        pool(batches, [key, "n_batches"])
+        .join(lines.withColumnRenamed(key, "trained"), F.col(key).eqNullSafe(F.col("trained")), "left")
+        .select(key, "n_rows", "n_batches", weight.alias("weight"), bias.alias("bias"), mse(weight, bias).alias("mse"))
     )
 
 
@@ -106,7 +96,7 @@ def _outcomes(trained: DataFrame, keys: Sequence[str]) -> DataFrame:
 def _cycled_steps(parts: DataFrame, part_rows: int, n_train: int, batch_size: int, last_step: int) -> DataFrame:
     """The moments that each ``turn`` trains on, for batches of one size pooled from consecutive parts."""
     n_batches = n_train // batch_size
-    batches = parts.groupBy(F.expr(f"part div {batch_size // part_rows} AS batch_id")).agg(*moments_of_equal_parts())
+    batches = pool_few(parts.withColumn("batch_id", F.expr(f"part div {batch_size // part_rows}")), ["batch_id"])
     schedule = step_schedule(parts.sparkSession, {0: n_batches} if n_batches else {}, max(last_step, n_batches))
     return schedule.join(batches, "batch_id").select(F.lit(batch_size).alias("batch_size"), "turn", *MOMENTS)
 
@@ -124,8 +114,8 @@ def sweep_settings(
     require_positive(batch_size=batch_sizes[0])
     part_rows = math.gcd(*batch_sizes)
     rank = f"(position - size div {VALIDATION_ONE_IN})"
-    part = F.expr(f"if({rank} < 0, NULL, {rank} div {part_rows}) AS part")
-    parts = materialize(numbered.groupBy(part).agg(*moments()))
+    part = F.expr(f"if({rank} < 0, NULL, {rank} div {part_rows})")
+    parts = materialize(group_moments(numbered.withColumn("part", part), ["part"]))
     n_train, *validation = parts.selectExpr(
         "zeroifnull(sum(n_rows) FILTER (WHERE part IS NOT NULL))",
         *[f"first({moment}) FILTER (WHERE part IS NULL)" for moment in MOMENTS],
@@ -158,13 +148,13 @@ def sweep_workers(
     worker_counts = sorted(set(worker_counts))
     require_positive(workers=worker_counts[0])
     sharded = shard_rows(numbered.withColumn("workers", F.explode(F.lit(worker_counts))), "workers")
-    reduced = materialize(full_batches(sharded, batch_size).groupBy("workers", "shard", "batch_id").agg(*moments()))
+    reduced = materialize(group_moments(full_batches(sharded, batch_size), ["workers", "shard", "batch_id"]))
     counts = reduced.groupBy("workers", "shard").count().collect()
 
     def turns_of(workers: int) -> DataFrame:
         batches = Batches(reduced.where(f"workers = {workers}"), {shard: n for of, shard, n in counts if of == workers})
         steps = batches.scheduled(max(n_turns, batches.turns_per_pass) * len(batches.counts))
-        return steps.groupBy("workers", "turn").agg(F.count("*").alias("n_gradients"), *moments_of_equal_parts())
+        return pool_few(steps, ["workers", "turn"]).withColumn("n_gradients", F.expr(f"n_rows div {batch_size}"))
 
     # A turn's stale gradients add up where synchronous ones are averaged, which is the same as a higher rate.
     turns = reduce(DataFrame.union, map(turns_of, worker_counts)).selectExpr(
@@ -173,7 +163,7 @@ def sweep_workers(
     trained = descend(turns, ["workers", "mode"], "turn", max([n_turns, *(n for *_, n in counts)]), "turn_rate")
     return (
         _outcomes(trained, ["workers", "mode"])
-        .join(reduced.groupBy("workers").agg(*moments_of_equal_parts()), "workers")
+        .join(pool(reduced, ["workers"]), "workers")
         .select("workers", "mode", "diverged", "weight", "bias", mse(F.col("weight"), F.col("bias")).alias("mse"))
     )
 

@@ -7,16 +7,24 @@ from typing import Any
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from emberfit.functions.numeric import quotient
 from emberfit.settings import require_positive
+from emberfit.sources.saves import Saves
+from emberfit.sources.tables import stage_table
 from emberfit.workspace import shuffle_width
 
 # Takes a shard's number and its rows in order, a batch at a time. Returns one row, by column name.
 Routine = Callable[[int, Iterator[pa.RecordBatch]], Mapping[str, Any]]
 
+# Takes a shard's number, the row that it returned for the shard's previous block if any, and the next block's rows.
+Stepper = Callable[[int, Mapping[str, Any] | None, Iterator[pa.RecordBatch]], Mapping[str, Any]]
+
+_STATE = "_state"
+
 
 def map_shards(
     sharded: DataFrame, routine: Routine, schema: str, order: str = "position", tasks: int | None = None
@@ -24,13 +32,19 @@ def map_shards(
     """Call ``routine`` once per non-empty shard and return ``shard`` plus the columns of ``schema``.
 
     Rows are streamed, so a shard need not fit in memory, but one task reads all of it: for shards too long
-    for that, see ``map_shards_in_blocks``. An error in the routine fails the job with its traceback. A
-    task may be retried, so the routine must be safe to run twice.
+    for that, see ``map_shards_in_blocks`` and ``fold_shards``. An error in the routine fails the job with its
+    traceback. A task may be retried, so the routine must be safe to run twice.
 
     Shards go to the ``tasks`` in turn. There are as many of those as shuffle partitions unless it is said.
     """
     placed = sharded.repartitionById(tasks or shuffle_width(sharded.sparkSession), "shard")
-    return _map_groups(placed, ["shard"], order, routine, schema)
+    return _map_groups(placed, ["shard"], [order], routine, schema)
+
+
+def with_blocks(sharded: DataFrame, block_rows: int) -> DataFrame:
+    """Add ``block``, which numbers every ``block_rows`` consecutive rows of a shard from 0."""
+    require_positive(block_rows=block_rows)
+    return sharded.withColumn("block", quotient("position", block_rows))
 
 
 def map_shards_in_blocks(
@@ -41,13 +55,43 @@ def map_shards_in_blocks(
     ``routine`` runs on every ``block_rows`` consecutive rows of a shard and returns a row of
     ``block_schema``. ``combine`` then gets those rows of a shard in order and returns one of ``schema``.
     """
-    require_positive(block_rows=block_rows)
-    blocks = sharded.withColumn("block", quotient("position", block_rows)).repartition("block", "shard")
-    results = _map_groups(blocks, ["block", "shard"], "position", routine, block_schema)
+    blocks = with_blocks(sharded, block_rows).repartition("block", "shard")
+    results = _map_groups(blocks, ["block", "shard"], ["position"], routine, block_schema)
     return map_shards(results, combine, schema, order="block")
 
 
-def _map_groups(rows: DataFrame, keys: Sequence[str], order: str, routine: Routine, schema: str) -> DataFrame:
+def fold_shards(
+    blocks: DataFrame, stepper: Stepper, schema: str, saves: Saves, order: str = "position", tasks: int | None = None
+) -> DataFrame:
+    """Carry a caller's state through each shard from ``block`` to block, and return ``shard`` and the final state.
+
+    This is for work in which every row depends on all before it. The state is a row of ``schema``. A Spark job takes
+    all shards through one block side by side, and saves their ``states`` under its number. So a lost task repeats one
+    block, and a job that is started again with the same ``saves`` goes on in mid-shard. The rows are stored by block
+    first, so that each job reads only its own.
+    """
+    saved_schema = StructType([blocks.schema["shard"], *StructType.fromDDL(schema)])
+
+    def go_on(shard: int, pieces: Iterator[pa.RecordBatch]) -> Mapping[str, Any]:
+        head = next(pieces)
+        state = head[_STATE][0].as_py()
+        after_state = itertools.chain([head if state is None else head[1:]], pieces)
+        rows = (piece.drop_columns(_STATE) for piece in after_state if len(piece))
+        first = next(rows, None)
+        return state if first is None else stepper(shard, state, itertools.chain([first], rows))
+
+    done = -1 if saves.latest is None else saves.latest
+    staged = stage_table(blocks.where(F.col("block") > done), partition_by=["block"])
+    for block in sorted(staged.agg(F.collect_set("block")).first()[0]):
+        states = saves.read_latest("states", saved_schema)
+        carried = states.select("shard", F.struct(*states.columns[1:]).alias(_STATE))
+        together = staged.where(F.col("block") == block).unionByName(carried, allowMissingColumns=True)
+        placed = together.repartitionById(tasks or shuffle_width(blocks.sparkSession), "shard")
+        saves.commit(block, states=_map_groups(placed, ["shard"], [F.col(_STATE).isNull(), order], go_on, schema))
+    return saves.read_latest("states", saved_schema)
+
+
+def _map_groups(rows: DataFrame, keys: Sequence[str], order: Sequence, routine: Routine, schema: str) -> DataFrame:
     result_schema = StructType([*(rows.schema[key] for key in keys), *StructType.fromDDL(schema)])
     arrow_schema = to_arrow_schema(result_schema)
 
@@ -56,7 +100,7 @@ def _map_groups(rows: DataFrame, keys: Sequence[str], order: str, routine: Routi
             key = group.to_pylist()[0]
             yield pa.RecordBatch.from_pylist([{**routine(key["shard"], pieces), **key}], arrow_schema)
 
-    return rows.sortWithinPartitions(*keys, order).mapInArrow(run, result_schema)
+    return rows.sortWithinPartitions(*keys, *order).mapInArrow(run, result_schema)
 
 
 def consecutive_groups(

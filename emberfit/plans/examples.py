@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from emberfit.operators import batching, feed_reports, generation, shards
 from emberfit.operators.line_training import Batches
 from emberfit.operators.many_lines import train_private_lines
+from emberfit.operators.ordering import SPAN
 from emberfit.operators.validation import clean_or_quarantine, count_copies, example_verdict
 from emberfit.settings import BATCH_SIZE, LINE_RATE, LINE_STEPS, TABLE_LINE, WORKERS
+from emberfit.sources.run_folders import open_run
 from emberfit.sources.tables import read_checked_table, read_table, write_routed, write_table
 from emberfit.workspace import fresh_folder
 
@@ -74,7 +76,7 @@ def shard_rows(
     Shards are consecutive stretches whose sizes differ by one at most. One row per shard that has examples, with
     its ``n_rows``, ``first_id`` and ``last_id`` as read back from the stored files.
     """
-    sharded = batching.shard_rows(_numbered(spark, data_dir), workers).drop("size")
+    sharded = batching.shard_rows(_numbered(spark, data_dir), workers).drop("size", SPAN)
     stored = write_table(sharded, f"{output_dir or fresh_folder(spark, 'shard_rows')}/shards", ["shard"])
     return stored.groupBy("shard").agg(
         F.count("*").alias("n_rows"), F.min("row_id").alias("first_id"), F.max("row_id").alias("last_id")
@@ -139,6 +141,8 @@ def map_shards(
     combine: shards.Routine | None = None,
     block_schema: str | None = None,
     block_rows: int = 100_000,
+    stepper: shards.Stepper | None = None,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Run a trainer on every shard and return one status row per shard.
 
@@ -148,8 +152,18 @@ def map_shards(
 
     Each shard gets a task of its own. For work that can be split, also give ``combine``: the routine then runs on
     every ``block_rows`` rows and returns a row of ``block_schema``, and ``combine`` gets a shard's such rows in order.
+
+    For long work that cannot be split, give a ``stepper`` instead. It gets each block of a shard with the row that it
+    returned for the block before, and those rows are saved in ``checkpoints``. A lost task then repeats only its block,
+    and started again with the same ``output_dir`` and stepper, the job goes on in mid-shard. Every block is a Spark
+    job, so make ``block_rows`` some minutes of work.
     """
-    sharded = batching.shard_rows(_numbered(spark, data_dir), workers)
+    sharded = batching.shard_rows(_numbered(spark, data_dir), workers).drop(SPAN)
+    if stepper:
+        settings = {"workers": workers, "block_rows": block_rows, "schema": schema}
+        run = open_run(spark, output_dir, "map_shards", [read_table(spark, data_dir, "xy_examples")], settings)
+        blocks = shards.with_blocks(sharded, block_rows)
+        return shards.fold_shards(blocks, stepper, schema, run.saves("checkpoints", "block"), tasks=workers)
     if routine and combine:
         return shards.map_shards_in_blocks(sharded, block_rows, routine, block_schema or schema, combine, schema)
     if routine:

@@ -11,9 +11,8 @@ from pyspark.sql import functions as F
 from emberfit.functions import images as image_columns
 from emberfit.functions import vectors
 from emberfit.operators import batching
-from emberfit.operators.ordering import distinct_in_spans, with_position
 from emberfit.operators.validation import clean_or_quarantine, image_verdict, is_labelled_image
-from emberfit.packing import packed_pixels, unpacked_pixels
+from emberfit.packing import unpacked_pixels
 from emberfit.settings import BATCH_SIZE, WORKERS
 from emberfit.sources import digit_folders, idx
 from emberfit.sources.tables import empty_table, read_checked_table, read_table, write_routed, write_table, write_tables
@@ -105,12 +104,8 @@ def export_digit_folders(
     row per image, with its ``folder``, its ``split`` ('validation', 'train' or 'test') and its ``position`` there.
     """
     root = f"{output_dir or fresh_folder(spark, 'export_digit_folders')}/folders"
-    labelled = read_table(spark, data_dir, "digit_images").where(is_labelled_image())
-    with cached(labelled.select("image_id", "label", packed_pixels("pixels").alias("pixels"))) as packed:
-        if packed.isEmpty():
-            return empty_table(spark, "folder int, split string, position int, label int, pixels array<int>")
-        numbered = with_position(distinct_in_spans(packed, "image_id"), [], ["image_id"])
-        digit_folders.write_digit_folders(numbered, root, folder_images)
+    if not digit_folders.publish_scans(read_table(spark, data_dir, "digit_images"), root, folder_images):
+        return empty_table(spark, "folder int, split string, position int, label int, pixels array<int>")
     loaded = digit_folders.load_digit_folders(spark, root)
     return loaded.withColumns({"folder": F.col("folder").cast("int"), "pixels": unpacked_pixels("pixels")})
 

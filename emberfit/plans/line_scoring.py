@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from emberfit.operators import line_models
 from emberfit.operators.validation import usable_examples
 from emberfit.settings import START_LINE, TABLE_LINE, require_positive
-from emberfit.sources.saves import KeyedTable
+from emberfit.sources.keyed_tables import KeyedTable
 from emberfit.sources.tables import read_table, write_table
 from emberfit.workspace import fresh_folder
 

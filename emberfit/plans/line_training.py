@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 from emberfit.functions.text import utc_stamp
 from emberfit.operators import line_training, many_lines
 from emberfit.operators.batching import number_examples, shard_rows
-from emberfit.operators.generation import affine_label, random_line, uniform_features
+from emberfit.operators.generation import affine_label, numbered_features, random_line
 from emberfit.operators.history import cost_points
 from emberfit.operators.line_models import finish_stopped_runs
 from emberfit.operators.line_training import Batches
-from emberfit.operators.validation import unusable_examples, usable_examples
+from emberfit.operators.ordering import distinct_in_spans
+from emberfit.operators.validation import is_usable, unusable_examples
 from emberfit.settings import (
     BATCH_SIZE,
     LINE_RATE,
@@ -114,8 +115,7 @@ def fit_generated_line(
     n_rows = max(n_rows, workers * BATCH_SIZE)
     settings = {"n_rows": n_rows, "workers": workers, "seed": seed, "weight": weight, "bias": bias}
     run = open_run(spark, output_dir, "fit_generated_line", [], settings)
-    examples = affine_label(uniform_features(spark, n_rows, seed), (weight, bias))
-    numbered = examples.selectExpr("*", "row_id AS position", f"{n_rows}L AS size")
+    numbered = affine_label(numbered_features(spark, n_rows, seed), (weight, bias))
 
     batches = Batches.of(numbered, workers, BATCH_SIZE)
     last_step = max(LINE_STEPS, batches.steps_per_pass)
@@ -160,10 +160,10 @@ def fit_linear_full_batch(
 ) -> DataFrame:
     """Train a line with the whole table in every step, which gives a loss curve free of batch noise.
 
-    One row per step. The table is read only once, however many steps there are.
+    One row per step. The table is reduced only once, however many steps there are.
     """
-    examples = usable_examples(read_table(spark, data_dir, "xy_examples"))
-    return line_training.train_full_batch(examples, rate, last_step)
+    examples = distinct_in_spans(read_table(spark, data_dir, "xy_examples").drop("dataset_id"), "row_id")
+    return line_training.train_full_batch(examples.where(is_usable()), rate, last_step)
 
 
 def fit_linear_per_dataset(

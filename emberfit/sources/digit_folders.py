@@ -10,11 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberfit.functions.numeric import quotient
+from emberfit.operators.ordering import distinct_in_spans, with_position
 from emberfit.operators.shards import map_shards
-from emberfit.packing import joined_bytes
+from emberfit.operators.validation import is_labelled_image
+from emberfit.packing import joined_bytes, packed_pixels
 from emberfit.settings import VALIDATION_ONE_IN, require_positive
 from emberfit.sources import files, idx, raw_files
-from emberfit.workspace import compute, materialize
+from emberfit.workspace import cached, compute, materialize
 
 FOLDER_IMAGES = 70_000
 TEST_ONE_IN = 7
@@ -46,17 +48,31 @@ def write_digit_folders(numbered: DataFrame, root: str, folder_images: int = FOL
     compute(map_shards(numbered.select(folder, "position", "label", "pixels"), write_folder, "n_images int"))
 
 
-def load_digit_folders(spark: SparkSession, root: str) -> DataFrame:
+def publish_scans(scans: DataFrame, root: str, folder_images: int = FOLDER_IMAGES) -> bool:
+    """``write_digit_folders`` for each labelled scan once, in id order. False, and no folder, if there is none."""
+    labelled = scans.where(is_labelled_image())
+    with cached(labelled.select("image_id", "label", packed_pixels("pixels").alias("pixels"))) as packed:
+        if packed.isEmpty():
+            return False
+        write_digit_folders(with_position(distinct_in_spans(packed, "image_id"), [], ["image_id"]), root, folder_images)
+    return True
+
+
+def load_digit_folders(spark: SparkSession, root: str, only: str | None = None) -> DataFrame:
     """The images of a digit folder, or of all those below ``root``: ``folder, split, position, label, pixels``.
 
     ``folder`` is the path within ``root``, and pixels are packed. The first twelfth of the training files is split
     'validation' and the rest 'train'; the test files are 'test'. A ``root`` without any of the usual files is an
-    error. All files that give no images are counted in a warning.
+    error. All files that give no images are counted in a warning. With ``only`` 'train' or 't10k', no file of another
+    name is opened.
     """
-    blocks = materialize(idx.file_blocks(raw_files.with_content(raw_files.list_files(spark, root), root), _FILE_NAMES))
-    statuses = idx.audit(blocks).groupBy("status").agg(F.count("*"), F.min("file_path")).collect()
-    if all(row.status == "other_name" for row in statuses):
+    listed = raw_files.list_files(spark, root)
+    if listed.where(F.col("file_path").rlike(rf"(?s)\A{_FILE_NAMES}\z")).isEmpty():
         raise FileNotFoundError(f"{root} has no file named like train-images-idx3-ubyte.gz")
+    if only:
+        listed = listed.where(F.substring_index("file_path", "/", -1).startswith(f"{only}-"))
+    blocks = materialize(idx.file_blocks(listed, _FILE_NAMES))
+    statuses = idx.audit(blocks).groupBy("status").agg(F.count("*"), F.min("file_path")).collect()
     if rejected := [f"{count} as {status}, such as {path}" for status, count, path in statuses if status != "ok"]:
         warnings.warn(f"files in {root} were left out: {'; '.join(rejected)}", stacklevel=2)
 

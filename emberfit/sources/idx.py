@@ -2,18 +2,20 @@
 
 Files that are named otherwise are read by giving a job another pattern as its ``file_names``.
 
-Gzip cannot be split, so one task unpacks a file. It does so as a stream and cuts the records into blocks
-of bounded size at once; pairing and decoding then work on blocks and spread over the cluster, however
-large a single file is.
+No raw file is ever held whole. A plain one is read in ranges of bytes, by many tasks if it is large. Gzip cannot be
+split, so one task streams such a file. Either way the records are cut into blocks of bounded size at once; pairing
+and decoding then work on blocks and spread over the cluster, however large a single file is.
 """
 
 import gzip
 import io
 import itertools
 import struct
+import sys
 import warnings
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 from typing import BinaryIO, NamedTuple
 
 import numpy as np
@@ -47,6 +49,7 @@ FILE_NAMES = r"(.*)-(images|labels)\.idx"
 UBYTE_FILE_NAMES = r"(.*)-(images|labels)-idx[13]-ubyte(?:\.gz)?"
 
 BLOCK_RECORDS = 1024
+SPLIT_BYTES = 64 << 20
 _READ_BYTES = 1 << 20
 _BLOCKS_PER_BATCH = 64
 _BLOCKS_PER_DECODE = 16
@@ -83,10 +86,10 @@ def list_raw_files(spark: SparkSession, data_dir: str, file_names: str) -> DataF
 
 
 def read_idx_files(spark: SparkSession, data_dir: str, file_names: str = FILE_NAMES) -> DataFrame:
-    """``file_path, modified_at, content``: the folder's ``idx_files`` table if it has one, else all files below it."""
+    """What ``file_blocks`` takes: the folder's ``idx_files`` table if it has one, else a list of all files below it."""
     if has_file_table(spark, data_dir):
         return read_table(spark, data_dir, "idx_files")
-    return raw_files.with_content(list_raw_files(spark, data_dir, file_names), data_dir)
+    return list_raw_files(spark, data_dir, file_names)
 
 
 def header(role: str, n_records: int) -> bytes:
@@ -95,11 +98,6 @@ def header(role: str, n_records: int) -> bytes:
     return struct.pack(f">{2 + len(layout.dimensions)}I", layout.magic, n_records, *layout.dimensions)
 
 
-def _open(content: bytes) -> BinaryIO:
-    raw = io.BytesIO(content)
-    return gzip.GzipFile(fileobj=raw) if content.startswith(_GZIP_MAGIC) else raw
-
-
 def _read_count(stream: BinaryIO, layout: _Format) -> int | None:
     """Consume the header and return its record count, or None if it is not the expected header."""
     numbers = struct.Struct(f">{2 + len(layout.dimensions)}I")
@@ -110,52 +108,88 @@ def _read_count(stream: BinaryIO, layout: _Format) -> int | None:
     return count if (magic, tuple(dimensions)) == (layout.magic, layout.dimensions) else None
 
 
-def _inspect(role: str | None, content: bytes | None) -> tuple[str | None, int | None]:
-    """What is wrong with a file on its own, or else its record count."""
-    if role is None:
-        return "other_name", None
-    if content is None:
-        return "unreadable", None
-    try:
-        stream = _open(content)
-        count = _read_count(stream, _FORMATS[role])
-        body_bytes = sum(map(len, iter(lambda: stream.read(_READ_BYTES), b"")))
-    except (OSError, EOFError, zlib.error):
-        return "unreadable", None
+def _length_problem(count: int | None, body_bytes: int, layout: _Format) -> str | None:
     if count is None:
-        return "bad_header", None
-    return (None, count) if body_bytes == count * _FORMATS[role].record_bytes else ("bad_length", None)
+        return "bad_header"
+    return None if body_bytes == count * layout.record_bytes else "bad_length"
+
+
+def _plain_blocks(file: BinaryIO, layout: _Format, split: range) -> Iterator[tuple]:
+    """The blocks whose records begin within a range of the bytes after the header. The length checks the file."""
+    count, header_bytes = _read_count(file, layout), file.tell()
+    problem = _length_problem(count, file.seek(0, io.SEEK_END) - header_bytes, layout)
+    if not problem and count and split:
+        block_bytes = BLOCK_RECORDS * layout.record_bytes
+        first, end = (-(-min(place, count * layout.record_bytes) // block_bytes) for place in (split.start, split.stop))
+        for block in range(first, end):
+            file.seek(header_bytes + block * block_bytes)
+            yield None, count, block, file.read(block_bytes)
+    elif split.start == 0:
+        yield problem, None if problem else count, 0, b""
+
+
+def _gzip_blocks(file: BinaryIO, layout: _Format, with_data: bool) -> Iterator[tuple]:
+    """All blocks. Damage can show at the very end, so the file is unpacked once to check it before any is given."""
+    stream = gzip.GzipFile(fileobj=file, mode="rb")
+    try:
+        count, header_bytes = _read_count(stream, layout), stream.tell()
+        problem = _length_problem(count, sum(map(len, iter(partial(stream.read, _READ_BYTES), b""))), layout)
+    except (gzip.BadGzipFile, EOFError, zlib.error):
+        count, problem = None, "unreadable"
+    if problem or not (count and with_data):
+        yield problem, None if problem else count, 0, b""
+        return
+    stream.seek(header_bytes)
+    for block in range(-(-count // BLOCK_RECORDS)):
+        yield None, count, block, stream.read(BLOCK_RECORDS * layout.record_bytes)
 
 
-def _cut(role: str | None, content: bytes | None, with_data: bool) -> Iterator[tuple]:
-    problem, count = _inspect(role, content)
-    if not (with_data and count):
-        yield problem, count, 0, b""
+def _cut(role: str | None, open_file: Callable[[], BinaryIO | None], split: range) -> Iterator[tuple]:
+    """The rows of ``_BLOCK_FIELDS`` for one split of a file. The first split speaks for the file as a whole."""
+    try:
+        file = role and open_file()
+    except (FileNotFoundError, PermissionError):
+        file = None
+    if file is None:
+        if split.start == 0:
+            yield "unreadable" if role else "other_name", None, 0, b""
         return
-    stream = _open(content)
-    _read_count(stream, _FORMATS[role])
-    for block in range(-(-count // BLOCK_RECORDS)):
-        yield None, count, block, stream.read(BLOCK_RECORDS * _FORMATS[role].record_bytes)
+    with file:
+        is_packed = file.read(len(_GZIP_MAGIC)) == _GZIP_MAGIC
+        file.seek(0)
+        if not is_packed:
+            yield from _plain_blocks(file, _FORMATS[role], split)
+        elif split.start == 0:
+            yield from _gzip_blocks(file, _FORMATS[role], with_data=bool(split))
 
 
 def file_blocks(idx_files: DataFrame, file_names: str = FILE_NAMES, with_data: bool = True) -> DataFrame:
-    """Check every file and cut its records into blocks. Works on tables and streams.
+    """Check every file and cut its records into blocks. Files come with their ``content``, or as they are listed.
 
     Gives ``file_path, modified_at, stem, role, problem, n_records, block, data``. Every file has a block 0,
     which is empty if the file has a ``problem``, has no records, or ``with_data`` is off.
     """
+    described, is_listed = ["file_path", "modified_at", "stem", "role"], "content" not in idx_files.columns
+    split_bytes = (SPLIT_BYTES if is_listed else sys.maxsize) if with_data else 0
 
     def cut_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        reader = raw_files.Reader()
+
+        def open_file(file: pa.StructScalar) -> BinaryIO | None:
+            if is_listed:
+                return reader.open(file["folder"].as_py(), file["file_path"].as_py())
+            return io.BytesIO(file["content"].as_py()) if file["content"].is_valid else None
+
         for batch in batches:
-            described = batch.drop_columns("content")
+            splits = [range(start, start + split_bytes) for start in batch["split_start"].to_pylist()]
             blocks = (
                 (row, *block)
-                for row, (role, content) in enumerate(zip(batch["role"], batch["content"]))
-                for block in _cut(role.as_py(), content.as_py(), with_data)
+                for row, (file, split) in enumerate(zip(batch.to_struct_array(), splits))
+                for block in _cut(file["role"].as_py(), partial(open_file, file), split)
             )
             while some := list(itertools.islice(blocks, _BLOCKS_PER_BATCH)):
                 rows, *columns = zip(*some)
-                result = described.take(list(rows))
+                result = batch.select(described).take(list(rows))
                 for field, values in zip(_BLOCK_FIELDS, columns):
                     result = result.append_column(field, pa.array(values, field.type))
                 yield result
@@ -164,10 +198,8 @@ def file_blocks(idx_files: DataFrame, file_names: str = FILE_NAMES, with_data: b
         path, pattern = F.col("file_path"), _whole_path(file_names)
         return F.when(path.rlike(pattern), F.regexp_extract(path, pattern, group))
 
-    named = idx_files.select(
-        "file_path", "modified_at", name_part(1).alias("stem"), name_part(2).alias("role"), "content"
-    )
-    return named.mapInArrow(
+    named = idx_files.withColumns({"stem": name_part(1), "role": name_part(2), "split_start": F.lit(0)})
+    return (raw_files.spread(named, split_bytes) if is_listed else named).mapInArrow(
         cut_files,
         "file_path string, modified_at timestamp, stem string, role string, "
         "problem string, n_records bigint, block int, data binary",
@@ -229,7 +261,7 @@ def decode_records(pairs: DataFrame) -> DataFrame:
                 some = batch.slice(start, _BLOCKS_PER_DECODE)
                 counts = pc.binary_length(some["labels"]).to_numpy()
                 owner = np.repeat(np.arange(len(counts)), counts)
-                first_record = some["block"].to_numpy() * BLOCK_RECORDS - (counts.cumsum() - counts)
+                first_record = some["block"].to_numpy() * np.int64(BLOCK_RECORDS) - (counts.cumsum() - counts)
                 yield (
                     some.drop_columns(block_columns)
                     .take(owner)

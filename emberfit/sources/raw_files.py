@@ -1,18 +1,21 @@
-"""Listing, reading and writing whole files in tasks, on any file system that Arrow can reach from the executors.
+"""Listing, reading and writing files of any size in tasks, on any file system that Arrow can reach from the executors.
 
 Spark's own file sources pass over files that are empty or whose name starts with a dot or an underscore, and its
 sinks choose the names and formats themselves.
 """
 
+import io
 import re
 import uuid
 from collections.abc import Iterable, Iterator
 from functools import reduce
+from typing import BinaryIO
 from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from emberfit.sources import files
 from emberfit.sources.tables import literal_table
@@ -20,8 +23,7 @@ from emberfit.workspace import materialize, shuffle_width
 
 _ENTRIES = pa.schema({"file_path": pa.string(), "modified_at": pa.timestamp("us", "UTC"), "size": pa.int64()})
 _ENTRY_SCHEMA = "file_path string, modified_at timestamp, size bigint"
-_LARGEST_VALUE_BYTES = 2**31 - 2**20
-_BATCH_BYTES = 16 << 20
+_BUFFER_BYTES = 4 << 20
 
 
 def _open(folder: str) -> tuple[fs.FileSystem, str]:
@@ -31,7 +33,7 @@ def _open(folder: str) -> tuple[fs.FileSystem, str]:
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """``file_path`` within the folder, ``modified_at`` and ``size`` of every file below it.
+    """``file_path`` within the folder, ``modified_at``, ``size`` and the qualified ``folder`` of every file below it.
 
     The subfolders of each depth are listed side by side.
     """
@@ -52,31 +54,35 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
         levels.append(materialize(spread.mapInArrow(list_entries, _ENTRY_SCHEMA)))
         folders = levels[-1].where("size IS NULL").select("file_path")
         n_folders = folders.count()
-    return reduce(DataFrame.union, levels).where("size IS NOT NULL")
+    return reduce(DataFrame.union, levels).where("size IS NOT NULL").withColumn("folder", F.lit(folder))
 
 
-def with_content(listed: DataFrame, folder: str) -> DataFrame:
-    """Rows of ``list_files`` with their ``content`` for their size. It is null if forbidden, gone or over 2 GB."""
-    folder = files.qualified(listed.sparkSession, folder)
+def spread(listed: DataFrame, split_bytes: int | None = None) -> DataFrame:
+    """Deal rows of ``list_files`` out to the tasks that are to read the files.
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, root = _open(folder)
-
-        def content_of(path: str) -> bytes | None:
-            try:
-                with system.open_input_file(f"{root}/{path}") as file:
-                    return file.read() if file.size() <= _LARGEST_VALUE_BYTES else None
-            except (FileNotFoundError, PermissionError):
-                return None
-
-        for batch in batches:
-            at_once = max(1, _BATCH_BYTES // batch["size"].to_numpy().max(initial=1))
-            for some in pa.table(batch).to_batches(at_once):
-                contents = pa.array(map(content_of, some["file_path"].to_pylist()), pa.binary())
-                yield some.drop_columns("size").append_column("content", contents)
-
-    spread = listed.select(*_ENTRIES.names).repartition(shuffle_width(listed.sparkSession), "file_path")
-    return spread.mapInArrow(read, "file_path string, modified_at timestamp, content binary")
+    With ``split_bytes``, a file gets a row for each such range of its bytes, from ``split_start`` on, and these go to
+    different tasks.
+    """
+    task = F.pmod(F.hash("file_path"), 1 << 30)
+    if split_bytes:
+        starts = F.expr(f"sequence(0L, greatest(size - 1, 0), {split_bytes})")
+        listed = listed.withColumn("split_start", F.explode(starts))
+        task += F.expr(f"int(split_start div {split_bytes})")
+    return listed.repartitionById(shuffle_width(listed.sparkSession), task)
+
+
+class Reader:
+    """Within a task: opens listed files, with one connection to each folder's file system."""
+
+    def __init__(self):
+        self._systems: dict[str, tuple[fs.FileSystem, str]] = {}
+
+    def open(self, folder: str, file_path: str) -> BinaryIO:
+        """A seekable stream, of which only a buffer is held in memory."""
+        if folder not in self._systems:
+            self._systems[folder] = _open(folder)
+        system, root = self._systems[folder]
+        return io.BufferedReader(system.open_input_file(f"{root}/{file_path}"), _BUFFER_BYTES)
 
 
 def publish(folder: str, name: str, parts: Iterable[bytes]) -> None:

@@ -3,11 +3,19 @@
 A save lies in ``<folder>/<label>=<number>/<attempt>/`` and holds one subfolder per table. It counts once
 a ``_SUCCESS`` marker stands beside its tables. Every attempt gets a new folder, so what a crashed one left
 behind is never in the way, and nothing is ever deleted, renamed or overwritten.
+
+Just before its marker, a save gets the next entry of the folder's *manifest*, which names it and the highest complete
+save so far. Entries are numbered without gaps, so a few probes find the last one, and with it the latest save, however
+many there are.
 """
 
+import bisect
+import json
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping
+from contextlib import suppress
 from functools import partial
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -18,57 +26,83 @@ from emberfit.workspace import concurrently
 
 _MARKER = "_SUCCESS"
 
-# Part of the stored layout of a ``KeyedTable``: readers count loads to find the last whole copy.
-COMPACT_EVERY = 16
-
 # A DataFrame to store as Parquet, or a function that writes to the path it is given.
 Content = DataFrame | Callable[[str], object]
 
 
+class _Save(NamedTuple):
+    number: int
+    attempt: str
+    note: Any = None
+
+
 class Saves:
     """The complete saves in a folder, as found on opening it plus those made since. One writer at a time."""
 
     def __init__(self, spark: SparkSession, folder: str, label: str = "step"):
-        self.spark = spark
-        self._prefix = f"{folder}/{label}="
+        self.spark, self._folder, self._label = spark, folder, label
         self._attempts: dict[int, str] = {}
-        for marker in files.matching(spark, folder, f"{label}=*/*/{_MARKER}"):
-            numbered, attempt, _ = marker.split("/")[-3:]
-            self._attempts.setdefault(int(numbered.partition("=")[2]), attempt)
+        self._latest: _Save | None = None
+        self._n_entries, self._knows_all = 0, False
+        self._read_manifest()
+        if not self._n_entries:
+            # The folder is new, or its saves were copied there without their manifest.
+            self._list()
 
     def __contains__(self, number: int) -> bool:
+        if self._latest is None or number > self._latest.number:
+            return False
+        if number not in self._attempts and not self._knows_all:
+            self._list(number)
         return number in self._attempts
 
     @property
     def numbers(self) -> list[int]:
-        """The numbers of the complete saves, ascending."""
+        """The numbers of the complete saves, ascending. Unlike all else here, this lists the whole folder."""
+        if not self._knows_all:
+            self._list()
         return sorted(self._attempts)
 
     @property
     def latest(self) -> int | None:
         """The highest number among the complete saves, if there is one."""
-        return max(self._attempts, default=None)
+        return self._latest and self._latest.number
+
+    @property
+    def latest_note(self) -> Any:
+        """What ``commit_noted`` noted with the latest save, if anything."""
+        return self._latest and self._latest.note
 
     def path(self, number: int, table: str) -> str:
         """Where one table of a complete save lies."""
-        return f"{self._prefix}{number}/{self._attempts[number]}/{table}"
+        if number not in self:
+            raise FileNotFoundError(f"{self._folder} has no complete save of {self._label} {number}")
+        return f"{self._location(number, self._attempts[number])}/{table}"
 
     def commit(self, number: int, **tables: Content) -> None:
         """Store the tables as one save. If that number is complete already, nothing happens.
 
         That is right only for a repeat of the same work, which ``run_folders.open_run`` makes sure of.
         """
+        self.commit_noted(number, tables, lambda folder: None)
+
+    def commit_noted(self, number: int, tables: Mapping[str, Content], note: Callable[[str], Any]) -> None:
+        """``commit``, and keep in the manifest what ``note`` says, as a little JSON, about the written folder."""
+        self._read_manifest()
         if number in self:
             return
         attempt = uuid.uuid4().hex
-        folder = f"{self._prefix}{number}/{attempt}"
+        folder = self._location(number, attempt)
         writes = [
             partial(content.write.parquet if isinstance(content, DataFrame) else content, f"{folder}/{name}")
             for name, content in tables.items()
         ]
         concurrently(self.spark, *writes)
+        save = _Save(number, attempt, note(folder))
+        files.write_text(self.spark, self._entry(self._n_entries), json.dumps({"save": save, "latest": self._latest}))
         files.create_marker(self.spark, f"{folder}/{_MARKER}")
-        self._attempts[number] = attempt
+        self._n_entries += 1
+        self._found(save)
 
     def keep(self, number: int, table: str, rows: DataFrame) -> DataFrame:
         """``commit`` a single table, and return it as read back."""
@@ -80,68 +114,51 @@ class Saves:
         paths = [self.path(number, table) for number in (self.numbers if numbers is None else numbers)]
         return self.spark.read.schema(schema).parquet(*paths) if paths else empty_table(self.spark, schema)
 
-    def read_latest(self, table: str) -> DataFrame:
-        """One table of the latest complete save, with the schema it was stored with."""
+    def read_latest(self, table: str, schema: str | StructType | None = None) -> DataFrame:
+        """One table of the latest complete save. Without a save it is empty if there is a ``schema``, else an error."""
+        if schema is not None:
+            return self.read(table, schema, [] if self.latest is None else [self.latest])
         if self.latest is None:
-            raise FileNotFoundError(f"no complete save matches {self._prefix}*")
+            raise FileNotFoundError(f"no complete save matches {self._folder}/{self._label}=*")
         return self.spark.read.parquet(self.path(self.latest, table))
 
+    def _location(self, number: int, attempt: str) -> str:
+        return f"{self._folder}/{self._label}={number}/{attempt}"
 
-class KeyedTable:
-    """A stored table with one row per key, kept up to date by upserts.
-
-    ``merge`` folds rows with the table's schema into one per key; it must not matter to it how the rows
-    were divided into loads. An upsert stores the changed keys only, and every ``COMPACT_EVERY`` loads the
-    whole table, so a reader never merges more than that many rows per key. An interrupted upsert leaves
-    the table as it was. Files are sorted by ``sort_by``, so that a reader of some keys can skip most pages.
-    """
+    def _entry(self, place: int) -> str:
+        return f"{self._folder}/_manifest/{self._label}-{place}.json"
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        schema: str,
-        merge: Callable[[DataFrame], DataFrame],
-        sort_by: Sequence[str] = (),
-    ):
-        self._loads = Saves(spark, folder, "load")
-        self._schema = schema
-        self._merge = merge
-        self._sort_by = sort_by
+    def _found(self, save: _Save) -> None:
+        self._attempts.setdefault(save.number, save.attempt)
+        if self._latest is None or save.number > self._latest.number:
+            self._latest = save
 
-    def __contains__(self, load: int) -> bool:
-        return load in self._loads
-
-    def upsert(self, changes: DataFrame, load: int | None = None) -> None:
-        """Merge in a load that has one row per key.
-
-        Giving the loads rising numbers makes it safe to repeat one: a number seen before is skipped.
-        """
-        latest = self._loads.latest
-        if load is None:
-            load = 0 if latest is None else latest + 1
-        if load in self:
-            return
-        if latest is not None and load < latest:
-            raise ValueError(f"load {load} comes after load {latest}; load numbers must rise")
-        if len(self._live_loads()) == COMPACT_EVERY:
-            changes = self._merge(self._live_rows().unionByName(changes))
-        self._loads.commit(load, rows=changes.sortWithinPartitions(*self._sort_by) if self._sort_by else changes)
-
-    def read(self, pick_keys: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
-        """The table after all complete loads.
-
-        ``pick_keys`` narrows rows down to some keys. It runs before the merge, so that only those are shuffled.
-        """
-        rows = self._live_rows()
-        if pick_keys and self._live_loads():
-            rows = pick_keys(rows)
-        return self._merge(rows) if len(self._live_loads()) > 1 else rows
-
-    def _live_loads(self) -> list[int]:
-        """The latest load that holds the whole table, and the loads after it."""
-        loads = self._loads.numbers
-        return loads[max(len(loads) - 1, 0) // COMPACT_EVERY * COMPACT_EVERY :]
-
-    def _live_rows(self) -> DataFrame:
-        return self._loads.read("rows", self._schema, self._live_loads())
+    def _list(self, number: int | str = "*") -> None:
+        for marker in files.matching(self.spark, self._folder, f"{self._label}={number}/*/{_MARKER}"):
+            numbered, attempt, _ = marker.split("/")[-3:]
+            self._found(_Save(int(numbered.partition("=")[2]), attempt))
+        self._knows_all |= number == "*"
+
+    def _count_entries(self) -> int:
+        """Probe ever further beyond the known entries, and then halve the gap."""
+
+        def is_free(place: int) -> bool:
+            return not files.exists(self.spark, self._entry(place))
+
+        count, stride = self._n_entries, 1
+        while not is_free(count + stride - 1):
+            count, stride = count + stride, 2 * stride
+        return count + bisect.bisect_left(range(count, count + stride - 1), True, key=is_free)
+
+    def _read_manifest(self) -> None:
+        """Learn the latest save from the last new entry, passing over any that a crash left half written."""
+        known, self._n_entries = self._n_entries, self._count_entries()
+        for place in reversed(range(known, self._n_entries)):
+            with suppress(json.JSONDecodeError):
+                entry = json.loads(files.read_text(self.spark, self._entry(place)))
+                save, self._knows_all = _Save(*entry["save"]), False
+                if entry["latest"]:
+                    self._found(_Save(*entry["latest"]))
+                if files.exists(self.spark, f"{self._location(save.number, save.attempt)}/{_MARKER}"):
+                    self._found(save)
+                return

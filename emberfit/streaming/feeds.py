@@ -7,21 +7,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberfit.functions.draws import uniform, uniform_float
-from emberfit.functions.lines import MOMENTS, Line, moments, moments_of_two_parts, on_line
+from emberfit.functions.lines import MOMENTS, Line, on_line
 from emberfit.functions.numeric import is_finite
 from emberfit.operators.generation import affine_label
 from emberfit.operators.history import cost_points
+from emberfit.operators.line_moments import group_moments, pool_few, small_group_moments
 from emberfit.operators.line_training import descend, descend_by_worker
 from emberfit.operators.ordering import distinct_in_spans, number_rows, with_position
 from emberfit.operators.summaries import keep_highest
 from emberfit.operators.validation import is_usable
 from emberfit.settings import BATCH_SIZE, FEED_LINE, LINE_RATE, ONLINE_STEPS, START_LINE
-from emberfit.sources.run_folders import open_run
-from emberfit.sources.saves import Saves
-from emberfit.sources.text_logs import step_message, write_log
+from emberfit.sources.run_logs import RunLogs
 from emberfit.streaming.gathering import gather_batches
-from emberfit.streaming.runner import LiveTable, StreamOptions, each_row_once, read_stream, run_stream
-from emberfit.workspace import cached, concurrently, fresh_folder, materialize
+from emberfit.streaming.runner import LiveTable, StreamOptions, each_row_once, open_stream_run, read_stream, run_stream
+from emberfit.workspace import cached, concurrently, materialize
 
 RUN_MODEL_SCHEMA = "run_id bigint, global_step bigint, weight double, bias double"
 COST_SCHEMA = "run_id bigint, global_step bigint, tag string, value double"
@@ -59,7 +58,7 @@ def stream_examples(
     per complete batch: ``xs`` in slot order, their labels ``ys``, and when its last slot arrived.
     Rows that cannot be used go to ``quarantine``.
     """
-    run = open_run(spark, output_dir, "stream_examples", [], {"weight": weight, "bias": bias})
+    run = open_stream_run(spark, output_dir, "stream_examples", data_dir, {"weight": weight, "bias": bias})
     stored = run.saves("batches", "load")
 
     def label(batches: DataFrame, number: int) -> None:
@@ -98,20 +97,22 @@ def train_runs_online(
     options: StreamOptions,
     seed: int | None = None,
     stale: bool = False,
+    data_dir: str | None = None,
 ) -> DataFrame:
     """``fit_linear_stream`` on any stream of ``run_id, batch_no, slot, x, y, drawn_at``.
 
-    If ``stale``, it is ``fit_online_workers``, and the stream also needs ``worker``.
+    If ``stale``, it is ``fit_online_workers``, and the stream also needs ``worker``. If the stream comes from a
+    ``data_dir``, naming it keeps any other source out of ``output_dir``.
     """
     spark = feed.sparkSession
     settings = {"rate": rate, "last_step": last_step, "seed": seed, "stale": stale}
-    run = open_run(spark, output_dir, "train_runs_online", [], settings)
+    run = open_stream_run(spark, output_dir, "train_runs_online", data_dir, settings)
     step_key = ["run_id", "global_step"]
     step_schema = f"run_id bigint, global_step bigint, batch_no bigint, worker int, {_STEP_FIELDS}"
     steps = LiveTable(spark, f"{run.path}/steps", step_schema, step_key)
     summary = LiveTable(spark, f"{run.path}/summary", COST_SCHEMA, step_key)
     models = LiveTable(spark, f"{run.path}/models", RUN_MODEL_SCHEMA, ["run_id"])
-    log, log_line = run.saves("log", "load"), F.concat(F.expr("concat('run: ', run_id, ', ')"), step_message())
+    logs = RunLogs(spark, f"{run.path}/log")
 
     def train(batches: DataFrame) -> DataFrame:
         start = _start_weight(seed), START_LINE[1]
@@ -123,15 +124,16 @@ def train_runs_online(
         if number in steps:
             return
         drawer = F.expr("slots[0].worker" if stale else "0").alias("drawer")
-        reduced = batches.select(*_BATCH, drawer, F.inline("slots")).groupBy(*_BATCH, "drawer").agg(*moments())
+        reduced = small_group_moments(batches.select(*_BATCH, drawer, F.inline("slots")), [*_BATCH, "drawer"])
         arrived = materialize(reduced.selectExpr(*_BATCH, "drawer AS worker", *MOMENTS))
-        revised = materialize(revise_runs(steps.read_matching(arrived.select("run_id")), arrived, last_step, train))
+        earlier = steps.read_matching(arrived.select("run_id"))
+        revised = materialize(revise_runs(earlier, arrived, last_step, train))
         lines = keep_highest(revised.select(*step_key, "weight", "bias"), ["run_id"], ["global_step"])
         concurrently(
             spark,
             partial(models.upsert, lines, number),
             partial(summary.upsert, cost_points(revised, every=1).select(*step_key, "tag", "value"), number),
-            partial(log.commit, number, text=partial(write_log, revised, log_line, step_key)),
+            partial(logs.update, revised, earlier),
         )
         # Last, since a repeated micro-batch works everything out again from the steps before it.
         steps.upsert(revised, number)
@@ -154,11 +156,11 @@ def fit_linear_stream(
 
     A batch is complete when all its 100 slots have a finite example. With a ``seed``, each run starts from a random
     weight. Keeps and returns ``steps``, with a row per run and step. Also keeps each run's current line in
-    ``models``, its losses tagged 'cost' in ``summary``, unusable rows in ``quarantine``, and a text ``log`` with a
-    line for every step made. A step that a late batch changes is logged again.
+    ``models``, its losses tagged 'cost' in ``summary``, unusable rows in ``quarantine``, and a text ``log`` per run
+    with one line for each step. When a late batch changes a step, its line changes with it.
     """
     feed = read_stream(spark, data_dir, "feed_examples", options)
-    return train_runs_online(feed, output_dir, rate, last_step, options, seed)
+    return train_runs_online(feed, output_dir, rate, last_step, options, seed, data_dir=data_dir)
 
 
 def fit_online_workers(
@@ -177,7 +179,7 @@ def fit_online_workers(
     are as in ``fit_linear_stream``.
     """
     feed = read_stream(spark, data_dir, "feed_examples", options)
-    return train_runs_online(feed, output_dir, rate, last_step, options, seed, stale=True)
+    return train_runs_online(feed, output_dir, rate, last_step, options, seed, stale=True, data_dir=data_dir)
 
 
 def revise_minutes(steps: DataFrame, arrived: DataFrame, rate: float, start: Line = START_LINE) -> DataFrame | None:
@@ -188,7 +190,7 @@ def revise_minutes(steps: DataFrame, arrived: DataFrame, rate: float, start: Lin
     before = steps.where(F.col("minute") < first).orderBy(F.desc("minute")).first()
     steps_before, line = (before.global_step, (before.weight, before.bias)) if before else (0, start)
     parts = steps.where(F.col("minute") >= first).select(*arrived.columns).union(arrived)
-    minutes, n_minutes = number_rows(parts.groupBy("minute").agg(*moments_of_two_parts()), ["minute"])
+    minutes, n_minutes = number_rows(pool_few(parts, ["minute"]), ["minute"])
     trained = descend(minutes, [], "position", n_minutes, rate, line)
     return trained.withColumn("global_step", F.col("position") + (steps_before + 1)).select(*steps.columns)
 
@@ -205,14 +207,14 @@ def stream_shared_line(
     A step's loss is taken before the line learns from that minute, so it is an honest test. Keeps ``steps``
     and the current line in ``model``. Late rows make the steps from their minute on be redone.
     """
-    output_dir = output_dir or fresh_folder(spark, "stream_shared_line")
+    run = open_stream_run(spark, output_dir, "stream_shared_line", data_dir, {"rate": rate})
     steps = LiveTable(
-        spark, f"{output_dir}/steps", f"minute bigint, global_step bigint, n_rows bigint, {_STEP_FIELDS}", ["minute"]
+        spark, f"{run.path}/steps", f"minute bigint, global_step bigint, n_rows bigint, {_STEP_FIELDS}", ["minute"]
     )
-    model = Saves(spark, f"{output_dir}/model", "load")
+    model = run.saves("model", "load")
 
     def learn(examples: DataFrame, number: int) -> None:
-        arrived = examples.groupBy(F.expr("floor(unix_seconds(drawn_at) / 60) AS minute")).agg(*moments())
+        arrived = group_moments(examples.withColumn("minute", F.expr("floor(unix_seconds(drawn_at) / 60)")), ["minute"])
         revised = revise_minutes(steps.read(), materialize(arrived), rate)
         if revised is not None:
             with cached(revised):
@@ -221,7 +223,7 @@ def stream_shared_line(
                 steps.upsert(revised, number)
 
     feed = read_stream(spark, data_dir, "feed_examples", options).where(is_usable()).drop("worker", "arrived_at")
-    run_stream(each_row_once(feed, [*_BATCH, "slot"], "drawn_at", options), learn, steps, output_dir, options)
+    run_stream(each_row_once(feed, [*_BATCH, "slot"], "drawn_at", options), learn, steps, run.path, options)
     return steps.read().selectExpr(
         "timestamp_seconds(minute * 60) AS minute_start", "global_step", "n_rows", *_RESULTS
     )

@@ -1,23 +1,61 @@
 """Gathering the single examples of a feed into complete batches.
 
-The state is a stored table with a row for each batch: its slots so far, or only its key once it is complete. A
-micro-batch reads and writes just the batches that it has rows for. Spark's own streaming aggregation would keep the
-slots of every batch for ever, since a repeat may come however late.
+The state is two stored tables: the slots so far of each batch that still waits, and each run's finished batches as
+ranges of their numbers. So it grows with the runs and their gaps, not with the feed, and a micro-batch reads and writes
+just the part that it has rows for. Spark's own streaming aggregation would keep the slots of every batch for ever,
+since a repeat may come however late.
 """
 
 from collections.abc import Callable, Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from emberfit.settings import BATCH_SIZE
+from emberfit.sources.keyed_tables import KeyedTable
 from emberfit.sources.saves import Saves
-from emberfit.streaming.runner import LiveTable, StreamOptions, run_stream
+from emberfit.streaming.runner import LiveTable, StreamOptions, rows_matching, run_stream
 from emberfit.workspace import cached, concurrently
 
 _BATCH = ["run_id", "batch_no"]
 
+# A range ends with its page of 2^10 numbers, so that many tasks can share a long run and find its ranges by equality.
+_PAGE = ["run_id", "page"]
+_PAGE_BITS = 10
+_RANGES = "run_id bigint, page bigint, first bigint, last bigint"
+
+
+def _with_page(batches: DataFrame) -> DataFrame:
+    return batches.select("run_id", F.shiftright("batch_no", _PAGE_BITS).alias("page"), "batch_no")
+
+
+def _joined_ranges(ranges: DataFrame) -> DataFrame:
+    """Join the ranges that touch. They never overlap, since a batch is finished once."""
+    in_order = Window.partitionBy(*_PAGE).orderBy("first")
+    after_gap = (F.col("first") - F.lag("last").over(in_order) > 1).alias("after_gap")
+    stretches = ranges.select("*", after_gap).withColumn("stretch", F.count_if("after_gap").over(in_order))
+    joined = stretches.groupBy(*_PAGE, "stretch").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+    return joined.drop("stretch")
+
+
+class FinishedBatches(KeyedTable):
+    """The stored set of a feed's finished batches, as ranges from ``first`` to ``last``."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder, _RANGES, _joined_ranges, sort_by=_PAGE)
+
+    def add(self, batches: DataFrame, number: int) -> None:
+        """Store the batches that micro-batch ``number`` finished, unless that was done before."""
+        singles = _with_page(batches).selectExpr(*_PAGE, "batch_no AS first", "batch_no AS last")
+        self.upsert(_joined_ranges(singles), number)
+
+    def among(self, rows: DataFrame) -> DataFrame:
+        """``run_id, batch_no`` of the finished batches that some of the rows belong to."""
+        batches = _with_page(rows).distinct()
+        ranges = self.read(partial(rows_matching, wanted=batches.select(*_PAGE)))
+        return batches.join(ranges, _PAGE).where("batch_no BETWEEN first AND last").select(*_BATCH)
+
 
 def _objection(usable: Column, clock: DataFrame, lateness: str | None) -> Column:
     """Why a row is left out, or null. ``clock`` holds the latest ``drawn_at`` of the earlier micro-batches."""
@@ -40,16 +78,18 @@ def gather_batches(
     """Run a feed, and hand each batch to ``store`` once, with the number of the micro-batch that completed it.
 
     A batch is ``run_id, batch_no`` and its ``slots`` in order, each with the ``values`` of a ``usable`` row. After a
-    failure ``store`` may be called again with the same batches and number. Rows that are left out go to
-    ``folder/quarantine`` with the ``verdict`` 'no_such_slot', 'not_finite' or 'late'.
+    failure ``store`` is called again with the same number. It must ignore the call if it had finished that number, and
+    otherwise gets the same batches. Rows that are left out go to ``folder/quarantine`` with the ``verdict``
+    'no_such_slot', 'not_finite' or 'late'.
     """
     spark = feed.sparkSession
-    slot_type = feed.select("slot", *values).schema.simpleString()
-    state = LiveTable(spark, f"{folder}/gathered", f"run_id bigint, batch_no bigint, slots array<{slot_type}>", _BATCH)
+    schema = f"run_id bigint, batch_no bigint, slots array<{feed.select('slot', *values).schema.simpleString()}>"
+    waiting = LiveTable(spark, f"{folder}/gathered", schema, _BATCH, is_deleted=F.col("slots").isNull())
+    finished = FinishedBatches(spark, f"{folder}/finished")
     quarantine = Saves(spark, f"{folder}/quarantine", "load")
 
     def gather(arriving: DataFrame, number: int) -> None:
-        clock = quarantine.read("clock", "drawn_at timestamp", [n for n in quarantine.numbers if n < number][-1:])
+        clock = quarantine.read("clock", "drawn_at timestamp", [number - 1] if number else [])
         judged = arriving.withColumn("verdict", _objection(usable, clock, options.lateness))
         set_aside = partial(
             quarantine.commit,
@@ -58,13 +98,22 @@ def gather_batches(
             clock=arriving.select("drawn_at").union(clock).agg(F.max("drawn_at").alias("drawn_at")),
         )
         fresh = judged.where("verdict IS NULL").select(*_BATCH, "slot", *values)
-        known = state.read_matching(fresh.select(*_BATCH)).select(*_BATCH, F.inline_outer("slots"))
+        known = waiting.read_matching(fresh.select(*_BATCH)).selectExpr(*_BATCH, "inline(slots)", "true AS waited")
+        rows = fresh.unionByName(known, allowMissingColumns=True)
+        if finished.segments:
+            rows = rows.unionByName(finished.among(fresh), allowMissingColumns=True)
         # A set absorbs repeats before the shuffle and cannot outgrow a batch. A finished batch has a null slot.
-        slots = F.sort_array(F.collect_set(F.struct("slot", *values))).alias("slots")
-        merged = fresh.union(known).groupBy(*_BATCH).agg(slots, F.expr("every(slot IS NOT NULL) AS was_open"))
-        with cached(merged.where("was_open").drop("was_open")) as batches:
-            is_complete = F.size("slots") == BATCH_SIZE
-            concurrently(spark, partial(store, batches.where(is_complete), number), set_aside)
-            state.upsert(batches.withColumn("slots", F.when(~is_complete, F.col("slots"))), number)
-
-    run_stream(feed, gather, state, folder, options)
+        merged = rows.groupBy(*_BATCH).agg(
+            F.sort_array(F.collect_set(F.struct("slot", *values))).alias("slots"),
+            F.expr("every(slot IS NOT NULL) AS was_open"),
+            F.expr("count(waited) > 0 AS waited"),
+        )
+        with cached(merged) as batches:
+            complete = batches.where(f"was_open AND size(slots) = {BATCH_SIZE}").select(*_BATCH, "slots")
+            concurrently(spark, partial(store, complete, number), set_aside)
+            finished.add(complete, number)
+            still_waits = F.expr(f"was_open AND size(slots) != {BATCH_SIZE}")
+            changed = batches.where(still_waits | F.col("waited"))
+            waiting.upsert(changed.select(*_BATCH, F.when(still_waits, F.col("slots")).alias("slots")), number)
+
+    run_stream(feed, gather, waiting, folder, options)

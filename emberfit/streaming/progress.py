@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from emberfit.functions.numeric import is_finite
 from emberfit.operators.history import RECORD_KEY
-from emberfit.streaming.runner import LiveTable, StreamOptions, each_row_once, read_stream, run_stream
-from emberfit.workspace import fresh_folder
+from emberfit.streaming.runner import LiveTable, StreamOptions, each_row_once, open_stream_run, read_stream, run_stream
 
 
 def run_progress(records: DataFrame) -> DataFrame:
@@ -61,8 +60,8 @@ def stream_run_progress(
     One row per run. It also counts records and workers, and ``diverged_at`` tells when the loss first was not
     finite, so that such a run can be stopped.
     """
-    output_dir = output_dir or fresh_folder(spark, "stream_run_progress")
-    return _keep_live(run_progress(_records(spark, data_dir, options)), ["run_id"], output_dir, "runs", options)
+    run = open_stream_run(spark, output_dir, "stream_run_progress", data_dir)
+    return _keep_live(run_progress(_records(spark, data_dir, options)), ["run_id"], run.path, "runs", options)
 
 
 def stream_loss_windows(
@@ -78,6 +77,6 @@ def stream_loss_windows(
     One row per run and sliding window, open ones included: ``n_records``, how many of their losses are not finite,
     and the ``mean_loss`` of the finite ones.
     """
-    output_dir = output_dir or fresh_folder(spark, "stream_loss_windows")
+    run = open_stream_run(spark, output_dir, "stream_loss_windows", data_dir, {"length": length, "slide": slide})
     windows = loss_windows(_records(spark, data_dir, options), length, slide)
-    return _keep_live(windows, ["run_id", "window_start"], output_dir, "windows", options)
+    return _keep_live(windows, ["run_id", "window_start"], run.path, "windows", options)

@@ -7,14 +7,16 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from emberfit.operators.joins import join_lookup
 from emberfit.operators.summaries import keep_highest
 from emberfit.sources import files
-from emberfit.sources.saves import KeyedTable, Saves
+from emberfit.sources.keyed_tables import KeyedTable
+from emberfit.sources.run_folders import RunFolder, open_run
+from emberfit.sources.saves import Saves
 from emberfit.sources.tables import SCHEMAS, literal_table, table_path
 from emberfit.workspace import compute, materialize, shuffle_width
 
@@ -69,6 +71,14 @@ def read_stream(spark: SparkSession, data_dir: str, name: str, options: StreamOp
     return options.reader(spark).schema(SCHEMAS[name]).parquet(path)
 
 
+def open_stream_run(
+    spark: SparkSession, output_dir: str | None, job: str, data_dir: str | None, settings: dict | None = None
+) -> RunFolder:
+    """``open_run`` for a stream. Its input grows, so it is known by the folder that it comes from, if any."""
+    source = data_dir and files.qualified(spark, data_dir)
+    return open_run(spark, output_dir, job, [], {"source": source} | (settings or {}))
+
+
 def each_row_once(stream: DataFrame, keys: Sequence[str], event_time: str, options: StreamOptions) -> DataFrame:
     """Let only the first row with each key through.
 
@@ -148,12 +158,30 @@ def run_stream(
         _record_late_rows(query, late_rows)
 
 
+def rows_matching(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The stored rows that agree with some row of ``wanted``, whose columns are those that the files are sorted by.
+
+    Their ranges, and the first column's values if they are few, reach the scan, which skips the other pages.
+    """
+    keys = materialize(wanted.distinct())
+    bounds = keys.agg(*[F.array(F.min(name), F.max(name)) for name in keys.columns]).first()
+    for name, (low, high) in zip(keys.columns, bounds):
+        rows = rows.where(F.col(name).between(low, high))
+    leading = keys.columns[0]
+    values = [row[0] for row in keys.select(leading).distinct().take(_MOST_LISTED_KEYS + 1)]
+    if len(values) <= _MOST_LISTED_KEYS:
+        rows = rows.where(F.col(leading).isin(values))
+    return join_lookup(rows, keys, keys.columns)
+
+
 class LiveTable:
-    """A stored table in which a micro-batch's rows replace the earlier ones with the same keys."""
+    """A stored table in which a micro-batch's rows replace, or delete, the earlier ones with the same keys."""
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str, keys: Sequence[str]):
+    def __init__(
+        self, spark: SparkSession, folder: str, schema: str, keys: Sequence[str], is_deleted: Column | None = None
+    ):
         latest = partial(keep_highest, keys=keys, order=["load"])
-        self._table = KeyedTable(spark, folder, f"{schema}, load bigint", latest, sort_by=keys)
+        self._table = KeyedTable(spark, folder, f"{schema}, load bigint", latest, keys, is_deleted)
 
     def __contains__(self, number: int) -> bool:
         return number in self._table
@@ -167,20 +195,5 @@ class LiveTable:
         return self._table.read().drop("load")
 
     def read_matching(self, wanted: DataFrame) -> DataFrame:
-        """``read`` for the keys that agree with some row of ``wanted``, whose columns are the first key columns.
-
-        Their ranges, and the first column's values if they are few, reach the scan, which skips the other pages.
-        """
-
-        def pick_keys(rows: DataFrame) -> DataFrame:
-            keys = materialize(wanted.distinct())
-            bounds = keys.agg(*[F.array(F.min(name), F.max(name)) for name in keys.columns]).first()
-            for name, (low, high) in zip(keys.columns, bounds):
-                rows = rows.where(F.col(name).between(low, high))
-            leading = keys.columns[0]
-            values = [row[0] for row in keys.select(leading).distinct().take(_MOST_LISTED_KEYS + 1)]
-            if len(values) <= _MOST_LISTED_KEYS:
-                rows = rows.where(F.col(leading).isin(values))
-            return join_lookup(rows, keys, keys.columns)
-
-        return self._table.read(pick_keys).drop("load")
+        """``read`` for the keys that agree with some row of ``wanted``, whose columns are the first key columns."""
+        return self._table.read(partial(rows_matching, wanted=wanted)).drop("load")

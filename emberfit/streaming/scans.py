@@ -15,13 +15,13 @@ from emberfit.operators.local_steps import TurnSettings, learn_once
 from emberfit.operators.validation import image_verdict, is_labelled_image
 from emberfit.packing import packed_pixels, total_ink
 from emberfit.settings import CLASSIFIER_RATE
-from emberfit.sources import idx, raw_files
+from emberfit.sources import idx
+from emberfit.sources.keyed_tables import KeyedTable
 from emberfit.sources.models import network_table, read_snapshots, restore_network
-from emberfit.sources.run_folders import open_run
-from emberfit.sources.saves import KeyedTable, Saves
+from emberfit.sources.saves import Saves
 from emberfit.sources.tables import literal_table
-from emberfit.streaming.runner import StreamOptions, each_row_once, read_stream, run_stream
-from emberfit.workspace import cached, fresh_folder, materialize
+from emberfit.streaming.runner import StreamOptions, each_row_once, open_stream_run, read_stream, run_stream
+from emberfit.workspace import cached, materialize
 
 _INGESTED_SCHEMA = "stem string, ready_at timestamp, record int, label int, pixels binary, ink int"
 
@@ -42,7 +42,7 @@ def _ingest(idx_files: DataFrame, file_names: str, ingested: Saves, number: int)
         return blocks.where("block = 0 AND problem IS NULL").select("stem")
 
     with cached(idx.file_blocks(idx_files, file_names), eagerly=True) as arrived:
-        pending = ingested.read("pending", "stem string, load bigint", ingested.numbers[-1:])
+        pending = ingested.read_latest("pending", "stem string, load bigint")
         met = pending.join(stems(arrived), "stem", "left_semi")
         loads = [row.load for row in met.select("load").distinct().collect()]
         blocks = arrived.unionByName(ingested.read("waiting", arrived.schema, loads).join(met, "stem", "left_semi"))
@@ -71,8 +71,8 @@ def stream_idx_ingest(
     label. ``data_dir`` holds the ``idx_files`` table or else the raw files. Those must land whole; each
     micro-batch lists the folder and takes all that are new, hidden and empty ones too.
     """
-    output_dir = output_dir or fresh_folder(spark, "stream_idx_ingest")
-    ingested = Saves(spark, f"{output_dir}/ingested", "load")
+    run = open_stream_run(spark, output_dir, "stream_idx_ingest", data_dir, {"file_names": file_names})
+    ingested = run.saves("ingested", "load")
 
     def ingest(arriving: DataFrame, number: int) -> None:
         _ingest(arriving, file_names, ingested, number)
@@ -81,13 +81,13 @@ def stream_idx_ingest(
         seen = ingested.read("files", "file_path string")
         new = materialize(idx.list_raw_files(spark, data_dir, file_names).join(seen, "file_path", "left_anti"))
         if not new.isEmpty():
-            ingest(raw_files.with_content(new, data_dir), number)
+            ingest(new, number)
 
     if idx.has_file_table(spark, data_dir):
-        run_stream(read_stream(spark, data_dir, "idx_files", options), ingest, ingested, output_dir, options)
+        run_stream(read_stream(spark, data_dir, "idx_files", options), ingest, ingested, run.path, options)
     else:
         ticks = spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
-        run_stream(ticks, ingest_new_files, ingested, output_dir, options)
+        run_stream(ticks, ingest_new_files, ingested, run.path, options)
     return (
         ingested.read("images", _INGESTED_SCHEMA)
         .groupBy("stem", "label")
@@ -130,9 +130,9 @@ def stream_score_digits(
     One row per UTC date and predicted class: its scans, the labelled and the correct ones, and their summed loss.
     Each scan is appended to ``scans`` once: to its ``predictions``, or to its ``quarantine`` if unreadable.
     """
-    output_dir = output_dir or fresh_folder(spark, "stream_score_digits")
-    scans = Saves(spark, f"{output_dir}/scans", "load")
-    daily = KeyedTable(spark, f"{output_dir}/daily", _DAILY_SCHEMA, _add_up_days)
+    run = open_stream_run(spark, output_dir, "stream_score_digits", data_dir, {"model_dir": model_dir})
+    scans = run.saves("scans", "load")
+    daily = KeyedTable(spark, f"{run.path}/daily", _DAILY_SCHEMA, _add_up_days)
 
     def record(arriving: DataFrame, number: int) -> None:
         scored = materialize(arriving)
@@ -144,7 +144,7 @@ def stream_score_digits(
     images = read_stream(spark, data_dir, "digit_images", options)
     classified = classify(images, read_snapshots(spark, data_dir, model_dir).network())
     slim = classified.withColumn("pixels", F.expr("if(probs IS NULL, pixels, NULL)"))
-    run_stream(each_row_once(slim, ["image_id"], "scanned_at", options), record, scans, output_dir, options)
+    run_stream(each_row_once(slim, ["image_id"], "scanned_at", options), record, scans, run.path, options)
     return daily.read()
 
 
@@ -171,7 +171,7 @@ def fit_mlp_stream(
     """
     settings = TurnSettings(workers, batch_size, steps_per_turn, seed=seed)
     fixed = asdict(settings) | {"rate": rate, "hold_out_every": hold_out_every}
-    run = open_run(spark, output_dir, "fit_mlp_stream", [], fixed)
+    run = open_stream_run(spark, output_dir, "fit_mlp_stream", data_dir, fixed)
     checkpoints = run.saves("checkpoints", "load")
     network = restore_network(checkpoints, Layout()) or random_network(spark, Layout(), seed)
     n_trained = 0 if checkpoints.latest is None else checkpoints.read_latest("progress").first().n_trained

@@ -1,5 +1,6 @@
 """Preparing data: what gets stored, the files that get decoded, the random draws and callers' own routines."""
 
+import functools
 import gzip
 import math
 from pathlib import Path
@@ -13,10 +14,11 @@ from pyspark.errors import PythonException
 from pyspark.sql import DataFrameWriter
 
 from emberfit.operators import batching, generation
-from emberfit.operators.shards import map_shards
+from emberfit.operators.shards import fold_shards, map_shards, with_blocks
 from emberfit.plans import examples, examples_sql, images, images_sql, parameters
 from emberfit.sources import idx
 from emberfit.sources.digit_folders import load_digit_folders
+from emberfit.sources.saves import Saves
 from emberfit.sources.tables import SchemaMismatch, read_table
 from tests import by_hand, made_up
 from tests.comparing import assert_matches_sql, assert_same_rows, physical_plan, rows_of, sql_rows
@@ -87,6 +89,43 @@ def test_raw_files_in_a_folder_decode_like_the_table(spark, sample_dir, tmp_path
     assert_same_rows(images.read_idx_dataset(spark, str(folder)), by_hand.read_idx_files(sample_dir)[1])
 
 
+def test_awkward_raw_files_read_in_small_splits_decode_like_the_table(spark, awkward_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(idx, "SPLIT_BYTES", 1000)
+    contents = dict(sql_rows(awkward_dir, "SELECT file_path, content FROM idx_files WHERE content IS NOT NULL"))
+    for path, content in contents.items():
+        Path(tmp_path, path).parent.mkdir(parents=True, exist_ok=True)
+        Path(tmp_path, path).write_bytes(content)
+    statuses, records = by_hand.read_idx_files(awkward_dir)
+    assert_same_rows(images.idx_file_audit(spark, str(tmp_path)), [row for row in statuses if row[0] in contents])
+    assert_same_rows(images.read_idx_dataset(spark, str(tmp_path)), records)
+
+
+def test_several_tasks_share_a_plain_file_and_one_streams_a_gzipped_one(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(idx, "SPLIT_BYTES", 1 << 20)
+    pixels = np.random.default_rng(0).integers(0, 256, (5000, 784), np.uint8)
+    (tmp_path / "plain-images.idx").write_bytes(made_up.image_file(pixels))
+    (tmp_path / "packed-images.idx").write_bytes(gzip.compress(made_up.image_file(pixels), 1))
+    blocks = idx.file_blocks(idx.read_idx_files(spark, str(tmp_path)))
+    rows = sorted(rows_of(blocks.selectExpr("stem", "block", "data", "spark_partition_id()")))
+    for stem, n_tasks in [("plain", 4), ("packed", 1)]:
+        _, numbers, data, tasks = zip(*(row for row in rows if row[0] == stem))
+        assert (numbers, b"".join(data), len(set(tasks))) == ((0, 1, 2, 3, 4), pixels.tobytes(), n_tasks)
+
+
+def test_a_file_of_over_two_gigabytes_is_read_to_its_end(spark, tmp_path):
+    count = 2**31 // 784 + 2000
+    # The file is sparse: all but its last image are blank and take no room on the disk.
+    with open(tmp_path / "large-images.idx", "wb") as file:
+        file.write(idx.header("images", count))
+        file.seek((count - 1) * 784, 1)
+        file.write(b"\7" * 784)
+    (tmp_path / "large-labels.idx").write_bytes(made_up.label_file(bytes(count)))
+    assert_same_rows(images.idx_file_audit(spark, str(tmp_path)).drop("file_path"), [("ok", count)] * 2)
+    blocks = idx.file_blocks(idx.read_idx_files(spark, str(tmp_path))).where("role = 'images'")
+    totals = blocks.selectExpr("sum(length(data))", "max_by(ascii(substring(data, -1)), block)")
+    assert_same_rows(totals, [(count * 784, 7)])
+
+
 def test_files_with_other_names_are_read_only_if_asked_for(spark, tmp_path):
     (tmp_path / "train-images-idx3-ubyte.gz").write_bytes(gzip.compress(made_up.image_file(np.full((2, 784), 200))))
     (tmp_path / "train-labels-idx1-ubyte").write_bytes(made_up.label_file([7, 1]))
@@ -232,6 +271,38 @@ def test_the_job_takes_a_block_routine_and_a_way_to_combine(spark, awkward_dir):
     assert_same_rows(examples.map_shards(spark, awkward_dir, schema="sizes array<int>", **blocks), expected)
 
 
+def test_a_stepper_carries_its_state_through_shards_of_uneven_length(spark, output_dir):
+    def append(shard, state, batches):
+        return {"ids": (state["ids"] if state else []) + [n for batch in batches for n in batch["id"].to_pylist()]}
+
+    rows = spark.range(700).selectExpr("int(id < 650) AS shard", "id % 650 AS position", "id")
+    folded = fold_shards(with_blocks(rows, 300), append, "ids array<bigint>", Saves(spark, output_dir))
+    assert_same_rows(folded, [(1, list(range(650))), (0, list(range(650, 700)))])
+    unused = Saves(spark, f"{output_dir}-2")
+    assert fold_shards(with_blocks(rows.limit(0), 300), append, "ids array<bigint>", unused).isEmpty()
+
+
+def test_a_stepper_goes_on_in_mid_shard_after_a_failed_task(spark, awkward_dir, tmp_path, output_dir):
+    def checksum(xs, start: int = 0) -> int:
+        return functools.reduce(lambda total, x: (31 * total + int(x * 1000)) % 1_000_003, xs, start)
+
+    def add_up(shard, state, batches):
+        rows = pa.Table.from_batches(batches)
+        with open(tmp_path / f"{shard}-{rows['block'][0]}.calls", "a") as calls:
+            calls.write("x")
+            if (shard, rows["block"][0].as_py(), calls.tell()) == (3, 2, 1):
+                raise ArithmeticError("made-up failure")
+        return {"total": checksum(rows["x"].to_pylist(), state["total"] if state else 0)}
+
+    job = functools.partial(examples.map_shards, stepper=add_up, schema="total int", block_rows=200)
+    with pytest.raises(Exception, match="made-up failure"):
+        job(spark, awkward_dir, output_dir=output_dir)
+    shards = by_hand.shards_of(by_hand.usable_points(awkward_dir), 7)
+    expected = [(shard, checksum(points[:, 0])) for shard, points in shards.items()]
+    assert_same_rows(job(spark, awkward_dir, output_dir=output_dir), expected)
+    assert [path.read_text() for path in sorted(tmp_path.glob("3-*.calls"))] == ["x", "x", "xx"]
+
+
 def test_a_routines_error_reaches_the_caller(spark, awkward_dir):
     def fail(shard, batches):
         raise ArithmeticError("made-up failure")

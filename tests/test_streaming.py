@@ -10,16 +10,19 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from emberfit.operators.generation import affine_label, uniform_features
-from emberfit.sources import idx
+from emberfit.sources import idx, run_logs
 from emberfit.sources.run_folders import DifferentRun
 from emberfit.sources.saves import Saves
+from emberfit.sources.tables import literal_table
 from emberfit.streaming import feeds, progress, results_sql, scans
+from emberfit.streaming.gathering import FinishedBatches
 from emberfit.streaming.runner import LiveTable, StreamOptions
 from tests import by_hand, made_up
 from tests.comparing import assert_matches_sql, assert_same_rows, physical_plan, rows_of, sql_rows, text_lines
-from tests.crashes import crash_after_commit, crash_before_commit
+from tests.crashes import Crash, crash_after_commit, crash_before_commit
 
 
 def land(rows, folder: Path, name: str) -> None:
@@ -92,6 +95,12 @@ def online_steps(data_dir: str, last_step: int = 100) -> list[tuple]:
     return expected
 
 
+def log_lines(steps: list[tuple]) -> list[str]:
+    """Logs show their numbers as 32-bit floats."""
+    form = "run: {}, step: {}, weight: {:.6f}, biase: {:.6f}, loss: {:.6f}"
+    return [form.format(run, step, *np.float32([weight, bias, loss])) for run, step, *_, loss, weight, bias in steps]
+
+
 def test_every_run_learns_its_own_line(spark, follow, output_dir):
     result, data_dir = follow(feeds.fit_linear_stream, "feed_examples", "steps")
     expected = online_steps(data_dir)
@@ -99,7 +108,7 @@ def test_every_run_learns_its_own_line(spark, follow, output_dir):
     final = {run: (run, step, weight, bias) for run, step, _, _, weight, bias in expected}
     models = LiveTable(spark, f"{output_dir}/models", feeds.RUN_MODEL_SCHEMA, ["run_id"])
     assert_same_rows(models.read(), final.values())
-    assert len({line.split(", weight")[0] for line in text_lines(f"{output_dir}/log")}) == len(expected)
+    assert sorted(text_lines(f"{output_dir}/log")) == sorted(log_lines(expected))
 
 
 def test_workers_step_from_the_line_that_they_last_left(spark, follow, output_dir):
@@ -115,19 +124,47 @@ def test_workers_step_from_the_line_that_they_last_left(spark, follow, output_di
             line = seen[worker] = line - 0.1 * gradient
             expected.append((run, step, number, worker, starts[run], loss, *line.tolist()))
     assert_same_rows(result, expected)
+    assert sorted(text_lines(f"{output_dir}/log")) == sorted(log_lines(expected))
     summary = LiveTable(spark, f"{output_dir}/summary", feeds.COST_SCHEMA, ["run_id", "global_step"])
     assert_same_rows(summary.read(), [(*row[:2], "cost", row[5]) for row in expected])
     with pytest.raises(DifferentRun, match="seed"):
         feeds.fit_online_workers(spark, data_dir, output_dir, seed=1)
 
 
-def test_a_finished_batch_leaves_only_its_key_and_no_row_goes_unrecorded(spark, awkward_dir, output_dir):
-    feeds.stream_examples(spark, awkward_dir, output_dir)
-    state = Saves(spark, f"{output_dir}/gathered", "load").read_latest("rows")
-    waiting = state.where("slots IS NOT NULL").selectExpr("run_id", "batch_no", "size(slots)")
-    assert_same_rows(waiting, [(1, 2, 99), (1, 7, 99), (-9, 3, 99)])
+def test_finished_batches_leave_only_their_ranges_and_no_row_goes_unrecorded(spark, awkward_dir, output_dir):
+    n_finished = feeds.stream_examples(spark, awkward_dir, output_dir).count()
+    waiting = Saves(spark, f"{output_dir}/gathered", "load").read_latest("rows")
+    assert_same_rows(waiting.selectExpr("run_id", "batch_no", "size(slots)"), [(1, 2, 99), (1, 7, 99), (-9, 3, 99)])
+    ranges = [(1, 0, 1), (1, 3, 6), (1, 8, 105), (2, 0, 0), (2, 5, 5), (2, 2**40, 2**40)]
+    assert_same_rows(FinishedBatches(spark, f"{output_dir}/finished").read().drop("page"), ranges)
     verdicts = Saves(spark, f"{output_dir}/quarantine", "load").read_latest("rows").groupBy("verdict").count()
-    assert_same_rows(verdicts, [("no_such_slot", 2 * state.count()), ("not_finite", 1)])
+    assert_same_rows(verdicts, [("no_such_slot", 2 * (n_finished + waiting.count())), ("not_finite", 1)])
+
+
+def test_ranges_close_up_as_the_gaps_between_them_fill(spark, output_dir):
+    def batches(*numbers: int):
+        return literal_table(spark, [(1, number) for number in numbers], "run_id bigint, batch_no bigint")
+
+    finished = FinishedBatches(spark, output_dir)
+    finished.add(batches(-(2**63), -1, *range(0, 3000, 2), 2**63 - 1), 0)
+    assert_same_rows(finished.among(batches(-2, -1, 7, 8, 8, 2**63 - 1)), [(1, -1), (1, 8), (1, 2**63 - 1)])
+    finished.add(batches(*range(1, 3000, 2)), 1)
+    inner = finished.read().where("first BETWEEN 0 AND 3000").select("first", "last")
+    assert_same_rows(inner, [(0, 1023), (1024, 2047), (2048, 2999)])
+
+
+def test_a_batch_that_waited_leaves_the_state_once_and_for_all_despite_a_crash(spark, tmp_path, output_dir):
+    def deliver(name: str, rows: list[tuple]):
+        piece = made_up.write_folder(tmp_path / name, feed_examples=rows)
+        land(pq.read_table(f"{piece}/feed_examples.parquet"), tmp_path / "feed_examples.parquet", name)
+        return feeds.stream_examples(spark, str(tmp_path), output_dir)
+
+    assert deliver("half", feed_rows(0)[:50]).isEmpty()
+    with crash_before_commit("gathered/load=1/"), pytest.raises(StreamingQueryException, match="made-up"):
+        deliver("rest", feed_rows(0)[50:])
+    assert_same_rows(deliver("again", feed_rows(0, 1)).select("batch_no"), [(0,), (1,)])
+    schema, gone = "run_id bigint, batch_no bigint, slots array<struct<slot: int>>", F.col("slots").isNull()
+    assert LiveTable(spark, f"{output_dir}/gathered", schema, ["run_id", "batch_no"], gone).read().isEmpty()
 
 
 def test_a_long_run_is_numbered_in_spans(spark):
@@ -201,8 +238,54 @@ def test_a_late_batch_pushes_in_and_only_the_steps_after_it_are_redone(spark, tm
     result = run_on_arrivals(spark, feeds.fit_linear_stream, tmp_path, [[0, 2, 3, 4], [1, 5]], last_step=3)
     whole_dir = made_up.write_folder(tmp_path / "whole", feed_examples=feed_rows(*range(6)))
     assert_same_rows(result, online_steps(whole_dir, last_step=3))
-    logged = [line.split(", weight")[0] for line in text_lines(tmp_path / "output" / "log")]
-    assert logged == [f"run: 1, step: {step}" for step in (1, 2, 3, 2, 3)]
+    assert text_lines(tmp_path / "output" / "log") == log_lines(online_steps(whole_dir, last_step=3))
+    redone = Saves(spark, f"{tmp_path}/output/steps", "load").read_latest("rows")
+    assert_same_rows(redone.select("global_step"), [(2,), (3,)])
+
+
+def test_only_the_pages_of_a_log_that_change_are_written_again(spark, output_dir, monkeypatch):
+    monkeypatch.setattr(run_logs, "PAGE_STEPS", 3)
+    schema = "run_id bigint, global_step bigint, loss double, weight double, bias double"
+    earlier = [(run, step, 0.5, 0.25, 0.0) for run in (1, 2) for step in range(1, 8)]
+    revised = [(1, step, 0.125, 1.0, 1.0) for step in range(6, 11)]
+    logs = run_logs.RunLogs(spark, output_dir)
+    logs.update(literal_table(spark, earlier, schema), literal_table(spark, [], schema))
+    before = {page: page.stat().st_mtime_ns for page in Path(output_dir).rglob("part-*")}
+    run_logs.RunLogs(spark, output_dir).update(*(literal_table(spark, rows, schema) for rows in (revised, earlier)))
+    assert text_lines(output_dir) == log_lines([*earlier[:5], *revised, *earlier[7:]])
+    assert sum(page.stat().st_mtime_ns != written for page, written in before.items()) == 2
+
+
+def test_a_log_folder_with_other_files_is_refused(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("someone's own")
+    with pytest.raises(FileExistsError):
+        run_logs.RunLogs(spark, str(tmp_path))
+
+
+@pytest.mark.parametrize(
+    "job, other_setting",
+    [
+        (feeds.stream_examples, {"weight": 0.5}),
+        (feeds.fit_linear_stream, {"rate": 0.01}),
+        (feeds.stream_shared_line, {"rate": 0.01}),
+        (progress.stream_run_progress, {}),
+        (progress.stream_loss_windows, {"slide": "2 minutes"}),
+        (scans.stream_idx_ingest, {"file_names": idx.UBYTE_FILE_NAMES}),
+        (scans.stream_score_digits, {"model_dir": "elsewhere"}),
+        (scans.fit_mlp_stream, {"workers": 5}),
+    ],
+    ids=lambda value: getattr(value, "__name__", ""),
+)
+def test_a_stream_refuses_a_folder_with_another_source_or_setting(
+    spark, empty_dir, awkward_dir, output_dir, job, other_setting
+):
+    with crash_after_commit("/run/"), pytest.raises(Crash):
+        job(spark, empty_dir, output_dir)
+    with pytest.raises(DifferentRun, match="source was"):
+        job(spark, awkward_dir, output_dir)
+    for name in other_setting:
+        with pytest.raises(DifferentRun, match=f"run: {name} was"):
+            job(spark, f"{empty_dir}/", output_dir, **other_setting)
 
 
 def test_a_late_minute_pushes_into_the_shared_line(spark, tmp_path):
@@ -213,7 +296,12 @@ def test_a_late_minute_pushes_into_the_shared_line(spark, tmp_path):
 
 @pytest.mark.parametrize(
     "job, output",
-    [(feeds.stream_examples, "batches"), (feeds.fit_linear_stream, "steps"), (feeds.stream_shared_line, "steps")],
+    [
+        (feeds.stream_examples, "batches"),
+        (feeds.stream_examples, "finished"),
+        (feeds.fit_linear_stream, "steps"),
+        (feeds.stream_shared_line, "steps"),
+    ],
 )
 def test_a_repeated_micro_batch_that_was_stored_already_still_reaches_the_state(spark, tmp_path, job, output):
     with crash_after_commit(f"{output}/load=0/"), pytest.raises(StreamingQueryException, match="made-up"):
