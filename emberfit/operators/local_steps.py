@@ -4,6 +4,10 @@ A Spark job per batch of 100 would be all overhead. Instead, a job is a *turn*:
 network, makes a stretch of Adam steps on its own hand of examples and sends back how its copy changed
 (McDonald et al., 2010; Stich, 2019). A hand has a bounded size, so more data means more turns or more
 workers and never a larger task.
+
+Copies of an untrained network soon learn different things, and their mean is worth little. So turns can begin short and
+lengthen as training settles (Lin et al., 2020), and the mean change can pass through momentum of its own (Chen and Huo,
+2016). Short turns are measured in steps over all workers, so adding workers does not make exchanges fewer.
 """
 
 import math
@@ -16,6 +20,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from emberfit.network import (
     MAX_PARAMETERS,
@@ -40,6 +45,14 @@ _RESULT_SCHEMA = (
 _RECORDS = pa.list_(pa.struct({"model": pa.int32(), "place": pa.int64(), "ended_us": pa.int64(), "loss": pa.float64()}))
 
 STEPS_PER_TURN = 250
+FIRST_TURN_STEPS = 1000
+BLOCK_MOMENTUM = 0.3
+
+# A turn that is still short may grow to one in so many of the steps made before it.
+_TURN_GROWTH = 8
+
+# Hands of this mean size are all but never empty.
+_SMALLEST_MEAN_HAND = 32
 
 # Workers' changes all point the same way, so in sum they must stay below twice their mean to converge.
 _MOST_STALE_GAIN = 1.5
@@ -56,6 +69,9 @@ class TurnSettings:
     changes land on it one after another, each scaled down by the number that came before it (Zhang et
     al., 2016), as when asynchronous workers push to a parameter server. With ``whole_epoch``, workers go
     past a step limit that is too low to use every example.
+
+    With ``first_turn_steps``, the first turns have only that many steps over all workers, and later ones grow to
+    ``steps_per_turn`` each. ``momentum`` is the share of the shared values' velocity that outlasts a turn.
     """
 
     workers: int = WORKERS
@@ -64,6 +80,8 @@ class TurnSettings:
     mode: str = "average"
     whole_epoch: bool = True
     seed: int = 0
+    first_turn_steps: int | None = None
+    momentum: float = 0.0
 
     def __post_init__(self):
         require_positive(workers=self.workers, batch_size=self.batch_size, steps_per_turn=self.steps_per_turn)
@@ -79,6 +97,12 @@ class TurnSettings:
         lots = max(1, math.ceil(train.size / (self.workers * usual_hand)))
         return Deal(train, self.workers, lots, self.seed, lasting=turns is not None, used_lots=turns)
 
+    def turn_end(self, step: int) -> int:
+        """The step at which the turn ends that begins after ``step``."""
+        whole_turn = self.steps_per_turn * self.workers
+        length = max(self.first_turn_steps, step // _TURN_GROWTH) if self.first_turn_steps else whole_turn
+        return min((step // whole_turn + 1) * whole_turn, -(-(step + length) // self.workers) * self.workers)
+
     def pull(self, worker: int) -> float:
         """How much a worker's change to the values counts, where 1 is its share in a plain mean."""
         if self.mode == "average":
@@ -89,9 +113,10 @@ class TurnSettings:
 
 @dataclass(frozen=True)
 class Turn:
-    """The shared networks after a turn, and its ``trace`` in ``TRACE_SCHEMA``, with a row per network and step."""
+    """The shared networks after a turn, their values' ``velocities``, and a ``trace`` row per network and step."""
 
     networks: list[Network]
+    velocities: list[np.ndarray]
     trace: pa.Table
 
 
@@ -177,31 +202,54 @@ def _trace(results: pa.Table, workers: int, steps_before: int) -> pa.Table:
     )
 
 
+def _enough_for_all(train: TrainingSet, settings: TurnSettings) -> TrainingSet:
+    """As many epochs of the examples, to be dealt together, as it takes to give every worker about a batch."""
+    epochs = -(-settings.workers * max(settings.batch_size, _SMALLEST_MEAN_HAND) // train.size)
+    if epochs == 1:
+        return train
+    rows = train.rows.withColumn("epoch", F.explode(F.sequence(F.lit(1), F.lit(epochs))))
+    return TrainingSet(rows, [*train.key, "epoch"], epochs * train.size)
+
+
+def _with_momentum(before: Network, after: Network, velocity: np.ndarray, momentum: float) -> tuple[np.ndarray, ...]:
+    """The state and velocity after a turn, by Nesterov's rule with the workers' change in place of a gradient."""
+    velocity = momentum * velocity + (after.values - before.values.astype(after.state.dtype))
+    return np.vstack([after.values + momentum * velocity, after.state[1:]]), velocity
+
+
 def train_in_turns(
-    networks: Sequence[Network], rates: Sequence[float], train: TrainingSet, settings: TurnSettings, last_step: int
+    networks: Sequence[Network],
+    rates: Sequence[float],
+    train: TrainingSet,
+    settings: TurnSettings,
+    last_step: int,
+    velocities: Sequence[np.ndarray] | None = None,
 ) -> Iterator[Turn]:
     """Train networks side by side, each at its rate, and yield them after every turn.
 
-    ``last_step`` is absolute and counts the steps of all workers; one that was dealt no example lets its steps
-    pass. What a worker trains on follows from the step alone, so going on from the networks of any turn gives the
-    same result as never stopping. In the trace, ``loss`` is the batch's under the shared network that the worker
-    last fetched, and ``staleness`` is the number of earlier steps by others that its copy did not know of.
+    ``last_step`` is absolute and counts the steps of all workers. What a worker trains on follows from the step alone,
+    so going on from the networks and velocities of any turn gives the same result as never stopping. The trace has
+    ``TRACE_SCHEMA``. Its ``loss`` is the batch's under the shared network that the worker last fetched, and
+    ``staleness`` is the number of earlier steps by others that its copy did not know of.
     """
     if not train.size:
         return
-    turn_steps = settings.steps_per_turn * settings.workers
-    with settings.deal(train, None if settings.whole_epoch else -(-last_step // turn_steps)) as deal:
+    velocities = velocities or [np.zeros(network.layout.size, np.float32) for network in networks]
+    most_turns = None if settings.whole_epoch else -(-last_step // (settings.steps_per_turn * settings.workers))
+    with settings.deal(_enough_for_all(train, settings), most_turns) as deal:
         hand_steps = max(1, -(-deal.largest_hand() // settings.batch_size))
         # Workers stay with a lot for as many whole turns as its largest hand can need, which is nearly always one.
         stay = -(-hand_steps // settings.steps_per_turn) * settings.steps_per_turn
         if settings.whole_epoch:
             last_step = max(last_step, ((deal.lots - 1) * stay + hand_steps) * settings.workers)
         while (step := networks[0].step) < last_step:
-            steps = range(step, min(last_step, (step // turn_steps + 1) * turn_steps))
+            steps = range(step, min(last_step, settings.turn_end(step)))
             lot, pick = deal.lot(step // (stay * settings.workers)), partial(_turn_batches, settings, stay, steps)
-            networks, results = _take_turn(networks, rates, lot, settings, pick)
-            networks = [Network(network.layout, network.state, steps.stop) for network in networks]
-            yield Turn(networks, _trace(results, settings.workers, step))
+            averaged, results = _take_turn(networks, rates, lot, settings, pick)
+            moved = [_with_momentum(*each, settings.momentum) for each in zip(networks, averaged, velocities)]
+            networks = [Network(network.layout, state, steps.stop) for network, (state, _) in zip(networks, moved)]
+            velocities = [velocity for _, velocity in moved]
+            yield Turn(networks, velocities, _trace(results, settings.workers, step))
 
 
 def learn_once(network: Network, rate: float, train: TrainingSet, settings: TurnSettings) -> Network:

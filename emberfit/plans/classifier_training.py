@@ -1,4 +1,4 @@
-"""Training the classifier: from raw files, from scans and from ready vectors; swept, traced and resumed."""
+"""Training the classifier: from raw files, from scans and from ready vectors; scaled, swept, traced and resumed."""
 
 import itertools
 import logging
@@ -6,7 +6,7 @@ import time
 from collections.abc import Iterable
 from contextlib import closing
 from dataclasses import asdict
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -16,13 +16,14 @@ from pyspark.sql import functions as F
 from emberfit.functions.images import is_readable
 from emberfit.functions.vectors import is_class
 from emberfit.network import Layout, Network
-from emberfit.operators import lockstep
+from emberfit.operators import local_steps, lockstep
 from emberfit.operators.batching import Holdout
 from emberfit.operators.dealing import Deal, TrainingSet
-from emberfit.operators.evaluation import score_examples, with_outcome
+from emberfit.operators.evaluation import cross_entropy, score_examples, with_outcome
 from emberfit.operators.generation import random_network
-from emberfit.operators.local_steps import STEPS_PER_TURN, TRACE_SCHEMA, TurnSettings, train_in_turns
+from emberfit.operators.local_steps import STEPS_PER_TURN, TRACE_SCHEMA, Turn, TurnSettings, train_in_turns
 from emberfit.operators.scoring import class_probabilities
+from emberfit.operators.stale_steps import StaleSettings, train_stale_steps
 from emberfit.operators.validation import (
     OK,
     clean_or_quarantine,
@@ -34,6 +35,7 @@ from emberfit.operators.validation import (
 from emberfit.packing import packed_floats
 from emberfit.settings import BATCH_SIZE, CLASSIFIER_RATE, CLASSIFIER_STEPS, HIDDEN_UNITS, WORKERS, require_positive
 from emberfit.sources import idx
+from emberfit.sources.digit_folders import load_digit_folders
 from emberfit.sources.models import read_snapshots, restore_network, save_network
 from emberfit.sources.run_folders import RunFolder, open_run
 from emberfit.sources.saves import Saves
@@ -47,7 +49,7 @@ LOCKSTEP_STEPS = 200
 LOCKSTEP_SAVE_EVERY = 100
 
 # A run in turns is saved at the end of the turn that passes each multiple of this many steps, and at its end.
-TURNS_SAVE_EVERY = 1000
+TURNS_SAVE_EVERY = 2000
 
 _TIMING_SCHEMA = "elapsed_s double"
 
@@ -69,32 +71,73 @@ def _all_labelled(spark: SparkSession, data_dir: str) -> TrainingSet:
     return TrainingSet(examples, ["image_id"], examples.count())
 
 
+def _scalable_turns(workers: int, batch_size: int, steps_per_turn: int, seed: int) -> TurnSettings:
+    """The one rule by which any number of workers share a long run."""
+    rule = {"first_turn_steps": local_steps.FIRST_TURN_STEPS, "momentum": local_steps.BLOCK_MOMENTUM}
+    return TurnSettings(workers, batch_size, steps_per_turn, seed=seed, **rule)
+
+
 def _train_with_checkpoints(
     run: RunFolder, layout: Layout, train: TrainingSet, settings: TurnSettings, rate: float, last_step: int
 ) -> Network:
     """Go on from the latest checkpoint, or start afresh. Each stretch of turns is saved while the next one trains."""
     spark, checkpoints = run.spark, run.saves("checkpoints")
-    network = restore_network(checkpoints, layout) or random_network(spark, layout, settings.seed)
-
-    def train_stretch(start: Network) -> tuple[Network, list[pa.Table], float]:
-        began, reached, traces = time.monotonic(), start, []
+    network, velocities = restore_network(checkpoints, layout), None
+    if network:
+        velocities = list(checkpoints.read_latest("velocity").toArrow()["velocity"].to_numpy())
+    else:
+        network = random_network(spark, layout, settings.seed)
+
+    def train_stretch(from_step: int) -> tuple[list[Turn], float]:
+        began, stretch = time.monotonic(), []
         for turn in turns:
-            (reached,) = turn.networks
-            traces.append(turn.trace)
-            if reached.step // TURNS_SAVE_EVERY > start.step // TURNS_SAVE_EVERY:
+            stretch.append(turn)
+            if turn.networks[0].step // TURNS_SAVE_EVERY > from_step // TURNS_SAVE_EVERY:
                 break
-        return reached, traces, time.monotonic() - began
-
-    with closing(train_in_turns([network], [rate], train, settings, last_step)) as turns:
-        network, traces, seconds = train_stretch(network)
-        while traces:
-            trace = spark.createDataFrame(pa.concat_tables(traces).combine_chunks()).coalesce(1)
-            timing = literal_table(spark, [(seconds,)], _TIMING_SCHEMA)
-            save = partial(save_network, checkpoints, network, trace=trace, timing=timing, settings=run.write_record)
-            (network, traces, seconds), _ = concurrently(spark, partial(train_stretch, network), save)
+        return stretch, time.monotonic() - began
+
+    def save(stretch: list[Turn], seconds: float) -> None:
+        save_network(
+            checkpoints,
+            stretch[-1].networks[0],
+            velocity=spark.createDataFrame(pa.table({"velocity": stretch[-1].velocities})),
+            trace=spark.createDataFrame(pa.concat_tables(turn.trace for turn in stretch).combine_chunks()).coalesce(1),
+            timing=literal_table(spark, [(seconds,)], _TIMING_SCHEMA),
+            settings=run.write_record,
+        )
+
+    with closing(train_in_turns([network], [rate], train, settings, last_step, velocities)) as turns:
+        stretch, seconds = train_stretch(network.step)
+        while stretch:
+            (network,) = stretch[-1].networks
+            side_by_side = partial(train_stretch, network.step), partial(save, stretch, seconds)
+            (stretch, seconds), _ = concurrently(spark, *side_by_side)
     return network
 
 
+def _report(run: RunFolder, network: Network, held_out: DataFrame, *columns: str) -> DataFrame:
+    """Score held-out images that have a ``split``, and store the run's ``results``. Returns the scores."""
+    spark, checkpoints = run.spark, run.saves("checkpoints")
+    scored, (elapsed,) = concurrently(
+        spark,
+        partial(materialize, score_examples(held_out, network).drop("features")),
+        checkpoints.read("timing", _TIMING_SCHEMA).agg(F.zeroifnull(F.sum("elapsed_s"))).first,
+    )
+    losses = {"validation": 0.0} | {row.split: row.loss for row in cross_entropy(scored, ["split"]).collect()}
+    summed = "; ".join(f"{split} cross-entropy {loss:g}" for split, loss in losses.items())
+    _log.info("%d workers reached step %d in %.1f s; %s", run.record["workers"], network.step, elapsed, summed)
+    report_schema = ", ".join(["step bigint", _TIMING_SCHEMA, *(f"{split}_loss double" for split in losses)])
+    scores, trace = scored.select(*columns, "probs", "loss"), checkpoints.read("trace", TRACE_SCHEMA)
+    run.saves("results").commit(
+        network.step,
+        validation=scores,
+        report=literal_table(spark, [(network.step, elapsed, *losses.values())], report_schema),
+        workers=trace.groupBy("worker").agg(F.count("*").alias("n_batches")),
+        log=partial(write_classifier_log, trace, network.step, elapsed, losses["validation"]),
+    )
+    return scores
+
+
 def _train_in_legs(
     run: RunFolder, start: Network, deal: Deal, rate: float, stops: Iterable[int], **stepping: str | int
 ) -> Network:
@@ -115,10 +158,10 @@ def _regular_stops(last_step: int) -> list[int]:
     return [*range(LOCKSTEP_SAVE_EVERY, last_step, LOCKSTEP_SAVE_EVERY), last_step]
 
 
-def _decoded_once(idx_files: DataFrame, file_names: str, decoded: Saves) -> DataFrame:
+def _decoded_once(file_blocks: DataFrame, decoded: Saves) -> DataFrame:
     """The labelled images of the raw files. They are kept, so that a resumed run need not decode them again."""
     if decoded.latest is None:
-        with cached(idx.file_blocks(idx_files, file_names), eagerly=True) as blocks:
+        with cached(file_blocks, eagerly=True) as blocks:
             records = idx.decode_records(idx.pair_blocks(blocks))
             judged = records.withColumnRenamed("pixels", "features").withColumn("verdict", label_verdict())
             decoded.commit(
@@ -145,8 +188,9 @@ def fit_mlp(
 ) -> DataFrame:
     """Train the classifier on raw image and label files, and score the twelfth of them that is held out.
 
-    Each of the ``workers`` is a task. It makes ``steps_per_turn`` steps of ``batch_size`` images on its own copy,
-    and then the copies are averaged. Give a large table as many workers as the cluster has cores.
+    Each of the ``workers`` is a task that makes steps of ``batch_size`` images on its own copy. The copies' mean change
+    moves the shared network, with momentum: at first after every thousand steps of all workers together, and in the end
+    after ``steps_per_turn`` of each. Give a large table as many workers as the cluster has cores.
 
     One row per held-out image, those first by stem and record: its ``label``, the ten ``probs`` and its ``loss``.
     Stores ``input`` (decoded images, and rejected files and records with their reason), ``checkpoints``
@@ -154,31 +198,83 @@ def fit_mlp(
     and the text log). Started again with the same ``output_dir``, it goes on from the latest checkpoint, also to a
     higher limit, and reports the time of all attempts. Other files or other settings are refused there.
     """
-    idx_files = idx.read_idx_files(spark, data_dir, file_names)
-    settings = TurnSettings(workers, batch_size, steps_per_turn, seed=seed)
+    blocks = idx.file_blocks(idx.read_idx_files(spark, data_dir, file_names), file_names)
+    settings = _scalable_turns(workers, batch_size, steps_per_turn, seed)
     fixed = asdict(settings) | {"hidden_units": hidden_units, "rate": rate, "file_names": file_names}
-    run = open_run(spark, output_dir, "fit_mlp", [idx_files.drop("modified_at")], fixed)
-    images, train = _split(_decoded_once(idx_files, file_names, run.saves("input", "load")), "stem", "record")
+    run = open_run(spark, output_dir, "fit_mlp", [blocks.drop("modified_at")], fixed)
+    images, train = _split(_decoded_once(blocks, run.saves("input", "load")), "stem", "record")
     network = _train_with_checkpoints(run, Layout(hidden=hidden_units), train, settings, rate, last_step)
+    return _report(run, network, images.where("split = 'validation'"), "stem", "record", "label")
 
-    checkpoints = run.saves("checkpoints")
-    scored = score_examples(images.where("split = 'validation'"), network)
-    validation, (elapsed,) = concurrently(
-        spark,
-        partial(materialize, scored.select("stem", "record", "label", "probs", "loss")),
-        checkpoints.read("timing", _TIMING_SCHEMA).agg(F.zeroifnull(F.sum("elapsed_s"))).first,
-    )
-    loss = validation.agg(F.sum("loss")).first()[0] or 0.0
-    _log.info("step %d reached in %.1f s; validation cross-entropy %g", network.step, elapsed, loss)
-    run.saves("results").commit(
-        network.step,
-        validation=validation,
-        report=literal_table(
-            spark, [(network.step, elapsed, loss)], "step bigint, elapsed_s double, validation_loss double"
-        ),
-        log=partial(write_classifier_log, checkpoints.read("trace", TRACE_SCHEMA), network.step, elapsed, loss),
-    )
-    return validation
+
+def fit_digit_folders(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    hidden_units: int = HIDDEN_UNITS,
+    last_step: int = CLASSIFIER_STEPS,
+    batch_size: int = BATCH_SIZE,
+    rate: float = CLASSIFIER_RATE,
+    workers: int = 8,
+    seed: int = 0,
+) -> DataFrame:
+    """Train the classifier on the usual four-file digit folders as they are, and score their held-out images.
+
+    ``data_dir`` is such a folder, or has any number of them below it. The first twelfth of each folder's training files
+    is for validation, and its test files are not opened until training has ended. Records whose label is no digit are
+    not trained on and have no loss.
+
+    One row per validation or test image: its ``folder``, ``split``, ``position`` and ``label``, the number ``n_train``
+    of images trained on, the ten ``probs`` and its ``loss``. Training, ``checkpoints``, ``results`` and a used
+    ``output_dir`` are as in ``fit_mlp``; the report has the summed loss of both splits.
+    """
+
+    def load(files: str) -> DataFrame:
+        return load_digit_folders(spark, data_dir, only=files).withColumnRenamed("pixels", "features")
+
+    images, settings = stage_table(load("train")), _scalable_turns(workers, batch_size, STEPS_PER_TURN, seed)
+    fixed = asdict(settings) | {"hidden_units": hidden_units, "rate": rate}
+    run = open_run(spark, output_dir, "fit_digit_folders", [images], fixed)
+    examples = images.where((F.col("split") == "train") & is_class("label"))
+    train = TrainingSet(examples, ["folder", "position"], examples.count())
+    network = _train_with_checkpoints(run, Layout(hidden=hidden_units), train, settings, rate, last_step)
+
+    held_out = images.where("split = 'validation'").union(load("t10k")).selectExpr("*", f"{train.size}L AS n_train")
+    return _report(run, network, held_out, "folder", "split", "position", "label", "n_train")
+
+
+def mlp_worker_scaling(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    worker_counts: tuple[int, ...] = (8, 64, 256),
+    hidden_units: int = HIDDEN_UNITS,
+    last_step: int = CLASSIFIER_STEPS,
+    batch_size: int = BATCH_SIZE,
+    rate: float = CLASSIFIER_RATE,
+    seed: int = 0,
+) -> DataFrame:
+    """Train a fresh classifier with each number of workers, to see what a larger cluster saves and costs.
+
+    Every size shares the same ``last_step`` batches, rounded up to equal shares, by the rule of ``fit_mlp``, and goes
+    on if it takes more for every worker to use all its images. The sizes train one after another, so that their times
+    can be compared. One row per number of ``workers`` and image of the held-out twelfth, with ``probs`` and ``loss``.
+
+    Each size is a resumable run in ``workers=N``. Its ``results`` hold the time and the summed validation loss, and
+    the number of batches that each worker learned from.
+    """
+    images, train = _split(_staged_scans(spark, data_dir, is_labelled_image()), "image_id")
+
+    def train_with(workers: int) -> DataFrame:
+        settings = _scalable_turns(workers, batch_size, STEPS_PER_TURN, seed)
+        fixed = asdict(settings) | {"hidden_units": hidden_units, "rate": rate}
+        run = open_run(spark, output_dir and f"{output_dir}/workers={workers}", "mlp_worker_scaling", [images], fixed)
+        equal_shares = -(-last_step // workers) * workers
+        network = _train_with_checkpoints(run, Layout(hidden=hidden_units), train, settings, rate, equal_shares)
+        held_out = images.where("split = 'validation'").withColumn("workers", F.lit(workers))
+        return _report(run, network, held_out, "workers", "image_id", "label")
+
+    return reduce(DataFrame.union, map(train_with, sorted(set(worker_counts))))
 
 
 def mlp_step_trace(
@@ -188,34 +284,26 @@ def mlp_step_trace(
     workers: int = WORKERS,
     last_step: int = CLASSIFIER_STEPS,
     batch_size: int = BATCH_SIZE,
-    steps_per_turn: int = 25,
     rate: float = CLASSIFIER_RATE,
+    snapshot_every: int = 100,
     seed: int = 0,
 ) -> DataFrame:
-    """Record the learning curve of a shared classifier to which workers push stale updates.
+    """Record the learning curve of a shared classifier to which workers apply stale gradients, step by step.
 
-    Each of the ``workers`` fetches the shared parameters, makes ``steps_per_turn`` steps of ``batch_size`` images
-    without seeing the others', and pushes its change. With 1, every update is a single gradient's, at the price of
-    a Spark job per turn.
+    The ``workers`` take turns. Each step updates the shared parameters by Adam with one batch's gradient, taken at the
+    parameters that its worker's previous step left. Batches run through reshuffled epochs of all labelled images, for
+    ``last_step`` steps or one epoch if that is longer.
 
-    Returns every step's worker, ``staleness``, and the ``loss`` of its batch under the shared parameters that the
-    worker fetched. Every 1,000 steps these are saved in ``checkpoints``, and that step shows their Euclidean
-    length as ``snapshot_norm``. Batches are drawn from all labelled images, and the curve ends at ``last_step``
-    even if that is less than one epoch.
+    One row per step, with its worker, its ``staleness``, the ``loss`` of its batch at those parameters, and after every
+    ``snapshot_every`` steps the Euclidean length ``snapshot_norm`` of the shared ones. Records, snapshots and optimizer
+    state are stored in ``checkpoints``, from which a stopped run goes on.
     """
-    labelled = read_table(spark, data_dir, "digit_images").where(is_labelled_image())
-    train = TrainingSet(packed_examples(labelled), ["image_id"], labelled.select("image_id").distinct().count())
-    settings = TurnSettings(workers, batch_size, steps_per_turn, mode="stale", whole_epoch=False, seed=seed)
-    run = open_run(spark, output_dir, "mlp_step_trace", [labelled], asdict(settings) | {"rate": rate})
-    _train_with_checkpoints(run, Layout(), train, settings, rate, last_step)
-
-    checkpoints = run.saves("checkpoints")
-    snapshots = (
-        checkpoints.read("params", "step bigint, value float")
-        .groupBy(F.col("step").alias("global_step"))
-        .agg(F.expr("sqrt(sum(double(value) * value)) AS snapshot_norm"))
-    )
-    return checkpoints.read("trace", TRACE_SCHEMA).drop("model", "ts").join(snapshots, "global_step", "left")
+    require_positive(batch_size=batch_size)
+    train = _all_labelled(spark, data_dir)
+    last_step = max(last_step, -(-train.size // batch_size))
+    settings = StaleSettings(last_step, workers, batch_size, rate, snapshot_every, seed)
+    run = open_run(spark, output_dir, "mlp_step_trace", [train.rows], asdict(settings))
+    return train_stale_steps(random_network(spark, Layout(), seed), train, settings, run.saves("checkpoints", "leg"))
 
 
 def fit_mlp_sync(

@@ -203,23 +203,26 @@ def test_stale_turns_and_their_losses_equal_a_plain_loop(marked_examples, small_
     np.testing.assert_allclose(turns[-1].networks[0].state, shared, atol=1e-3)
 
 
-def test_stale_run_records_every_step_and_its_loss_falls_without_jumps(spark, sample_dir, monkeypatch):
-    monkeypatch.setattr(classifier_training, "TURNS_SAVE_EVERY", 200)
-    trace = classifier_training.mlp_step_trace(spark, sample_dir, last_step=601)
-    steps = sorted(rows_of(trace.select("global_step", "worker", "staleness", "loss", "snapshot_norm")))
-    assert [step[:3] for step in steps] == [(n + 1, n % 2, (n % 50 + 1) // 2) for n in range(601)]
-    assert [step[0] for step in steps if step[4]] == [200, 400, 600, 601]
-    assert np.mean([step[3] for step in steps[400:420]]) < steps[0][3] / 10
-
-    # Losses of the workers' private copies would sink through every turn and leap up after it.
-    by_turn = np.reshape([step[3] for step in steps[:600]], (-1, 50))
-    assert 0.7 < by_turn[:, :10].mean() / by_turn[:, -10:].mean() < 1.4
+def test_momentum_follows_nesterovs_rule_and_survives_a_stop(marked_examples, small_network):
+    plain = TurnSettings(workers=2, batch_size=30, steps_per_turn=8, whole_epoch=False, first_turn_steps=4)
+    settings = replace(plain, momentum=0.5)
+    turns = list(train_in_turns([small_network], [0.01], marked_examples, settings, last_step=12))
+    network, velocity = small_network, 0
+    for turn in turns:
+        (averaged,) = train_in_turns([network], [0.01], marked_examples, plain, network.step + 4)
+        change = averaged.networks[0].values - network.values
+        velocity = 0.5 * velocity + change
+        np.testing.assert_allclose(turn.networks[0].values, network.values + change + 0.5 * velocity, atol=1e-6)
+        (network,) = turn.networks
+    *_, resumed = train_in_turns(turns[0].networks, [0.01], marked_examples, settings, 12, turns[0].velocities)
+    assert len(turns) == 3
+    np.testing.assert_array_equal(resumed.networks[0].state, network.state)
 
 
 def test_stale_run_has_two_workers_on_a_tiny_table(spark, tmp_path):
     tiny = made_up.write_folder(tmp_path, digit_images=[(n, 1, [n] * 784, n % 10, None) for n in range(12)])
     trace = classifier_training.mlp_step_trace(spark, tiny, last_step=4)
-    assert_same_rows(trace.select("global_step", "worker", "staleness"), [(1, 0, 0), (2, 1, 1), (3, 0, 1), (4, 1, 2)])
+    assert_same_rows(trace.select("global_step", "worker", "staleness"), [(1, 0, 0), (2, 1, 1), (3, 0, 1), (4, 1, 1)])
 
 
 @pytest.mark.parametrize(
