@@ -14,6 +14,7 @@ from types import ModuleType
 from pyspark.sql import DataFrame, SparkSession
 
 from emberfit.plans import (
+    checkpoints,
     classifier_scoring,
     classifier_training,
     examples,
@@ -31,6 +32,7 @@ _JOB_MODULES = (
     examples,
     line_training,
     line_scoring,
+    checkpoints,
     images,
     classifier_training,
     classifier_scoring,

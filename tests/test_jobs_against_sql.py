@@ -3,6 +3,8 @@
 import pytest
 
 from emberfit.plans import (
+    checkpoints,
+    checkpoints_sql,
     classifier_scoring,
     classifier_scoring_sql,
     examples,
@@ -48,6 +50,7 @@ STATEMENTS = {
     classifier_scoring.hardest_images: classifier_scoring_sql.WORST_MISTAKES,
     classifier_scoring.validation_curve: classifier_scoring_sql.SNAPSHOT_SCORES,
     classifier_scoring.hidden_unit_activity: classifier_scoring_sql.UNIT_ACTIVITY,
+    checkpoints.store_checkpoints: checkpoints_sql.STORED_SAVES,
     parameters.save_model: parameters_sql.LATEST_SNAPSHOT,
     parameters.push_health: parameters_sql.WORKER_GRADIENTS,
     parameters.apply_gradients: parameters_sql.UPDATED_PARAMETERS,
