@@ -94,20 +94,22 @@ def _records(source, rows: np.ndarray, start: np.ndarray, size: np.ndarray, **mo
     return pa.table(place | {"start": start.astype(np.int32), "size": size.astype(np.int32)} | more)
 
 
-def _stretches(batches: Iterable[pa.RecordBatch], length: int, with_bytes: bool) -> Iterator[pa.Table]:
-    """The stretches of pieces of ``text`` that lie at ``start`` in their documents, keyed by anchor."""
+def _stretches(batches: Iterable[pa.RecordBatch], length: int, with_bytes: bool, one_in: int = 1) -> Iterator[pa.Table]:
+    """The stretches, or one in so many, of pieces of ``text`` that lie at ``start`` in their documents, by anchor."""
     for batch in arrays.slices(batches, limit=_TEXT_SLICE_BYTES):
         data, offsets = arrays.flat_bytes(batch["text"])
         found = (pa.table(list(each), ["first", "size", "anchor"]) for each in _stretch_bounds(data, offsets, length))
         for bounds in arrays.gathered(found, _TEXT_SLICE_BYTES):
             first, size, anchor = (column.to_numpy() for column in bounds.columns)
             row = np.searchsorted(offsets, first, "right") - 1
-            inside = first + size <= offsets[row + 1]
-            first, size, row = first[inside], size[inside], row[inside]
-            more = {"key": arrays.mix(anchor[inside]).view(np.int64), "marked": np.zeros(len(row), bool)}
+            start, wanted = first - offsets[row] + batch["start"].to_numpy()[row], first + size <= offsets[row + 1]
+            if one_in > 1:
+                wanted &= arrays.mix(batch["digest"].to_numpy()[row] + start) % one_in == 0
+            first, size, row, start = first[wanted], size[wanted], row[wanted], start[wanted]
+            more = {"key": arrays.mix(anchor[wanted]).view(np.int64), "marked": np.zeros(len(row), bool)}
             if with_bytes:
                 more["text"] = arrays.binary_column(data[arrays.ranges(first, size)], arrays.offsets_of(size))
-            yield _records(batch, row, first - offsets[row] + batch["start"].to_numpy()[row], size, **more)
+            yield _records(batch, row, start, size, **more)
 
 
 def _numbered(values: pa.ChunkedArray) -> np.ndarray:
@@ -259,17 +261,20 @@ def _marked_spans(records: DataFrame, judge: Callable, record_bytes: int, layout
     return corpus.settle(by_document.mapInArrow(partial(_span_lists, limit=limit), schema))
 
 
-def _crowded_slots(whole: DataFrame, length: int, crowd: int) -> np.ndarray:
-    """Estimate which anchors have too many different stretches for one task. A miss costs only balance."""
+def _crowded_slots(pieces: DataFrame, length: int, crowd: int) -> np.ndarray:
+    """Estimate which anchors have too many different stretches for one task. A miss costs only balance.
+
+    Single stretches are drawn, by a hash of their place, so a crowd shows however few documents hold it.
+    """
+    one_in = max(1, crowd // _SIGHTINGS_OF_A_CROWD)
 
     def sightings(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for records in _stretches(batches, length, with_bytes=True):
+        for records in _stretches(batches, length, with_bytes=True, one_in=one_in):
             yield from records.select(["key", "text"]).to_batches()
 
-    share = min(1.0, _SIGHTINGS_OF_A_CROWD / crowd)
-    seen = whole.sample(fraction=share, seed=0).mapInArrow(sightings, "key bigint, text binary")
+    seen = pieces.mapInArrow(sightings, "key bigint, text binary")
     contexts = seen.groupBy("key").agg(F.count_distinct(F.xxhash64("text")).alias("contexts"))
-    slots = contexts.where(F.col("contexts") >= share * crowd).select(F.col("key").bitwiseAND(_SLOT_MASK).cast("int"))
+    slots = contexts.where(F.col("contexts") * one_in >= crowd).select(F.col("key").bitwiseAND(_SLOT_MASK).cast("int"))
     return slots.distinct().toArrow().column(0).to_numpy()
 
 
@@ -297,11 +302,12 @@ def repeated_spans(docs: DataFrame, length: int = 50, layout: Layout = Layout())
 
         return F.transform("found.spans", piece)
 
-    pieces = corpus.attach(keyed.drop("digest"), candidates, "found", "inner").select(
-        "doc_id", "found.digest", F.inline(corpus.let(F.col("text").cast("binary"), pieces_of))
-    )
+    found = corpus.attach(keyed.drop("digest"), candidates, "found", "inner")
+    # Storing the pieces frees the shuffle of whole texts before that of the stretches begins.
+    cut_out = F.inline(corpus.let(F.col("text").cast("binary"), pieces_of))
+    pieces = corpus.settle(found.select("doc_id", "found.digest", cut_out))
     n_bytes = candidates.select(F.inline("spans")).agg(F.sum(F.col("end") - F.col("start"))).first()[0] or 0
-    crowded = docs.sparkSession.sparkContext.broadcast(_crowded_slots(whole, length, layout.crowd))
+    crowded = docs.sparkSession.sparkContext.broadcast(_crowded_slots(pieces, length, layout.crowd))
     cut = partial(_spread_stretches, length=length, crowded_slots=crowded)
     judge = partial(_repeated_windows, length=length)
     stretches = _folded_records(pieces, cut, _fold_copies, _STRETCHES)
@@ -309,10 +315,23 @@ def repeated_spans(docs: DataFrame, length: int = 50, layout: Layout = Layout())
 
 
 def _between_spans(data: Column, spans: Column) -> Column:
-    """The bytes outside the spans, as a string that is valid if the spans lie on character borders."""
+    """The parts outside the spans, as strings that are valid if the spans lie on character borders."""
     starts = F.concat(F.array(F.lit(0)), spans["end"])
     ends = F.concat(spans["start"], F.array(F.length(data)))
-    return F.concat_ws("", F.zip_with(starts, ends, lambda start, end: _slice(data, start, end).cast("string")))
+    return F.zip_with(starts, ends, lambda start, end: _slice(data, start, end).cast("string"))
+
+
+def _joined_apart(parts: Column) -> Column:
+    """The parts in a row, with a space at each cut that has no white space beside it."""
+
+    def join(filled: Column) -> Column:
+        def spaced(part: Column, place: Column) -> Column:
+            seam = F.concat(F.right(F.get(filled, place - 1), F.lit(1)), F.left(part, F.lit(1)))
+            return F.when(~seam.rlike(r"\s"), F.concat(F.lit(" "), part)).otherwise(part)
+
+        return F.concat_ws("", F.transform(filled, spaced))
+
+    return corpus.let(F.array_remove(parts, ""), join)
 
 
 def _whole_characters(data: Column, spans: Column) -> Column:
@@ -340,16 +359,17 @@ def deduplicate_bytes(docs: DataFrame, length: int = 50, layout: Layout = Layout
     """
     found = corpus.attach(corpus.texts(docs), repeated_spans(docs, length, layout), "found")
     spans = F.coalesce("found.spans", F.array().cast(_SPAN_LIST))
-    kept = corpus.let(F.col("text").cast("binary"), lambda data: _between_spans(data, spans)).cast("binary")
+    kept = corpus.let(F.col("text").cast("binary"), lambda data: F.concat_ws("", _between_spans(data, spans)))
     n_bytes = F.octet_length("text").cast("bigint")
-    return found.select("doc_id", n_bytes.alias("n_bytes"), spans.alias("spans"), kept.alias("kept"))
+    return found.select("doc_id", n_bytes.alias("n_bytes"), spans.alias("spans"), kept.cast("binary").alias("kept"))
 
 
 def remove_repeats(docs: DataFrame, length: int = 50, layout: Layout = Layout()) -> DataFrame:
     """The documents, with all their columns, less the passages that ``deduplicate_bytes`` removes.
 
-    A character stays unless all its bytes go, so texts remain valid. A document that loses its whole text is
-    dropped. One that loses nothing, such as a null or empty text, is unchanged.
+    A character stays unless all its bytes go, so texts remain valid, and a cut that would glue two words or numbers
+    together leaves a space. A document that loses its whole text is dropped. One that loses nothing, such as a null or
+    empty text, is unchanged.
     """
     name = corpus.unused_name(docs, "found")
     spans = F.col(name)["spans"]
@@ -358,4 +378,4 @@ def remove_repeats(docs: DataFrame, length: int = 50, layout: Layout = Layout())
     first = F.get(spans, 0)
     found = corpus.attach(docs, repeated_spans(docs, length, layout), name)
     remaining = found.where(spans.isNull() | (first["end"] - first["start"] < F.octet_length(text)))
-    return remaining.withColumn("text", F.when(spans.isNull(), text).otherwise(cut)).drop(name)
+    return remaining.withColumn("text", F.when(spans.isNull(), text).otherwise(_joined_apart(cut))).drop(name)

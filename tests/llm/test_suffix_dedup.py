@@ -70,6 +70,22 @@ def test_crowded_anchors_and_small_buckets_change_nothing(spark, length):
     assert_same_rows(deduplicate_bytes(docs, length, Layout(crowd=4, bucket_bytes=8192)), brute_force(rows, length))
 
 
+def test_a_crowd_inside_a_few_long_texts_is_split(spark, monkeypatch):
+    phrase, sent, marked_spans = made_up.prose(9, 3)[:42], [], suffix_dedup._marked_spans
+    rows = [(n, " ".join(f"{phrase} {1000 * n + k:07x}" for k in range(500))) for n in range(40)]
+    monkeypatch.setattr(suffix_dedup, "_marked_spans", lambda *given: sent.append(given[0]) or marked_spans(*given))
+    assert_same_rows(deduplicate_bytes(made_up.documents(spark, rows)), brute_force(rows))
+    contexts = sent[-1].where("NOT marked").select("key", "text").distinct().groupBy("key").count()
+    assert contexts.where(f"count > {Layout().crowd}").isEmpty()
+
+
+def test_cuts_glue_nothing_together(spark):
+    passage = made_up.prose(30, 1)
+    rows = [(1, passage), (2, f"30{passage}9"), (3, f"a\n{passage}b"), (4, f"{passage}c{passage}")]
+    result = remove_repeats(made_up.documents(spark, rows)).select("doc_id", "text")
+    assert_same_rows(result, [rows[0], (2, "30 9"), (3, "a\nb"), (4, "c")])
+
+
 def test_documents_whose_digests_collide_keep_their_own_spans(spark, monkeypatch):
     monkeypatch.setattr(corpus, "digest_column", lambda: corpus.id_column() % 2)
     rows = [(n, f"{made_up.prose(3 * n, n)} {made_up.prose(20, 100 + n % 3)}") for n in range(1, 12)]
@@ -85,7 +101,8 @@ def test_stretches_and_marks_are_shuffled_as_rows_by_their_own_keys(spark, monke
 
     monkeypatch.setattr(corpus, "settle", note_and_settle)
     suffix_dedup.repeated_spans(made_up.documents(spark, [(n, made_up.prose(30, 0)) for n in range(2)]))
-    assert plans and all("hashpartitioning(key" in plan and "hashpartitioning(digest" in plan for plan in plans)
+    anchors, _, stretches = plans
+    assert all("hashpartitioning(key" in plan and "hashpartitioning(digest" in plan for plan in (anchors, stretches))
 
 
 def test_a_partition_is_read_in_buckets_that_part_no_key():
@@ -115,7 +132,7 @@ def test_removal_keeps_characters_whole_and_other_columns(spark):
     docs = made_up.documents(spark, rows)
     result = remove_repeats(docs)
     assert result.columns == docs.columns
-    assert_same_rows(result.select("doc_id", "text"), [rows[0], (2, "©è!"), *rows[3:]])
+    assert_same_rows(result.select("doc_id", "text"), [rows[0], (2, "© è!"), *rows[3:]])
 
 
 def test_job_on_the_sample(spark, sample_dir, sample_rows):
