@@ -89,10 +89,18 @@ def count_document_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str
     return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
 
 
-def score_fluency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train a language model on the documents that are not held out, and give all of them their probability."""
+def score_fluency(
+    spark: SparkSession,
+    data_dir: str,
+    hashed_rows: int = language_model.Training.hashed_rows,
+    steps: int = language_model.Training.steps,
+) -> DataFrame:
+    """Train a language model on the documents that are not held out, and give all of them their probability.
+
+    A larger corpus repays more ``hashed_rows`` of weights, and more ``steps`` in its one pass.
+    """
     docs, held_out = corpus.read_spread(spark, data_dir), corpus.held_out(LANGUAGE_MODEL_FOLDS)
-    scores = language_model.score_documents(docs, language_model.fit_language_model(docs.where(~held_out)))
+    scores = language_model.fit_and_score(docs, held_out, language_model.Training(hashed_rows=hashed_rows, steps=steps))
     return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
 
 

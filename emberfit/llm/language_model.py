@@ -1,23 +1,24 @@
 """Training the maximum-entropy model of ``maxent`` on a whole corpus, and scoring documents with it.
 
 Training is one pass in a few synchronous steps. A step's documents are chosen by a hash, tasks sum their gradients,
-the sums are added up in a tree, and the weights move by the gradient over the curvature seen so far. So the model
-does not depend on partitioning, beyond rounding. Words and their symbols stay in a table, however many there are.
+the rows that they touched are added up in a tree, and the weights move by the gradient over the curvature seen so far.
+So the model does not depend on partitioning, beyond rounding. Words and their symbols stay in a table, however many
+there are.
 """
 
 import dataclasses
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emberfit.llm import arrays, corpus
-from emberfit.llm.maxent import END, MaxEntModel, Outputs
+from emberfit.llm.maxent import END, MaxEntModel, Outputs, aligned_zeros
 from emberfit.llm.term_sums import FREQUENT_BYTES, count_terms, map_ranked_texts, rank_terms
 from emberfit.settings import require_positive
 from emberfit.workspace import broadcast
@@ -25,12 +26,13 @@ from emberfit.workspace import broadcast
 _MOST_WEIGHTS = 1 << 25
 _LARGEST_WEIGHT = 8.0
 
-# A task sends a gradient as large as the model, so it gets up to this much to do first.
 _TOKENS_PER_TASK = 1 << 22
-_BLOCK_VALUES = 1 << 17
+_BLOCK_ROWS = 1 << 12
 _ADDED_AT_ONCE = 64
 _TASKS_PER_SUM = 8
-_BLOCKS = "source int, block int, values binary"
+_NO_STEP = -1
+_SYMBOLS = "doc_id bigint, digest bigint, symbols binary"
+_BLOCKS = "source int, block int, touched binary, values binary"
 _SCORES = """
     doc_id bigint, digest bigint, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double
 """
@@ -68,49 +70,62 @@ def _unseen(outputs: Outputs) -> int:
     return outputs.n_symbols - 1
 
 
-def _sum_blocks(blocks: DataFrame, n_sources: int) -> np.ndarray | None:
-    """Add up the tasks' float vectors, which come in blocks, no more than a few at a time."""
+def _sparse_block(source: int, block: int, values: np.ndarray) -> pa.RecordBatch:
+    """A block of gradient rows, each followed by its visits, without the rows that were not visited."""
+    touched = values[:, -1] > 0
+    numbers = {name: pa.array([number], pa.int32()) for name, number in (("source", source), ("block", block))}
+    return pa.record_batch(numbers | {"touched": [touched.tobytes()], "values": [values[touched].tobytes()]})
+
+
+def _added_up(parts: pa.Table, width: int) -> np.ndarray:
+    """The whole block that sparse parts of it add up to."""
+    total = np.zeros((parts["touched"][0].as_buffer().size, width + 1), np.float32)
+    for touched, values in zip(parts["touched"], parts["values"]):
+        total[np.frombuffer(touched.as_buffer(), bool)] += np.frombuffer(values.as_buffer(), "f4").reshape(-1, width + 1)
+    return total
+
+
+def _sum_blocks(blocks: DataFrame, n_sources: int, width: int) -> pa.Table:
+    """Add up the tasks' sparse blocks, no more than a few at a time."""
 
     def add(parts: pa.Table) -> pa.Table:
-        total = sum(np.frombuffer(part.as_buffer(), np.float32) for part in parts["values"])
-        return parts.select(["source", "block"])[:1].append_column("values", pa.array([total.tobytes()]))
+        return pa.table(_sparse_block(parts["source"][0].as_py(), parts["block"][0].as_py(), _added_up(parts, width)))
 
     n_sums = -(-n_sources // _ADDED_AT_ONCE)
     with corpus.freeing_shuffles(blocks.sparkSession):
         merged = blocks.withColumn("source", F.col("source") % n_sums)
         spread = merged.repartition(n_sums * _TASKS_PER_SUM, "source", "block")
         sums = spread.groupBy("source", "block").applyInArrow(add, _BLOCKS)
-        if n_sums > 1:
-            return _sum_blocks(sums, n_sums)
-        total = sums.toArrow().sort_by("block")
-    return arrays.flat_bytes(total["values"])[0].view(np.float32) if len(total) else None
+        return _sum_blocks(sums, n_sums, width) if n_sums > 1 else sums.toArrow()
 
 
-def _gradient(texts: DataFrame, model: MaxEntModel, n_tasks: int) -> tuple[np.ndarray, np.ndarray]:
-    """The gradient over rows of ``symbols``, and the visits of each hashed row."""
-    shape, size = model.weights.shape, model.weights.size
+def _unpacked(symbols: pa.Array, outputs: Outputs) -> tuple[np.ndarray, np.ndarray]:
+    """The stored symbols of some texts in a row, and each text's offsets in them."""
+    data, offsets = arrays.flat_bytes(symbols)
+    dtype = np.min_scalar_type(_unseen(outputs))
+    return data.view(dtype), offsets // dtype.itemsize
 
-    def parts_of(sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        return sums[:size].reshape(shape), sums[size:].reshape(shape[:2])
 
-    def zeros() -> np.ndarray:
-        return np.zeros(size + size // shape[2], np.float32)
-
-    outputs, dtype = model.outputs, np.min_scalar_type(_unseen(model.outputs))
+def _gradient(texts: DataFrame, model: MaxEntModel, n_tasks: int) -> tuple[np.ndarray, np.ndarray]:
+    """The gradient over rows of ``symbols``, and the visits of each hashed row."""
+    outputs, shape, width = model.outputs, model.weights.shape, model.width
     with broadcast(texts.sparkSession, model.weights) as weights:
 
         def accumulate(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            sums, current = zeros(), MaxEntModel(outputs, weights.value)
+            current = MaxEntModel(outputs, weights.value)
+            gradient, visits = aligned_zeros(*shape), aligned_zeros(*shape[:2])
             for batch in batches:
-                current.add_gradient(arrays.flat_bytes(batch["symbols"])[0].view(dtype), *parts_of(sums))
-            borders = np.append(np.arange(0, len(sums), _BLOCK_VALUES), len(sums))
-            block = np.arange(len(borders) - 1, dtype=np.int32)
-            source = np.full_like(block, TaskContext.get().partitionId())
-            values = arrays.binary_column(sums.view(np.uint8), 4 * borders)
-            yield pa.record_batch({"source": source, "block": block, "values": values})
+                current.add_gradient(_unpacked(batch["symbols"], outputs)[0], gradient, visits)
+            for block in np.unique(np.flatnonzero(visits) // _BLOCK_ROWS).tolist():
+                rows = slice(block * _BLOCK_ROWS, (block + 1) * _BLOCK_ROWS)
+                values = np.column_stack([gradient.reshape(-1, width)[rows], visits.ravel()[rows]])
+                yield _sparse_block(TaskContext.get().partitionId(), block, values)
 
-        total = _sum_blocks(texts.coalesce(n_tasks).mapInArrow(accumulate, _BLOCKS), n_tasks)
-    return parts_of(zeros() if total is None else total)
+        blocks = _sum_blocks(texts.select("symbols").coalesce(n_tasks).mapInArrow(accumulate, _BLOCKS), n_tasks, width)
+    total = np.zeros((*shape[:2], width + 1), np.float32)
+    for place, block in enumerate(blocks["block"].to_pylist()):
+        total.reshape(-1, width + 1)[block * _BLOCK_ROWS :][:_BLOCK_ROWS] = _added_up(blocks.slice(place, 1), width)
+    return total[..., :-1], total[..., -1]
 
 
 def _unigram_model(counts: DataFrame, n_texts: int, training: Training) -> MaxEntModel:
@@ -127,28 +142,29 @@ def _closed(ranks: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndar
     return np.insert(ranks, offsets[1:], END), offsets + np.arange(len(offsets))
 
 
-def _symbols_by_step(docs: DataFrame, vocabulary: DataFrame, unseen: int, steps: int) -> DataFrame:
-    """Store the texts as symbols, so that a step reads only its own."""
+def _stored_symbols(docs: DataFrame, vocabulary: DataFrame, unseen: int, step: Column) -> DataFrame:
+    """Store the texts as symbols, by the ``step`` that trains on them, so that each step reads only its own."""
 
     def convert(keys: pa.RecordBatch, ranks: np.ndarray, offsets: np.ndarray) -> pa.RecordBatch:
         symbols, offsets = _closed(ranks, offsets)
-        packed = arrays.binary_column(symbols.view(np.uint8), symbols.itemsize * offsets)
-        return pa.record_batch({"symbols": packed, "step": keys["digest"].to_numpy() % steps})
+        return keys.append_column("symbols", arrays.binary_column(symbols.view(np.uint8), symbols.itemsize * offsets))
 
-    schema = "symbols binary, step bigint"
-    texts = map_ranked_texts(docs, lambda: arrays.split_words, vocabulary, unseen, convert, schema)
-    return corpus.settle(texts, ["step"])
+    texts = map_ranked_texts(docs, lambda: arrays.split_words, vocabulary, unseen, convert, _SYMBOLS)
+    return corpus.settle(texts.withColumn("step", step), ["step"])
 
 
-def fit_language_model(docs: DataFrame, training: Training = Training()) -> LanguageModel:
-    """Learn from every row, a repeated one as often as it occurs. Tokens are as ``score_documents`` says."""
-    counts = corpus.settle(count_terms(docs, lambda: arrays.split_words))
+def _fit(docs: DataFrame, held_out: Column, training: Training) -> tuple[LanguageModel, DataFrame]:
+    """The model of the documents that are not held out, and the stored symbols of them all."""
+    learnt_from = docs.where(~held_out)
+    counts = corpus.settle(count_terms(learnt_from, lambda: arrays.split_words))
     n_words, n_distinct_words = counts.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
-    n_texts = docs.count()
+    n_texts = learnt_from.count()
     vocabulary, model = rank_terms(counts), _unigram_model(counts, n_texts, training)
 
-    texts = _symbols_by_step(docs, vocabulary, _unseen(model.outputs), training.steps)
-    n_tasks = max(1, math.ceil((n_words + n_texts) / training.steps / _TOKENS_PER_TASK))
+    own_step = F.when(~held_out, F.pmod("digest", training.steps)).otherwise(_NO_STEP)
+    texts = _stored_symbols(docs, vocabulary, _unseen(model.outputs), own_step)
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    n_tasks = max(cores, math.ceil((n_words + n_texts) / training.steps / _TOKENS_PER_TASK))
     # A weight's curvature is about the number of times that its output is expected, or is found if that is more.
     expected_per_visit = model.outputs.expected_choices()[:, None]
     curvature = np.full_like(model.weights, training.damping)
@@ -157,22 +173,20 @@ def fit_language_model(docs: DataFrame, training: Training = Training()) -> Lang
         curvature += visits[:, :, None] * expected_per_visit + np.abs(gradient)
         weights = np.clip(model.weights - training.rate * gradient / curvature, -_LARGEST_WEIGHT, _LARGEST_WEIGHT)
         model = dataclasses.replace(model, weights=weights)
-    return LanguageModel(vocabulary, n_texts, n_words, n_distinct_words, model)
+    return LanguageModel(vocabulary, n_texts, n_words, n_distinct_words, model), texts
 
 
-def score_documents(docs: DataFrame, model: LanguageModel, frequent_bytes: int = FREQUENT_BYTES) -> DataFrame:
-    """``doc_id``, ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score`` and ``score`` of every whole text.
+def fit_language_model(docs: DataFrame, training: Training = Training()) -> LanguageModel:
+    """Learn from every row, a repeated one as often as it occurs. Tokens are as ``score_documents`` says."""
+    return _fit(docs, F.lit(False), training)[0]
 
-    Tokens are the words between ASCII white space, with A-Z lower-cased, and then one end token; known ones were
-    seen in training. ``score`` is the model's log10 probability of the text, and ``base_score`` that of an add-one
-    unigram model. A null or empty text has only its end token. Rows equal in id and text give one result, and a
-    null id is an id like any other. A model learnt from nothing knows no token. An empty table gives no rows.
-    """
+
+def _scorer(model: LanguageModel) -> Callable[[pa.RecordBatch, np.ndarray, np.ndarray], pa.RecordBatch]:
+    """What a task calls with the keys, symbols and offsets of some texts, for their rows of ``_SCORES``."""
     context, train_tokens = model.context, model.n_words + model.n_texts
     log_total = math.log10(train_tokens + model.n_distinct_words + int(model.n_texts > 0) + 1)
 
-    def score(keys: pa.RecordBatch, ranks: np.ndarray, offsets: np.ndarray) -> pa.RecordBatch:
-        symbols, offsets = _closed(ranks, offsets)
+    def score(keys: pa.RecordBatch, symbols: np.ndarray, offsets: np.ndarray) -> pa.RecordBatch:
         mass, firsts, n_tokens = context.outputs.mass(symbols), offsets[:-1], np.diff(offsets)
         sums = {
             "n_tokens": n_tokens,
@@ -183,7 +197,36 @@ def score_documents(docs: DataFrame, model: LanguageModel, frequent_bytes: int =
         }
         return pa.record_batch({name: keys[name] for name in corpus.ROW_KEY} | sums)
 
-    scores = map_ranked_texts(
-        docs, lambda: arrays.split_words, model.vocabulary, _unseen(context.outputs), score, _SCORES, frequent_bytes
-    )
+    return score
+
+
+def score_documents(docs: DataFrame, model: LanguageModel, frequent_bytes: int = FREQUENT_BYTES) -> DataFrame:
+    """``doc_id``, ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score`` and ``score`` of every whole text.
+
+    Tokens are the words between ASCII white space, with A-Z lower-cased, and then one end token; known ones were
+    seen in training. ``score`` is the model's log10 probability of the text, and ``base_score`` that of an add-one
+    unigram model. A null or empty text has only its end token. Rows equal in id and text give one result, and a
+    null id is an id like any other. A model learnt from nothing knows no token. An empty table gives no rows.
+    """
+    score_symbols, unseen = _scorer(model), _unseen(model.context.outputs)
+
+    def score(keys: pa.RecordBatch, ranks: np.ndarray, offsets: np.ndarray) -> pa.RecordBatch:
+        return score_symbols(keys, *_closed(ranks, offsets))
+
+    scores = map_ranked_texts(docs, lambda: arrays.split_words, model.vocabulary, unseen, score, _SCORES, frequent_bytes)
     return scores.dropDuplicates(list(corpus.ROW_KEY)).drop("digest")
+
+
+def fit_and_score(docs: DataFrame, held_out: Column, training: Training = Training()) -> DataFrame:
+    """``score_documents`` under the model of those that are not ``held_out``, which is a condition on ``doc_id``.
+
+    The texts are turned into symbols once, for both.
+    """
+    model, texts = _fit(docs, held_out, training)
+    score_symbols, outputs = _scorer(model), model.context.outputs
+
+    def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in arrays.slices(batches, "symbols"):
+            yield score_symbols(batch, *_unpacked(batch["symbols"], outputs))
+
+    return texts.mapInArrow(score, _SCORES).dropDuplicates(list(corpus.ROW_KEY)).drop("digest")

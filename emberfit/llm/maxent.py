@@ -11,6 +11,7 @@ Each factor is a softmax over the unigram prior plus one hashed row of weights f
 zero weights the model is an add-one unigram model.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -22,7 +23,8 @@ from emberfit.llm import arrays
 FEATURES = ((1,), (1, 2), (2,), (3,))
 
 END = 0
-_TOKENS_AT_ONCE = 4096
+_TOKENS_AT_ONCE = 8192
+_CACHE_LINE_BYTES = 128
 
 
 class Outputs:
@@ -97,12 +99,16 @@ class Outputs:
         return (np.stack([mass.sum(axis=1), mass.sum(axis=0)]) / mass.sum()).astype(np.float32)
 
     def choices(self, symbols: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-        """For each factor: the tokens that have it, the first symbol they choose among, their choice, and its prior."""
-        yield np.arange(len(symbols)), np.zeros_like(symbols), self._classes(symbols), self._class_prior
+        """For each factor: the tokens that have it, the first symbol they choose among, and their choice.
+
+        Their priors follow, as a table and each token's entry in it.
+        """
+        zeros = np.zeros_like(symbols)
+        yield np.arange(len(symbols)), zeros, self._classes(symbols), self._class_prior[None], zeros
         for (tokens, first, span, _), (uneven, priors) in zip(self._descend(symbols), self._uneven):
             entry = np.searchsorted(uneven, first)
-            prior = priors.take(np.where(uneven[entry] == first, entry, -1), axis=0)
-            yield tokens, first, (symbols[tokens] - first) // span, prior
+            entry[uneven[entry] != first] = len(priors) - 1
+            yield tokens, first, (symbols[tokens] - first) // span, priors, entry
 
 
 def _feature_keys(history: dict[int, np.ndarray]) -> Iterator[np.ndarray]:
@@ -113,6 +119,32 @@ def _feature_keys(history: dict[int, np.ndarray]) -> Iterator[np.ndarray]:
         yield key
 
 
+def aligned_zeros(*shape: int) -> np.ndarray:
+    """Floats that begin at a cache line, so that a row of weights lies in as few of those as it can."""
+    spare = np.zeros(math.prod(shape) + _CACHE_LINE_BYTES, np.float32)
+    return spare[-spare.ctypes.data % _CACHE_LINE_BYTES // spare.itemsize :][: math.prod(shape)].reshape(shape)
+
+
+def _fetch(table: np.ndarray, rows: np.ndarray, room: np.ndarray) -> np.ndarray:
+    # The rows are in range. Only in this mode does NumPy write straight to ``out``, without a buffer.
+    return table.take(rows, axis=0, out=room, mode="clip")
+
+
+def _add_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray, room: np.ndarray, writers: np.ndarray) -> None:
+    """Add ``values`` to ``rows`` of a table, which may repeat. ``room`` and ``writers`` are working memory.
+
+    Whole rows are fetched, added to and put back at once, which keeps only the last value for a repeated row. The few
+    others follow one by one; seen as complex numbers, two of their weights are added at a time.
+    """
+    whole_row, places = np.dtype((np.void, table.strides[0])), np.arange(len(rows), dtype=writers.dtype)
+    np.add(_fetch(table, rows, room), values, out=room)
+    table.view(whole_row).put(rows, room.view(whole_row), mode="clip")
+    writers.put(rows, places, mode="clip")
+    lost, pairs = np.flatnonzero(writers.take(rows) != places), table.shape[1] // 2
+    cells = (rows[lost] * pairs)[:, None] + np.arange(pairs)
+    np.add.at(table.view(np.complex64).ravel(), cells.ravel(), values.take(lost, axis=0).view(np.complex64).ravel())
+
+
 @dataclass(frozen=True)
 class MaxEntModel:
     """``weights`` has the shape (2, hashed rows, width): for the class softmax, and for those within classes."""
@@ -125,11 +157,13 @@ class MaxEntModel:
         """The number of choices in a softmax."""
         return self.weights.shape[2]
 
-    def _softmaxes(self, symbols: np.ndarray) -> Iterator[tuple[np.ndarray, int, np.ndarray, np.ndarray, np.ndarray]]:
-        """For each batch and factor: the tokens, the table of weights, its rows, the targets and the probabilities."""
+    def _softmaxes(self, symbols: np.ndarray) -> Iterator[tuple]:
+        """For each batch and factor: the tokens, the table of weights, its rows, the targets, and odds with their sums."""
         reach = max(map(max, FEATURES))
         padded = np.concatenate([np.full(reach, END, symbols.dtype), symbols])
-        ones = np.ones(self.width, np.float32)
+        ones, room = np.ones(self.width, np.float32), aligned_zeros(2, _TOKENS_AT_ONCE, self.width)
+        # Multiplying the weights' powers spares every token its exponentials.
+        factors = np.exp(self.weights, out=aligned_zeros(*self.weights.shape))
         for low in range(0, len(symbols), _TOKENS_AT_ONCE):
             batch = slice(low, min(low + _TOKENS_AT_ONCE, len(symbols)))
             history, within_text = {}, True
@@ -139,32 +173,28 @@ class MaxEntModel:
             keys = np.stack(list(_feature_keys(history)))
 
             choices = self.outputs.choices(symbols[batch].astype(np.int64))
-            for depth, (tokens, first, targets, prior) in enumerate(choices):
-                table = min(depth, 1)
+            for depth, (tokens, first, targets, priors, entries) in enumerate(choices):
+                table, (odds, part) = min(depth, 1), room[:, : len(tokens)]
                 hashed = (keys.take(tokens, axis=1) ^ arrays.mix(first << 6 | depth)) * arrays.GOLDEN
                 rows = (hashed >> np.uint64(32)).view(np.int64) * self.weights.shape[1] >> 32
-                scores = self.weights[table].take(rows[0], axis=0)
-                for row in rows[1:]:
-                    scores += self.weights[table].take(row, axis=0)
-                np.exp(scores, out=scores)
-                scores *= prior
-                scores /= (scores @ ones)[:, None]
-                yield low + tokens, table, rows, targets, scores
+                _fetch(priors, entries, odds)
+                for row in rows:
+                    odds *= _fetch(factors[table], row, part)
+                yield low + tokens, table, rows, targets, odds, odds @ ones
 
     def log_probabilities(self, symbols: np.ndarray) -> np.ndarray:
         """The log10 probability of each token of several texts in a row, each closed by ``END``."""
         result = np.zeros(len(symbols))
-        for tokens, _, _, targets, probabilities in self._softmaxes(symbols):
-            result[tokens] += np.log10(probabilities[np.arange(len(targets)), targets])
+        for tokens, _, _, targets, odds, sums in self._softmaxes(symbols):
+            result[tokens] += np.log10(odds.take(np.arange(0, odds.size, self.width) + targets) / sums)
         return result
 
     def add_gradient(self, symbols: np.ndarray, gradient: np.ndarray, visits: np.ndarray) -> None:
         """Add the gradient of the tokens' negative log-likelihood, and how often each hashed row was used."""
-        # Seen as complex numbers, two weights are added at a time.
-        pairs = self.width // 2
-        for _, table, rows, targets, errors in self._softmaxes(symbols):
-            errors[np.arange(len(targets)), targets] -= 1
+        room, writers = aligned_zeros(_TOKENS_AT_ONCE, self.width), np.empty(gradient.shape[1], np.int32)
+        for _, table, rows, targets, errors, sums in self._softmaxes(symbols):
+            errors.ravel()[np.arange(0, errors.size, self.width) + targets] -= sums
+            errors *= (1 / sums).repeat(self.width).reshape(errors.shape)
             np.add.at(visits[table], rows.ravel(), np.float32(1))
             for row in rows:
-                cells = (row * pairs)[:, None] + np.arange(pairs)
-                np.add.at(gradient[table].view(np.complex64).ravel(), cells.ravel(), errors.view(np.complex64).ravel())
+                _add_rows(gradient[table], row, errors, room[: len(row)], writers)

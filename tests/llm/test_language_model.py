@@ -1,5 +1,7 @@
 """The base score equals a plain count. The model is a distribution, has the right gradient, and learns context."""
 
+import bisect
+import itertools
 import math
 import zlib
 from collections import Counter
@@ -8,8 +10,8 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
-from emberfit.llm import jobs, language_model
-from emberfit.llm.language_model import Training, fit_language_model, score_documents
+from emberfit.llm import corpus, jobs, language_model
+from emberfit.llm.language_model import Training, fit_and_score, fit_language_model, score_documents
 from emberfit.llm.maxent import END, MaxEntModel, Outputs
 from tests.comparing import assert_same_rows, rows_of
 from tests.llm import made_up
@@ -56,7 +58,7 @@ def test_any_number_of_symbols_has_a_distribution_that_starts_as_the_unigram(ran
 
 
 def test_history_neither_crosses_texts_nor_stops_at_a_batch(random_model):
-    text = np.append(np.random.default_rng(0).integers(1, 16, 3000), END).astype(np.uint16)
+    text = np.append(np.random.default_rng(0).integers(1, 16, 6000), END).astype(np.uint16)
     first, second = np.split(random_model.log_probabilities(np.tile(text, 2)), 2)
     np.testing.assert_allclose(first, second, atol=1e-5)
 
@@ -78,6 +80,59 @@ def test_odd_rows(docs, rows):
     assert all(-math.inf < score < 0 for score in scores["score"].to_pylist())
 
 
+def mix(value: int) -> int:
+    for shift, multiplier in [(30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1)]:
+        value = (value % 2**64 ^ value % 2**64 >> shift) * multiplier
+    return value
+
+
+def choices_by_hand(symbols: list[int], weights: np.ndarray, outputs: Outputs, masses: list[int]):
+    """For each softmax of each token of a text: its table and rows, the choice made, and all choices' probabilities."""
+    for place, symbol in enumerate(symbols):
+        third, second, last = [END, END, END, *symbols][place : place + 3]
+        keys = [mix(mix(1) + last), mix(mix(mix(2) + last) + second), mix(mix(3) + second), mix(mix(4) + third)]
+        borders, span = outputs._borders.tolist(), None
+        for depth in itertools.count():
+            choice, table = bisect.bisect_right(borders, symbol) - 1, min(depth, 1)
+            hashes = [(key ^ mix(borders[0] << 6 | depth)) * 0x9E3779B97F4A7C15 % 2**64 for key in keys]
+            rows = [(each >> 32) * weights.shape[1] >> 32 for each in hashes]
+            odds = np.exp(weights[table, rows].sum(axis=0)) * [sum(masses[a:b]) for a, b in itertools.pairwise(borders)]
+            yield table, rows, choice, odds / odds.sum()
+            if span == 1:
+                break
+            span = span // outputs.width if span else int(outputs._spans[choice])
+            borders = [min(borders[choice] + span * part, borders[choice + 1]) for part in range(outputs.width + 1)]
+
+
+def test_training_and_scores_equal_a_loop_over_single_tokens(spark):
+    docs, held_out = made_up.documents(spark, [(n, made_up.prose(12, n % 25)) for n in range(40)]), corpus.held_out(4)
+    rows = rows_of(corpus.keyed_texts(docs).select("*", held_out))
+    counts = Counter(word for *_, text, is_held_out in rows if not is_held_out for word in text.encode().split())
+    ranked = sorted(counts, key=lambda word: (-counts[word], word))
+    masses = [sum(not row[3] for row in rows) + 1, *(counts[word] + 1 for word in ranked), 1]
+    symbol_of = {word: symbol for symbol, word in enumerate([None, *ranked])}
+    outputs, weights = Outputs(np.ones(len(masses), int), np.array(masses), 6), np.zeros((2, 512, 6))
+
+    def choices(text: str):
+        symbols = [symbol_of.get(token, len(symbol_of)) for token in tokens_of(text)]
+        return choices_by_hand(symbols, weights, outputs, masses)
+
+    curvature = np.full_like(weights, SMALL.damping)
+    for step in range(SMALL.steps):
+        gradient = np.zeros_like(weights)
+        texts = [text for _, digest, text, is_held_out in rows if not is_held_out and digest % SMALL.steps == step]
+        for table, used, choice, probabilities in itertools.chain.from_iterable(map(choices, texts)):
+            for row in used:
+                gradient[table, row] += probabilities - np.eye(6)[choice]
+                curvature[table, row] += outputs.expected_choices()[table]
+        curvature += np.abs(gradient)
+        weights -= SMALL.rate * gradient / curvature
+    expected = [(n, sum(math.log10(odds[choice]) for *_, choice, odds in choices(text))) for n, _, text, _ in rows]
+    assert_same_rows(fit_and_score(docs, held_out, SMALL).select("doc_id", "score"), expected, tolerance=1e-5)
+    apart = score_documents(docs, fit_language_model(docs.where(~held_out), SMALL))
+    assert_same_rows(apart.select("doc_id", "score"), expected, tolerance=1e-5)
+
+
 def test_a_model_learnt_from_nothing_knows_no_token(spark):
     model = fit_language_model(made_up.documents(spark, []), SMALL)
     scores = score_documents(made_up.documents(spark, [(1, "a b")]), model)
