@@ -101,13 +101,19 @@ def select_rows(docs: DataFrame, keys: DataFrame, keep: bool) -> DataFrame:
 
 @contextmanager
 def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark drop an action's shuffle files when it ends, not whenever garbage is next collected."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    """Have Spark drop an action's shuffle files when it ends, not whenever garbage is next collected.
+
+    The setting holds for the whole session. Only a block that turned it on turns it off, so blocks that run side by
+    side leave it as it was.
+    """
+    was_off = spark.conf.get(_SHUFFLE_CLEANUP).lower() == "false"
+    if was_off:
+        spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+        if was_off:
+            spark.conf.set(_SHUFFLE_CLEANUP, "false")
 
 
 def settle(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
