@@ -41,6 +41,14 @@ class Condition:
 Rule = tuple[Condition, ...]
 
 
+@dataclass(frozen=True)
+class Limits:
+    """The most ``rules`` and ``conditions`` per rule, for a list that must stay short. By default the data decide."""
+
+    rules: float = math.inf
+    conditions: float = math.inf
+
+
 def _covers(rule: Rule, features: Column) -> Column:
     return reduce(operator.and_, [condition.holds(features) for condition in rule], F.lit(True))
 
@@ -86,7 +94,7 @@ def _candidates(rows: DataFrame, names: Sequence[str]) -> Iterator[tuple[float,
                 yield gain, following.level - cell.level, Condition(names[feature], above, threshold)
 
 
-def _grow(rows: DataFrame, names: Sequence[str], max_conditions: int) -> Rule:
+def _grow(rows: DataFrame, names: Sequence[str], max_conditions: float) -> Rule:
     """Add conditions while the best one gains more bits than it takes to name it among the candidates."""
     rule: Rule = ()
     while len(rule) < max_conditions:
@@ -112,7 +120,7 @@ def _prune(rows: DataFrame, rule: Rule) -> Rule:
     return beginnings[max(useful, key=lambda place: on_pruning[place])] if useful else ()
 
 
-def learn_decision_list(examples: DataFrame, max_rules: int = 12, max_conditions: int = 4) -> DecisionList:
+def learn_decision_list(examples: DataFrame, limits: Limits = Limits()) -> DecisionList:
     """Learn from ``features``, a struct of numbers that are neither null nor negative, and boolean ``positive``.
 
     Without examples of both kinds, or without a pattern in them, the list is empty.
@@ -121,8 +129,8 @@ def learn_decision_list(examples: DataFrame, max_rules: int = 12, max_conditions
     rules: list[Rule] = []
     pruning = F.pmod(F.xxhash64("features"), F.lit(3)) == 0
     with cached(examples.select("features", "positive", pruning.alias("pruning"))) as uncovered:
-        while len(rules) < max_rules:
-            grown = _grow(uncovered.where("NOT pruning"), names, max_conditions)
+        while len(rules) < limits.rules:
+            grown = _grow(uncovered.where("NOT pruning"), names, limits.conditions)
             if not (rule := grown and _prune(uncovered, grown)):
                 break
             rules.append(rule)

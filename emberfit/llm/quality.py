@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from emberfit.llm import corpus
 from emberfit.llm.corpus import let
-from emberfit.llm.decision_list import DecisionList, learn_decision_list
+from emberfit.llm.decision_list import DecisionList, Limits, learn_decision_list
 
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
@@ -125,7 +125,7 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     return _with_counts(corpus.texts(docs), "counts").drop("text")
 
 
-def learn_rules(statistics: DataFrame, labels: DataFrame) -> DecisionList:
+def learn_rules(statistics: DataFrame, labels: DataFrame, limits: Limits = Limits()) -> DecisionList:
     """Rules that recognise bad documents, from ``text_statistics`` and all labels: ``quality`` 0 is bad, 1 good.
 
     The fixed rules head the list, so the covering starts with the documents that they leave.
@@ -133,7 +133,8 @@ def learn_rules(statistics: DataFrame, labels: DataFrame) -> DecisionList:
     usable = labels.select(corpus.id_column().alias("doc_id"), "quality").where("quality IN (0, 1)")
     verdicts = usable.groupBy("doc_id").agg((F.min("quality") == 0).alias("positive"))
     labelled = statistics.where(~_base_failed(F.col("counts"))).join(verdicts, "doc_id")
-    return learn_decision_list(corpus.settle(labelled.select(_features(F.col("counts")).alias("features"), "positive")))
+    examples = corpus.settle(labelled.select(_features(F.col("counts")).alias("features"), "positive"))
+    return learn_decision_list(examples, limits)
 
 
 def judge(statistics: DataFrame, rules: DecisionList) -> DataFrame:
@@ -146,15 +147,15 @@ def judge(statistics: DataFrame, rules: DecisionList) -> DataFrame:
     )
 
 
-def quality_report(docs: DataFrame, labels: DataFrame) -> DataFrame:
+def quality_report(docs: DataFrame, labels: DataFrame, limits: Limits = Limits()) -> DataFrame:
     """Learn rules from the labelled documents and ``judge`` all of them. The texts are read once."""
     statistics = corpus.settle(text_statistics(docs))
-    return judge(statistics, learn_rules(statistics, labels))
+    return judge(statistics, learn_rules(statistics, labels, limits))
 
 
-def drop_low_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
+def drop_low_quality(docs: DataFrame, labels: DataFrame, limits: Limits = Limits()) -> DataFrame:
     """The documents, with all their columns, that ``quality_report`` keeps."""
     statistics = corpus.settle(_with_counts(corpus.keyed_texts(docs), "counts").drop("text"))
     counts = F.col("counts")
-    objection = learn_rules(statistics, labels).first_match(_features(counts))
+    objection = learn_rules(statistics, labels, limits).first_match(_features(counts))
     return corpus.select_rows(docs, statistics.where(_base_failed(counts) | objection.isNotNull()), keep=False)

@@ -1,5 +1,6 @@
 """Text statistics equal a plain count, and decision lists recover the rules behind their labels."""
 
+import math
 import re
 from collections import Counter
 
@@ -7,8 +8,8 @@ import duckdb
 import numpy as np
 from pyspark.sql import functions as F
 
-from emberfit.llm import jobs, jobs_sql, quality
-from emberfit.llm.decision_list import learn_decision_list
+from emberfit.llm import corpus, jobs, jobs_sql, quality
+from emberfit.llm.decision_list import Limits, learn_decision_list
 from emberfit.sources.tables import literal_table
 from tests.comparing import assert_same_rows, physical_plan, rows_of
 from tests.llm import made_up
@@ -67,6 +68,50 @@ def test_a_conjunction_and_a_single_condition_are_recovered_through_noise(spark)
     assert learn_decision_list(examples.repartition(2)) == rules
 
 
+def covering_by_hand(features: np.ndarray, positive: np.ndarray, pruning: np.ndarray) -> list[np.ndarray]:
+    """The rows that each rule covers, with every cut between two values tried on the rows themselves."""
+    rules, uncovered = [], np.ones(len(positive), bool)
+    while True:
+        beginnings = [np.ones(len(positive), bool)]
+        while True:
+            rows = beginnings[-1] & uncovered & ~pruning
+            cuts = [(each >= at) == above for each in features for at in np.unique(each[rows])[1:] for above in (0, 1)]
+            hits = [positive[rows & cut] for cut in cuts]
+            gains = [own.sum() * math.log2(own.mean() / positive[rows].mean()) if own.any() else 0 for own in hits]
+            if max(gains, default=0) <= math.log2(len(cuts) + 1):
+                break
+            beginnings.append(beginnings[-1] & cuts[np.argmax(gains)])
+        benefit = np.where(positive, 1, -1) * uncovered
+        useful = [rule for rule in beginnings[1:] if benefit[rule & pruning].sum() > 0 and benefit[rule].sum() > 0]
+        if not useful:
+            return rules
+        rules.append(useful[np.argmax([benefit[rule & pruning].sum() for rule in useful])])
+        uncovered = uncovered & ~rules[-1]
+
+
+def test_the_learner_equals_a_plain_covering_loop(spark):
+    random = np.random.default_rng(1)
+    a, b, c, d = features = random.choice([0.1, 0.2, 0.4, 0.8, 1.6], (4, 3000))
+    truth = (a > 1) & (b < 0.5) | (c < 0.15) & (d > 0.3) & (a < 1) | (b > 1) & (d > 1)
+    positive = truth ^ (random.random(3000) < 0.08)
+    rows = list(zip(range(3000), *features.tolist(), positive.tolist()))
+    table = literal_table(spark, rows, "n int, a double, b double, c double, d double, positive boolean")
+    examples = table.withColumn("features", F.struct(*"abcd")).orderBy("n")
+    rules = learn_decision_list(examples)
+    pruning, *covered = np.array(rows_of(examples.selectExpr("pmod(xxhash64(features), 3) = 0", *rules.describe()))).T
+    assert len(covered) >= 3
+    np.testing.assert_array_equal(covered, covering_by_hand(features, positive, pruning))
+    assert learn_decision_list(examples, Limits(rules=1)).rules == rules.rules[:1]
+
+
+def test_rules_hold_on_labels_that_they_never_saw(spark, large_sample_dir):
+    docs, labels = (corpus.read_spread(spark, large_sample_dir, name) for name in ("documents", "labels"))
+    report = quality.quality_report(docs, labels.where(~corpus.held_out(3)))
+    unseen = report.join(labels.where(corpus.held_out(3)), "doc_id").withColumn("good", F.col("quality") == 1)
+    fixed_alone, with_learnt = unseen.selectExpr("avg(int(base_failed != good))", "avg(int(kept = good))").first()
+    assert with_learnt > max(0.93, fixed_alone + 0.02)
+
+
 def test_statistics_need_neither_python_nor_a_shuffle(spark, sample_dir):
     plan = physical_plan(quality.text_statistics(spark.read.parquet(f"{sample_dir}/documents.parquet")))
     assert not re.search("Python|Arrow|Pandas|Exchange", plan)
