@@ -23,9 +23,8 @@ SLICE_BYTES = 2 << 20
 _WORDS_AT_ONCE = 1 << 15
 _WINDOWS_AT_ONCE = 512
 
-# Only words and n-grams found in a few texts get an embedding, and at most so many of each kind.
+# Only words and n-grams found in a few texts get an embedding.
 _FEWEST_TEXTS = 3
-_MOST_EMBEDDINGS = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -190,7 +189,7 @@ def _evidence(texts: _Bags, labels: np.ndarray, features: _Bags, distinct: pa.Ar
     for words, label in zip(np.split(texts.values, texts.offsets[1:-1]), labels):
         counts[label][features.take(words).values] += 1
     total = counts.sum(axis=0)
-    chosen = np.argsort(-total, kind="stable")[: min(_MOST_EMBEDDINGS, (total >= _FEWEST_TEXTS).sum())]
+    chosen = np.argsort(-total, kind="stable")[: (total >= _FEWEST_TEXTS).sum()]
     toxic, total = counts[1, chosen], total[chosen]
     # The lower end of Wilson's interval, at three standard deviations.
     at_least = (toxic + 4.5 - 3 * np.sqrt(toxic * (total - toxic) / total + 2.25)) / (total + 9)

@@ -1,12 +1,14 @@
 """The network's gradient is right, every window is read, and held-out documents are judged well."""
 
+import shutil
 import zlib
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from emberfit.llm import gru, jobs, toxicity
+from emberfit.llm import corpus, gru, jobs, toxicity, toxicity_model
 from emberfit.llm.toxicity_model import Design, ToxicityModel, train
 from emberfit.sources.tables import literal_table
 from tests.comparing import assert_same_rows, rows_of
@@ -52,6 +54,47 @@ def test_characters_give_away_an_unseen_spelling(model):
     assert varied > 0.3 > unrelated
 
 
+def input_by_hand(word: str, model: ToxicityModel) -> np.ndarray:
+    parts = []
+    for bag, known, table in zip(toxicity_model._features(pa.array([word.encode()])), model.known, model.embeddings):
+        rows = [row for feature in bag.values.tolist() if (row := known.index(feature).as_py()) >= 0]
+        parts.append(table[rows].sum(axis=0) / max(len(rows), 1) ** 0.5)
+    return np.concatenate(parts)
+
+
+def logit_by_hand(inputs: list[np.ndarray], weights: gru.Weights) -> float:
+    def states(direction: int, in_order: list[np.ndarray]):
+        state = np.zeros(weights["state"].shape[2])
+        for values in in_order:
+            read = np.split(weights["input"][direction] @ values + weights["bias"][direction, :, 0], 3)
+            kept = np.split(weights["state"][direction] @ state, 3)
+            update, reset = (1 / (1 + np.exp(-read[gate] - kept[gate])) for gate in (0, 1))
+            state = (1 - update) * state + update * np.tanh(read[2] + reset * kept[2])
+            yield state
+
+    both = np.hstack([list(states(0, inputs)), list(states(1, inputs[::-1]))[::-1]])
+    pooled = np.average(both, axis=0, weights=np.exp(both @ weights["attention"]))
+    return pooled @ weights["output"] + weights["offset"][0]
+
+
+def test_scores_equal_a_plain_network_run_over_every_window(model):
+    texts = [with_insult(made_up.prose(n, -n), "grimwicks" * (n % 2), n // 2) for n in (0, 5, 31, 32, 33, 56, 57, 130)]
+    for text, score in zip(texts, model.scores(pa.array(texts))):
+        inputs = [input_by_hand(word, model) for word in text.split()]
+        inputs += [np.zeros(16)] * (32 - len(inputs))
+        starts = [*range(0, len(inputs) - 32, 24), len(inputs) - 32]
+        worst = max(logit_by_hand(inputs[start : start + 32], model.weights) for start in starts)
+        assert score == pytest.approx(1 / (1 + np.exp(-worst)), rel=1e-3)
+
+
+def test_held_out_labels_change_nothing(spark, sample_dir, tmp_path):
+    shutil.copy(f"{sample_dir}/documents.parquet", tmp_path)
+    flipped = F.when(corpus.held_out(jobs.TOXICITY_FOLDS), 1 - F.col("toxic")).otherwise(F.col("toxic"))
+    corpus.read(spark, sample_dir, "labels").withColumn("toxic", flipped).write.parquet(f"{tmp_path}/labels.parquet")
+    scores = [jobs.flag_toxic_documents(spark, folder) for folder in (str(tmp_path), sample_dir)]
+    assert_same_rows(scores[0], rows_of(scores[1]), tolerance=1e-6)
+
+
 def test_odd_rows_score_as_they_would_alone(docs, rows, model):
     expected = [(doc_id, model.scores(pa.array([text or ""]))[0]) for doc_id, text in rows]
     assert_same_rows(toxicity.score_toxicity(docs, model), expected, tolerance=1e-5)
