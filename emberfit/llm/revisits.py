@@ -116,8 +116,8 @@ def resolve_revisits(records: DataFrame, permitted_headers: Sequence[str] = REFR
 
     - ``no_url_or_date`` if either is null or unreadable, or ``no_earlier_response``;
     - ``refers_to_another`` if it names another record, or ``validators_differ``;
-    - else ``resolved``. Only then it has the response's ``payload``, which may be empty, and its ``headers``, in
-      which the revisit's ``permitted_headers`` replace all stored fields of their name.
+    - else ``resolved``. Only then it has the response's whole ``payload``, be that empty or very long, and its
+      ``headers``, in which the revisit's ``permitted_headers`` replace all stored fields of their name.
 
     Null headers are none. Repeated revisits get a row each, and those of one much-revisited response are shared
     among many tasks. An empty table gives no rows.

@@ -4,7 +4,7 @@ import gzip
 import io
 import re
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import BinaryIO
 
 import pyarrow as pa
@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from emberfit.sources import raw_files
+
 # The columns that hold fields of the WARC header.
 _FIELDS = {
     "record_id": "warc-record-id",
@@ -40,6 +42,9 @@ _BLANK_LINE = re.compile(rb"\r?\n\r?\n")
 _BATCH_BYTES = 4 << 20
 _RECORD_OVERHEAD_BYTES = 1024
 
+# A row of Spark's holds just under 2 GB.
+_LARGEST_RECORD_BYTES = 2**31 - 2 * _BATCH_BYTES
+
 
 def _named_fields(lines: Iterable[bytes]) -> list[tuple[str, str]]:
     """Lower-cased names and their values, up to a blank line. An indented line continues the value before it."""
@@ -60,8 +65,11 @@ def _record(stream: BinaryIO) -> dict:
     """Read the record whose version line was just passed."""
     fields = dict(_named_fields(stream))
     record = {column: fields.get(name) for column, name in _FIELDS.items()}
-    if not re.fullmatch("[0-9]{1,9}", length := fields.get("content-length", "")):
+    if not re.fullmatch("[0-9]{1,18}", length := fields.get("content-length", "")):
         return record | {"error": "no usable length"}
+    if int(length) > _LARGEST_RECORD_BYTES:
+        stream.seek(int(length), io.SEEK_CUR)
+        return record | {"error": "too large for a row"}
     block = stream.read(int(length))
     if len(block) < int(length):
         return record | {"error": "cut short"}
@@ -72,8 +80,10 @@ def _record(stream: BinaryIO) -> dict:
     return record | {"status": int(status[1]), "headers": headers, "payload": b"".join(body)}
 
 
-def _records(content: bytes) -> Iterator[dict]:
-    stream = gzip.GzipFile(fileobj=io.BytesIO(content)) if content.startswith(_GZIP_MAGIC) else io.BytesIO(content)
+def _records(file: BinaryIO) -> Iterator[dict]:
+    is_packed = file.read(len(_GZIP_MAGIC)) == _GZIP_MAGIC
+    file.seek(0)
+    stream = gzip.GzipFile(fileobj=file, mode="rb") if is_packed else file
     offset, lost = 0, False
     try:
         while line := stream.readline(_BATCH_BYTES):
@@ -85,21 +95,25 @@ def _records(content: bytes) -> Iterator[dict]:
                 lost = True
                 yield {"offset": offset, "error": "not a record"}
             offset = stream.tell()
-    except (OSError, EOFError, zlib.error):
+    except (gzip.BadGzipFile, EOFError, zlib.error):
         yield {"offset": offset, "error": "broken gzip"}
 
 
-def _parse(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    held, size = [], 0
-    for batch in batches:
-        for path, content in zip(batch["path"].to_pylist(), batch["content"]):
-            for record in _records(content.as_py() or b""):
-                held.append(record | {"path": path})
-                size += len(record.get("payload", b"")) + _RECORD_OVERHEAD_BYTES
-                if size >= _BATCH_BYTES:
-                    yield pa.RecordBatch.from_pylist(held, _RECORDS)
-                    held, size = [], 0
-    yield pa.RecordBatch.from_pylist(held, _RECORDS)
+def _parse(archives: DataFrame, open_archive: Callable[[pa.StructScalar], BinaryIO]) -> DataFrame:
+    def parse(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for archive in (row for batch in batches for row in batch.to_struct_array()):
+            with open_archive(archive) as file:
+                path = archive["path"].as_py()
+                for record in _records(file):
+                    held.append(record | {"path": path})
+                    size += len(record.get("payload", b"")) + _RECORD_OVERHEAD_BYTES
+                    if size >= _BATCH_BYTES:
+                        yield pa.RecordBatch.from_pylist(held, _RECORDS)
+                        held, size = [], 0
+        yield pa.RecordBatch.from_pylist(held, _RECORDS)
+
+    return archives.mapInArrow(parse, from_arrow_schema(_RECORDS)).withColumn("date", F.try_to_timestamp("date"))
 
 
 def parse_records(archives: DataFrame) -> DataFrame:
@@ -108,12 +122,18 @@ def parse_records(archives: DataFrame) -> DataFrame:
     A record has its ``path`` and uncompressed ``offset``; the WARC fields ``record_id``, ``type``, ``url``,
     ``date``, ``profile``, ``refers_to`` and ``truncated``; and its ``payload``. That is the body of an HTTP response,
     beside ``status`` and ``headers``, or else the whole block. Missing fields and unreadable dates are null.
-    Damage gives a row with an ``error``, and reading goes on at the next record. Null or empty content has none.
+    Payloads may be empty and are never shortened. Damage gives a row with an ``error``, and so does a record of 2 GB or
+    more, which no row can hold; reading goes on at the next record. Null or empty content has none.
     """
-    records = archives.select("path", "content").mapInArrow(_parse, from_arrow_schema(_RECORDS))
-    return records.withColumn("date", F.try_to_timestamp("date"))
+    return _parse(archives.select("path", "content"), lambda archive: io.BytesIO(archive["content"].as_py() or b""))
 
 
 def read_records(spark: SparkSession, folder: str) -> DataFrame:
-    """``parse_records`` for all ``.warc`` and ``.warc.gz`` files below a folder. Each must be under 2 GB."""
-    return parse_records(spark.read.load(folder, "binaryFile", pathGlobFilter="*.warc{,.gz}", recursiveFileLookup=True))
+    """``parse_records`` for all ``.warc`` and ``.warc.gz`` files below a folder, hidden ones too.
+
+    Tasks stream the files and hold only a few records at a time, so an archive may have any size.
+    """
+    listed = raw_files.list_files(spark, folder).where(F.col("file_path").rlike(r"\.warc(\.gz)?\z"))
+    archives = raw_files.spread(listed.withColumn("path", F.concat_ws("/", "folder", "file_path")))
+    reader = raw_files.Reader()
+    return _parse(archives, lambda file: reader.open(file["folder"].as_py(), file["file_path"].as_py()))

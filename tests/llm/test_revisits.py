@@ -8,7 +8,7 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import functions as F
 
 from emberfit import cli
-from emberfit.llm import jobs
+from emberfit.llm import jobs, warc
 from emberfit.llm.revisits import canonical_url, resolve_revisits
 from emberfit.llm.warc import parse_records, read_records
 from emberfit.sources.tables import literal_table
@@ -151,5 +151,23 @@ def test_a_folder_of_archives_from_the_command_line(spark, tmp_path, output_dir)
     assert_same_rows(spark.read.parquet(output_dir).select("record_id", "payload"), [("again", b"body of page")])
 
 
+def test_hidden_archives_and_empty_and_very_long_payloads(spark, tmp_path):
+    payloads = {"empty": b"", "long": random.Random(0).randbytes(9 << 20)}
+    head, urls = b"HTTP/1.1 200 OK\r\n\r\n", {name: f"http://{name}.example/" for name in payloads}
+    stored = [record("response", name, url, 0, head + payloads[name]) for name, url in urls.items()]
+    (tmp_path / "_a.warc").write_bytes(b"".join(stored))
+    (tmp_path / ".b.warc.gz").write_bytes(b"".join(gzip.compress(revisit(*page, 1)) for page in urls.items()))
+    (tmp_path / "nothing.warc").write_bytes(b"")
+    restored = jobs.restore_revisits(spark, str(tmp_path)).where("outcome = 'resolved'")
+    assert dict(rows_of(restored.select("record_id", "payload"))) == payloads
+
+
+def test_a_record_too_large_for_a_row_is_listed_and_passed_over(spark, monkeypatch):
+    monkeypatch.setattr(warc, "_LARGEST_RECORD_BYTES", 100)
+    archive = record("resource", "huge", "", 0, b"WARC/1.1\r\n" * 20) + response("next", "http://a.example/", 0)
+    errors = parsed(spark, archive).select("record_id", "error")
+    assert_same_rows(errors, [("huge", "too large for a row"), ("next", None)])
+
+
 def test_no_records(spark):
     assert resolve_revisits(parsed(spark)).isEmpty()
