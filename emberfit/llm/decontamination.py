@@ -1,14 +1,17 @@
 """Finding benchmark items in documents even when their numbers, names or units were changed.
 
 Both sides become *templates*: lower-cased words without punctuation, in which numbers, names and units are typed
-placeholders. Windows of the templates are joined by hash. The windows that put an item at the same offset in a
-document form an *alignment*, which binds each of the item's values to the document's value in that slot. It counts
-only if the bindings are consistent: a value has one replacement throughout, and different names stay different.
-If they are not, but it repeats a long passage of the item word for word, its literal windows still count. An alignment
-with almost no fixed word, such as a plain list of numbers, would fit any table, and counts only where it is literal.
-
-The windows that a document shares with the benchmark are its *quotation*. Each distinct quotation is aligned once,
-so a stock phrase that many documents and many items hold does not pair each of those documents with each item.
+placeholders. Windows are joined by hash, by their template and also by their literal words, so that a change of case
+hides nothing. The windows that put an item at the same offset in a document form an *alignment*, which binds each of
+the item's values to the document's value in that slot. It counts only if the bindings are consistent: a value has one
+replacement throughout, and different names stay different. If they are not, but it repeats a long passage of the item
+word for word, its literal windows still count. An alignment without a content word, such as a plain list of
+numbers or a question for a name, would fit many texts, and counts only where it is literal.
+
+A stock phrase that many documents and many items hold does not pair each of those documents with each item. The windows
+that a document shares with the benchmark are its *quotation*, and each distinct one is aligned once. It meets an item
+singly only if they share a window that few items have. All other items are aligned in *classes* of those whose common
+windows are the same.
 
 Only Spark SQL functions are used, and no text is shuffled while the benchmark's windows are few enough to broadcast.
 
@@ -34,9 +37,14 @@ _UNSPACED = "".join(rf"\p{{Is{script}}}" for script in _UNSPACED_SCRIPTS.split()
 _WORD = rf"[a-zA-Z[\p{{L}}&&[^{_UNSPACED}]]][a-zA-Z\p{{M}}[\p{{L}}&&[^{_UNSPACED}]]]*+"
 _TOKEN = _WORD + r"|\p{L}\p{M}*+|[0-9]++(?:[.,][0-9]++)*+|[%$€£¥]"
 
-# An alignment needs so many words that are no slots before other values can pass for the item's.
+# An alignment needs so many fixed words, and a content word among them, before other values can pass for the item's.
 _TELLING_WORDS = 2
 
+# A window is common if more items than this have it. That decides how the work is done, not what is found.
+_FEW_ITEMS = 8
+
+_ITEM = ["item", "item_id", "item_tokens"]
+
 # English number words, which fill the same slots as digits.
 NUMBER_WORDS = """
     zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen seventeen
@@ -61,26 +69,34 @@ SENTENCE_OPENERS = """
     this to was we were what when where which while who why will with you
 """.split()
 
+# English words that say nothing of what a question is about.
+FUNCTION_WORDS = """
+    a about after all an and are as at be been before but by can did do does each every for from had has have he her his
+    how i if in into is it its many much my no not of on or our she since so than that the their then there these they
+    this to was we were what when where which while who whom whose why will with you your
+""".split()
+
 
 @dataclass(frozen=True)
 class Matching:
     """When a document counts as holding an item.
 
-    Windows have ``window`` tokens. A shorter item is one window, and one of under ``shortest_item`` tokens is too
-    common a phrase to be looked for. Alignments with at most ``max_conflicts`` inconsistent bindings must cover
-    ``enough_tokens`` of the item's tokens, or ``enough_share`` of them. That many unchanged tokens in a row suffice
-    whatever stands around them.
+    Windows have ``window`` tokens, and a shorter item is one window. An item of under ``shortest_template`` tokens
+    counts only as written, and one of under ``shortest_phrase`` only as a document's whole text. Alignments with at
+    most ``max_conflicts`` inconsistent bindings must cover ``enough_tokens`` of the item's tokens, or ``enough_share``
+    of them. That many unchanged tokens in a row suffice whatever stands around them.
     """
 
     window: int = 8
-    shortest_item: int = 5
+    shortest_template: int = 5
+    shortest_phrase: int = 3
     enough_tokens: int = 13
-    enough_share: float = 0.5
+    enough_share: float = 0.9
     max_conflicts: int = 0
 
     def __post_init__(self):
-        if not 0 < self.shortest_item <= self.window:
-            raise ValueError("shortest_item must be from 1 to the length of a window")
+        if not 0 < self.shortest_phrase <= self.shortest_template <= self.window:
+            raise ValueError("shortest_phrase, shortest_template and window must be positive and in rising order")
 
 
 def _placeholder(token: Column, value: Column) -> Column:
@@ -108,46 +124,46 @@ def template(text: Column) -> Column:
     return corpus.let(F.regexp_extract_all(text, F.lit(_TOKEN), 0), of_tokens)
 
 
-def _windows(texts: DataFrame, matching: Matching) -> DataFrame:
-    """In place of ``text``, a row for each token: the window from there on, and a hash of its ``lead``."""
+def _lead(tokens: str, start: Column, width: int) -> Column:
+    """A hash of the first tokens of a window, by which nearly all windows are ruled out before they are formed."""
+    return F.xxhash64(*[F.get(tokens, start + k) for k in range(width)])
+
+
+def _token_places(texts: DataFrame) -> DataFrame:
+    """In place of ``text``, its template and a row for each token's ``place``."""
     kept = [column for column in texts.columns if column != "text"]
-    templates = texts.select(*kept, F.inline(F.array(template(F.col("text")))))
-    place = F.col("place")
-    last = F.size("shape") - matching.shortest_item
-    places = F.when(last >= 0, F.sequence(F.lit(0), last))
-    return templates.withColumn("place", F.explode(places)).select(
-        *kept,
-        "place",
-        F.size("shape").alias("n_tokens"),
-        F.xxhash64(*[F.get("shape", place + k) for k in range(matching.shortest_item)]).alias("lead"),
-        *[F.slice(name, place + 1, matching.window).alias(name) for name in ("shape", "values")],
-    )
+    templates = texts.select(*kept, F.inline(F.array(template(F.col("text"))))).withColumn("n_tokens", F.size("shape"))
+    return templates.withColumn("place", F.expr("explode(if(n_tokens > 0, sequence(0, n_tokens - 1), NULL))"))
+
 
+def _keyed_windows(places: DataFrame, matching: Matching) -> DataFrame:
+    """Cut the template down to ``width`` tokens from ``place`` on, with a row for each ``key`` that finds the window.
 
-def _window_key() -> Column:
-    """What two windows must share. One that is all placeholders would fit any table, so it keeps its values."""
-    telling = F.exists("shape", lambda token: ~_is_slot(token))
-    return F.concat_ws(" ", F.when(telling, F.col("shape")).otherwise(F.col("values"))).alias("key")
+    One that is very short or all placeholders has only its literal key.
+    """
+    cut = {name: F.slice(name, F.col("place") + 1, F.col("width")) for name in ("shape", "values")}
+    has_template = (F.col("width") >= matching.shortest_template) & F.exists("shape", lambda token: ~_is_slot(token))
+    keys = F.array(F.concat_ws(" ", "values"), F.when(has_template, F.concat_ws(" ", "shape")))
+    whole = places.where("place + width <= n_tokens").withColumns(cut)
+    return whole.withColumn("key", F.explode(F.array_distinct(F.array_compact(keys))))
 
 
 def _item_windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
     """The benchmark's windows. Each item is also entered in lower case, for copies in which no name stands out."""
-    text = corpus.text_column()
-    items = benchmark.select(
-        F.col("item_id").cast("bigint").alias("item_id"),
-        F.xxhash64(text).alias("item_digest"),
-        F.explode(F.array(text, F.lower(text))).alias("text"),
-    )
-    whole = _windows(items, matching).where((F.size("shape") == matching.window) | (F.col("place") == 0))
-    return whole.select(
-        "lead",
-        F.size("shape").alias("width"),
-        _window_key(),
+    item_id, text = F.col("item_id").cast("bigint"), corpus.text_column()
+    spellings = F.explode(F.array(text, F.lower(text)))
+    items = benchmark.select(F.xxhash64(item_id, text).alias("item"), item_id.alias("item_id"), spellings.alias("text"))
+    places = _token_places(items).withColumn("width", F.least("n_tokens", F.lit(matching.window)))
+    windows = _keyed_windows(places, matching).withColumn("key_tokens", F.split("key", " "))
+    return windows.select(
+        _lead("key_tokens", F.lit(0), matching.shortest_template).alias("lead"),
+        "width",
+        "key",
+        "item",
         "item_id",
-        "item_digest",
         F.col("n_tokens").alias("item_tokens"),
         F.col("place").alias("item_place"),
-        F.concat_ws(" ", "values").alias("item_values"),
+        *[F.concat_ws(" ", name).alias(f"item_{name}") for name in ("shape", "values")],
     ).distinct()
 
 
@@ -162,7 +178,7 @@ def _conflicts(bindings: Column) -> Column:
 
 
 def _bindings() -> Column:
-    """For a joined window: each slot's kind with the item's and the document's value. Units lose their plural."""
+    """For an item's window: each slot's kind with the item's value and that in ``values``. Units lose their plural."""
 
     def binding(slot: Column) -> Column:
         def value(side: str) -> Column:
@@ -171,7 +187,8 @@ def _bindings() -> Column:
         original, replacement = value("item").alias("original"), value("values").alias("replacement")
         return F.struct(slot["shape"].alias("kind"), original, replacement)
 
-    aligned = F.arrays_zip("shape", F.split("item_values", " ").alias("item"), "values")
+    shape, originals = F.split("item_shape", " "), F.split("item_values", " ")
+    aligned = F.arrays_zip(shape.alias("shape"), originals.alias("item"), "values")
     return F.transform(F.filter(aligned, lambda slot: _is_slot(slot["shape"])), binding)
 
 
@@ -191,45 +208,87 @@ def _has_run(places: Column, length: int) -> Column:
 
 def _shared_windows(docs: DataFrame, items: DataFrame, matching: Matching) -> DataFrame:
     """The documents' windows that some item has too. A document's ``quotation`` is a 128-bit hash of all of them."""
+    place, usual = F.col("place"), matching.shortest_template
+    shorter = items.where(F.col("width") < usual).agg(F.collect_set("width")).first()[0]
+    leads = F.array(_lead("shape", place, usual), *[_lead("values", place, width) for width in (usual, *shorter)])
+    places = _token_places(corpus.keyed_texts(docs)).withColumn("lead", F.explode(leads))
     # Leads and keys are distinct, so these joins sift the windows without multiplying them by the items.
-    leads = items.select("lead", "width").distinct()
-    promising = join_lookup(_windows(corpus.keyed_texts(docs), matching), leads, ["lead"])
-    trimmed = promising.withColumns({name: F.slice(name, 1, F.col("width")) for name in ("shape", "values")})
-    keyed = trimmed.select(*corpus.ROW_KEY, "place", "shape", "values", _window_key())
-    shared = join_lookup(keyed, items.select("key").distinct(), ["key"]).distinct()
+    promising = join_lookup(places, items.select("lead", "width").distinct(), ["lead"])
+    keyed = _keyed_windows(promising.where(f"width >= {matching.shortest_phrase} OR width = n_tokens"), matching)
+    windows = keyed.select(*corpus.ROW_KEY, "place", "values", "key")
+    shared = join_lookup(windows, items.select("key").distinct(), ["key"]).distinct()
 
     document = Window.partitionBy(*corpus.ROW_KEY)
-    from_first = shared.withColumn("place", F.col("place") - F.min("place").over(document))
-    halves = [F.bit_xor(F.xxhash64(F.lit(half), "place", "shape", "values")).over(document) for half in range(2)]
+    from_first = shared.withColumn("place", place - F.min("place").over(document))
+    halves = [F.bit_xor(F.xxhash64(F.lit(half), "place", "key", "values")).over(document) for half in range(2)]
     return from_first.withColumn("quotation", F.concat_ws("-", *map(F.hex, halves)))
 
 
-def _quoted_items(windows: DataFrame, items: DataFrame, matching: Matching) -> DataFrame:
-    """Align the windows of each ``quotation`` with the items, and keep the items that it holds enough of."""
-    joined = join_lookup(windows, items.drop("lead", "width"), ["key"])
-    pair = ["quotation", "item_id", "item_digest", "item_tokens"]
-    tokens = F.sequence("item_place", F.col("item_place") + F.size("shape") - 1)
-    literal = F.when(F.concat_ws(" ", "values") == F.col("item_values"), tokens)
-    fixed = F.filter(tokens, lambda _, k: ~_is_slot(F.get("shape", k)))
+def _aligned(joined: DataFrame, matching: Matching) -> DataFrame:
+    """From the windows that each ``quotation`` shares with some items, the items that it holds enough of."""
+    pair, shape = ["quotation", *_ITEM], F.split("item_shape", " ")
+    tokens = F.sequence("item_place", F.col("item_place") + F.size("values") - 1)
+    literal = F.when(F.col("key") == F.col("item_values"), tokens)
+    fixed = F.array_compact(F.zip_with(tokens, shape, lambda place, token: F.when(~_is_slot(token), place)))
+    has_content = F.exists(shape, lambda token: ~token.isin(NUMBER, NAME, UNIT, *FUNCTION_WORDS))
     alignments = joined.groupBy(*pair, F.col("place") - F.col("item_place")).agg(
         _union(tokens).alias("covered"),
         _union(literal).alias("literal"),
         _union(_bindings()).alias("bindings"),
-        (F.size(_union(fixed)) >= _TELLING_WORDS).alias("telling"),
+        ((F.size(_union(fixed)) >= _TELLING_WORDS) & F.bool_or(has_content)).alias("telling"),
     )
     consistent = F.col("consistent")
     by_template = consistent & F.col("telling")
     covered = F.when(by_template, F.col("covered")).otherwise(F.col("literal"))
-    changed = by_template & F.exists("bindings", lambda binding: binding["original"] != binding["replacement"])
+    changed = by_template & (F.size("covered") > F.size("literal"))
     found = (
         alignments.withColumn("consistent", _conflicts(F.col("bindings")) <= matching.max_conflicts)
         .where(consistent | _has_run(F.col("literal"), matching.enough_tokens))
         .groupBy(*pair)
         .agg(F.size(_union(covered)).alias("n_covered"), F.bool_or(changed).alias("reparameterised"))
-        .withColumn("coverage", F.col("n_covered") / F.col("item_tokens"))
     )
-    enough = (F.col("n_covered") >= matching.enough_tokens) | (F.col("coverage") >= matching.enough_share)
-    return found.where(enough).select("quotation", "item_id", "coverage", "reparameterised")
+    coverage = F.expr("n_covered / item_tokens AS coverage")
+    return found.where(F.col("n_covered") >= _enough(matching)).select(*pair, coverage, "reparameterised")
+
+
+def _enough(matching: Matching) -> Column:
+    """How many of an item's tokens must be covered."""
+    return F.least(F.ceil(F.round(F.col("item_tokens") * matching.enough_share, 6)), F.lit(matching.enough_tokens))
+
+
+def _item_classes(common: DataFrame, matching: Matching) -> DataFrame:
+    """The ``class`` of each item. Its members have the same common windows, with equal values in the same slots."""
+    own_values = common.withColumn("values", F.split("item_values", " ")).withColumn("slots", _bindings())
+    in_order = F.sort_array(F.collect_list(F.struct("item_place", "key", "item_shape", "slots"))).alias("windows")
+    start = F.col("windows")[0]["item_place"]
+    layout = F.transform("windows", lambda one: F.xxhash64(one["item_place"] - start, one["key"], one["item_shape"]))
+    pattern = F.transform("slots", lambda slot: F.array_position("slots", slot))
+    classes = own_values.groupBy(*_ITEM).agg(in_order).withColumn("slots", F.flatten("windows.slots"))
+    return classes.select(*_ITEM, F.xxhash64(layout, pattern, _enough(matching)).alias("class"))
+
+
+def _quoted_items(windows: DataFrame, items: DataFrame, matching: Matching) -> DataFrame:
+    """What each ``quotation`` holds: single items, and items that each stand for ``n_items`` of their class."""
+    items, result = items.drop("lead", "width"), ["quotation", "item_id", "coverage", "reparameterised", "n_items"]
+    holders = items.groupBy("key").agg(F.count_distinct("item").alias("n"))
+    common_keys, one = corpus.settle(holders.where(F.col("n") > _FEW_ITEMS).drop("n")), F.lit(1).cast("bigint")
+    if common_keys.isEmpty():
+        return _aligned(join_lookup(windows, items, ["key"]), matching).withColumn("n_items", one).select(*result)
+
+    common = corpus.settle(join_lookup(items, common_keys, ["key"]))
+    by_rare = corpus.settle(join_lookup(windows, items.join(common_keys, "key", "left_anti"), ["key"]))
+    met = by_rare.select("quotation", "item").distinct()
+    by_common = join_lookup(met, common, ["item"]).join(windows, ["quotation", "key"])
+    singly = _aligned(by_rare.unionByName(by_common), matching).withColumn("n_items", one)
+
+    members = corpus.settle(_item_classes(common, matching))
+    shortest = F.min(F.struct("item_tokens", "item_id", "item"))["item"].alias("item")
+    classes = members.groupBy("class").agg(shortest, F.count("*").alias("n_members"))
+    standing_for = _aligned(join_lookup(windows, common.join(classes, "item", "left_semi"), ["key"]), matching)
+    n_met = join_lookup(met, members.select("item", "class"), ["item"]).groupBy("quotation", "class").count()
+    in_classes = join_lookup(standing_for, classes, ["item"]).join(n_met, ["quotation", "class"], "left")
+    others = in_classes.withColumn("n_items", F.expr("n_members - zeroifnull(count)")).where("n_items > 0")
+    return singly.select(*result).union(others.select(*result))
 
 
 def _quotations(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> tuple[DataFrame, DataFrame]:
@@ -243,7 +302,8 @@ def _quotations(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> tu
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """A row for each document (``doc_id``, ``digest``) and ``item_id`` that it holds.
 
-    ``coverage`` is the share of the item's tokens found, and ``reparameterised`` whether any value was replaced.
+    ``coverage`` is the share of the item's tokens found, and ``reparameterised`` whether any value was replaced. Where
+    a document holds only what many items have in common, the shortest of those stands for ``n_items`` of them.
     """
     holders, matches = _quotations(docs, benchmark, matching)
     return join_lookup(holders, matches, ["quotation"]).drop("quotation")
@@ -256,7 +316,7 @@ def contamination_report(docs: DataFrame, benchmark: DataFrame, matching: Matchi
     """
     holders, matches = _quotations(docs, benchmark, matching)
     ranking = F.struct((-F.col("coverage")).alias("lack"), "item_id", "reparameterised")
-    best = matches.groupBy("quotation").agg(F.count("*").alias("n_items"), F.min(ranking).alias("best"))
+    best = matches.groupBy("quotation").agg(F.sum("n_items").alias("n_items"), F.min(ranking).alias("best"))
     found = join_lookup(holders, best.select("quotation", "n_items", "best.*"), ["quotation"])
     found = found.withColumnsRenamed({"doc_id": "found_id", "digest": "found_digest"})
     keys = corpus.keyed_texts(docs).drop("text")
@@ -270,8 +330,28 @@ def contamination_report(docs: DataFrame, benchmark: DataFrame, matching: Matchi
     )
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
-    """The documents, with all their columns, that hold no benchmark item."""
-    holders, matches = _quotations(docs, benchmark, matching)
-    leaking = join_lookup(holders, matches.select("quotation").distinct(), ["quotation"])
-    return corpus.select_rows(docs, corpus.settle(leaking), keep=False)
+def _changed_originals(docs: DataFrame, originals: DataFrame) -> DataFrame:
+    """The ``ROW_KEY`` of the originals whose id is among the documents, but no longer with that text."""
+    now, before = (corpus.keyed_texts(rows).drop("text").distinct() for rows in (docs, originals))
+    return corpus.settle(before.subtract(now).join(docs.select(corpus.id_column()).distinct(), "doc_id", "left_semi"))
+
+
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching(), originals: DataFrame | None = None
+) -> DataFrame:
+    """The documents, with all their columns, that hold no benchmark item.
+
+    Cutting passages out of a text can leave too little of an item to be found, beside its answer. If the documents'
+    ``originals`` are given, one that was changed therefore also goes if the original of its id held an item.
+    """
+    searched = corpus.texts(docs)
+    if originals is not None:
+        changed = _changed_originals(docs, originals)
+        searched = searched.union(corpus.select_rows(corpus.texts(originals), changed, keep=True))
+    holders, matches = _quotations(searched, benchmark, matching)
+    guilty = matches.select("quotation").distinct()
+    leaking = corpus.settle(join_lookup(holders, guilty, ["quotation"]).drop("quotation"))
+    if originals is not None:
+        descendants = corpus.keyed_texts(docs).drop("text").join(leaking.intersect(changed), "doc_id", "left_semi")
+        leaking = corpus.settle(leaking.union(descendants))
+    return corpus.select_rows(docs, leaking, keep=False)

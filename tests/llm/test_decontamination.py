@@ -1,5 +1,6 @@
 """Copies and consistent re-parameterisations of benchmark items are found, and nothing else is."""
 
+import random
 import re
 from functools import partial
 
@@ -25,6 +26,7 @@ LIST_ITEM = "Continue: 1, 1, 2, 3, 5, 8, 13, 21, 34, 55"
 CASES = {
     "copied": (ITEM, 1, False),
     "shouted": (ITEM.upper(), 1, False),
+    "in title case": (ITEM.title(), 1, False),
     "reflowed": (ITEM.lower().replace(" ", " \n").replace(".", ""), 1, False),
     "quoted in part": (" ".join(ITEM.split()[6:20]), 1, False),
     "new values": (QUESTION.format("Zoë", "Ali", "Zoë", "1,250.5", "seven", "pounds"), 1, True),
@@ -100,15 +102,94 @@ def test_a_phrase_of_many_items_and_documents_is_aligned_once(spark):
     rows = [(n, f"{made_up.prose(n, n)} begin {preamble} end") for n in range(50)] + [(50, items[7][1])]
     docs = made_up.documents(spark, rows)
     holders, matches = decontamination._quotations(docs, benchmark, Matching())
-    assert (holders.count(), matches.count()) == (len(rows), 2 * len(items))
+    assert (holders.count(), matches.count()) == (len(rows), 3)
     report = contamination_report(docs, benchmark).select("doc_id", "n_items", "item_id", "coverage")
     assert_same_rows(report, [(n, 30, 0, 0.5) for n in range(50)] + [(50, 30, 7, 1.0)])
 
 
+def test_a_stock_phrase_with_changing_values_meets_its_items_as_one_class(spark):
+    stock = "Answer the following question in at most {} words and explain every step of your reasoning."
+    items = [(n, f"{stock.format(n)} {made_up.prose(15 + n % 3, 7001 + n)}") for n in range(100)]
+    docs = made_up.documents(spark, [(n, stock.format(n)) for n in range(200)])
+    benchmark = literal_table(spark, items, "item_id bigint, text string")
+    matches = benchmark_matches(docs, benchmark).groupBy("doc_id").agg({"*": "count", "n_items": "sum"})
+    expected = [(n, 1 + (n < 100), 100) for n in range(200)]
+    assert_same_rows(matches.select("doc_id", "count(1)", "sum(n_items)"), expected)
+
+
+def test_short_items_and_common_openings(spark):
+    items = [
+        "Which of the following is an example of a renewable energy source?",
+        "Who is Barack Hussein Obama?",
+        "Define the word serendipity.",
+        "Photosynthesis",
+    ]
+    cases = [
+        ("Say which of the following is an example of irony in the play.", None),
+        ("We asked who is Chief Executive Officer there.", None),
+        ("We asked who is Barack Hussein Obama, again.", 1),
+        ("Homework: define the word serendipity by Monday.", 2),
+        ("Photosynthesis feeds the plant.", None),
+        ("PHOTOSYNTHESIS!", 3),
+    ]
+    docs = made_up.documents(spark, [(n, text) for n, (text, _) in enumerate(cases)])
+    report = contamination_report(docs, literal_table(spark, list(enumerate(items)), "item_id bigint, text string"))
+    assert_same_rows(report.select("doc_id", "item_id"), [(n, item) for n, (_, item) in enumerate(cases)])
+
+
+VALUES = {"name": ["Ann", "Bob", "Cem", "Dia", "Eli"], "number": list("23456789"), "unit": ["kg", "km", "ml", "oz"]}
+KINDS = {value: kind for kind, values in VALUES.items() for value in values}
+
+
+def filled_in(form: int, seed: int, slips: bool = False) -> str:
+    """A made-up question with drawn values. With ``slips``, each is drawn anew wherever it stands."""
+    layout, draw = random.Random(form), random.Random(seed)
+    values = {kind: draw.sample(choices, 2) for kind, choices in VALUES.items()}
+    words = [f"{word}x" for word in made_up.prose(layout.randint(6, 30), form).split()]
+    for place in layout.sample(range(len(words)), len(words) // 3):
+        kind, which = layout.choice(list(VALUES)), layout.randrange(2)
+        words[place] = draw.choice(VALUES[kind]) if slips else values[kind][which]
+    return " ".join(words)
+
+
+def holds_by_hand(text: str, item: str) -> bool:
+    """Try the item at every offset, a window at a time."""
+    words, wanted, found = text.split(), item.split(), set()
+    width = min(len(wanted), 8)
+    for offset in range(-len(wanted), len(words)):
+        pairs = {at: (word, words[at + offset]) for at, word in enumerate(wanted) if 0 <= at + offset < len(words)}
+        fits = {at for at, pair in pairs.items() if len({KINDS.get(word, word) for word in pair}) == 1}
+        windows = [set(range(start, start + width)) for start in fits if fits.issuperset(range(start, start + width))]
+        covered = set().union(*windows)
+        literal = set().union(*(each for each in windows if all(len(set(pairs[at])) == 1 for at in each)))
+        bound = {pairs[at] for at in covered if wanted[at] in KINDS}
+        names = [new for old, new in bound if KINDS[old] == "name"]
+        if len(dict(bound)) == len(bound) and len(set(names)) == len(names):
+            found |= covered if sum(wanted[at] not in KINDS for at in covered) >= 2 else literal
+        elif any(literal.issuperset(range(start, start + 13)) for start in literal):
+            found |= literal
+    return len(found) >= min(13, 0.9 * len(wanted))
+
+
+@pytest.mark.parametrize("few_items", [2, 100], ids=["in classes", "singly"])
+def test_random_new_values_are_judged_as_by_a_plain_aligner(spark, monkeypatch, few_items):
+    monkeypatch.setattr(decontamination, "_FEW_ITEMS", few_items)
+    items = [filled_in(form, 10 * form + copy) for form in range(20) for copy in range(1 + form % 4)]
+    recast = [filled_in(n % 20, 1000 + n) for n in range(60)]
+    doubtful = [filled_in(n % 20, n, slips=True) for n in range(60)] + [text[len(text) // 3 :] for text in recast[:20]]
+    unrelated = [filled_in(100 + n, n) for n in range(40)]
+    texts = [f"beginx {text} endx" for text in recast + doubtful + unrelated]
+    benchmark = literal_table(spark, list(enumerate(items)), "item_id bigint, text string")
+    report = contamination_report(made_up.documents(spark, list(enumerate(texts))), benchmark)
+    n_found = [n for _, n in sorted(rows_of(report.select("doc_id", "n_items")))]
+    assert n_found == [sum(holds_by_hand(text, item) for item in items) for text in texts]
+    assert all(n_found[:60]) and 0 in n_found[60:120] and not any(n_found[-40:])
+
+
 def test_every_item_of_a_document_is_listed(spark, benchmark):
     both = f"{CASES['new values'][0]} {SHORT_ITEM}"
     matches = benchmark_matches(made_up.documents(spark, [(1, both), (1, both), (2, ITEM)]), benchmark)
-    assert_same_rows(matches.drop("digest"), [(1, 1, 1.0, True), (1, 2, 1.0, False), (2, 1, 1.0, False)])
+    assert_same_rows(matches.drop("digest"), [(1, 1, 1.0, True, 1), (1, 2, 1.0, False, 1), (2, 1, 1.0, False, 1)])
 
 
 def test_only_the_leaking_rows_are_dropped(spark, benchmark, rows):
@@ -116,7 +197,7 @@ def test_only_the_leaking_rows_are_dropped(spark, benchmark, rows):
     docs = made_up.documents(spark, rows + leaks)
     kept = drop_contaminated(docs, benchmark)
     assert kept.columns == docs.columns
-    assert_same_rows(kept.select("doc_id", "text"), rows)
+    assert_same_rows(kept.select("doc_id", "text"), [row for row in rows if row[1] not in ("one", "Two Words")])
 
 
 def test_an_empty_benchmark_leaves_all_clean(docs, rows, benchmark):
