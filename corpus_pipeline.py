@@ -1,8 +1,8 @@
 """From raw documents to token ids for training: filter, deduplicate, decontaminate and encode.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder with the side tables. All but the
-last return the columns of ``documents``. Null, empty, very long and repeated rows are treated as the stage's
-operator says, and further columns are handed on.
+last return the columns of ``documents`` and hand further ones on; the last keeps only ``doc_id``. Null, empty, very
+long and repeated rows are treated as the stage's operator says, and every stage turns an empty table into an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,12 +29,13 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of ``benchmark``, as written or with other values."""
-    return decontamination.drop_contaminated(docs, corpus.read(spark, sf_dir, "benchmark"))
+    """Drop the documents that hold an item of ``benchmark``, as written or with other values, or did before a cut."""
+    benchmark, uncut = corpus.read(spark, sf_dir, "benchmark"), corpus.read_spread(spark, sf_dir)
+    return decontamination.drop_contaminated(docs, benchmark, originals=uncut)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Per row: ``doc_id``, SentencePiece ``ids``, ``n_tokens``, and whether decoding gave the text back."""
+    """Per row: ``doc_id``, SentencePiece ``ids``, ``n_tokens``, and whether decoding gave the text back; no more."""
     return sentence_pieces.encode_pieces(docs, tokenizer_path(PIECE_MODEL), verify=True)
 
 
