@@ -96,7 +96,7 @@ def _parents(nodes: DataFrame, fan_out: int) -> DataFrame:
 
 
 def _grow(nodes: DataFrame, fan_out: int, path: str) -> DataFrame:
-    """Store all levels above the lowest ``nodes`` of some trees, a job for each, and return the trees' highest nodes."""
+    """Store all levels above the lowest ``nodes`` of some trees, a job for each, and return their highest nodes."""
     highest, widest = nodes.where("width = 1"), nodes.agg(F.max("width")).first()[0] or 0
     for level in itertools.takewhile(lambda level: fan_out**level < widest, itertools.count()):
         nodes = write_table(_parents(nodes.where("width > 1"), fan_out), f"{path}-{level + 1}")
@@ -134,10 +134,9 @@ def read_manifest(spark: SparkSession, folder: str) -> Manifest:
     return Manifest(leaves, nodes.union(_leaf_nodes(leaves)), *summary)
 
 
-def _by_partition(rows: DataFrame, *order: str) -> DataFrame:
+def _by_partition(rows: DataFrame) -> DataFrame:
     # Proofs are many times the size of their leaves, so the tasks are not left to be merged by what they read.
-    placed = rows.repartition(shuffle_width(rows.sparkSession), "partition")
-    return placed.sortWithinPartitions("partition", *order)
+    return rows.repartition(shuffle_width(rows.sparkSession), "partition").sortWithinPartitions("partition")
 
 
 def _with_partition(leaves: DataFrame, partition_leaves: int) -> DataFrame:
@@ -169,7 +168,7 @@ def prove(manifest: Manifest, leaves: DataFrame | None = None, partition_leaves:
     its run. Each partition fetches its multiproof once and works out the other nodes, so no proof is ever shuffled.
     Columns that were added to the leaves are handed on.
     """
-    leaves = manifest.leaves if leaves is None else leaves
+    leaves = manifest.leaves if leaves is None else leaves.drop("subroot", "proof")
     n_sources, fan_out, columns = manifest.n_sources, manifest.fan_out, leaves.columns
 
     def expand(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -90,7 +90,8 @@ def test_sentinels_that_a_cut_could_forge_are_refused(marks):
 
 
 def test_job_on_the_sample_equals_its_sql(spark, sample_dir):
-    assert_same_rows(jobs.audit_infilling(spark, sample_dir), made_up.sql_rows(sample_dir, jobs_sql.INFILLING_CHECKSUMS))
+    expected = made_up.sql_rows(sample_dir, jobs_sql.INFILLING_CHECKSUMS)
+    assert_same_rows(jobs.audit_infilling(spark, sample_dir), expected)
 
 
 def test_nothing_is_shuffled(docs):

@@ -112,7 +112,8 @@ def test_changed_and_unknown_rows_fail_against_a_stored_manifest(spark, output_d
     root, recorded = manifest_by_hand(rows)
     by_id = {doc_id: (leaf, proof) for doc_id, leaf, _, proof in recorded}
     expected = [
-        (row[0], by_id[row[0]][0], root, fold_by_hand(leaf_by_hand(row), by_id[row[0]][1]), row in rows) for row in shown
+        (row[0], by_id[row[0]][0], root, fold_by_hand(leaf_by_hand(row), by_id[row[0]][1]), row in rows)
+        for row in shown
     ]
     verdicts = verify(read_manifest(spark, output_dir), table(spark, [*shown, (99, "s0", "en", 1, "A")]))
     assert_same_rows(verdicts.drop("subroot", "proof"), [*expected, (99, None, root, None, False)])

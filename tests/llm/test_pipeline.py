@@ -20,6 +20,7 @@ FLAWED = {
     202: CLEAN[50].upper().replace("É", "é").replace("Ü", "ü") + " more",
     203: f"{prose(60, 203)}:{PASSAGE}",
     204: f"{prose(60, 204)} {QUESTION}",
+    205: f"{prose(60, 205)} {QUESTION} The answer is 21.",
 }
 
 
