@@ -97,11 +97,15 @@ class TurnSettings:
         lots = max(1, math.ceil(train.size / (self.workers * usual_hand)))
         return Deal(train, self.workers, lots, self.seed, lasting=turns is not None, used_lots=turns)
 
+    def short_turn(self, step: int) -> int | None:
+        """The most steps that each worker should make after ``step`` without an exchange, if turns begin short."""
+        return self.first_turn_steps and -(-max(self.first_turn_steps, step // _TURN_GROWTH) // self.workers)
+
     def turn_end(self, step: int) -> int:
         """The step at which the turn ends that begins after ``step``."""
-        whole_turn = self.steps_per_turn * self.workers
-        length = max(self.first_turn_steps, step // _TURN_GROWTH) if self.first_turn_steps else whole_turn
-        return min((step // whole_turn + 1) * whole_turn, -(-(step + length) // self.workers) * self.workers)
+        own_steps = step // self.workers
+        to_whole_turn = self.steps_per_turn - own_steps % self.steps_per_turn
+        return (own_steps + min(to_whole_turn, self.short_turn(step) or to_whole_turn)) * self.workers
 
     def pull(self, worker: int) -> float:
         """How much a worker's change to the values counts, where 1 is its share in a plain mean."""
@@ -253,12 +257,17 @@ def train_in_turns(
 
 
 def learn_once(network: Network, rate: float, train: TrainingSet, settings: TurnSettings) -> Network:
-    """Train on every example exactly once. A hand's last batch may be short."""
+    """Train on every example exactly once, without momentum. A hand's last batch may be short."""
 
-    def each_row_once(worker: int, n_rows: int) -> list[np.ndarray]:
-        return np.split(np.arange(n_rows), range(settings.batch_size, n_rows, settings.batch_size))
+    def in_order(places: slice, worker: int, n_rows: int) -> list[np.ndarray]:
+        return np.split(np.arange(n_rows), range(settings.batch_size, n_rows, settings.batch_size))[places]
 
     with settings.deal(train) as deal:
+        hand_steps = -(-deal.largest_hand() // settings.batch_size)
         for lot in range(deal.lots):
-            (network,), _ = _take_turn([network], [rate], deal.lot(lot), settings, each_row_once)
+            done = 0
+            while done < hand_steps:
+                places = slice(done, done + (settings.short_turn(network.step) or hand_steps))
+                (network,), _ = _take_turn([network], [rate], deal.lot(lot), settings, partial(in_order, places))
+                done = places.stop
     return network

@@ -95,7 +95,7 @@ def train_stale_steps(start: Network, train: TrainingSet, settings: StaleSetting
         (key,) = train.key
         leg_steps = max(1, min(LEG_EXAMPLES // settings.batch_size, LEG_SNAPSHOTS * settings.snapshot_every))
         uses = draw_batches(train, settings).groupBy(key, quotient("batch_id", leg_steps).alias("block"))
-        blocks = uses.agg(F.collect_list("batch_id").alias("batch_ids")).join(train.rows, key)
+        blocks = uses.agg(F.collect_list("batch_id").alias("batch_ids")).join(train.rows, key).repartition("block")
         fold_shards(blocks.withColumn("shard", F.lit(0)), run_leg, _LEG, legs, order=key, tasks=1)
     return legs.read("states", _LEG).select(F.inline("steps"))
 

@@ -51,6 +51,9 @@ LOCKSTEP_SAVE_EVERY = 100
 # A run in turns is saved at the end of the turn that passes each multiple of this many steps, and at its end.
 TURNS_SAVE_EVERY = 2000
 
+# A sweep's runs are short, so their first turns are shorter too.
+SWEEP_FIRST_TURN_STEPS = 100
+
 _TIMING_SCHEMA = "elapsed_s double"
 
 
@@ -398,7 +401,7 @@ def mlp_settings_sweep(
     grid = list(itertools.product(hidden_units, map(float, rates)))
     untrained = {hidden: random_network(spark, Layout(hidden=hidden), seed) for hidden in hidden_units}
     networks = [untrained[hidden] for hidden, _ in grid]
-    settings = TurnSettings(workers, batch_size, steps_per_turn, seed=seed)
+    settings = TurnSettings(workers, batch_size, steps_per_turn, seed=seed, first_turn_steps=SWEEP_FIRST_TURN_STEPS)
     for turn in train_in_turns(networks, [rate for _, rate in grid], train, settings, last_step):
         networks = turn.networks
 

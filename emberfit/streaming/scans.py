@@ -25,6 +25,8 @@ from emberfit.workspace import cached, materialize
 
 _INGESTED_SCHEMA = "stem string, ready_at timestamp, record int, label int, pixels binary, ink int"
 
+_FIRST_TURN_STEPS = 100
+
 _DAILY_KEY = ["scan_date", "predicted"]
 _DAILY_SCHEMA = (
     "scan_date date, predicted int, n_images bigint, n_labelled bigint, n_correct bigint, loss double"
@@ -166,10 +168,11 @@ def fit_mlp_stream(
     A stream has no first twelfth, so the scans held out are those whose id is a multiple of
     ``hold_out_every``. Each micro-batch saves parameters, optimizer state, step and settings in ``checkpoints``.
 
-    Every micro-batch is shared by the ``workers``, whose copies are averaged after about ``steps_per_turn`` steps and
-    at its end. Seen only once, images teach more in small steps, hence the default ``batch_size``.
+    Every micro-batch is shared by the ``workers``, whose copies are averaged at its end and after about
+    ``steps_per_turn`` steps, or at first after every hundred of all workers together. Seen only once, images teach more
+    in small steps, hence the default ``batch_size``.
     """
-    settings = TurnSettings(workers, batch_size, steps_per_turn, seed=seed)
+    settings = TurnSettings(workers, batch_size, steps_per_turn, seed=seed, first_turn_steps=_FIRST_TURN_STEPS)
     fixed = asdict(settings) | {"rate": rate, "hold_out_every": hold_out_every}
     run = open_stream_run(spark, output_dir, "fit_mlp_stream", data_dir, fixed)
     checkpoints = run.saves("checkpoints", "load")
