@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from emberfit.llm import corpus
 from emberfit.llm.components import component_roots
-from emberfit.operators.joins import join_salted
+from emberfit.operators.joins import join_lookup, join_salted
 from emberfit.settings import require_positive
 
 # Articles, conjunctions, prepositions and auxiliary verbs of English, German, French and Spanish, a line each.
@@ -116,7 +116,7 @@ def fingerprint(signature_set: Column) -> Column:
 
 
 def likeness(one: Column, other: Column, at_least: float = 0.0) -> Column:
-    """The Jaccard likeness of two sets. It is 0, without a look at them, if their lengths keep it under ``at_least``."""
+    """The Jaccard likeness of two sets. It is 0, with no look at them, if their lengths keep it under ``at_least``."""
     sizes = F.size(one), F.size(other)
     jaccard = corpus.let(F.size(F.array_intersect(one, other)), lambda shared: shared / (sizes[0] + sizes[1] - shared))
     return F.when(F.least(*sizes) / F.greatest(*sizes) < at_least, 0.0).otherwise(jaccard)
@@ -158,32 +158,32 @@ def _may_overlap(rest: Column, size: Column, other_size: Column, threshold: floa
     return rest >= (size + other_size) * (_SLACK * threshold / (1 + threshold))
 
 
-def _pairs(entries: DataFrame, partners: DataFrame, threshold: float) -> DataFrame:
-    """The distinct pairs of sets that share a bucket, lie in different groups and pass the bounds."""
-    others = partners.select(*_BUCKET, *[F.col(name).alias(f"other_{name}") for name in (*_SIDE, "group")])
+def _pairs(entries: DataFrame, hubs: DataFrame, threshold: float) -> DataFrame:
+    """The distinct pairs of a shorter and a longer set that share a bucket, not a group, and pass the bounds."""
+    renamed = [F.col(name).alias(f"other_{name}") for name in (*_SIDE, "group")]
+    others = hubs.select(*_BUCKET, (~F.col("is_shorter")).alias("is_shorter"), *renamed)
     possible = _may_overlap(F.least("rest", "other_rest"), F.col("size"), F.col("other_size"), threshold)
-    met = join_salted(entries, others, _BUCKET).where(possible & (F.col("group") != F.col("other_group")))
+    met = join_salted(entries, others, [*_BUCKET, "is_shorter"]).where(possible & F.expr("group != other_group"))
     return corpus.settle(met.select("set_id", "other_set_id").distinct())
 
 
 def _links(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
-    """The pairs that are alike, as ``node`` and smaller ``root``."""
-    one_side = corpus.settle(join_salted(pairs, sets, ["set_id"]))
-    both = join_salted(one_side, sets.toDF("other_set_id", "other_signatures"), ["other_set_id"])
+    """The pairs that are alike, as ``node`` and smaller ``root``. The pairs of one hub are shared among tasks."""
+    both = join_salted(pairs, sets.toDF("other_set_id", "other_signatures"), ["other_set_id"]).join(sets, "set_id")
     alike = both.where(likeness(F.col("signatures"), F.col("other_signatures"), threshold) >= threshold)
     ends = "set_id", "other_set_id"
     return corpus.settle(alike.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root")))
 
 
 def _with_group(rows: DataFrame, roots: DataFrame) -> DataFrame:
-    joined = join_salted(rows, roots.withColumnRenamed("node", "set_id"), ["set_id"], "left")
+    joined = rows.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")
     return joined.withColumn("group", F.coalesce("root", "set_id")).drop("root")
 
 
 def _pairs_with_typical(entries: DataFrame, threshold: float) -> DataFrame:
     """Pair each set with its bucket's most typical one, which has the smallest share of rarer signatures."""
     alone = entries.withColumn("group", F.col("set_id"))
-    by_typicality = F.struct((F.col("rest") / F.col("size")).alias("share"), *_SIDE, "group")
+    by_typicality = F.struct((F.col("rest") / F.col("size")).alias("share"), *_SIDE, "group", "is_shorter")
     typical = alone.where("is_shorter").groupBy(*_BUCKET).agg(F.max(by_typicality).alias("best"))
     return _pairs(alone.where("NOT is_shorter"), typical.select(*_BUCKET, "best.*"), threshold)
 
@@ -197,20 +197,32 @@ def _remaining_pairs(entries: DataFrame, threshold: float) -> DataFrame:
     )
     hopeful = _may_overlap(F.col("rest"), F.col("size"), F.col("shortest"), threshold)
     members = corpus.settle(join_salted(entries, buckets, _BUCKET).where(hopeful))
-    shorter, longer, outside = members.where("is_shorter"), members.where("NOT is_shorter"), "group != largest"
-    with_longer_outsider = _pairs(shorter, longer.where(outside), threshold)
-    return with_longer_outsider.union(_pairs(longer.where(f"NOT {outside}"), shorter.where(outside), threshold))
+    return _pairs(members.where("is_shorter OR group = largest"), members.where("group != largest"), threshold)
 
 
 def _group_sets(sets: DataFrame, threshold: float) -> DataFrame:
     """For distinct sets: each ``node`` that is linked to a smaller ``set_id``, with the smallest as its ``root``."""
     entries = corpus.settle(_bucket_entries(sets, threshold))
-    posted = corpus.settle(sets.join(entries.select("set_id").distinct(), "set_id", "left_semi"))
+    posted = corpus.settle(join_lookup(sets, entries.select("set_id").distinct(), ["set_id"]))
     roots = component_roots(_links(_pairs_with_typical(entries, threshold), posted, threshold))
     further = _links(_remaining_pairs(corpus.settle(_with_group(entries, roots)), threshold), posted, threshold)
     return roots if further.isEmpty() else component_roots(roots.unionByName(further))
 
 
+def _sets_and_holders(docs: DataFrame, spots: Spots) -> tuple[DataFrame, DataFrame]:
+    """From one pass over the texts: each distinct set with a ``set_id``, and the documents, both by ``set_key``."""
+    halves = [F.lpad(F.hex(F.xxhash64(F.lit(half), "signatures")), 16, "0") for half in range(2)]
+    keyed = sign_documents(docs, spots).withColumn("set_key", F.unhex(F.concat(*halves)))
+    both = keyed.selectExpr(
+        "set_key",
+        "bigint(size(signatures)) AS n_signatures",
+        "stack(2, true, signatures, NULL, false, NULL, doc_id) AS (is_set, signatures, doc_id)",
+    )
+    folded = both.groupBy(*both.columns).agg(F.count("*").alias("copies"))
+    stored = corpus.settle(folded.withColumn("set_id", F.monotonically_increasing_id()))
+    return stored.where("is_set"), stored.where("NOT is_set").drop("set_id", "signatures")
+
+
 def similar_groups(docs: DataFrame, threshold: float = 0.8, spots: Spots = Spots()) -> DataFrame:
     """Per row: ``doc_id``, ``n_signatures``, and ``component_id``, the smallest id that it is linked to.
 
@@ -221,17 +233,11 @@ def similar_groups(docs: DataFrame, threshold: float = 0.8, spots: Spots = Spots
     """
     if not 0 < threshold <= 1:
         raise ValueError(f"threshold must be above 0 and at most 1, got {threshold}")
-    halves = [F.lpad(F.hex(F.xxhash64(F.lit(half), "signatures")), 16, "0") for half in range(2)]
-    sizes = F.size("signatures").cast("bigint")
-    named = sign_documents(docs, spots).withColumns({"set_key": F.unhex(F.concat(*halves)), "n_signatures": sizes})
-    # A stored row keeps its number, so the smallest among equal sets can stand for them all.
-    signed = corpus.settle(named.withColumn("row", F.monotonically_increasing_id()))
-    firsts = corpus.settle(signed.groupBy("set_key").agg(F.min("row").alias("set_id"), F.min("doc_id").alias("first")))
-    sets = signed.select(F.col("row").alias("set_id"), "signatures").join(firsts, "set_id", "left_semi")
-
-    grouped = corpus.settle(_with_group(firsts, _group_sets(sets, threshold)))
+    sets, holders = _sets_and_holders(docs, spots)
+    roots = _group_sets(sets.select("set_id", "signatures"), threshold)
+    firsts = holders.groupBy("set_key").agg(F.min("doc_id").alias("first"))
+    grouped = corpus.settle(_with_group(sets.select("set_key", "set_id").join(firsts, "set_key"), roots))
     smallest = grouped.groupBy("group").agg(F.min("first").alias("component_id"))
     components = join_salted(grouped, smallest, ["group"]).select("set_key", "component_id")
-    return join_salted(signed.select("doc_id", "n_signatures", "set_key", "row"), components, ["set_key"]).select(
-        "doc_id", "n_signatures", "component_id"
-    )
+    each_row = join_salted(holders, components, ["set_key"]).withColumn("copy", F.expr("explode(sequence(1, copies))"))
+    return each_row.select("doc_id", "n_signatures", "component_id")

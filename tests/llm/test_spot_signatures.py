@@ -76,7 +76,8 @@ def test_menus_case_and_punctuation_leave_the_fingerprint_alone(spark):
     article = " ".join([*story(80, 1), "full stop"])
     texts = [article, f"Home | News | Log out\n{article.upper().replace(' ', ', ')}\nImprint | Privacy", article[:-30]]
     signed = sign_documents(made_up.documents(spark, list(enumerate(texts)))).orderBy("doc_id")
-    (hashes, plain), (_, framed), (_, shortened) = rows_of(signed.select("signatures", fingerprint(F.col("signatures"))))
+    prints = rows_of(signed.select("signatures", fingerprint(F.col("signatures"))))
+    (hashes, plain), (_, framed), (_, shortened) = prints
     assert plain == framed == "".join(f"{each % 2**64:016x}" for each in hashes) != shortened
 
 
