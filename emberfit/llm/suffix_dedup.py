@@ -198,10 +198,18 @@ def _shared_stretches(bucket: pa.Table) -> Iterator[pa.Table]:
     yield folded.filter(folded["marked"]).select(_PLACE)
 
 
+def _contested(stretches: pa.Table) -> pa.Table:
+    """The stretches in order of key, less the keys that only one id has, under which nothing can be marked."""
+    in_order = stretches.sort_by("key")
+    heads = arrays.run_heads(in_order["key"].to_numpy())
+    group, has_other_id = np.cumsum(heads) - 1, arrays.run_heads(in_order["doc_id"].to_numpy()) & ~heads
+    return in_order.filter(np.bincount(group, has_other_id)[group] > 0)
+
+
 def _repeated_windows(bucket: pa.Table, length: int) -> Iterator[pa.Table]:
     folded = _fold_copies(bucket)
     yield folded.filter(folded["marked"]).select(_PLACE)
-    waiting = folded.filter(pc.invert(folded["marked"])).sort_by("key")
+    waiting = _contested(folded.filter(pc.invert(folded["marked"])))
     groups = np.append(np.flatnonzero(arrays.run_heads(waiting["key"].to_numpy())), len(waiting))
     for first, end in arrays.portions(arrays.offsets_of(waiting["size"].to_numpy())[groups], _BYTES_SORTED_AT_ONCE):
         part = waiting[groups[first] : groups[end]]
