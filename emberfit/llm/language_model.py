@@ -10,6 +10,7 @@ import dataclasses
 import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -40,7 +41,7 @@ _SCORES = """
 
 @dataclass(frozen=True)
 class Training:
-    """``width`` choices in each softmax, ``hashed_rows`` in each of two tables of weights, and the steps of the pass."""
+    """``width`` choices in each softmax, ``hashed_rows`` in each of two tables of weights, and the pass's steps."""
 
     width: int = 32
     hashed_rows: int = 1 << 16
@@ -81,7 +82,8 @@ def _added_up(parts: pa.Table, width: int) -> np.ndarray:
     """The whole block that sparse parts of it add up to."""
     total = np.zeros((parts["touched"][0].as_buffer().size, width + 1), np.float32)
     for touched, values in zip(parts["touched"], parts["values"]):
-        total[np.frombuffer(touched.as_buffer(), bool)] += np.frombuffer(values.as_buffer(), "f4").reshape(-1, width + 1)
+        rows = np.frombuffer(values.as_buffer(), np.float32).reshape(-1, width + 1)
+        total[np.frombuffer(touched.as_buffer(), bool)] += rows
     return total
 
 
@@ -107,24 +109,32 @@ def _unpacked(symbols: pa.Array, outputs: Outputs) -> tuple[np.ndarray, np.ndarr
 
 
 def _gradient(texts: DataFrame, model: MaxEntModel, n_tasks: int) -> tuple[np.ndarray, np.ndarray]:
-    """The gradient over rows of ``symbols``, and the visits of each hashed row."""
-    outputs, shape, width = model.outputs, model.weights.shape, model.width
+    """The gradient over rows of ``symbols``, and the visits of each hashed row.
+
+    The two tables do not depend on each other, so a task works on one only, which halves what it holds and sends. A
+    token has about two softmaxes within its class, so a third of the tasks take the classes' table.
+    """
+    outputs, (_, n_rows, width) = model.outputs, model.weights.shape
     with broadcast(texts.sparkSession, model.weights) as weights:
 
-        def accumulate(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def accumulate(table: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             current = MaxEntModel(outputs, weights.value)
-            gradient, visits = aligned_zeros(*shape), aligned_zeros(*shape[:2])
-            for batch in batches:
-                current.add_gradient(_unpacked(batch["symbols"], outputs)[0], gradient, visits)
-            for block in np.unique(np.flatnonzero(visits) // _BLOCK_ROWS).tolist():
-                rows = slice(block * _BLOCK_ROWS, (block + 1) * _BLOCK_ROWS)
-                values = np.column_stack([gradient.reshape(-1, width)[rows], visits.ravel()[rows]])
-                yield _sparse_block(TaskContext.get().partitionId(), block, values)
-
-        blocks = _sum_blocks(texts.select("symbols").coalesce(n_tasks).mapInArrow(accumulate, _BLOCKS), n_tasks, width)
-    total = np.zeros((*shape[:2], width + 1), np.float32)
-    for place, block in enumerate(blocks["block"].to_pylist()):
-        total.reshape(-1, width + 1)[block * _BLOCK_ROWS :][:_BLOCK_ROWS] = _added_up(blocks.slice(place, 1), width)
+            gradient, visits = aligned_zeros(n_rows, width), aligned_zeros(n_rows)
+            for some in arrays.gathered(map(pa.table, batches), arrays.SLICE_BYTES):
+                current.add_gradient(_unpacked(some["symbols"], outputs)[0], table, gradient, visits)
+            for first in np.unique(np.flatnonzero(visits) // _BLOCK_ROWS * _BLOCK_ROWS).tolist():
+                values = np.column_stack([gradient[first:][:_BLOCK_ROWS], visits[first:][:_BLOCK_ROWS]])
+                yield _sparse_block(TaskContext.get().partitionId(), table * n_rows + first, values)
+
+        for_classes, within_classes = (
+            texts.select("symbols").coalesce(max(tasks, 1)).mapInArrow(partial(accumulate, table), _BLOCKS)
+            for table, tasks in enumerate([n_tasks // 3, n_tasks - n_tasks // 3])
+        )
+        blocks = _sum_blocks(for_classes.union(within_classes), n_tasks, width)
+    total = np.zeros((len(model.weights), n_rows, width + 1), np.float32)
+    for place, first in enumerate(blocks["block"].to_pylist()):
+        values = _added_up(blocks.slice(place, 1), width)
+        total.reshape(-1, width + 1)[first : first + len(values)] = values
     return total[..., :-1], total[..., -1]
 
 
@@ -213,7 +223,9 @@ def score_documents(docs: DataFrame, model: LanguageModel, frequent_bytes: int =
     def score(keys: pa.RecordBatch, ranks: np.ndarray, offsets: np.ndarray) -> pa.RecordBatch:
         return score_symbols(keys, *_closed(ranks, offsets))
 
-    scores = map_ranked_texts(docs, lambda: arrays.split_words, model.vocabulary, unseen, score, _SCORES, frequent_bytes)
+    scores = map_ranked_texts(
+        docs, lambda: arrays.split_words, model.vocabulary, unseen, score, _SCORES, frequent_bytes
+    )
     return scores.dropDuplicates(list(corpus.ROW_KEY)).drop("digest")
 
 
@@ -226,7 +238,7 @@ def fit_and_score(docs: DataFrame, held_out: Column, training: Training = Traini
     score_symbols, outputs = _scorer(model), model.context.outputs
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in arrays.slices(batches, "symbols"):
+        for batch in arrays.slices(batches, "symbols", 2 * arrays.SLICE_BYTES):
             yield score_symbols(batch, *_unpacked(batch["symbols"], outputs))
 
     return texts.mapInArrow(score, _SCORES).dropDuplicates(list(corpus.ROW_KEY)).drop("digest")

@@ -98,13 +98,16 @@ class Outputs:
         mass = self._mass_between(self._parts(self._borders[:-1], self._spans, self._borders[1:]))
         return (np.stack([mass.sum(axis=1), mass.sum(axis=0)]) / mass.sum()).astype(np.float32)
 
-    def choices(self, symbols: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-        """For each factor: the tokens that have it, the first symbol they choose among, and their choice.
+    def choices(self, symbols: np.ndarray, within_classes: bool) -> Iterator[tuple[np.ndarray, ...]]:
+        """The factor that chooses the class, or else those ``within_classes``.
 
-        Their priors follow, as a table and each token's entry in it.
+        For each: the tokens that have it, the first symbol they choose among, their choice, a table of priors, and each
+        token's entry in that table.
         """
-        zeros = np.zeros_like(symbols)
-        yield np.arange(len(symbols)), zeros, self._classes(symbols), self._class_prior[None], zeros
+        if not within_classes:
+            zeros = np.zeros_like(symbols)
+            yield np.arange(len(symbols)), zeros, self._classes(symbols), self._class_prior[None], zeros
+            return
         for (tokens, first, span, _), (uneven, priors) in zip(self._descend(symbols), self._uneven):
             entry = np.searchsorted(uneven, first)
             entry[uneven[entry] != first] = len(priors) - 1
@@ -157,13 +160,13 @@ class MaxEntModel:
         """The number of choices in a softmax."""
         return self.weights.shape[2]
 
-    def _softmaxes(self, symbols: np.ndarray) -> Iterator[tuple]:
-        """For each batch and factor: the tokens, the table of weights, its rows, the targets, and odds with their sums."""
+    def _softmaxes(self, symbols: np.ndarray, table: int) -> Iterator[tuple[np.ndarray, ...]]:
+        """For each batch and each factor of a table: the tokens, the rows, the targets, the odds and their sums."""
         reach = max(map(max, FEATURES))
         padded = np.concatenate([np.full(reach, END, symbols.dtype), symbols])
         ones, room = np.ones(self.width, np.float32), aligned_zeros(2, _TOKENS_AT_ONCE, self.width)
         # Multiplying the weights' powers spares every token its exponentials.
-        factors = np.exp(self.weights, out=aligned_zeros(*self.weights.shape))
+        factors = np.exp(self.weights[table], out=aligned_zeros(*self.weights.shape[1:]))
         for low in range(0, len(symbols), _TOKENS_AT_ONCE):
             batch = slice(low, min(low + _TOKENS_AT_ONCE, len(symbols)))
             history, within_text = {}, True
@@ -172,29 +175,34 @@ class MaxEntModel:
                 within_text = history[back] != END
             keys = np.stack(list(_feature_keys(history)))
 
-            choices = self.outputs.choices(symbols[batch].astype(np.int64))
-            for depth, (tokens, first, targets, priors, entries) in enumerate(choices):
-                table, (odds, part) = min(depth, 1), room[:, : len(tokens)]
-                hashed = (keys.take(tokens, axis=1) ^ arrays.mix(first << 6 | depth)) * arrays.GOLDEN
-                rows = (hashed >> np.uint64(32)).view(np.int64) * self.weights.shape[1] >> 32
+            choices = self.outputs.choices(symbols[batch].astype(np.int64), within_classes=table > 0)
+            for depth, (tokens, first, targets, priors, entries) in enumerate(choices, table):
+                hashed = keys.take(tokens, axis=1)
+                hashed ^= arrays.mix(first << 6 | depth)
+                hashed *= arrays.GOLDEN
+                hashed >>= np.uint64(32)
+                hashed *= np.uint64(len(factors))
+                hashed >>= np.uint64(32)
+                rows, (odds, part) = hashed.view(np.int64), room[:, : len(tokens)]
                 _fetch(priors, entries, odds)
                 for row in rows:
-                    odds *= _fetch(factors[table], row, part)
-                yield low + tokens, table, rows, targets, odds, odds @ ones
+                    odds *= _fetch(factors, row, part)
+                yield low + tokens, rows, targets, odds, odds @ ones
 
     def log_probabilities(self, symbols: np.ndarray) -> np.ndarray:
         """The log10 probability of each token of several texts in a row, each closed by ``END``."""
         result = np.zeros(len(symbols))
-        for tokens, _, _, targets, odds, sums in self._softmaxes(symbols):
-            result[tokens] += np.log10(odds.take(np.arange(0, odds.size, self.width) + targets) / sums)
+        for table in range(len(self.weights)):
+            for tokens, _, targets, odds, sums in self._softmaxes(symbols, table):
+                result[tokens] += np.log10(odds.take(np.arange(0, odds.size, self.width) + targets) / sums)
         return result
 
-    def add_gradient(self, symbols: np.ndarray, gradient: np.ndarray, visits: np.ndarray) -> None:
-        """Add the gradient of the tokens' negative log-likelihood, and how often each hashed row was used."""
-        room, writers = aligned_zeros(_TOKENS_AT_ONCE, self.width), np.empty(gradient.shape[1], np.int32)
-        for _, table, rows, targets, errors, sums in self._softmaxes(symbols):
+    def add_gradient(self, symbols: np.ndarray, table: int, gradient: np.ndarray, visits: np.ndarray) -> None:
+        """Add one table's gradient of the tokens' negative log-likelihood, and how often each of its rows was used."""
+        room, writers = aligned_zeros(_TOKENS_AT_ONCE, self.width), np.empty(len(gradient), np.int16)
+        for _, rows, targets, errors, sums in self._softmaxes(symbols, table):
             errors.ravel()[np.arange(0, errors.size, self.width) + targets] -= sums
             errors *= (1 / sums).repeat(self.width).reshape(errors.shape)
-            np.add.at(visits[table], rows.ravel(), np.float32(1))
             for row in rows:
-                _add_rows(gradient[table], row, errors, room[: len(row)], writers)
+                np.add.at(visits, row, np.float32(1))
+                _add_rows(gradient, row, errors, room[: len(row)], writers)

@@ -58,7 +58,7 @@ def test_any_number_of_symbols_has_a_distribution_that_starts_as_the_unigram(ran
 
 
 def test_history_neither_crosses_texts_nor_stops_at_a_batch(random_model):
-    text = np.append(np.random.default_rng(0).integers(1, 16, 6000), END).astype(np.uint16)
+    text = np.append(np.random.default_rng(0).integers(1, 16, 12_000), END).astype(np.uint16)
     first, second = np.split(random_model.log_probabilities(np.tile(text, 2)), 2)
     np.testing.assert_allclose(first, second, atol=1e-5)
 
@@ -66,7 +66,8 @@ def test_history_neither_crosses_texts_nor_stops_at_a_batch(random_model):
 def test_gradient_matches_finite_differences(random_model):
     symbols = np.array([3, 7, 7, 12, END, 3, 7, END], np.uint16)
     gradient, visits = np.zeros_like(random_model.weights), np.zeros((2, 32), np.float32)
-    random_model.add_gradient(symbols, gradient, visits)
+    for table in range(2):
+        random_model.add_gradient(symbols, table, gradient[table], visits[table])
     direction = np.random.default_rng(1).normal(size=gradient.shape).astype(np.float32)
     moved = [replace(random_model, weights=random_model.weights + step * direction) for step in (-0.01, 0.01)]
     before, after = (-model.log_probabilities(symbols).sum() * math.log(10) for model in moved)
