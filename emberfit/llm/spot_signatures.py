@@ -38,7 +38,7 @@ COMMON_WORDS = tuple(
 # Words are told by what ends them, so letters that are newer than the JVM's Unicode tables count too.
 _WORD = r"[^\p{Z}\p{P}\p{S}\p{Cc}]++"
 
-# The counts of so many signatures are broadcast, so no other has more than this share of the postings.
+# A signature with over one in so many of the shared postings has its count broadcast. There are fewer than that many.
 _FREQUENT_SIGNATURES = 1 << 17
 
 # Bounds are loosened by this much, so that rounding cannot rule out a pair that is just alike enough.
@@ -131,7 +131,8 @@ def _shared_postings(sets: DataFrame) -> DataFrame:
     """``set_id``, ``size``, ``signature`` and its ``count`` for each signature that is in more than one set."""
     postings = sets.select("set_id", F.size("signatures").alias("size"), F.explode("signatures").alias("signature"))
     counts = corpus.settle(postings.groupBy("signature").count().where("count > 1"))
-    frequent = F.broadcast(corpus.settle(counts.orderBy(F.desc("count"), "signature").limit(_FREQUENT_SIGNATURES)))
+    n_shared = counts.agg(F.zeroifnull(F.sum("count"))).first()[0]
+    frequent = F.broadcast(counts.where(F.col("count") > n_shared // _FREQUENT_SIGNATURES))
     rare = postings.join(frequent, "signature", "left_anti").join(counts.hint("merge"), "signature")
     return postings.join(frequent, "signature").unionByName(rare)
 

@@ -92,7 +92,7 @@ def test_odd_rows_are_grouped_as_by_hand(docs, rows):
 
 @pytest.mark.parametrize("threshold", [0.8, 0.6])
 def test_pruning_loses_no_link(spark, threshold, monkeypatch):
-    monkeypatch.setattr(spot_signatures, "_FREQUENT_SIGNATURES", 50)
+    monkeypatch.setattr(spot_signatures, "_FREQUENT_SIGNATURES", 400)
     rows = drifting_copies()
     expected = groups_by_hand(rows, threshold)
     assert 6 < len({group for *_, group in expected}) < len(rows) - 20
