@@ -17,7 +17,7 @@ from emberfit.llm import arrays, corpus
 from emberfit.llm.viterbi import SPACE, PieceModel, Segmenter
 from emberfit.llm.vocabularies import share_file
 
-_SLICE_BYTES = 2 << 20
+_SLICE_BYTES = 1 << 18
 _IDS_DECODED_AT_ONCE = 1 << 17
 
 

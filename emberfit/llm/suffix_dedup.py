@@ -237,6 +237,9 @@ def _span_lists(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.Re
         firsts = np.flatnonzero(arrays.run_heads(_document_numbers(marks)))
         lists = arrays.list_column(spans, np.append(firsts, len(marks)))
         yield from marks.select(["doc_id", "digest"]).take(firsts).append_column("spans", lists).to_batches()
+    # Spark keeps its Python workers for later jobs, and they would keep the memory that the buckets took.
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
 
 
 def _folded_records(pieces: DataFrame, cut: Callable, fold: Callable, schema: str) -> DataFrame:

@@ -9,6 +9,7 @@ two pieces. So there a step scores zero if that holds and minus infinity if not,
 """
 
 import itertools
+import marshal
 import math
 import struct
 from collections.abc import Iterable, Iterator
@@ -73,7 +74,7 @@ class PieceModel:
         self.unfinished = {text[:end] for text in self.ids for end in range(1, len(text))}
         self.unknown_id = kinds.index(_UNKNOWN)
         self.unknown_score = 0.0 if self._is_bpe else min(self._scores) - _UNKNOWN_PENALTY
-        self._junctions: dict[tuple[str, str], bool] = {}
+        self._junctions: dict[int, bool] = {}
         self._unknown_surface = trainer.get(_UNKNOWN_SURFACE, " ⁇ ".encode())
         self._adds_space = dict(_fields(dict(fields).get(_NORMALIZER, b""))).get(_ADD_LEADING_SPACE, True)
 
@@ -93,12 +94,13 @@ class PieceModel:
         """What a path gains by going on from one piece with another."""
         if not self._is_bpe:
             return self._scores[piece]
-        pair = self._texts[previous], self._texts[piece]
-        if pair not in self._junctions:
+        junction = previous * len(self._texts) + piece
+        if junction not in self._junctions:
             if len(self._junctions) >= _REMEMBERED_STEPS:
                 self._junctions.clear()
-            self._junctions[pair] = self._merged("".join(pair)) == [text for text in pair if text]
-        return 0.0 if self._junctions[pair] else -math.inf
+            pair = self._texts[previous], self._texts[piece]
+            self._junctions[junction] = self._merged("".join(pair)) == [text for text in pair if text]
+        return 0.0 if self._junctions[junction] else -math.inf
 
     def _merged(self, text: str) -> list[str]:
         parts = list(text)
@@ -157,20 +159,33 @@ def advance(model: PieceModel, window: Window, character: str) -> tuple[Window,
     return window, _unfolded(best_ids[:agreed])
 
 
+def _packed(window: Window) -> Window | bytes:
+    """A window in a fraction of its memory, unless it has a backlog. In format 2, equal windows give equal bytes."""
+    try:
+        return marshal.dumps(window, 2)
+    except ValueError:
+        return window
+
+
+def _unpacked(packed: Window | bytes) -> Window:
+    return marshal.loads(packed) if isinstance(packed, bytes) else packed
+
+
 class Segmenter:
     """Runs the search over streams of characters. Windows recur, so a bounded number of steps is remembered."""
 
     def __init__(self, model: PieceModel):
         self._model = model
-        self._states: dict[Window, dict] = {}
+        self._states: dict[Window | bytes, dict] = {}
         self._n_steps = 0
 
     def _state(self, window: Window) -> dict:
-        """The known steps from a window by character, with the window itself under ``None``."""
-        return self._states.get(window) or self._states.setdefault(window, {None: window})
+        """The known steps from a window by character, with the packed window under ``None``."""
+        packed = _packed(window)
+        return self._states.get(packed) or self._states.setdefault(packed, {None: packed})
 
     def _learn(self, state: dict, character: str) -> tuple[dict, tuple[int, ...]]:
-        window, committed = advance(self._model, state[None], character)
+        window, committed = advance(self._model, _unpacked(state[None]), character)
         self._n_steps += 1
         if self._n_steps % _REMEMBERED_STEPS == 0:
             while self._states:
@@ -185,4 +200,4 @@ class Segmenter:
             state, committed = state.get(character) or self._learn(state, character)
             if committed:
                 yield from committed
-        yield from _unfolded(state[None][-1][2])
+        yield from _unfolded(_unpacked(state[None])[-1][2])
