@@ -40,6 +40,9 @@ _TEXT_SLICE_BYTES = 1 << 19
 _FOLDED_AT_ONCE_BYTES = 12 << 20
 _MOST_PARTITIONS = 1 << 17
 
+# A partition is sorted by its keys' last byte only. That takes one pass, and parts it finely enough for buckets.
+_SORTED_BITS = 0xFF
+
 # About how many bytes of records one byte of text gives, without and with the stretches' own bytes.
 _ANCHOR_GROWTH, _STRETCH_GROWTH = 3, 8
 
@@ -217,11 +220,11 @@ def _repeated_windows(bucket: pa.Table, length: int) -> Iterator[pa.Table]:
         yield _windows_at(part, offsets, later_occurrences(data, offsets, part["doc_id"].to_numpy(), length), length)
 
 
-def _buckets(batches: Iterable[pa.RecordBatch], key: str, limit: int) -> Iterator[pa.Table]:
-    """Read rows that are sorted by ``key`` about ``limit`` bytes at a time, keeping those of one key together."""
+def _buckets(batches: Iterable[pa.RecordBatch], key: str, limit: int, bits: int = -1) -> Iterator[pa.Table]:
+    """Read rows that are sorted by some ``bits`` of a key about ``limit`` bytes at a time, and part no key."""
     held = []
     for rows in arrays.gathered((pa.table(batch) for batch in batches), limit):
-        keys = rows[key].to_numpy()
+        keys = rows[key].to_numpy() & bits
         if last_run := int(np.searchsorted(keys, keys[-1])):
             yield pa.concat_tables([*held, rows[:last_run]]).combine_chunks()
             held = []
@@ -231,7 +234,7 @@ def _buckets(batches: Iterable[pa.RecordBatch], key: str, limit: int) -> Iterato
 
 
 def _span_lists(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
-    for marks in map(_merge_marks, _buckets(batches, "digest", limit)):
+    for marks in map(_merge_marks, _buckets(batches, "digest", limit, _SORTED_BITS)):
         start = marks["start"].to_numpy()
         spans = pa.StructArray.from_arrays([start, start + marks["size"].to_numpy()], ["start", "end"])
         firsts = np.flatnonzero(arrays.run_heads(_document_numbers(marks)))
@@ -262,12 +265,14 @@ def _marked_spans(records: DataFrame, judge: Callable, record_bytes: int, layout
     partitions = max(shuffle_width(records.sparkSession), min(record_bytes // limit + 1, _MOST_PARTITIONS))
 
     def judge_buckets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        judged = (marks for bucket in _buckets(batches, "key", limit) for marks in judge(bucket))
+        judged = (marks for bucket in _buckets(batches, "key", limit, _SORTED_BITS) for marks in judge(bucket))
         for marks in arrays.gathered(judged, _FOLDED_AT_ONCE_BYTES):
             yield from _merge_marks(marks).select(_PLACE).to_batches()
 
-    marks = records.repartition(partitions, "key").sortWithinPartitions("key").mapInArrow(judge_buckets, _MARKS)
-    by_document = marks.repartition(partitions, "digest").sortWithinPartitions("digest")
+    def brought_together(rows: DataFrame, key: str) -> DataFrame:
+        return rows.repartition(partitions, key).sortWithinPartitions(F.col(key).bitwiseAND(_SORTED_BITS))
+
+    by_document = brought_together(brought_together(records, "key").mapInArrow(judge_buckets, _MARKS), "digest")
     schema = f"doc_id bigint, digest bigint, spans {_SPAN_LIST}"
     return corpus.settle(by_document.mapInArrow(partial(_span_lists, limit=limit), schema))
 
