@@ -154,3 +154,11 @@ def verify_documents(spark: SparkSession, data_dir: str, manifest_dir: str | Non
     """Tell for every document whether it is as a manifest recorded it, by default the data folder's ``manifest``."""
     recorded = manifest.read_manifest(spark, manifest_dir or f"{data_dir}/manifest")
     return manifest.verify(recorded, corpus.read(spark, data_dir, "documents")).drop("proof")
+
+
+def list_changed_documents(spark: SparkSession, data_dir: str, manifest_dir: str | None = None) -> DataFrame:
+    """List the documents that were added, removed or changed since a manifest, by default the data folder's own."""
+    recorded = manifest.read_manifest(spark, manifest_dir or f"{data_dir}/manifest")
+    docs = corpus.read(spark, data_dir, "documents")
+    current = manifest.write_manifest(docs, fields=recorded.fields, fan_out=recorded.fan_out)
+    return manifest.differences(recorded, current)

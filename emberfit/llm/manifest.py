@@ -220,3 +220,33 @@ def verify(manifest: Manifest, docs: DataFrame, partition_leaves: int = PARTITIO
     each_row = judged.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
     verified = F.expr("coalesce(folded_root = root, false) AS verified")
     return each_row.select("doc_id", "leaf", "subroot", "proof", "root", "folded_root", verified)
+
+
+def subroots(manifest: Manifest) -> DataFrame:
+    """Per ``source``: the number of its ``tree``, its ``n_leaves`` and the ``subroot`` that pins them."""
+    sources = manifest.leaves.where("index = 0").selectExpr("tree", "source", "width AS n_leaves")
+    hashes = manifest.nodes.where(f"tree = {TOP} AND level = 0").selectExpr("index AS tree", "hash AS subroot")
+    return sources.join(hashes, "tree")
+
+
+def _leaves_of_changed_sources(manifest: Manifest, other: Manifest) -> DataFrame:
+    own, others = (subroots(each).withColumn("source", _framed("source")) for each in (manifest, other))
+    changed = own.join(others, ["source", "n_leaves", "subroot"], "left_anti")
+    return join_lookup(manifest.leaves, changed.select("tree"), ["tree"])
+
+
+def differences(old: Manifest, new: Manifest) -> DataFrame:
+    """Each ``doc_id`` whose rows differ between two manifests, with ``n_removed``, ``n_added`` and the ``change``.
+
+    That is 'removed', 'added', or 'changed' if the id both lost and gained rows. Unlike ``verify``, this shows rows
+    that are gone and surplus copies. Sources with the same subroot in both are passed over before any leaf is
+    shuffled. Null is an id like any other, either manifest may be empty, and equal ones give no rows.
+    """
+    if list(old.fields) != list(new.fields):
+        raise ValueError(f"the manifests cover different fields: {old.fields} and {new.fields}")
+    before = _leaves_of_changed_sources(old, new).selectExpr("doc_id", "leaf", "-1 AS gain")
+    after = _leaves_of_changed_sources(new, old).selectExpr("doc_id", "leaf", "1 AS gain")
+    gains = before.union(after).groupBy("doc_id", "leaf").agg(F.sum("gain").alias("gain")).where("gain != 0")
+    counts = map(F.expr, ["sum(greatest(-gain, 0)) AS n_removed", "sum(greatest(gain, 0)) AS n_added"])
+    change = F.when(F.col("n_added") == 0, "removed").when(F.col("n_removed") == 0, "added").otherwise("changed")
+    return gains.groupBy("doc_id").agg(*counts).withColumn("change", change)

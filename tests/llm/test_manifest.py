@@ -1,5 +1,6 @@
 """Manifests and proofs equal those of a tree built whole in memory, and expose every changed row."""
 
+import dataclasses
 import hashlib
 import itertools
 
@@ -7,7 +8,7 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from emberfit.llm import corpus, jobs
+from emberfit.llm import corpus, jobs, manifest
 from emberfit.llm.manifest import FIELDS, folded_root, multiproofs, prove, read_manifest, verify, write_manifest
 from emberfit.llm.multiproof import TOP
 from emberfit.sources.tables import literal_table
@@ -121,9 +122,26 @@ def test_changed_and_unknown_rows_fail_against_a_stored_manifest(spark, output_d
         write_manifest(table(spark, changed), output_dir)
 
 
+def test_differences_show_lost_new_changed_and_doubled_rows(spark):
+    rows = [(n or None, SOURCES[n % 4], "en", 1, "A") for n in range(40)]
+    edited, moved, new = (None, None, "en", 1, "a"), (1, None, "en", 1, "A"), (99, "new", None, None, None)
+    later = [edited, moved, new, *rows[3:], rows[4], rows[4]]
+    before, after, empty = (write_manifest(table(spark, each)) for each in (rows, later, []))
+    expected = [(None, 1, 1, "changed"), (1, 1, 1, "changed"), (2, 1, 0, "removed"), (4, 0, 2, "added")]
+    assert_same_rows(manifest.differences(before, after), [*expected, (99, 0, 1, "added")])
+    assert_same_rows(manifest.differences(before, empty), [(row[0], 1, 0, "removed") for row in rows])
+    assert manifest.differences(after, after).isEmpty()
+
+    compared = manifest._leaves_of_changed_sources(before, after).select("source").distinct()
+    assert_same_rows(compared, [(source,) for source in SOURCES[:3]])
+    with pytest.raises(ValueError, match="different fields"):
+        manifest.differences(before, dataclasses.replace(after, fields=["text"]))
+
+
 def test_jobs_on_the_sample(spark, sample_dir, output_dir):
     root, expected = manifest_by_hand(made_up.stored_rows(sample_dir, "documents", *FIELDS))
     proofs = jobs.record_manifest(spark, sample_dir, output_dir)
     assert_same_rows(proofs.select("doc_id", "leaf", "subroot", "proof", "root"), [(*row, root) for row in expected])
     verified = jobs.verify_documents(spark, sample_dir, output_dir).where("verified")
     assert verified.count() == corpus.read(spark, sample_dir, "documents").count()
+    assert jobs.list_changed_documents(spark, sample_dir, output_dir).isEmpty()
