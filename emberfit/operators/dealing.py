@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emberfit.functions.draws import random_bits
+from emberfit.operators.joins import join_lookup
+from emberfit.operators.ordering import number_rows
 from emberfit.settings import require_positive
 from emberfit.sources.tables import stage_table
 from emberfit.workspace import materialize
@@ -32,11 +34,45 @@ class TrainingSet:
     size: int
 
 
+@dataclass(frozen=True)
+class Shares:
+    """The batches that each worker gets ``per_epoch``, and ``per_lot`` in every lot but the last."""
+
+    per_epoch: int
+    per_lot: int
+
+    @property
+    def lots(self) -> int:
+        """The number of lots in an epoch."""
+        return -(-self.per_epoch // self.per_lot)
+
+
+def _hashed_hands(drawn: DataFrame, workers: int, lots: int) -> DataFrame:
+    return drawn.selectExpr("*", f"pmod(shiftright(draw, 32), {lots}) AS lot", f"pmod(draw, {workers}) AS worker")
+
+
+def _counted_hands(drawn: DataFrame, workers: int, shares: Shares) -> DataFrame:
+    """Cut the examples, in order of their draws, into batches that differ by one at most, and those into hands.
+
+    Only the draws are sorted. A hand is a range of them, which an example looks up by the leading bits of its own.
+    """
+    numbered, size = number_rows(drawn.select("draw"), ["draw"])
+    smaller, n_larger = divmod(size, workers * shares.per_epoch)
+    batch = f"greatest(position div {smaller + 1}, (position - {n_larger}) div {smaller})"
+    lot, place = f"({batch} div {workers * shares.per_lot})", f"({batch} % {workers * shares.per_lot})"
+    worker = f"{place} div least({shares.per_lot}, {shares.per_epoch} - {lot} * {shares.per_lot})"
+    cell = F.shiftright("draw", 64 - (workers * shares.lots).bit_length()).alias("cell")
+    hands = numbered.groupBy(cell, F.expr(f"{lot} AS lot"), F.expr(f"{worker} AS worker"))
+    ranges = hands.agg(F.min("draw").alias("lowest"), F.max("draw").alias("highest"))
+    return join_lookup(drawn.select("*", cell), ranges, ["cell"]).where("draw BETWEEN lowest AND highest")
+
+
 class Deal:
     """A training set dealt at random into ``lots``, and within each lot to ``workers``.
 
     A lot is what the workers take on in one Spark job, and a worker's part of it is its *hand*. Dealing goes
-    by a hash of the key, so hands are even whatever the data, and the same after a lost executor.
+    by a hash of the key, so hands are about even whatever the data, and the same after a lost executor. With
+    ``shares`` they are counted out exactly, which takes at least as many examples as batches.
 
     Consecutive lots form a *shelf*, of which one at a time is cached. If there is more than one, each worker's
     part of each is first written to a file in the shared folder, and later read where it lies. Either way the
@@ -52,20 +88,21 @@ class Deal:
         seed: int,
         lasting: bool = False,
         used_lots: int | None = None,
+        shares: Shares | None = None,
     ):
         require_positive(workers=workers, lots=lots)
         self.spark, self.workers, self.lots = train.rows.sparkSession, workers, min(used_lots or lots, lots)
         self._shelf_lots = max(1, min(self.lots, CACHED_ROWS_PER_WORKER * workers * lots // max(train.size, 1)))
         self._cached: dict[int, DataFrame] = {}
         shelves = -(-self.lots // self._shelf_lots)
-        lot = f"pmod(shiftright(draw, 32), {lots})"
         drawn = train.rows.select(random_bits(seed, *train.key).alias("draw"), "features", "label")
-        dealt = drawn.where(f"{lot} < {self.lots}").selectExpr(
-            "*",
-            f"int(pmod(draw, {workers})) AS worker",
+        in_hands = _counted_hands(drawn, workers, shares) if shares else _hashed_hands(drawn, workers, lots)
+        dealt = in_hands.where(f"lot < {self.lots}").selectExpr(
+            *drawn.columns,
+            "int(worker) AS worker",
             # Spark compiles a filter anew for every number in it, but only once for all strings.
-            f"string({lot}) AS lot",
-            f"int({lot} div {self._shelf_lots}) AS shelf",
+            "string(lot) AS lot",
+            f"int(lot div {self._shelf_lots}) AS shelf",
         )
         placed = dealt.repartitionById(shelves * workers, F.expr(f"shelf * {workers} + worker"))
         self._hands = placed.sortWithinPartitions("shelf", "lot", "draw").drop("draw")

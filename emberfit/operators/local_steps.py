@@ -31,7 +31,7 @@ from emberfit.network import (
     feature_matrix,
     loss_and_gradient,
 )
-from emberfit.operators.dealing import CACHED_ROWS_PER_WORKER, Deal, TrainingSet, sum_vectors, vector_column
+from emberfit.operators.dealing import CACHED_ROWS_PER_WORKER, Deal, Shares, TrainingSet, sum_vectors, vector_column
 from emberfit.operators.shards import consecutive_groups
 from emberfit.settings import BATCH_SIZE, WORKERS, require_positive
 from emberfit.workspace import broadcast
@@ -51,9 +51,6 @@ BLOCK_MOMENTUM = 0.3
 # A turn that is still short may grow to one in so many of the steps made before it.
 _TURN_GROWTH = 8
 
-# Hands of this mean size are all but never empty.
-_SMALLEST_MEAN_HAND = 32
-
 # Workers' changes all point the same way, so in sum they must stay below twice their mean to converge.
 _MOST_STALE_GAIN = 1.5
 
@@ -68,7 +65,7 @@ class TurnSettings:
     In ``mode`` 'average' the shared network moves by the mean of the workers' changes. In 'stale' the
     changes land on it one after another, each scaled down by the number that came before it (Zhang et
     al., 2016), as when asynchronous workers push to a parameter server. With ``whole_epoch``, workers go
-    past a step limit that is too low to use every example.
+    past a step limit that is too low to use every example, to one epoch's batches rounded up to equal shares.
 
     With ``first_turn_steps``, the first turns have only that many steps over all workers, and later ones grow to
     ``steps_per_turn`` each. ``momentum`` is the share of the shared values' velocity that outlasts a turn.
@@ -90,22 +87,40 @@ class TurnSettings:
         if self.steps_per_turn * self.batch_size > CACHED_ROWS_PER_WORKER:
             raise ValueError(f"a worker's turn may have at most {CACHED_ROWS_PER_WORKER} examples")
 
-    def deal(self, train: TrainingSet, turns: int | None = None) -> Deal:
-        """Deal the examples so that a hand is all but sure to fit a turn. Only so many ``turns`` may be needed."""
+    def deal(self, train: TrainingSet) -> Deal:
+        """Deal the examples without counting them out, so that a hand is all but sure to fit a turn."""
         capacity = self.steps_per_turn * self.batch_size
         usual_hand = max(capacity - 6 * math.sqrt(capacity), capacity / 2)
         lots = max(1, math.ceil(train.size / (self.workers * usual_hand)))
-        return Deal(train, self.workers, lots, self.seed, lasting=turns is not None, used_lots=turns)
+        return Deal(train, self.workers, lots, self.seed)
+
+    def shares(self, train: TrainingSet) -> Shares:
+        """The fewest batches for each worker that hold all examples, a turn's worth to a lot."""
+        return Shares(-(-train.size // (self.workers * self.batch_size)), self.steps_per_turn)
+
+    def deal_shares(self, train: TrainingSet, last_step: int) -> Deal:
+        """Count out the hands of ``shares``, as far as a run to ``last_step`` needs them."""
+        shares, turns = self.shares(train), -(-last_step // (self.steps_per_turn * self.workers))
+        lasting = not self.whole_epoch
+        return Deal(train, self.workers, shares.lots, self.seed, lasting, used_lots=turns, shares=shares)
 
     def short_turn(self, step: int) -> int | None:
         """The most steps that each worker should make after ``step`` without an exchange, if turns begin short."""
         return self.first_turn_steps and -(-max(self.first_turn_steps, step // _TURN_GROWTH) // self.workers)
 
-    def turn_end(self, step: int) -> int:
+    def stay(self, step: int, epoch_steps: int) -> range:
+        """The own steps that a worker makes with the hand that it holds after ``step``, at ``epoch_steps`` an epoch.
+
+        That is one pass over the hand. An only hand is gone through again and again, for a whole turn.
+        """
+        own_steps, cycle = step // self.workers, max(epoch_steps, self.steps_per_turn)
+        first = own_steps - own_steps % cycle % self.steps_per_turn
+        return range(first, min(first + self.steps_per_turn, (own_steps // cycle + 1) * cycle))
+
+    def turn_end(self, step: int, epoch_steps: int = 1) -> int:
         """The step at which the turn ends that begins after ``step``."""
-        own_steps = step // self.workers
-        to_whole_turn = self.steps_per_turn - own_steps % self.steps_per_turn
-        return (own_steps + min(to_whole_turn, self.short_turn(step) or to_whole_turn)) * self.workers
+        own_end = step // self.workers + (self.short_turn(step) or self.steps_per_turn)
+        return min(own_end, self.stay(step, epoch_steps).stop) * self.workers
 
     def pull(self, worker: int) -> float:
         """How much a worker's change to the values counts, where 1 is its share in a plain mean."""
@@ -176,14 +191,13 @@ def _take_turn(
     return [Network(*each, step + steps_made) for each in zip(layouts, np.hsplit(states, borders))], records
 
 
-def _turn_batches(settings: TurnSettings, stay: int, steps: range, worker: int, n_rows: int) -> np.ndarray:
-    """Run through a hand for ``stay`` steps, reshuffled at each pass; keep the batches that ``steps`` call for."""
-    visit = steps.start // (stay * settings.workers)
-    random = np.random.default_rng([settings.seed % 2**64, visit, worker])
-    needed = stay * settings.batch_size
+def _turn_batches(settings: TurnSettings, stay: range, steps: range, worker: int, n_rows: int) -> np.ndarray:
+    """Run through a hand for a ``stay``, reshuffled at each pass; keep the batches that ``steps`` call for."""
+    random = np.random.default_rng([settings.seed % 2**64, stay.start // settings.steps_per_turn, worker])
+    needed = len(stay) * settings.batch_size
     passes = [random.permutation(n_rows) for _ in range(-(-needed // n_rows))]
-    batches = np.concatenate(passes)[:needed].reshape(stay, settings.batch_size)
-    due_at = (visit * stay + np.arange(stay)) * settings.workers + worker
+    batches = np.concatenate(passes)[:needed].reshape(len(stay), settings.batch_size)
+    due_at = np.array(stay) * settings.workers + worker
     return batches[(due_at >= steps.start) & (due_at < steps.stop)]
 
 
@@ -208,7 +222,7 @@ def _trace(results: pa.Table, workers: int, steps_before: int) -> pa.Table:
 
 def _enough_for_all(train: TrainingSet, settings: TurnSettings) -> TrainingSet:
     """As many epochs of the examples, to be dealt together, as it takes to give every worker about a batch."""
-    epochs = -(-settings.workers * max(settings.batch_size, _SMALLEST_MEAN_HAND) // train.size)
+    epochs = -(-settings.workers * settings.batch_size // train.size)
     if epochs == 1:
         return train
     rows = train.rows.withColumn("epoch", F.explode(F.sequence(F.lit(1), F.lit(epochs))))
@@ -239,17 +253,16 @@ def train_in_turns(
     if not train.size:
         return
     velocities = velocities or [np.zeros(network.layout.size, np.float32) for network in networks]
-    most_turns = None if settings.whole_epoch else -(-last_step // (settings.steps_per_turn * settings.workers))
-    with settings.deal(_enough_for_all(train, settings), most_turns) as deal:
-        hand_steps = max(1, -(-deal.largest_hand() // settings.batch_size))
-        # Workers stay with a lot for as many whole turns as its largest hand can need, which is nearly always one.
-        stay = -(-hand_steps // settings.steps_per_turn) * settings.steps_per_turn
-        if settings.whole_epoch:
-            last_step = max(last_step, ((deal.lots - 1) * stay + hand_steps) * settings.workers)
+    train = _enough_for_all(train, settings)
+    shares = settings.shares(train)
+    if settings.whole_epoch:
+        last_step = max(last_step, shares.per_epoch * settings.workers)
+    with settings.deal_shares(train, last_step) as deal:
         while (step := networks[0].step) < last_step:
-            steps = range(step, min(last_step, settings.turn_end(step)))
-            lot, pick = deal.lot(step // (stay * settings.workers)), partial(_turn_batches, settings, stay, steps)
-            averaged, results = _take_turn(networks, rates, lot, settings, pick)
+            stay = settings.stay(step, shares.per_epoch)
+            steps = range(step, min(last_step, settings.turn_end(step, shares.per_epoch)))
+            lot, pick = stay.start % shares.per_epoch // shares.per_lot, partial(_turn_batches, settings, stay, steps)
+            averaged, results = _take_turn(networks, rates, deal.lot(lot), settings, pick)
             moved = [_with_momentum(*each, settings.momentum) for each in zip(networks, averaged, velocities)]
             networks = [Network(network.layout, state, steps.stop) for network, (state, _) in zip(networks, moved)]
             velocities = [velocity for _, velocity in moved]

@@ -1,6 +1,7 @@
 """Many workers keep the classifier's accuracy, stale steps are exact, and digit folders are trained on as they are."""
 
 import gzip
+from collections import Counter
 from pathlib import Path
 from unittest import mock
 
@@ -9,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from emberfit.network import Layout, adam_update, loss_and_gradient
-from emberfit.operators import stale_steps
+from emberfit.operators import local_steps, stale_steps
 from emberfit.operators.dealing import TrainingSet
 from emberfit.operators.generation import random_network
 from emberfit.operators.local_steps import TurnSettings
@@ -56,6 +57,34 @@ def test_no_worker_goes_without_batches_on_a_tiny_table(spark, tmp_path, output_
     assert_same_rows(Saves(spark, f"{output_dir}/workers=40/results").read_latest("workers"), enumerate([2] * 40))
 
 
+@pytest.mark.parametrize("n_examples, workers, steps_per_turn", [(120, 4, 3), (121, 4, 3), (97, 3, 50), (20, 1, 3)])
+def test_an_epoch_uses_every_example_in_the_fewest_equal_shares(spark, n_examples, workers, steps_per_turn):
+    settings, layout = TurnSettings(workers, 5, steps_per_turn), Layout(inputs=1, hidden=2)
+    examples = spark.range(n_examples).selectExpr("id", "array(float(id)) AS features", "int(id % 10) AS label")
+    take_turn, batches = local_steps._take_turn, {worker: [] for worker in range(workers)}
+
+    def watch(networks, rates, lot, settings, pick):
+        rows = lot.collect()
+        for worker, own in batches.items():
+            hand = np.array([row.features[0] for row in rows if row.worker == worker], int)
+            own.extend(hand[pick(worker, len(hand))])
+        return take_turn(networks, rates, lot, settings, pick)
+
+    def train(last_step: int) -> list[int]:
+        start, data = random_network(spark, layout, 0), TrainingSet(examples, ["id"], n_examples)
+        turns = local_steps.train_in_turns([start], [0.01], data, settings, last_step)
+        return [worker for turn in turns for worker in turn.trace["worker"].to_pylist()]
+
+    share = -(-n_examples // (5 * workers))
+    assert Counter(train(last_step=1)) == dict.fromkeys(range(workers), share)
+    with mock.patch.object(local_steps, "_take_turn", watch):
+        train(last_step=2 * share * workers)
+    used = np.array(list(batches.values()))
+    assert used.shape == (workers, 2 * share, 5)
+    for epochs in (1, 2):
+        assert np.bincount(used[:, : epochs * share].ravel(), minlength=n_examples).min() == epochs
+
+
 def test_scaling_without_images(spark, empty_dir):
     assert classifier_training.mlp_worker_scaling(spark, empty_dir, worker_counts=(64,)).isEmpty()
 

@@ -182,22 +182,24 @@ def test_classifier_from_awkward_files_holds_out_by_stem_bytes(spark, awkward_di
 def test_stale_turns_and_their_losses_equal_a_plain_loop(marked_examples, small_network):
     settings = TurnSettings(workers=2, batch_size=30, steps_per_turn=3, mode="stale", whole_epoch=False)
     turns = list(train_in_turns([small_network], [0.05], marked_examples, settings, last_step=12))
-    with settings.deal(marked_examples) as deal:
+    with settings.deal_shares(marked_examples, last_step=12) as deal:
         lots = [rows_of(deal.lot(lot).select("worker", "features", "label")) for lot in range(2)]
 
+    # An epoch is four batches for each worker: three in the first lot and one in the second.
+    schedule = [(lots[0], range(0, 3)), (lots[1], range(3, 4)), (lots[0], range(4, 6))]
     shared = small_network.state
-    for number, (turn, lot) in enumerate(zip(turns, lots, strict=True)):
+    for turn, (lot, own_steps) in zip(turns, schedule, strict=True):
         fetched, losses = shared, []
         for worker, weight in enumerate([1, 1 / 2]):
             hand, own = [row for row in lot if row[0] == worker], fetched.copy()
-            random = np.random.default_rng([0, number, worker])
+            random = np.random.default_rng([0, own_steps.start // 3, worker])
             order = np.concatenate([random.permutation(len(hand)) for _ in range(9)])
-            for place in range(3):
+            for place, own_step in enumerate(own_steps):
                 batch = [hand[row] for row in order[30 * place : 30 * place + 30]]
                 _, x, labels = map(np.array, zip(*batch))
                 loss, _ = loss_and_gradient(small_network.layout, fetched[0], x, labels)
-                losses.append((6 * number + 2 * place + worker + 1, loss))
-                adam_update(own, hand_gradient(small_network, own[0], batch), 0.05, 3 * number + place + 1)
+                losses.append((2 * own_step + worker + 1, loss))
+                adam_update(own, hand_gradient(small_network, own[0], batch), 0.05, own_step + 1)
             shared = shared + (own - fetched) * [[weight], [1 / 2], [1 / 2]]
         assert_same_rows(turn.trace.select(["global_step", "loss"]), losses, tolerance=1e-4)
     np.testing.assert_allclose(turns[-1].networks[0].state, shared, atol=1e-3)
