@@ -156,12 +156,13 @@ def collect_vectors(parts: DataFrame, dtype: np.dtype) -> dict[int, np.ndarray]:
     return vectors
 
 
-def sum_vectors(parts: DataFrame, workers: int, zero: np.ndarray) -> tuple[np.ndarray, pa.Table]:
-    """Add up the ``vector`` of each ``worker`` in a tree, so that thousands never meet in one place.
+def add_vectors(table: pa.Table, zero: np.ndarray) -> np.ndarray:
+    """The sum of the non-null values of ``vector``, in the order of the rows."""
+    return sum(_read_vectors(table, zero.dtype), zero)
 
-    Also returns the workers' other columns, which must be small.
-    """
-    dtype = zero.dtype
+
+def sum_in_teams(parts: DataFrame, workers: int, dtype: np.dtype) -> DataFrame:
+    """Add up the ``vector`` of each ``worker`` in a tree, until at most ``SUM_FAN_IN`` rows still have one."""
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Leave the team's total with its first member."""
@@ -175,5 +176,9 @@ def sum_vectors(parts: DataFrame, workers: int, zero: np.ndarray) -> tuple[np.nd
         team_size *= SUM_FAN_IN
         teams = parts.repartitionById(-(-workers // team_size), F.expr(f"int(worker div {team_size})"))
         parts = teams.sortWithinPartitions("worker").mapInArrow(add_up, parts.schema)
-    table = parts.toArrow().sort_by("worker")
-    return sum(_read_vectors(table, dtype), zero), table.drop_columns("vector")
+    return parts
+
+
+def sum_vectors(parts: DataFrame, workers: int, zero: np.ndarray) -> np.ndarray:
+    """Fetch the sum of every worker's ``vector``, added up in a tree so that thousands never meet in one place."""
+    return add_vectors(sum_in_teams(parts, workers, zero.dtype).toArrow().sort_by("worker"), zero)

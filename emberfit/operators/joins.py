@@ -12,6 +12,9 @@ BROADCAST_BYTES = 64 << 20
 _PIECES_PER_PARTITION = 4
 _MOST_PIECES = 1 << 14
 
+# The bits of ``monotonically_increasing_id`` that count rows within a partition.
+_ROW_ID_BITS = 33
+
 
 def join_lookup(
     rows: DataFrame,
@@ -44,6 +47,19 @@ def join_salted(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return salted_rows.join(salted_lookup, [*keys, "_salt"], how).drop("_salt")
 
 
+def join_to_first_rows(rows: DataFrame, single: DataFrame) -> DataFrame:
+    """Add the columns of a one-row table to the first row of each partition, and nulls to all other rows.
+
+    Each task reads ``single`` for itself, whereas a broadcast would pass through the application. ``rows`` are not
+    shuffled, and keep their order.
+    """
+    is_first = F.monotonically_increasing_id() == F.shiftleft(F.spark_partition_id().cast("bigint"), _ROW_ID_BITS)
+    both = single.withColumn("_is_first", F.explode(F.lit([True, False])))
+    offered = both.withColumns({name: F.when(F.col("_is_first"), F.col(name)) for name in single.columns})
+    marked = rows.withColumn("_is_first", is_first)
+    return marked.join(offered.hint("shuffle_replicate_nl"), "_is_first").drop("_is_first")
+
+
 def _pieces_of_key(rows: DataFrame, key_hash: Column) -> Column:
     """Into how many pieces a key is cut. At most ``_MOST_PIECES`` counts are collected, after that of all rows."""
     n_pieces = min(_PIECES_PER_PARTITION * shuffle_width(rows.sparkSession), _MOST_PIECES)

@@ -3,7 +3,8 @@
 A Spark job per batch of 100 would be all overhead. Instead, a job is a *turn*: every worker copies the shared
 network, makes a stretch of Adam steps on its own hand of examples and sends back how its copy changed
 (McDonald et al., 2010; Stich, 2019). A hand has a bounded size, so more data means more turns or more
-workers and never a larger task.
+workers and never a larger task. A task merges the changes and stores the shared network, where the next turn's workers
+read it. So no parameters reach the application until it asks for them, however many turns there are.
 
 Copies of an untrained network soon learn different things, and their mean is worth little. So turns can begin short and
 lengthen as training settles (Lin et al., 2020), and the mean change can pass through momentum of its own (Chen and Huo,
@@ -13,13 +14,13 @@ lengthen as training settles (Lin et al., 2020), and the mean change can pass th
 import math
 import time
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
-from functools import partial
+from dataclasses import dataclass, replace
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberfit.network import (
@@ -31,10 +32,19 @@ from emberfit.network import (
     feature_matrix,
     loss_and_gradient,
 )
-from emberfit.operators.dealing import CACHED_ROWS_PER_WORKER, Deal, Shares, TrainingSet, sum_vectors, vector_column
+from emberfit.operators.dealing import (
+    CACHED_ROWS_PER_WORKER,
+    Deal,
+    Shares,
+    TrainingSet,
+    add_vectors,
+    sum_in_teams,
+    vector_column,
+)
+from emberfit.operators.joins import join_to_first_rows
 from emberfit.operators.shards import consecutive_groups
 from emberfit.settings import BATCH_SIZE, WORKERS, require_positive
-from emberfit.workspace import broadcast
+from emberfit.workspace import materialize
 
 TRACE_SCHEMA = (
     "model int, global_step bigint, worker int, local_step bigint, staleness bigint, ts timestamp, loss double"
@@ -42,6 +52,7 @@ TRACE_SCHEMA = (
 _RESULT_SCHEMA = (
     "worker int, vector binary, records array<struct<model: int, place: bigint, ended_us: bigint, loss: double>>"
 )
+_STORED_SCHEMA = f"state binary, velocity binary, trace array<struct<{TRACE_SCHEMA}>>"
 _RECORDS = pa.list_(pa.struct({"model": pa.int32(), "place": pa.int64(), "ended_us": pa.int64(), "loss": pa.float64()}))
 
 STEPS_PER_TURN = 250
@@ -130,13 +141,53 @@ class TurnSettings:
         return self.workers / (1 + worker) * min(1, _MOST_STALE_GAIN / gain)
 
 
-@dataclass(frozen=True)
+def _floats(column: pa.Array | pa.ChunkedArray, layouts: Sequence[Layout]) -> np.ndarray:
+    """A column's first value as a matrix, with a column for each parameter of the networks."""
+    return np.frombuffer(column[0].as_py(), np.float32).reshape(-1, sum(layout.size for layout in layouts))
+
+
+def _by_network(matrix: np.ndarray, layouts: Sequence[Layout]) -> list[np.ndarray]:
+    return np.hsplit(matrix, np.cumsum([layout.size for layout in layouts])[:-1])
+
+
+@dataclass(frozen=True, eq=False)
 class Turn:
-    """The shared networks after a turn, their values' ``velocities``, and a ``trace`` row per network and step."""
+    """The shared networks after ``step`` steps. They lie in one ``stored`` row, whose parts are fetched on demand."""
+
+    stored: DataFrame
+    layouts: Sequence[Layout]
+    step: int
+
+    @cached_property
+    def networks(self) -> list[Network]:
+        """The networks, in floats."""
+        return [Network(*each, self.step) for each in zip(self.layouts, self._fetch("state"))]
 
-    networks: list[Network]
-    velocities: list[np.ndarray]
-    trace: pa.Table
+    @cached_property
+    def velocities(self) -> list[np.ndarray]:
+        """The velocity of each network's values."""
+        return [velocity for (velocity,) in self._fetch("velocity")]
+
+    @cached_property
+    def trace(self) -> pa.Table:
+        """A row per network and step of the turn."""
+        return self.stored.select(F.inline("trace")).toArrow()
+
+    def _fetch(self, name: str) -> list[np.ndarray]:
+        matrix = _floats(self.stored.select(name).toArrow()[name], self.layouts)
+        return [part.copy() for part in _by_network(matrix, self.layouts)]
+
+
+def _before_first_turn(
+    spark: SparkSession, networks: Sequence[Network], velocities: Sequence[np.ndarray] | None = None
+) -> Turn:
+    layouts = [network.layout for network in networks]
+    if (n_parameters := sum(layout.size for layout in layouts)) > MAX_PARAMETERS:
+        raise ValueError(f"the networks have {n_parameters} parameters in all; the limit is {MAX_PARAMETERS}")
+    state = np.hstack([network.state for network in networks], dtype=np.float32)
+    velocity = np.hstack(velocities or [np.zeros(n_parameters)], dtype=np.float32)
+    row = spark.createDataFrame(pa.table({"state": vector_column(state), "velocity": vector_column(velocity)}))
+    return Turn(materialize(row), layouts, networks[0].step)
 
 
 def _make_steps(
@@ -155,40 +206,50 @@ def _make_steps(
 
 
 def _take_turn(
-    networks: Sequence[Network], rates: Sequence[float], lot: DataFrame, settings: TurnSettings, pick: _BatchPicker
-) -> tuple[list[Network], pa.Table]:
-    """Run one turn, in floats. Returns the new networks and each worker's ``records``."""
-    layouts, step = [network.layout for network in networks], networks[0].step
-    *borders, n_parameters = np.cumsum([layout.size for layout in layouts])
-    if n_parameters > MAX_PARAMETERS:
-        raise ValueError(f"the networks have {n_parameters} parameters in all; the limit is {MAX_PARAMETERS}")
+    before: Turn, rates: Sequence[float], lot: DataFrame, settings: TurnSettings, pick: _BatchPicker
+) -> DataFrame:
+    """Run one turn, in floats. Returns the stored row with the new ``state``, its ``velocity`` and the ``trace``."""
+    layouts, step = before.layouts, before.step
 
     def work(arriving: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Send back a ``vector``: the change to the state times the steps made, and then that number."""
+        """Send on a ``vector``: the change to the state times the steps made, and then that number."""
+        start = None
         for key, pieces in consecutive_groups(arriving, ["worker"]):
             worker, hand = key["worker"][0].as_py(), pa.Table.from_batches(pieces)
-            batches, own = pick(worker, len(hand)), shared.value.copy()
+            if start is None:
+                start = _floats(hand["state"], layouts)
+            batches, own = pick(worker, len(hand)), start.copy()
             if not len(batches):
                 continue
             records = [
                 (model, *record)
-                for model, (layout, state, rate) in enumerate(zip(layouts, np.hsplit(own, borders), rates))
+                for model, (layout, state, rate) in enumerate(zip(layouts, _by_network(own, layouts), rates))
                 for record in _make_steps(layout, state, rate, hand, batches, done=step // settings.workers)
             ]
-            change = (own - shared.value) * len(batches)
+            change = (own - start) * len(batches)
             change[0] *= settings.pull(worker)
             vector = vector_column(np.append(change, np.float32(len(batches))))
             yield key.append_column("vector", vector).append_column("records", pa.array([records], _RECORDS))
 
-    start = np.hstack([network.state for network in networks], dtype=np.float32)
-    with broadcast(lot.sparkSession, start) as shared:
-        results = lot.mapInArrow(work, _RESULT_SCHEMA)
-        total, records = sum_vectors(results, settings.workers, np.zeros(start.size + 1, np.float32))
-    steps_made = round(total[-1])
-    states = start + total[:-1].reshape(start.shape) / max(steps_made, 1)
-    # Rounding must not leave a second moment below zero.
-    np.maximum(states[2], 0, out=states[2])
-    return [Network(*each, step + steps_made) for each in zip(layouts, np.hsplit(states, borders))], records
+    def merge(arriving: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Move the shared state by the workers' changes. Its own row has no worker, and so sorts last."""
+        rows = pa.Table.from_batches(arriving).sort_by("worker")
+        start, (velocity,) = (_floats(rows[name][-1:], layouts) for name in ("state", "velocity"))
+        total = add_vectors(rows, np.zeros(start.size + 1, np.float32))
+        state = start + total[:-1].reshape(start.shape) / max(round(total[-1]), 1)
+        # Rounding must not leave a second moment below zero.
+        np.maximum(state[2], 0, out=state[2])
+        state[0], velocity = _with_momentum(start[0], state[0], velocity, settings.momentum)
+        trace = _trace(rows, settings.workers, step)
+        traces = pa.ListArray.from_arrays([0, len(trace)], trace)
+        yield pa.record_batch({"state": vector_column(state), "velocity": vector_column(velocity), "trace": traces})
+
+    # Without the limit, Spark's estimate of this row's size would be multiplied by the join of every turn.
+    shared = before.stored.select("state", "velocity").coalesce(1).limit(1)
+    hands = join_to_first_rows(lot.select("worker", "features", "label"), shared.select("state"))
+    changes = sum_in_teams(hands.mapInArrow(work, _RESULT_SCHEMA), settings.workers, np.float32)
+    together = changes.unionByName(shared, allowMissingColumns=True).repartition(1)
+    return materialize(together.mapInArrow(merge, _STORED_SCHEMA))
 
 
 def _turn_batches(settings: TurnSettings, stay: range, steps: range, worker: int, n_rows: int) -> np.ndarray:
@@ -201,13 +262,13 @@ def _turn_batches(settings: TurnSettings, stay: range, steps: range, worker: int
     return batches[(due_at >= steps.start) & (due_at < steps.stop)]
 
 
-def _trace(results: pa.Table, workers: int, steps_before: int) -> pa.Table:
+def _trace(results: pa.Table, workers: int, steps_before: int) -> pa.StructArray:
     """Number the records of a turn. Workers take the global steps in rotation."""
     lists = results["records"].combine_chunks()
-    records, worker = lists.flatten(), results["worker"].take(pc.list_parent_indices(lists))
+    records, worker = lists.flatten(), results["worker"].combine_chunks().take(pc.list_parent_indices(lists))
     place = records.field("place").to_numpy()
     rank = (worker.to_numpy().astype(np.int64) - steps_before) % workers + place * workers
-    return pa.table(
+    return pa.record_batch(
         {
             "model": records.field("model"),
             "global_step": steps_before + rank + 1,
@@ -217,7 +278,7 @@ def _trace(results: pa.Table, workers: int, steps_before: int) -> pa.Table:
             "ts": records.field("ended_us").cast(pa.timestamp("us", "UTC")),
             "loss": records.field("loss"),
         }
-    )
+    ).to_struct_array()
 
 
 def _enough_for_all(train: TrainingSet, settings: TurnSettings) -> TrainingSet:
@@ -229,10 +290,12 @@ def _enough_for_all(train: TrainingSet, settings: TurnSettings) -> TrainingSet:
     return TrainingSet(rows, [*train.key, "epoch"], epochs * train.size)
 
 
-def _with_momentum(before: Network, after: Network, velocity: np.ndarray, momentum: float) -> tuple[np.ndarray, ...]:
-    """The state and velocity after a turn, by Nesterov's rule with the workers' change in place of a gradient."""
-    velocity = momentum * velocity + (after.values - before.values.astype(after.state.dtype))
-    return np.vstack([after.values + momentum * velocity, after.state[1:]]), velocity
+def _with_momentum(
+    before: np.ndarray, after: np.ndarray, velocity: np.ndarray, momentum: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """The values and velocity after a turn, by Nesterov's rule with the workers' change in place of a gradient."""
+    velocity = momentum * velocity + (after - before)
+    return after + momentum * velocity, velocity
 
 
 def train_in_turns(
@@ -252,21 +315,18 @@ def train_in_turns(
     """
     if not train.size:
         return
-    velocities = velocities or [np.zeros(network.layout.size, np.float32) for network in networks]
+    turn = _before_first_turn(train.rows.sparkSession, networks, velocities)
     train = _enough_for_all(train, settings)
     shares = settings.shares(train)
     if settings.whole_epoch:
         last_step = max(last_step, shares.per_epoch * settings.workers)
     with settings.deal_shares(train, last_step) as deal:
-        while (step := networks[0].step) < last_step:
+        while (step := turn.step) < last_step:
             stay = settings.stay(step, shares.per_epoch)
             steps = range(step, min(last_step, settings.turn_end(step, shares.per_epoch)))
             lot, pick = stay.start % shares.per_epoch // shares.per_lot, partial(_turn_batches, settings, stay, steps)
-            averaged, results = _take_turn(networks, rates, deal.lot(lot), settings, pick)
-            moved = [_with_momentum(*each, settings.momentum) for each in zip(networks, averaged, velocities)]
-            networks = [Network(network.layout, state, steps.stop) for network, (state, _) in zip(networks, moved)]
-            velocities = [velocity for _, velocity in moved]
-            yield Turn(networks, velocities, _trace(results, settings.workers, step))
+            turn = Turn(_take_turn(turn, rates, deal.lot(lot), settings, pick), turn.layouts, steps.stop)
+            yield turn
 
 
 def learn_once(network: Network, rate: float, train: TrainingSet, settings: TurnSettings) -> Network:
@@ -275,12 +335,16 @@ def learn_once(network: Network, rate: float, train: TrainingSet, settings: Turn
     def in_order(places: slice, worker: int, n_rows: int) -> list[np.ndarray]:
         return np.split(np.arange(n_rows), range(settings.batch_size, n_rows, settings.batch_size))[places]
 
+    if not train.size:
+        return network
+    turn, settings = _before_first_turn(train.rows.sparkSession, [network]), replace(settings, momentum=0.0)
     with settings.deal(train) as deal:
         hand_steps = -(-deal.largest_hand() // settings.batch_size)
         for lot in range(deal.lots):
             done = 0
             while done < hand_steps:
-                places = slice(done, done + (settings.short_turn(network.step) or hand_steps))
-                (network,), _ = _take_turn([network], [rate], deal.lot(lot), settings, partial(in_order, places))
+                places = slice(done, done + (settings.short_turn(turn.step) or hand_steps))
+                stored = _take_turn(turn, [rate], deal.lot(lot), settings, partial(in_order, places))
+                turn = Turn(stored, turn.layouts, turn.step + stored.select(F.size("trace")).first()[0])
                 done = places.stop
-    return network
+    return turn.networks[0]

@@ -3,6 +3,7 @@
 import itertools
 import logging
 import time
+from collections import deque
 from collections.abc import Iterable
 from contextlib import closing
 from dataclasses import asdict
@@ -95,7 +96,7 @@ def _train_with_checkpoints(
         began, stretch = time.monotonic(), []
         for turn in turns:
             stretch.append(turn)
-            if turn.networks[0].step // TURNS_SAVE_EVERY > from_step // TURNS_SAVE_EVERY:
+            if turn.step // TURNS_SAVE_EVERY > from_step // TURNS_SAVE_EVERY:
                 break
         return stretch, time.monotonic() - began
 
@@ -402,10 +403,9 @@ def mlp_settings_sweep(
     untrained = {hidden: random_network(spark, Layout(hidden=hidden), seed) for hidden in hidden_units}
     networks = [untrained[hidden] for hidden, _ in grid]
     settings = TurnSettings(workers, batch_size, steps_per_turn, seed=seed, first_turn_steps=SWEEP_FIRST_TURN_STEPS)
-    for turn in train_in_turns(networks, [rate for _, rate in grid], train, settings, last_step):
-        networks = turn.networks
+    last = deque(train_in_turns(networks, [rate for _, rate in grid], train, settings, last_step), maxlen=1)
 
-    trained = dict(zip(grid, networks))
+    trained = dict(zip(grid, last[0].networks if last else networks))
     scored = _score_with_each(images.where("split = 'validation'"), trained)
     return _keep_best(write_table(scored, f"{output_dir}/predictions"), trained, settings, train.size, output_dir)
 
