@@ -33,9 +33,12 @@ _SAMPLES_PER_SPAN = 32
 _SAMPLES_PER_PARTITION = 512
 _MOST_COLLECTED_SAMPLES = 1 << 21
 _FEWEST_ROWS_PER_PARTITION = 100_000
-_MOST_ROWS_PER_PARTITION = 4_000_000
 _MOVING_BLOCK_ROWS = 4096
 
+# Operators follow each other within one task, so it holds its rows several times at once: in the hash table that folds
+# copies, and in the sort of every window. For narrow rows that comes to between half a kilobyte and one each.
+_MOST_ROWS_PER_PARTITION = 500_000
+
 # Spark prints a constant wherever it describes the plan, so more edges than this come from a one-row table.
 _MOST_INLINED_EDGES = 1024
 
@@ -46,7 +49,7 @@ _ROW_ID_BITS = 33
 def _partitions_for(spark: SparkSession, n_rows: int) -> int:
     """The session's shuffle width, narrowed for a table that is too small for it and widened for one too large."""
     worthwhile = max(spark.sparkContext.defaultParallelism, n_rows // _FEWEST_ROWS_PER_PARTITION)
-    return max(min(shuffle_width(spark), worthwhile), n_rows // _MOST_ROWS_PER_PARTITION)
+    return max(min(shuffle_width(spark), worthwhile), -(-n_rows // _MOST_ROWS_PER_PARTITION))
 
 
 @lru_cache(maxsize=8)

@@ -5,12 +5,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from emberfit.network import Layout
+from emberfit.operators import batching
 from emberfit.operators.joins import join_to_first_rows
-from emberfit.plans import classifier_training
+from emberfit.plans import classifier_training, line_training
 from tests import made_up
-from tests.comparing import physical_plan, rows_of
+from tests.comparing import assert_same_rows, physical_plan, rows_of
 
 N_SCANS = 48
+N_EXAMPLES = 504_000
+MOST_TASK_ROWS = 500_000
 
 
 @pytest.fixture(scope="module")
@@ -36,6 +39,30 @@ def fetched_bytes(spark, monkeypatch) -> list[int]:
     return sizes
 
 
+@pytest.fixture(scope="module")
+def line_dir(spark, tmp_path_factory) -> str:
+    """More examples than one task should hold, all on the line y = 2x + 1."""
+    folder = str(tmp_path_factory.mktemp("line"))
+    features = spark.range(N_EXAMPLES).selectExpr("id AS row_id", "0L AS dataset_id", "float(id % 100 / 100) AS x")
+    features.selectExpr("*", "2D * x + 1 AS y").write.parquet(f"{folder}/xy_examples.parquet")
+    return folder
+
+
+@pytest.fixture
+def task_rows(session_settings, monkeypatch) -> list[int]:
+    """How many examples each task gets to order, in a session with a single shuffle partition."""
+    session_settings({"spark.sql.shuffle.partitions": "1"})
+    distinct_in_spans, sizes = batching.distinct_in_spans, []
+
+    def measured(*arguments):
+        spanned = distinct_in_spans(*arguments)
+        sizes.extend(size for _, size in spanned.groupBy(F.spark_partition_id()).count().collect())
+        return spanned
+
+    monkeypatch.setattr(batching, "distinct_in_spans", measured)
+    return sizes
+
+
 def start_and_end_bytes(layout: Layout) -> int:
     """Room for a network's table of start values and for one copy of its trained state."""
     return 64 * layout.size
@@ -53,3 +80,9 @@ def test_a_sweep_fetches_its_networks_only_after_the_last_turn(spark, scans_dir,
     (report,) = classifier_training.mlp_settings_sweep(spark, scans_dir, workers=2, **settings).collect()
     assert (report.n_train, report.n_validation) == (44, 4)
     assert sum(fetched_bytes) < start_and_end_bytes(Layout(hidden=25))
+
+
+def test_a_worker_sweep_keeps_tasks_small(spark, line_dir, task_rows):
+    swept = line_training.linear_worker_sweep(spark, line_dir, worker_counts=(2,))
+    assert_same_rows(swept, [(2, mode, False, 2.0, 1.0, 0.0) for mode in ("stale", "sync")])
+    assert max(task_rows) <= MOST_TASK_ROWS
