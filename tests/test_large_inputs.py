@@ -8,6 +8,7 @@ from emberfit.network import Layout
 from emberfit.operators import batching
 from emberfit.operators.joins import join_to_first_rows
 from emberfit.plans import classifier_training, line_training
+from emberfit.streaming import scans
 from tests import made_up
 from tests.comparing import assert_same_rows, physical_plan, rows_of
 
@@ -86,3 +87,9 @@ def test_a_worker_sweep_keeps_tasks_small(spark, line_dir, task_rows):
     swept = line_training.linear_worker_sweep(spark, line_dir, worker_counts=(2,))
     assert_same_rows(swept, [(2, mode, False, 2.0, 1.0, 0.0) for mode in ("stale", "sync")])
     assert max(task_rows) <= MOST_TASK_ROWS
+
+
+def test_a_stream_fetches_its_network_once_per_micro_batch(spark, scans_dir, fetched_bytes):
+    scored = scans.fit_mlp_stream(spark, scans_dir, workers=2, batch_size=6, steps_per_turn=2)
+    assert_same_rows(scored.select("image_id", "n_trained"), [(n, 44) for n in range(0, N_SCANS, 13)])
+    assert sum(fetched_bytes) < start_and_end_bytes(Layout())
