@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from emberfit.network import Layout
 from emberfit.operators import batching
 from emberfit.operators.joins import join_to_first_rows
-from emberfit.plans import classifier_training, line_training
+from emberfit.plans import classifier_training, examples, line_training
 from emberfit.streaming import scans
 from tests import made_up
 from tests.comparing import assert_same_rows, physical_plan, rows_of
@@ -93,3 +93,10 @@ def test_a_stream_fetches_its_network_once_per_micro_batch(spark, scans_dir, fet
     scored = scans.fit_mlp_stream(spark, scans_dir, workers=2, batch_size=6, steps_per_turn=2)
     assert_same_rows(scored.select("image_id", "n_trained"), [(n, 44) for n in range(0, N_SCANS, 13)])
     assert sum(fetched_bytes) < start_and_end_bytes(Layout())
+
+
+def test_sharding_keeps_tasks_small(spark, line_dir, task_rows):
+    half = N_EXAMPLES // 2
+    shards = examples.shard_rows(spark, line_dir, workers=2)
+    assert_same_rows(shards, [(0, half, 0, half - 1), (1, half, half, N_EXAMPLES - 1)])
+    assert max(task_rows) <= MOST_TASK_ROWS
