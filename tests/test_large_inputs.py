@@ -100,3 +100,9 @@ def test_sharding_keeps_tasks_small(spark, line_dir, task_rows):
     shards = examples.shard_rows(spark, line_dir, workers=2)
     assert_same_rows(shards, [(0, half, 0, half - 1), (1, half, half, N_EXAMPLES - 1)])
     assert max(task_rows) <= MOST_TASK_ROWS
+
+
+def test_one_large_data_set_keeps_tasks_small(spark, line_dir, task_rows):
+    models = line_training.fit_linear_per_dataset(spark, line_dir)
+    assert_same_rows(models, [(0, N_EXAMPLES, N_EXAMPLES // 100, 2.0, 1.0, 0.0)])
+    assert max(task_rows) <= MOST_TASK_ROWS
