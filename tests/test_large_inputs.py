@@ -106,3 +106,9 @@ def test_one_large_data_set_keeps_tasks_small(spark, line_dir, task_rows):
     models = line_training.fit_linear_per_dataset(spark, line_dir)
     assert_same_rows(models, [(0, N_EXAMPLES, N_EXAMPLES // 100, 2.0, 1.0, 0.0)])
     assert max(task_rows) <= MOST_TASK_ROWS
+
+
+def test_training_a_shared_line_keeps_tasks_small(spark, line_dir, task_rows):
+    last = line_training.fit_linear(spark, line_dir, last_step=1).where(f"global_step >= {N_EXAMPLES // 100}")
+    assert_same_rows(last.select("weight", "bias"), [(2.0, 1.0)])
+    assert max(task_rows) <= MOST_TASK_ROWS
