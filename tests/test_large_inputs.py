@@ -118,3 +118,9 @@ def test_synchronous_training_keeps_tasks_small(spark, line_dir, task_rows):
     last = line_training.fit_linear_sync(spark, line_dir).where(f"global_step >= {line_training.LARGE_STEPS}")
     assert_same_rows(last.select("weight", "bias"), [(2.0, 1.0)])
     assert max(task_rows) <= MOST_TASK_ROWS
+
+
+def test_resumed_training_keeps_tasks_small(spark, line_dir, task_rows):
+    last = line_training.resume_training(spark, line_dir).where(f"global_step >= {N_EXAMPLES // 100}")
+    assert_same_rows(last.select("attempt", "weight", "bias"), [(2, 2.0, 1.0)])
+    assert max(task_rows) <= MOST_TASK_ROWS
