@@ -124,3 +124,9 @@ def test_resumed_training_keeps_tasks_small(spark, line_dir, task_rows):
     last = line_training.resume_training(spark, line_dir).where(f"global_step >= {N_EXAMPLES // 100}")
     assert_same_rows(last.select("attempt", "weight", "bias"), [(2, 2.0, 1.0)])
     assert max(task_rows) <= MOST_TASK_ROWS
+
+
+def test_a_step_schedule_keeps_tasks_small(spark, line_dir, task_rows):
+    steps = examples.stop_at_step(spark, line_dir, workers=2, last_step=3)
+    assert_same_rows(steps, [(1, 0, 0, 0), (2, 1, 0, N_EXAMPLES // 2), (3, 0, 1, 100)])
+    assert max(task_rows) <= MOST_TASK_ROWS
