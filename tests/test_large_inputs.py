@@ -130,3 +130,9 @@ def test_a_step_schedule_keeps_tasks_small(spark, line_dir, task_rows):
     steps = examples.stop_at_step(spark, line_dir, workers=2, last_step=3)
     assert_same_rows(steps, [(1, 0, 0, 0), (2, 1, 0, N_EXAMPLES // 2), (3, 0, 1, 100)])
     assert max(task_rows) <= MOST_TASK_ROWS
+
+
+def test_a_settings_sweep_keeps_tasks_small(spark, line_dir, task_rows):
+    swept = line_training.linear_settings_sweep(spark, line_dir, rates=(0.1,), batch_sizes=(100,), last_step=1)
+    assert_same_rows(swept, [(0.1, 100, False, 2.0, 1.0, 0.0)])
+    assert max(task_rows) <= MOST_TASK_ROWS
