@@ -168,7 +168,9 @@ def sweep_workers(
     )
 
 
-def train_private_lines(sharded: DataFrame, rate: float, batch_size: int, start: Line = START_LINE) -> DataFrame:
+def train_private_lines(
+    sharded: DataFrame, rate: float, batch_size: int, start: Line = START_LINE, tasks: int | None = None
+) -> DataFrame:
     """Let every shard train a line of its own in one pass: ``shard, n_rows, steps, weight, bias, status``.
 
     This trainer is plain NumPy on top of ``map_shards_in_blocks``, and a model for callers' own routines.
@@ -201,4 +203,5 @@ def train_private_lines(sharded: DataFrame, rate: float, batch_size: int, start:
         "n_rows bigint, steps bigint, move array<double>",
         chain_blocks,
         "n_rows bigint, steps bigint, weight double, bias double, status string",
+        tasks,
     )

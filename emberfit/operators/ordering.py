@@ -130,6 +130,11 @@ def distinct_in_spans(rows: DataFrame, column: str, keys: Sequence[str] = ()) ->
     return spanned.repartition(partitions, SPAN).distinct()
 
 
+def span_partitions(rows: DataFrame) -> int | None:
+    """The number of tasks over which ``distinct_in_spans`` spread these rows; None for spans of another origin."""
+    return rows.schema[SPAN].metadata.get("partitions")
+
+
 def with_draw_spans(rows: DataFrame) -> DataFrame:
     """Add spans for ordering distinct rows by ``draw``, which is uniform on [0, 1) and so needs no sample."""
     spans = max(_FEWEST_SPANS, _DRAW_SPANS_PER_PARTITION * shuffle_width(rows.sparkSession))
@@ -161,7 +166,7 @@ def _with_carry(
     columns: Callable[[WindowSpec], dict[str, Column]],
 ) -> DataFrame:
     """Add window columns within each span of each group, with the carry row standing before the others."""
-    if partitions := rows.schema[SPAN].metadata.get("partitions"):
+    if partitions := span_partitions(rows):
         # A union of equally partitioned tables keeps that partitioning, so the window needs no shuffle.
         carry = carry.repartition(partitions, SPAN)
     together = rows.withColumn("_is_carry", F.lit(False)).unionByName(

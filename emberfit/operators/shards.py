@@ -48,15 +48,25 @@ def with_blocks(sharded: DataFrame, block_rows: int) -> DataFrame:
 
 
 def map_shards_in_blocks(
-    sharded: DataFrame, block_rows: int, routine: Routine, block_schema: str, combine: Routine, schema: str
+    sharded: DataFrame,
+    block_rows: int,
+    routine: Routine,
+    block_schema: str,
+    combine: Routine,
+    schema: str,
+    tasks: int | None = None,
 ) -> DataFrame:
     """``map_shards`` for work that can be split, so that many tasks share each shard.
 
     ``routine`` runs on every ``block_rows`` consecutive rows of a shard and returns a row of
     ``block_schema``. ``combine`` then gets those rows of a shard in order and returns one of ``schema``.
+
+    A task sorts all its blocks together, so give a number of ``tasks`` that suits the size of the table. Without one,
+    there are at most as many as shuffle partitions.
     """
-    blocks = with_blocks(sharded, block_rows).repartition("block", "shard")
-    results = _map_groups(blocks, ["block", "shard"], ["position"], routine, block_schema)
+    blocks, keys = with_blocks(sharded, block_rows), ["block", "shard"]
+    placed = blocks.repartition(tasks, *keys) if tasks else blocks.repartition(*keys)
+    results = _map_groups(placed, keys, ["position"], routine, block_schema)
     return map_shards(results, combine, schema, order="block")
 
 

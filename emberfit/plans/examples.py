@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from emberfit.operators import batching, feed_reports, generation, shards
 from emberfit.operators.line_training import Batches
 from emberfit.operators.many_lines import train_private_lines
-from emberfit.operators.ordering import SPAN
+from emberfit.operators.ordering import SPAN, span_partitions
 from emberfit.operators.validation import clean_or_quarantine, count_copies, example_verdict
 from emberfit.settings import BATCH_SIZE, LINE_RATE, LINE_STEPS, TABLE_LINE, WORKERS
 from emberfit.sources.run_folders import open_run
@@ -158,14 +158,15 @@ def map_shards(
     and started again with the same ``output_dir`` and stepper, the job goes on in mid-shard. Every block is a Spark
     job, so make ``block_rows`` some minutes of work.
     """
-    sharded = batching.shard_rows(_numbered(spark, data_dir), workers).drop(SPAN)
+    numbered = _numbered(spark, data_dir)
+    sharded, tasks = batching.shard_rows(numbered, workers).drop(SPAN), span_partitions(numbered)
     if stepper:
         settings = {"workers": workers, "block_rows": block_rows, "schema": schema}
         run = open_run(spark, output_dir, "map_shards", [read_table(spark, data_dir, "xy_examples")], settings)
         blocks = shards.with_blocks(sharded, block_rows)
         return shards.fold_shards(blocks, stepper, schema, run.saves("checkpoints", "block"), tasks=workers)
     if routine and combine:
-        return shards.map_shards_in_blocks(sharded, block_rows, routine, block_schema or schema, combine, schema)
+        return shards.map_shards_in_blocks(sharded, block_rows, routine, block_schema or schema, combine, schema, tasks)
     if routine:
         return shards.map_shards(sharded, routine, schema, tasks=workers)
-    return train_private_lines(sharded, rate, batch_size)
+    return train_private_lines(sharded, rate, batch_size, tasks=tasks)

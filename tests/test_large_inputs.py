@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from emberfit.network import Layout
@@ -136,3 +137,17 @@ def test_a_settings_sweep_keeps_tasks_small(spark, line_dir, task_rows):
     swept = line_training.linear_settings_sweep(spark, line_dir, rates=(0.1,), batch_sizes=(100,), last_step=1)
     assert_same_rows(swept, [(0.1, 100, False, 2.0, 1.0, 0.0)])
     assert max(task_rows) <= MOST_TASK_ROWS
+
+
+def test_blocks_of_shards_are_spread_over_enough_tasks(spark, line_dir, task_rows):
+    def count_block(shard, batches):
+        return {"task": TaskContext.get().partitionId(), "n_rows": sum(map(len, batches))}
+
+    def count_by_task(shard, batches):
+        tasks, sizes = zip(*((block["task"], block["n_rows"]) for batch in batches for block in batch.to_pylist()))
+        return {"n_rows": sum(sizes), "largest": int(np.bincount(tasks, sizes).max())}
+
+    schemas = {"block_schema": "task int, n_rows bigint", "schema": "n_rows bigint, largest bigint"}
+    (shard,) = examples.map_shards(spark, line_dir, 1, routine=count_block, combine=count_by_task, **schemas).collect()
+    assert shard.n_rows == N_EXAMPLES
+    assert max(shard.largest, *task_rows) <= MOST_TASK_ROWS
