@@ -151,3 +151,9 @@ def test_blocks_of_shards_are_spread_over_enough_tasks(spark, line_dir, task_row
     (shard,) = examples.map_shards(spark, line_dir, 1, routine=count_block, combine=count_by_task, **schemas).collect()
     assert shard.n_rows == N_EXAMPLES
     assert max(shard.largest, *task_rows) <= MOST_TASK_ROWS
+
+
+def test_batching_keeps_tasks_small(spark, line_dir, task_rows):
+    batched = examples.sequential_batches(spark, line_dir)
+    assert batched.where(f"row_id = shard * {N_EXAMPLES // 2} + batch_id * 100 + slot").count() == N_EXAMPLES
+    assert max(task_rows) <= MOST_TASK_ROWS
